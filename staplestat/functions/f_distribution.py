@@ -11,6 +11,9 @@ from itertools import count
 
 import numpy as np
 
+# Beyond this many denominator degrees of freedom the distribution changes by less than rounding would add.
+LIMITING_DEGREES = 1e9
+
 
 def _log_beta(a: float, b: float) -> float:
     small, large = sorted((a, b))
@@ -61,6 +64,7 @@ def _positive_root(increasing: Callable[[float], float], target: float) -> float
 
 def f_critical(d1: float, d2: float, alpha: float) -> float:
     """The value that a central F(d1, d2) exceeds with probability `alpha`."""
+    d2 = min(d2, LIMITING_DEGREES)
     return _positive_root(lambda f: beta_cdf(d1 * f / (d1 * f + d2), d1 / 2, d2 / 2), 1 - alpha)
 
 
@@ -75,6 +79,7 @@ def power_curve(d1: float, d2: float, alpha: float) -> Callable[[float], float]:
     A noncentral beta is a Poisson mixture of Beta(a + j, b). The rejection probability is `alpha` for
     j = 0 and grows by one series term per step, so no further incomplete beta is needed.
     """
+    d2 = min(d2, LIMITING_DEGREES)
     a, b = d1 / 2, d2 / 2
     scaled_critical = d1 * f_critical(d1, d2, alpha)
     x = scaled_critical / (scaled_critical + d2)

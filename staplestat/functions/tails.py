@@ -8,6 +8,8 @@ apply these to rows that are already aggregated. A null argument gives null.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from staplestat.functions.f_distribution import LIMITING_DEGREES
+
 ALPHA = 0.05
 
 _SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
@@ -25,8 +27,9 @@ def chi_squared_tail(statistic: Column, degrees: Column) -> Column:
 
 def f_tail(statistic: Column, numerator_degrees: Column, denominator_degrees: Column) -> Column:
     """Upper tail of the F distribution."""
-    share = F.try_divide(denominator_degrees, denominator_degrees + numerator_degrees * statistic)
-    return _special("Beta", "regularizedBeta", share, denominator_degrees / 2, numerator_degrees / 2)
+    d1 = numerator_degrees
+    d2 = F.when(denominator_degrees > LIMITING_DEGREES, LIMITING_DEGREES).otherwise(denominator_degrees)
+    return _special("Beta", "regularizedBeta", F.try_divide(d2, d2 + d1 * statistic), d2 / 2, d1 / 2)
 
 
 def t_two_sided(statistic: Column, degrees: Column) -> Column:

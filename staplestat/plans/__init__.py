@@ -3,3 +3,21 @@
 The `*_sql` module beside a module of queries states the same results in plain DuckDB SQL. The tests
 compare the two.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = ("ingest", "cleaning", "description", "inference", "model", "dynamics", "warehouse", "lineage", "streams")
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of all areas, by name."""
+    modules = [import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if getattr(member, "__module__", None) == module.__name__ and not name.startswith("_")
+    }
