@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from staplestat.functions.text import matches_whole
+
 RETAIL = "Retail"
 WHOLESALE = "Wholesale"
 MARKETS = (RETAIL, WHOLESALE)
@@ -10,6 +12,9 @@ MARKETS = (RETAIL, WHOLESALE)
 # Retail prices are quoted per unit, wholesale prices per 100 units.
 WHOLESALE_LOT = 100.0
 
+# The shape of a raw date: dd-MM-yyyy.
+DAY_FIRST_PATTERN = "[0-9]{2}-[0-9]{2}-[0-9]{4}"
+
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
 
@@ -48,11 +53,9 @@ def per_unit_price(price: Column | str = "price", market: Column | str = "market
 
 def parse_day_first(text: Column | str) -> Column:
     """The date written as dd-MM-yyyy; null unless it is a Gregorian day in the years 1 to 9999."""
-    iso = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
-    day = iso.try_cast("date")
-    has_dashes = (F.substring(text, 3, 1) == "-") & (F.substring(text, 6, 1) == "-")
-    is_exact = (F.length(text) == 10) & has_dashes & (day.cast("string") == iso)
-    return F.when(is_exact & ~iso.startswith("0000"), day)
+    text = _column(text)
+    iso = F.concat(text.substr(7, 4), text.substr(3, 4), text.substr(1, 2))
+    return F.when(matches_whole(text, DAY_FIRST_PATTERN) & ~text.endswith("0000"), iso.try_cast("date"))
 
 
 def year_month(day: Column | str = "date") -> Column:

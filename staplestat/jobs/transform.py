@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staplestat.jobs.layout import Layout
 from staplestat.operators import quality
-from staplestat.operators.cleaning import cleaning_contract, kept_prices
+from staplestat.operators.cleaning import cleaning_contract, kept_prices, load_order
 from staplestat.operators.contracts import long_contract, wide_contract
 from staplestat.operators.outliers import flag_outliers
 from staplestat.operators.panel import pivot_wide
@@ -51,7 +51,7 @@ def run_transform(spark: SparkSession, raw_path: str, registry_path: str, output
     outputs = {layout.long: tables.LONG_PRICES, layout.wide: tables.WIDE_PRICES}
     with (
         logged_run(spark, layout.run_log, "transform", inputs, outputs),
-        temporary_table(kept_prices(raw, registry)) as kept,
+        temporary_table(kept_prices(tables.spread(raw, *load_order(raw)), registry)) as kept,
         temporary_table(pivot_wide(kept)) as wide,
     ):
         long = flag_outliers(kept).select(*tables.column_names(tables.LONG_PRICES))

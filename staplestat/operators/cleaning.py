@@ -35,7 +35,7 @@ def keep_first(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) ->
     position = F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
     firsts = [F.min_by(name, position).alias(name) for name in rows.columns if name not in key]
     # Text values make Spark aggregate by sorting. A leading hash settles nearly all of its comparisons.
-    groups = rows.groupBy(F.xxhash64(*key).alias("_key_hash"), *key)
+    groups = rows.groupBy(F.hash(*key).alias("_key_hash"), *key)
     return groups.agg(*firsts, (F.count("*") - 1).alias("n_dropped")).select(*rows.columns, "n_dropped")
 
 

@@ -13,13 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staplestat.functions.prices import MARKETS, parse_day_first
+from staplestat.functions.prices import DAY_FIRST_PATTERN, MARKETS, parse_day_first
 from staplestat.functions.text import matches_whole
 from staplestat.operators.joins import union_all
 from staplestat.sources import tables
 
-# What a raw date, a raw price and an archive digest must look like.
-DATE_PATTERN = "[0-9]{2}-[0-9]{2}-[0-9]{4}"
+# What a raw price and an archive digest must look like.
 PRICE_PATTERN = "[0-9]+([.][0-9]+)?"
 DIGEST_PATTERN = "[0-9a-f]{64}"
 
@@ -75,7 +74,7 @@ def finite(column: str) -> Rule:
 def real_date(column: str) -> Rule:
     """Text that has the shape of a date must name a day of the calendar."""
     is_day = parse_day_first(column).isNotNull()
-    return Rule(column, "real_date", is_day | ~matches_whole(F.col(column), DATE_PATTERN))
+    return Rule(column, "real_date", is_day | ~matches_whole(F.col(column), DAY_FIRST_PATTERN))
 
 
 @dataclass(frozen=True)
@@ -126,7 +125,8 @@ class Contract:
         lines += [(rule.column, rule.check, 0, None) for rule in rules]
         tallies = []
         if rules:
-            failures = replace(self, rules=rules).rejected(table).select(F.inline("reasons"))
+            # The outer form spares the scan a filter for empty lists, which would evaluate every rule again.
+            failures = replace(self, rules=rules).rejected(table).select(F.inline_outer("reasons"))
             tallies.append(failures.withColumnRenamed("failed_value", "example").withColumn("n_failed", F.lit(1)))
         if self.unique_key and unusable.isdisjoint(self.unique_key):
             label = ",".join(self.unique_key)
@@ -183,7 +183,7 @@ def _provenance_rules(registry: DataFrame) -> list[Rule]:
 
 def record_contract() -> Contract:
     """CSV records straight out of an archive. Their provenance was just computed and needs no check."""
-    shapes = [pattern("date", DATE_PATTERN), pattern("price", PRICE_PATTERN), one_of("market", MARKETS)]
+    shapes = [pattern("date", DAY_FIRST_PATTERN), pattern("price", PRICE_PATTERN), one_of("market", MARKETS)]
     return Contract("raw table", tables.INGESTED_PRICES, [*map(not_null, _REQUIRED_TEXT), *shapes])
 
 

@@ -15,7 +15,7 @@ from staplestat.sources.tables import PANEL_KEY, SERIES_KEY
 def _with_previous(rows: DataFrame, series: list[str], previous: dict[str, str]) -> DataFrame:
     """Every row but the first of each series, with the named columns of the row before it."""
     # The leading hash lets the sort tell series apart without comparing their names.
-    along = Window.partitionBy(F.xxhash64(*series), *series).orderBy("date")
+    along = Window.partitionBy(F.hash(*series), *series).orderBy("date")
     lagged = {name: F.lag(source).over(along) for name, source in {"previous_date": "date", **previous}.items()}
     return rows.withColumns(lagged).where(F.isnotnull("previous_date"))
 

@@ -53,7 +53,8 @@ def validate_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first loaded raw row of each key, unparsed, and how many later rows it stands for."""
     columns = ["row_id", *tables.LONG_KEY, "price", "unit", "source_dataset_id"]
-    return cleaning.keep_first(tables.load(spark, data_dir, "raw_prices").select(*columns), tables.LONG_KEY, ["row_id"])
+    raw, _ = load_raw_and_registry(spark, data_dir)
+    return cleaning.keep_first(raw.select(*columns), tables.LONG_KEY, ["row_id"])
 
 
 def clean_long(spark: SparkSession, data_dir: str) -> DataFrame:

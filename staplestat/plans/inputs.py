@@ -19,4 +19,4 @@ def load_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_raw_and_registry(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return tables.load(spark, data_dir, "raw_prices"), load_registry(spark, data_dir)
+    return tables.spread(tables.load(spark, data_dir, "raw_prices"), "row_id"), load_registry(spark, data_dir)

@@ -34,7 +34,8 @@ def read_landing(spark: SparkSession, location: str) -> DataFrame:
     ends in '.parquet'.
     """
     if files.is_parquet(location):
-        return tables.read(spark, location, tables.LANDED_ARCHIVES).withColumn("size_bytes", F.length("content").cast("long"))
+        packed = tables.spread(tables.read(spark, location, tables.LANDED_ARCHIVES), "path")
+        return packed.withColumn("size_bytes", F.length("content").cast("long"))
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
     landed = relative_to(scan, location)
     # The scan skips files of length zero, but a failed download must count as unreadable and not as missing.
@@ -90,7 +91,8 @@ def file_digests(archives: DataFrame) -> DataFrame:
 def registered_archives(registry: DataFrame, archives: DataFrame) -> DataFrame:
     """`dataset_id`, `sha256` and `content` of each dataset whose archive has landed."""
     datasets = registry.select("dataset_id", F.col("zip_path").alias("path"))
-    return archives.join(lookup(datasets), "path").select("dataset_id", F.sha2("content", 256).alias("sha256"), "content")
+    matched = archives.join(lookup(datasets), "path")
+    return matched.select("dataset_id", F.sha2("content", 256).alias("sha256"), "content")
 
 
 def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,10 +124,6 @@ def unpack(registered: DataFrame, ingested_at: datetime | None = None) -> DataFr
     """
     load_time = (ingested_at or datetime.now(UTC)).astimezone(UTC).isoformat(timespec="microseconds")
     packed = registered.select("dataset_id", "sha256", "content")
-    # A scan is split by compressed size, which can leave most cores without an archive to inflate.
-    cores = packed.sparkSession.sparkContext.defaultParallelism
-    if packed.rdd.getNumPartitions() < cores:
-        packed = packed.repartition(cores, "dataset_id")
     unpacked = packed.mapInArrow(_unpack_batches, _UNPACKED).withColumn("ingested_at", F.lit(load_time))
     return record_contract().with_verdict(unpacked)
 

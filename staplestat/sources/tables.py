@@ -72,6 +72,16 @@ def read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*column_names(schema))
 
 
+def spread(scan: DataFrame, *row_key: str) -> DataFrame:
+    """Give every core a share of a plain file scan that would leave most of them idle.
+
+    Scans are split by compressed size, so a few megabytes that inflate to much work would get one task. A
+    scan that is large enough to split is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *row_key) if scan.rdd.getNumPartitions() <= cores // 4 else scan
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Like `read`, for a table that its job has perhaps not written yet."""
     return read(spark, path, schema) if files.exists(spark, path) else from_rows(spark, [], schema)

@@ -29,7 +29,7 @@ def start_archive_ingest(
         def store(rows: DataFrame, table: str) -> None:
             tables.overwrite(rows, files.join(table, f"batch={batch_id}"))
 
-        with opened(registered_archives(registry, batch)) as delivery:
+        with opened(registered_archives(registry, tables.spread(batch, "path"))) as delivery:
             unreadable = archive_problems(delivery.manifest(registry)).where("status = 'unreadable'")
             run_together(
                 spark,
