@@ -37,6 +37,7 @@ _OPTIONS = {
     "lines_path": {"help": "Parquet table of numbered log lines"},
     "data_dir": {"help": "folder with the standard tables"},
     "output": {"help": "folder below which the jobs keep their results"},
+    "database": {"help": "existing database of the session's catalog"},
     "statement": {"help": "Spark SQL over dim_state, dim_commodity, dim_date, fact_price and fact_price_view"},
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
     "save_to": {"default": None, "help": "write the result as a new Parquet table here"},
@@ -53,9 +54,14 @@ def _warehouse(spark: SparkSession, panel_path: str, output: str) -> DataFrame:
     return run_warehouse(spark, panel_path, output).row_counts()
 
 
+def _publish(spark: SparkSession, output: str, database: str) -> None:
+    """Make the warehouse's tables and view available in a catalog database."""
+    Warehouse(spark, output).publish(database)
+
+
 def _sql(spark: SparkSession, output: str, statement: str) -> DataFrame:
     """Run a SQL statement against the warehouse."""
-    return Warehouse(spark, output).sql(statement)
+    return Warehouse(spark, output).open().sql(statement)
 
 
 def _query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
@@ -91,6 +97,7 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "ingest-changes": (run_incremental_ingest, ["landing", "registry_path", "output"]),
     "transform": (run_transform, ["raw_path", "registry_path", "output", "strict"]),
     "warehouse": (_warehouse, ["panel_path", "output"]),
+    "publish": (_publish, ["output", "database"]),
     "merge": (run_merge, ["feed_path", "output"]),
     "analysis": (run_analysis, ["panel_path", "output", "intervened"]),
     "overview": (run_overview, ["output"]),

@@ -7,7 +7,6 @@ too, so a stop at any point neither loses nor doubles rows.
 """
 
 import logging
-import math
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from staplestat.jobs.ingest import opened
 from staplestat.jobs.layout import Layout
-from staplestat.operators.joins import lookup
+from staplestat.operators.joins import broadcast_if_small, lookup
 from staplestat.session import run_together
 from staplestat.sources import archives, files, tables
 from staplestat.sources.archives import Delivery, archive_problems
@@ -24,11 +23,11 @@ from staplestat.sources.upsert import PartitionedTable
 
 LOAD_HISTORY = (
     "dataset_id bigint, path string, sha256 string, status string, reason string, row_count bigint, "
-    "rejected_rows bigint, shard bigint, load_run bigint"
+    "rejected_rows bigint, load_run bigint"
 )
 
-# A run's records are split into shards of about this size; replacing a dataset rewrites only its shard.
-ROWS_PER_SHARD = 50_000_000
+# Each task writes a shard of its own. Replacing a dataset rewrites only the shards that hold its rows.
+_SHARDED_PRICES = f"{tables.INGESTED_PRICES}, shard int"
 
 logger = logging.getLogger(__name__)
 
@@ -40,7 +39,7 @@ def run_incremental_ingest(spark: SparkSession, landing: str, registry_path: str
     return loaded_datasets(spark, output)
 
 
-def ingest_changes(registry: DataFrame, landed: DataFrame, output: str, rows_per_shard: int = ROWS_PER_SHARD) -> int:
+def ingest_changes(registry: DataFrame, landed: DataFrame, output: str) -> int:
     """Load the archives whose digest is not the last one loaded for their dataset; return their number.
 
     A dataset whose archive has become unreadable loses its rows, as in a full ingest. One whose archive was
@@ -56,10 +55,10 @@ def ingest_changes(registry: DataFrame, landed: DataFrame, output: str, rows_per
     pending = archives.registered_archives(registry, landed).join(lookup(loaded), loaded.columns, "left_anti")
     with opened(pending) as delivery:
         loads = materialize(delivery.manifest(registry).where("status != 'missing'"))
-        n_archives, n_rows = loads.agg(F.count("*"), F.sum("row_count")).first()
+        n_archives = loads.count()
         if not n_archives and not files.exists(spark, _of_run(layout.raw, last_run + 1)):
             return 0
-        _write_run(layout, last_run + 1, delivery, loads, shards=math.ceil((n_rows or 1) / rows_per_shard))
+        _write_run(layout, last_run + 1, delivery, loads)
     _remove_superseded_rows(spark, layout, last_run + 1)
     logger.info("Run %d loaded %d archives into %s", last_run + 1, n_archives, layout.raw)
     return n_archives
@@ -91,16 +90,14 @@ def _current_loads(history: DataFrame) -> DataFrame:
     return history.groupBy("dataset_id").agg(F.max_by(F.struct("*"), "load_run").alias("load")).select("load.*")
 
 
-def _write_run(layout: Layout, run: int, delivery: Delivery, loads: DataFrame, shards: int) -> None:
-    def sharded(rows: DataFrame, dataset_id: str) -> DataFrame:
-        return rows.withColumn("shard", F.pmod(F.xxhash64(dataset_id), F.lit(shards)))
-
+def _write_run(layout: Layout, run: int, delivery: Delivery, loads: DataFrame) -> None:
+    sharded = delivery.accepted.withColumn("shard", F.spark_partition_id())
     run_together(
         loads.sparkSession,
-        lambda: tables.overwrite(sharded(delivery.accepted(), "source_dataset_id"), _of_run(layout.raw, run), ["shard"]),
-        lambda: tables.overwrite(delivery.rejected(), _of_run(layout.rejected_records, run)),
+        lambda: tables.overwrite(sharded, _of_run(layout.raw, run), ["shard"], rebalance=False),
+        lambda: tables.overwrite(delivery.rejected, _of_run(layout.rejected_records, run)),
         lambda: tables.overwrite(archive_problems(loads), _of_run(layout.bad_archives, run)),
-        lambda: tables.overwrite(sharded(loads, "dataset_id"), _of_run(layout.load_history, run)),
+        lambda: tables.overwrite(loads, _of_run(layout.load_history, run)),
     )
     files.write_text(loads.sparkSession, _of_run(layout.load_history, run, "_COMMITTED"), "")
 
@@ -112,8 +109,10 @@ def _remove_superseded_rows(spark: SparkSession, layout: Layout, run: int) -> No
         return
     reloaded = _history(spark, layout, run).where(F.col("load_run") == run)
     superseded = materialize(_current_loads(_history(spark, layout, run - 1)).join(reloaded, "dataset_id", "left_semi"))
-    datasets = superseded.select(F.col("dataset_id").alias("source_dataset_id"))
-    for earlier_run, shards in superseded.groupBy("load_run").agg(F.collect_set("shard")).collect():
-        table = PartitionedTable(spark, _of_run(layout.raw, earlier_run), f"{tables.INGESTED_PRICES}, shard bigint", "shard")
+    for (earlier_run,) in superseded.select("load_run").distinct().collect():
+        datasets = broadcast_if_small(superseded.select(F.col("dataset_id").alias("source_dataset_id")))
+        table = PartitionedTable(spark, _of_run(layout.raw, earlier_run), _SHARDED_PRICES, "shard")
+        table.recover()
+        shards = table.partitions_of(table.read().join(datasets, "source_dataset_id", "left_semi"))
         table.replace_partitions(shards, table.current_rows(shards).join(datasets, "source_dataset_id", "left_anti"))
     files.write_text(spark, done_marker, "")

@@ -22,9 +22,9 @@ logger = logging.getLogger(__name__)
 
 @contextmanager
 def opened(registered: DataFrame, ingested_at: datetime | None = None) -> Iterator[Delivery]:
-    """Unpack archives once, so that everything written in the block describes the same bytes."""
-    with temporary_table(archives.unpack(registered, ingested_at)) as unpacked:
-        yield Delivery(unpacked)
+    """Decode archives once, so that everything written in the block describes the same bytes."""
+    with temporary_table(archives.decode(registered), **archives.BLOCK_TABLE_OPTIONS) as blocks:
+        yield Delivery(blocks, ingested_at)
 
 
 def run_ingest(
@@ -47,7 +47,7 @@ def run_ingest(
         manifest = materialize(delivery.manifest(registry))
         if strict:
             failures = archives.describe_archives(archive_problems(manifest))
-            failures += record_contract().violations(delivery.records())
+            failures += record_contract().violations(delivery.records)
             if failures:
                 raise ContractError("\n  ".join(["Nothing was ingested:", *failures]))
 
@@ -56,8 +56,8 @@ def run_ingest(
         with logged_run(spark, layout.run_log, "ingest", inputs, outputs):
             run_together(
                 spark,
-                lambda: tables.overwrite(delivery.accepted(), layout.raw),
-                lambda: tables.overwrite(delivery.rejected(), layout.rejected_records),
+                lambda: tables.overwrite(delivery.accepted, layout.raw),
+                lambda: tables.overwrite(delivery.rejected, layout.rejected_records),
                 lambda: tables.overwrite(archive_problems(manifest), layout.bad_archives),
             )
             listed = manifest.select(*tables.column_names(MANIFEST))

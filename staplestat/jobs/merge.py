@@ -53,7 +53,7 @@ def run_merge(spark: SparkSession, feed_path: str, output: str) -> DataFrame:
 
 def priced_facts(warehouse: Warehouse) -> DataFrame:
     """The facts that have a price, by name. `origin` says whether merges 'kept', 'updated' or 'inserted' each."""
-    facts = warehouse.view().where(has_a_price()).select(*_KEY, *star.MEASURES)
+    facts = warehouse.open().view().where(has_a_price()).select(*_KEY, *star.MEASURES)
     return facts.join(warehouse.merge_ledger.read().select(*_KEY, "origin"), _KEY, "left").fillna({"origin": "kept"})
 
 

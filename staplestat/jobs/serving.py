@@ -24,7 +24,7 @@ EXPORT = (
 def run_overview(spark: SparkSession, output: str) -> DataFrame:
     """Store the state by commodity matrix of median margins, in long form and by state; return the former."""
     layout = Layout(output)
-    cells = cell_medians(Warehouse(spark, output).view().where(F.isnotnull("margin_pct")))
+    cells = cell_medians(Warehouse(spark, output).open().view().where(F.isnotnull("margin_pct")))
     tables.overwrite(dashboard.overview_matrix(cells), layout.overview)
     matrix = tables.read(spark, layout.overview, OVERVIEW)
     tables.overwrite(dashboard.matrix_rows(matrix).orderBy("page", "state_rank"), layout.overview_by_state)
@@ -37,7 +37,7 @@ def run_selection_export(spark: SparkSession, selections_path: str, output: str)
     A large selection is spread over several files, each with a header. One without rows gets no folder.
     """
     path = Layout(output).exports
-    rows = Warehouse(spark, output).view().select(*dashboard.EXPORT_COLUMNS)
+    rows = Warehouse(spark, output).open().view().select(*dashboard.EXPORT_COLUMNS)
     selected = dashboard.apply_selections(rows, tables.read(spark, selections_path, tables.SELECTIONS))
     write_csv(selected.hint("rebalance", "selection_id"), path, ["selection_id"])
     return read_csv(spark, path, EXPORT).fillna("")

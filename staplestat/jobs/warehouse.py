@@ -1,9 +1,7 @@
 """The stored star schema: building it from the wide panel, and answering SQL against it."""
 
 import logging
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +9,6 @@ from pyspark.sql import functions as F
 from staplestat.jobs.layout import Layout
 from staplestat.operators import star
 from staplestat.operators.feed import REPORT
-from staplestat.operators.joins import union_all
 from staplestat.operators.panel import with_margin
 from staplestat.session import run_together
 from staplestat.sources import files, tables
@@ -24,7 +21,6 @@ DIMENSIONS = {
     "dim_date": "date date, year bigint, month bigint, year_month string",
 }
 FACTS = "fact_price"
-VIEW = "fact_price_view"
 TABLES = {
     **DIMENSIONS,
     FACTS: (
@@ -33,6 +29,15 @@ TABLES = {
     ),
 }
 
+_CATALOG_VIEW = """
+    CREATE OR REPLACE VIEW {database}.fact_price_view AS
+    SELECT date, year, month, year_month, state, commodity, retail_price, wholesale_price, margin_pct
+    FROM {database}.fact_price
+    JOIN {database}.dim_date USING (date, year_month)
+    JOIN {database}.dim_state USING (state_id)
+    JOIN {database}.dim_commodity USING (commodity_id)
+"""
+
 # The reports that merges have applied to each day, and whether the panel had that day.
 MERGE_LEDGER = (
     f"state string, commodity string, date date, retail_report {REPORT}, wholesale_report {REPORT}, "
@@ -67,40 +72,46 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return tables.read(self.spark, self.location(name), TABLES[name])
 
-    def joined(self) -> DataFrame:
-        """The facts with everything that the dimensions say about them, ids included."""
-        return star.denormalize(self.facts.read(), *map(self.table, DIMENSIONS))
-
-    def view(self) -> DataFrame:
-        """The facts with names and calendar columns."""
-        return self.joined().select("date", "year", "month", "year_month", "state", "commodity", *star.MEASURES)
-
-    def register(self) -> None:
-        """Make the four tables and the view available to the session's SQL by name."""
-        for name in TABLES:
-            self.table(name).createOrReplaceTempView(name)
-        self.view().createOrReplaceTempView(VIEW)
+    def open(self) -> star.StarSchema:
+        """The tables as they are stored now. Open them again after a merge or a rebuild."""
+        return star.StarSchema(*map(self.table, DIMENSIONS), self.facts.read())
+
+    def publish(self, database: str) -> None:
+        """Create or replace the tables and the view in a catalog database, for other sessions and BI tools.
+
+        The tables are external, so the files stay where they are. Publish again after a merge.
+        """
+        for name, schema in TABLES.items():
+            table, location = f"{database}.{name}", files.qualified(self.spark, self.location(name))
+            partition = "year_month string" if name == FACTS else "added_after bigint"
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            definition = f"CREATE TABLE {table} ({schema}) USING parquet PARTITIONED BY ({partition}) LOCATION :path"
+            self.spark.sql(definition, {"path": location})
+            self.spark.catalog.recoverPartitions(table)
+        self.spark.sql(_CATALOG_VIEW.format(database=database))
+
+    def replace_dimensions(self, panel: DataFrame) -> None:
+        def replace(name: str, members: DataFrame) -> None:
+            first_members = members.withColumn("added_after", F.lit(0))
+            tables.overwrite(first_members, self.location(name), ["added_after"], rebalance=False)
 
-    def sql(self, statement: str, parameters: Mapping[str, Any] | Sequence | None = None) -> DataFrame:
-        """Run any Spark SQL against the warehouse as it is stored now, binding `:name` or `?` parameters."""
-        self.register()
-        return self.spark.sql(statement, parameters)
-
-    def row_counts(self) -> DataFrame:
-        return union_all(
-            self.table(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows")) for name in TABLES
+        run_together(
+            self.spark,
+            lambda: replace("dim_state", star.name_dimension(panel, "state")),
+            lambda: replace("dim_commodity", star.name_dimension(panel, "commodity")),
+            lambda: replace("dim_date", star.date_dimension(panel)),
         )
 
-    def replace_dimension(self, name: str, members: DataFrame) -> None:
-        tables.overwrite(members.withColumn("added_after", F.lit(0)), self.location(name), ["added_after"])
-
     def extend_dimension(self, name: str, members: DataFrame) -> None:
         """Add members in a folder named after the number already there, so a repeated attempt replaces it."""
         tables.overwrite(members, files.join(self.location(name), f"added_after={self.table(name).count()}"))
 
 
-def run_warehouse(spark: SparkSession, panel_path: str, output: str) -> Warehouse:
-    """Build the star schema below `output` from a wide panel, replacing all of it. Ids are assigned anew."""
+def run_warehouse(spark: SparkSession, panel_path: str, output: str) -> star.StarSchema:
+    """Build the star schema below `output` from a wide panel, replacing all of it, and register its names.
+
+    Ids are assigned anew, and earlier merges are forgotten.
+    """
     warehouse = Warehouse(spark, output)
     wide = with_margin(tables.read(spark, panel_path, tables.PRICE_PANEL))
     outputs = {warehouse.location(name): schema for name, schema in TABLES.items()}
@@ -108,14 +119,10 @@ def run_warehouse(spark: SparkSession, panel_path: str, output: str) -> Warehous
         ledger = warehouse.merge_ledger
         if files.exists(spark, ledger.path):
             tables.overwrite(tables.from_rows(spark, [], ledger.schema), ledger.path, [ledger.partition])
-        run_together(
-            spark,
-            lambda: warehouse.replace_dimension("dim_state", star.name_dimension(wide, "state")),
-            lambda: warehouse.replace_dimension("dim_commodity", star.name_dimension(wide, "commodity")),
-            lambda: warehouse.replace_dimension("dim_date", star.date_dimension(wide)),
-        )
+        warehouse.replace_dimensions(wide)
         facts = star.fact_rows(wide, warehouse.table("dim_state"), warehouse.table("dim_commodity"))
         tables.overwrite(facts, warehouse.facts.path, [warehouse.facts.partition])
-        warehouse.register()
-    logger.info("Rows in the warehouse: %s", dict(warehouse.row_counts().collect()))
-    return warehouse
+    schema = warehouse.open()
+    schema.register()
+    logger.info("Rows in the warehouse: %s", dict(schema.row_counts().collect()))
+    return schema

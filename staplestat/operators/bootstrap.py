@@ -37,10 +37,12 @@ def bootstrap_median(
     resamples: int = RESAMPLES,
     seed: int = SEED,
     alpha: float = ALPHA,
+    small_groups: bool = False,
 ) -> DataFrame:
     """The exact median of each group and a (1 - alpha) interval around it.
 
-    Each group has its own draws, which depend only on the seed, its key and its size.
+    Each group has its own draws, which depend only on the seed, its key and its size. `small_groups` is as
+    for `order_statistics`.
     """
 
     @F.pandas_udf("array<bigint>")
@@ -50,7 +52,7 @@ def bootstrap_median(
         )
 
     stream = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *by), 1)
-    groups = order_statistics(rows.select(*by, value), by, value, positions("n", stream))
+    groups = order_statistics(rows.select(*by, value), by, value, positions("n", stream), small_groups=small_groups)
 
     def median(draw):
         return (F.get("picked", 2 * draw) + F.get("picked", 2 * draw + 1)) / 2

@@ -27,8 +27,9 @@ def filter_options(dim_state: DataFrame, dim_commodity: DataFrame, dim_date: Dat
         with_row_number(dimension.select(F.lit(kind).alias("kind"), F.col(kind).alias("value")), ["value"], "position")
         for kind, dimension in (("state", dim_state), ("commodity", dim_commodity))
     ]
-    span = dim_date.agg(F.min("date").cast("string").alias("date_min"), F.max("date").cast("string").alias("date_max"))
-    bounds = span.unpivot([], span.columns, "kind", "value").dropna().withColumn("position", F.lit(1))
+    span = dim_date.agg(F.min("date").alias("date_min"), F.max("date").alias("date_max"))
+    ends = span.unpivot([], span.columns, "kind", "date").dropna()
+    bounds = ends.select("kind", F.lit(1).alias("position"), F.col("date").cast("string").alias("value"))
     return union_all([*names, bounds]).select("kind", "position", "value")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staplestat.functions.prices import is_present, month_number, month_start, year_month
 from staplestat.functions.tails import ALPHA, f_tail
 from staplestat.operators.periods import sound_periods
-from staplestat.operators.quantiles import array_quantile, series_medians
+from staplestat.operators.quantiles import array_quantile, exact_quantiles
 
 EVENT_WINDOW_MONTHS = 3
 
@@ -28,7 +28,7 @@ def monthly_dispersion(panel: DataFrame, price: str = "wholesale_price") -> Data
     a single state or a mean of 0.
     """
     priced = panel.where(is_present(price)).select("commodity", month_number().alias("month"), "state", price)
-    medians = series_medians(priced, ["commodity", "month", "state"], price, "median")
+    medians = exact_quantiles(priced, ["commodity", "month", "state"], price, {"median": 0.5}, small_groups=True)
     all_equal = (F.count("*") > 1) & (F.min("median") == F.max("median"))
     deviation = F.when(all_equal, 0.0).otherwise(F.stddev_samp("median"))
     return medians.groupBy("commodity", "month").agg(

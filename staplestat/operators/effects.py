@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from staplestat.functions.f_distribution import t_critical
 from staplestat.functions.least_squares import Design, quadratic_forms
-from staplestat.functions.prices import nan_to_null
 from staplestat.functions.tails import ALPHA, coefficient_p_value
 from staplestat.operators.outliers import margins_with_outlier_flag
 from staplestat.operators.panel import margins
 from staplestat.operators.ranking import position_among_few
 from staplestat.operators.regression import (
     FixedEffectsFit,
+    TooManyLevels,
     fit_fixed_effects,
     profile_matrix,
     sum_outer_products,
@@ -36,8 +36,15 @@ _ESTIMATES = "factor string, level string, coefficient double, variance_factor d
 
 
 def fit_margin_model(panel: DataFrame) -> FixedEffectsFit:
-    """The margin on state, commodity and month: does a state stay dear once the other two are allowed for?"""
-    return fit_fixed_effects(with_month(margins(panel)))
+    """The margin on state, commodity and month: does a state stay dear once the other two are allowed for?
+
+    The commodities are absorbed, unless the panel spans so many months that those have to be.
+    """
+    observations = with_month(margins(panel))
+    try:
+        return fit_fixed_effects(observations)
+    except TooManyLevels:
+        return fit_fixed_effects(observations, ["state", "commodity"], absorbed="year_month")
 
 
 def baseline_coding(design: Design) -> np.ndarray:
@@ -156,29 +163,28 @@ def level_counts(fit: FixedEffectsFit, factor: str) -> dict:
 
 
 def determined_effects(fit: FixedEffectsFit, factor: str, baseline=None) -> dict:
-    """Each other level's effect against `baseline`; NaN where the rows do not determine it."""
+    """Each other level's effect against `baseline`; None where the rows do not determine it."""
     levels, contrasts = fit.design.contrasts(factor, baseline)
-    return dict(zip(levels, fit.within.estimate(contrasts)))
+    return {level: None if np.isnan(value) else value for level, value in zip(levels, fit.within.estimate(contrasts))}
 
 
 def effects_without_outliers(panel: DataFrame) -> DataFrame:
     """Each state's effect with and without outlier prices, against the first state that both fits have."""
-    spark = panel.sparkSession
-    main, trimmed = run_together(
-        spark,
+    fits = run_together(
+        panel.sparkSession,
         lambda: fit_margin_model(panel),
-        lambda: fit_fixed_effects(with_month(margins_with_outlier_flag(panel).where("not has_outlier"))),
+        lambda: fit_margin_model(margins_with_outlier_flag(panel).where("not has_outlier")),
     )
-    all_rows, kept_rows = level_counts(main, "state"), level_counts(trimmed, "state")
+    all_rows, kept_rows = (level_counts(fit, "state") for fit in fits)
     baseline = next(iter(kept_rows), None)
-    with_outliers, without = (determined_effects(fit, "state", baseline) if kept_rows else {} for fit in (main, trimmed))
+    main, trimmed = (determined_effects(fit, "state", baseline) if kept_rows else {} for fit in fits)
     rows = [
-        (state, with_outliers.get(state), without.get(state), count - kept_rows.get(state, 0))
+        (state, main.get(state), trimmed.get(state), count - kept_rows.get(state, 0))
         for state, count in all_rows.items()
         if state != baseline
     ]
-    effects = tables.from_rows(spark, rows, "state string, coef_main double, coef_without_outliers double, n_dropped bigint")
-    return effects.withColumns({name: nan_to_null(name) for name in ("coef_main", "coef_without_outliers")})
+    schema = "state string, coef_main double, coef_without_outliers double, n_dropped bigint"
+    return tables.from_rows(panel.sparkSession, rows, schema)
 
 
 def with_error_bars(effects: DataFrame, key: str = "state") -> DataFrame:

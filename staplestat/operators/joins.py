@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staplestat.session import MAX_BROADCAST_BYTES, size_limit
@@ -31,24 +31,26 @@ def lookup(summary: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(summary))
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A null-safe equi-join that keeps the left side's key columns."""
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *also: Column) -> DataFrame:
+    """A null-safe equi-join that keeps the left side's key columns. Matches must `also` meet any conditions."""
     renamed = {key: f"_right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), [*same_key, *also], how).drop(*renamed.values())
 
 
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the columns of `summary`, which has at most one row per group, to every row of the group."""
+    return attach_lookup(rows, lookup(summary) if by else summary, by)
+
+
+def attach_lookup(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`attach` for a summary that `lookup` has readied. Without keys it is a single row, and a subquery."""
     if by:
-        return join_on(rows, lookup(summary), by, "left")
-    only_row = summary.first() or [None] * len(summary.columns)
-    fields = zip(summary.schema, only_row)
-    return rows.withColumns({field.name: F.lit(value).cast(field.dataType) for field, value in fields})
+        return join_on(rows, summary, by, "left")
+    return rows.withColumn("_summary", summary.select(F.struct("*")).scalar()).select(*rows.columns, "_summary.*")
 
 
-def side_by_side(frames: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group with the columns of several summaries of the same groups."""
-    stacked = union_all(frames)
-    measures = [F.first(name, ignorenulls=True).alias(name) for name in stacked.columns if name not in by]
-    return stacked.groupBy(*by).agg(*measures)
+def side_by_side(single_rows: Sequence[DataFrame]) -> DataFrame:
+    """One row with the columns of several one-row summaries."""
+    stacked = union_all(single_rows)
+    return stacked.agg(*[F.first(name, ignorenulls=True).alias(name) for name in stacked.columns])

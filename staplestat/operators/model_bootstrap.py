@@ -23,7 +23,7 @@ from staplestat.functions.prices import is_present, nan_to_null
 from staplestat.functions.tails import ALPHA
 from staplestat.operators.bootstrap import RESAMPLES
 from staplestat.operators.effects import determined_effects, level_counts
-from staplestat.operators.ranking import with_row_number
+from staplestat.operators.ranking import number_in_ranges
 from staplestat.operators.regression import FixedEffectsFit, design_column
 from staplestat.operators.sampling import SEED
 from staplestat.session import task_budget
@@ -36,7 +36,7 @@ _LEVELS_PER_REDUCER = 20_000
 
 
 def draw_counts(chunk: int, n_rows: int, resamples: int, seed: int) -> np.ndarray:
-    """How often each row of a chunk is drawn in each resample, as a rows x resamples array.
+    """How often each row of a chunk is drawn in each resample, as a resamples x rows array.
 
     The n draws are split binomially between the two halves of the table, and again within the half that
     holds the chunk. Each split has its own seed, so all tasks agree on it and every resample has exactly
@@ -48,7 +48,7 @@ def draw_counts(chunk: int, n_rows: int, resamples: int, seed: int) -> np.ndarra
         random = np.random.default_rng([seed, first, last])
         size = min(last * _CHUNK_ROWS, n_rows) - first * _CHUNK_ROWS
         if last - first == 1:
-            return np.array([np.bincount(random.integers(size, size=n), minlength=size) for n in draws], float).T
+            return np.array([np.bincount(random.integers(size, size=n), minlength=size) for n in draws], float)
         middle = (first + last) // 2
         to_first_half = random.binomial(draws, (middle - first) * _CHUNK_ROWS / size)
         if chunk < middle:
@@ -63,10 +63,13 @@ def _run_starts(*columns: np.ndarray) -> np.ndarray:
 
 
 def _one_row_per_resample(level: str | None, totals: np.ndarray) -> pa.RecordBatch:
-    resamples = totals.shape[-1]
-    vectors = [vector.tobytes() for vector in totals.reshape(-1, resamples).T]
-    columns = [np.arange(resamples), pa.array([level] * resamples, pa.string()), pa.array(vectors, pa.binary())]
-    return pa.record_batch(columns, ["resample", "level", "totals"])
+    return pa.record_batch(
+        {
+            "resample": np.arange(len(totals)),
+            "level": pa.array([level] * len(totals), pa.string()),
+            "totals": pa.array([vector.tobytes() for vector in totals], pa.binary()),
+        }
+    )
 
 
 def _as_matrix(vectors: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
@@ -74,8 +77,10 @@ def _as_matrix(vectors: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
 
 
 def _weighted_totals(numbered: DataFrame, shape: tuple[int, int], n_rows: int, resamples: int, seed: int) -> DataFrame:
-    """Per resample: each absorbed level's counts and sums by dense column, and (as level null) the counts
-    by pair of dense levels. A task reports its own part of each.
+    """Each task's part of the totals of every resample.
+
+    A row for an absorbed `level` has its counts and then its sums by dense column. A row without a level has
+    the counts by pair of dense levels.
     """
     width = sum(shape)
 
@@ -89,16 +94,17 @@ def _weighted_totals(numbered: DataFrame, shape: tuple[int, int], n_rows: int, r
                 first, second, value = (batch[name].to_numpy() for name in ("first", "second", "value"))
                 starts = _run_starts(chunk, batch["level"].dictionary_encode().indices.to_numpy())
                 for run in map(slice, starts, [*starts[1:], None]):
-                    weights = counts_in(int(chunk[run.start]))[place[run]]
+                    weights = counts_in(int(chunk[run.start])).take(place[run], axis=1)
                     cells = _run_starts(first[run], second[run])
+                    counts, sums = (np.add.reduceat(part, cells, axis=1) for part in (weights, weights * value[run]))
                     a, b = first[run][cells], second[run][cells]
-                    totals = [np.add.reduceat(part, cells) for part in (weights, weights * value[run, None])]
-                    np.add.at(pair_counts, (a, b - shape[0]), totals[0])
-                    yield batch["level"][run.start].as_py(), (identity[a] + identity[b]).T @ np.array(totals)
+                    np.add.at(pair_counts, (a, b - shape[0]), counts.T)
+                    indicators = identity[a] + identity[b]
+                    yield batch["level"][run.start].as_py(), np.hstack([counts @ indicators, sums @ indicators])
 
         for level, parts in groupby(stretches(), itemgetter(0)):
             yield _one_row_per_resample(level, sum(totals for _, totals in parts))
-        yield _one_row_per_resample(None, pair_counts)
+        yield _one_row_per_resample(None, pair_counts.transpose(2, 0, 1))
 
     spread = numbered.coalesce(task_budget(numbered.sparkSession))
     return spread.mapInArrow(tally, "resample bigint, level string, totals binary")
@@ -162,9 +168,12 @@ def bootstrap_effects(
         (F.col(fit.value) - fit.centre).alias("value"),
     )
     # Rows that tie in this order are identical, so it does not matter which of them gets which number.
-    numbered = with_row_number(coded, coded.columns, "number")
-    equations = _normal_equations(_weighted_totals(numbered, shape, fit.n_obs, resamples, seed), shape, fit.n_absorbed)
+    numbered = number_in_ranges(coded, coded.columns, "number")
+    totals = _weighted_totals(numbered, shape, fit.n_obs, resamples, seed)
+    equations = _normal_equations(totals, shape, fit.n_absorbed)
     resampled = equations.groupBy("resample").applyInArrow(refit, f"{factor} string, effect double")
-    ends = {"ci_low": alpha / 2, "ci_high": 1 - alpha / 2}
-    intervals = resampled.groupBy(factor).agg(*[F.percentile(nan_to_null("effect"), q).alias(end) for end, q in ends.items()])
-    return estimates.withColumn("coef_vs_reference", nan_to_null("coef_vs_reference")).join(intervals, factor, "left")
+    intervals = resampled.groupBy(factor).agg(
+        F.percentile(nan_to_null("effect"), alpha / 2).alias("ci_low"),
+        F.percentile(nan_to_null("effect"), 1 - alpha / 2).alias("ci_high"),
+    )
+    return estimates.join(intervals, factor, "left")

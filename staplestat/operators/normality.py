@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from staplestat.functions.prices import is_present
 from staplestat.functions.tails import ALPHA
+from staplestat.operators.joins import broadcast_if_small, join_on
 from staplestat.operators.sampling import SEED, seeded_sample
-from staplestat.operators.slicing import by_group_size
+from staplestat.sources.scratch import materialize
 from staplestat.sources.tables import PANEL_KEY
 
 # The approximation holds for samples of 3 to 5,000 values and p-values down to 1e-12.
@@ -108,14 +109,8 @@ def normality_by_group(
     rows: DataFrame, by: Sequence[str], value: str = "margin_pct", alpha: float = ALPHA
 ) -> DataFrame:
     """The test on all values of each group. Groups outside the test's range are counted but not tested."""
-
-    def test(part: DataFrame) -> DataFrame:
-        ascending = F.sort_array(F.collect_list(value)).alias("sample_values")
-        return _with_test(part.groupBy(*by).agg(F.count("*").alias("n"), ascending), alpha).drop("sample_values")
-
-    def only_count(part: DataFrame, _: int) -> DataFrame:
-        untested = {"shapiro_stat": "double", "shapiro_p": "double", "is_normal": "boolean"}
-        nulls = {name: F.lit(None).cast(kind) for name, kind in untested.items()}
-        return part.groupBy(*by).agg(F.count("*").alias("n")).withColumns(nulls)
-
-    return by_group_size(rows.where(is_present(value)).select(*by, value), by, test, only_count, MAX_SAMPLE)
+    rows, n = rows.where(is_present(value)).select(*by, value), F.count("*").alias("n")
+    too_large = materialize(rows.groupBy(*by).agg(n).where(F.col("n") > MAX_SAMPLE))
+    testable = join_on(rows, broadcast_if_small(too_large), by, "left_anti")
+    samples = testable.groupBy(*by).agg(n, F.sort_array(F.collect_list(value)).alias("sample_values"))
+    return _with_test(samples, alpha).drop("sample_values").unionByName(too_large, allowMissingColumns=True)

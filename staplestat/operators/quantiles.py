@@ -1,88 +1,130 @@
-"""Exact and approximate quantiles per group."""
+"""Exact and approximate quantiles per group.
 
-from collections.abc import Callable, Mapping, Sequence
+An exact quantile of a large group needs neither a sort nor a shuffle of it. One pass counts the group's values
+in narrow ranges, which tells the range that holds each wanted rank. The next keeps only the values in those
+ranges. Where they would still be too many for one task, the ranges are first subdivided in further passes,
+each of which shrinks them a few thousand times.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staplestat.functions.prices import nan_to_null
-from staplestat.operators.joins import broadcast_if_small, join_on, side_by_side, union_all
-from staplestat.operators.slicing import by_group_size, slice_extents, with_slices
+from staplestat.operators.joins import attach_lookup, broadcast_if_small, join_on
+from staplestat.operators.slicing import slice_extents
 from staplestat.session import MAX_GROUP_ROWS, size_limit, task_budget
 from staplestat.sources.scratch import materialize
 
-# Few enough that the slice counts of a task collapse before the shuffle.
-_SEARCH_SLICES = 1024
+# The first ranges are each about 0.8% wide, so they need no knowledge of the values' scale.
+_RANGES_PER_LOG_UNIT = 128
+_SUBDIVISIONS = 4096
+
+_RANGE_FIELDS = ("_bucket", "_low", "_high", "_size", "_before", "_ranks")
 
 # The sketch's rank error is 1/4000 of the group.
 _SKETCH_ACCURACY = 4000
 
 
 def order_statistics(
-    rows: DataFrame, by: Sequence[str], value: str, ranks: Column, aggregates: Sequence[Column] = ()
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    ranks: Column,
+    aggregates: Sequence[Column] = (),
+    small_groups: bool = False,
 ) -> DataFrame:
     """Look up the values at given sorted positions in every group.
 
     `ranks` is an array of positions from 1; it may refer to the `by` columns and to `n`, the number of
     values in the group that are not missing. The result has `by`, `n`, the `aggregates`, and `picked`: the
     values at those positions, in the same order.
+
+    `rows` is read at least twice, so it should be a scan or be stored. `small_groups` saves the first pass
+    where groups are known to be small, as those within one daily series are.
     """
+    rows = rows.withColumn(value, nan_to_null(value))
+    large = None if small_groups else _locate_in_large_groups(rows, by, value, ranks)
+    ascending, n = F.sort_array(F.collect_list(value)), F.size("_sorted").cast("long")
+    pick = _pick_from_all
+    if large is not None:
+        rows = attach_lookup(_with_range(rows, large, by, value, "left"), large.select(*by, "_total"), by)
+        is_candidate = F.isnull("_total") | (F.col("_low") < F.col("_high"))
+        rows = rows if aggregates else rows.where(is_candidate | F.isnotnull("_low"))
+        ascending, n = F.sort_array(F.collect_list(F.when(is_candidate, F.col(value)))), F.coalesce("_total", n)
+        pick = _pick_from_candidates
 
-    def sort_whole(part: DataFrame) -> DataFrame:
-        groups = part.groupBy(*by).agg(F.sort_array(F.collect_list(value)).alias("_sorted"), *aggregates)
-        ranked = groups.withColumn("n", F.size("_sorted").cast("long")).withColumn("_ranks", ranks)
-        picked = F.transform("_ranks", lambda rank: F.get("_sorted", (rank - 1).cast("int")))
-        return ranked.withColumn("picked", picked).drop("_sorted", "_ranks")
+    groups = rows.groupBy(*by).agg(ascending.alias("_sorted"), *aggregates)
+    if large is not None:
+        groups = attach_lookup(groups, large.select(*by, "_total", "_ranges"), by)
+    ranked = groups.withColumn("n", n).withColumn("_ranks", ranks)
+    return ranked.withColumn("picked", F.transform("_ranks", pick)).drop("_sorted", "_ranks", "_total", "_ranges")
 
-    def search_slices(part: DataFrame, n_rows: int) -> DataFrame:
-        found = _search(part.where(F.col(value).isNotNull()).select(*by, value), n_rows, by, value, ranks)
-        by_rank = F.map_from_entries(F.collect_list(F.struct("_rank", value))).alias("_by_rank")
-        totals = part.groupBy(*by).agg(F.count(value).alias("n"), *aggregates)
-        ranked = side_by_side([totals, found.groupBy(*by).agg(by_rank)], by).withColumn("_ranks", ranks)
-        picked = F.transform("_ranks", lambda rank: F.try_element_at("_by_rank", rank))
-        return ranked.withColumn("picked", picked).drop("_by_rank", "_ranks")
 
-    return by_group_size(rows.withColumn(value, nan_to_null(value)), by, sort_whole, search_slices)
+def _pick_from_all(rank: Column) -> Column:
+    return F.get("_sorted", (rank - 1).cast("int"))
 
 
-def _search(rows: DataFrame, n_rows: int, by: Sequence[str], value: str, ranks: Column) -> DataFrame:
-    """The value at each `_rank` of each large group, without sorting or shuffling the groups.
+def _pick_from_candidates(rank: Column) -> Column:
+    """A large group's `_sorted` holds just its located ranges, less those of one repeated value."""
 
-    Counting rows per slice tells which slices hold a wanted rank, and only those are kept. They are cut
-    again for as long as they are too large for a task and that still discards most of the rows; if it does
-    not, so many slices remain that sorting them spreads evenly over the cluster.
-    """
+    def ranks_covered(count: Column, extent: Column) -> Column:
+        covered = F.greatest(F.least(rank - extent["_before"], extent["_size"]), F.lit(0))
+        return count + F.when(extent["_low"] < extent["_high"], covered).otherwise(0)
+
+    holder = F.get(F.filter("_ranges", lambda extent: F.array_contains(extent["_ranks"], rank)), 0)
+    place = F.coalesce(F.aggregate("_ranges", F.lit(0).cast("long"), ranks_covered), rank)
+    return F.when(holder["_low"] == holder["_high"], holder["_low"]).otherwise(_pick_from_all(place))
+
+
+def _with_bucket(rows: DataFrame, value: str) -> DataFrame:
+    """Label each value's first range. The quarter keeps the two signs apart, and zero gets null."""
+    return rows.withColumn("_bucket", F.rint(F.log(F.abs(value)) * _RANGES_PER_LOG_UNIT) + F.signum(value) / 4)
+
+
+def _with_range(rows: DataFrame, large: DataFrame, by: Sequence[str], value: str, how: str) -> DataFrame:
+    """Join each row to the located range that holds its value."""
+    ranges = large.select(*by, F.inline("_ranges")).select(*by, "_bucket", "_low", "_high")
+    holds_value = F.col(value).between(F.col("_low"), F.col("_high"))
+    return join_on(_with_bucket(rows, value), ranges, [*by, "_bucket"], how, holds_value)
+
+
+def _locate_in_large_groups(rows: DataFrame, by: Sequence[str], value: str, ranks: Column) -> DataFrame | None:
+    """Per large group its `_total` size and the `_ranges` that hold its ranks; None if no group is large."""
     limit = size_limit(rows.sparkSession, MAX_GROUP_ROWS)
-    keys, wanted, found = list(by), None, []
+    values = rows.select(*by, value).where(F.isnotnull(value))
+    extents = slice_extents(_with_bucket(values, value), by, value, "_bucket").where(F.col("_total") > limit)
+    extents = extents.withColumn("n", F.col("_total")).withColumn("_ranks", ranks)
     while True:
-        column = f"_slice{len(keys)}"
-        rows = with_slices(rows, value, n_rows, column, _SEARCH_SLICES)
-        extents = slice_extents(rows, keys, value, column)
-        if wanted is None:
-            asked = extents.withColumnRenamed("_total", "n").withColumn("_ranks", ranks)
-            asked = asked.withColumn("_rank", F.explode(F.array_distinct("_ranks")))
-            asked = asked.withColumn("_place", F.col("_rank"))
-        else:
-            asked = join_on(extents, wanted, keys)
-        keys.append(column)
-        place = (F.col("_place") - F.col("_before")).alias("_place")
-        located = asked.select(*keys, "_rank", place, "_size", "_only_value")
-        located = materialize(located.where(F.col("_place").between(1, F.col("_size"))))
-
-        is_tie = F.col("_only_value").isNotNull()
-        found.append(located.where(is_tie).select(*by, "_rank", F.col("_only_value").alias(value)))
-        wanted = broadcast_if_small(located.where(~is_tie).select(*keys, "_rank", "_place"))
-        rows = join_on(rows, wanted, keys, "left_semi")
-
-        open_slices = located.where(~is_tie).select(*keys, "_size").distinct()
-        largest, remaining = open_slices.agg(F.max("_size"), F.sum("_size")).first()
-        if not remaining or largest <= limit or remaining > n_rows / 2:
-            break
-        rows, n_rows = materialize(rows), remaining
-
-    numbered = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(value)))
-    found.append(join_on(numbered, wanted, [*keys, "_place"]).select(*by, "_rank", value))
-    return union_all(found)
+        held = F.filter("_ranks", lambda rank: (rank - F.col("_before")).between(1, F.col("_size")))
+        n_candidates = F.sum(F.when(F.col("_low") < F.col("_high"), F.col("_size")).otherwise(0))
+        large = materialize(
+            extents.withColumn("_ranks", held)
+            .where(F.size("_ranks") > 0)
+            .groupBy(*by, "_total")
+            .agg(F.collect_list(F.struct(*_RANGE_FIELDS)).alias("_ranges"), n_candidates.alias("_candidates"))
+        )
+        most_candidates = large.agg(F.max("_candidates")).first()[0]
+        if most_candidates is None:
+            return None
+        large = broadcast_if_small(large)
+        if most_candidates <= limit:
+            return large
+        extents = _subdivide(values, large, by, value)
+
+
+def _subdivide(values: DataFrame, large: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """The extents of equal parts of the located ranges. A range's two ends always come apart."""
+    share = F.try_divide(F.col(value) - F.col("_low"), F.col("_high") - F.col("_low"))
+    parts = _with_range(values, large, by, value, "inner").select(
+        *by, value, F.col("_low").alias("_parent"), F.floor(share * _SUBDIVISIONS).alias("_part")
+    )
+    parents = large.select(*by, "_total", F.inline("_ranges")).select(
+        *by, "_total", "_bucket", "_ranks", F.col("_low").alias("_parent"), F.col("_before").alias("_offset")
+    )
+    extents = slice_extents(parts, [*by, "_parent"], value, "_part").drop("_total")
+    return join_on(extents, parents, [*by, "_parent"]).withColumn("_before", F.col("_offset") + F.col("_before"))
 
 
 def _position(n: Column, probability: float) -> Column:
@@ -108,6 +150,7 @@ def exact_quantiles(
     value: str,
     quantiles: Mapping[str, float],
     aggregates: Sequence[Column] = (),
+    small_groups: bool = False,
 ) -> DataFrame:
     """Per group: `n` values, the `aggregates`, and one column per entry of `quantiles`.
 
@@ -119,16 +162,7 @@ def exact_quantiles(
         name: _interpolate(position, F.get("picked", 2 * index), F.get("picked", 2 * index + 1))
         for index, (name, position) in enumerate(positions.items())
     }
-    return order_statistics(rows, by, value, ranks, aggregates).withColumns(interpolated).drop("picked")
-
-
-def series_medians(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
-    """`n` and the exact median for groups that lie within one daily series.
-
-    Such a group has at most one row per calendar day, so it needs no size check.
-    """
-    groups = rows.groupBy(*by).agg(F.sort_array(F.collect_list(nan_to_null(value))).alias("_sorted"))
-    return groups.select(*by, F.size("_sorted").cast("long").alias("n"), array_quantile("_sorted", 0.5).alias(name))
+    return order_statistics(rows, by, value, ranks, aggregates, small_groups).withColumns(interpolated).drop("picked")
 
 
 def approximate_quantiles(

@@ -18,12 +18,14 @@ from staplestat.functions.tails import ALPHA, chi_squared_tail, normal_two_sided
 from staplestat.operators.joins import join_on
 from staplestat.operators.quantiles import exact_quantiles
 from staplestat.operators.ranking import position_among_few, with_false_discovery_control, with_midranks
-from staplestat.operators.slicing import SLICE, by_group_size, with_slices
+from staplestat.operators.slicing import SLICE, slice_large_groups
+from staplestat.sources.scratch import materialize
 
 # Without ties, the Mann-Whitney p-value is exact if either sample has at most this many values.
 EXACT_SAMPLE_SIZE = 8
 
 _PAIR_TALLIES = ("n_a", "n_b", "lead", "tie_term")
+_PAIR_FIGURES = (*_PAIR_TALLIES, "median_diff")
 
 
 def _rank_sums(rows: DataFrame, by: Sequence[str], group: str, value: str) -> DataFrame:
@@ -126,17 +128,11 @@ def pairwise_mann_whitney(
     shuffled once, and the tallies of all pairs come from running counts per group.
     """
     rows = rows.where(is_present(value) & F.isnotnull(group)).select(*by, group, value)
-    first, second = f"{group}_a", f"{group}_b"
-    pairs = by_group_size(
-        rows,
-        by,
-        lambda part: _tally_pairs(part.withColumn("weight", F.lit(1)), by, group, value),
-        lambda part, n_rows: _tally_pairs_in_slices(with_slices(part, value, n_rows), by, group, value),
-    )
-    medians = exact_quantiles(rows, [*by, group], value, {"median": 0.5})
-    for side in (first, second):
-        of_side = medians.select(*by, F.col(group).alias(side), F.col("median").alias(f"{side}_median"))
-        pairs = join_on(pairs, of_side, [*by, side])
+    sliced = slice_large_groups(rows, by, value)
+    whole = rows if sliced is None else sliced.where(F.isnull(SLICE))
+    pairs = _tally_pairs(whole.withColumn("weight", F.lit(1)), by, group, value)
+    if sliced is not None:
+        pairs = pairs.unionByName(_tally_pairs_in_slices(sliced.where(F.isnotnull(SLICE)), by, group, value))
 
     n_a, n_b, u_excess = F.col("n_a"), F.col("n_b"), F.col("lead") / 2
     is_exact = (F.least(n_a, n_b) <= EXACT_SAMPLE_SIZE) & (F.col("tie_term") == 0)
@@ -144,9 +140,9 @@ def pairwise_mann_whitney(
     exact_p = F.pandas_udf(_exact_p_values, "double")(lower_u, n_a, n_b)
     tests = pairs.select(
         *by,
-        first,
-        second,
-        (F.col(f"{first}_median") - F.col(f"{second}_median")).alias("median_diff"),
+        f"{group}_a",
+        f"{group}_b",
+        "median_diff",
         (n_a * n_b / 2 + u_excess).alias("u_statistic"),
         F.coalesce(exact_p, _normal_p_value(u_excess, n_a, n_b, F.col("tie_term"))).alias("p_value"),
     )
@@ -154,9 +150,10 @@ def pairwise_mann_whitney(
 
 
 def _tally_pairs(weighted: DataFrame, by: Sequence[str], group: str, value: str) -> DataFrame:
-    """For each pair of groups a < b of a family that fits in a task, where a row counts `weight` times:
+    """Compare each pair of groups a < b of a family that fits in a task. A row counts `weight` times.
 
-    the two sizes, the `lead` (comparisons that a wins minus those it loses) and the pooled sum of t^3 - t.
+    Gives the two sizes, the `lead` (comparisons that a wins minus those it loses), the pooled sum of t^3 - t
+    over ties of size t, and the difference of the medians.
     """
     pair = [f"{group}_a", f"{group}_b"]
 
@@ -169,9 +166,13 @@ def _tally_pairs(weighted: DataFrame, by: Sequence[str], group: str, value: str)
         level, member = np.divmod(cells, len(names))
 
         lead, shared_ties = np.zeros((2, len(names), len(names)))
+        medians = np.zeros(len(names))
         for rival in range(len(names)):
             equal = np.bincount(level[member == rival], counts[member == rival], len(distinct))
-            below_minus_above = 2 * np.cumsum(equal) - equal - equal.sum()
+            at_most = np.cumsum(equal)
+            middle = [np.searchsorted(at_most, at_most[-1] / 2, side) for side in ("left", "right")]
+            medians[rival] = distinct.take(middle, mode="clip").mean()
+            below_minus_above = 2 * at_most - equal - at_most[-1]
             lead[:, rival] = np.bincount(member, counts * below_minus_above[level])
             shared_ties[:, rival] = np.bincount(member, counts**2 * equal[level])
 
@@ -179,10 +180,11 @@ def _tally_pairs(weighted: DataFrame, by: Sequence[str], group: str, value: str)
         a, b = np.triu_indices(len(names), 1)
         tie_term = own_ties[a] + own_ties[b] + 3 * (shared_ties[a, b] + shared_ties[b, a])
         labels = [pa.repeat(part, len(a)) for part in key] + [names.take(a), names.take(b)]
-        return pa.table([*labels, sizes[a], sizes[b], lead[a, b], tie_term], [*by, *pair, *_PAIR_TALLIES])
+        figures = [sizes[a], sizes[b], lead[a, b], tie_term, medians[a] - medians[b]]
+        return pa.table([*labels, *figures], [*by, *pair, *_PAIR_FIGURES])
 
     output = weighted.select(
-        *by, *[F.col(group).alias(name) for name in pair], *[F.lit(0.0).alias(name) for name in _PAIR_TALLIES]
+        *by, *[F.col(group).alias(name) for name in pair], *[F.lit(0.0).alias(name) for name in _PAIR_FIGURES]
     )
     return weighted.groupBy(*by).applyInArrow(tally, output.schema.toNullable())
 
@@ -192,6 +194,7 @@ def _tally_pairs_in_slices(sliced: DataFrame, by: Sequence[str], group: str, val
 
     Between slices only the slice number matters, so it stands in for the value.
     """
+    sliced = materialize(sliced)
     counts = sliced.groupBy(*by, SLICE, group, value).agg(F.count("*").alias("weight"))
     per_slice = counts.groupBy(*by, SLICE, group).agg(F.sum("weight").alias("weight"))
     # A weightless row per group and slice, so that a slice also reports the pairs it has only one side of.
@@ -203,7 +206,13 @@ def _tally_pairs_in_slices(sliced: DataFrame, by: Sequence[str], group: str, val
     pair = [*by, f"{group}_a", f"{group}_b"]
     between = _tally_pairs(per_slice, by, group, SLICE).select(*pair, "lead")
     both = within.unionByName(between, allowMissingColumns=True)
-    return both.groupBy(*pair).agg(*[F.sum(name).alias(name) for name in _PAIR_TALLIES])
+    pairs = both.groupBy(*pair).agg(*[F.sum(name).alias(name) for name in _PAIR_TALLIES])
+
+    medians = materialize(exact_quantiles(sliced, [*by, group], value, {"median": 0.5}).drop("n"))
+    for side in "ab":
+        of_side = medians.withColumnsRenamed({name: f"{name}_{side}" for name in (group, "median")})
+        pairs = join_on(pairs, of_side, [*by, f"{group}_{side}"])
+    return pairs.select(*pair, *_PAIR_TALLIES, (F.col("median_a") - F.col("median_b")).alias("median_diff"))
 
 
 def _exact_p_value(lower_u: int, small: int, large: int) -> float:

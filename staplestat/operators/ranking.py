@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from staplestat.functions.prices import is_present
 from staplestat.functions.tails import ALPHA
-from staplestat.operators.joins import attach
-from staplestat.operators.slicing import SLICE, by_group_size, slice_extents, with_slices
+from staplestat.operators.joins import attach, union_all
+from staplestat.operators.slicing import SLICE, slice_extents, slice_large_groups
+from staplestat.session import MAX_GROUP_ROWS, size_limit
 from staplestat.sources.scratch import materialize
 
 _SALT = "_salt"
@@ -29,16 +30,18 @@ def _count_whole(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 
 def _count_in_slices(sliced: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """`_tie_counts` for large groups. A slice of one repeated value needs no order, so it is salted."""
-    is_tie = F.col("_only_value").isNotNull()
-    placed = attach(sliced, slice_extents(sliced, by, value), [*by, SLICE])
-    salted = placed.withColumn(_SALT, F.when(is_tie, F.xxhash64(*sliced.columns)))
+    """`_tie_counts` where large groups are sliced. A slice of one repeated value needs no order, so it is salted."""
+    is_tie = F.col("_low") == F.col("_high")
+    placed = attach(sliced, slice_extents(sliced.where(F.isnotnull(SLICE)), by, value), [*by, SLICE])
+    salted = placed.withColumns(
+        {_SALT: F.when(is_tie, F.xxhash64(*sliced.columns)), "_size": F.when(is_tie, F.col("_size"))}
+    )
     local = _tie_counts(Window.partitionBy(*by, SLICE, _SALT).orderBy(value))
     return salted.withColumns(
         {
-            "_smaller": F.col("_before") + local["_smaller"],
-            "tie_size": F.when(is_tie, F.col("_size")).otherwise(local["tie_size"]),
-            "group_size": F.col("_total"),
+            "_smaller": F.coalesce("_before", F.lit(0)) + local["_smaller"],
+            "tie_size": F.coalesce("_size", local["tie_size"]),
+            "group_size": F.coalesce("_total", local["group_size"]),
         }
     )
 
@@ -49,14 +52,11 @@ def with_midranks(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     Ranks count from 1 within each group, and equal values share the mean of their ranks. Keep a column
     that tells rows apart, such as the date: it is what spreads a very frequent value over tasks.
     """
+    present = rows.where(is_present(value))
+    sliced = slice_large_groups(present, by, value)
+    counted = _count_whole(present, by, value) if sliced is None else _count_in_slices(sliced, by, value)
     midrank = (F.col("_smaller") + (F.col("tie_size") + 1) / 2).alias("midrank")
-    columns = [*rows.columns, midrank, "tie_size", "group_size"]
-    return by_group_size(
-        rows.where(is_present(value)),
-        by,
-        lambda part: _count_whole(part, by, value).select(*columns),
-        lambda part, n_rows: _count_in_slices(with_slices(part, value, n_rows), by, value).select(*columns),
-    )
+    return counted.select(*rows.columns, midrank, "tie_size", "group_size")
 
 
 def with_false_discovery_control(
@@ -68,43 +68,48 @@ def with_false_discovery_control(
     """
     scaled = F.col(p_value) * F.col("group_size") / (F.col("_smaller") + F.col("tie_size"))
 
-    def smallest_from_here(*partition: str) -> Column:
+    def least_from_here(*partition: str) -> Column:
         return F.min(scaled).over(Window.partitionBy(*partition).orderBy(F.desc(p_value)))
 
-    def adjust_whole(part: DataFrame) -> DataFrame:
-        ranked = _count_whole(part, family, p_value)
-        return ranked.select(*tests.columns, smallest_from_here(*family).alias("p_value_bh"))
-
-    def adjust_in_slices(part: DataFrame, n_rows: int) -> DataFrame:
-        ranked = materialize(_count_in_slices(with_slices(part, p_value, n_rows), family, p_value))
+    tests = materialize(tests)
+    tested = tests.where(is_present(p_value))
+    sliced = None if _fits_one_task(tested) else slice_large_groups(tested, family, p_value)
+    if sliced is None:
+        adjusted = _count_whole(tested, family, p_value).withColumn("p_value_bh", least_from_here(*family))
+    else:
+        ranked = materialize(_count_in_slices(sliced, family, p_value))
         later = Window.partitionBy(*family).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-        minima = ranked.groupBy(*family, SLICE).agg(F.min(scaled).alias("_least"))
+        minima = ranked.where(F.isnotnull(SLICE)).groupBy(*family, SLICE).agg(F.min(scaled).alias("_least"))
         ceilings = minima.select(*family, SLICE, F.min("_least").over(later).alias("_ceiling"))
-        adjusted = F.least(smallest_from_here(*family, SLICE, _SALT), "_ceiling").alias("p_value_bh")
-        return attach(ranked, ceilings, [*family, SLICE]).select(*tests.columns, adjusted)
+        least = F.least(least_from_here(*family, SLICE, _SALT), "_ceiling")
+        adjusted = attach(ranked, ceilings, [*family, SLICE]).withColumn("p_value_bh", least)
 
-    tests = materialize(tests)
-    tested = by_group_size(tests.where(is_present(p_value)), family, adjust_whole, adjust_in_slices)
-    everything = tested.unionByName(tests.where(~is_present(p_value)), allowMissingColumns=True)
+    everything = union_all([adjusted.select(*tests.columns, "p_value_bh"), tests.where(~is_present(p_value))])
     return everything.withColumn("significant_bh", F.coalesce(F.col("p_value_bh") <= alpha, F.lit(False)))
 
 
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in `order`, which must not have ties."""
-
-    def number_whole(part: DataFrame) -> DataFrame:
-        return part.withColumn(name, position_among_few(*order))
-
-    def number_in_ranges(part: DataFrame, _: int) -> DataFrame:
-        # The checkpoint pins the sort's sampled range bounds, so the counts and the rows agree.
-        tags = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        ordered = materialize(part.orderBy(*order).withColumns(tags))
-        ranges = ordered.groupBy("_range").agg(F.count("*").alias("_size"), F.max("_serial").alias("_last"))
-        shift = F.sum("_size").over(Window.orderBy("_range")) - F.col("_last")
-        shifted = attach(ordered, ranges.select("_range", shift.alias("_shift")), ["_range"])
-        return shifted.select(*part.columns, (F.col("_serial") + F.col("_shift")).alias(name))
-
-    return by_group_size(materialize(rows), [], number_whole, number_in_ranges)
+    rows = materialize(rows)
+    if _fits_one_task(rows):
+        return rows.coalesce(1).withColumn(name, position_among_few(*order))
+    return number_in_ranges(rows, order, name)
+
+
+def number_in_ranges(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """`with_row_number` by a distributed sort, for a large scan or stored table. The result is in `order`."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The checkpoint pins the sort's sampled range bounds, so that the counts and the rows agree.
+    tags = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ordered = materialize(rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).withColumns(tags))
+    ranges = ordered.groupBy("_range").agg(F.count("*").alias("_size"), F.max("_serial").alias("_last"))
+    shift = F.sum("_size").over(Window.orderBy("_range")) - F.col("_last")
+    shifted = attach(ordered, ranges.select("_range", shift.alias("_shift")), ["_range"])
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+
+
+def _fits_one_task(stored: DataFrame) -> bool:
+    return stored.count() <= size_limit(stored.sparkSession, MAX_GROUP_ROWS)
 
 
 def position_among_few(*order: Column | str, within: Sequence[str] = ()) -> Column:

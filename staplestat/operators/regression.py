@@ -35,6 +35,10 @@ _MAX_DENSE_CELLS = 1_000_000
 UNUSUAL_DEVIATIONS = 3.0
 
 
+class TooManyLevels(ValueError):
+    """The dense factors of a model are too large to be solved in one place."""
+
+
 @dataclass(frozen=True)
 class FixedEffectsFit:
     """A fitted model. It has no baselines yet; `operators.effects` expresses it against them."""
@@ -116,7 +120,7 @@ def fit_fixed_effects(
     cells = totals.where(F.isnull(absorbed)).limit(_MAX_DENSE_CELLS + 1).toArrow()
     n_levels = sum(pc.count_distinct(cells[factor]).as_py() for factor in factors)
     if len(cells) > _MAX_DENSE_CELLS or n_levels > MAX_DENSE_LEVELS:
-        raise ValueError(f"The factors {list(factors)} have too many levels; make the largest the absorbed one.")
+        raise TooManyLevels(f"The factors {list(factors)} have too many levels; make the largest the absorbed one.")
     design, cross, centre = cross_products(cells, factors)
 
     profiles = materialize(_profiles(totals.where(F.isnotnull(absorbed)), design, absorbed, centre))

@@ -1,14 +1,12 @@
-"""Exact order-based work on groups of any size.
+"""Cutting large groups into slices, so that exact order-based work on them is spread over tasks.
 
-A window or an exact percentile puts a whole group into one task. That is the best plan for small groups
-and no plan at all for a state that holds a third of the panel. So the operators first count their
-groups. Small ones are handled whole. Large ones are cut into *slices*, which are consecutive value ranges
-that different tasks sort; adding the number of rows in earlier slices makes each position exact. The cut
-points come from a sample, but they affect only the balance and never the answer.
+A window puts a whole group into one task. That is the best plan for small groups and no plan at all for a
+state that holds a third of the panel. So large groups are cut into *slices*: consecutive value ranges that
+different tasks sort. Adding the number of rows in earlier slices makes each position exact. A sample decides
+which groups are large and where they are cut, but it affects only the balance and never the answer.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -17,72 +15,54 @@ from pyspark.sql import functions as F
 
 from staplestat.operators.joins import join_on, lookup
 from staplestat.session import MAX_GROUP_ROWS, size_limit, task_budget
+from staplestat.sources.scratch import materialize
 
 SLICE = "_slice"
 
-_MIN_SLICES = 16
-_SAMPLE_ROWS_PER_SLICE = 32
+# A group at the size limit has this many rows in the sample, and would be cut into eight slices.
+_SAMPLED_AT_LIMIT = 256
+_SAMPLED_PER_SLICE = 32
 
 
-def by_group_size(
-    rows: DataFrame,
-    by: Sequence[str],
-    small: Callable[[DataFrame], DataFrame],
-    large: Callable[[DataFrame, int], DataFrame],
-    limit: int | None = None,
-) -> DataFrame:
-    """Apply `small` to the groups of at most `limit` rows and `large` to the others, and unite the results.
+def slice_large_groups(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame | None:
+    """Add `SLICE` to the rows of large groups and leave it null for the others; None if no group is large.
 
-    `large` also receives the number of rows it is given. `rows` is read more than once, so it should be
-    a scan or be materialized.
-    """
-    limit = limit or size_limit(rows.sparkSession, MAX_GROUP_ROWS)
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("_rows"))
-    is_large = F.col("_rows") > limit
-    small_groups, large_rows = sizes.agg(F.count_if(~is_large), F.sum(F.when(is_large, F.col("_rows")))).first()
-    if not large_rows:
-        return small(rows)
-    if not small_groups:
-        return large(rows, large_rows)
-    large_keys = lookup(sizes.where(is_large).select(*by))
-    of_small_groups = small(join_on(rows, large_keys, by, "left_anti"))
-    return of_small_groups.unionByName(large(join_on(rows, large_keys, by, "left_semi"), large_rows))
-
-
-def with_slices(
-    rows: DataFrame, value: str, n_rows: int, column: str = SLICE, max_slices: int | None = None
-) -> DataFrame:
-    """Number the value range that each row falls in. `value` must be neither null nor NaN.
-
-    The ranges hold about equal shares of the `n_rows` rows, by default well under one shuffle partition's
-    share. Each cut point is also a range by itself, so a very frequent value never shares its slice.
+    A slice holds well under one shuffle partition's share of the rows, unless all its values are equal.
+    `value` must be neither null nor NaN. `rows` is read once here, so it should be a scan or be stored.
     """
     spark = rows.sparkSession
-    max_slices = max_slices or max(1024, 4 * task_budget(spark))
-    n_slices = min(max(math.ceil(4 * n_rows / size_limit(spark, MAX_GROUP_ROWS)), _MIN_SLICES), max_slices)
+    limit = size_limit(spark, MAX_GROUP_ROWS)
+    rate = min(1.0, _SAMPLED_AT_LIMIT / limit)
     # Adding zero turns -0.0 into 0.0: Spark treats the two as equal, a binary search does not.
-    keyed = rows.withColumn("_slice_key", F.col(value).cast("double") + 0.0)
-    fraction = min(1.0, n_slices * _SAMPLE_ROWS_PER_SLICE / n_rows)
-    sample = np.sort(keyed.select("_slice_key").sample(fraction, seed=0).toArrow().column(0).to_numpy())
-    cuts = sample[:: max(1, len(sample) // n_slices)]
+    keyed = rows.withColumn("_key", F.col(value).cast("double") + 0.0)
+    sample = materialize(keyed.select(*by, "_key").sample(rate, seed=0))
+    large = sample.groupBy(*by).agg(F.count("*").alias("_sampled")).where(F.col("_sampled") > limit * rate)
+    n_sampled = large.agg(F.sum("_sampled")).first()[0]
+    if not n_sampled:
+        return None
+
+    is_large = F.lit(True)
+    if by:
+        large, is_large = lookup(large), F.isnotnull("_sampled")
+        sample, keyed = join_on(sample, large, by), join_on(keyed, large, by, "left")
+    # The number of cuts follows the cluster and not the data, which bounds what is collected here.
+    wanted = _SAMPLED_PER_SLICE * 4 * task_budget(spark)
+    keys = sample.select("_key").sample(min(1.0, wanted / n_sampled), seed=1).toArrow().column(0).to_numpy()
+    cuts = np.sort(keys)[:: max(1, int(_SAMPLED_PER_SLICE * limit * rate / _SAMPLED_AT_LIMIT))]
+    # Each cut is also a range by itself, so a very frequent value never shares its slice.
     edges = np.unique(np.concatenate([[-np.inf, 0.0, np.inf], cuts, np.nextafter(cuts, np.inf)]))
-    bucketizer = Bucketizer(splits=edges.tolist(), inputCol="_slice_key", outputCol="_bucket")
-    return bucketizer.transform(keyed).select(*rows.columns, F.col("_bucket").cast("int").alias(column))
+    bucketed = Bucketizer(splits=edges.tolist(), inputCol="_key", outputCol="_bucket").transform(keyed)
+    return bucketed.select(*rows.columns, F.when(is_large, F.col("_bucket").cast("int")).alias(SLICE))
 
 
 def slice_extents(sliced: DataFrame, by: Sequence[str], value: str, column: str = SLICE) -> DataFrame:
-    """One row per group and slice.
+    """One row per group and slice, with its values from `_low` to `_high`.
 
     `_size` counts the slice's rows, `_before` those of the group's earlier slices and `_total` those of the
-    whole group. `_only_value` is set where all values of the slice are equal.
+    whole group.
     """
-    only_value = F.when(F.min(value) == F.max(value), F.min(value))
-    sizes = sliced.groupBy(*by, column).agg(F.count("*").alias("_size"), only_value.alias("_only_value"))
-    in_order = Window.partitionBy(*by).orderBy(column)
+    extent = F.count("*").alias("_size"), F.min(value).alias("_low"), F.max(value).alias("_high")
+    in_order = Window.partitionBy(*by).orderBy("_low")
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return sizes.withColumns(
-        {
-            "_before": F.sum("_size").over(in_order) - F.col("_size"),
-            "_total": F.sum("_size").over(whole_group),
-        }
-    )
+    offsets = {"_before": F.sum("_size").over(in_order) - F.col("_size"), "_total": F.sum("_size").over(whole_group)}
+    return sliced.groupBy(*by, column).agg(*extent).withColumns(offsets)

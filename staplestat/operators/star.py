@@ -1,12 +1,19 @@
 """The star schema of the wide panel: three dimensions and a fact table."""
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staplestat.functions.prices import year_month
+from staplestat.operators.joins import union_all
 from staplestat.operators.ranking import with_row_number
+from staplestat.sources.tables import PANEL_KEY, SERIES_KEY
 
 MEASURES = ("retail_price", "wholesale_price", "margin_pct")
+_CALENDAR = ("year", "month", "year_month")
 
 
 def name_dimension(rows: DataFrame, name: str, last_id: int = 0) -> DataFrame:
@@ -27,10 +34,44 @@ def fact_rows(wide: DataFrame, dim_state: DataFrame, dim_commodity: DataFrame) -
     return identified.select("date", "state_id", "commodity_id", *MEASURES, year_month().alias("year_month"))
 
 
-def denormalize(facts: DataFrame, dim_state: DataFrame, dim_commodity: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """The facts with names and calendar fields.
+@dataclass(frozen=True)
+class StarSchema:
+    """The four tables. `facts` also has the `year_month` that it is stored under."""
+
+    dim_state: DataFrame
+    dim_commodity: DataFrame
+    dim_date: DataFrame
+    facts: DataFrame
+
+    def tables(self) -> dict[str, DataFrame]:
+        dimensions = {"dim_state": self.dim_state, "dim_commodity": self.dim_commodity, "dim_date": self.dim_date}
+        return {**dimensions, "fact_price": self.facts.drop("year_month")}
+
+    def joined(self) -> DataFrame:
+        """The facts with everything that the dimensions say about them, ids included.
+
+        The month is part of the join so that a filter on any calendar field prunes the facts' partitions.
+        """
+        dated = self.facts.join(self.dim_date, ["date", "year_month"])
+        named = dated.join(self.dim_state, "state_id").join(self.dim_commodity, "commodity_id")
+        return named.select(*PANEL_KEY, "state_id", "commodity_id", *_CALENDAR, *MEASURES)
+
+    def view(self) -> DataFrame:
+        """The facts with names and calendar columns."""
+        return self.joined().select("date", *_CALENDAR, *SERIES_KEY, *MEASURES)
+
+    def register(self) -> None:
+        """Make the four tables and `fact_price_view` available to the session's SQL by name."""
+        for name, table in {**self.tables(), "fact_price_view": self.view()}.items():
+            table.createOrReplaceTempView(name)
+
+    def sql(self, statement: str, parameters: Mapping[str, Any] | Sequence | None = None) -> DataFrame:
+        """Run any Spark SQL against those names, binding `:name` or `?` parameters."""
+        self.register()
+        return self.facts.sparkSession.sql(statement, parameters)
 
-    The month is part of the join so that a filter on any calendar field prunes the fact table's partitions.
-    """
-    named = facts.join(dim_date, ["date", "year_month"]).join(dim_state, "state_id").join(dim_commodity, "commodity_id")
-    return named.select("state", "commodity", "date", "state_id", "commodity_id", "year", "month", "year_month", *MEASURES)
+    def row_counts(self) -> DataFrame:
+        return union_all(
+            table.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
+            for name, table in self.tables().items()
+        )

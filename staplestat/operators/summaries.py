@@ -9,7 +9,7 @@ from staplestat.functions.prices import margin
 from staplestat.operators.joins import attach
 from staplestat.operators.outliers import is_outside, with_fences
 from staplestat.operators.panel import price_pairs
-from staplestat.operators.quantiles import exact_quantiles, series_medians
+from staplestat.operators.quantiles import exact_quantiles
 from staplestat.operators.ranking import position_among_few, with_row_number
 from staplestat.sources.tables import SERIES_KEY
 
@@ -86,7 +86,7 @@ def box_stats(margins: DataFrame, group: str) -> DataFrame:
 
 def cell_medians(margins: DataFrame) -> DataFrame:
     """`n` and `median_margin` per state and commodity."""
-    return series_medians(margins, SERIES_KEY, MARGIN, "median_margin")
+    return exact_quantiles(margins, SERIES_KEY, MARGIN, {"median_margin": 0.5}, small_groups=True)
 
 
 def weighted_ranking(cells: DataFrame) -> DataFrame:

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staplestat.operators import outliers, summaries
-from staplestat.operators.joins import union_all
 from staplestat.operators.panel import price_pairs
 from staplestat.operators.quantiles import approximate_quantiles
 from staplestat.operators.ranking import with_midranks
 from staplestat.operators.sampling import seeded_sample
-from staplestat.plans.inputs import load_margins, load_panel
+from staplestat.plans.inputs import by_state_and_by_commodity, load_margins, load_panel
 from staplestat.sources.tables import PANEL_KEY
 
 SCATTER_POINTS = 20_000
@@ -43,11 +42,7 @@ def price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box plots of margins by state and by commodity."""
-    margins = load_margins(spark, data_dir)
-    return union_all(
-        summaries.box_stats(margins, group).withColumnRenamed(group, "group_name").select(F.lit(group).alias("group_col"), "*")
-        for group in ("state", "commodity")
-    )
+    return by_state_and_by_commodity(summaries.box_stats, load_margins(spark, data_dir))
 
 
 def shape_moments(spark: SparkSession, data_dir: str) -> DataFrame:

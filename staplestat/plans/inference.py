@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from staplestat.jobs.analysis import export_posthoc, read_posthoc, run_analysis, state_difference_tests
 from staplestat.operators import bootstrap, normality, power, rank_tests, variance_tests
-from staplestat.operators.joins import union_all
 from staplestat.operators.ranking import with_false_discovery_control
-from staplestat.plans.inputs import load_margins
+from staplestat.plans.inputs import by_state_and_by_commodity, load_margins
 from staplestat.sources import tables
 from staplestat.sources.scratch import new_folder
 
@@ -24,11 +23,7 @@ def normality_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def levene_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether margins have equal variance across states, and across commodities."""
-    margins = load_margins(spark, data_dir)
-    return union_all(
-        variance_tests.levene_test(margins, group).select(F.lit(group).alias("group_col"), "*")
-        for group in ("state", "commodity")
-    )
+    return by_state_and_by_commodity(variance_tests.levene_test, load_margins(spark, data_dir))
 
 
 def kruskal_wallis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +79,7 @@ def bootstrap_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_cell_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval around the median margin of every state and commodity."""
-    return bootstrap.bootstrap_median(load_margins(spark, data_dir), tables.SERIES_KEY)
+    return bootstrap.bootstrap_median(load_margins(spark, data_dir), tables.SERIES_KEY, small_groups=True)
 
 
 def job_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

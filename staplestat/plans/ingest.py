@@ -19,8 +19,9 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.read_landing(spark, tables.location(data_dir, "landed_archives"))
 
 
-def _unpacked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archives.unpack(archives.registered_archives(load_registry(spark, data_dir), _landed(spark, data_dir)))
+def _delivery(spark: SparkSession, data_dir: str) -> archives.Delivery:
+    registered = archives.registered_archives(load_registry(spark, data_dir), _landed(spark, data_dir))
+    return archives.Delivery(as_table(archives.decode(registered), **archives.BLOCK_TABLE_OPTIONS))
 
 
 def match_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,17 +39,16 @@ def scan_zip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The archives that gave no rows are listed with reasons in the quarantine of a new output folder.
     """
-    delivery = archives.Delivery(as_table(_unpacked(spark, data_dir)))
-    problems = archives.archive_problems(delivery.manifest(load_registry(spark, data_dir)))
+    delivery = _delivery(spark, data_dir)
+    problems = archives.archive_problems(delivery.statuses(load_registry(spark, data_dir)))
     tables.overwrite(problems, Layout(new_folder(spark, "scan")).bad_archives)
     columns = ["source_dataset_id", "source_row", *tables.CSV_COLUMNS, "source_file_sha256", "ingested_at"]
-    return delivery.records().select(*columns)
+    return delivery.records.select(*columns)
 
 
 def archive_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The datasets that have to be downloaded again, each with what is wrong with its archive."""
-    delivery = archives.Delivery(_unpacked(spark, data_dir))
-    return archives.archive_problems(delivery.manifest(load_registry(spark, data_dir)))
+    return archives.archive_problems(_delivery(spark, data_dir).statuses(load_registry(spark, data_dir)))
 
 
 def job_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,14 @@
 """The inputs that many queries share."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from staplestat.operators.joins import union_all
 from staplestat.operators.panel import margins
+from staplestat.session import run_together
 from staplestat.sources import tables
 
 
@@ -20,3 +26,13 @@ def load_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_raw_and_registry(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return tables.spread(tables.load(spark, data_dir, "raw_prices"), "row_id"), load_registry(spark, data_dir)
+
+
+def by_state_and_by_commodity(operator: Callable[[DataFrame, str], DataFrame], rows: DataFrame) -> DataFrame:
+    """Apply `operator` with each of the two groupings and stack the results, told apart by `group_col`."""
+
+    def labelled(group: str) -> DataFrame:
+        result = operator(rows, group).withColumnRenamed(group, "group_name")
+        return result.select(F.lit(group).alias("group_col"), "*")
+
+    return union_all(run_together(rows.sparkSession, *[partial(labelled, group) for group in tables.SERIES_KEY]))

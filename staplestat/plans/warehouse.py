@@ -6,8 +6,9 @@ from staplestat.jobs.merge import run_merge
 from staplestat.jobs.serving import run_overview, run_selection_export
 from staplestat.jobs.warehouse import DIMENSIONS, Warehouse, run_warehouse
 from staplestat.operators import dashboard
+from staplestat.operators.star import StarSchema
 from staplestat.operators.summaries import histogram
-from staplestat.plans.inputs import load_margins
+from staplestat.plans.inputs import load_margins, load_panel
 from staplestat.sources import tables
 from staplestat.sources.scratch import new_folder
 
@@ -19,43 +20,51 @@ MONTHLY_AVERAGES = """
 """
 
 
-def _new_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    return run_warehouse(spark, tables.location(data_dir, "price_panel"), new_folder(spark, "warehouse"))
+def _build(spark: SparkSession, data_dir: str, output: str | None = None) -> StarSchema:
+    return run_warehouse(spark, tables.location(data_dir, "price_panel"), output or new_folder(spark, "warehouse"))
+
+
+def _folder_with_warehouse(spark: SparkSession, data_dir: str) -> str:
+    output = new_folder(spark, "warehouse")
+    _build(spark, data_dir, output)
+    return output
 
 
 def job_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the panel into a star schema and return the stored facts joined to their dimensions."""
-    return _new_warehouse(spark, data_dir).joined()
+    return _build(spark, data_dir).joined()
 
 
 def star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the four stored tables."""
-    return _new_warehouse(spark, data_dir).row_counts()
+    return _build(spark, data_dir).row_counts()
 
 
 def star_sql(spark: SparkSession, data_dir: str, statement: str = MONTHLY_AVERAGES) -> DataFrame:
     """A caller's SQL against the star schema; by default, monthly averages per commodity."""
-    return _new_warehouse(spark, data_dir).sql(statement)
+    return _build(spark, data_dir).sql(statement)
 
 
 def star_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after the feed's new days, late reports and corrections have been merged in."""
-    return run_merge(spark, tables.location(data_dir, "price_feed"), _new_warehouse(spark, data_dir).output)
+    return run_merge(spark, tables.location(data_dir, "price_feed"), _folder_with_warehouse(spark, data_dir))
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The states, commodities and date bounds that the dashboard's filters offer."""
-    return dashboard.filter_options(*map(_new_warehouse(spark, data_dir).table, DIMENSIONS))
+    """The states, commodities and date bounds that the dashboard's filters offer. They need no facts."""
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse.replace_dimensions(load_panel(spark, data_dir))
+    return dashboard.filter_options(*map(warehouse.table, DIMENSIONS))
 
 
 def job_dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's heat map: the median margin of every state and commodity, ordered, with its colour cap."""
-    return run_overview(spark, _new_warehouse(spark, data_dir).output)
+    return run_overview(spark, _folder_with_warehouse(spark, data_dir))
 
 
 def job_selection_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the rows of every dashboard selection as CSV and return them as they read back."""
-    return run_selection_export(spark, tables.location(data_dir, "selections"), _new_warehouse(spark, data_dir).output)
+    return run_selection_export(spark, tables.location(data_dir, "selections"), _folder_with_warehouse(spark, data_dir))
 
 
 def selection_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

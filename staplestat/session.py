@@ -4,17 +4,26 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+# Settings that are fixed when the application starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The analysis runs far more distinct stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster's configuration has its own value.
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A price row takes under ten bytes in a file or a shuffle, so even a small input is worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streams accept reports of any age, so their state has to live on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,11 +45,13 @@ _DEFAULT_LIMITS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; `settings` take precedence over them."""
-    conf = SparkConf().setAppName("staplestat")
-    conf.setAll(list({**SESSION_DEFAULTS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("staplestat").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.conf.getAll
+    for key, value in SESSION_DEFAULTS.items():
+        if key not in configured:
+            spark.conf.set(key, value)
+    return spark
 
 
 def size_limit(spark: SparkSession, setting: str) -> int:

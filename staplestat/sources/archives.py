@@ -1,13 +1,13 @@
 """The landing folder: matching its zip archives with the registry, and unpacking them on the executors."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 from urllib.parse import quote, unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staplestat.operators.contracts import record_contract
@@ -15,13 +15,15 @@ from staplestat.operators.joins import attach, lookup
 from staplestat.sources import files, tables
 from staplestat.sources.scratch import materialize
 from staplestat.sources.tables import CSV_COLUMNS
-from staplestat.sources.zip_csv import UnreadableArchive, read_records
+from staplestat.sources.zip_csv import UnreadableArchive, read_blocks
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-_UNPACKED = (
-    f"{tables.CSV_RECORD}, source_row bigint, source_dataset_id bigint, source_file_sha256 string, problem string"
-)
+_BLOCKS = "dataset_id bigint, sha256 string, reason string, first_row bigint, row_count bigint, block binary"
+_UNPACKED = f"{tables.CSV_RECORD}, source_row bigint, source_dataset_id bigint, source_file_sha256 string"
+
+# Small row groups, so that the blocks of one very large archive can be read back by many tasks.
+BLOCK_TABLE_OPTIONS = {"parquet.block.size": str(2 << 20), "parquet.page.size.row.check.min": "1"}
 
 # An error message names this many archives and counts the rest.
 MAX_NAMED_ARCHIVES = 1000
@@ -95,78 +97,95 @@ def registered_archives(registry: DataFrame, archives: DataFrame) -> DataFrame:
     return matched.select("dataset_id", F.sha2("content", 256).alias("sha256"), "content")
 
 
-def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def tagged(columns: list, dataset_id: pa.Scalar, digest: pa.Scalar, problem: str | None = None) -> pa.RecordBatch:
-        tags = [pa.repeat(tag, len(columns[0])) for tag in (dataset_id, digest, pa.scalar(problem, pa.string()))]
-        names = [*CSV_COLUMNS, "source_row", "source_dataset_id", "source_file_sha256", "problem"]
-        return pa.record_batch([*columns, *tags], names)
+def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(table: pa.Table) -> bytes:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)) as stream:
+            stream.write_table(table)
+        return sink.getvalue().to_pybytes()
 
-    receipt = [pa.nulls(1, pa.string())] * len(CSV_COLUMNS) + [pa.nulls(1, pa.int64())]
     for batch in batches:
-        for dataset_id, digest, content in zip(*batch.columns):
+        for index, content in enumerate(batch["content"]):
             try:
-                parts = read_records(content.as_py())
+                reason, blocks = None, [(len(table), packed(table)) for table in read_blocks(content.as_py())]
             except UnreadableArchive as problem:
-                yield tagged(receipt, dataset_id, digest, str(problem))
-                continue
-            yield tagged(receipt, dataset_id, digest)
-            next_row = 1
-            for part in parts:
-                yield tagged([*part.columns, np.arange(next_row, next_row + len(part))], dataset_id, digest)
-                next_row += len(part)
+                reason, blocks = str(problem), [(0, b"")]
+            first_row = 1
+            for row_count, block in blocks:
+                yield pa.record_batch(
+                    {
+                        "dataset_id": batch["dataset_id"].slice(index, 1),
+                        "sha256": batch["sha256"].slice(index, 1),
+                        "reason": pa.array([reason], pa.string()),
+                        "first_row": [first_row],
+                        "row_count": [row_count],
+                        "block": [block],
+                    }
+                )
+                first_row += row_count
+
+
+def _to_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = [*CSV_COLUMNS, "source_row", "source_dataset_id", "source_file_sha256"]
+    for batch in batches:
+        for dataset_id, digest, first_row, block in zip(*batch.columns):
+            records = pa.ipc.open_stream(block.as_py()).read_all()
+            positions = first_row.as_py() + np.arange(len(records))
+            tags = [pa.repeat(tag, len(records)) for tag in (dataset_id, digest)]
+            yield from pa.table([*records.columns, positions, *tags], names).to_batches()
 
 
-def unpack(registered: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
-    """Open the `registered_archives`. Store the result and read it through `Delivery`.
+def decode(registered: DataFrame) -> DataFrame:
+    """Verify the `registered_archives` and cut their records into compressed blocks, for a `Delivery`.
 
-    Each record is tagged with its provenance and judged by the record contract. Each archive also leaves one
-    receipt, a row without `source_row`, so that empty and unreadable archives are accounted for.
+    Inflating a zip is sequential, so this step does nothing else: the slower work per record happens once
+    the blocks are stored and any task can take them. An unreadable archive leaves one row with the reason.
     """
-    load_time = (ingested_at or datetime.now(UTC)).astimezone(UTC).isoformat(timespec="microseconds")
-    packed = registered.select("dataset_id", "sha256", "content")
-    unpacked = packed.mapInArrow(_unpack_batches, _UNPACKED).withColumn("ingested_at", F.lit(load_time))
-    return record_contract().with_verdict(unpacked)
+    return registered.select("dataset_id", "sha256", "content").mapInArrow(_to_blocks, _BLOCKS)
 
 
-@dataclass(frozen=True)
 class Delivery:
-    """What a set of archives held: views of the stored result of `unpack`."""
+    """What a set of archives held. `blocks` is the result of `decode`, stored with `BLOCK_TABLE_OPTIONS`."""
 
-    unpacked: DataFrame
+    def __init__(self, blocks: DataFrame, ingested_at: datetime | None = None):
+        self.blocks = blocks
+        self.load_time = (ingested_at or datetime.now(UTC)).astimezone(UTC).isoformat(timespec="microseconds")
 
+    @cached_property
     def records(self) -> DataFrame:
-        """Every data record of every readable archive, valid or not."""
-        return self._records(F.lit(True))
+        """Every data record of every readable archive, valid or not, with its provenance."""
+        blocks = tables.spread(self.blocks, "dataset_id", "first_row").where("row_count > 0")
+        records = blocks.select("dataset_id", "sha256", "first_row", "block").mapInArrow(_to_records, _UNPACKED)
+        return records.withColumn("ingested_at", F.lit(self.load_time)).select(tables.column_names(tables.INGESTED_PRICES))
 
+    @cached_property
     def accepted(self) -> DataFrame:
-        return self._records(F.col("is_valid"))
+        return record_contract().accepted(self.records)
 
+    @cached_property
     def rejected(self) -> DataFrame:
         """The records that break the contract, with their reasons."""
-        return record_contract().rejected(self._records(~F.col("is_valid")))
-
-    def outcomes(self) -> DataFrame:
-        """Per dataset: 'ok' with its counts of records and rejected records, or 'unreadable' with a reason."""
-        names = {"source_dataset_id": "dataset_id", "source_file_sha256": "sha256", "problem": "reason"}
-        archives = self.unpacked.withColumnsRenamed(names).groupBy(*names.values())
-        return archives.agg(
-            F.when(F.isnull("reason"), "ok").otherwise("unreadable").alias("status"),
-            F.count("source_row").alias("row_count"),
-            F.count_if(F.isnotnull("source_row") & ~F.col("is_valid")).alias("rejected_rows"),
+        return materialize(record_contract().rejected(self.records))
+
+    def statuses(self, registry: DataFrame) -> DataFrame:
+        """Every dataset of the registry as 'ok' with its `row_count`, or 'missing' or 'unreadable' with a reason."""
+        landed = self.blocks.groupBy("dataset_id", "sha256", "reason").agg(F.sum("row_count").alias("row_count"))
+        is_missing = F.isnull("sha256")
+        return registry.withColumnRenamed("zip_path", "path").join(landed, "dataset_id", "left").withColumns(
+            {
+                "status": F.when(is_missing, "missing").when(F.isnull("reason"), "ok").otherwise("unreadable"),
+                "reason": F.when(is_missing, "no archive at this path").otherwise(F.col("reason")),
+                "row_count": F.coalesce("row_count", F.lit(0)),
+            }
         )
 
     def manifest(self, registry: DataFrame) -> DataFrame:
-        """The `outcomes` for every dataset of the registry; one without an archive is 'missing'."""
-        expected = registry.withColumnRenamed("zip_path", "path").join(self.outcomes(), "dataset_id", "left")
-        return expected.fillna({"status": "missing", "row_count": 0, "rejected_rows": 0}).withColumn(
-            "reason", F.when(F.isnull("sha256"), "no archive at this path").otherwise(F.col("reason"))
-        )
-
-    def _records(self, condition: Column) -> DataFrame:
-        columns = tables.column_names(tables.INGESTED_PRICES)
-        return self.unpacked.where(F.isnotnull("source_row") & condition).select(*columns)
+        """The `statuses` with each dataset's number of `rejected_rows`."""
+        datasets = self.rejected.groupBy(F.col("source_dataset_id").alias("dataset_id"))
+        counts = datasets.agg(F.count("*").alias("rejected_rows"))
+        return self.statuses(registry).join(counts, "dataset_id", "left").fillna({"rejected_rows": 0})
 
 
-def archive_problems(manifest: DataFrame) -> DataFrame:
-    """The missing and unreadable archives of a `Delivery.manifest`, with reasons."""
-    return manifest.where("status != 'ok'").select("dataset_id", "path", "sha256", "status", "reason")
+def archive_problems(statuses: DataFrame) -> DataFrame:
+    """The missing and unreadable archives among `Delivery.statuses`, with reasons."""
+    return statuses.where("status != 'ok'").select("dataset_id", "path", "sha256", "status", "reason")

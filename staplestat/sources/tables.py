@@ -73,13 +73,13 @@ def read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def spread(scan: DataFrame, *row_key: str) -> DataFrame:
-    """Give every core a share of a plain file scan that would leave most of them idle.
+    """Give every core a share of a plain file scan that would leave half of them idle.
 
     Scans are split by compressed size, so a few megabytes that inflate to much work would get one task. A
     scan that is large enough to split is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *row_key) if scan.rdd.getNumPartitions() <= cores // 4 else scan
+    return scan.repartition(cores, *row_key) if scan.rdd.getNumPartitions() <= cores // 2 else scan
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -94,9 +94,13 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a whole Parquet table. Large partitions are split over tasks and small ones share a task."""
-    if partition_by:
+def overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> None:
+    """Replace a whole Parquet table.
+
+    With `rebalance`, large partitions are split over tasks and small ones share a task, which keeps files few
+    and even. Switch it off if each task already holds its own partition.
+    """
+    if partition_by and rebalance:
         rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)

@@ -1,15 +1,16 @@
-"""Decoding one zipped CSV export into Arrow batches. This runs inside tasks; Spark has no zip source."""
+"""Decoding one zipped CSV export into Arrow tables. This runs inside tasks; Spark has no zip source."""
 
-import csv
+import codecs
 import io
 import lzma
+import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
-from itertools import islice
+from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyarrow import csv
 
 from staplestat.sources.tables import CSV_COLUMNS
 
@@ -17,29 +18,34 @@ from staplestat.sources.tables import CSV_COLUMNS
 METADATA_MEMBER = "metadata.csv"
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN", "None")
 
-_BATCH_RECORDS = 20_000
-_READ_BYTES = 1 << 20
+BLOCK_BYTES = 4 << 20
 
-# A CSV of up to this size is held in memory until its end proves sound. A larger one is read twice instead.
-MAX_BUFFERED_BYTES = 64 << 20
+# Matches text up to a quoted field that is not closed. Only a quote at the start of a field opens one.
+_CLOSED_TEXT = re.compile(rb'(?:[^"]++|(?<=[,\r\n])"(?:[^"]++|"")*+"|(?<![,\r\n])")*+')
 
-_DECODING_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, csv.Error, EOFError, OSError, RuntimeError, ValueError)
+_DECODING_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 
 class UnreadableArchive(Exception):
-    """The archive yields no records. The message says why."""
+    """None of the archive's records can be trusted. The message says why."""
 
 
-def read_records(content: bytes, max_buffered_bytes: int = MAX_BUFFERED_BYTES) -> Iterable[pa.RecordBatch]:
-    """All records of the archive's one data CSV as text, or none: a defect anywhere raises before the first."""
+def read_blocks(content: bytes, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Table]:
+    """The records of the archive's one data CSV as text, a block at a time and in file order.
+
+    A defect can show as late as the last block, so use nothing before the iteration has ended.
+    """
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        member = _data_member(archive)
-        if member.file_size <= max_buffered_bytes:
-            return list(_batches(archive, member))
-        for _ in _batches(archive, member):
-            pass
-        return _batches(archive, member)
+        archive, header = zipfile.ZipFile(io.BytesIO(content)), None
+        with archive.open(_data_member(archive)) as stream:
+            for text in _whole_records(stream, block_bytes):
+                block = _parse(text, header)
+                header = block.column_names
+                if sorted(header) != sorted(CSV_COLUMNS):
+                    raise UnreadableArchive(f"unexpected header {header}")
+                yield block.select(CSV_COLUMNS)
+        if header is None:
+            raise UnreadableArchive("the data CSV has no header")
     except UnicodeDecodeError as error:
         raise UnreadableArchive(f"not UTF-8: {error.reason}") from error
     except _DECODING_ERRORS as error:
@@ -54,27 +60,32 @@ def _data_member(archive: zipfile.ZipFile) -> zipfile.ZipInfo:
             found.append(member)
             continue
         with archive.open(member) as stream:
-            while stream.read(_READ_BYTES):
+            while stream.read(BLOCK_BYTES):
                 pass
     if len(found) != 1:
         raise UnreadableArchive(f"{len(found)} data CSV members instead of one")
     return found[0]
 
 
-def _batches(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(2**31 - 1)
-    with io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", newline="") as text:
-        lines = filter(None, csv.reader(text, strict=True))
-        header = next(lines, [])
-        if sorted(header) != sorted(CSV_COLUMNS):
-            raise UnreadableArchive(f"unexpected header {header}")
-        while records := list(islice(lines, _BATCH_RECORDS)):
-            if set(map(len, records)) != {len(header)}:
-                raise UnreadableArchive(f"a record does not have {len(header)} fields")
-            fields = dict(zip(header, zip(*records)))
-            yield pa.record_batch([_text_column(fields[name]) for name in CSV_COLUMNS], list(CSV_COLUMNS))
-
-
-def _text_column(values: tuple[str, ...]) -> pa.Array:
-    column = pa.array(values, pa.string())
-    return pc.if_else(pc.is_in(column, pa.array(MISSING_TOKENS)), None, column)
+def _whole_records(stream: BinaryIO, block_bytes: int) -> Iterator[bytes]:
+    """Cut the text at line ends that lie outside quotes. Each piece starts with a line break of its own."""
+    text, checked = bytearray(b"\n" + stream.read(3).removeprefix(codecs.BOM_UTF8)), 0
+    while more := stream.read(max(block_bytes, len(text))) + stream.readline():
+        text += more
+        checked = _CLOSED_TEXT.match(text, checked).end()
+        if checked == len(text):
+            if text.decode("utf-8").strip("\r\n"):
+                yield bytes(text)
+            text, checked = bytearray(b"\n"), 0
+    if b'"' in text:
+        raise UnreadableArchive("a quoted field is never closed")
+
+
+def _parse(text: bytes, header: list[str] | None) -> pa.Table:
+    as_text = dict.fromkeys(CSV_COLUMNS, pa.string())
+    return csv.read_csv(
+        pa.py_buffer(text + b"\n"),
+        csv.ReadOptions(column_names=header, block_size=len(text) + 2, use_threads=False),
+        csv.ParseOptions(newlines_in_values=True),
+        csv.ConvertOptions(column_types=as_text, null_values=MISSING_TOKENS, strings_can_be_null=True),
+    )

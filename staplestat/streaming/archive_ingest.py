@@ -30,14 +30,15 @@ def start_archive_ingest(
             tables.overwrite(rows, files.join(table, f"batch={batch_id}"))
 
         with opened(registered_archives(registry, tables.spread(batch, "path"))) as delivery:
-            unreadable = archive_problems(delivery.manifest(registry)).where("status = 'unreadable'")
+            unreadable = archive_problems(delivery.statuses(registry)).where("status = 'unreadable'")
             run_together(
                 spark,
-                lambda: store(delivery.accepted(), layout.raw),
-                lambda: store(delivery.rejected(), layout.rejected_records),
+                lambda: store(delivery.accepted, layout.raw),
+                lambda: store(delivery.rejected, layout.rejected_records),
                 lambda: store(unreadable, layout.bad_archives),
-                lambda: store(_totals(delivery.accepted()), increments),
             )
+        stored = tables.read(spark, files.join(layout.raw, f"batch={batch_id}"), tables.INGESTED_PRICES)
+        store(_totals(stored), increments)
         sums = [F.sum(name).alias(name) for name in ("n_rows", "n_missing", "n_datasets")]
         totals = tables.read(spark, increments, TOTALS).groupBy("commodity", "market").agg(*sums)
         tables.overwrite(totals, _totals_path(output))

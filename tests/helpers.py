@@ -105,10 +105,10 @@ def stopped_at(module, function, path_part):
     """Expect the block to be stopped at the first call of `function` whose path contains `path_part`."""
     original = getattr(module, function)
 
-    def stopping(first, path, *arguments):
+    def stopping(first, path, *arguments, **options):
         if path_part in path:
             raise Stop(f"stopped at {path_part}")
-        return original(first, path, *arguments)
+        return original(first, path, *arguments, **options)
 
     with mock.patch.object(module, function, stopping), pytest.raises(Exception, match="stopped at"):
         yield

@@ -10,6 +10,9 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from staplestat.jobs.incremental_ingest import ingest_changes, run_incremental_ingest
 from staplestat.jobs.ingest import run_ingest
@@ -19,7 +22,7 @@ from staplestat.operators.contracts import ContractError
 from staplestat.plans import ingest, streams
 from staplestat.sources import archives, files, tables, zip_csv
 from tests.awkward_tables import HEADER, archive_path, export, registry_and_archives
-from tests.helpers import assert_same_rows, file_versions, land, read_table, records, stopped_at, write_file
+from tests.helpers import assert_same_rows, file_versions, land, read_table, records, stopped_at, write_file, write_tables
 
 
 @pytest.fixture
@@ -82,11 +85,32 @@ def test_the_scan_agrees_with_another_csv_parser(spark, sample_dir):
     assert_same_rows(streams.stream_archive_ingest(spark, sample_dir), totals.to_dict("records"))
 
 
-def test_a_large_archive_is_streamed_but_still_all_or_nothing():
-    text = HEADER + "\n" + "01-01-2021,Alder,Retail,Onion,25,kg,\n" * 45_000
-    assert [len(batch) for batch in zip_csv.read_records(export(text), max_buffered_bytes=0)] == [20_000, 20_000, 5_000]
-    with pytest.raises(zip_csv.UnreadableArchive, match="7 fields"):
-        zip_csv.read_records(export(text + "01-01-2021,Alder"), max_buffered_bytes=0)
+_FIELDS = st.text('a é,"\r\n\\\ufeff\0', max_size=12)
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(_FIELDS, min_size=7, max_size=7)), st.sampled_from(["\n", "\r\n", "\n\n"]), st.integers(1, 200))
+def test_any_text_survives_wherever_the_blocks_are_cut(rows, line_end, block_bytes):
+    def written(field):
+        needs_quotes = field.startswith('"') or set(field) & set(",\r\n")
+        return '"' + field.replace('"', '""') + '"' if needs_quotes else field
+
+    text = line_end.join([HEADER, *[",".join(map(written, row)) for row in rows]])
+    read = [list(record.values()) for block in zip_csv.read_blocks(export(text), block_bytes) for record in block.to_pylist()]
+    assert read == [[field or None for field in row] for row in rows]
+
+
+def test_a_large_archive_is_shared_between_tasks_but_still_all_or_nothing(spark, tmp_path):
+    text = HEADER + "".join(f'\n01-01-2021,Alder,Retail,Onion,{row},kg,"a\nnote"' for row in range(1, 400_001))
+    contents = {1: export(text), 2: export(text + "\n01-01-2021,Alder")}
+    folder = write_tables(
+        tmp_path,
+        source_registry=[(key, "label", archive_path(key)) for key in contents],
+        landed_archives=[(archive_path(key), datetime.now(UTC), content) for key, content in contents.items()],
+    )
+    rows = ingest.scan_zip_csv(spark, folder)
+    assert rows.groupBy("source_dataset_id", F.expr("source_row = price")).count().collect() == [(1, True, 400_000)]
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_every_unusable_archive_has_a_reason(spark, awkward_dir):
@@ -159,7 +183,7 @@ def test_incremental_ingest_loads_only_what_changed(spark, landing, tmp_path):
 
 def test_replacing_a_dataset_leaves_other_shards_alone(spark, landing, tmp_path):
     output, registry = str(tmp_path / "out"), spark.read.parquet(landing[1])
-    ingest_changes(registry, archives.read_landing(spark, landing[0]), output, rows_per_shard=1)
+    ingest_changes(registry, archives.read_landing(spark, landing[0]), output)
     before = set(Path(output).glob("raw_prices/load_run=1/shard=*/*.parquet"))
     land(landing[0], {archive_path(2): export(HEADER)})
     assert ingest_changes(registry, archives.read_landing(spark, landing[0]), output) == 1

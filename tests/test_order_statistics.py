@@ -14,12 +14,13 @@ from staplestat.operators.panel import price_pairs
 from staplestat.operators.quantiles import exact_quantiles
 from staplestat.operators.ranking import with_false_discovery_control, with_midranks, with_row_number
 from staplestat.operators.sampling import seeded_sample
-from staplestat.operators.slicing import SLICE, with_slices
+from staplestat.operators.slicing import SLICE, slice_large_groups
 from staplestat.plans import cleaning, description, inference
 from staplestat.plans.inputs import load_margins, load_panel
+from staplestat.session import MAX_GROUP_ROWS
 from staplestat.sources.tables import PANEL_KEY, SERIES_KEY, from_rows
 from tests import brute_force
-from tests.helpers import assert_same_rows, records
+from tests.helpers import assert_same_rows, records, settings
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +66,9 @@ def test_midranks(spark, skewed, either_plan):
 
 def test_no_slice_holds_many_different_values(spark, skewed):
     rows = skewed.dropna(subset="x")
-    sliced = with_slices(_frame(spark, rows), "x", len(rows))
+    with settings(spark, {MAX_GROUP_ROWS: 10_000}):
+        sliced = slice_large_groups(_frame(spark, rows), ["name"], "x")
+    assert sliced.where(F.isnotnull(SLICE) != F.col("name").eqNullSafe("hot")).isEmpty()
     largest = sliced.groupBy(SLICE).agg(F.count("*").alias("n"), F.count_distinct("x").alias("values")).where("values > 1")
     assert largest.agg(F.max("n")).first()[0] < len(rows) / 8
 

@@ -236,8 +236,21 @@ def test_too_many_dense_levels_are_refused_with_advice(spark):
         regression.fit_fixed_effects(rows, ["id"])
 
 
+def test_a_panel_of_very_many_months_absorbs_those_instead(spark, tmp_path):
+    months = [date(1800 + number // 12, number % 12 + 1, 1) for number in range(regression.MAX_DENSE_LEVELS + 1)]
+    panel = [
+        (state, commodity, day, 10 + premium + len(commodity) + day.year % 7, 10.0)
+        for state, premium in (("A", 0), ("B", 2))
+        for commodity in ("p", "qq")
+        for day in months
+    ]
+    folder = write_tables(tmp_path, price_panel=panel)
+    assert model.state_effects(spark, folder).first()[:2] == ("B", pytest.approx(0.2))
+    assert model.fixed_effects_fit(spark, folder).first()[:4] == (len(panel), len(months) + 2, "A", 1)
+
+
 def test_every_resample_has_exactly_as_many_rows_as_the_table():
-    counts = np.vstack([draw_counts(chunk, 10_000, 200, seed=1) for chunk in range(3)])
+    counts = np.hstack([draw_counts(chunk, 10_000, 200, seed=1) for chunk in range(3)]).T
     assert counts.shape == (10_000, 200)
     assert set(counts.sum(axis=0)) == {10_000}
     assert (counts == 0).mean() == pytest.approx(np.exp(-1), abs=0.002)
@@ -247,7 +260,7 @@ def test_every_resample_has_exactly_as_many_rows_as_the_table():
 def test_the_bootstrap_equals_refitting_each_resample(spark, awkward_dir, either_plan):
     rows = brute_force.margins(awkward_dir).sort_values(["commodity", "state", "year_month", "margin_pct"])
     refits = []
-    for counts in draw_counts(0, len(rows), 30, seed=7).T:
+    for counts in draw_counts(0, len(rows), 30, seed=7):
         resample = rows.loc[rows.index.repeat(counts.astype(int))]
         refits.append(brute_force.dense_fit(resample, baseline_state=min(rows.state)).determined)
 

@@ -9,7 +9,7 @@ import pytest
 from staplestat.jobs.layout import Layout
 from staplestat.jobs.merge import priced_facts, run_merge
 from staplestat.jobs.serving import run_overview, run_selection_export
-from staplestat.jobs.warehouse import DIMENSIONS, run_warehouse
+from staplestat.jobs.warehouse import DIMENSIONS, Warehouse, run_warehouse
 from staplestat.operators import dashboard
 from staplestat.plans import streams_sql, warehouse_sql
 from staplestat.sources import files, tables
@@ -19,7 +19,8 @@ from tests.helpers import assert_same_rows, file_versions, run_sql, stopped_at,
 
 @pytest.fixture
 def warehouse(spark, awkward_dir, tmp_path):
-    return run_warehouse(spark, tables.location(awkward_dir, "price_panel"), str(tmp_path / "out"))
+    run_warehouse(spark, tables.location(awkward_dir, "price_panel"), str(tmp_path / "out"))
+    return Warehouse(spark, str(tmp_path / "out"))
 
 
 def test_all_tables_and_the_view_answer_sql_by_name(warehouse):
@@ -28,15 +29,23 @@ def test_all_tables_and_the_view_answer_sql_by_name(warehouse):
         FROM fact_price JOIN dim_state USING (state_id) JOIN dim_commodity USING (commodity_id)
         JOIN dim_date USING (date) WHERE state = :state
     """
-    from_view = warehouse.sql("SELECT * FROM fact_price_view WHERE state = ?", ["d'Elm"])
+    from_view = warehouse.open().sql("SELECT * FROM fact_price_view WHERE state = ?", ["d'Elm"])
     assert not from_view.isEmpty()
-    assert_same_rows(warehouse.sql(by_hand, {"state": "d'Elm"}), from_view)
+    assert_same_rows(warehouse.open().sql(by_hand, {"state": "d'Elm"}), from_view)
+
+
+def test_a_published_warehouse_is_visible_to_other_sessions(spark, warehouse, awkward_dir):
+    spark.sql("CREATE DATABASE IF NOT EXISTS prices")
+    warehouse.publish("prices")
+    run_merge(spark, tables.location(awkward_dir, "price_feed"), warehouse.output)
+    warehouse.publish("prices")
+    assert_same_rows(spark.newSession().table("prices.fact_price_view"), warehouse.open().view())
 
 
 def test_one_filter_selects_what_the_batch_of_selections_does(warehouse, awkward_dir):
     for selection_id, *selection in awkward_tables.selections():
         expected = f"SELECT * EXCLUDE (selection_id) FROM ({warehouse_sql.JOB_SELECTION_EXPORT}) WHERE selection_id = {selection_id}"
-        assert_same_rows(dashboard.filter_facts(warehouse.view(), *selection), run_sql(awkward_dir, expected))
+        assert_same_rows(dashboard.filter_facts(warehouse.open().view(), *selection), run_sql(awkward_dir, expected))
 
 
 def test_exports_are_plain_csv_for_any_reader(spark, warehouse, awkward_dir):
@@ -75,13 +84,14 @@ def test_batch_boundaries_and_repeats_do_not_change_a_merge(spark, warehouse, aw
 
     rebuilt = run_warehouse(spark, tables.location(awkward_dir, "price_panel"), warehouse.output)
     assert_same_rows(rebuilt.joined(), run_sql(awkward_dir, warehouse_sql.JOB_STAR_SCHEMA))
-    assert priced_facts(rebuilt).where("origin != 'kept'").isEmpty()
+    assert priced_facts(warehouse).where("origin != 'kept'").isEmpty()
 
 
 def test_a_merge_rewrites_only_its_months_and_can_empty_one(spark, tmp_path):
     january, february = date(2021, 1, 1), date(2021, 2, 1)
     panel = write_file(tmp_path / "panel.parquet", [("A", "p", january, 5.0, 4.0), ("A", "p", february, 5.0, None)], tables.PRICE_PANEL)
-    warehouse = run_warehouse(spark, panel, str(tmp_path / "out"))
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    run_warehouse(spark, panel, warehouse.output)
     untouched = file_versions(Path(warehouse.facts.path, "year_month=2021-01"))
 
     def merge_retail(report_id, price):
