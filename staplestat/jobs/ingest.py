@@ -23,7 +23,7 @@ logger = logging.getLogger(__name__)
 @contextmanager
 def opened(registered: DataFrame, ingested_at: datetime | None = None) -> Iterator[Delivery]:
     """Decode archives once, so that everything written in the block describes the same bytes."""
-    with temporary_table(archives.decode(registered), **archives.BLOCK_TABLE_OPTIONS) as blocks:
+    with temporary_table(archives.decode(registered)) as blocks:
         yield Delivery(blocks, ingested_at)
 
 

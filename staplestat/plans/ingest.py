@@ -8,7 +8,7 @@ from staplestat.jobs.ingest import run_ingest
 from staplestat.jobs.layout import Layout
 from staplestat.plans.inputs import load_registry
 from staplestat.sources import archives, tables
-from staplestat.sources.scratch import as_table, new_folder
+from staplestat.sources.scratch import materialize, new_folder
 
 
 def _locations(data_dir: str) -> tuple[str, str]:
@@ -21,7 +21,7 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _delivery(spark: SparkSession, data_dir: str) -> archives.Delivery:
     registered = archives.registered_archives(load_registry(spark, data_dir), _landed(spark, data_dir))
-    return archives.Delivery(as_table(archives.decode(registered), **archives.BLOCK_TABLE_OPTIONS))
+    return archives.Delivery(materialize(archives.decode(registered)))
 
 
 def match_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,6 @@ BINARY_FILE = "path string, modificationTime timestamp, length bigint, content b
 _BLOCKS = "dataset_id bigint, sha256 string, reason string, first_row bigint, row_count bigint, block binary"
 _UNPACKED = f"{tables.CSV_RECORD}, source_row bigint, source_dataset_id bigint, source_file_sha256 string"
 
-# Small row groups, so that the blocks of one very large archive can be read back by many tasks.
-BLOCK_TABLE_OPTIONS = {"parquet.block.size": str(2 << 20), "parquet.page.size.row.check.min": "1"}
-
 # An error message names this many archives and counts the rest.
 MAX_NAMED_ARCHIVES = 1000
 
@@ -138,14 +135,16 @@ def _to_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def decode(registered: DataFrame) -> DataFrame:
     """Verify the `registered_archives` and cut their records into compressed blocks, for a `Delivery`.
 
-    Inflating a zip is sequential, so this step does nothing else: the slower work per record happens once
-    the blocks are stored and any task can take them. An unreadable archive leaves one row with the reason.
+    Inflating a zip is sequential, so this step does nothing else. The blocks are then dealt out afresh, and
+    the slower work per record is shared evenly even if one archive holds most of them. An unreadable archive
+    leaves one row with the reason.
     """
-    return registered.select("dataset_id", "sha256", "content").mapInArrow(_to_blocks, _BLOCKS)
+    blocks = registered.select("dataset_id", "sha256", "content").mapInArrow(_to_blocks, _BLOCKS)
+    return blocks.repartition("dataset_id", "first_row")
 
 
 class Delivery:
-    """What a set of archives held. `blocks` is the result of `decode`, stored with `BLOCK_TABLE_OPTIONS`."""
+    """What a set of archives held. `blocks` is the stored result of `decode`."""
 
     def __init__(self, blocks: DataFrame, ingested_at: datetime | None = None):
         self.blocks = blocks

@@ -42,22 +42,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _write_and_read(rows: DataFrame, folder: str, options: dict[str, str]) -> DataFrame:
-    rows.write.options(**options).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def as_table(rows: DataFrame, **options: str) -> DataFrame:
-    """Like `materialize`, but as Parquet: for wide rows whose readers each need a few columns or rows."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, "table"), options)
-
-
 @contextmanager
-def temporary_table(rows: DataFrame, **options: str) -> Iterator[DataFrame]:
-    """Like `as_table`, in a new folder that is removed again when the block ends."""
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but as Parquet in a new folder that is removed again when the block ends.
+
+    Readers can skip columns and Spark knows its size, which suits wide rows and long-running streams.
+    """
     folder = new_folder(rows.sparkSession, "table")
     try:
-        yield _write_and_read(rows, folder, options)
+        rows.write.parquet(folder)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
     finally:
         file_system, path = files.resolve(rows.sparkSession, folder)
         file_system.delete(path, True)

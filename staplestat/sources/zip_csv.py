@@ -18,7 +18,7 @@ from staplestat.sources.tables import CSV_COLUMNS
 METADATA_MEMBER = "metadata.csv"
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN", "None")
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 # Matches text up to a quoted field that is not closed. Only a quote at the start of a field opens one.
 _CLOSED_TEXT = re.compile(rb'(?:[^"]++|(?<=[,\r\n])"(?:[^"]++|"")*+"|(?<![,\r\n])")*+')
@@ -69,16 +69,17 @@ def _data_member(archive: zipfile.ZipFile) -> zipfile.ZipInfo:
 
 def _whole_records(stream: BinaryIO, block_bytes: int) -> Iterator[bytes]:
     """Cut the text at line ends that lie outside quotes. Each piece starts with a line break of its own."""
-    text, checked = bytearray(b"\n" + stream.read(3).removeprefix(codecs.BOM_UTF8)), 0
-    while more := stream.read(max(block_bytes, len(text))) + stream.readline():
-        text += more
-        checked = _CLOSED_TEXT.match(text, checked).end()
-        if checked == len(text):
-            if text.decode("utf-8").strip("\r\n"):
-                yield bytes(text)
-            text, checked = bytearray(b"\n"), 0
-    if b'"' in text:
-        raise UnreadableArchive("a quoted field is never closed")
+    start = b"\n" + stream.read(3).removeprefix(codecs.BOM_UTF8)
+    while block := stream.read(block_bytes) + stream.readline():
+        text, closed, start = bytearray(start + block), 0, b"\n"
+        while (closed := _CLOSED_TEXT.match(text, closed).end()) < len(text):
+            # Read on line by line, and in growing steps once the open field is long.
+            rest = stream.read((len(text) - closed) // 16) + stream.readline()
+            if not rest:
+                raise UnreadableArchive("a quoted field is never closed")
+            text += rest
+        if text.decode("utf-8").strip("\r\n"):
+            yield bytes(text)
 
 
 def _parse(text: bytes, header: list[str] | None) -> pa.Table:
