@@ -114,6 +114,7 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="staplestat", description="Retail margin analytics on Spark.")
+    parser.add_argument("--master", help="Spark master, such as 'local[8]'; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (job, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
@@ -127,11 +128,11 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show the first rows of its result. A broken contract gives exit status 1."""
     options = vars(_parser().parse_args(arguments))
-    job, save_to = options.pop("job"), options.pop("save_to", None)
+    job, master, save_to = options.pop("job"), options.pop("master"), options.pop("save_to", None)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("staplestat").setLevel(logging.INFO)
     try:
-        result = job(build_session(), **options)
+        result = job(build_session(master), **options)
     except ContractError as error:
         print(error, file=sys.stderr)
         return 1

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staplestat.session import is_local
 from staplestat.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not configured and context.master.split("[")[0] != "local":
+            if not configured and not is_local(context.master):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="staplestat-"))
         return context.getCheckpointDir()
