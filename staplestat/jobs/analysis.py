@@ -21,7 +21,7 @@ from staplestat.operators.rank_tests import kruskal_wallis, pairwise_mann_whitne
 from staplestat.operators.ranking import with_false_discovery_control, with_row_number
 from staplestat.operators.variance_tests import INTERVENED_COMMODITIES, cohort_volatility, levene_test
 from staplestat.session import run_together
-from staplestat.sources import tables
+from staplestat.sources import files, tables
 from staplestat.sources.csv_files import read_csv, write_csv
 from staplestat.sources.documents import read_document, read_records, record, write_document
 from staplestat.sources.run_log import logged_run
@@ -84,14 +84,18 @@ def export_posthoc(panel_margins: DataFrame, tests: DataFrame, path: str) -> lis
     """
     names = [row.commodity for row in top_significant(tests).orderBy("top_rank").collect()]
     pairs = pairwise_mann_whitney(panel_margins.where(F.col("commodity").isin(*names)))
-    labels = {"top_rank": F.array_position(F.lit(names).cast("array<string>"), F.col("commodity")), "slug": slug("commodity")}
+    labels = {
+        "top_rank": F.array_position(F.lit(names).cast("array<string>"), F.col("commodity")),
+        "slug": slug("commodity") if files.allows_any_name(tests.sparkSession) else F.url_encode(slug("commodity")),
+    }
     order = [*labels, F.abs("median_diff").desc(), "state_a", "state_b"]
     write_csv(pairs.withColumns(labels).repartition("top_rank").sortWithinPartitions(*order), path, list(labels))
     return names
 
 
 def read_posthoc(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, POSTHOC).fillna("")
+    """The rows of all post-hoc exports."""
+    return read_csv(spark, path, POSTHOC).fillna("").withColumn("slug", slug("commodity"))
 
 
 def headline_figures(spark: SparkSession, results_path: str) -> DataFrame:

@@ -14,7 +14,7 @@ from staplestat.operators.quantiles import array_quantile, exact_quantiles
 
 EVENT_WINDOW_MONTHS = 3
 
-# A month is compared with the median of this many months on either side: far longer than a shock lasts.
+# A month is compared with the median of this many reported months on either side: far longer than a shock lasts.
 BASELINE_MONTHS = 12
 
 # Residuals below this share of the total variation are rounding noise.
@@ -102,7 +102,7 @@ def detect_shocks(
     A single month without data does not end a run.
     """
     month, along = F.col("month"), Window.partitionBy("commodity").orderBy("month")
-    around = along.rangeBetween(-BASELINE_MONTHS, BASELINE_MONTHS)
+    around = along.rowsBetween(-BASELINE_MONTHS, BASELINE_MONTHS)
     measures = ("price_level", "cv_across_states")
     nearby = monthly.withColumns({f"{name}_nearby": F.sort_array(F.collect_list(name).over(around)) for name in measures})
     usual_price, usual_cv = (array_quantile(f"{name}_nearby", 0.5) for name in measures)

@@ -31,6 +31,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def allows_any_name(spark: SparkSession) -> bool:
+    """A JVM that was started without a UTF-8 locale cannot create files with accents in their names."""
+    return spark._jvm.java.lang.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create or overwrite one UTF-8 file."""
     file_system, path = resolve(spark, location)

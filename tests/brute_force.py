@@ -7,7 +7,6 @@ from itertools import combinations
 from types import SimpleNamespace
 
 import numpy as np
-import pandas as pd
 
 from tests.helpers import read_table
 
