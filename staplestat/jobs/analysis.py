@@ -16,8 +16,9 @@ from staplestat.operators import diagnostics, dispersion, effects, power, summar
 from staplestat.operators.bootstrap import bootstrap_median
 from staplestat.operators.normality import normality_of_sample
 from staplestat.operators.outliers import outlier_sensitivity
+from staplestat.operators.pairwise import pairwise_mann_whitney
 from staplestat.operators.panel import margins
-from staplestat.operators.rank_tests import kruskal_wallis, pairwise_mann_whitney, top_significant
+from staplestat.operators.rank_tests import kruskal_wallis, top_significant
 from staplestat.operators.ranking import with_false_discovery_control, with_row_number
 from staplestat.operators.variance_tests import INTERVENED_COMMODITIES, cohort_volatility, levene_test
 from staplestat.session import run_together
@@ -73,7 +74,8 @@ def run_analysis(
 def state_difference_tests(panel_margins: DataFrame) -> DataFrame:
     """The confirmatory test for each commodity, adjusted as one family, with the largest effect first."""
     tests = with_false_discovery_control(kruskal_wallis(panel_margins))
-    return with_row_number(tests, [F.desc_nulls_last("epsilon_squared"), "commodity"], "effect_rank").orderBy("effect_rank")
+    by_effect = [F.desc_nulls_last("epsilon_squared"), "commodity"]
+    return with_row_number(tests, by_effect, "effect_rank").orderBy("effect_rank")
 
 
 def export_posthoc(panel_margins: DataFrame, tests: DataFrame, path: str) -> list[str]:
@@ -117,10 +119,12 @@ def publish_state_effects(panel: DataFrame, results_path: str) -> None:
 
 
 def stored_state_effects(spark: SparkSession, results_path: str) -> DataFrame:
+    """The adjusted state effects of a results document."""
     return read_records(spark, results_path, "confounder_model.state_effects", _STATE_EFFECTS)
 
 
 def stored_state_summary(spark: SparkSession, results_path: str) -> DataFrame:
+    """The margin summary per state of a results document."""
     return read_records(spark, results_path, "eda.state_summary", _STATE_SUMMARY)
 
 
@@ -139,7 +143,8 @@ def _assumption_checks(panel_margins: DataFrame) -> dict:
 
 
 def _primary_hypothesis(panel_margins: DataFrame, posthoc_path: str) -> dict:
-    tests = materialize(power.with_min_detectable_effect(power.with_achieved_power(state_difference_tests(panel_margins))))
+    tests = power.with_achieved_power(state_difference_tests(panel_margins))
+    tests = materialize(power.with_min_detectable_effect(tests))
     return {
         "method": "Kruskal-Wallis test across states for each commodity, Benjamini-Hochberg adjusted",
         "n_significant": tests.where("significant_bh").count(),
@@ -151,11 +156,11 @@ def _primary_hypothesis(panel_margins: DataFrame, posthoc_path: str) -> dict:
 def _confounder_model(panel: DataFrame, coefficients_path: str) -> dict:
     fit = effects.fit_margin_model(panel)
     tables.overwrite(effects.coefficient_table(fit), coefficients_path)
-    inflation = diagnostics.variance_inflation(fit)
+    vif_summary = F.min("vif").alias("min"), F.max("vif").alias("max"), F.avg("vif").alias("mean")
     return {
         "method": "Least squares of the margin on state, commodity and month indicators",
         **record(diagnostics.fit_summary(fit)),
-        "state_vif_summary": record(inflation.agg(*[F.max(f"vif_{name}").alias(name) for name in ("min", "max", "mean")])),
+        "state_vif_summary": record(diagnostics.variance_inflation(fit).agg(*vif_summary)),
         "state_effects": effects.factor_effects(fit),
     }
 

@@ -27,6 +27,16 @@ class Layout:
         self.rejected_records = join(root, "quarantine", "records")
         self.invalid_raw_rows = join(root, "quarantine", "raw_rows")
         self.unusable_reports = join(root, "quarantine", "reports")
+        self.unusable_streamed_reports = join(root, "quarantine", "streamed_reports")
+
+        self.raw_totals = join(root, "raw_totals")
+        self.raw_totals_by_batch = join(root, "raw_totals_by_batch")
+        self.live_panel = join(root, "live_panel")
+        self.latest_changes = join(root, "latest_changes")
+        self.wholesale_history = join(root, "wholesale_history")
+        self.feed_quality = join(root, "feed_quality")
+        self.outlier_alerts = join(root, "outlier_alerts")
+        self.job_status = join(root, "job_status")
 
         self.run_log = join(root, "run_log")
         self.lineage_nodes = join(root, "lineage", "nodes")

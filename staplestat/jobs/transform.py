@@ -35,7 +35,9 @@ def quarantine_invalid_rows(raw: DataFrame, registry: DataFrame, path: str) -> D
     return raw.sparkSession.read.schema(rejected.schema).parquet(path)
 
 
-def run_transform(spark: SparkSession, raw_path: str, registry_path: str, output: str, strict: bool = False) -> DataFrame:
+def run_transform(
+    spark: SparkSession, raw_path: str, registry_path: str, output: str, strict: bool = False
+) -> DataFrame:
     """Replace the long and the wide table below `output` and return the wide one.
 
     Invalid rows go to the quarantine, or stop the job if `strict` is set. A wrong schema always stops it.

@@ -162,7 +162,9 @@ class Contract:
     def _repeated_keys(self, table: DataFrame, label: str) -> DataFrame:
         repeated = table.groupBy(*self.unique_key).agg(F.count("*").alias("n_failed")).where("n_failed > 1")
         example = F.concat_ws(",", *self.unique_key).alias("example")
-        return repeated.select(F.lit(label).alias("column_name"), F.lit("unique").alias("check_name"), "n_failed", example)
+        return repeated.select(
+            F.lit(label).alias("column_name"), F.lit("unique").alias("check_name"), "n_failed", example
+        )
 
 
 def _reason(rule: Rule) -> Column:

@@ -49,7 +49,13 @@ def apply_selections(rows: DataFrame, selections: DataFrame) -> DataFrame:
     requests = (
         selections.where("date_start <= date_end")
         .withColumn("state", F.explode(F.array_distinct("states")))
-        .select("selection_id", "state", F.explode(F.array_distinct("commodities")).alias("commodity"), "date_start", "date_end")
+        .select(
+            "selection_id",
+            "state",
+            F.explode(F.array_distinct("commodities")).alias("commodity"),
+            "date_start",
+            "date_end",
+        )
     )
     in_range = F.col("date").between(F.col("date_start"), F.col("date_end"))
     return rows.join(lookup(requests), list(SERIES_KEY)).where(in_range).select("selection_id", *rows.columns)

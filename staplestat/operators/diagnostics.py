@@ -14,6 +14,7 @@ from staplestat.sources import tables
 
 # The search converges quadratically, so a step this small leaves an error of about its square.
 _LAST_STEP = 1e-5
+_MAX_STEPS = 60
 
 
 def fit_summary(fit: FixedEffectsFit, factor: str = "state") -> DataFrame:
@@ -52,15 +53,16 @@ def condition_number(fit: FixedEffectsFit) -> float | None:
 
     # The level sizes are poles of the elimination, and both extreme eigenvalues lie outside their range.
     low, high = 0.0, max(float(np.linalg.eigvalsh(dense_block)[-1]), 2 * largest_size)
-    while True:
+    for _ in range(_MAX_STEPS):
         from_low, from_high = newton_steps(low, high)
         room = smallest_size - low
         low_step, high_step = min(float(from_low[0]), 0.9 * room), float(from_high[-1])
         low, high = low + low_step, high + high_step
-        rounding = np.finfo(float).eps * high
+        rounding = 100 * np.finfo(float).eps * high
         low_is_settled = abs(low_step) <= max(_LAST_STEP * min(low, room), rounding)
         if low_is_settled and abs(high_step) <= _LAST_STEP * high:
             return math.sqrt(high / low) if low > 0 else None
+    raise ArithmeticError("The extreme eigenvalues of the design did not converge.")
 
 
 def variance_inflation(fit: FixedEffectsFit, factor: str = "state") -> DataFrame:

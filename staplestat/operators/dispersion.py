@@ -104,7 +104,9 @@ def detect_shocks(
     month, along = F.col("month"), Window.partitionBy("commodity").orderBy("month")
     around = along.rowsBetween(-BASELINE_MONTHS, BASELINE_MONTHS)
     measures = ("price_level", "cv_across_states")
-    nearby = monthly.withColumns({f"{name}_nearby": F.sort_array(F.collect_list(name).over(around)) for name in measures})
+    nearby = monthly.withColumns(
+        {f"{name}_nearby": F.sort_array(F.collect_list(name).over(around)) for name in measures}
+    )
     usual_price, usual_cv = (array_quantile(f"{name}_nearby", 0.5) for name in measures)
     cv = F.col("cv_across_states")
     compared = nearby.select(

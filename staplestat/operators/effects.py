@@ -150,7 +150,13 @@ def factor_effects(fit: FixedEffectsFit, factor: str = "state", alpha: float = A
     effects = (
         coefficient_table(fit, alpha, with_absorbed=False)
         .where(F.col("factor") == factor)
-        .select(F.col("level").alias(factor), F.col("coefficient").alias("coef_vs_reference"), "ci_low", "ci_high", "p_value")
+        .select(
+            F.col("level").alias(factor),
+            F.col("coefficient").alias("coef_vs_reference"),
+            "ci_low",
+            "ci_high",
+            "p_value",
+        )
     )
     rank = position_among_few(F.desc("coef_vs_reference"), factor)
     return effects.withColumn("effect_rank", rank).orderBy("effect_rank")

@@ -39,7 +39,8 @@ def collapse_inputs(runs: DataFrame, pattern: str = ARCHIVE_PATTERN, label: str
     """Replace the inputs that match `pattern` with one last input that counts them."""
     others = F.filter("inputs", lambda name: ~matches_whole(name, pattern))
     folded = F.size("inputs") - F.size(others)
-    return runs.withColumn("inputs", F.when(folded > 0, F.array_append(others, F.format_string(label, folded))).otherwise(others))
+    labelled = F.array_append(others, F.format_string(label, folded))
+    return runs.withColumn("inputs", F.when(folded > 0, labelled).otherwise(others))
 
 
 def job_status(events: DataFrame) -> DataFrame:
@@ -109,7 +110,9 @@ def schema_changes(events: DataFrame, lines_per_stretch: int = _LINES_PER_STRETC
     across = F.when(is_first, F.lag("fields").over(Window.partitionBy("dataset").orderBy("line_no")))
     borders = writes.where(is_first | F.col("is_last")).withColumn("earlier", across)
 
-    old_type, new_type = (F.try_element_at(F.map_from_entries(side), F.col("column_name")) for side in ("earlier", "fields"))
+    old_type, new_type = (
+        F.try_element_at(F.map_from_entries(side), F.col("column_name")) for side in ("earlier", "fields")
+    )
     change = F.when(old_type.isNull(), "added").when(new_type.isNull(), "removed").otherwise("retyped")
     return (
         writes.unionByName(borders)

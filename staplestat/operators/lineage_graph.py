@@ -56,13 +56,15 @@ def downstream(graph_edges: DataFrame) -> DataFrame:
     a first part of d hops and a known rest, so only the pairs at distance d have to be extended.
     """
     is_proper = F.col("source") != F.col("target")
-    paths = materialize(graph_edges.where(is_proper).select("source", "target", F.lit(1).cast("long").alias("hops")).distinct())
+    direct = graph_edges.where(is_proper).select("source", "target").distinct()
+    paths = materialize(direct.withColumn("hops", F.lit(1).cast("long")))
     for distance in (2**step for step in count()):
         longest = paths.where(F.col("hops") == distance).select("source", F.col("target").alias("via"))
         if longest.isEmpty():
             return paths
         rest = paths.select(F.col("source").alias("via"), "target", (F.col("hops") + distance).alias("hops"))
-        extended = longest.join(rest, "via").where(is_proper).drop("via")
+        # The paths can far outgrow the log that Spark estimates their size from, so they are never broadcast.
+        extended = longest.join(rest.hint("merge"), "via").where(is_proper).drop("via")
         paths = materialize(paths.unionByName(extended).groupBy("source", "target").agg(F.min("hops").alias("hops")))
 
 
@@ -80,7 +82,8 @@ def stale_jobs(runs: DataFrame) -> DataFrame:
     reached = reads.join(last_writes, "dataset").where("written_at > line_no")
     layers = []
     for depth in count():
-        layers.append(materialize(reached.select("job_name", F.lit(depth).cast("long").alias("stale_depth")).distinct()))
+        layer = reached.select("job_name").distinct().withColumn("stale_depth", F.lit(depth).cast("long"))
+        layers.append(materialize(layer))
         if layers[-1].isEmpty():
             break
         outdated = writes.join(layers[-1], "job_name", "left_semi")

@@ -96,10 +96,11 @@ def normality_of_sample(
     if sample_size > MAX_SAMPLE:
         raise ValueError(f"The Shapiro-Wilk test takes at most {MAX_SAMPLE} values, not {sample_size}.")
     rows = rows.where(is_present(value)).select(*key, value)
-    sample = seeded_sample(rows, sample_size, key, seed).agg(
+    n_rows = rows.count()
+    sample = seeded_sample(rows, sample_size, key, seed, n_rows).agg(
         F.count("*").alias("shapiro_n"), F.sort_array(F.collect_list(value)).alias("sample_values")
     )
-    n_margins = rows.select(F.count("*")).scalar().alias("n_margins")
+    n_margins = F.lit(n_rows).cast("long").alias("n_margins")
     return _with_test(sample, alpha).select(
         n_margins, "shapiro_n", "shapiro_stat", "shapiro_p", "is_normal", "sample_values"
     )

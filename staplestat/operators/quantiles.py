@@ -46,20 +46,30 @@ def order_statistics(
     """
     rows = rows.withColumn(value, nan_to_null(value))
     large = None if small_groups else _locate_in_large_groups(rows, by, value, ranks)
-    ascending, n = F.sort_array(F.collect_list(value)), F.size("_sorted").cast("long")
-    pick = _pick_from_all
-    if large is not None:
-        rows = attach_lookup(_with_range(rows, large, by, value, "left"), large.select(*by, "_total"), by)
-        is_candidate = F.isnull("_total") | (F.col("_low") < F.col("_high"))
-        rows = rows if aggregates else rows.where(is_candidate | F.isnotnull("_low"))
-        ascending, n = F.sort_array(F.collect_list(F.when(is_candidate, F.col(value)))), F.coalesce("_total", n)
-        pick = _pick_from_candidates
-
-    groups = rows.groupBy(*by).agg(ascending.alias("_sorted"), *aggregates)
-    if large is not None:
-        groups = attach_lookup(groups, large.select(*by, "_total", "_ranges"), by)
-    ranked = groups.withColumn("n", n).withColumn("_ranks", ranks)
-    return ranked.withColumn("picked", F.transform("_ranks", pick)).drop("_sorted", "_ranks", "_total", "_ranges")
+    if large is None:
+        groups = rows.groupBy(*by).agg(F.sort_array(F.collect_list(value)).alias("_sorted"), *aggregates)
+        groups, pick = groups.withColumn("n", F.size("_sorted").cast("long")), _pick_from_all
+    else:
+        groups, pick = _sort_candidates(rows, large, by, value, aggregates), _pick_from_candidates
+    ranked = groups.withColumn("_ranks", ranks)
+    return ranked.withColumn("picked", F.transform("_ranks", pick)).drop("_sorted", "_ranks", "_ranges")
+
+
+def _sort_candidates(
+    rows: DataFrame, large: DataFrame, by: Sequence[str], value: str, aggregates: Sequence[Column]
+) -> DataFrame:
+    """Per group, in `_sorted`: all values if it is small, and else those of its located ranges.
+
+    A range of one repeated value can be of any size, and its value is known, so it is left out.
+    """
+    placed = attach_lookup(_with_range(rows, large, by, value, "left"), large.select(*by, "_total"), by)
+    is_small = F.isnull("_total")
+    if not aggregates:
+        placed = placed.where(is_small | F.isnotnull("_low"))
+    candidate = F.when(is_small | (F.col("_low") < F.col("_high")), F.col(value))
+    groups = placed.groupBy(*by).agg(F.sort_array(F.collect_list(candidate)).alias("_sorted"), *aggregates)
+    located = attach_lookup(groups, large.select(*by, "_total", "_ranges"), by)
+    return located.withColumn("n", F.coalesce("_total", F.size("_sorted"))).drop("_total")
 
 
 def _pick_from_all(rank: Column) -> Column:
@@ -67,7 +77,7 @@ def _pick_from_all(rank: Column) -> Column:
 
 
 def _pick_from_candidates(rank: Column) -> Column:
-    """A large group's `_sorted` holds just its located ranges, less those of one repeated value."""
+    """The value at `rank`, from the result of `_sort_candidates`."""
 
     def ranks_covered(count: Column, extent: Column) -> Column:
         covered = F.greatest(F.least(rank - extent["_before"], extent["_size"]), F.lit(0))

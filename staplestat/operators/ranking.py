@@ -89,7 +89,7 @@ def with_false_discovery_control(
 
 
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in `order`, which must not have ties."""
+    """Number all rows from 1 in `order`, which must not have ties. Only a small table is sorted in one task."""
     rows = materialize(rows)
     if _fits_one_task(rows):
         return rows.coalesce(1).withColumn(name, position_among_few(*order))

@@ -152,10 +152,12 @@ def _profiles(pair_totals: DataFrame, design: Design, absorbed: str, centre: flo
         (F.sum(F.col("size") * (F.col("mean") - centre)) / F.sum("size")).alias("mean"),
         F.collect_list(F.struct(column, "size")).alias("counts"),
     )
-    shares = F.transform(
-        "counts", lambda entry: F.struct(entry["column"].alias("column"), (entry["size"] / F.col("rows")).alias("share"))
-    )
-    return gathered.select(absorbed, F.col("rows").alias("size"), "mean", shares.alias("shares"))
+
+    def as_share(entry: Column) -> Column:
+        return F.struct(entry["column"].alias("column"), (entry["size"] / F.col("rows")).alias("share"))
+
+    shares = F.transform("counts", as_share).alias("shares")
+    return gathered.select(absorbed, F.col("rows").alias("size"), "mean", shares)
 
 
 def profile_matrix(profiles: pa.RecordBatch, width: int) -> np.ndarray:
@@ -194,16 +196,18 @@ def with_fitted(rows: DataFrame, fit: FixedEffectsFit, deviations: float = UNUSU
     """Add each row's `fitted` value, and `is_unusual` where the model does not come close to explaining it."""
     effects = fit.within.coefficients
     by_column = F.lit(effects.tolist()).cast("array<double>")
-    explained = F.aggregate(
-        "shares", F.lit(0.0), lambda total, entry: total + entry["share"] * F.get(by_column, entry["column"])
-    )
-    intercepts = fit.profiles.select(fit.absorbed, (F.col("mean") + fit.centre - explained).alias("fitted"))
-    scored = attach(rows, intercepts, [fit.absorbed])
+
+    def add_share(total: Column, entry: Column) -> Column:
+        return total + entry["share"] * F.get(by_column, entry["column"])
+
+    intercept = F.col("mean") + fit.centre - F.aggregate("shares", F.lit(0.0), add_share)
+    scored = attach(rows, fit.profiles.select(fit.absorbed, intercept.alias("fitted")), [fit.absorbed])
     for factor, levels in fit.design.levels.items():
-        schema = f"{factor} {rows.schema[factor].dataType.simpleString()}, effect double"
+        schema = f"{factor} {rows.schema[factor].dataType.simpleString()}, _effect double"
+        by_level = tables.from_rows(rows.sparkSession, zip(levels, effects[fit.design.columns(factor)]), schema)
         # At most MAX_DENSE_LEVELS rows, which the fit has checked.
-        by_level = F.broadcast(tables.from_rows(rows.sparkSession, zip(levels, effects[fit.design.columns(factor)]), schema))
-        scored = scored.join(by_level, factor, "left").withColumn("fitted", F.col("fitted") + F.col("effect")).drop("effect")
+        scored = scored.join(F.broadcast(by_level), factor, "left")
+        scored = scored.withColumn("fitted", F.col("fitted") + F.col("_effect")).drop("_effect")
     is_unusual = F.lit(False)
     if fit.residual_variance:
         is_unusual = F.abs(F.col(fit.value) - F.col("fitted")) > deviations * fit.residual_variance**0.5

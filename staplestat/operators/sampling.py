@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 SEED = 42
 
 
-def seeded_sample(rows: DataFrame, size: int, key: Sequence[str], seed: int = SEED) -> DataFrame:
+def seeded_sample(
+    rows: DataFrame, size: int, key: Sequence[str], seed: int = SEED, n_rows: int | None = None
+) -> DataFrame:
     """Exactly min(size, N) of the N rows, drawn uniformly without replacement. `key` must be unique.
 
     Each row draws a ticket from a hash of its key, and the lowest tickets win. Tickets that are too high to
     win are dropped in the scan, so the final top-k sees about `size` rows in all and not `size` per task.
+    That takes N, which is counted unless it is passed as `n_rows`.
     """
-    n_rows = rows.count()
+    n_rows = rows.count() if n_rows is None else n_rows
     if n_rows <= size:
         return rows
     ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 1)

@@ -158,7 +158,8 @@ SERIES_COVERAGE = f"""
     due AS (
         SELECT state, date FROM state_register JOIN calendar
         ON date >= valid_from AND (valid_to IS NULL OR date <= valid_to)),
-    expected AS (SELECT state, count(date) AS expected_days FROM state_register LEFT JOIN due USING (state) GROUP BY state)
+    expected AS (
+        SELECT state, count(date) AS expected_days FROM state_register LEFT JOIN due USING (state) GROUP BY state)
     SELECT state, commodity, count(*) AS n_rows, min(date) AS first_date, max(date) AS last_date,
            count(*) - count(retail_price) AS missing_retail, count(*) - count(wholesale_price) AS missing_wholesale,
            expected_days,

@@ -48,7 +48,8 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def shape_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How skewed and heavy-tailed margins are, per commodity and overall."""
     margins = load_margins(spark, data_dir)
-    return _groups_and_total(summaries.shape_moments(margins, ["commodity"]), summaries.shape_moments(margins), "commodity")
+    per_commodity, overall = (summaries.shape_moments(margins, by) for by in (["commodity"], []))
+    return _groups_and_total(per_commodity, overall, "commodity")
 
 
 def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +62,9 @@ def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def midranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact rank of every margin within its commodity and within the whole panel."""
     margins = load_margins(spark, data_dir).select(*PANEL_KEY, "margin_pct")
-    overall = with_midranks(margins, [], "margin_pct").select(*margins.columns, F.col("midrank").alias("overall_midrank"))
-    return with_midranks(overall, ["commodity"], "margin_pct").select(*margins.columns, "tie_size", "midrank", "overall_midrank")
+    overall = with_midranks(margins, [], "margin_pct").withColumnRenamed("midrank", "overall_midrank")
+    both = with_midranks(overall.drop("tie_size", "group_size"), ["commodity"], "margin_pct")
+    return both.select(*margins.columns, "tie_size", "midrank", "overall_midrank")
 
 
 def cell_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ def cohort_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intervention_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each commodity's volatility while government orders were in force, against that at other times."""
-    return variance_tests.intervention_volatility(load_panel(spark, data_dir), tables.load(spark, data_dir, "interventions"))
+    orders = tables.load(spark, data_dir, "interventions")
+    return variance_tests.intervention_volatility(load_panel(spark, data_dir), orders)
 
 
 def dispersion_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,4 +52,5 @@ def detect_shock_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def detected_shock_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dispersion before, during and after each detected shock: do the states' prices come back together?"""
     monthly = materialize(_monthly(spark, data_dir))
-    return dispersion.event_study(monthly, dispersion.detect_shocks(monthly).select("commodity", "start_date", "end_date"))
+    shocks = dispersion.detect_shocks(monthly).select("commodity", "start_date", "end_date")
+    return dispersion.event_study(monthly, shocks)

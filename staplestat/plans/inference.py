@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staplestat.jobs.analysis import export_posthoc, read_posthoc, run_analysis, state_difference_tests
-from staplestat.operators import bootstrap, normality, power, rank_tests, variance_tests
+from staplestat.operators import bootstrap, normality, pairwise, power, rank_tests, variance_tests
 from staplestat.operators.ranking import with_false_discovery_control
 from staplestat.plans.inputs import by_state_and_by_commodity, load_margins
 from staplestat.sources import tables
@@ -45,7 +45,7 @@ def top_significant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairwise_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pairs of states differ, in every commodity."""
-    return rank_tests.pairwise_mann_whitney(load_margins(spark, data_dir))
+    return pairwise.pairwise_mann_whitney(load_margins(spark, data_dir))
 
 
 def posthoc_top_commodities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ def _current_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log as a typed table, with broken lines marked and the dataset lists counted."""
     counts = {f"n_{side}": F.array_size(side).cast("long") for side in ("inputs", "outputs")}
-    return run_log.parse_lines(tables.load(spark, data_dir, "lineage_log")).withColumns(counts).drop("inputs", "outputs")
+    parsed = run_log.parse_lines(tables.load(spark, data_dir, "lineage_log"))
+    return parsed.withColumns(counts).drop("inputs", "outputs")
 
 
 def latest_complete_runs(spark: SparkSession, data_dir: str) -> DataFrame:

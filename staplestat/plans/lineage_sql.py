@@ -18,7 +18,8 @@ _RUNS = f"""
     folded AS (
         SELECT * REPLACE (
             CASE WHEN others = inputs THEN inputs
-                 ELSE others || ['data/raw/*.zip (' || (len(inputs) - len(others)) || ' commodity files)'] END AS inputs)
+                 ELSE others || ['data/raw/*.zip (' || (len(inputs) - len(others)) || ' commodity files)']
+            END AS inputs)
         FROM (SELECT *, [name FOR name IN inputs IF NOT regexp_full_match(name, 'data/raw/[0-9]+- export[.]zip')]
                             AS others
               FROM runs))
@@ -96,7 +97,8 @@ JOB_LINEAGE_GRAPH = f"""
 
 LINEAGE_DOWNSTREAM = f"""
     WITH RECURSIVE {_RUNS},
-    edges AS (SELECT DISTINCT source, unnest(outputs) AS target FROM (SELECT unnest(inputs) AS source, outputs FROM runs)),
+    edges AS (
+        SELECT DISTINCT source, unnest(outputs) AS target FROM (SELECT unnest(inputs) AS source, outputs FROM runs)),
     reached(source, target, hops) USING KEY (source, target) AS (
         SELECT source, target, 1::BIGINT FROM edges
         UNION ALL
@@ -118,5 +120,6 @@ STALE_JOBS = f"""
         UNION ALL
         SELECT DISTINCT reader, stale.stale_depth + 1 FROM stale JOIN feeds ON stale.job_name = writer
         ANTI JOIN recurring.stale AS known ON known.job_name = reader)
-    SELECT job_name, line_no, stale_depth IS NOT NULL AS is_stale, stale_depth FROM runs LEFT JOIN stale USING (job_name)
+    SELECT job_name, line_no, stale_depth IS NOT NULL AS is_stale, stale_depth
+    FROM runs LEFT JOIN stale USING (job_name)
 """

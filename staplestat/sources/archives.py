@@ -76,7 +76,8 @@ def match_sources(registry: DataFrame, archives: DataFrame, strict: bool = False
         .join(archives.select("path", "size_bytes"), "path", "full")
         .select("path", "dataset_id", "commodity", status.alias("status"), "size_bytes")
     )
-    if strict and (lines := describe_archives(matches.where("status = 'missing'").withColumnRenamed("status", "reason"))):
+    missing = matches.where("status = 'missing'").withColumnRenamed("status", "reason")
+    if strict and (lines := describe_archives(missing)):
         raise FileNotFoundError("\n  ".join(["Registered archives have not landed:", *lines]))
     return matches
 
@@ -94,17 +95,18 @@ def registered_archives(registry: DataFrame, archives: DataFrame) -> DataFrame:
     return matched.select("dataset_id", F.sha2("content", 256).alias("sha256"), "content")
 
 
-def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def packed(table: pa.Table) -> bytes:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)) as stream:
-            stream.write_table(table)
-        return sink.getvalue().to_pybytes()
+def _compress(table: pa.Table) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as stream:
+        stream.write_table(table)
+    return sink.getvalue().to_pybytes()
+
 
+def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for index, content in enumerate(batch["content"]):
             try:
-                reason, blocks = None, [(len(table), packed(table)) for table in read_blocks(content.as_py())]
+                reason, blocks = None, [(len(table), _compress(table)) for table in read_blocks(content.as_py())]
             except UnreadableArchive as problem:
                 reason, blocks = str(problem), [(0, b"")]
             first_row = 1
@@ -155,7 +157,8 @@ class Delivery:
         """Every data record of every readable archive, valid or not, with its provenance."""
         blocks = tables.spread(self.blocks, "dataset_id", "first_row").where("row_count > 0")
         records = blocks.select("dataset_id", "sha256", "first_row", "block").mapInArrow(_to_records, _UNPACKED)
-        return records.withColumn("ingested_at", F.lit(self.load_time)).select(tables.column_names(tables.INGESTED_PRICES))
+        tagged = records.withColumn("ingested_at", F.lit(self.load_time))
+        return tagged.select(*tables.column_names(tables.INGESTED_PRICES))
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -170,7 +173,8 @@ class Delivery:
         """Every dataset of the registry as 'ok' with its `row_count`, or 'missing' or 'unreadable' with a reason."""
         landed = self.blocks.groupBy("dataset_id", "sha256", "reason").agg(F.sum("row_count").alias("row_count"))
         is_missing = F.isnull("sha256")
-        return registry.withColumnRenamed("zip_path", "path").join(landed, "dataset_id", "left").withColumns(
+        expected = registry.withColumnRenamed("zip_path", "path").join(landed, "dataset_id", "left")
+        return expected.withColumns(
             {
                 "status": F.when(is_missing, "missing").when(F.isnull("reason"), "ok").otherwise("unreadable"),
                 "reason": F.when(is_missing, "no archive at this path").otherwise(F.col("reason")),

@@ -42,10 +42,13 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     if files.is_parquet(location):
         return tables.read(spark, location, tables.LOG_LINES)
     # The serial is not contiguous, but it does rise along each block of a file.
-    order = {"file": F.col("_metadata.file_path"), "block": F.col("_metadata.file_block_start")}
-    order["serial"] = F.monotonically_increasing_id()
-    lines = spark.read.text(location).select(F.col("value").alias("line"), *[c.alias(n) for n, c in order.items()])
-    return with_row_number(lines, list(order), "line_no").select("line_no", "line")
+    lines = spark.read.text(location).select(
+        F.col("value").alias("line"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("serial"),
+    )
+    return with_row_number(lines, ["file_path", "file_block_start", "serial"], "line_no").select("line_no", "line")
 
 
 def _instant(text: Column) -> Column:

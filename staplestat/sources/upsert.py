@@ -6,6 +6,7 @@ makes every change here safe to run again. One writer at a time is assumed.
 """
 
 import json
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -53,6 +54,8 @@ class PartitionedTable:
         """Make `rows` the whole content of `partitions`. They may be derived from `current_rows`."""
         if not partitions:
             return
+        if not all(re.fullmatch(r"[\w+-]+", str(value)) for value in partitions):
+            raise ValueError(f"The values of {self.partition} must be plain enough to serve as folder names.")
         tables.overwrite(rows, self._staging)
         files.write_text(self.spark, self._journal, json.dumps(list(partitions)))
         self.recover()

@@ -23,7 +23,6 @@ def start_archive_ingest(
     once, so a dataset belongs to one batch and even the counts of datasets add up over batches.
     """
     spark, layout = landed.sparkSession, Layout(output)
-    increments = files.join(output, "raw_totals_by_batch")
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         def store(rows: DataFrame, table: str) -> None:
@@ -38,21 +37,17 @@ def start_archive_ingest(
                 lambda: store(unreadable, layout.bad_archives),
             )
         stored = tables.read(spark, files.join(layout.raw, f"batch={batch_id}"), tables.INGESTED_PRICES)
-        store(_totals(stored), increments)
+        store(_totals(stored), layout.raw_totals_by_batch)
         sums = [F.sum(name).alias(name) for name in ("n_rows", "n_missing", "n_datasets")]
-        totals = tables.read(spark, increments, TOTALS).groupBy("commodity", "market").agg(*sums)
-        tables.overwrite(totals, _totals_path(output))
+        totals = tables.read(spark, layout.raw_totals_by_batch, TOTALS).groupBy("commodity", "market").agg(*sums)
+        tables.overwrite(totals, layout.raw_totals)
 
     return [start(landed.writeStream.foreachBatch(ingest_batch), layout.raw, interval)]
 
 
 def raw_totals(spark: SparkSession, output: str) -> DataFrame:
     """Records, missing prices and datasets in the raw table, per commodity and market, as of the last batch."""
-    return tables.read_or_empty(spark, _totals_path(output), TOTALS)
-
-
-def _totals_path(output: str) -> str:
-    return files.join(output, "raw_totals")
+    return tables.read_or_empty(spark, Layout(output).raw_totals, TOTALS)
 
 
 def _totals(records: DataFrame) -> DataFrame:

@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staplestat.functions.prices import is_present, utc_day
+from staplestat.jobs.layout import Layout
 from staplestat.operators import lineage
 from staplestat.operators.contracts import usable_report_contract
 from staplestat.operators.feed import usable_reports
 from staplestat.operators.joins import lookup
 from staplestat.operators.outliers import PRICE_GROUP, fences, is_outside
 from staplestat.operators.panel import stack_markets
-from staplestat.sources import files, run_log, tables
+from staplestat.sources import run_log, tables
 from staplestat.sources.scratch import temporary_table
 from staplestat.sources.upsert import PartitionedTable
-from staplestat.streaming.runtime import start, start_appending
+from staplestat.streaming.runtime import DEFAULT_BUCKETS, bucket_of, start, start_appending, without_repeats
 
 FEED_QUALITY = (
     "received_day date, n_rows bigint, n_reports bigint, n_unusable bigint, n_missing bigint, n_late bigint, "
@@ -29,13 +30,10 @@ JOB_STATUS = (
     "last_complete_run_id string, n_complete_events bigint"
 )
 
-# Changing this number needs a new output folder, since it decides where each job is stored.
-_JOB_BUCKETS = 8
-
 
 def start_quality_monitor(feed: DataFrame, output: str, interval: str | None = None) -> list[StreamingQuery]:
     """Keep `feed_quality` current. It has one row per calendar day, so each batch replaces it whole."""
-    path, day, is_usable = files.join(output, "feed_quality"), utc_day("received_at"), F.col("is_valid")
+    path, day, is_usable = Layout(output).feed_quality, utc_day("received_at"), F.col("is_valid")
     delay = F.datediff(day, "date").cast("long")
     judged = usable_report_contract().with_verdict(feed).select(
         "report_id",
@@ -47,7 +45,7 @@ def start_quality_monitor(feed: DataFrame, output: str, interval: str | None = N
     # Every row counts as a delivery, and only the first with its id also as a report.
     deliveries = feed.select(day.alias("received_day"), F.lit(True).alias("is_delivery"))
     daily = (
-        judged.dropDuplicates(["report_id"])
+        without_repeats(judged, "report_id")
         .unionByName(deliveries, allowMissingColumns=True)
         .groupBy("received_day")
         .agg(
@@ -65,7 +63,7 @@ def start_quality_monitor(feed: DataFrame, output: str, interval: str | None = N
 
 def feed_quality(spark: SparkSession, output: str) -> DataFrame:
     """Per UTC day of arrival: rows, distinct reports, and how many were unusable, without a price, or late."""
-    return tables.read_or_empty(spark, files.join(output, "feed_quality"), FEED_QUALITY)
+    return tables.read_or_empty(spark, Layout(output).feed_quality, FEED_QUALITY)
 
 
 def start_outlier_alerts(
@@ -77,20 +75,22 @@ def start_outlier_alerts(
     """
     bounds = lookup(fences(stack_markets(history)).select(*PRICE_GROUP, "low_fence", "high_fence"))
     outside = usable_reports(feed).join(bounds, list(PRICE_GROUP)).where(is_outside("price_normalized"))
-    alerts = outside.select(*tables.column_names(OUTLIER_ALERTS)).dropDuplicates(["report_id"])
-    return [start_appending(alerts, files.join(output, "outlier_alerts"), interval)]
+    alerts = without_repeats(outside.select(*tables.column_names(OUTLIER_ALERTS)), "report_id")
+    return [start_appending(alerts, Layout(output).outlier_alerts, interval)]
 
 
 def outlier_alerts(spark: SparkSession, output: str) -> DataFrame:
     """One row per report whose price per unit lay outside its commodity's fences."""
-    return tables.read_or_empty(spark, files.join(output, "outlier_alerts"), OUTLIER_ALERTS)
+    return tables.read_or_empty(spark, Layout(output).outlier_alerts, OUTLIER_ALERTS)
 
 
 def _status_table(spark: SparkSession, output: str) -> PartitionedTable:
-    return PartitionedTable(spark, files.join(output, "job_status"), f"{JOB_STATUS}, bucket int", "bucket")
+    return PartitionedTable(spark, Layout(output).job_status, f"{JOB_STATUS}, bucket int", "bucket")
 
 
-def start_job_status(lines: DataFrame, output: str, interval: str | None = None) -> list[StreamingQuery]:
+def start_job_status(
+    lines: DataFrame, output: str, interval: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> list[StreamingQuery]:
     """Keep `job_status` current from a stream of numbered log lines. Broken lines are passed over."""
     table = _status_table(lines.sparkSession, output)
 
@@ -98,8 +98,7 @@ def start_job_status(lines: DataFrame, output: str, interval: str | None = None)
         with temporary_table(batch) as jobs:
             table.upsert(jobs, ["job_name"])
 
-    bucket = F.pmod(F.hash("job_name"), F.lit(_JOB_BUCKETS))
-    status = lineage.job_status(run_log.events(lines)).withColumn("bucket", bucket)
+    status = lineage.job_status(run_log.events(lines)).select("*", bucket_of(["job_name"], buckets))
     return [start(status.writeStream.outputMode("update").foreachBatch(merge), table.path, interval)]
 
 

@@ -9,21 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staplestat.functions.prices import WHOLESALE, margin, relative_change, year_month
+from staplestat.jobs.layout import Layout
 from staplestat.operators.contracts import usable_report_contract
 from staplestat.operators.feed import REPORT_COLUMNS, deciding_reports
 from staplestat.operators.panel import PRICE_COLUMNS, has_a_price
-from staplestat.sources import files, tables
+from staplestat.sources import tables
 from staplestat.sources.scratch import temporary_table
 from staplestat.sources.upsert import PartitionedTable
-from staplestat.streaming.runtime import start, start_appending
+from staplestat.streaming.runtime import DEFAULT_BUCKETS, bucket_of, start, start_appending
 
 LATEST_CHANGES = (
     "state string, commodity string, date date, wholesale_price double, previous_date date, "
     "previous_price double, pct_change double"
 )
-
-# Changing this number needs a new output folder, since it decides where each series is stored.
-_SERIES_BUCKETS = 8
+_WHOLESALE_HISTORY = "state string, commodity string, date date, wholesale_price double"
 
 _DAY, _SERIES = list(tables.PANEL_KEY), list(tables.SERIES_KEY)
 
@@ -35,52 +34,46 @@ def _first_prices(feed: DataFrame) -> DataFrame:
     return days.withColumns({"margin_pct": margin(), "year_month": year_month()})
 
 
-def _monthly_table(spark: SparkSession, output: str, name: str, schema: str) -> PartitionedTable:
-    return PartitionedTable(spark, files.join(output, name), f"{schema}, year_month string", "year_month")
-
-
-def _panel_table(spark: SparkSession, output: str) -> PartitionedTable:
-    return _monthly_table(spark, output, "live_panel", tables.WIDE_PRICES)
+def _monthly_table(spark: SparkSession, path: str, schema: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, f"{schema}, year_month string", "year_month")
 
 
 def start_margin_panel(feed: DataFrame, output: str, interval: str | None = None) -> list[StreamingQuery]:
-    """Keep `live_panel` current, and append unusable reports to `quarantine/streamed_reports`."""
-    panel = _panel_table(feed.sparkSession, output)
+    """Keep `live_panel` current, and append unusable reports to the quarantine."""
+    layout = Layout(output)
+    panel = _monthly_table(feed.sparkSession, layout.live_panel, tables.WIDE_PRICES)
 
     def merge(batch: DataFrame, _: int) -> None:
         with temporary_table(batch) as days:
             panel.upsert(days, _DAY, keep=has_a_price())
 
-    quarantine = files.join(output, "quarantine", "streamed_reports")
     return [
         start(_first_prices(feed).writeStream.outputMode("update").foreachBatch(merge), panel.path, interval),
-        start_appending(usable_report_contract().rejected(feed), quarantine, interval),
+        start_appending(usable_report_contract().rejected(feed), layout.unusable_streamed_reports, interval),
     ]
 
 
 def live_panel(spark: SparkSession, output: str) -> DataFrame:
     """The wide panel as of the last batch."""
-    return _panel_table(spark, output).read().drop("year_month")
-
-
-def _latest_table(spark: SparkSession, output: str) -> PartitionedTable:
-    return PartitionedTable(spark, files.join(output, "latest_changes"), f"{LATEST_CHANGES}, bucket int", "bucket")
+    return tables.read_or_empty(spark, Layout(output).live_panel, tables.WIDE_PRICES)
 
 
-def start_latest_change(feed: DataFrame, output: str, interval: str | None = None) -> list[StreamingQuery]:
+def start_latest_change(
+    feed: DataFrame, output: str, interval: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> list[StreamingQuery]:
     """Keep `latest_changes` current.
 
     The two latest days of a series follow from the two stored ones and the batch, unless an earlier report
     without a price withdraws one of them. Only then is the series' history read, which is kept for that case.
     """
-    spark = feed.sparkSession
-    latest = _latest_table(spark, output)
-    history = _monthly_table(spark, output, "wholesale_history", "state string, commodity string, date date, wholesale_price double")
+    spark, layout = feed.sparkSession, Layout(output)
+    latest = PartitionedTable(spark, layout.latest_changes, f"{LATEST_CHANGES}, bucket int", "bucket")
+    history = _monthly_table(spark, layout.wholesale_history, _WHOLESALE_HISTORY)
 
     def merge(batch: DataFrame, _: int) -> None:
         with temporary_table(batch) as days:
             history.upsert(days, _DAY, keep=F.isnotnull("wholesale_price"))
-            series = days.select(*_SERIES, F.pmod(F.hash(*_SERIES), F.lit(_SERIES_BUCKETS)).alias("bucket")).distinct()
+            series = days.select(*_SERIES, bucket_of(_SERIES, buckets)).distinct()
             stored = latest.current_rows(latest.partitions_of(series)).join(series, _SERIES, "left_semi")
             candidates = _candidate_days(stored, days, history.read())
             with temporary_table(series.join(_last_change(candidates), _SERIES, "left")) as changes:
@@ -92,7 +85,7 @@ def start_latest_change(feed: DataFrame, output: str, interval: str | None = Non
 
 def latest_changes(spark: SparkSession, output: str) -> DataFrame:
     """The latest wholesale price of each state and commodity, and its change from the one before."""
-    return _latest_table(spark, output).read().drop("bucket")
+    return tables.read_or_empty(spark, Layout(output).latest_changes, LATEST_CHANGES)
 
 
 def _candidate_days(stored: DataFrame, days: DataFrame, history: DataFrame) -> DataFrame:
@@ -115,4 +108,5 @@ def _last_change(priced_days: DataFrame) -> DataFrame:
             "age": F.row_number().over(newest_first),
         }
     )
-    return steps.where("age = 1").drop("age").withColumn("pct_change", relative_change("wholesale_price", "previous_price"))
+    newest = steps.where("age = 1").drop("age")
+    return newest.withColumn("pct_change", relative_change("wholesale_price", "previous_price"))

@@ -4,13 +4,19 @@ Reports can be years late and must still count, so no stream here has a watermar
 the table that a query writes, and every write can be replayed, so a restart neither loses nor doubles rows.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from staplestat.sources import archives, files, tables
 
+# It decides where each key is stored, so a table has to keep the number that it was started with.
+DEFAULT_BUCKETS = 8
+
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.schema(schema)
@@ -36,6 +42,25 @@ def open_landing(spark: SparkSession, location: str, files_per_batch: int | None
     return archives.relative_to(reader.format("binaryFile").load(location), location)
 
 
+def without_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each value of an integer `key`.
+
+    Spark's streaming deduplication shuffles every copy, so a row that is sent again and again would swamp one
+    task. Thinning out the copies within each Arrow batch first prevents that.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
+def bucket_of(key: Sequence[str], buckets: int) -> Column:
+    """The partition of a table that is keyed by names and has no date to be split by."""
+    return F.pmod(F.hash(*key), F.lit(buckets)).alias("bucket")
+
+
 def start(writer: DataStreamWriter, table_path: str, interval: str | None) -> StreamingQuery:
     """Start a query that looks for input at every `interval`, such as '1 minute'.
 

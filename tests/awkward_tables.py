@@ -53,21 +53,44 @@ def price_panel():
     rows += [("Alder", "One state", day, 12.0 + index, 10.0) for index, day in enumerate(days[:3])]
     rows += [(state, "One row each", days[0], 12.0 + index, 10.0) for index, state in enumerate(STATES[:3])]
     rows += [("Alder", "Unpriced", days[0], None, NAN), ("Retail only", "Onion", days[0], 25.0, None)]
-    rows += [("", "", days[1], 0.0, 4.0), ("", "Onion", days[1], 21.0, 21.0), ("Line\r\nbreak", "Onion", days[2], 23.0, 20.0)]
+    rows += [
+        ("", "", days[1], 0.0, 4.0),
+        ("", "Onion", days[1], 21.0, 21.0),
+        ("Line\r\nbreak", "Onion", days[2], 23.0, 20.0),
+    ]
     chance.shuffle(rows)
     return rows
 
 
 def raw_prices():
-    def row(day="01-03-2021", state="Alder", market="Retail", commodity="Onion", price="41.5", unit="kg", dataset=1, digest=DIGEST):
+    def row(
+        day="01-03-2021",
+        state="Alder",
+        market="Retail",
+        commodity="Onion",
+        price="41.5",
+        unit="kg",
+        dataset=1,
+        digest=DIGEST,
+    ):
         return (day, state, market, commodity, price, unit, None, dataset, digest, "2025-01-06T00:00:00+00:00")
 
     chance = random.Random(2)
     rows = [row(price=None), row(price="41.50", dataset=2), row(price=None), row(market="Wholesale", price="0")]
-    rows += [row("02-03-2021", price="NA"), row("02-03-2021"), row("02-03-2021", price="41.50"), row("02-03-2021", price="9")]
+    rows += [
+        row("02-03-2021", price="NA"),
+        row("02-03-2021"),
+        row("02-03-2021", price="41.50"),
+        row("02-03-2021", price="9"),
+    ]
     bad_days = ["31-02-2020", "29-02-1900", "00-01-2020", "01-13-2020", "01-01-0000", "1-01-2020", "2020-01-01"]
-    rows += [row(day) for day in [*bad_days, "01-01-2020\n", "٠١-٠١-٢٠٢٠", "", None, "29-02-2000", "10-10-1582", "01-01-0001"]]
-    rows += [row("03-03-2021", price=price) for price in ["", "-3.5", "1,250.00", ".5", "5.", "1e3", " 5", "5\n", "007"]]
+    rows += [
+        row(day)
+        for day in [*bad_days, "01-01-2020\n", "٠١-٠١-٢٠٢٠", "", None, "29-02-2000", "10-10-1582", "01-01-0001"]
+    ]
+    rows += [
+        row("03-03-2021", price=price) for price in ["", "-3.5", "1,250.00", ".5", "5.", "1e3", " 5", "5\n", "007"]
+    ]
     rows += [row(state=None, market="retail", unit=None), row(market=None, commodity=None), row(dataset=999)]
     rows += [row(digest=DIGEST.upper()), row(digest=DIGEST[1:]), row(commodity="No prices", price=None)]
     # The quartiles are 100 and 102, so 108 lies exactly on the upper fence.
@@ -137,7 +160,13 @@ def registry_and_archives():
         export(sound),
         export(quoting, "export/2021 prices.csv"),
         export(HEADER),
-        zipped({"prices.csv": sound + f"03-01-2021,Alder,Retail,Onion,NaN,kg,{'x' * 200_000}\n", "OLD.CSV": "", "a.txt": ""}),
+        zipped(
+            {
+                "prices.csv": sound + f"03-01-2021,Alder,Retail,Onion,NaN,kg,{'x' * 200_000}\n",
+                "OLD.CSV": "",
+                "a.txt": "",
+            }
+        ),
         b"",
         b"<html>Session expired</html>",
         export(sound)[:-30],
@@ -155,7 +184,10 @@ def registry_and_archives():
         (archive_path(index + 1), datetime(2025, 3, 15 + index % 2, tzinfo=UTC), content)
         for index, content in enumerate(contents)
     ]
-    landed += [("data/raw/1- export (1).zip", landed[0][1], contents[0]), ("data/raw/30- EXPORT.zip", landed[0][1], b"")]
+    landed += [
+        ("data/raw/1- export (1).zip", landed[0][1], contents[0]),
+        ("data/raw/30- EXPORT.zip", landed[0][1], b""),
+    ]
     registry = [(index + 1, f"Label {index}", archive_path(index + 1)) for index in range(len(contents))]
     return [*registry, (30, "Never landed", archive_path(30)), (31, "Shares a path", archive_path(1))], landed
 

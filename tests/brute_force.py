@@ -60,7 +60,9 @@ def f_tail(statistic, d1, d2):
         return 1.0
     a, b = d1 / 2, d2 / 2
     log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
-    return integrate_from(math.log(statistic * a / b), lambda t: np.exp(a * t - (a + b) * np.logaddexp(0, t) - log_beta))
+    return integrate_from(
+        math.log(statistic * a / b), lambda t: np.exp(a * t - (a + b) * np.logaddexp(0, t) - log_beta)
+    )
 
 
 @cache
@@ -88,7 +90,9 @@ def benjamini_hochberg(tests):
     ascending = np.sort([test["p_value"] for test in tests if test["p_value"] is not None])
     scaled = ascending * len(ascending) / np.arange(1, len(ascending) + 1)
     adjusted = [None if test["p_value"] is None else scaled[ascending >= test["p_value"]].min() for test in tests]
-    return [{**test, "p_value_bh": p, "significant_bh": p is not None and p <= 0.05} for test, p in zip(tests, adjusted)]
+    return [
+        {**test, "p_value_bh": p, "significant_bh": p is not None and p <= 0.05} for test, p in zip(tests, adjusted)
+    ]
 
 
 def _tie_term(values):
@@ -102,7 +106,9 @@ def kruskal_wallis(rows):
         ranks = rows.margin_pct.rank().groupby(rows.state)
         h = 12 / (n * (n + 1)) * (ranks.sum() ** 2 / ranks.count()).sum() - 3 * (n + 1)
         h /= 1 - _tie_term(rows.margin_pct) / (n**3 - n)
-        test.update(h_statistic=h, p_value=chi_squared_tail(h, k - 1), epsilon_squared=(h - k + 1) / (n - k) if n > k else None)
+        test.update(
+            h_statistic=h, p_value=chi_squared_tail(h, k - 1), epsilon_squared=(h - k + 1) / (n - k) if n > k else None
+        )
     return test
 
 
@@ -111,7 +117,9 @@ def tests_by_commodity(rows):
 
 
 def by_effect(tests):
-    return sorted(tests, key=lambda test: (test["epsilon_squared"] is None, -(test["epsilon_squared"] or 0), test["commodity"]))
+    return sorted(
+        tests, key=lambda test: (test["epsilon_squared"] is None, -(test["epsilon_squared"] or 0), test["commodity"])
+    )
 
 
 @cache
@@ -180,7 +188,9 @@ def dense_fit(rows, baseline_state=None):
         degrees=degrees,
         residuals=residuals,
         coefficients=dict(zip(terms, coefficients)),
-        determined={term: value for term, value, share in zip(terms, coefficients, projection.diagonal()) if share > 1 - 1e-9},
+        determined={
+            term: value for term, value, share in zip(terms, coefficients, projection.diagonal()) if share > 1 - 1e-9
+        },
         std_errors=dict(zip(terms, np.sqrt((inverse**2).sum(axis=1) * (residuals @ residuals) / max(degrees, 1)))),
         robust_errors=dict(zip(terms, np.sqrt(inverse**2 @ residuals**2))),
     )

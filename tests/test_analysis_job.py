@@ -44,7 +44,9 @@ def test_each_section_agrees_with_its_own_query(spark, awkward_dir, tmp_path):
     agrees([row for row in primary["results"] if row["mde_cohens_f"]], inference.min_detectable_effect)
     agrees(fit, model.fixed_effects_fit)
     agrees(fit["state_effects"], model.state_effects)
-    agrees({f"vif_{name}": value for name, value in fit["state_vif_summary"].items()}, model.state_vif, "state = 'Alder'")
+    agrees(
+        {f"vif_{name}": value for name, value in fit["state_vif_summary"].items()}, model.state_vif, "state = 'Alder'"
+    )
     agrees(secondary["volatility"], dynamics.cohort_volatility)
     agrees(secondary["monthly_dispersion"], dynamics.dispersion_over_time, "commodity = 'Onion'")
     agrees(robustness["bootstrap_median"], inference.bootstrap_median)
@@ -61,7 +63,10 @@ def test_each_section_agrees_with_its_own_query(spark, awkward_dir, tmp_path):
         "variance_ratio": secondary["volatility"]["variance_ratio"],
         "median_without_outliers": robustness["outlier_sensitivity"]["median_without_outliers"],
     }
-    assert_same_rows(stored_state_effects(spark, Layout(tmp_path).results), model.state_effects(spark, awkward_dir).drop("effect_rank"))
+    assert_same_rows(
+        stored_state_effects(spark, Layout(tmp_path).results),
+        model.state_effects(spark, awkward_dir).drop("effect_rank"),
+    )
 
 
 def test_an_empty_panel_has_undefined_headlines(spark, empty_dir):
@@ -96,9 +101,15 @@ def _archive(commodity, days=4):
 def locations(tmp_path):
     """A landing folder of made-up archives, its registry, and an output folder."""
     overlapping = export(HEADER + "\n01-01-2021,State 2,Retail,Onion,999,kg,")
-    landed = {archive_path(9): _archive("Onion"), archive_path(10): overlapping, archive_path(11): _archive("Oil, Packed")}
+    landed = {
+        archive_path(9): _archive("Onion"),
+        archive_path(10): overlapping,
+        archive_path(11): _archive("Oil, Packed"),
+    }
     registry = [(dataset_id, "label", archive_path(dataset_id)) for dataset_id in (11, 10, 9, 12)]
-    return land(tmp_path / "in", landed), write_file(tmp_path / "registry.parquet", registry, tables.SOURCE_REGISTRY), str(tmp_path / "out")
+    return land(tmp_path / "in", landed), write_file(
+        tmp_path / "registry.parquet", registry, tables.SOURCE_REGISTRY
+    ), str(tmp_path / "out")
 
 
 def test_stages_resume_after_a_stop_and_skip_what_is_unchanged(spark, locations):
@@ -113,8 +124,15 @@ def test_stages_resume_after_a_stop_and_skip_what_is_unchanged(spark, locations)
     for state in range(3):
         pairs = [_prices(state, day) for day in range(4)] * 2
         margins = [(retail - wholesale / 100) / (wholesale / 100) for retail, wholesale in pairs if retail]
-        figures = {"mean_margin": statistics.mean, "median_margin": statistics.median, "std_margin": statistics.stdev, "n": len}
-        expected.append({"state": f"State {state}", "state_rank": 3 - state, **{name: of(margins) for name, of in figures.items()}})
+        figures = {
+            "mean_margin": statistics.mean,
+            "median_margin": statistics.median,
+            "std_margin": statistics.stdev,
+            "n": len,
+        }
+        expected.append(
+            {"state": f"State {state}", "state_rank": 3 - state, **{name: of(margins) for name, of in figures.items()}}
+        )
     assert_same_rows(_document(output)["eda"]["state_summary"], expected)
 
     before = file_versions(output)
@@ -125,9 +143,17 @@ def test_stages_resume_after_a_stop_and_skip_what_is_unchanged(spark, locations)
     events = run_log.events(run_log.read_lines(spark, layout.run_log)).orderBy("line_no").collect()
     assert [event.job_name for event in events[::2]] == ["ingest", "transform", "warehouse", "warehouse", "analysis"]
     assert [event.event_type for event in events[3:7]] == ["COMPLETE", "START", "FAIL", "START"]
-    assert [tuple(field) for field in events[3].outputs[1].facets["schema"].fields] == spark.read.parquet(layout.wide).dtypes
-    graph = {(row.source, row.job_name, row.target) for row in run_lineage_graph(spark, layout.run_log, output).collect()}
-    assert {(landing, "ingest", layout.raw), (layout.raw, "transform", layout.wide), (layout.wide, "analysis", layout.results)} < graph
+    assert [
+        tuple(field) for field in events[3].outputs[1].facets["schema"].fields
+    ] == spark.read.parquet(layout.wide).dtypes
+    graph = {
+        (row.source, row.job_name, row.target) for row in run_lineage_graph(spark, layout.run_log, output).collect()
+    }
+    assert {
+        (landing, "ingest", layout.raw),
+        (layout.raw, "transform", layout.wide),
+        (layout.wide, "analysis", layout.results),
+    } < graph
 
     land(landing, {archive_path(12): _archive("Rice", days=3)})
     assert run_stages(spark, *locations, only="ingest") == ["ingest"]
@@ -144,5 +170,7 @@ def test_the_command_line_runs_the_jobs(spark, locations, awkward_dir, tmp_path,
     assert cli.main(["brief", *target]) == 0
     assert cli.main(["sql", *target, "--statement", "SELECT count(*) * 1000 FROM fact_price_view"]) == 0
     assert "24000" in capsys.readouterr().out
-    assert cli.main(["query", "--name", "quality_wide", "--data-dir", awkward_dir, "--save-to", str(tmp_path / "saved")]) == 0
+    assert cli.main(
+        ["query", "--name", "quality_wide", "--data-dir", awkward_dir, "--save-to", str(tmp_path / "saved")]
+    ) == 0
     assert spark.read.parquet(str(tmp_path / "saved")).count() == 1

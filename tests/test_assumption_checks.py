@@ -14,7 +14,9 @@ from tests.helpers import assert_same_rows, read_table, records
 
 
 def _shapiro(spark, samples):
-    rows = pd.DataFrame([(name, float(value)) for name, values in samples.items() for value in values], columns=["name", "x"])
+    rows = pd.DataFrame(
+        [(name, float(value)) for name, values in samples.items() for value in values], columns=["name", "x"]
+    )
     return {row.name: row for row in normality_by_group(spark.createDataFrame(rows), ["name"], "x").collect()}
 
 
@@ -24,7 +26,12 @@ def test_shapiro_wilk_reproduces_published_results(spark):
     mileages = """21.0 21.0 22.8 21.4 18.7 18.1 14.3 24.4 22.8 19.2 17.8 16.4 17.3 15.2 10.4 10.4
                   14.7 32.4 30.4 33.9 21.5 15.5 15.2 13.3 19.2 27.3 26.0 30.4 15.8 19.7 15.0 21.4""".split()
     tests = _shapiro(spark, {"men": weights, "cars": mileages, "three": [1, 2, 4], "five": range(5), "even": [1, 2, 3]})
-    published = {"men": (0.78881, 0.006704), "cars": (0.94756, 0.1229), "three": (0.96429, 0.6369), "five": (0.98676, 0.9672)}
+    published = {
+        "men": (0.78881, 0.006704),
+        "cars": (0.94756, 0.1229),
+        "three": (0.96429, 0.6369),
+        "five": (0.98676, 0.9672),
+    }
     for name, (statistic, p_value) in {**published, "even": (1, 1)}.items():
         assert tests[name].shapiro_stat == pytest.approx(statistic, abs=1e-5)
         assert tests[name].shapiro_p == pytest.approx(p_value, rel=5e-4)
@@ -43,7 +50,9 @@ def test_shapiro_wilk_holds_its_level_and_knows_its_range(spark):
 
 def test_every_cell_is_tested_on_all_its_margins(spark, data_dir):
     cells = brute_force.samples(brute_force.margins(data_dir), ["state", "commodity"])
-    actual = {row[:2]: (row.n, row.shapiro_stat is not None) for row in inference.normality_by_cell(spark, data_dir).collect()}
+    actual = {
+        row[:2]: (row.n, row.shapiro_stat is not None) for row in inference.normality_by_cell(spark, data_dir).collect()
+    }
     assert actual == {key: (len(values), len(values) >= 3 and np.ptp(values) > 0) for key, values in cells.items()}
 
 
@@ -54,7 +63,9 @@ def test_the_normality_sample_is_representative_and_repeatable(spark, data_dir):
     assert (test["n_margins"], test["shapiro_n"], len(sample)) == (len(margins), *[min(5000, len(margins))] * 2)
     assert records(normality_of_sample(load_margins(spark, data_dir).repartition(7))) == [test]
     if sample:
-        gaps = np.searchsorted(sample, margins, "right") / len(sample) - np.searchsorted(margins, margins, "right") / len(margins)
+        gaps = np.searchsorted(sample, margins, "right") / len(sample) - np.searchsorted(
+            margins, margins, "right"
+        ) / len(margins)
         assert np.abs(gaps).max() < 0.03
         assert test["shapiro_stat"] == _shapiro(spark, {"sample": sample})["sample"].shapiro_stat
     assert test["is_normal"] is (False if sample else None)
@@ -65,19 +76,25 @@ def test_levene_across_states_and_commodities(spark, data_dir):
     for group in ("state", "commodity"):
         test = brute_force.levene(brute_force.samples(rows, group).values())
         verdict = None if test["levene_p"] is None else test["levene_p"] > 0.05
-        expected.append({"group_col": group, "n": len(rows), "k_groups": rows[group].nunique(), **test, "equal_variance": verdict})
+        expected.append(
+            {"group_col": group, "n": len(rows), "k_groups": rows[group].nunique(), **test, "equal_variance": verdict}
+        )
     assert_same_rows(inference.levene_test(spark, data_dir), expected, 1e-7, 1e-100)
 
 
 def test_levene_is_undefined_for_one_group_or_constant_distances(spark):
-    rows = [("one group", "A", x) for x in (0.1, 0.2, 0.7)] + [("pairs", "AABB"[i], x) for i, x in enumerate((0.1, 0.7, 0.3, 1.9))]
+    rows = [("one group", "A", x) for x in (0.1, 0.2, 0.7)] + [
+        ("pairs", "AABB"[i], x) for i, x in enumerate((0.1, 0.7, 0.3, 1.9))
+    ]
     tests = levene_test(from_rows(spark, rows, "family string, state string, margin_pct double"), by=["family"])
     assert [(row.levene_stat, row.levene_p, row.equal_variance) for row in tests.collect()] == [(None, None, None)] * 2
 
 
 def test_cohort_volatility(spark, data_dir):
     changes = brute_force.price_changes(data_dir)
-    cohort, rest = (changes.change[mask].to_numpy() for mask in (changes.commodity == "Onion", changes.commodity != "Onion"))
+    cohort, rest = (
+        changes.change[mask].to_numpy() for mask in (changes.commodity == "Onion", changes.commodity != "Onion")
+    )
     variances = [side.var(ddof=1) if len(side) > 1 else None for side in (cohort, rest)]
     test = brute_force.levene([cohort, rest])
     expected = {
@@ -96,7 +113,9 @@ def test_intervention_volatility(spark, data_dir):
     orders, expected = read_table(data_dir, "interventions").to_pylist(), []
     for commodity, changes in brute_force.price_changes(data_dir).groupby("commodity"):
         periods = [order for order in orders if order["commodity"] == commodity and order["start_date"]]
-        in_force = np.array([any(p["start_date"] <= day <= (p["end_date"] or day) for p in periods) for day in changes.date])
+        in_force = np.array(
+            [any(p["start_date"] <= day <= (p["end_date"] or day) for p in periods) for day in changes.date]
+        )
         sides = {"inside": changes.change[in_force].to_numpy(), "outside": changes.change[~in_force].to_numpy()}
         if min(map(len, sides.values())) >= 2:
             expected.append(

@@ -32,7 +32,9 @@ def test_a_sound_table_passes_and_custom_rules_can_be_added(spark, awkward_dir):
 def test_one_error_lists_schema_problems_broken_rules_and_repeated_keys(spark):
     day = date(2021, 1, 1)
     rows = [("A", "p", day, "1", -1.0, 0), ("A", "p", day, "1", 1.0, 0), (None, "p", day, "1", 1.0, 0)]
-    table = from_rows(spark, rows, "state string, commodity string, date date, retail_price string, wholesale_price double, extra int")
+    table = from_rows(
+        spark, rows, "state string, commodity string, date date, retail_price string, wholesale_price double, extra int"
+    )
     with pytest.raises(ContractError) as error:
         contracts.wide_contract().enforce(table)
     assert [line.split(" time")[0].strip() for line in str(error.value).splitlines()[1:]] == [
@@ -60,9 +62,20 @@ def test_strict_parsing_fails_on_junk_but_keeps_missing_values(spark, row):
 
 
 def test_the_first_row_wins_even_without_a_price_but_the_pivot_takes_the_first_price(spark):
-    rows = [(2, 1, "Retail", 30.0), (1, 9, "Retail", 25.0), (1, 2, "Retail", None), (3, 1, "Wholesale", 2000.0), (3, 2, "Farm", 1.0)]
+    rows = [
+        (2, 1, "Retail", 30.0),
+        (1, 9, "Retail", 25.0),
+        (1, 2, "Retail", None),
+        (3, 1, "Wholesale", 2000.0),
+        (3, 2, "Farm", 1.0),
+    ]
     long = from_rows(spark, rows, "file int, line int, market string, price double").withColumns(
-        {"state": F.lit("A"), "commodity": F.lit("p"), "date": F.lit(date(2021, 1, 1)), "price_normalized": per_unit_price()}
+        {
+            "state": F.lit("A"),
+            "commodity": F.lit("p"),
+            "date": F.lit(date(2021, 1, 1)),
+            "price_normalized": per_unit_price(),
+        }
     )
     kept = keep_first(long, ["market"], ["file", "line"]).collect()
     assert {row.market: (row.price_normalized, row.n_dropped) for row in kept} == {
@@ -75,7 +88,9 @@ def test_the_first_row_wins_even_without_a_price_but_the_pivot_takes_the_first_p
 
 def test_only_prices_strictly_beyond_a_fence_are_flagged(spark):
     values = [91.75, 98.0, 99.0, 100.0, 100.0, 100.0, 101.0, 102.0, 103.0, 100_000.0, None, float("nan")]
-    prices = from_rows(spark, [("p", "Retail", value) for value in values], "commodity string, market string, price double")
+    prices = from_rows(
+        spark, [("p", "Retail", value) for value in values], "commodity string, market string, price double"
+    )
     assert fences(prices).first()[2:] == (10, 99.25, 101.75, 91.75, 109.25)
     assert [row.price for row in flag_outliers(prices).collect() if row.price_outlier is not False] == [100_000.0]
 
@@ -103,7 +118,9 @@ def test_transform_stores_both_tables_the_quarantine_and_the_report(spark, awkwa
     fates = run_sql(awkward_dir, cleaning_sql.ROW_RECONCILIATION).to_pandas().sum()
     assert report["dropped_rows"] == {"invalid": fates.invalid_rows, "duplicates": fates.duplicate_rows}
     assert spark.read.parquet(layout.invalid_raw_rows).where("size(reasons) > 0").count() == fates.invalid_rows
-    assert [report["long_table"]] == json.loads(json.dumps(records(run_sql(awkward_dir, cleaning_sql.QUALITY_LONG)), default=str))
+    assert [report["long_table"]] == json.loads(
+        json.dumps(records(run_sql(awkward_dir, cleaning_sql.QUALITY_LONG)), default=str)
+    )
     assert report["wide_table"]["total_rows"] == spark.read.parquet(layout.wide).count()
     assert_same_rows(report["per_commodity_market"], run_sql(awkward_dir, cleaning_sql.QUALITY_BY_GROUP))
 

@@ -57,15 +57,22 @@ def test_planted_shocks_are_found_and_nothing_else(spark, tmp_path):
     ]
     studies = dynamics.detected_shock_event_study(spark, folder).collect()
     assert len(studies) == 3 and all(row.cv_during > 2 * row.cv_before for row in studies)
-    assert "Converging" in [row.commodity for row in dynamics.dispersion_trend(spark, folder).where("is_converging").collect()]
+    assert "Converging" in [
+        row.commodity for row in dynamics.dispersion_trend(spark, folder).where("is_converging").collect()
+    ]
 
 
 def test_detected_shocks_cover_the_orders_that_the_detector_never_sees(spark, sample_dir):
-    shocks, commodities = dynamics.detect_shock_periods(spark, sample_dir).collect(), set(brute_force.panel(sample_dir).commodity)
+    shocks, commodities = dynamics.detect_shock_periods(spark, sample_dir).collect(), set(
+        brute_force.panel(sample_dir).commodity
+    )
     orders = read_table(sample_dir, "interventions").to_pandas().dropna(subset=["start_date", "end_date"])
     orders = orders[orders.commodity.isin(commodities) & (orders.start_date <= orders.end_date)]
     is_covered = [
-        any(s.commodity == order.commodity and s.start_date <= order.end_date and order.start_date <= s.end_date for s in shocks)
+        any(
+            s.commodity == order.commodity and s.start_date <= order.end_date and order.start_date <= s.end_date
+            for s in shocks
+        )
         for order in orders.itertuples()
     ]
     assert np.mean(is_covered) >= 0.9

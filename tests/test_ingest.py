@@ -22,7 +22,16 @@ from staplestat.operators.contracts import ContractError
 from staplestat.plans import ingest, streams
 from staplestat.sources import archives, files, tables, zip_csv
 from tests.awkward_tables import HEADER, archive_path, export, registry_and_archives
-from tests.helpers import assert_same_rows, file_versions, land, read_table, records, stopped_at, write_file, write_tables
+from tests.helpers import (
+    assert_same_rows,
+    file_versions,
+    land,
+    read_table,
+    records,
+    stopped_at,
+    write_file,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -59,12 +68,18 @@ def test_the_scan_agrees_with_another_csv_parser(spark, sample_dir):
         try:
             archive = zipfile.ZipFile(io.BytesIO(contents[source["zip_path"]]))
             (member,) = [name for name in archive.namelist() if name.endswith(".csv") and name != "metadata.csv"]
-            frame = pd.read_csv(archive.open(member), dtype=str, keep_default_na=False, na_values=zip_csv.MISSING_TOKENS)
+            frame = pd.read_csv(
+                archive.open(member), dtype=str, keep_default_na=False, na_values=zip_csv.MISSING_TOKENS
+            )
         except (KeyError, ValueError, zipfile.BadZipFile):
             continue
         if set(frame) == set(tables.CSV_COLUMNS):
             digest = hashlib.sha256(contents[source["zip_path"]]).hexdigest()
-            tags = {"source_dataset_id": source["dataset_id"], "source_file_sha256": digest, "source_row": frame.index + 1}
+            tags = {
+                "source_dataset_id": source["dataset_id"],
+                "source_file_sha256": digest,
+                "source_row": frame.index + 1,
+            }
             expected += frame.astype(object).where(frame.notna(), None).assign(**tags).to_dict("records")
     assert_same_rows(ingest.scan_zip_csv(spark, sample_dir).drop("ingested_at"), expected)
 
@@ -77,10 +92,16 @@ def test_the_scan_agrees_with_another_csv_parser(spark, sample_dir):
         and re.fullmatch(r"\d+(\.\d+)?", row["price"] or "0")
     )
     manifest = ingest.job_ingest(spark, sample_dir).collect()
-    assert Counter({row.dataset_id: row.row_count for row in manifest}) == Counter(row["source_dataset_id"] for row in expected)
-    assert Counter({row.dataset_id: row.row_count - row.rejected_rows for row in manifest}) == Counter(accepted.source_dataset_id)
+    assert Counter(
+        {row.dataset_id: row.row_count for row in manifest}
+    ) == Counter(row["source_dataset_id"] for row in expected)
+    assert Counter(
+        {row.dataset_id: row.row_count - row.rejected_rows for row in manifest}
+    ) == Counter(accepted.source_dataset_id)
     totals = accepted.groupby(["commodity", "market"], as_index=False).agg(
-        n_rows=("price", "size"), n_missing=("price", lambda price: price.isna().sum()), n_datasets=("source_dataset_id", "nunique")
+        n_rows=("price", "size"), n_missing=(
+            "price", lambda price: price.isna().sum()
+        ), n_datasets=("source_dataset_id", "nunique")
     )
     assert_same_rows(streams.stream_archive_ingest(spark, sample_dir), totals.to_dict("records"))
 
@@ -89,14 +110,20 @@ _FIELDS = st.text('a é,"\r\n\\\ufeff\0', max_size=12)
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(_FIELDS, min_size=7, max_size=7)), st.sampled_from(["\n", "\r\n", "\n\n"]), st.integers(1, 200))
+@given(
+    st.lists(st.lists(_FIELDS, min_size=7, max_size=7)), st.sampled_from(["\n", "\r\n", "\n\n"]), st.integers(1, 200)
+)
 def test_any_text_survives_wherever_the_blocks_are_cut(rows, line_end, block_bytes):
     def written(field):
         needs_quotes = field.startswith('"') or set(field) & set(",\r\n")
         return '"' + field.replace('"', '""') + '"' if needs_quotes else field
 
     text = line_end.join([HEADER, *[",".join(map(written, row)) for row in rows]])
-    read = [list(record.values()) for block in zip_csv.read_blocks(export(text), block_bytes) for record in block.to_pylist()]
+    read = [
+        list(record.values())
+        for block in zip_csv.read_blocks(export(text), block_bytes)
+        for record in block.to_pylist()
+    ]
     assert read == [[field or None for field in row] for row in rows]
 
 
@@ -115,8 +142,18 @@ def test_a_large_archive_is_shared_between_tasks_but_still_all_or_nothing(spark,
 
 def test_every_unusable_archive_has_a_reason(spark, awkward_dir):
     problems = {row.dataset_id: row for row in ingest.archive_problems(spark, awkward_dir).collect()}
-    assert {key: row.status for key, row in problems.items()} == {**dict.fromkeys(range(5, 17), "unreadable"), 30: "missing"}
-    for dataset_id, words in {5: "not a zip", 8: "CRC", 9: "0 data CSV", 10: "2 data CSV", 11: "UTF-8", 14: "header"}.items():
+    assert {key: row.status for key, row in problems.items()} == {
+        **dict.fromkeys(range(5, 17), "unreadable"),
+        30: "missing",
+    }
+    for dataset_id, words in {
+        5: "not a zip",
+        8: "CRC",
+        9: "0 data CSV",
+        10: "2 data CSV",
+        11: "UTF-8",
+        14: "header",
+    }.items():
         assert words in problems[dataset_id].reason
 
 
@@ -129,7 +166,9 @@ def test_ingest_reads_a_folder_like_a_table_and_accounts_for_everything(spark, l
     listed = {row.dataset_id: row for row in manifest.collect()}
     assert [listed[key][4:] for key in (1, 2, 3, 12, 30)] == [(2, 0), (5, 2), (0, 0), (0, 0), (0, 0)]
     assert (listed[3].status, listed[5].sha256, listed[30].sha256) == ("ok", hashlib.sha256(b"").hexdigest(), None)
-    assert [row.ingested_at for row in spark.read.parquet(layout.raw).collect()] == ["2025-03-01T00:00:00.000000+00:00"] * 10
+    assert [
+        row.ingested_at for row in spark.read.parquet(layout.raw).collect()
+    ] == ["2025-03-01T00:00:00.000000+00:00"] * 10
     rejected = spark.read.parquet(layout.rejected_records).collect()
     assert {row.source_row: [reason.column_name for reason in row.reasons] for row in rejected} == {
         2: ["state"],
@@ -170,7 +209,14 @@ def test_incremental_ingest_loads_only_what_changed(spark, landing, tmp_path):
     run_incremental_ingest(spark, *landing, output)
     _change_archives(landing[0])
     loaded = run_incremental_ingest(spark, *landing, output).collect()
-    assert {row.dataset_id: row[2:] for row in loaded} == {1: (1, 2), 2: (2, 1), 3: (1, 0), 5: (2, 1), 30: (2, 1), 31: (1, 2)}
+    assert {row.dataset_id: row[2:] for row in loaded} == {
+        1: (1, 2),
+        2: (2, 1),
+        3: (1, 0),
+        5: (2, 1),
+        30: (2, 1),
+        31: (1, 2),
+    }
 
     before = file_versions(output)
     assert sorted(run_incremental_ingest(spark, *landing, output).collect()) == sorted(loaded)

@@ -51,7 +51,9 @@ def _with_nulls(rows):
 def test_exact_quantiles(spark, skewed, either_plan):
     wanted = {"least": 0, "low": 0.013, "median": 0.5, "high": 0.95, "greatest": 1}
     groups = skewed.groupby("name", dropna=False).x
-    expected = pd.DataFrame({"n": groups.count(), "rows": groups.size(), **{name: groups.quantile(q) for name, q in wanted.items()}})
+    expected = pd.DataFrame(
+        {"n": groups.count(), "rows": groups.size(), **{name: groups.quantile(q) for name, q in wanted.items()}}
+    )
     actual = exact_quantiles(_frame(spark, skewed), ["name"], "x", wanted, [F.count("*").alias("rows")])
     assert_same_rows(actual, _with_nulls(expected.reset_index()), rel=1e-13)
 
@@ -69,7 +71,9 @@ def test_no_slice_holds_many_different_values(spark, skewed):
     with settings(spark, {MAX_GROUP_ROWS: 10_000}):
         sliced = slice_large_groups(_frame(spark, rows), ["name"], "x")
     assert sliced.where(F.isnotnull(SLICE) != F.col("name").eqNullSafe("hot")).isEmpty()
-    largest = sliced.groupBy(SLICE).agg(F.count("*").alias("n"), F.count_distinct("x").alias("values")).where("values > 1")
+    largest = sliced.groupBy(SLICE).agg(
+        F.count("*").alias("n"), F.count_distinct("x").alias("values")
+    ).where("values > 1")
     assert largest.agg(F.max("n")).first()[0] < len(rows) / 8
 
 
@@ -80,8 +84,13 @@ def test_false_discovery_control_with_ties_and_missing_tests(spark, either_plan)
         "small": [0.01, 0.04, 0.04, None],
         "untested": [None],
     }
-    tests = {name: [{"family": name, "id": i, "p_value": p} for i, p in enumerate(values)] for name, values in families.items()}
-    table = from_rows(spark, [test.values() for family in tests.values() for test in family], "family string, id int, p_value double")
+    tests = {
+        name: [{"family": name, "id": i, "p_value": p} for i, p in enumerate(values)]
+        for name, values in families.items()
+    }
+    table = from_rows(
+        spark, [test.values() for family in tests.values() for test in family], "family string, id int, p_value double"
+    )
     expected = [test for family in tests.values() for test in brute_force.benjamini_hochberg(family)]
     assert_same_rows(with_false_discovery_control(table, ["family"]), expected)
 
@@ -100,7 +109,10 @@ def _is_close_in_rank(estimate, values, q):
 
 def test_approximate_margin_quantiles(spark, data_dir):
     rows = brute_force.margins(data_dir)
-    groups = {("all", ""): rows.margin_pct, **{("state", name): x for name, x in brute_force.samples(rows, "state").items()}}
+    groups = {
+        ("all", ""): rows.margin_pct,
+        **{("state", name): x for name, x in brute_force.samples(rows, "state").items()},
+    }
     actual = {row[:2]: row for row in description.approx_margin_quantiles(spark, data_dir).collect()}
     assert {key: row.n for key, row in actual.items()} == {key: len(values) for key, values in groups.items()}
     for (key, row), percent in product(actual.items(), (25, 50, 75, 95)):

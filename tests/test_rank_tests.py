@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staplestat.functions import f_distribution
 from staplestat.jobs.analysis import export_posthoc, read_posthoc
-from staplestat.operators import power, rank_tests
+from staplestat.operators import pairwise, power, rank_tests
 from staplestat.plans import inference
 from staplestat.sources.tables import from_rows
 from tests import brute_force
@@ -43,9 +43,14 @@ def test_posthoc_covers_the_top_commodities(spark, data_dir):
     tests = brute_force.by_effect(brute_force.tests_by_commodity(rows))
     top = [test["commodity"] for test in tests if test["significant_bh"]][:3]
     labels = {
-        name: {"top_rank": rank, "slug": name.lower().translate(str.maketrans(" /", "_-"))} for rank, name in enumerate(top, 1)
+        name: {
+            "top_rank": rank,
+            "slug": name.lower().translate(str.maketrans(" /", "_-")),
+        } for rank, name in enumerate(top, 1)
     }
-    expected = [{**test, **labels[test["commodity"]]} for test in brute_force.pairwise_tests(rows[rows.commodity.isin(top)])]
+    expected = [
+        {**test, **labels[test["commodity"]]} for test in brute_force.pairwise_tests(rows[rows.commodity.isin(top)])
+    ]
     assert_same_rows(inference.posthoc_top_commodities(spark, data_dir), expected)
 
 
@@ -86,9 +91,11 @@ def test_hotspots(spark, data_dir):
 
 
 def test_rank_tests_take_any_columns_and_ignore_increasing_transforms(spark, either_plan):
-    scores = spark.range(90).select((F.col("id") % 3).alias("arm"), (F.col("id") % 7 + F.col("id") % 3 * 1.0).alias("score"))
+    scores = spark.range(90).select(
+        (F.col("id") % 3).alias("arm"), (F.col("id") % 7 + F.col("id") % 3 * 1.0).alias("score")
+    )
     stretched = scores.withColumn("score", F.exp("score")).repartition(5)
-    for test in (rank_tests.kruskal_wallis, rank_tests.pairwise_mann_whitney):
+    for test in (rank_tests.kruskal_wallis, pairwise.pairwise_mann_whitney):
         plain, transformed = (test(rows, [], "arm", "score").drop("median_diff") for rows in (scores, stretched))
         assert_same_rows(plain, transformed)
         assert not plain.isEmpty()
@@ -101,7 +108,9 @@ def test_achieved_power(spark, data_dir):
             effect = max(test["epsilon_squared"], 1e-6)
             f = math.sqrt(effect / (1 - effect))
             design = {name: test[name] for name in ("commodity", "n", "k_states", "epsilon_squared")}
-            expected.append({**design, "cohens_f": f, "achieved_power": brute_force.anova_power(test["n"], test["k_states"], f)})
+            expected.append(
+                {**design, "cohens_f": f, "achieved_power": brute_force.anova_power(test["n"], test["k_states"], f)}
+            )
     assert_same_rows(inference.achieved_power(spark, data_dir), expected, 1e-7)
 
 
@@ -115,7 +124,15 @@ def test_the_smallest_detectable_effect_has_the_target_power(spark, data_dir):
 
 
 def test_power_at_known_points_and_where_it_is_undefined(spark):
-    rows = [(159, 3, 1 / 17), (30, 3, 0.001), (10_000, 3, 0.5), (10**12, 35, 0.3), (50, 3, -0.2), (9, 3, 1.0), (9, 1, None)]
+    rows = [
+        (159, 3, 1 / 17),
+        (30, 3, 0.001),
+        (10_000, 3, 0.5),
+        (10**12, 35, 0.3),
+        (50, 3, -0.2),
+        (9, 3, 1.0),
+        (9, 1, None),
+    ]
     tests = from_rows(spark, rows, "n bigint, k_states bigint, epsilon_squared double")
     result = power.with_min_detectable_effect(power.with_achieved_power(tests)).collect()
     assert [row.achieved_power for row in result] == pytest.approx([0.8049, 0.052024, 1, 1, 0.05, None, None], abs=5e-5)
@@ -126,7 +143,9 @@ def test_power_at_known_points_and_where_it_is_undefined(spark):
 
 @pytest.mark.parametrize(("n", "k"), [(3, 2), (38, 37), (12, 4), (60_000, 35)])
 def test_critical_values_and_power_match_numerical_integration(n, k):
-    assert f_distribution.f_critical(k - 1, n - k, 0.05) == pytest.approx(brute_force.f_critical(k - 1, n - k), rel=1e-8)
+    assert f_distribution.f_critical(k - 1, n - k, 0.05) == pytest.approx(
+        brute_force.f_critical(k - 1, n - k), rel=1e-8
+    )
     f = math.sqrt(f_distribution.required_noncentrality(k - 1, n - k, 0.05, 0.8) / n)
     assert brute_force.anova_power(n, k, f) == pytest.approx(0.8, abs=1e-8)
 

@@ -27,7 +27,9 @@ def _block(states, commodities, months, days=4, seed=0):
 
 
 DESIGNS = {
-    "separate islands": _block("AB", "pq", [1, 2]) + _block("CD", "rs", [3, 4], seed=1) + _block("E", "t", [1, 2], seed=2),
+    "separate islands": _block("AB", "pq", [1, 2]) + _block(
+        "CD", "rs", [3, 4], seed=1
+    ) + _block("E", "t", [1, 2], seed=2),
     "baseline cut off": _block("A", "p", [1]) + _block("BCD", "qr", [1, 2, 3]),
     "one commodity": _block("ABC", "p", [1, 2]),
     "tiny commodity": _block("ABC", "p", [1, 2], days=28) + [("A", "q", date(2021, 1, 1), 12.0, 10.0)],
@@ -87,7 +89,9 @@ def test_all_coefficients_are_those_of_the_pseudo_inverse(spark, case):
 
 def test_state_effects_and_their_charts(spark, case):
     folder, _, dense = case
-    ascending = sorted((row for row in _coefficients(dense) if row["factor"] == "state"), key=lambda row: row["coefficient"])
+    ascending = sorted(
+        (row for row in _coefficients(dense) if row["factor"] == "state"), key=lambda row: row["coefficient"]
+    )
     named = [{"state": row["level"], "coef_vs_reference": row["coefficient"]} for row in ascending]
     expected = [
         {**effect, **{name: row[name] for name in ("ci_low", "ci_high", "p_value")}, "effect_rank": len(named) - index}
@@ -100,7 +104,9 @@ def test_state_effects_and_their_charts(spark, case):
         {**effect, "err_low": reach, "err_high": reach, "is_positive": effect["coef_vs_reference"] >= 0}
         for effect, reach in zip(named, reaches)
     ]
-    assert_same_rows(model.ranked_effects(spark, folder), [{**bar, "position": n} for n, bar in enumerate(bars, 1)], 1e-7)
+    assert_same_rows(
+        model.ranked_effects(spark, folder), [{**bar, "position": n} for n, bar in enumerate(bars, 1)], 1e-7
+    )
     sides = {"low": bars[:5], "high": bars[-5:]}
     extremes = [{**bar, "side": side, "position": n} for side, part in sides.items() for n, bar in enumerate(part, 1)]
     assert_same_rows(model.job_brief_extremes(spark, folder), extremes, 1e-7)
@@ -116,7 +122,9 @@ def test_variance_inflation_equals_one_regression_per_indicator(spark, case):
             factors[level] = len(rows) * dense.design[:, index].var() / unexplained if unexplained > 1e-9 else None
     defined = [value for value in factors.values() if value is not None]
     summary = {f"vif_{name}": getattr(np, name)(defined) if defined else None for name in ("min", "max", "mean")}
-    assert_same_rows(model.state_vif(spark, folder), [{"state": state, "vif": vif, **summary} for state, vif in factors.items()])
+    assert_same_rows(
+        model.state_vif(spark, folder), [{"state": state, "vif": vif, **summary} for state, vif in factors.items()]
+    )
 
 
 def test_factor_f_tests_equal_refitting_without_the_factor(spark, case):
@@ -142,7 +150,9 @@ def test_factor_f_tests_equal_refitting_without_the_factor(spark, case):
 def test_fitted_values(spark, case):
     folder, rows, dense = case
     is_unusual = np.abs(dense.residuals) > 3 * np.sqrt(dense.residuals @ dense.residuals / dense.degrees)
-    expected = rows[["state", "commodity", "date", "margin_pct"]].assign(fitted=rows.margin_pct - dense.residuals, is_unusual=is_unusual)
+    expected = rows[["state", "commodity", "date", "margin_pct"]].assign(
+        fitted=rows.margin_pct - dense.residuals, is_unusual=is_unusual
+    )
     assert_same_rows(model.margin_residuals(spark, folder), expected.to_dict("records"), absolute=1e-10)
 
 
@@ -191,7 +201,9 @@ def test_a_saturated_fit_has_coefficients_but_no_inference(spark, tmp_path):
     day = date(2021, 1, 1)
     folder = write_tables(tmp_path, price_panel=[("A", "p", day, 11.0, 10.0), ("B", "p", day, 14.0, 10.0)])
     undefined = dict.fromkeys(["ci_low", "ci_high", "p_value"])
-    assert_same_rows(model.state_effects(spark, folder), [{"state": "B", "coef_vs_reference": 0.3, **undefined, "effect_rank": 1}])
+    assert_same_rows(
+        model.state_effects(spark, folder), [{"state": "B", "coef_vs_reference": 0.3, **undefined, "effect_rank": 1}]
+    )
     assert [row.is_unusual for row in model.margin_residuals(spark, folder).collect()] == [False, False]
     assert [row.p_value for row in model.factor_f_tests(spark, folder).collect()] == [None] * 3
     assert model.ranked_effects(spark, folder).first().err_low is None
@@ -224,14 +236,18 @@ def test_a_panel_without_margins_gives_empty_results(spark, empty_dir):
 
 def test_a_balanced_design_has_the_textbook_inflation(spark):
     number = F.col("id")
-    plots = spark.range(60).select((number % 3).alias("seed"), (number % 4).alias("field"), (number % 3 * 2.0 + F.sin(number)).alias("crop"))
+    plots = spark.range(60).select(
+        (number % 3).alias("seed"), (number % 4).alias("field"), (number % 3 * 2.0 + F.sin(number)).alias("crop")
+    )
     fit = regression.fit_fixed_effects(plots, ["seed"], absorbed="field", value="crop")
     assert [row.vif for row in diagnostics.variance_inflation(fit, "seed").collect()] == pytest.approx([4 / 3] * 2)
     assert [row.seed for row in effects.factor_effects(fit, "seed").collect()] == ["2", "1"]
 
 
 def test_too_many_dense_levels_are_refused_with_advice(spark):
-    rows = spark.range(regression.MAX_DENSE_LEVELS + 1).select("id", F.lit("p").alias("commodity"), F.lit(0.1).alias("margin_pct"))
+    rows = spark.range(regression.MAX_DENSE_LEVELS + 1).select(
+        "id", F.lit("p").alias("commodity"), F.lit(0.1).alias("margin_pct")
+    )
     with pytest.raises(ValueError, match="absorbed"):
         regression.fit_fixed_effects(rows, ["id"])
 

@@ -62,7 +62,10 @@ def test_earlier_reports_without_a_price_withdraw_the_latest_days(spark, tmp_pat
         ]
         write_file(f"{folder}/{received_day}.parquet", reports, tables.PRICE_FEED)
         await_all(prices.start_latest_change(open_table(spark, folder, tables.PRICE_FEED), output))
-        return [(row.wholesale_price, row.previous_price, row.pct_change) for row in prices.latest_changes(spark, output).collect()]
+        return [
+            (row.wholesale_price, row.previous_price, row.pct_change)
+            for row in prices.latest_changes(spark, output).collect()
+        ]
 
     assert deliver(9, {1: 100.0, 2: 200.0, 3: 400.0, 4: 500.0}) == [(5, 4, 0.25)]
     with stopped_at(tables, "read", "latest_changes/_pending"):
@@ -73,7 +76,9 @@ def test_earlier_reports_without_a_price_withdraw_the_latest_days(spark, tmp_pat
 
 
 def test_job_status_follows_a_log_that_arrives_out_of_order(spark, tmp_path):
-    output, folder, lines = str(tmp_path / "out"), tables.location(tmp_path, "lineage_log"), awkward_tables.lineage_log()
+    output, folder, lines = str(tmp_path / "out"), tables.location(
+        tmp_path, "lineage_log"
+    ), awkward_tables.lineage_log()
     for part in range(3):
         write_file(f"{folder}/{part}.parquet", lines[part::3], tables.LOG_LINES)
         await_all(monitors.start_job_status(open_table(spark, folder, tables.LOG_LINES), output))
@@ -87,7 +92,9 @@ def test_streamed_archives_give_the_raw_table_of_a_full_ingest(spark, awkward_di
 
     def ingest(archives):
         folder = land(tmp_path / "landing zone", {path: content for path, _, content in archives})
-        await_all(archive_ingest.start_archive_ingest(open_landing(spark, folder), load_registry(spark, awkward_dir), output))
+        await_all(
+            archive_ingest.start_archive_ingest(open_landing(spark, folder), load_registry(spark, awkward_dir), output)
+        )
 
     ingest(landed[0::2])
     with stopped_at(tables, "overwrite", stop_at):
@@ -96,6 +103,8 @@ def test_streamed_archives_give_the_raw_table_of_a_full_ingest(spark, awkward_di
 
     run_ingest(spark, *[tables.location(awkward_dir, name) for name in ("landed_archives", "source_registry")], full)
     for table in ("raw", "rejected_records"):
-        assert_same_rows(*[spark.read.parquet(getattr(Layout(root), table)).drop("ingested_at", "batch") for root in (output, full)])
+        assert_same_rows(
+            *[spark.read.parquet(getattr(Layout(root), table)).drop("ingested_at", "batch") for root in (output, full)]
+        )
     assert spark.read.parquet(Layout(output).bad_archives).where("dataset_id != 5").count() == 11
     assert_same_rows(archive_ingest.raw_totals(spark, output), streams.stream_archive_ingest(spark, awkward_dir))

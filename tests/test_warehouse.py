@@ -43,8 +43,9 @@ def test_a_published_warehouse_is_visible_to_other_sessions(spark, warehouse, aw
 
 
 def test_one_filter_selects_what_the_batch_of_selections_does(warehouse, awkward_dir):
+    exported = f"SELECT * EXCLUDE (selection_id) FROM ({warehouse_sql.JOB_SELECTION_EXPORT})"
     for selection_id, *selection in awkward_tables.selections():
-        expected = f"SELECT * EXCLUDE (selection_id) FROM ({warehouse_sql.JOB_SELECTION_EXPORT}) WHERE selection_id = {selection_id}"
+        expected = f"{exported} WHERE selection_id = {selection_id}"
         assert_same_rows(dashboard.filter_facts(warehouse.open().view(), *selection), run_sql(awkward_dir, expected))
 
 
@@ -73,7 +74,9 @@ def test_batch_boundaries_and_repeats_do_not_change_a_merge(spark, warehouse, aw
     members_before = {name: set(warehouse.table(name).collect()) for name in DIMENSIONS}
     feed = awkward_tables.price_feed()
     for part in (2, 0, 1, 2):
-        merged = run_merge(spark, write_file(tmp_path / f"{part}.parquet", feed[part::3], tables.PRICE_FEED), warehouse.output)
+        merged = run_merge(
+            spark, write_file(tmp_path / f"{part}.parquet", feed[part::3], tables.PRICE_FEED), warehouse.output
+        )
     assert_same_rows(merged, run_sql(awkward_dir, warehouse_sql.STAR_UPSERT))
 
     for name, before in members_before.items():
@@ -89,19 +92,25 @@ def test_batch_boundaries_and_repeats_do_not_change_a_merge(spark, warehouse, aw
 
 def test_a_merge_rewrites_only_its_months_and_can_empty_one(spark, tmp_path):
     january, february = date(2021, 1, 1), date(2021, 2, 1)
-    panel = write_file(tmp_path / "panel.parquet", [("A", "p", january, 5.0, 4.0), ("A", "p", february, 5.0, None)], tables.PRICE_PANEL)
+    panel = write_file(
+        tmp_path / "panel.parquet", [("A", "p", january, 5.0, 4.0), ("A", "p", february, 5.0, None)], tables.PRICE_PANEL
+    )
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     run_warehouse(spark, panel, warehouse.output)
     untouched = file_versions(Path(warehouse.facts.path, "year_month=2021-01"))
 
     def merge_retail(report_id, price):
         report = (report_id, datetime(2021, 3, report_id, tzinfo=UTC), february, "A", "Retail", "p", price, "kg")
-        return run_merge(spark, write_file(tmp_path / f"{report_id}.parquet", [report], tables.PRICE_FEED), warehouse.output)
+        return run_merge(
+            spark, write_file(tmp_path / f"{report_id}.parquet", [report], tables.PRICE_FEED), warehouse.output
+        )
 
     merge_retail(2, None)
     merge_retail(1, 6.0)
     assert [row.date for row in warehouse.table("fact_price").collect()] == [january]
-    assert sorted((row.retail_price, row.origin) for row in merge_retail(3, 7.0).collect()) == [(5.0, "kept"), (7.0, "updated")]
+    assert sorted(
+        (row.retail_price, row.origin) for row in merge_retail(3, 7.0).collect()
+    ) == [(5.0, "kept"), (7.0, "updated")]
     assert untouched and file_versions(Path(warehouse.facts.path, "year_month=2021-01")) == untouched
 
 
