@@ -18,12 +18,14 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine, jobs are short and the fixed cost of each stage dominates. These cut it by about half.
+# On one machine, jobs are short and the fixed cost of each stage dominates. These settings lower it.
 LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "4m",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 # Settings that apply unless the cluster's configuration has its own value.
