@@ -79,6 +79,22 @@ def cross_products(cells: pa.Table, factors: Sequence[str]) -> tuple[Design, np.
     return design, matrix, centre
 
 
+def values_differ(cells: pa.Table) -> bool:
+    """Whether y varies at all, going by the cells' `low` and `high`. If not, its sums are rounding noise."""
+    return pc.min(cells["low"]).as_py() != pc.max(cells["high"]).as_py()
+
+
+def between_products(cells: pa.Table, design: Design, centre: float, absorbed: str) -> np.ndarray:
+    """The part of `cross_products` that the means of the levels of `absorbed` account for."""
+    owner = pc.index_in(cells[absorbed], pc.unique(cells[absorbed])).to_numpy()
+    size = cells["size"].to_numpy().astype(float)
+    totals = np.zeros((owner.max() + 1, design.width + 1))
+    for factor, levels in design.levels.items():
+        np.add.at(totals, (owner, design.columns(factor)[pc.index_in(cells[factor], pa.array(levels))]), size)
+    totals[:, -1] = np.bincount(owner, size * (cells["mean"].to_numpy() - centre))
+    return totals.T / np.bincount(owner, size) @ totals
+
+
 def solve(matrix: np.ndarray, counts: np.ndarray) -> Solution:
     """Solve the normal equations in [X y]'[X y]. `counts` are the rows per indicator.
 

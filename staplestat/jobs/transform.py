@@ -51,29 +51,31 @@ def run_transform(
 
     inputs = {str(raw_path): contract.schema, str(registry_path): tables.SOURCE_REGISTRY}
     outputs = {layout.long: tables.LONG_PRICES, layout.wide: tables.WIDE_PRICES}
+    long_columns = tables.column_names(tables.LONG_PRICES)
     with (
         logged_run(spark, layout.run_log, "transform", inputs, outputs),
         temporary_table(kept_prices(tables.spread(raw, *load_order(raw)), registry)) as kept,
-        temporary_table(pivot_wide(kept)) as wide,
     ):
-        long = flag_outliers(kept).select(*tables.column_names(tables.LONG_PRICES))
-        run_together(spark, lambda: long_contract(registry).enforce(long), lambda: wide_contract().enforce(wide))
-        _, _, n_invalid, report = run_together(
+        long, wide, n_invalid, n_duplicates = run_together(
             spark,
-            lambda: tables.overwrite(long, layout.long),
-            lambda: tables.overwrite(wide, layout.wide),
+            lambda: long_contract(registry).enforce(flag_outliers(kept).select(*long_columns)),
+            lambda: wide_contract().enforce(materialize(pivot_wide(kept))),
             lambda: quarantine_invalid_rows(raw, registry, layout.invalid_raw_rows).count(),
-            lambda: _quality_sections(long, wide),
+            lambda: kept.agg(F.sum("n_dropped")).first()[0] or 0,
         )
-        dropped = {"invalid": n_invalid, "duplicates": kept.agg(F.sum("n_dropped")).first()[0] or 0}
-        write_document(spark, layout.quality_report, {"dropped_rows": dropped, **report})
-    logger.info("Dropped %(invalid)d invalid rows and %(duplicates)d duplicates", dropped)
+        run_together(spark, lambda: tables.overwrite(long, layout.long), lambda: tables.overwrite(wide, layout.wide))
+        dropped = {"invalid": n_invalid, "duplicates": n_duplicates}
+        write_document(spark, layout.quality_report, {"dropped_rows": dropped, **_quality_sections(spark, layout)})
+    logger.info("Dropped %d invalid rows and %d duplicates", n_invalid, n_duplicates)
     return tables.read(spark, layout.wide, tables.WIDE_PRICES)
 
 
-def _quality_sections(long: DataFrame, wide: DataFrame) -> dict:
-    return {
-        "long_table": record(quality.long_totals(long)),
-        "wide_table": record(quality.wide_totals(wide)),
-        "per_commodity_market": materialize(quality.quality_by_group(long)).orderBy("commodity", "market"),
+def _quality_sections(spark: SparkSession, layout: Layout) -> dict:
+    """The report describes the tables as they were stored."""
+    long = tables.read(spark, layout.long, tables.LONG_PRICES)
+    sections = {
+        "long_table": lambda: record(quality.long_totals(long)),
+        "wide_table": lambda: record(quality.wide_totals(tables.read(spark, layout.wide, tables.WIDE_PRICES))),
+        "per_commodity_market": lambda: materialize(quality.quality_by_group(long)).orderBy("commodity", "market"),
     }
+    return dict(zip(sections, run_together(spark, *sections.values())))

@@ -47,27 +47,33 @@ class Rule:
 
 
 def not_null(column: str) -> Rule:
+    """The value must be present. An empty string is."""
     return Rule(column, "not_null", F.col(column).isNotNull())
 
 
 def pattern(column: str, regex: str) -> Rule:
+    """The whole value must fit `regex`."""
     return Rule(column, "pattern", matches_whole(F.col(column), regex))
 
 
 def one_of(column: str, values: Sequence) -> Rule:
+    """The value must be one of a few constants."""
     return Rule(column, "allowed", F.col(column).isin(*values))
 
 
 def listed_in(column: str, members: DataFrame) -> Rule:
+    """The value must occur in the one column of `members`, a table of any size without repeats."""
     listed = f"_listed_{column}"
     return Rule(column, "allowed", F.col(column).isNull() | F.col(listed).isNotNull(), members.toDF(listed))
 
 
 def non_negative(column: str) -> Rule:
+    """The value must be at least 0. NaN counts as missing and passes."""
     return Rule(column, "non_negative", F.col(column) >= 0)
 
 
 def finite(column: str) -> Rule:
+    """The value must not be infinite. NaN counts as missing and passes."""
     return Rule(column, "finite", F.abs(column) != float("inf"))
 
 

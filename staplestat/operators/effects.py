@@ -55,6 +55,7 @@ def baseline_coding(design: Design) -> np.ndarray:
 
 
 def non_baseline_profiles(fit: FixedEffectsFit) -> DataFrame:
+    """The absorbed levels that have a coefficient of their own."""
     return fit.profiles.where(F.col(fit.absorbed) != fit.first_profile[fit.absorbed])
 
 

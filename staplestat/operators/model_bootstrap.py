@@ -26,7 +26,6 @@ from staplestat.operators.effects import determined_effects, level_counts
 from staplestat.operators.ranking import number_in_ranges
 from staplestat.operators.regression import FixedEffectsFit, design_column
 from staplestat.operators.sampling import SEED
-from staplestat.session import task_budget
 from staplestat.sources import tables
 
 # Draws are generated for this many consecutive rows at a time. Changing it changes the draws.
@@ -106,8 +105,7 @@ def _weighted_totals(numbered: DataFrame, shape: tuple[int, int], n_rows: int, r
             yield _one_row_per_resample(level, sum(totals for _, totals in parts))
         yield _one_row_per_resample(None, pair_counts.transpose(2, 0, 1))
 
-    spread = numbered.coalesce(task_budget(numbered.sparkSession))
-    return spread.mapInArrow(tally, "resample bigint, level string, totals binary")
+    return numbered.mapInArrow(tally, "resample bigint, level string, totals binary")
 
 
 def _normal_equations(totals: DataFrame, shape: tuple[int, int], n_absorbed: int) -> DataFrame:
@@ -168,7 +166,7 @@ def bootstrap_effects(
         (F.col(fit.value) - fit.centre).alias("value"),
     )
     # Rows that tie in this order are identical, so it does not matter which of them gets which number.
-    numbered = number_in_ranges(coded, coded.columns, "number")
+    numbered = number_in_ranges(coded, coded.columns, "number", fit.n_obs)
     totals = _weighted_totals(numbered, shape, fit.n_obs, resamples, seed)
     equations = _normal_equations(totals, shape, fit.n_absorbed)
     resampled = equations.groupBy("resample").applyInArrow(refit, f"{factor} string, effect double")

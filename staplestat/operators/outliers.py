@@ -19,6 +19,7 @@ QUARTILES = {"q1": 0.25, "q3": 0.75}
 
 
 def with_fences(quartiles: DataFrame, k: float) -> DataFrame:
+    """Add `low_fence` and `high_fence`, `k` interquartile ranges beyond `q1` and `q3`."""
     reach = float(k) * (F.col("q3") - F.col("q1"))
     return quartiles.withColumns({"low_fence": F.col("q1") - reach, "high_fence": F.col("q3") + reach})
 

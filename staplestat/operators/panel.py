@@ -12,10 +12,12 @@ PRICE_COLUMNS = {RETAIL: "retail_price", WHOLESALE: "wholesale_price"}
 
 
 def has_a_price() -> Column:
+    """True for a panel row with a retail or a wholesale price."""
     return is_present("retail_price") | is_present("wholesale_price")
 
 
 def has_both_prices() -> Column:
+    """True for a panel row with both prices. Zero is a price."""
     return is_present("retail_price") & is_present("wholesale_price")
 
 

@@ -21,6 +21,7 @@ SMALLEST_EFFECT = 1e-6
 
 
 def is_testable() -> Column:
+    """True for a design with degrees of freedom both between and within its groups."""
     return (F.col("k_states") >= 2) & (F.col("n") > F.col("k_states"))
 
 

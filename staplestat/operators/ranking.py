@@ -9,10 +9,11 @@ from staplestat.functions.prices import is_present
 from staplestat.functions.tails import ALPHA
 from staplestat.operators.joins import attach, union_all
 from staplestat.operators.slicing import SLICE, slice_extents, slice_large_groups
-from staplestat.session import MAX_GROUP_ROWS, size_limit
+from staplestat.session import MAX_GROUP_ROWS, size_limit, task_budget
 from staplestat.sources.scratch import materialize
 
 _SALT = "_salt"
+_MIN_ROWS_PER_RANGE = 40_000
 
 
 def _tie_counts(in_order: WindowSpec) -> dict[str, Column]:
@@ -73,7 +74,8 @@ def with_false_discovery_control(
 
     tests = materialize(tests)
     tested = tests.where(is_present(p_value))
-    sliced = None if _fits_one_task(tested) else slice_large_groups(tested, family, p_value)
+    are_few = tested.count() <= size_limit(tests.sparkSession, MAX_GROUP_ROWS)
+    sliced = None if are_few else slice_large_groups(tested, family, p_value)
     if sliced is None:
         adjusted = _count_whole(tested, family, p_value).withColumn("p_value_bh", least_from_here(*family))
     else:
@@ -91,14 +93,15 @@ def with_false_discovery_control(
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in `order`, which must not have ties. Only a small table is sorted in one task."""
     rows = materialize(rows)
-    if _fits_one_task(rows):
+    n_rows = rows.count()
+    if n_rows <= size_limit(rows.sparkSession, MAX_GROUP_ROWS):
         return rows.coalesce(1).withColumn(name, position_among_few(*order))
-    return number_in_ranges(rows, order, name)
+    return number_in_ranges(rows, order, name, n_rows)
 
 
-def number_in_ranges(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """`with_row_number` by a distributed sort, for a large scan or stored table. The result is in `order`."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def number_in_ranges(rows: DataFrame, order: Sequence[Column | str], name: str, n_rows: int) -> DataFrame:
+    """`with_row_number` by a distributed sort, for a scan or stored table of `n_rows`. The result is in `order`."""
+    tasks = min(1 + n_rows // _MIN_ROWS_PER_RANGE, task_budget(rows.sparkSession))
     # The checkpoint pins the sort's sampled range bounds, so that the counts and the rows agree.
     tags = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     ordered = materialize(rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).withColumns(tags))
@@ -108,10 +111,6 @@ def number_in_ranges(rows: DataFrame, order: Sequence[Column | str], name: str)
     return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 
-def _fits_one_task(stored: DataFrame) -> bool:
-    return stored.count() <= size_limit(stored.sparkSession, MAX_GROUP_ROWS)
-
-
 def position_among_few(*order: Column | str, within: Sequence[str] = ()) -> Column:
     """A row number from 1 for a table that is small by nature, such as one row per state."""
     return F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("long")

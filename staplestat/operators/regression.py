@@ -16,7 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from staplestat.functions.least_squares import Design, Solution, cross_products, quadratic_forms, solve
+from staplestat.functions.least_squares import (
+    Design,
+    Solution,
+    between_products,
+    cross_products,
+    quadratic_forms,
+    solve,
+    values_differ,
+)
 from staplestat.functions.prices import is_present, year_month
 from staplestat.functions.tails import coefficient_p_value
 from staplestat.operators.joins import attach
@@ -96,7 +104,8 @@ def with_month(rows: DataFrame) -> DataFrame:
 
 
 def _cell_statistics(value: str) -> list[Column]:
-    return [F.count("*").alias("size"), F.avg(value).alias("mean"), F.var_pop(value).alias("variance")]
+    aggregates = {"size": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+    return [aggregate(value).alias(name) for name, aggregate in aggregates.items()]
 
 
 def design_column(design: Design, factor: str) -> Column:
@@ -114,8 +123,7 @@ def fit_fixed_effects(
     """Fit `value` on an intercept and indicators of `factors` and `absorbed`. Incomplete rows are skipped."""
     rows = rows.where(is_present(value)).dropna(subset=[absorbed, *factors])
     sets = [list(factors), *[[absorbed, factor] for factor in factors]]
-    extremes = F.min(value).alias("low"), F.max(value).alias("high")
-    totals = materialize(rows.groupingSets(sets, absorbed, *factors).agg(*_cell_statistics(value), *extremes))
+    totals = materialize(rows.groupingSets(sets, absorbed, *factors).agg(*_cell_statistics(value)))
 
     cells = totals.where(F.isnull(absorbed)).limit(_MAX_DENSE_CELLS + 1).toArrow()
     n_levels = sum(pc.count_distinct(cells[factor]).as_py() for factor in factors)
@@ -139,7 +147,7 @@ def fit_fixed_effects(
         cross=cross,
         centre=centre,
         n_obs=pc.sum(cells["size"]).as_py() or 0,
-        values_differ=pc.min(cells["low"]).as_py() != pc.max(cells["high"]).as_py(),
+        values_differ=values_differ(cells),
         within_cross=cross - between,
     )
 
@@ -215,21 +223,27 @@ def with_fitted(rows: DataFrame, fit: FixedEffectsFit, deviations: float = UNUSU
 
 
 def effects_per_group(
-    rows: DataFrame, group: str = "commodity", factors: Sequence[str] = DENSE_FACTORS, value: str = "margin_pct"
+    rows: DataFrame,
+    group: str = "commodity",
+    factor: str = "state",
+    control: str = "year_month",
+    value: str = "margin_pct",
 ) -> DataFrame:
-    """Fit one model per group and list the effects of the first factor against its first level there.
+    """Fit `factor` and `control` in each group, and list the effects of `factor` against its first level there.
 
-    A task sees only a group's cell totals, at most one per combination of levels. A group whose effects are
-    not all determined, or that has no residual degrees of freedom, gives no rows.
+    A task sees only a group's cell totals, at most one per pair of levels. A group whose effects are not all
+    determined, or that has no residual degrees of freedom, gives no rows.
     """
-    factor = factors[0]
     names = [group, factor, f"baseline_{factor}", "n", "coef_vs_reference", "std_error", "degrees"]
 
     def fit_one(cells: pa.Table) -> pa.Table:
-        design, cross, _ = cross_products(cells, factors)
+        design, cross, centre = cross_products(cells, [factor])
         counts = cross.diagonal()[:-1]
-        solution = solve(cross, counts)
-        degrees = pc.sum(cells["size"]).as_py() - solution.rank
+        within = cross - between_products(cells, design, centre, control)
+        if not values_differ(cells):
+            within[-1], within[:, -1] = 0, 0
+        solution = solve(within, counts)
+        degrees = pc.sum(cells["size"]).as_py() - pc.count_distinct(cells[control]).as_py() - solution.rank
         levels, contrasts = design.contrasts(factor)
         variances = quadratic_forms(contrasts, solution.inverse) * solution.residual_ss / max(degrees, 1)
         level_type = cells[factor].type
@@ -237,16 +251,16 @@ def effects_per_group(
             pa.repeat(cells[group][0], len(levels)),
             pa.array(levels, level_type),
             pa.array(design.levels[factor][:1] * len(levels), level_type),
-            counts[design.columns(factor)[1:]].astype(np.int64),
+            counts[1:].astype(np.int64),
             contrasts @ solution.coefficients,
             np.sqrt(variances),
             np.full(len(levels), degrees),
         ]
-        is_full_rank = solution.rank == design.width - len(factors) + 1
+        is_full_rank = solution.rank == design.width - 1
         return pa.table(effects, names).slice(0, len(levels) if is_full_rank and degrees else 0)
 
-    complete = rows.where(is_present(value)).dropna(subset=list(factors))
-    cells = complete.groupBy(group, *factors).agg(*_cell_statistics(value))
+    complete = rows.where(is_present(value)).dropna(subset=[factor, control])
+    cells = complete.groupBy(group, factor, control).agg(*_cell_statistics(value))
     kinds = dict(rows.dtypes)
     types = [kinds[group], kinds[factor], kinds[factor], "bigint", "double", "double", "bigint"]
     fitted = cells.groupBy(group).applyInArrow(fit_one, ", ".join(map(" ".join, zip(names, types))))

@@ -8,13 +8,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Settings that are fixed when the application starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The analysis runs far more distinct stages than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the call site of every column expression triples the time it takes to build a plan.
+    # Recording the call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -23,7 +25,7 @@ LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "4m",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    SHUFFLE_PARTITIONS: str(os.cpu_count()),
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.sql.ui.explainMode": "simple",
 }
@@ -78,7 +80,7 @@ def size_limit(spark: SparkSession, setting: str) -> int:
 
 def task_budget(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy: several per core, and no fewer than a shuffle uses."""
-    return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

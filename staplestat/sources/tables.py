@@ -54,6 +54,7 @@ LONG_KEY = ("date", "state", "market", "commodity")
 
 
 def column_names(schema: str) -> list[str]:
+    """The names in a schema that is written as DDL."""
     return StructType.fromDDL(schema).fieldNames()
 
 

@@ -9,7 +9,7 @@ from staplestat.jobs.layout import Layout
 from staplestat.session import run_together
 from staplestat.sources import files, tables
 from staplestat.sources.archives import archive_problems, registered_archives
-from staplestat.streaming.runtime import start
+from staplestat.streaming.runtime import start_updating
 
 TOTALS = "commodity string, market string, n_rows bigint, n_missing bigint, n_datasets bigint"
 
@@ -42,7 +42,7 @@ def start_archive_ingest(
         totals = tables.read(spark, layout.raw_totals_by_batch, TOTALS).groupBy("commodity", "market").agg(*sums)
         tables.overwrite(totals, layout.raw_totals)
 
-    return [start(landed.writeStream.foreachBatch(ingest_batch), layout.raw, interval)]
+    return [start_updating(landed, ingest_batch, layout.raw, interval)]
 
 
 def raw_totals(spark: SparkSession, output: str) -> DataFrame:

@@ -15,7 +15,7 @@ from staplestat.operators.panel import stack_markets
 from staplestat.sources import run_log, tables
 from staplestat.sources.scratch import temporary_table
 from staplestat.sources.upsert import PartitionedTable
-from staplestat.streaming.runtime import DEFAULT_BUCKETS, bucket_of, start, start_appending, without_repeats
+from staplestat.streaming.runtime import DEFAULT_BUCKETS, bucket_of, start_appending, start_updating, without_repeats
 
 FEED_QUALITY = (
     "received_day date, n_rows bigint, n_reports bigint, n_unusable bigint, n_missing bigint, n_late bigint, "
@@ -57,8 +57,7 @@ def start_quality_monitor(feed: DataFrame, output: str, interval: str | None = N
             F.coalesce(F.max("delay_days"), F.lit(0)).alias("max_delay_days"),
         )
     )
-    writer = daily.writeStream.outputMode("complete").foreachBatch(lambda days, _: tables.overwrite(days, path))
-    return [start(writer, path, interval)]
+    return [start_updating(daily, lambda days, _: tables.overwrite(days, path), path, interval, mode="complete")]
 
 
 def feed_quality(spark: SparkSession, output: str) -> DataFrame:
@@ -99,7 +98,7 @@ def start_job_status(
             table.upsert(jobs, ["job_name"])
 
     status = lineage.job_status(run_log.events(lines)).select("*", bucket_of(["job_name"], buckets))
-    return [start(status.writeStream.outputMode("update").foreachBatch(merge), table.path, interval)]
+    return [start_updating(status, merge, table.path, interval)]
 
 
 def job_status(spark: SparkSession, output: str) -> DataFrame:

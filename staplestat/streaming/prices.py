@@ -16,7 +16,7 @@ from staplestat.operators.panel import PRICE_COLUMNS, has_a_price
 from staplestat.sources import tables
 from staplestat.sources.scratch import temporary_table
 from staplestat.sources.upsert import PartitionedTable
-from staplestat.streaming.runtime import DEFAULT_BUCKETS, bucket_of, start, start_appending
+from staplestat.streaming.runtime import DEFAULT_BUCKETS, bucket_of, start_appending, start_updating
 
 LATEST_CHANGES = (
     "state string, commodity string, date date, wholesale_price double, previous_date date, "
@@ -48,7 +48,7 @@ def start_margin_panel(feed: DataFrame, output: str, interval: str | None = None
             panel.upsert(days, _DAY, keep=has_a_price())
 
     return [
-        start(_first_prices(feed).writeStream.outputMode("update").foreachBatch(merge), panel.path, interval),
+        start_updating(_first_prices(feed), merge, panel.path, interval),
         start_appending(usable_report_contract().rejected(feed), layout.unusable_streamed_reports, interval),
     ]
 
@@ -80,7 +80,7 @@ def start_latest_change(
                 latest.upsert(changes, _SERIES, keep=F.isnotnull("date"))
 
     wholesale = _first_prices(feed.where(F.col("market") == WHOLESALE))
-    return [start(wholesale.writeStream.outputMode("update").foreachBatch(merge), latest.path, interval)]
+    return [start_updating(wholesale, merge, latest.path, interval)]
 
 
 def latest_changes(spark: SparkSession, output: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 Reports can be years late and must still count, so no stream here has a watermark. Progress is kept beside
 the table that a query writes, and every write can be replayed, so a restart neither loses nor doubles rows.
+
+A query with an `interval`, such as '1 minute', looks for input that often. Without one it works off what has
+arrived and then ends.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from staplestat.session import SHUFFLE_PARTITIONS, is_local
 from staplestat.sources import archives, files, tables
 
 # It decides where each key is stored, so a table has to keep the number that it was started with.
@@ -61,18 +65,36 @@ def bucket_of(key: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.hash(*key), F.lit(buckets)).alias("bucket")
 
 
-def start(writer: DataStreamWriter, table_path: str, interval: str | None) -> StreamingQuery:
-    """Start a query that looks for input at every `interval`, such as '1 minute'.
-
-    Without an interval it works off what has arrived and then ends.
-    """
-    triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", f"{table_path}.progress").start()
+def start_updating(
+    rows: DataFrame,
+    write_batch: Callable[[DataFrame, int], None],
+    table_path: str,
+    interval: str | None,
+    mode: str = "update",
+) -> StreamingQuery:
+    """Hand each batch of a stream, with its number, to `write_batch`, which must be safe to replay."""
+    return _start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(write_batch), table_path, interval)
 
 
 def start_appending(rows: DataFrame, table_path: str, interval: str | None) -> StreamingQuery:
     """Append a stream to a Parquet table. The file sink's own log makes that exactly-once."""
-    return start(rows.writeStream.format("parquet").option("path", table_path), table_path, interval)
+    writer = rows.writeStream.format("parquet").option("path", table_path)
+    return _start(rows.sparkSession, writer, table_path, interval)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, table_path: str, interval: str | None) -> StreamingQuery:
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    writer = writer.option("checkpointLocation", f"{table_path}.progress")
+    partitions, context = spark.conf.get(SHUFFLE_PARTITIONS), spark.sparkContext
+    if not is_local(context.master) or int(partitions) <= context.defaultParallelism:
+        return writer.start()
+    # Each shuffle partition gets a state store, and unlike in a batch job Spark never merges small ones. One
+    # machine gains nothing from more stores than cores. A query copies the setting when it starts.
+    spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions)
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:

@@ -263,6 +263,8 @@ def test_a_panel_of_very_many_months_absorbs_those_instead(spark, tmp_path):
     folder = write_tables(tmp_path, price_panel=panel)
     assert model.state_effects(spark, folder).first()[:2] == ("B", pytest.approx(0.2))
     assert model.fixed_effects_fit(spark, folder).first()[:4] == (len(panel), len(months) + 2, "A", 1)
+    per_commodity = model.state_effects_by_commodity(spark, folder).collect()
+    assert [row.coef_vs_reference for row in per_commodity] == pytest.approx([0.2, 0.2])
 
 
 def test_every_resample_has_exactly_as_many_rows_as_the_table():
