@@ -5,9 +5,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from staplestat.session import MAX_BROADCAST_BYTES, size_limit
-from staplestat.sources.scratch import materialize
+from staplestat.sources.scratch import materialize_observing
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -15,20 +16,32 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure a materialized join side and broadcast it only if it is small.
+def _total_bytes(rows: DataFrame) -> Column:
+    """The size of `rows` in memory: eight bytes for each value, plus the content of texts and nested values."""
+    row_bytes = F.lit(8 * (1 + len(rows.columns))).cast("long")
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+            row_bytes += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
 
-    A larger one is merge-joined, which lets adaptive execution split the partitions of hot keys.
-    """
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    total_bytes = stored.agg(F.sum(row_bytes)).first()[0] or 0
+def _hinted(stored: DataFrame, total_bytes: int) -> DataFrame:
+    """A large join side is merge-joined, which lets adaptive execution split the partitions of hot keys."""
     is_small = total_bytes <= size_limit(stored.sparkSession, MAX_BROADCAST_BYTES)
     return stored.hint("broadcast" if is_small else "merge")
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure a materialized join side and broadcast it only if it is small."""
+    return _hinted(stored, stored.agg(_total_bytes(stored)).first()[0])
+
+
 def lookup(summary: DataFrame) -> DataFrame:
-    """Compute `summary` once and ready it for joining to a much larger table."""
-    return broadcast_if_small(materialize(summary))
+    """Compute `summary` once, measuring it on the way, and ready it for joining to a much larger table."""
+    stored, figures = materialize_observing(summary, total_bytes=_total_bytes(summary))
+    return _hinted(stored, figures["total_bytes"])
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *also: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from staplestat.functions.tails import ALPHA
 from staplestat.operators.joins import attach, union_all
 from staplestat.operators.slicing import SLICE, slice_extents, slice_large_groups
 from staplestat.session import MAX_GROUP_ROWS, size_limit, task_budget
-from staplestat.sources.scratch import materialize
+from staplestat.sources.scratch import materialize, materialize_counting
 
 _SALT = "_salt"
 _MIN_ROWS_PER_RANGE = 40_000
@@ -92,8 +92,7 @@ def with_false_discovery_control(
 
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in `order`, which must not have ties. Only a small table is sorted in one task."""
-    rows = materialize(rows)
-    n_rows = rows.count()
+    rows, n_rows = materialize_counting(rows)
     if n_rows <= size_limit(rows.sparkSession, MAX_GROUP_ROWS):
         return rows.coalesce(1).withColumn(name, position_among_few(*order))
     return number_in_ranges(rows, order, name, n_rows)

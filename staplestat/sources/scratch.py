@@ -5,8 +5,10 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from staplestat.session import is_local
 from staplestat.sources import files
@@ -43,6 +45,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, together with the values of some aggregates that are taken as the rows pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    return stored, observation.get
+
+
+def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, together with the number of rows."""
+    stored, figures = materialize_observing(rows, n_rows=F.count("*"))
+    return stored, figures["n_rows"]
+
+
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but as Parquet in a new folder that is removed again when the block ends.
