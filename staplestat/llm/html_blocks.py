@@ -38,6 +38,8 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Python refuses to read numbers of thousands of digits. Eight are already beyond every code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
@@ -127,7 +129,7 @@ class _BlockReader(HTMLParser):
 def read_blocks(html: str | None) -> list[Block]:
     """The blocks in page order, with references decoded and white space collapsed. Broken markup is tolerated."""
     reader = _BlockReader()
-    reader.feed(html or "")
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html or ""))
     reader.close()
     reader.end_block()
     return reader.blocks
