@@ -58,16 +58,26 @@ def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, figures["n_rows"]
 
 
-@contextmanager
-def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but as Parquet in a new folder that is removed again when the block ends.
+def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like `materialize`, but as Parquet: far smaller for text, and readers can skip columns."""
+    folder = folder or new_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
-    Readers can skip columns and Spark knows its size, which suits wide rows and long-running streams.
-    """
-    folder = new_folder(rows.sparkSession, "table")
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A `new_folder` that is removed again when the block ends."""
+    folder = new_folder(spark, label)
     try:
-        rows.write.parquet(folder)
-        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        yield folder
     finally:
-        file_system, path = files.resolve(rows.sparkSession, folder)
+        file_system, path = files.resolve(spark, folder)
         file_system.delete(path, True)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """`stage` for the length of a block, which suits large tables and long-running streams."""
+    with temporary_folder(rows.sparkSession, "table") as folder:
+        yield stage(rows, folder)
