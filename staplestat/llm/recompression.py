@@ -77,16 +77,20 @@ def _range_maxima(firsts: np.ndarray, lasts: np.ndarray, values: np.ndarray, len
 
 
 def anchors(levels: list[Level], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The longest interior symbol of the window at each word: a number for that occurrence, and its name.
+    """The anchor of the window at each word: a number for that occurrence, and its name.
 
-    The number is 0 where no formed symbol is interior, as inside a long run of one word.
+    The anchor is the longest interior symbol among those that took at most half a window to form, which many
+    neighbouring windows share. Its name includes those words, so that it is rare even if the symbol is short. Both
+    are 0 where there is no such symbol, as inside a long run of one word.
     """
     n_words = len(levels[0].names)
+    words_before = np.append(np.uint64(0), np.cumsum(levels[0].names))
     columns = []
     for level in levels:
-        fits = level.formed[level.seen_to[level.formed] - level.seen_from[level.formed] <= width]
-        lengths = level.starts[fits + 1] - level.starts[fits]
-        columns.append((level.names[fits], lengths, np.maximum(level.seen_to[fits] - width, 0), level.seen_from[fits]))
+        fits = level.formed[2 * (level.seen_to[level.formed] - level.seen_from[level.formed].astype(np.int64)) <= width]
+        seen_from, seen_to = level.seen_from[fits], level.seen_to[fits]
+        in_context = level.names[fits] + words_before[seen_to] - words_before[seen_from]
+        columns.append((in_context, level.starts[fits + 1] - level.starts[fits], np.maximum(seen_to - width, 0), seen_from))
     names, lengths, firsts, lasts = map(np.concatenate, zip(*columns))
     # Ties go by name, then by level and place, none of which depends on where the window lies.
     numbers = np.arange(1, len(names) + 1, dtype=np.uint64)

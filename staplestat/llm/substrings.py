@@ -1,9 +1,10 @@
 """Removing passages that occur more than once in a corpus, found by recompression.
 
-Equal windows have the same longest interior symbol, their *anchor*. About ten neighbouring windows share one, so
-the first count over the corpus handles a tenth of a row per word, and clears every window whose anchor occurs only
-once. The second count verifies the rest by the symbols that spell them out. Both counts keep just what occurs once,
-so a passage with a billion copies is summed away in the map tasks and never joined.
+Equal windows have the same high-level symbol as their *anchor*, and a *stretch* of about a dozen neighbouring
+windows shares one. So the corpus is compared by stretches, and one whose anchor occurs nowhere else is done with. If
+all stretches with an anchor are spelled by the same symbols, they are verified repeats. Only where they differ, at
+the ends of a shared passage and around edits, are single windows spelled out and counted. Every count is a plain
+aggregate, so a passage with a billion copies is summed away in the map tasks.
 """
 
 import re
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 
 from staplestat.llm.recompression import anchors, recompress, spellings
 from staplestat.llm.rows import KEY, annotate, document_key, keyed, spare_name, with_fields
-from staplestat.llm.words import Words, covered, small_batches, split_words
+from staplestat.llm.words import Words, covered, pieces, scramble, small_batches, split_words
+from staplestat.operators.joins import lookup
+from staplestat.sources.scratch import stage, temporary_table
 
 _WORD_AND_GAP = re.compile(r"\S+\s*", re.ASCII)
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
@@ -25,11 +28,7 @@ _CUT = pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.in
 _CUT_DDL = "text string, n_words long, n_removed long, removed_spans array<struct<start int, end int>>"
 
 
-def _starts_window(words: Words, width: int) -> np.ndarray:
-    return np.arange(len(words.codes)) + width <= np.repeat(words.bounds[1:], words.counts())
-
-
-def _stretches(batch: pa.RecordBatch, words: Words, firsts: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+def _rows_at(batch: pa.RecordBatch, words: Words, firsts: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """Rows that name a document and a window in it, for each position in `firsts`."""
     owners = np.searchsorted(words.bounds, firsts, side="right") - 1
     key = {name: batch[name].take(owners) for name in KEY}
@@ -37,71 +36,78 @@ def _stretches(batch: pa.RecordBatch, words: Words, firsts: np.ndarray, **column
     return pa.record_batch({**key, "first": firsts - words.bounds[owners], **numbers})
 
 
-def _anchored_stretches(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_stretches(stretches: pa.ListArray, words: Words) -> np.ndarray:
+    """For each word, whether the window that starts there lies in one of the `stretches` of its text."""
+    listed = stretches.flatten()
+    firsts = np.repeat(words.bounds[:-1], stretches.value_lengths().fill_null(0)) + listed.field("first").to_numpy()
+    return covered(firsts, firsts + listed.field("n_windows").to_numpy(), len(words.codes))
+
+
+def _spelled_stretches(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each stretch of consecutive windows that have the same occurrence of a symbol as their anchor."""
     for batch in small_batches(batches):
         words = split_words(batch["text"])
-        occurrence, names = anchors(recompress(words.hashes(), width), width)
-        occurrence *= _starts_window(words, width)
-        changes = np.flatnonzero(np.diff(occurrence, prepend=0, append=0))
-        anchored = occurrence[changes[:-1]] > 0
-        firsts = changes[:-1][anchored]
-        yield _stretches(batch, words, firsts, n_windows=np.diff(changes)[anchored], anchor=names[firsts])
+        levels = recompress(words.hashes(), width)
+        occurrence, names = anchors(levels, width)
+        occurrence[np.arange(len(names)) + width > np.repeat(words.bounds[1:], words.counts())] = -1
+        changes = np.flatnonzero(np.diff(occurrence, prepend=-1, append=-1))
+        is_stretch = occurrence[changes[:-1]] >= 0
+        firsts, n_windows = changes[:-1][is_stretch], np.diff(changes)[is_stretch]
+        # The first and the last window both hold the anchor, so together they cover the stretch.
+        head, tail = (spellings(levels, places, width) for places in (firsts, firsts + n_windows - 1))
+        spelling = scramble(head + n_windows.view(np.uint64)) + tail
+        yield _rows_at(batch, words, firsts, n_windows=n_windows, anchor=names[firsts], spelling=spelling)
 
 
 def _spelled_windows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each window outside the `cleared` stretches. Only the words of those windows are recompressed."""
+    """One row for each window in the `doubtful` stretches. Only the words of those windows are recompressed."""
     for batch in small_batches(batches):
         words = split_words(batch["text"])
-        n_words, cleared = len(words.codes), batch["cleared"].flatten()
-        offsets = np.repeat(words.bounds[:-1], batch["cleared"].value_lengths().fill_null(0).to_numpy())
-        firsts = offsets + cleared.field("first").to_numpy()
-        is_cleared = covered(firsts, firsts + cleared.field("n_windows").to_numpy(), n_words)
-        windows = np.flatnonzero(_starts_window(words, width) & ~is_cleared)
-        needed = np.flatnonzero(covered(windows, windows + width, n_words))
+        windows = np.flatnonzero(_in_stretches(batch["doubtful"], words))
+        needed = np.flatnonzero(covered(windows, windows + width, len(words.codes)))
         levels, places = recompress(words.hashes()[needed], width), np.searchsorted(needed, windows)
         anchor = anchors(levels, width)[1][places]
-        yield _stretches(batch, words, windows, anchor=anchor, spelling=spellings(levels, places, width))
-
-
-def _occurring_once(stretches: DataFrame, *symbols: str) -> DataFrame:
-    # The maximum of a single row is that row, and unlike a struct it can be aggregated by hashing.
-    place = [F.max(name).alias(name) for name in stretches.columns if name not in symbols]
-    return stretches.groupBy(*symbols).agg(F.count("*").alias("copies"), *place).where("copies = 1")
-
-
-def _cut(text: str | None, unique: list[dict] | None, width: int) -> dict:
-    """Take out the words of every window that lies outside the ascending `unique` stretches."""
-    words = _WORD_AND_GAP.findall(text or "")
-    spans, position = [], 0
-    for stretch in [*(unique or []), {"first": len(words) - width + 1, "n_windows": 0}]:
-        if position < stretch["first"]:
-            start = spans.pop()[0] if spans and spans[-1][1] >= position else position
-            spans.append((start, stretch["first"] + width - 1))
-        position = stretch["first"] + stretch["n_windows"]
-    if spans:
-        edges = [0, *(edge for span in spans for edge in span), len(words)]
-        text = "".join("".join(words[start:end]) for start, end in zip(edges[::2], edges[1::2]))
-    n_removed = sum(end - start for start, end in spans)
-    return {"text": text, "n_words": len(words), "n_removed": n_removed, "removed_spans": spans}
-
-
-def unique_windows(docs: DataFrame, width: int) -> DataFrame:
-    """Per document key, the ascending stretches (`first`, `n_windows`) of windows that occur nowhere else."""
-    texts = docs.select("doc_id", "text")
-    place = f"{keyed(texts).schema.toDDL()}, first long"
-    stretches = keyed(texts, "text").mapInArrow(
-        partial(_anchored_stretches, width), f"{place}, n_windows long, anchor long"
+        yield _rows_at(batch, words, windows, anchor=anchor, spelling=spellings(levels, places, width))
+
+
+def _shared_stretches(texts: DataFrame, width: int) -> DataFrame:
+    """The stretches that may hold a repeat, with `is_verified` if all their windows are known to be one."""
+    schema = f"{keyed(texts).schema.toDDL()}, first long, n_windows long, anchor long, spelling long"
+    with temporary_table(keyed(texts, "text").mapInArrow(partial(_spelled_stretches, width), schema)) as stretches:
+        anchored, others = stretches.where("anchor != 0"), stretches.where("anchor = 0")
+        all_alike = (F.min("spelling") == F.max("spelling")).alias("is_verified")
+        shared = anchored.groupBy("anchor").agg(F.count("*").alias("n"), all_alike).where("n > 1").drop("n")
+        found = anchored.join(lookup(shared), "anchor").unionByName(others.withColumn("is_verified", F.lit(False)))
+        return stage(found.drop("anchor", "spelling"))
+
+
+def _repeats(texts: DataFrame, width: int) -> DataFrame:
+    """Per document key, its repeated windows: those in the `shared` stretches but not in the `single` ones."""
+    stretches, stretch = _shared_stretches(texts, width), F.struct("first", "n_windows")
+    doubtful = stretches.where("NOT is_verified").groupBy(*KEY).agg(F.collect_list(stretch).alias("doubtful"))
+    windows = keyed(annotate(texts, doubtful, document_key()).dropna(subset="doubtful"), "text", "doubtful").mapInArrow(
+        partial(_spelled_windows, width), f"{keyed(texts).schema.toDDL()}, first long, anchor long, spelling long"
     )
-    listed = F.collect_list(F.struct("first", "n_windows"))
-    cleared = _occurring_once(stretches, "anchor").groupBy(*KEY).agg(listed.alias("cleared"))
-
-    windows = keyed(annotate(texts, cleared, document_key()), "text", "cleared").mapInArrow(
-        partial(_spelled_windows, width), f"{place}, anchor long, spelling long"
-    )
-    single = _occurring_once(windows, "anchor", "spelling").withColumn("n_windows", F.lit(1).cast("long"))
-    both = cleared.unionByName(single.groupBy(*KEY).agg(listed.alias("cleared")))
-    return both.groupBy(*KEY).agg(F.sort_array(F.flatten(F.collect_list("cleared"))).alias("unique"))
+    # The maximum of a single row is that row, and unlike a struct it can be aggregated by hashing.
+    place = [F.max(name).alias(name) for name in (*KEY, "first")]
+    single = windows.groupBy("anchor", "spelling").agg(*place, F.count("*").alias("n_windows")).where("n_windows = 1")
+    is_single = F.isnull("is_verified")
+    lists = [F.collect_list(F.when(own, stretch)).alias(name) for name, own in (("shared", ~is_single), ("single", is_single))]
+    return stretches.unionByName(single, allowMissingColumns=True).groupBy(*KEY).agg(*lists)
+
+
+def _cut(texts: pa.Array, shared: pa.ListArray, single: pa.ListArray, width: int) -> pa.StructArray:
+    words = split_words(texts)
+    windows = np.flatnonzero(_in_stretches(shared, words) & ~_in_stretches(single, words))
+    is_removed = covered(windows, windows + width, len(words.codes))
+    results = []
+    for text, own in zip(texts.to_pylist(), np.split(is_removed, words.bounds[1:-1])):
+        edges = np.flatnonzero(np.diff(own, prepend=False, append=False)).tolist() if own.any() else []
+        if edges:
+            parts = _WORD_AND_GAP.findall(text)
+            text = "".join("".join(parts[start:end]) for start, end in zip([0, *edges[1::2]], [*edges[::2], None]))
+        results.append((text, len(own), np.count_nonzero(own), list(zip(edges[::2], edges[1::2]))))
+    return pa.array(results, _CUT)
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
@@ -110,16 +116,16 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
     All occurrences go, and windows are judged on the input. Returns every row with `text` replaced by what is left,
     each kept word followed by its own white space, and adds `n_words`, `n_removed` and `removed_spans` (half-open
     word positions from 0). A text that loses nothing is unchanged, which includes null, empty and short ones. Texts
-    of any length are read whole. Repeated rows repeat each other, and ids may be null or shared. Windows are taken
-    to be equal if two 64-bit names agree.
+    of any length are read whole. Repeated rows repeat each other, and ids may be null or shared. Passages are taken
+    to be equal if the 64-bit names of both their anchors and their spellings agree.
     """
     if width < 1:
         raise ValueError("A window needs at least one word.")
 
     @F.arrow_udf(_CUT_DDL)
-    def cut(texts: pa.Array, unique: pa.Array) -> pa.Array:
-        return pa.array([_cut(text.as_py(), spans.as_py(), width) for text, spans in zip(texts, unique)], _CUT)
+    def cut(texts: pa.Array, shared: pa.Array, single: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_cut(texts[piece], shared[piece], single[piece], width) for piece in pieces(texts)])
 
-    unique = spare_name(docs, "_unique")
-    marked = annotate(docs, unique_windows(docs, width).withColumnRenamed("unique", unique), document_key())
-    return with_fields(marked, cut("text", unique)).drop(unique)
+    lists = spare_name(docs, "_shared"), spare_name(docs, "_single")
+    marked = annotate(docs, _repeats(docs.select("doc_id", "text"), width).toDF(*KEY, *lists), document_key())
+    return with_fields(marked, cut("text", *lists)).drop(*lists)
