@@ -10,6 +10,9 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from staplestat.session import MAX_BROADCAST_BYTES, size_limit
 from staplestat.sources.scratch import materialize_observing
 
+# What a broadcast hash table needs for each row, beside its values.
+_BYTES_PER_ENTRY = 64
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name; a column that a frame lacks is null there."""
@@ -17,8 +20,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def _total_bytes(rows: DataFrame) -> Column:
-    """The size of `rows` in memory: eight bytes for each value, plus the content of texts and nested values."""
-    row_bytes = F.lit(8 * (1 + len(rows.columns))).cast("long")
+    """The size of `rows` as a hash table: eight bytes for each value, plus the content of texts and nested values."""
+    row_bytes = F.lit(_BYTES_PER_ENTRY + 8 * len(rows.columns)).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
