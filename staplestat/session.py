@@ -37,22 +37,17 @@ SESSION_DEFAULTS = {
     # A price row takes under ten bytes in a file or a shuffle, so even a small input is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Streams accept reports of any age, so their state has to live on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Size checks. Each one chooses between two exact plans, so none of them changes a result.
 MAX_GROUP_ROWS = "spark.staplestat.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.staplestat.maxBroadcastBytes"
-MAX_INLINE_RECORDS = "spark.staplestat.maxInlineRecords"
+MAX_DENSE_LEVELS = "spark.staplestat.maxDenseLevels"
 
 _DEFAULT_LIMITS = {
     MAX_GROUP_ROWS: 100_000,
     MAX_BROADCAST_BYTES: 32 * 1024 * 1024,
-    MAX_INLINE_RECORDS: 50_000,
+    MAX_DENSE_LEVELS: 2000,
 }
 
 
@@ -88,6 +83,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. If a step fails, its error is raised once all have ended.
     """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

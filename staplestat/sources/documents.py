@@ -1,23 +1,22 @@
 """Reports as one nested JSON document.
 
 A document is a nested dict. A DataFrame in it becomes a list of records. Some lists grow with the number of
-commodities, so their length is checked: one that is too long for a document is written beside it as JSON
-Lines by the executors, and `external_lists` says where. `read_records` finds a list in either place.
+commodities, so the executors write them, and their bytes are streamed into the document without being held.
 """
 
 import datetime
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staplestat.session import MAX_INLINE_RECORDS, size_limit
+from staplestat.session import run_together
 from staplestat.sources import files
-
-EXTERNAL_LISTS = "external_lists"
+from staplestat.sources.scratch import temporary_folder
 
 
 def record(single_row: DataFrame) -> dict[str, Any]:
@@ -25,33 +24,49 @@ def record(single_row: DataFrame) -> dict[str, Any]:
     return single_row.first().asDict(recursive=True)
 
 
-def _list_folder(path: str, section: str) -> str:
-    return files.join(f"{path}.lists", section)
+def _plain(value: Any) -> Any:
+    if isinstance(value, list | tuple):
+        return [_plain(entry) for entry in value]
+    if isinstance(value, datetime.date):
+        return value.isoformat()
+    return None if isinstance(value, float) and not math.isfinite(value) else value
+
+
+def _pieces(value: Any, indent: str = "") -> Iterator[str | DataFrame]:
+    """The text of a document in order, with each table standing for its records."""
+    if isinstance(value, DataFrame):
+        yield from ("[\n ", value, f"{indent}]")
+    elif isinstance(value, Mapping):
+        yield "{"
+        for number, (key, entry) in enumerate(value.items()):
+            yield f"{',' if number else ''}\n{indent}  {json.dumps(key, ensure_ascii=False)}: "
+            yield from _pieces(entry, f"{indent}  ")
+        yield f"\n{indent}}}"
+    else:
+        yield json.dumps(_plain(value), ensure_ascii=False)
+
+
+def _write_records(table: DataFrame, folder: str) -> None:
+    """One line per row, in the table's order, each with a comma in front."""
+    finite = {name: F.when(F.abs(name) < math.inf, F.col(name)) for name, kind in table.dtypes if kind == "double"}
+    line = F.concat(F.lit(","), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    table.withColumns(finite).select(line).write.text(folder, compression="none")
 
 
 def write_document(spark: SparkSession, path: str, document: Mapping[str, Any]) -> None:
     """Write `document` as one UTF-8 JSON file. Dates become ISO text, and non-finite numbers null."""
-    limit, external = size_limit(spark, MAX_INLINE_RECORDS), []
-
-    def plain(value: Any, section: tuple[str, ...]) -> Any:
-        if isinstance(value, DataFrame):
-            rows = value.take(limit + 1)
-            if len(rows) <= limit:
-                return plain([row.asDict(recursive=True) for row in rows], section)
-            external.append(".".join(section))
-            value.write.json(_list_folder(path, external[-1]), mode="overwrite", ignoreNullFields=False)
-            return None
-        if isinstance(value, Mapping):
-            return {key: plain(entry, (*section, key)) for key, entry in value.items()}
-        if isinstance(value, list | tuple):
-            return [plain(entry, section) for entry in value]
-        if isinstance(value, datetime.date):
-            return value.isoformat()
-        return None if isinstance(value, float) and not math.isfinite(value) else value
-
-    content = plain(document, ())
-    content[EXTERNAL_LISTS] = external
-    files.write_text(spark, path, json.dumps(content, indent=2, ensure_ascii=False) + "\n")
+    pieces = [*_pieces(document), "\n"]
+    with temporary_folder(spark, "records") as scratch:
+        folders = {
+            place: files.join(scratch, str(place)) for place, own in enumerate(pieces) if not isinstance(own, str)
+        }
+        run_together(spark, *[partial(_write_records, pieces[place], folder) for place, folder in folders.items()])
+        with files.created(spark, path) as stream:
+            for place, piece in enumerate(pieces):
+                if place in folders:
+                    files.copy_parts(spark, folders[place], stream, skip=len(","))
+                else:
+                    stream.write(piece.encode("utf-8"))
 
 
 def read_document(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -65,7 +80,4 @@ def read_records(spark: SparkSession, path: str, section: str, record_schema: st
     nested = f"array<struct<{record_schema}>>"
     for name in reversed(inner):
         nested = f"struct<{name}: {nested}>"
-    document = read_document(spark, path, f"{outermost} {nested}, {EXTERNAL_LISTS} array<string>")
-    if section in (document.select(EXTERNAL_LISTS).first()[0] or ()):
-        return spark.read.json(_list_folder(path, section), record_schema, mode="FAILFAST")
-    return document.select(F.inline(section))
+    return read_document(spark, path, f"{outermost} {nested}").select(F.inline(section))

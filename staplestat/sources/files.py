@@ -1,5 +1,8 @@
 """Small control files and existence checks, on any file system that the session can reach."""
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -36,14 +39,28 @@ def allows_any_name(spark: SparkSession) -> bool:
     return spark._jvm.java.lang.System.getProperty("sun.jnu.encoding") == "UTF-8"
 
 
+@contextmanager
+def created(spark: SparkSession, location: str) -> Iterator[JavaObject]:
+    """A stream of bytes that creates or overwrites one file."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.create(path, True)) as stream:
+        yield stream
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create or overwrite one UTF-8 file."""
-    file_system, path = resolve(spark, location)
-    stream = file_system.create(path, True)
-    try:
+    with created(spark, location) as stream:
         stream.write(text.encode("utf-8"))
-    finally:
-        stream.close()
+
+
+def copy_parts(spark: SparkSession, folder: str, stream: JavaObject, skip: int = 0) -> None:
+    """Append the files that one Spark job wrote, in the order of its partitions, less `skip` bytes of the first."""
+    file_system, pattern = resolve(spark, join(folder, "part-*"))
+    parts = [status.getPath() for status in file_system.globStatus(pattern) if status.getLen()]
+    for number, part in enumerate(sorted(parts, key=lambda path: (len(path.getName()), path.getName()))):
+        with closing(file_system.open(part)) as source:
+            source.seek(0 if number else skip)
+            source.transferTo(stream)
 
 
 def read_text(spark: SparkSession, location: str) -> str:
@@ -51,11 +68,8 @@ def read_text(spark: SparkSession, location: str) -> str:
     file_system, path = resolve(spark, location)
     if not file_system.exists(path):
         return ""
-    stream = file_system.open(path)
-    try:
+    with closing(file_system.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode("utf-8")
-    finally:
-        stream.close()
 
 
 def is_parquet(location: str) -> bool:

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from staplestat.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, MAX_INLINE_RECORDS, build_session
+from staplestat.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session
 from tests import awkward_tables
 from tests.helpers import settings, write_tables
 
@@ -13,7 +13,6 @@ from tests.helpers import settings, write_tables
 LOW_LIMITS = {
     MAX_GROUP_ROWS: 20,
     MAX_BROADCAST_BYTES: 0,
-    MAX_INLINE_RECORDS: 2,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
 }
@@ -34,8 +33,15 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
