@@ -3,15 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 # Relative sizes below which an eigenvalue, a residual or a contrast's undetermined part is rounding noise.
-_RANK_TOLERANCE = 1e-12
+RANK_TOLERANCE = 1e-12
 _RESIDUAL_TOLERANCE = 1e-13
-_CONTRAST_TOLERANCE = 1e-8
+CONTRAST_TOLERANCE = 1e-5
+
+_AMBIGUOUS_DIRECTIONS = 4
 
 
 @dataclass(frozen=True)
@@ -31,32 +34,42 @@ class Design:
     def columns(self, factor: str) -> np.ndarray:
         return self.first_column(factor) + np.arange(len(self.levels[factor]))
 
-    def contrasts(self, factor: str, baseline=None) -> tuple[list, np.ndarray]:
-        """The levels other than `baseline` (by default the first), and a row for each one's difference from it."""
-        levels = self.levels[factor]
+    def against_baseline(self, factor: str, baseline=None) -> tuple[list, np.ndarray, np.ndarray]:
+        """The levels other than `baseline` (by default the first), their columns, and for each the baseline's."""
+        levels, columns = self.levels[factor], self.columns(factor)
         omitted = 0 if baseline is None else levels.index(baseline)
-        indicators = np.eye(self.width)[self.columns(factor)]
         others = [index for index in range(len(levels)) if index != omitted]
-        return [levels[index] for index in others], indicators[others] - indicators[omitted : omitted + 1]
+        return [levels[index] for index in others], columns[others], columns[[omitted] * len(others)]
+
+    def baseline_terms(self) -> tuple[np.ndarray, np.ndarray]:
+        """The columns of all levels that are not their factor's first, and for each the column of that first."""
+        _, columns, baselines = zip(*map(self.against_baseline, self.levels))
+        return np.concatenate(columns), np.concatenate(baselines)
 
 
 @dataclass(frozen=True)
 class Solution:
-    """One solution of possibly singular normal equations, with a generalized inverse of their matrix."""
+    """One solution of possibly singular normal equations, with a generalized inverse of their matrix.
+
+    `ambiguity` holds a few random directions in which the solution could be moved. A difference of two columns that
+    is not determined changes along them.
+    """
 
     coefficients: np.ndarray
-    inverse: np.ndarray
-    null_space: np.ndarray
+    inverse: Any
+    rank: int
+    ambiguity: np.ndarray
     residual_ss: float
 
-    @property
-    def rank(self) -> int:
-        return self.null_space.shape[0] - self.null_space.shape[1]
+    def differences(self, columns: np.ndarray, baselines: np.ndarray) -> np.ndarray:
+        """Each column's coefficient minus its baseline's; NaN where that differs between solutions."""
+        is_determined = np.linalg.norm(self.ambiguity[columns] - self.ambiguity[baselines], axis=1) < CONTRAST_TOLERANCE
+        return np.where(is_determined, self.coefficients[columns] - self.coefficients[baselines], np.nan)
 
-    def estimate(self, contrasts: np.ndarray) -> np.ndarray:
-        """The value of each contrast; NaN where it differs between solutions."""
-        is_determined = np.linalg.norm(contrasts @ self.null_space, axis=1) < _CONTRAST_TOLERANCE
-        return np.where(is_determined, contrasts @ self.coefficients, np.nan)
+    def variances(self, columns: np.ndarray, baseline: int) -> np.ndarray:
+        """The variance of each column's difference from one baseline, in units of the residual variance."""
+        own = self.inverse.diagonal()
+        return own[columns] + own[baseline] - 2 * self.inverse[columns, baseline] if len(columns) else own[:0]
 
 
 def cross_products(cells: pa.Table, factors: Sequence[str]) -> tuple[Design, np.ndarray, float]:
@@ -96,18 +109,33 @@ def between_products(cells: pa.Table, design: Design, centre: float, absorbed: s
 
 
 def solve(matrix: np.ndarray, counts: np.ndarray) -> Solution:
-    """Solve the normal equations in [X y]'[X y]. `counts` are the rows per indicator.
+    """Solve the normal equations in [X y]'[X y]. `counts` are the rows per indicator; a 0 leaves its column out."""
+    return solution_from(matrix, *dense_inverse(matrix[:-1, :-1], column_scale(counts), RANK_TOLERANCE))
 
-    Scaling by the counts lets one tolerance find the rank although levels differ in size by many orders.
-    """
-    scale = 1 / np.sqrt(np.maximum(counts, 1))
-    eigenvalues, vectors = np.linalg.eigh(matrix[:-1, :-1] * np.outer(scale, scale))
-    vectors, kept = vectors * scale[:, None], eigenvalues > _RANK_TOLERANCE
-    inverse = vectors[:, kept] / eigenvalues[kept] @ vectors[:, kept].T
-    coefficients = inverse @ matrix[:-1, -1]
-    residual_ss = float(matrix[-1, -1] - coefficients @ matrix[:-1, -1])
-    is_exact_fit = residual_ss <= _RESIDUAL_TOLERANCE * abs(matrix[-1, -1])
-    return Solution(coefficients, inverse, np.linalg.qr(vectors[:, ~kept]).Q, 0.0 if is_exact_fit else residual_ss)
+
+def dense_inverse(gram: np.ndarray, scale: np.ndarray, tolerance: float) -> tuple[np.ndarray, int]:
+    """A generalized inverse and the rank of a positive semi-definite matrix, going by its scaled eigenvalues."""
+    eigenvalues, vectors = np.linalg.eigh(gram * np.outer(scale, scale))
+    vectors, kept = vectors * scale[:, None], eigenvalues > tolerance
+    return vectors[:, kept] / eigenvalues[kept] @ vectors[:, kept].T, int(kept.sum())
+
+
+def column_scale(counts: np.ndarray) -> np.ndarray:
+    """Scaling by the counts lets one tolerance find the rank although levels differ in size by many orders."""
+    return (counts > 0) / np.sqrt(np.maximum(counts, 1))
+
+
+def solution_from(matrix: Any, inverse: Any, rank: int) -> Solution:
+    """Finish `solve` from a generalized inverse of X'X. Both matrices only have to multiply NumPy arrays."""
+    moments = matrix[:, -1]
+    coefficients = inverse @ moments[:-1]
+    ambiguity = np.random.default_rng(0).standard_normal((len(coefficients), _AMBIGUOUS_DIRECTIONS))
+    # The second pass takes out what rounding has left of the determined part.
+    for _ in range(2):
+        ambiguity = ambiguity - inverse @ (matrix @ np.pad(ambiguity, [(0, 1), (0, 0)]))[:-1]
+    residual_ss = float(moments[-1] - coefficients @ moments[:-1])
+    is_exact_fit = residual_ss <= _RESIDUAL_TOLERANCE * abs(moments[-1])
+    return Solution(coefficients, inverse, rank, ambiguity, 0.0 if is_exact_fit else residual_ss)
 
 
 def quadratic_forms(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:

@@ -1,20 +1,23 @@
 """Diagnostics of a fixed-effects fit: goodness of fit, collinearity, and whether each factor is needed."""
 
 import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staplestat.functions.least_squares import quadratic_forms, solve
 from staplestat.functions.tails import f_tail
-from staplestat.operators.effects import baseline_coding, level_counts, non_baseline_profiles
-from staplestat.operators.regression import FixedEffectsFit, sum_outer_products
+from staplestat.operators.effects import baseline_coding, dense_estimates, level_counts, non_baseline_profiles
+from staplestat.operators.regression import FixedEffectsFit, solve_any, sum_outer_products
+from staplestat.operators.tiles import sum_over_tasks
 from staplestat.sources import tables
 
 # The search converges quadratically, so a step this small leaves an error of about its square.
 _LAST_STEP = 1e-5
 _MAX_STEPS = 60
+# The number of eigenvectors at each end of the spectrum that the subspace of a tiled fit follows.
+_FOLLOWED = 16
 
 
 def fit_summary(fit: FixedEffectsFit, factor: str = "state") -> DataFrame:
@@ -25,43 +28,71 @@ def fit_summary(fit: FixedEffectsFit, factor: str = "state") -> DataFrame:
     return tables.from_rows(fit.profiles.sparkSession, [row], schema)
 
 
+def _eliminated(profiles: DataFrame, weights: Sequence[Column], thin: np.ndarray, is_tiled: bool) -> np.ndarray:
+    """For each weight w, the sum of w * p p' over the shares p of all profiles, times a thin matrix."""
+    if not is_tiled:
+        return sum_outer_products(profiles, len(thin), weights)[:, :-1, :-1] @ thin
+
+    def add(sums: np.ndarray, rows: Iterator[dict]) -> None:
+        for row in rows:
+            columns, shares = row["column"], np.array(row["share"])
+            sums[:, columns] += np.multiply.outer(row["weights"], np.outer(shares, shares @ thin[columns]))
+
+    listed = profiles.select("shares.column", "shares.share", F.array(*weights).alias("weights"))
+    return sum_over_tasks(listed, add, (len(weights), *thin.shape))
+
+
+def _extended(basis: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """An orthonormal basis that also spans `directions`."""
+    return np.linalg.qr(np.hstack([basis, directions])).Q
+
+
 def condition_number(fit: FixedEffectsFit) -> float | None:
     """The largest singular value of the whole 0/1 design over its smallest; None if that is zero.
 
     The design has a column per absorbed level, so X'X is never formed. Its block for those columns is
     diagonal, and eliminating it from X'X - sI leaves a dense matrix that is singular exactly when s is an
-    eigenvalue. Newton steps on s, one pass over the profiles each, find both ends of the spectrum.
+    eigenvalue. Newton steps on s, one pass over the profiles each, find both ends of the spectrum. A tiled fit
+    takes them within a subspace that each step extends by its residuals, as in Davidson's method.
     """
     if fit.rank < fit.n_params:
         return None
-    coding = baseline_coding(fit.design)
-    dense_block = coding @ fit.cross[:-1, :-1] @ coding.T
-    if fit.n_absorbed == 1:
-        return math.sqrt(np.linalg.cond(dense_block))
-
-    profiles, size, identity = non_baseline_profiles(fit), F.col("size"), np.eye(len(coding))
+    coding, profiles, size = baseline_coding(fit), non_baseline_profiles(fit), F.col("size")
+    dense_block, n_terms = coding @ fit.cross[:-1, :-1] @ coding.T, coding.shape[0]
     smallest_size, largest_size = profiles.agg(F.min(size), F.max(size)).first()
-
-    def newton_steps(*shifts: float) -> list[np.ndarray]:
+    if fit.is_tiled:
+        inverse, start = dense_estimates(fit).covariance, np.random.default_rng(0).standard_normal((n_terms, _FOLLOWED))
+        basis = _extended(dense_block @ start, inverse @ start)
+    else:
+        basis = np.eye(n_terms)
+
+    def newton_steps(*shifts: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each shift: the ascending steps to the eigenvalues, and what the subspace lacks of their vectors."""
         weights = [size * size / F.pow(size - shift, power) for shift in shifts for power in (1, 2)]
-        sums = coding @ sum_outer_products(profiles, fit.design.width, weights)[:, :-1, :-1] @ coding.T
-        steps = []
+        sums = np.hsplit(
+            coding @ np.hstack(_eliminated(profiles, weights, coding.T @ basis, fit.is_tiled)), len(weights)
+        )
+        unshifted = dense_block @ basis
         for shift, eliminated, slope in zip(shifts, sums[0::2], sums[1::2]):
-            root = np.linalg.inv(np.linalg.cholesky(identity + slope))
-            steps.append(np.linalg.eigvalsh(root @ (dense_block - shift * identity - eliminated) @ root.T))
-        return steps
+            value, descent = unshifted - shift * basis - eliminated, basis + slope
+            root = np.linalg.inv(np.linalg.cholesky(basis.T @ descent))
+            steps, vectors = np.linalg.eigh(root @ basis.T @ value @ root.T)
+            yield steps, value @ (root.T @ vectors) - descent @ (root.T @ vectors * steps)
 
     # The level sizes are poles of the elimination, and both extreme eigenvalues lie outside their range.
-    low, high = 0.0, max(float(np.linalg.eigvalsh(dense_block)[-1]), 2 * largest_size)
-    for _ in range(_MAX_STEPS):
-        from_low, from_high = newton_steps(low, high)
-        room = smallest_size - low
+    low, high = 0.0, max(float(fit.n_obs), 2 * (largest_size or 0))
+    for _ in range(_MAX_STEPS + n_terms // _FOLLOWED):
+        (from_low, low_misses), (from_high, high_misses) = newton_steps(low, high)
+        room = (smallest_size or math.inf) - low
         low_step, high_step = min(float(from_low[0]), 0.9 * room), float(from_high[-1])
         low, high = low + low_step, high + high_step
         rounding = 100 * np.finfo(float).eps * high
-        low_is_settled = abs(low_step) <= max(_LAST_STEP * min(low, room), rounding)
-        if low_is_settled and abs(high_step) <= _LAST_STEP * high:
+        low_error = max(abs(low_step), np.linalg.norm(low_misses[:, 0]))
+        high_error = max(abs(high_step), np.linalg.norm(high_misses[:, -1]))
+        if low_error <= max(_LAST_STEP * min(low, room), rounding) and high_error <= _LAST_STEP * high:
             return math.sqrt(high / low) if low > 0 else None
+        if basis.shape[1] < n_terms:
+            basis = _extended(basis, np.hstack([inverse @ low_misses[:, :_FOLLOWED], high_misses[:, -_FOLLOWED:]]))
     raise ArithmeticError("The extreme eigenvalues of the design did not converge.")
 
 
@@ -71,9 +102,10 @@ def variance_inflation(fit: FixedEffectsFit, factor: str = "state") -> DataFrame
     All come from the one inverse that the fit already has. An indicator that the other columns explain
     entirely has none.
     """
-    levels, contrasts = fit.design.contrasts(factor)
+    levels, columns, baselines = fit.design.against_baseline(factor)
     counts = level_counts(fit, factor)
-    variances, effects = quadratic_forms(contrasts, fit.within.inverse), fit.within.estimate(contrasts)
+    variances = fit.within.variances(columns, fit.design.first_column(factor))
+    effects = fit.within.differences(columns, baselines)
     rows = [
         (str(level), None if math.isnan(effect) else variance * counts[level] * (1 - counts[level] / fit.n_obs))
         for level, variance, effect in zip(levels, variances, effects)
@@ -85,11 +117,11 @@ def variance_inflation(fit: FixedEffectsFit, factor: str = "state") -> DataFrame
 
 def factor_f_tests(fit: FixedEffectsFit) -> DataFrame:
     """For each factor, the F test of the model without it against the full one. No row is read again."""
-    counts = fit.cross.diagonal()[:-1]
-    reduced = {fit.absorbed: (solve(fit.cross, counts), 0)}
+    reduced = {fit.absorbed: (solve_any(fit.cross, fit.counts), 0)}
     for factor in fit.design.levels:
-        kept = np.delete(np.arange(fit.design.width + 1), fit.design.columns(factor))
-        reduced[factor] = (solve(fit.within_cross[np.ix_(kept, kept)], counts[kept[:-1]]), fit.n_absorbed)
+        others = fit.counts.copy()
+        others[fit.design.columns(factor)] = 0
+        reduced[factor] = (solve_any(fit.within_cross, others), fit.n_absorbed)
 
     rows = []
     for factor, (solution, absorbed_rank) in reduced.items():

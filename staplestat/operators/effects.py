@@ -13,19 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staplestat.functions.f_distribution import t_critical
-from staplestat.functions.least_squares import Design, quadratic_forms
+from staplestat.functions.least_squares import quadratic_forms
 from staplestat.functions.tails import ALPHA, coefficient_p_value
+from staplestat.operators import tiles
+from staplestat.operators.joins import union_all
 from staplestat.operators.outliers import margins_with_outlier_flag
 from staplestat.operators.panel import margins
 from staplestat.operators.ranking import position_among_few
 from staplestat.operators.regression import (
     FixedEffectsFit,
-    TooManyLevels,
     fit_fixed_effects,
     profile_matrix,
+    share_products,
     sum_outer_products,
+    weighted_shares,
     with_month,
 )
+from staplestat.operators.tiles import Matrix
 from staplestat.session import run_together
 from staplestat.sources import tables
 
@@ -36,22 +40,16 @@ _ESTIMATES = "factor string, level string, coefficient double, variance_factor d
 
 
 def fit_margin_model(panel: DataFrame) -> FixedEffectsFit:
-    """The margin on state, commodity and month: does a state stay dear once the other two are allowed for?
-
-    The commodities are absorbed, unless the panel spans so many months that those have to be.
-    """
-    observations = with_month(margins(panel))
-    try:
-        return fit_fixed_effects(observations)
-    except TooManyLevels:
-        return fit_fixed_effects(observations, ["state", "commodity"], absorbed="year_month")
+    """The margin on state, commodity and month: does a state stay dear once the other two are allowed for?"""
+    return fit_fixed_effects(with_month(margins(panel)))
 
 
-def baseline_coding(design: Design) -> np.ndarray:
+def baseline_coding(fit: FixedEffectsFit) -> Matrix:
     """Maps a row of all dense indicators to the intercept and the indicators of the non-baseline levels."""
-    identity = np.eye(design.width)
-    blocks = [identity[design.columns(factor)] for factor in design.levels]
-    return np.vstack([blocks[0].sum(axis=0), *[block[1:] for block in blocks]])
+    design = fit.design
+    any_factor, terms = design.columns(next(iter(design.levels))), design.baseline_terms()[0]
+    rows = np.append(np.zeros_like(any_factor), 1 + np.arange(len(terms)))
+    return fit.matrix((1 + len(terms), design.width), rows, np.append(any_factor, terms))
 
 
 def non_baseline_profiles(fit: FixedEffectsFit) -> DataFrame:
@@ -60,55 +58,88 @@ def non_baseline_profiles(fit: FixedEffectsFit) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _DenseEstimates:
+class DenseEstimates:
+    """The intercept and the coefficients of the non-baseline dense levels."""
+
     coefficients: np.ndarray
     # In units of the residual variance.
-    covariance: np.ndarray
-    # How far the means of the absorbed levels move the solution of least norm; zero at full rank.
-    pull: np.ndarray
-
-
-def _dense_estimates(fit: FixedEffectsFit) -> _DenseEstimates:
-    design, first = fit.design, fit.first_profile
-    intercept = np.zeros(design.width)
-    intercept[[design.first_column(factor) for factor in design.levels]] = 1
-    for column, share in first.shares:
-        intercept[column] -= share
-    contrasts = np.vstack([intercept, *[design.contrasts(factor)[1] for factor in design.levels]])
+    covariance: Matrix
+    # How far the means of the absorbed levels move the solution of least norm; None at full rank.
+    pull: Matrix | None
+
+
+def _baseline_contrasts(fit: FixedEffectsFit) -> Matrix:
+    """Maps the effects of all dense columns to their part of the intercept and to the non-baseline coefficients."""
+    design = fit.design
+    terms, baselines = design.baseline_terms()
+    intercept = [(design.first_column(factor), 1.0) for factor in design.levels]
+    columns, weights = zip(*intercept, *[(column, -share) for column, share in fit.first_profile.shares])
+    numbers, ones = 1 + np.arange(len(terms)), np.ones(len(terms))
+    return fit.matrix(
+        (1 + len(terms), design.width),
+        np.concatenate([np.zeros(len(columns), int), numbers, numbers]),
+        np.concatenate([columns, terms, baselines]),
+        np.concatenate([weights, ones, -ones]),
+    )
+
+
+def dense_estimates(fit: FixedEffectsFit) -> DenseEstimates:
+    first, contrasts = fit.first_profile, _baseline_contrasts(fit)
     coefficients = contrasts @ fit.within.coefficients
     coefficients[0] += first.mean + fit.centre
-    covariance = contrasts @ fit.within.inverse @ contrasts.T
-    covariance[0, 0] += 1 / first.size
+    terms, square = np.arange(len(coefficients)), (len(coefficients),) * 2
+    covariance = contrasts @ fit.within.inverse @ contrasts.T + fit.matrix(square, terms[:1], terms[:1], 1 / first.size)
     if fit.rank == fit.n_params:
-        return _DenseEstimates(coefficients, covariance, np.zeros_like(covariance))
+        return DenseEstimates(coefficients, covariance, None)
 
     # Move along the undetermined directions to the point of least norm. The norm includes the absorbed
     # coefficients, each of which is its level's mean minus what the dense coefficients explain of it.
-    coding = baseline_coding(design)
-    plain, per_row = sum_outer_products(non_baseline_profiles(fit), design.width, [F.lit(1), 1 / F.col("size")])
+    coding, identity = baseline_coding(fit), fit.matrix(square, terms, terms)
+    plain, per_row = sum_outer_products(non_baseline_profiles(fit), fit.design.width, [F.lit(1), 1 / F.col("size")])
     absorbed_norm = coding @ plain[:-1, :-1] @ coding.T
     target = coding @ plain[:-1, -1] + fit.centre * absorbed_norm[:, 0]
-    identity = np.eye(len(coding))
     norm = identity + absorbed_norm
-    free = np.linalg.svd(contrasts @ fit.within.null_space).U[:, : fit.n_params - fit.rank]
-    pull = free @ np.linalg.solve(free.T @ norm @ free, free.T)
+    free = contrasts - contrasts @ fit.within.inverse @ fit.within_cross[:-1, :-1]
+    pull = tiles.inverse_within(free, norm)
     keep = identity - pull @ norm
     target_covariance = coding @ per_row[:-1, :-1] @ coding.T
-    return _DenseEstimates(
+    return DenseEstimates(
         keep @ coefficients + pull @ target, keep @ covariance @ keep.T + pull @ target_covariance @ pull, pull
     )
 
 
-def _absorbed_estimates(fit: FixedEffectsFit, dense: _DenseEstimates) -> DataFrame:
-    coding, width, centre = baseline_coding(fit.design), fit.design.width, fit.centre
+def _absorbed_estimates_from_tiles(fit: FixedEffectsFit, dense: DenseEstimates) -> DataFrame:
+    """`_absorbed_estimates`, with each profile joined to the matrix entries that it needs."""
+    profiles, coding, level = non_baseline_profiles(fit), baseline_coding(fit), fit.absorbed
+    products = share_products(profiles, F.col("shares"), level, "size")
+    parts = [(dense.covariance, F.lit(1.0)), *([] if dense.pull is None else [(dense.pull, -2 / F.col("size"))])]
+    terms = union_all(
+        products.join((coding.T @ own @ coding).entries(), ["row", "column"], "left").withColumn("weight", weight)
+        for own, weight in parts
+    )
+    of_dense = F.coalesce(F.sum(F.col("weight") * F.col("product") * F.col("value")), F.lit(0.0))
+    explained = weighted_shares(coding.T @ dense.coefficients)
+    return profiles.join(terms.groupBy(level).agg(of_dense.alias("of_dense")), level).select(
+        F.lit(level).alias("factor"),
+        F.col(level).cast("string").alias("level"),
+        (F.col("mean") + fit.centre - explained).alias("coefficient"),
+        (1 / F.col("size") + F.col("of_dense")).alias("variance_factor"),
+    )
+
+
+def _absorbed_estimates(fit: FixedEffectsFit, dense: DenseEstimates) -> DataFrame:
+    if fit.is_tiled:
+        return _absorbed_estimates_from_tiles(fit, dense)
+    coding, width, centre = baseline_coding(fit), fit.design.width, fit.centre
+    known, covariance, pull = dense.coefficients, dense.covariance, dense.pull
 
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             profiles = profile_matrix(batch, width)
             coded = profiles[:, :-1] @ coding.T
-            coefficients = profiles[:, -1] + centre - coded @ dense.coefficients
-            of_mean = (1 - 2 * quadratic_forms(coded, dense.pull)) / batch["size"].to_numpy()
-            variances = of_mean + quadratic_forms(coded, dense.covariance)
+            coefficients = profiles[:, -1] + centre - coded @ known
+            pulled = 0 if pull is None else quadratic_forms(coded, pull)
+            variances = (1 - 2 * pulled) / batch["size"].to_numpy() + quadratic_forms(coded, covariance)
             columns = [batch["factor"], batch["level"], coefficients, variances]
             yield pa.record_batch(columns, ["factor", "level", "coefficient", "variance_factor"])
 
@@ -124,7 +155,7 @@ def coefficient_table(fit: FixedEffectsFit, alpha: float = ALPHA, with_absorbed:
     spark = fit.profiles.sparkSession
     estimates = tables.from_rows(spark, [], _ESTIMATES)
     if fit.n_obs:
-        dense = _dense_estimates(fit)
+        dense = dense_estimates(fit)
         terms = [(factor, str(level)) for factor, levels in fit.design.levels.items() for level in levels[1:]]
         numbers = zip(dense.coefficients, dense.covariance.diagonal())
         rows = [(*term, *pair) for term, pair in zip([(INTERCEPT, None), *terms], numbers)]
@@ -165,14 +196,14 @@ def factor_effects(fit: FixedEffectsFit, factor: str = "state", alpha: float = A
 
 def level_counts(fit: FixedEffectsFit, factor: str) -> dict:
     """The number of rows at each level of a dense factor."""
-    counts = fit.cross.diagonal()[fit.design.columns(factor)]
+    counts = fit.counts[fit.design.columns(factor)]
     return dict(zip(fit.design.levels[factor], map(int, counts)))
 
 
 def determined_effects(fit: FixedEffectsFit, factor: str, baseline=None) -> dict:
     """Each other level's effect against `baseline`; None where the rows do not determine it."""
-    levels, contrasts = fit.design.contrasts(factor, baseline)
-    return {level: None if np.isnan(value) else value for level, value in zip(levels, fit.within.estimate(contrasts))}
+    levels, *pairs = fit.design.against_baseline(factor, baseline)
+    return {level: None if np.isnan(value) else value for level, value in zip(levels, fit.within.differences(*pairs))}
 
 
 def effects_without_outliers(panel: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 A resample is a count per row of how often it was drawn. The rows are numbered in a fixed order, and the
 counts for any stretch of numbers can be regenerated from the seed alone, so no resampled table exists and
 the draws do not depend on partitioning. Tasks turn the counts into weighted totals per resample; those are
-then reduced to one small system each.
+then reduced to one small system each. A model too large for that solves all resamples together by conjugate
+gradients, with the inverse of the original fit as the preconditioner.
 """
 
 import math
@@ -18,21 +19,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staplestat.functions.least_squares import solve
+from staplestat.functions.least_squares import CONTRAST_TOLERANCE, solve
 from staplestat.functions.prices import is_present, nan_to_null
 from staplestat.functions.tails import ALPHA
 from staplestat.operators.bootstrap import RESAMPLES
 from staplestat.operators.effects import determined_effects, level_counts
 from staplestat.operators.ranking import number_in_ranges
-from staplestat.operators.regression import FixedEffectsFit, design_column
+from staplestat.operators.regression import FixedEffectsFit, with_design_columns
 from staplestat.operators.sampling import SEED
+from staplestat.operators.tiles import fits_one_machine, sum_over_tasks
 from staplestat.sources import tables
+from staplestat.sources.scratch import materialize
 
 # Draws are generated for this many consecutive rows at a time. Changing it changes the draws.
 _CHUNK_ROWS = 4096
 
 _LEVELS_PER_REDUCER = 20_000
 
+# Conjugate gradients stop once the squared error, in the norm of the original fit, has fallen by this factor.
+_SETTLED = 1e-20
+
 
 def draw_counts(chunk: int, n_rows: int, resamples: int, seed: int) -> np.ndarray:
     """How often each row of a chunk is drawn in each resample, as a resamples x rows array.
@@ -75,6 +81,20 @@ def _as_matrix(vectors: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(vectors.to_pylist())).reshape(-1, width)
 
 
+def _weighted_cells(batches: Iterator[pa.RecordBatch], n_rows: int, resamples: int, seed: int) -> Iterator[tuple]:
+    """For each stretch of rows of one absorbed level: the level, its cells' two columns, their counts and sums."""
+    counts_in = lru_cache(maxsize=1)(partial(draw_counts, n_rows=n_rows, resamples=resamples, seed=seed))
+    for batch in batches:
+        chunk, place = np.divmod(batch["number"].to_numpy() - 1, _CHUNK_ROWS)
+        first, second, value = (batch[name].to_numpy() for name in ("first", "second", "value"))
+        starts = _run_starts(chunk, batch["level"].dictionary_encode().indices.to_numpy())
+        for run in map(slice, starts, [*starts[1:], None]):
+            weights = counts_in(int(chunk[run.start])).take(place[run], axis=1)
+            cells = _run_starts(first[run], second[run])
+            counts, sums = (np.add.reduceat(part, cells, axis=1) for part in (weights, weights * value[run]))
+            yield batch["level"][run.start].as_py(), first[run][cells], second[run][cells], counts, sums
+
+
 def _weighted_totals(numbered: DataFrame, shape: tuple[int, int], n_rows: int, resamples: int, seed: int) -> DataFrame:
     """Each task's part of the totals of every resample.
 
@@ -84,22 +104,13 @@ def _weighted_totals(numbered: DataFrame, shape: tuple[int, int], n_rows: int, r
     width = sum(shape)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts_in = lru_cache(maxsize=1)(partial(draw_counts, n_rows=n_rows, resamples=resamples, seed=seed))
         pair_counts, identity = np.zeros((*shape, resamples)), np.eye(width)
 
         def stretches() -> Iterator[tuple[str, np.ndarray]]:
-            for batch in batches:
-                chunk, place = np.divmod(batch["number"].to_numpy() - 1, _CHUNK_ROWS)
-                first, second, value = (batch[name].to_numpy() for name in ("first", "second", "value"))
-                starts = _run_starts(chunk, batch["level"].dictionary_encode().indices.to_numpy())
-                for run in map(slice, starts, [*starts[1:], None]):
-                    weights = counts_in(int(chunk[run.start])).take(place[run], axis=1)
-                    cells = _run_starts(first[run], second[run])
-                    counts, sums = (np.add.reduceat(part, cells, axis=1) for part in (weights, weights * value[run]))
-                    a, b = first[run][cells], second[run][cells]
-                    np.add.at(pair_counts, (a, b - shape[0]), counts.T)
-                    indicators = identity[a] + identity[b]
-                    yield batch["level"][run.start].as_py(), np.hstack([counts @ indicators, sums @ indicators])
+            for level, a, b, counts, sums in _weighted_cells(batches, n_rows, resamples, seed):
+                np.add.at(pair_counts, (a, b - shape[0]), counts.T)
+                indicators = identity[a] + identity[b]
+                yield level, np.hstack([counts @ indicators, sums @ indicators])
 
         for level, parts in groupby(stretches(), itemgetter(0)):
             yield _one_row_per_resample(level, sum(totals for _, totals in parts))
@@ -133,6 +144,77 @@ def _normal_equations(totals: DataFrame, shape: tuple[int, int], n_absorbed: int
     return placed.groupBy("resample", "reducer").applyInArrow(eliminate, "resample bigint, part binary")
 
 
+def _effects_one_by_one(numbered: DataFrame, fit: FixedEffectsFit, resamples: int, seed: int) -> DataFrame:
+    """`level` and `effect` for every resample, each solved directly by one task."""
+    factor = next(iter(fit.design.levels))
+    levels, *pairs = fit.design.against_baseline(factor)
+    shape, width = tuple(map(len, fit.design.levels.values())), fit.design.width
+
+    def refit(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(_as_matrix(batch["part"], (width + 2) * width).sum(axis=0) for batch in parts).reshape(-1, width)
+        effects = solve(np.pad(total[:-1].T, [(0, 1), (0, 0)]), total[-1]).differences(*pairs)
+        yield pa.record_batch({"level": pa.array(map(str, levels), pa.string()), "effect": effects})
+
+    totals = _weighted_totals(numbered, shape, fit.n_obs, resamples, seed)
+    equations = _normal_equations(totals, shape, fit.n_absorbed)
+    return equations.groupBy("resample").applyInArrow(refit, "level string, effect double")
+
+
+def _unexplained(stretches: DataFrame, effects: np.ndarray, with_values: bool) -> np.ndarray:
+    """X'(y - Xb) of every resample once the absorbed means are out. b is columns by 2 by resamples.
+
+    y is zero for the second of the two sets of effects, and unless `with_values` for the first too.
+    """
+    resamples, share_of_y = effects.shape[-1], np.array([[float(with_values)], [0.0]])
+
+    def add(totals: np.ndarray, rows: Iterator[dict]) -> None:
+        for _, parts in groupby(rows, itemgetter("level")):
+            fields = zip(*map(itemgetter("first", "second", "counts", "sums"), parts))
+            first, second, counts, sums = (np.frombuffer(b"".join(field)) for field in fields)
+            columns, counts = [first.astype(int), second.astype(int)], counts.reshape(-1, 1, resamples)
+            misses = share_of_y * sums.reshape(counts.shape) - counts * sum(effects[side] for side in columns)
+            misses -= counts * (misses.sum(axis=0) / np.maximum(counts.sum(axis=0), 1))
+            for side in columns:
+                np.add.at(totals, side, misses)
+
+    return sum_over_tasks(stretches, add, effects.shape)
+
+
+def _effects_together(numbered: DataFrame, fit: FixedEffectsFit, resamples: int, seed: int) -> DataFrame:
+    """`_effects_one_by_one` without any resample's matrix: each step is one pass over the weighted cells.
+
+    Every resample is solved twice. From a random start and for y = 0, all that remains is a direction in which the
+    resample leaves the effects open.
+    """
+    n_rows, names = fit.n_obs, ["level", "first", "second", "counts", "sums"]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for level, *arrays in _weighted_cells(batches, n_rows, resamples, seed):
+            yield pa.record_batch([[level], *([array.T.astype(float).tobytes()] for array in arrays)], names)
+
+    packed = numbered.mapInArrow(pack, "level string, first binary, second binary, counts binary, sums binary")
+    stretches = materialize(packed.repartition("level").sortWithinPartitions("level"))
+    effects = np.zeros((fit.design.width, 2, resamples))
+    effects[:, 1] = np.random.default_rng(seed).standard_normal(effects[:, 1].shape)
+    residual, direction, error, target = _unexplained(stretches, effects, with_values=True), 0.0, 1.0, None
+    while True:
+        correction = (fit.within.inverse @ residual.reshape(len(residual), -1)).reshape(residual.shape)
+        error, last_error = (residual * correction).sum(axis=0), error
+        target = _SETTLED * np.maximum(error, [[fit.cross.diagonal()[-1]], [1.0]]) if target is None else target
+        if not (is_open := error > target).any():
+            break
+        direction = is_open * (correction + error / np.where(last_error > 0, last_error, np.inf) * direction)
+        change = _unexplained(stretches, direction, with_values=False)
+        length = is_open * error / np.where(is_open, -(direction * change).sum(axis=0), 1)
+        effects, residual = effects + length * direction, residual + length * change
+
+    levels, columns, baselines = fit.design.against_baseline(next(iter(fit.design.levels)))
+    gaps, slack = (effects[columns] - effects[baselines]).transpose(1, 0, 2)
+    labels = pa.array(map(str, levels), pa.string()).take(np.repeat(np.arange(len(levels)), resamples))
+    determined = np.where(np.abs(slack) < CONTRAST_TOLERANCE / 10, gaps, np.nan).ravel()
+    return numbered.sparkSession.createDataFrame(pa.table({"level": labels, "effect": determined}))
+
+
 def bootstrap_effects(
     rows: DataFrame, fit: FixedEffectsFit, resamples: int = RESAMPLES, seed: int = SEED, alpha: float = ALPHA
 ) -> DataFrame:
@@ -150,27 +232,19 @@ def bootstrap_effects(
         [(str(level), counts[level], effect) for level, effect in determined_effects(fit, factor).items()],
         f"{factor} string, n bigint, coef_vs_reference double",
     )
-    levels, contrasts = fit.design.contrasts(factor)
-    shape, width = (len(counts), len(fit.design.levels[control])), fit.design.width
-
-    def refit(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(_as_matrix(batch["part"], (width + 2) * width).sum(axis=0) for batch in parts).reshape(-1, width)
-        effects = solve(np.pad(total[:-1].T, [(0, 1), (0, 0)]), total[-1]).estimate(contrasts)
-        yield pa.record_batch([pa.array(map(str, levels), pa.string()), effects], [factor, "effect"])
-
     complete = rows.where(is_present(fit.value)).dropna(subset=[fit.absorbed, factor, control])
-    coded = complete.select(
+    coded = with_design_columns(complete, fit.design).select(
         F.col(fit.absorbed).cast("string").alias("level"),
-        design_column(fit.design, factor).alias("first"),
-        design_column(fit.design, control).alias("second"),
+        F.col(f"column_{factor}").alias("first"),
+        F.col(f"column_{control}").alias("second"),
         (F.col(fit.value) - fit.centre).alias("value"),
     )
     # Rows that tie in this order are identical, so it does not matter which of them gets which number.
     numbered = number_in_ranges(coded, coded.columns, "number", fit.n_obs)
-    totals = _weighted_totals(numbered, shape, fit.n_obs, resamples, seed)
-    equations = _normal_equations(totals, shape, fit.n_absorbed)
-    resampled = equations.groupBy("resample").applyInArrow(refit, f"{factor} string, effect double")
-    intervals = resampled.groupBy(factor).agg(
+    # The direct plan holds a matrix for every resample at once, so it ends well below the size of a single one.
+    is_small = fits_one_machine(rows.sparkSession, 4 * fit.design.width)
+    resampled = (_effects_one_by_one if is_small else _effects_together)(numbered, fit, resamples, seed)
+    intervals = resampled.groupBy(F.col("level").alias(factor)).agg(
         F.percentile(nan_to_null("effect"), alpha / 2).alias("ci_low"),
         F.percentile(nan_to_null("effect"), 1 - alpha / 2).alias("ci_high"),
     )

@@ -1,11 +1,12 @@
 """Fixed-effects least squares on all rows of a panel, from one scan.
 
 Every regressor is an indicator, so counts and means per pair of levels say everything. Factors come in two
-kinds. The *dense* ones (states, months) have few levels, and only their system is solved in one place. The
-*absorbed* one (commodities) grows with the data. Its levels stay in a DataFrame of profiles and are
-eliminated by a distributed sum, as in the Frisch-Waugh-Lovell theorem.
+kinds. The *absorbed* one (commodities) grows with the data. Its levels stay in a DataFrame of profiles and are
+eliminated by a distributed sum, as in the Frisch-Waugh-Lovell theorem. That leaves a system for the *dense*
+ones (states, months). It is solved in one place while it is small, and as distributed tiles otherwise.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,17 +18,21 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from staplestat.functions.least_squares import (
+    RANK_TOLERANCE,
     Design,
     Solution,
     between_products,
+    column_scale,
     cross_products,
-    quadratic_forms,
+    solution_from,
     solve,
     values_differ,
 )
 from staplestat.functions.prices import is_present, year_month
 from staplestat.functions.tails import coefficient_p_value
+from staplestat.operators import tiles
 from staplestat.operators.joins import attach
+from staplestat.operators.tiles import Matrix, TiledMatrix
 from staplestat.session import run_together, task_budget
 from staplestat.sources import tables
 from staplestat.sources.scratch import materialize
@@ -35,18 +40,13 @@ from staplestat.sources.scratch import materialize
 DENSE_FACTORS = ("state", "year_month")
 ABSORBED_FACTOR = "commodity"
 
-# The dense system has this many rows and columns at most: over a century of months, and all states.
-MAX_DENSE_LEVELS = 2000
-_MAX_DENSE_CELLS = 1_000_000
+# Up to this many combinations of dense levels are collected, which saves a distributed sum over them.
+_COLLECTED_CELLS = 100_000
 
 # A margin is unusual if it lies more than this many residual standard deviations from its fitted value.
 UNUSUAL_DEVIATIONS = 3.0
 
 
-class TooManyLevels(ValueError):
-    """The dense factors of a model are too large to be solved in one place."""
-
-
 @dataclass(frozen=True)
 class FixedEffectsFit:
     """A fitted model. It has no baselines yet; `operators.effects` expresses it against them."""
@@ -62,14 +62,27 @@ class FixedEffectsFit:
     values_differ: bool
     centre: float
     # [X y]'[X y] for the dense columns, with y taken about `centre`.
-    cross: np.ndarray
+    cross: Matrix
     # The same once the means of each absorbed level are taken out.
-    within_cross: np.ndarray
+    within_cross: Matrix
+
+    @property
+    def is_tiled(self) -> bool:
+        return isinstance(self.cross, TiledMatrix)
+
+    @property
+    def counts(self) -> np.ndarray:
+        """The number of rows in each dense column."""
+        return self.cross.diagonal()[:-1]
+
+    def matrix(self, shape: tuple, rows: np.ndarray, columns: np.ndarray, values: np.ndarray | float = 1.0) -> Matrix:
+        """A matrix with the given entries, in the form that this fit's own matrices have."""
+        return tiles.matrix(self.profiles.sparkSession, shape, rows, columns, values, self.is_tiled)
 
     @cached_property
     def within(self) -> Solution:
         """The effects of the dense columns."""
-        return solve(self.within_cross, self.cross.diagonal()[:-1])
+        return solve_any(self.within_cross, self.counts)
 
     @property
     def n_params(self) -> int:
@@ -108,10 +121,51 @@ def _cell_statistics(value: str) -> list[Column]:
     return [aggregate(value).alias(name) for name, aggregate in aggregates.items()]
 
 
-def design_column(design: Design, factor: str) -> Column:
-    """The position in the design of each row's level of `factor`."""
-    place = F.array_position(F.lit(design.levels[factor]), F.col(factor))
-    return (design.first_column(factor) + place - 1).cast("int")
+def solve_any(matrix: Matrix, counts: np.ndarray) -> Solution:
+    """`least_squares.solve` for either form of matrix."""
+    if isinstance(matrix, TiledMatrix):
+        return solution_from(matrix, *tiles.generalized_inverse(matrix[:-1, :-1], column_scale(counts), RANK_TOLERANCE))
+    return solve(matrix, counts)
+
+
+def with_level_values(rows: DataFrame, design: Design, values: np.ndarray, prefix: str) -> DataFrame:
+    """For each dense factor, add the entry of `values` at the column of the row's level, named `prefix` + factor.
+
+    Spark knows the size of the table of levels, and broadcasts it only while that is small.
+    """
+    for factor, levels in design.levels.items():
+        kind = "double" if values.dtype == float else "int"
+        schema = f"{factor} {rows.schema[factor].dataType.simpleString()}, {prefix}{factor} {kind}"
+        by_level = zip(levels, values[design.columns(factor)].tolist())
+        rows = rows.join(tables.from_rows(rows.sparkSession, by_level, schema), factor, "left")
+    return rows
+
+
+def with_design_columns(rows: DataFrame, design: Design) -> DataFrame:
+    """Add `column_` + factor: the position in the design of the row's level of each dense factor."""
+    return with_level_values(rows, design, np.arange(design.width), "column_")
+
+
+def _dense_cross_products(cells: DataFrame, factors: Sequence[str]) -> tuple[Design, Matrix, float, bool]:
+    """`least_squares.cross_products` and `values_differ` for any number of cells and levels."""
+    spark = cells.sparkSession
+    few = cells.limit(_COLLECTED_CELLS + 1).toArrow()
+    n_levels = sum(pc.count_distinct(few[factor]).as_py() for factor in factors)
+    if len(few) <= _COLLECTED_CELLS and tiles.fits_one_machine(spark, n_levels):
+        return *cross_products(few, factors), values_differ(few)
+
+    design = Design({name: cells.select(name).distinct().toArrow().column(0).sort().to_pylist() for name in factors})
+    size = F.col("size")
+    centre, scatter, differ = cells.agg(
+        F.sum(size * F.col("mean")) / F.sum(size), F.sum(size * F.col("variance")), F.min("low") < F.max("high")
+    ).first()
+    ones = [F.struct(F.col(f"column_{name}").alias("column"), F.lit(1.0).alias("share")) for name in factors]
+    profiles = with_design_columns(cells, design).select(
+        size.cast("double"), (F.col("mean") - centre).alias("mean"), F.array(*ones).alias("shares")
+    )
+    # One more profile, without any level, carries the squares of y about the means of the cells.
+    profiles = profiles.union(tables.from_rows(spark, [(scatter, 1.0, [])], profiles.schema.simpleString()))
+    return design, sum_outer_products(profiles, design.width, [size])[0], centre, differ
 
 
 def fit_fixed_effects(
@@ -125,12 +179,7 @@ def fit_fixed_effects(
     sets = [list(factors), *[[absorbed, factor] for factor in factors]]
     totals = materialize(rows.groupingSets(sets, absorbed, *factors).agg(*_cell_statistics(value)))
 
-    cells = totals.where(F.isnull(absorbed)).limit(_MAX_DENSE_CELLS + 1).toArrow()
-    n_levels = sum(pc.count_distinct(cells[factor]).as_py() for factor in factors)
-    if len(cells) > _MAX_DENSE_CELLS or n_levels > MAX_DENSE_LEVELS:
-        raise TooManyLevels(f"The factors {list(factors)} have too many levels; make the largest the absorbed one.")
-    design, cross, centre = cross_products(cells, factors)
-
+    design, cross, centre, differ = _dense_cross_products(totals.where(F.isnull(absorbed)), factors)
     profiles = materialize(_profiles(totals.where(F.isnotnull(absorbed)), design, absorbed, centre))
     (between,), (n_absorbed, first_profile) = run_together(
         rows.sparkSession,
@@ -146,16 +195,16 @@ def fit_fixed_effects(
         first_profile=first_profile,
         cross=cross,
         centre=centre,
-        n_obs=pc.sum(cells["size"]).as_py() or 0,
-        values_differ=values_differ(cells),
+        n_obs=int(cross.diagonal()[design.columns(factors[0])].sum()),
+        values_differ=differ,
         within_cross=cross - between,
     )
 
 
 def _profiles(pair_totals: DataFrame, design: Design, absorbed: str, centre: float) -> DataFrame:
     """One row per absorbed level. Its list has at most one entry per dense column, however large it is."""
-    column = F.coalesce(*[design_column(design, factor) for factor in design.levels]).alias("column")
-    gathered = pair_totals.groupBy(absorbed).agg(
+    column = F.coalesce(*[f"column_{factor}" for factor in design.levels]).alias("column")
+    gathered = with_design_columns(pair_totals, design).groupBy(absorbed).agg(
         (F.sum("size") / len(design.levels)).alias("rows"),
         (F.sum(F.col("size") * (F.col("mean") - centre)) / F.sum("size")).alias("mean"),
         F.collect_list(F.struct(column, "size")).alias("counts"),
@@ -179,9 +228,22 @@ def profile_matrix(profiles: pa.RecordBatch, width: int) -> np.ndarray:
     return matrix
 
 
-def sum_outer_products(profiles: DataFrame, width: int, weights: Sequence[Column]) -> np.ndarray:
-    """For each weight w, the sum of w * p p' over all rows p of `profile_matrix`, in one pass."""
+def share_products(profiles: DataFrame, shares: Column, *kept: Column | str) -> DataFrame:
+    """The `kept` columns with `row`, `column` and `product` for each entry of each profile's p p' that is not zero."""
+    once = profiles.select(*kept, shares.alias("_all")).withColumn("_a", F.explode("_all"))
+    twice = once.withColumn("_b", F.explode("_all"))
+    entry = {"row": F.col("_a.column"), "column": F.col("_b.column"), "product": F.col("_a.share") * F.col("_b.share")}
+    return twice.withColumns(entry).drop("_all", "_a", "_b")
+
+
+def sum_outer_products(profiles: DataFrame, width: int, weights: Sequence[Column]) -> Sequence[Matrix]:
+    """For each weight w, the sum of w * p p' over all rows p of `profile_matrix`."""
     shape = (len(weights), width + 1, width + 1)
+    if not tiles.fits_one_machine(profiles.sparkSession, width):
+        shares = F.array_append("shares", F.struct(F.lit(width).alias("column"), F.col("mean").alias("share")))
+        products = [share_products(profiles, shares, weight.alias("weight")) for weight in weights]
+        value = F.col("weight") * F.col("product")
+        return [TiledMatrix.from_entries(own.withColumn("value", value), shape[1:]) for own in products]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
@@ -200,22 +262,20 @@ def sum_outer_products(profiles: DataFrame, width: int, weights: Sequence[Column
     return result
 
 
+def weighted_shares(effects: np.ndarray) -> Column:
+    """The mean, over the rows of a profile, of the `effects` of the dense columns."""
+    by_column = F.from_json(F.lit(json.dumps(effects.tolist())), "array<double>")
+    return F.aggregate("shares", F.lit(0.0), lambda total, own: total + own["share"] * F.get(by_column, own["column"]))
+
+
 def with_fitted(rows: DataFrame, fit: FixedEffectsFit, deviations: float = UNUSUAL_DEVIATIONS) -> DataFrame:
     """Add each row's `fitted` value, and `is_unusual` where the model does not come close to explaining it."""
     effects = fit.within.coefficients
-    by_column = F.lit(effects.tolist()).cast("array<double>")
-
-    def add_share(total: Column, entry: Column) -> Column:
-        return total + entry["share"] * F.get(by_column, entry["column"])
-
-    intercept = F.col("mean") + fit.centre - F.aggregate("shares", F.lit(0.0), add_share)
+    intercept = F.col("mean") + fit.centre - weighted_shares(effects)
     scored = attach(rows, fit.profiles.select(fit.absorbed, intercept.alias("fitted")), [fit.absorbed])
-    for factor, levels in fit.design.levels.items():
-        schema = f"{factor} {rows.schema[factor].dataType.simpleString()}, _effect double"
-        by_level = tables.from_rows(rows.sparkSession, zip(levels, effects[fit.design.columns(factor)]), schema)
-        # At most MAX_DENSE_LEVELS rows, which the fit has checked.
-        scored = scored.join(F.broadcast(by_level), factor, "left")
-        scored = scored.withColumn("fitted", F.col("fitted") + F.col("_effect")).drop("_effect")
+    level_effects = [F.col(f"_effect_{factor}") for factor in fit.design.levels]
+    scored = with_level_values(scored, fit.design, effects, "_effect_")
+    scored = scored.withColumn("fitted", sum(level_effects, F.col("fitted")))
     is_unusual = F.lit(False)
     if fit.residual_variance:
         is_unusual = F.abs(F.col(fit.value) - F.col("fitted")) > deviations * fit.residual_variance**0.5
@@ -244,16 +304,16 @@ def effects_per_group(
             within[-1], within[:, -1] = 0, 0
         solution = solve(within, counts)
         degrees = pc.sum(cells["size"]).as_py() - pc.count_distinct(cells[control]).as_py() - solution.rank
-        levels, contrasts = design.contrasts(factor)
-        variances = quadratic_forms(contrasts, solution.inverse) * solution.residual_ss / max(degrees, 1)
+        levels, columns, _ = design.against_baseline(factor)
+        variances = solution.variances(columns, 0) * solution.residual_ss / max(degrees, 1)
         level_type = cells[factor].type
         effects = [
             pa.repeat(cells[group][0], len(levels)),
             pa.array(levels, level_type),
             pa.array(design.levels[factor][:1] * len(levels), level_type),
             counts[1:].astype(np.int64),
-            contrasts @ solution.coefficients,
-            np.sqrt(variances),
+            solution.coefficients[columns] - solution.coefficients[0],
+            np.sqrt(np.maximum(variances, 0)),
             np.full(len(levels), degrees),
         ]
         is_full_rank = solution.rank == design.width - 1

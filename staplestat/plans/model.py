@@ -6,6 +6,7 @@ from staplestat.jobs.analysis import publish_state_effects, stored_state_effects
 from staplestat.jobs.layout import Layout
 from staplestat.jobs.serving import run_brief_table
 from staplestat.operators import diagnostics, effects, regression
+from staplestat.operators.gaps import adjusted_gaps
 from staplestat.operators.model_bootstrap import bootstrap_effects
 from staplestat.plans.inputs import load_margins, load_panel
 from staplestat.session import run_together
@@ -41,6 +42,11 @@ def state_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.factor_effects(_fit(spark, data_dir))
 
 
+def adjusted_state_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adjusted margin gap between every two states, tested as one family, with the widest marked."""
+    return adjusted_gaps(_fit(spark, data_dir))
+
+
 def state_vif(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much collinearity inflates the variance of each state effect."""
     return diagnostics.variance_inflation(_fit(spark, data_dir))

@@ -2,17 +2,20 @@
 
 import random
 from datetime import date
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from staplestat.operators import diagnostics, effects, regression
+from staplestat.operators.gaps import adjusted_gaps
 from staplestat.operators.model_bootstrap import bootstrap_effects, draw_counts
 from staplestat.plans import model
-from staplestat.plans.inputs import load_margins
+from staplestat.plans.inputs import load_margins, load_panel
+from staplestat.session import MAX_DENSE_LEVELS
 from tests import brute_force
-from tests.helpers import assert_same_rows, records, write_tables
+from tests.helpers import assert_same_rows, records, settings, write_tables
 
 
 def _block(states, commodities, months, days=4, seed=0):
@@ -70,16 +73,19 @@ def _residual_ss(design, y):
     return float(((y - design @ coefficients) ** 2).sum()), rank
 
 
-def test_fit_diagnostics(spark, case):
-    folder, rows, dense = case
-    expected = {
+def _diagnostics(rows, dense):
+    return {
         "n_obs": len(rows),
         "n_params": len(dense.terms),
         "baseline_state": min(rows.state),
         "r_squared": 1 - dense.residuals.var() / rows.margin_pct.var(ddof=0),
         "condition_number": np.linalg.cond(dense.design) if dense.rank == len(dense.terms) else None,
     }
-    assert_same_rows(model.fixed_effects_fit(spark, folder), [expected], 1e-8)
+
+
+def test_fit_diagnostics(spark, case):
+    folder, rows, dense = case
+    assert_same_rows(model.fixed_effects_fit(spark, folder), [_diagnostics(rows, dense)], 1e-8)
 
 
 def test_all_coefficients_are_those_of_the_pseudo_inverse(spark, case):
@@ -223,6 +229,7 @@ def test_a_panel_without_margins_gives_empty_results(spark, empty_dir):
     assert [row.df_factor for row in model.factor_f_tests(spark, empty_dir).collect()] == [0, 0, 0]
     for query in (
         model.state_effects,
+        model.adjusted_state_gaps,
         model.state_vif,
         model.state_effects_by_commodity,
         model.state_effects_without_outliers,
@@ -244,27 +251,68 @@ def test_a_balanced_design_has_the_textbook_inflation(spark):
     assert [row.seed for row in effects.factor_effects(fit, "seed").collect()] == ["2", "1"]
 
 
-def test_too_many_dense_levels_are_refused_with_advice(spark):
-    rows = spark.range(regression.MAX_DENSE_LEVELS + 1).select(
-        "id", F.lit("p").alias("commodity"), F.lit(0.1).alias("margin_pct")
-    )
-    with pytest.raises(ValueError, match="absorbed"):
-        regression.fit_fixed_effects(rows, ["id"])
-
-
-def test_a_panel_of_very_many_months_absorbs_those_instead(spark, tmp_path):
-    months = [date(1800 + number // 12, number % 12 + 1, 1) for number in range(regression.MAX_DENSE_LEVELS + 1)]
-    panel = [
-        (state, commodity, day, 10 + premium + len(commodity) + day.year % 7, 10.0)
-        for state, premium in (("A", 0), ("B", 2))
-        for commodity in ("p", "qq")
-        for day in months
+def _assert_equals_the_dense_fit(spark, folder):
+    """Coefficients, intervals, inflation factors and diagnostics, all from one fit, which is returned."""
+    rows = brute_force.margins(folder)
+    dense, fit = brute_force.dense_fit(rows), effects.fit_margin_model(load_panel(spark, folder))
+    assert fit.is_tiled and fit.rank == dense.rank
+    assert_same_rows(effects.coefficient_table(fit), _coefficients(dense), 1e-6, 1e-9)
+    assert_same_rows(diagnostics.fit_summary(fit), [_diagnostics(rows, dense)], 1e-7)
+    variance, counts = dense.residuals @ dense.residuals / dense.degrees, rows.state.value_counts()
+    for state, vif, *_ in diagnostics.variance_inflation(fit).collect():
+        expected = dense.std_errors["state", state] ** 2 / variance * counts[state] * (1 - counts[state] / len(rows))
+        assert vif == (pytest.approx(expected) if ("state", state) in dense.determined else None)
+    return fit
+
+
+@pytest.mark.parametrize("design", ["separate islands", "many months"])
+def test_a_system_in_tiles_gives_the_same_results(spark, tmp_path, design):
+    panel = DESIGNS.get(design) or [
+        (state, commodity, day.replace(year=year), *prices)
+        for year in range(2016, 2020)
+        for state, commodity, day, *prices in _block("ABC", "pq", range(1, 13), seed=year)
     ]
     folder = write_tables(tmp_path, price_panel=panel)
-    assert model.state_effects(spark, folder).first()[:2] == ("B", pytest.approx(0.2))
-    assert model.fixed_effects_fit(spark, folder).first()[:4] == (len(panel), len(months) + 2, "A", 1)
-    per_commodity = model.state_effects_by_commodity(spark, folder).collect()
-    assert [row.coef_vs_reference for row in per_commodity] == pytest.approx([0.2, 0.2])
+    in_one_place = effects.fit_margin_model(load_panel(spark, folder))
+    expected = [records(result(in_one_place)) for result in (diagnostics.factor_f_tests, adjusted_gaps)]
+    with settings(spark, {MAX_DENSE_LEVELS: in_one_place.design.width - 1}):
+        fit = _assert_equals_the_dense_fit(spark, folder)
+        for result, rows in zip((diagnostics.factor_f_tests, adjusted_gaps), expected):
+            assert_same_rows(result(fit), rows, 1e-7)
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("crowded", ["months and commodities", "states"])
+def test_thousands_of_levels_are_fitted(spark, tmp_path, crowded):
+    chance = random.Random(5)
+    if crowded == "states":
+        panel = _block("ABC", "pqr", [1, 2, 3])
+        keys = [(f"Misspelt {n}", chance.choice("pqr"), date(2021, 1 + n % 3, 1)) for n in range(2000)]
+    else:
+        panel, months = [], [date(1800 + n // 12, n % 12 + 1, 1) for n in range(2101)]
+        keys = [(state, f"crop {n}", day) for n in range(2100) for state in "AB" for day in months[n : n + 2]]
+    panel += [(*key, 12 + chance.gauss(0, 1), 10.0) for key in keys]
+    _assert_equals_the_dense_fit(spark, write_tables(tmp_path, price_panel=panel))
+
+
+def test_gaps_equal_refitting_with_each_baseline(spark, case):
+    folder, rows, _ = case
+    gaps, states = records(model.adjusted_state_gaps(spark, folder)), sorted(set(rows.state))
+    assert sorted((row["state_a"], row["state_b"]) for row in gaps) == list(combinations(states, 2))
+    for baseline in states[-3:]:
+        dense = brute_force.dense_fit(rows, baseline)
+        estimates = {
+            row["level"]: row for row in _coefficients(dense) if (row["factor"], row["level"]) in dense.determined
+        }
+        for row in (row for row in gaps if row["state_b"] == baseline):
+            expected = [
+                estimates.get(row["state_a"], {}).get(name) for name in ("coefficient", "ci_low", "ci_high", "p_value")
+            ]
+            assert [row[name] for name in ("gap", "ci_low", "ci_high", "p_value")] == pytest.approx(expected)
+    tested = sorted((row for row in gaps if row["gap"] is not None), key=lambda row: -row["p_value"])
+    adjusted = np.minimum.accumulate([row["p_value"] * len(tested) / (len(tested) - n) for n, row in enumerate(tested)])
+    assert [row["p_value_bh"] for row in tested] == pytest.approx(adjusted)
+    assert [row for row in gaps if row["is_widest"]] == [max(tested, key=lambda row: abs(row["gap"]))]
 
 
 def test_every_resample_has_exactly_as_many_rows_as_the_table():
@@ -275,7 +323,8 @@ def test_every_resample_has_exactly_as_many_rows_as_the_table():
     assert counts[:4096].sum(axis=0).var() == pytest.approx(10_000 * 0.4096 * 0.5904, rel=0.3)
 
 
-def test_the_bootstrap_equals_refitting_each_resample(spark, awkward_dir, either_plan):
+@pytest.mark.parametrize("max_levels", [2000, 40], ids=["one by one", "together"])
+def test_the_bootstrap_equals_refitting_each_resample(spark, awkward_dir, either_plan, max_levels):
     rows = brute_force.margins(awkward_dir).sort_values(["commodity", "state", "year_month", "margin_pct"])
     refits = []
     for counts in draw_counts(0, len(rows), 30, seed=7):
@@ -283,7 +332,9 @@ def test_the_bootstrap_equals_refitting_each_resample(spark, awkward_dir, either
         refits.append(brute_force.dense_fit(resample, baseline_state=min(rows.state)).determined)
 
     observations = regression.with_month(load_margins(spark, awkward_dir)).repartition(3)
-    actual = bootstrap_effects(observations, regression.fit_fixed_effects(observations), resamples=30, seed=7).collect()
+    fit = regression.fit_fixed_effects(observations)
+    with settings(spark, {MAX_DENSE_LEVELS: max_levels}):
+        actual = bootstrap_effects(observations, fit, resamples=30, seed=7).collect()
     assert len(actual) == rows.state.nunique() - 1
     for row in actual:
         determined = [refit["state", row.state] for refit in refits if ("state", row.state) in refit]
