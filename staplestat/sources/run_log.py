@@ -63,12 +63,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     `is_event` says that the line is one whole JSON object with an event type and a job name. For any other
     line, such as one cut off by a crash, all columns but `line_no` are null. Absent lists become empty.
     """
-    # Spark would read a prefix of a broken object and ignore text after a whole one; inside brackets it
-    # does neither. Passing the result through a generator keeps later filters from parsing again.
-    objects = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), f"array<{EVENT}>", _STRICT_JSON)
-    parsed = lines.where(F.col("line").rlike(r"(?U)\S")).select("line_no", F.explode(F.array(objects)).alias("objects"))
-    first = F.get("objects", 0)
-    is_event = (F.size("objects") == 1) & first["eventType"].isNotNull() & first["job"]["name"].isNotNull()
+    # Spark would read a prefix of a broken object and ignore text after a whole one. So the line is parsed as the
+    # first of two elements, and counts only if the second, which no line can imitate, is reached as well.
+    seal = F.xxhash64("line").cast("string")
+    sealed = F.concat(F.lit("["), "line", F.lit(',{"producer":"'), seal, F.lit('"}]'))
+    # Passing the result through a generator keeps later filters from parsing again.
+    objects = F.explode(F.array(F.from_json(sealed, f"array<{EVENT}>", _STRICT_JSON)))
+    parsed = lines.where(F.col("line").rlike(r"(?U)\S")).select("line_no", seal.alias("seal"), objects.alias("objects"))
+    first, is_whole = F.get("objects", 0), F.get("objects", 1)["producer"] == F.col("seal")
+    is_event = is_whole & first["eventType"].isNotNull() & first["job"]["name"].isNotNull()
     events = parsed.select("line_no", F.when(is_event, first).alias("event"))
     lists = [
         F.when(F.isnotnull("event"), F.coalesce(f"event.{side}", F.array().cast(_DATASETS))).alias(side)

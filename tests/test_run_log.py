@@ -23,3 +23,20 @@ def test_event_times_do_not_depend_on_the_session_time_zone(spark):
     with settings(spark, {"spark.sql.session.timeZone": "America/Lima"}):
         parsed = records(run_log.parse_lines(tables.from_rows(spark, lines, tables.LOG_LINES)).orderBy("line_no"))
     assert [row["event_time"] for row in parsed] == [datetime(2024, 1, 1, microsecond=1, tzinfo=UTC)] * 3 + [None] * 3
+
+
+def test_only_one_whole_object_is_an_event(spark):
+    whole = event("START", "job")
+    broken = [
+        f"{whole}]",
+        f"{whole}] junk",
+        f"{whole},",
+        f"{whole},{whole}",
+        f"{whole},{whole}]",
+        f"[{whole}]",
+        whole[:-1],
+        "null",
+    ]
+    lines = tables.from_rows(spark, enumerate([f" {whole} ", *broken]), tables.LOG_LINES)
+    parsed = run_log.parse_lines(lines).orderBy("line_no").collect()
+    assert [row.is_event for row in parsed] == [True] + [False] * len(broken)
