@@ -10,7 +10,7 @@ from staplestat.operators.contracts import Contract, raw_contract, real_date
 from staplestat.operators.joins import join_on, lookup
 from staplestat.operators.outliers import FENCE_FACTOR, flag_outliers
 from staplestat.sources import tables
-from staplestat.sources.scratch import materialize
+from staplestat.sources.scratch import stage
 
 _DETAILS = ("unit", "source_dataset_id", "source_file_sha256", "ingested_at")
 
@@ -26,17 +26,29 @@ def cleaning_contract(raw: DataFrame, registry: DataFrame) -> Contract:
     return raw_contract(registry, schema).plus(real_date("date"))
 
 
-def keep_first(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def _first_of_each_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """An aggregation and not a window, so repeats of a hot key collapse before the shuffle."""
+    position = F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
+    firsts = [F.min_by(name, position).alias(name) for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(*firsts, (F.count("*") - 1).alias("n_dropped"))
+
+
+def keep_first(
+    rows: DataFrame, key: Sequence[str], order_by: Sequence[str], keys_from: DataFrame | None = None
+) -> DataFrame:
     """The first row of each key in `order_by`, with `n_dropped` counting the key's other rows.
 
-    The first row wins even if its values are missing. Rows that tie in `order_by` must be identical. This is
-    an aggregation and not a window, so repeats of a hot key collapse before the shuffle.
+    The first row wins even if its values are missing. Rows that tie in `order_by` must be identical.
+
+    Most keys come once. So the keys' hashes are counted first, and only the rows whose hash repeats are compared
+    and sorted whole. That count may read `keys_from`, any table with at least these rows that is cheaper to scan.
     """
-    position = F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
-    firsts = [F.min_by(name, position).alias(name) for name in rows.columns if name not in key]
-    # Text values make Spark aggregate by sorting. A leading hash settles nearly all of its comparisons.
-    groups = rows.groupBy(F.hash(*key).alias("_key_hash"), *key)
-    return groups.agg(*firsts, (F.count("*") - 1).alias("n_dropped")).select(*rows.columns, "n_dropped")
+    hashes = (rows if keys_from is None else keys_from).groupBy(F.xxhash64(*key).alias("_key_hash")).count()
+    repeated = lookup(hashes.where("count > 1").select("_key_hash"))
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*key))
+    single = hashed.join(repeated, "_key_hash", "left_anti").withColumn("n_dropped", F.lit(0).cast("long"))
+    contested = _first_of_each_key(hashed.join(repeated, "_key_hash", "left_semi"), ["_key_hash", *key], order_by)
+    return single.unionByName(contested).select(*rows.columns, "n_dropped")
 
 
 def parse_types(raw: DataFrame, strict: bool = True) -> DataFrame:
@@ -58,7 +70,8 @@ def kept_prices(raw: DataFrame, registry: DataFrame) -> DataFrame:
     `price_missing` marks the rows without a price, and `price_normalized` is the price of one unit.
     """
     valid = cleaning_contract(raw, registry).accepted(raw).drop("note")
-    kept = keep_first(parse_types(valid, strict=False), tables.LONG_KEY, load_order(raw))
+    # A valid date has only one spelling, so keys can be compared before they are parsed.
+    kept = parse_types(keep_first(valid, tables.LONG_KEY, load_order(raw), keys_from=raw), strict=False)
     return kept.withColumns({"price_missing": F.isnull("price"), "price_normalized": per_unit_price()})
 
 
@@ -67,12 +80,12 @@ def clean_long(
 ) -> DataFrame:
     """The clean long table: the `kept_prices` with `price_outlier`. Flagged rows stay.
 
-    The fences take a pass of their own, so the kept rows are materialized. Callers that need neither units
-    nor provenance should switch `with_details` off, which keeps that text out of the shuffle and the copy.
+    The fences take a pass of their own, so the kept rows are staged. Callers that need neither units
+    nor provenance should switch `with_details` off, which keeps that text out of the copy.
     """
     columns = [name for name in tables.column_names(tables.LONG_PRICES) if with_details or name not in _DETAILS]
     kept = kept_prices(raw, registry).select(*[name for name in columns if name != "price_outlier"])
-    return flag_outliers(materialize(kept), k=k).select(*columns)
+    return flag_outliers(stage(kept), k=k).select(*columns)
 
 
 def reconcile_rows(raw: DataFrame, registry: DataFrame) -> DataFrame:
@@ -83,7 +96,7 @@ def reconcile_rows(raw: DataFrame, registry: DataFrame) -> DataFrame:
     order = load_order(raw)
     position = (F.struct(*order) if len(order) > 1 else F.col(order[0])).alias("position")
     judged = parse_types(cleaning_contract(raw, registry).with_verdict(raw), strict=False)
-    judged = materialize(judged.select(*tables.LONG_KEY, "source_dataset_id", "price", "is_valid", position))
+    judged = stage(judged.select(*tables.LONG_KEY, "source_dataset_id", "price", "is_valid", position))
 
     # Only keys that came more than once are joined back; all other valid rows are kept by definition.
     firsts = keep_first(judged.where("is_valid"), tables.LONG_KEY, ["position"]).where("n_dropped > 0")

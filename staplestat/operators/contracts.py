@@ -22,10 +22,15 @@ from staplestat.sources import tables
 PRICE_PATTERN = "[0-9]+([.][0-9]+)?"
 DIGEST_PATTERN = "[0-9a-f]{64}"
 
+REASONS = "array<struct<column_name: string, check_name: string, failed_value: string>>"
+
 _REQUIRED_TEXT = ("date", "state", "market", "commodity", "unit")
 _REQUIRED_PROVENANCE = ("source_dataset_id", "source_file_sha256", "ingested_at")
 _REPORT = "column_name string, check_name string, n_failed bigint, example string"
 
+# A column, the check that it fails, and the type that was found.
+SchemaProblem = tuple[str, str, str | None]
+
 
 class ContractError(ValueError):
     """A table breaks its contract. The message lists every broken rule."""
@@ -95,15 +100,8 @@ class Contract:
     def plus(self, *rules: Rule) -> "Contract":
         return replace(self, rules=[*self.rules, *rules])
 
-    def schema_problems(self, table: DataFrame) -> list[tuple[str, str, str | None]]:
-        """(column, check, type found) for each missing, unexpected or mistyped column. Reads no data."""
-        expected = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.schema)}
-        found = dict(table.dtypes)
-        return [
-            *[(name, "missing_column", None) for name in expected if name not in found],
-            *[(name, "unexpected_column", kind) for name, kind in found.items() if name not in expected],
-            *[(name, "type", kind) for name, kind in found.items() if expected.get(name, kind) != kind],
-        ]
+    def schema_problems(self, table: DataFrame) -> list[SchemaProblem]:
+        return schema_problems(table, self.schema)
 
     def with_verdict(self, table: DataFrame) -> DataFrame:
         """Every row, with `is_valid` saying that it keeps all row rules."""
@@ -119,12 +117,13 @@ class Contract:
         failing = self._with_members(table).where(self._any_broken())
         return failing.select(*table.columns, F.array_compact(reasons).alias("reasons"))
 
-    def report(self, table: DataFrame) -> DataFrame:
+    def report(self, table: DataFrame, source_problems: Sequence[SchemaProblem] = ()) -> DataFrame:
         """One row per rule with `n_failed` and one failing `example`, also where nothing fails.
 
-        Each schema problem adds a row. The rules of a missing or mistyped column cannot run and are left out.
+        Each schema problem adds a row, as do the `source_problems` of tables that this one was derived from. The
+        rules of a missing or mistyped column cannot run and are left out.
         """
-        problems = self.schema_problems(table)
+        problems = [*source_problems, *self.schema_problems(table)]
         unusable = {column for column, _, _ in problems}
         rules = [rule for rule in self.rules if rule.column not in unusable]
         lines = [(column, check, 1, found) for column, check, found in problems]
@@ -144,18 +143,17 @@ class Contract:
 
     def violations(self, table: DataFrame) -> list[str]:
         """One line of text per broken rule."""
-        broken = self.report(table).where(F.col("n_failed") > 0).collect()
-        return sorted(
-            f"{row.column_name} fails {row.check_name} {row.n_failed} time(s), for example {row.example!r}"
-            for row in broken
-        )
+        return _describe(self.report(table))
 
     def enforce(self, table: DataFrame) -> DataFrame:
         """Return `table` if it keeps the contract; otherwise raise one error that lists every broken rule."""
-        if violations := self.violations(table):
-            raise ContractError("\n  ".join([f"The {self.name} breaks its contract:", *violations]))
+        self.raise_if_broken(self.report(table))
         return table
 
+    def raise_if_broken(self, report: DataFrame) -> None:
+        if violations := _describe(report):
+            raise ContractError("\n  ".join([f"The {self.name} breaks its contract:", *violations]))
+
     def _with_members(self, table: DataFrame) -> DataFrame:
         for rule in self.rules:
             if rule.members is not None:
@@ -173,6 +171,24 @@ class Contract:
         )
 
 
+def _describe(report: DataFrame) -> list[str]:
+    return sorted(
+        f"{row.column_name} fails {row.check_name} {row.n_failed} time(s), for example {row.example!r}"
+        for row in report.where(F.col("n_failed") > 0).collect()
+    )
+
+
+def schema_problems(table: DataFrame, schema: str) -> list[SchemaProblem]:
+    """Each missing, unexpected or mistyped column. Reads no data."""
+    expected = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    found = dict(table.dtypes)
+    return [
+        *[(name, "missing_column", None) for name in expected if name not in found],
+        *[(name, "unexpected_column", kind) for name, kind in found.items() if name not in expected],
+        *[(name, "type", kind) for name, kind in found.items() if expected.get(name, kind) != kind],
+    ]
+
+
 def _reason(rule: Rule) -> Column:
     return F.struct(
         F.lit(rule.column).alias("column_name"),

@@ -4,11 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staplestat.functions.prices import nan_to_null, per_unit_price
-from staplestat.operators.contracts import usable_report_contract
+from staplestat.operators.contracts import schema_problems, usable_report_contract, wide_contract
 from staplestat.operators.panel import PRICE_COLUMNS, with_margin
-from staplestat.sources.tables import PANEL_KEY
+from staplestat.sources.tables import PANEL_KEY, PRICE_FEED, PRICE_PANEL, WIDE_PRICES
 
 # A report as `deciding_reports` keeps it. Structs compare field by field, so this is also the arrival order.
 REPORT = "struct<received_at: timestamp, report_id: bigint, price: double>"
@@ -32,13 +33,27 @@ def deciding_reports(feed: DataFrame, pick: Callable[[Column], Column]) -> DataF
 
 
 def append_unchecked(panel: DataFrame, feed: DataFrame) -> DataFrame:
-    """The wide table that would result if the feed's days were simply appended, first reports as they are.
-
-    Checking it against the wide contract tells whether a delivery is safe to append or has to be merged.
-    """
+    """The wide table that would result if the feed's days were simply appended, first reports as they are."""
     sides = [
         F.min_by(per_unit_price(), F.when(F.col("market") == market, F.col("report_id"))).alias(name)
         for market, name in PRICE_COLUMNS.items()
     ]
     feed_days = feed.groupBy(*PANEL_KEY).agg(*sides)
-    return with_margin(panel.unionByName(feed_days, allowMissingColumns=True))
+    return with_margin(panel.drop("margin_pct").unionByName(feed_days))
+
+
+def append_report(panel: DataFrame, feed: DataFrame, strict: bool = False) -> DataFrame:
+    """The wide contract's report on `append_unchecked`: is a delivery safe to append, or must it be merged?
+
+    Both schemas are checked as they are stored, since a union would coerce them. A column that is missing or
+    mistyped is reported and takes no part in the row rules. With `strict`, any failure raises one error.
+    """
+    problems, usable = [], []
+    for table, schema in ((panel, WIDE_PRICES if "margin_pct" in panel.columns else PRICE_PANEL), (feed, PRICE_FEED)):
+        own = schema_problems(table, schema)
+        problems += own
+        usable.append(table.drop(*[column for column, _, _ in own]).to(StructType.fromDDL(schema)))
+    report = wide_contract().report(append_unchecked(*usable), problems)
+    if strict:
+        wide_contract().raise_if_broken(report)
+    return report

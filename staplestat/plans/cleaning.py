@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from staplestat.jobs.layout import Layout
 from staplestat.jobs.transform import quarantine_invalid_rows, read_raw, run_transform
 from staplestat.operators import cleaning, contracts, outliers, panel, quality, series
-from staplestat.operators.feed import append_unchecked
+from staplestat.operators.feed import append_report
 from staplestat.plans.inputs import load_panel, load_raw_and_registry, load_registry
 from staplestat.sources import tables
-from staplestat.sources.scratch import materialize, new_folder
+from staplestat.sources.scratch import new_folder, stage
 
 
 def _kept_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +44,10 @@ def validate_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return contracts.typed_rows_contract().report(spark.read.parquet(tables.location(data_dir, "price_feed")))
 
 
-def validate_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_wide(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """How many rows would break each rule of the wide contract if the feed's days were appended to the panel."""
     stored, feed = (spark.read.parquet(tables.location(data_dir, name)) for name in ("price_panel", "price_feed"))
-    return contracts.wide_contract().report(append_unchecked(stored, feed)).drop("example")
+    return append_report(stored, feed, strict).drop("example")
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quartiles and fences behind the outlier flags, and how many prices lie beyond each fence."""
-    prices = materialize(_kept_prices(spark, data_dir).select(*outliers.PRICE_GROUP, "price"))
+    prices = stage(_kept_prices(spark, data_dir).select(*outliers.PRICE_GROUP, "price"))
     return outliers.count_beyond_fences(prices, outliers.fences(prices))
 
 
