@@ -12,3 +12,9 @@ def matches_whole(text: Column, pattern: str) -> Column:
 def slug(name: Column | str) -> Column:
     """A name as it appears in output paths: lower case, '_' for spaces and '-' for slashes."""
     return F.translate(F.lower(name), " /", "_-")
+
+
+def escape_non_ascii(text: Column) -> Column:
+    """Percent-encode the characters beyond ASCII, and leave all others as they are."""
+    runs = F.regexp_extract_all(text, F.lit(r"\p{ASCII}+|\P{ASCII}+"), 0)
+    return F.array_join(F.transform(runs, lambda run: F.when(F.ascii(run) < 128, run).otherwise(F.url_encode(run))), "")

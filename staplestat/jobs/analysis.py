@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staplestat.functions.text import slug
+from staplestat.functions.text import escape_non_ascii, slug
 from staplestat.jobs.layout import Layout
 from staplestat.operators import diagnostics, dispersion, effects, power, summaries
 from staplestat.operators.bootstrap import bootstrap_median
 from staplestat.operators.normality import normality_of_sample
-from staplestat.operators.outliers import outlier_sensitivity
+from staplestat.operators.outliers import median_shift, trimmed_median
 from staplestat.operators.pairwise import pairwise_mann_whitney
 from staplestat.operators.panel import margins
 from staplestat.operators.rank_tests import kruskal_wallis, top_significant
@@ -57,17 +57,9 @@ def run_analysis(
     """
     layout = Layout(output)
     panel = tables.read(spark, panel_path, tables.PRICE_PANEL)
-    sections = {
-        "eda": lambda: _description(panel),
-        "assumption_checks": lambda: _assumption_checks(margins(panel)),
-        "primary_hypothesis": lambda: _primary_hypothesis(margins(panel), layout.posthoc),
-        "confounder_model": lambda: _confounder_model(panel, layout.coefficients),
-        "secondary_hypotheses": lambda: _secondary_hypotheses(panel, intervened),
-        "robustness": lambda: _robustness(panel),
-    }
     outputs = {layout.results: _HEADLINES, layout.posthoc: POSTHOC, layout.coefficients: COEFFICIENTS}
     with logged_run(spark, layout.run_log, "analysis", {str(panel_path): tables.PRICE_PANEL}, outputs):
-        write_document(spark, layout.results, dict(zip(sections, run_together(spark, *sections.values()))))
+        write_document(spark, layout.results, _sections(panel, layout, intervened))
     return headline_figures(spark, layout.results)
 
 
@@ -82,13 +74,14 @@ def export_posthoc(panel_margins: DataFrame, tests: DataFrame, path: str) -> lis
     """Compare all states within the `top_significant` commodities and write one CSV each; return their names.
 
     Each lies in `top_rank=N/slug=NAME`, so two names with one slug stay apart, and lists the largest
-    differences in median first.
+    differences in median first. A JVM without a UTF-8 locale cannot create a name with accents; there, and only in
+    such a name, they are percent-encoded.
     """
     names = [row.commodity for row in top_significant(tests).orderBy("top_rank").collect()]
     pairs = pairwise_mann_whitney(panel_margins.where(F.col("commodity").isin(*names)))
     labels = {
         "top_rank": F.array_position(F.lit(names).cast("array<string>"), F.col("commodity")),
-        "slug": slug("commodity") if files.allows_any_name(tests.sparkSession) else F.url_encode(slug("commodity")),
+        "slug": slug("commodity") if files.allows_any_name(tests.sparkSession) else escape_non_ascii(slug("commodity")),
     }
     order = [*labels, F.abs("median_diff").desc(), "state_a", "state_b"]
     write_csv(pairs.withColumns(labels).repartition("top_rank").sortWithinPartitions(*order), path, list(labels))
@@ -128,18 +121,39 @@ def stored_state_summary(spark: SparkSession, results_path: str) -> DataFrame:
     return read_records(spark, results_path, "eda.state_summary", _STATE_SUMMARY)
 
 
-def _description(panel: DataFrame) -> dict:
+def _sections(panel: DataFrame, layout: Layout, intervened: Sequence[str]) -> dict:
+    """The results document. Each exact median costs two scans, so it is found once and handed to all that need it."""
+    spark, rows = panel.sparkSession, margins(panel)
+    moments, interval, trimmed, (by_state, levene), by_commodity, normality, primary, model, secondary = run_together(
+        spark,
+        lambda: record(summaries.overall_moments(panel)),
+        lambda: record(bootstrap_median(rows)),
+        lambda: materialize(trimmed_median(panel)),
+        lambda: _state_summary_and_variance_check(rows),
+        lambda: summaries.margin_summary(rows, "commodity"),
+        lambda: record(normality_of_sample(rows).drop("sample_values")),
+        lambda: _primary_hypothesis(rows, layout.posthoc),
+        lambda: _confounder_model(panel, layout.coefficients),
+        lambda: _secondary_hypotheses(panel, intervened),
+    )
+    median = interval["point_estimate"]
+    main = tables.from_rows(spark, [(interval["n"], median)], "n_main bigint, median_main double")
     return {
-        **record(summaries.overall_summary(panel)),
-        "state_summary": summaries.margin_summary(margins(panel), "state"),
-        "commodity_summary": summaries.margin_summary(margins(panel), "commodity"),
+        "eda": {
+            **moments["summary"], "median_margin": median, "state_summary": by_state, "commodity_summary": by_commodity
+        },
+        "assumption_checks": {"normality": {**normality, **moments["shape"]}, "equal_variance_across_states": levene},
+        "primary_hypothesis": primary,
+        "confounder_model": model,
+        "secondary_hypotheses": secondary,
+        "robustness": {"bootstrap_median": interval, "outlier_sensitivity": record(median_shift(main, trimmed))},
     }
 
 
-def _assumption_checks(panel_margins: DataFrame) -> dict:
-    normality = record(normality_of_sample(panel_margins).drop("sample_values"))
-    shape = record(summaries.shape_moments(panel_margins).drop("n"))
-    return {"normality": {**normality, **shape}, "equal_variance_across_states": record(levene_test(panel_margins))}
+def _state_summary_and_variance_check(panel_margins: DataFrame) -> tuple[DataFrame, dict]:
+    summary = summaries.margin_summary(panel_margins, "state")
+    medians = summary.select("state", F.col("median_margin").alias("median"))
+    return summary, record(levene_test(panel_margins, medians=medians))
 
 
 def _primary_hypothesis(panel_margins: DataFrame, posthoc_path: str) -> dict:
@@ -172,10 +186,3 @@ def _secondary_hypotheses(panel: DataFrame, intervened: Sequence[str]) -> dict:
         "volatility": record(cohort_volatility(panel, intervened)),
         "monthly_dispersion": dispersion.dispersion_series(monthly).orderBy("commodity", "year_month"),
     }
-
-
-def _robustness(panel: DataFrame) -> dict:
-    interval, sensitivity = run_together(
-        panel.sparkSession, lambda: record(bootstrap_median(margins(panel))), lambda: record(outlier_sensitivity(panel))
-    )
-    return {"bootstrap_median": interval, "outlier_sensitivity": sensitivity}

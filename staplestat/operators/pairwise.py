@@ -133,9 +133,9 @@ def _tally_pairs_in_slices(sliced: DataFrame, by: Sequence[str], group: str, val
     return pairs.select(*pair, *_PAIR_TALLIES, (F.col("median_a") - F.col("median_b")).alias("median_diff"))
 
 
-def _exact_p_value(lower_u: int, small: int, large: int) -> float:
-    """Twice P(U <= lower_u). The counts of U are the coefficients of prod (1 - q^(large+i)) / (1 - q^i)."""
-    chances = np.zeros(lower_u + 1)
+def _exact_tails(highest_u: int, small: int, large: int) -> np.ndarray:
+    """Twice P(U <= u) up to `highest_u`. The counts of U are the coefficients of prod (1 - q^(large+i)) / (1 - q^i)."""
+    chances = np.zeros(highest_u + 1)
     chances[0] = 1.0
     for i in range(1, small + 1):
         shift = large + i
@@ -143,11 +143,13 @@ def _exact_p_value(lower_u: int, small: int, large: int) -> float:
         for start in range(i):
             chances[start::i] = np.cumsum(chances[start::i])
         chances *= i / shift
-    return min(1.0, 2 * chances.sum())
+    return np.minimum(1.0, 2 * np.cumsum(chances))
 
 
 def _exact_p_values(lower_u: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
+    """Works out one distribution for each pair of sample sizes."""
     p_values = pd.Series(np.nan, lower_u.index)
-    for row in lower_u.dropna().index:
-        p_values[row] = _exact_p_value(int(lower_u[row]), *sorted((int(n_a[row]), int(n_b[row]))))
+    cases = pd.DataFrame({"u": lower_u, "small": np.minimum(n_a, n_b), "large": np.maximum(n_a, n_b)}).dropna()
+    for (small, large), own in cases.astype(np.int64).groupby(["small", "large"])["u"]:
+        p_values[own.index] = _exact_tails(own.max(), small, large)[own]
     return p_values

@@ -6,6 +6,7 @@ the effect size of Cohen (1988).
 
 import math
 from collections.abc import Sequence
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -40,10 +41,8 @@ def with_achieved_power(tests: DataFrame, alpha: float = ALPHA) -> DataFrame:
 
     @F.pandas_udf("double")
     def power(sizes: pd.Series, groups: pd.Series, effects: pd.Series) -> pd.Series:
-        powers = [
-            math.nan if math.isnan(f) else power_curve(k - 1, n - k, alpha)(n * f * f)
-            for n, k, f in zip(sizes, groups, effects)
-        ]
+        curve = cache(lambda n, k: power_curve(k - 1, n - k, alpha))
+        powers = [math.nan if math.isnan(f) else curve(n, k)(n * f * f) for n, k, f in zip(sizes, groups, effects)]
         return pd.Series(powers, dtype=float)
 
     effect = F.col("epsilon_squared")

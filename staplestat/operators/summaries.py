@@ -39,17 +39,31 @@ def margin_summary(margins: DataFrame, group: str) -> DataFrame:
     return with_row_number(summary, [F.desc("median_margin"), group], rank).orderBy(rank)
 
 
-def overall_summary(panel: DataFrame) -> DataFrame:
-    """One row: how closely the two prices correlate, and the number, mean and median of all margins."""
-    pairs = price_pairs(panel).select("retail_price", "wholesale_price", margin().alias(MARGIN))
-    others = [
+def _pair_figures() -> list[Column]:
+    return [
         F.count("*").alias("n_pairs"),
         _correlation("retail_price", "wholesale_price").alias("retail_wholesale_correlation"),
+        F.count(MARGIN).alias("n_margins"),
         F.avg(MARGIN).alias("mean_margin"),
     ]
-    return exact_quantiles(pairs, [], MARGIN, {"median_margin": 0.5}, others).select(
-        "n_pairs", "retail_wholesale_correlation", F.col("n").alias("n_margins"), "mean_margin", "median_margin"
-    )
+
+
+def _shape_figures() -> list[Column]:
+    has_shape = (F.count(MARGIN) >= 3) & _varies(MARGIN)
+    moments = {"skewness": F.skewness, "excess_kurtosis": F.kurtosis}
+    return [F.when(has_shape, moment(MARGIN)).alias(name) for name, moment in moments.items()]
+
+
+def overall_summary(panel: DataFrame) -> DataFrame:
+    """One row: how closely the two prices correlate, and the number, mean and median of all margins."""
+    pairs = price_pairs(panel).select("retail_price", "wholesale_price", margin().alias(MARGIN))
+    return exact_quantiles(pairs, [], MARGIN, {"median_margin": 0.5}, _pair_figures()).drop("n")
+
+
+def overall_moments(panel: DataFrame) -> DataFrame:
+    """One row from one scan: `summary` is the `overall_summary` without its median, `shape` the `shape_moments`."""
+    pairs = price_pairs(panel).withColumn(MARGIN, margin())
+    return pairs.agg(F.struct(*_pair_figures()).alias("summary"), F.struct(*_shape_figures()).alias("shape"))
 
 
 def price_correlation(panel: DataFrame, by: Sequence[str] = SERIES_KEY) -> DataFrame:
@@ -60,12 +74,7 @@ def price_correlation(panel: DataFrame, by: Sequence[str] = SERIES_KEY) -> DataF
 
 def shape_moments(margins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Population skewness and excess kurtosis per group; null for under three values or equal values."""
-    has_shape = (F.count(MARGIN) >= 3) & _varies(MARGIN)
-    return margins.groupBy(*by).agg(
-        F.count(MARGIN).alias("n"),
-        F.when(has_shape, F.skewness(MARGIN)).alias("skewness"),
-        F.when(has_shape, F.kurtosis(MARGIN)).alias("excess_kurtosis"),
-    )
+    return margins.groupBy(*by).agg(F.count(MARGIN).alias("n"), *_shape_figures())
 
 
 def box_stats(margins: DataFrame, group: str) -> DataFrame:

@@ -20,11 +20,14 @@ INTERVENED_COMMODITIES = ("Onion",)
 _ROUNDING = 1e-15
 
 
-def _spread_by_group(rows: DataFrame, by: Sequence[str], group: str, value: str) -> DataFrame:
+def _spread_by_group(
+    rows: DataFrame, by: Sequence[str], group: str, value: str, medians: DataFrame | None = None
+) -> DataFrame:
     """Per group: its size and variance, and the mean and scatter of the distances from its median."""
     keys = [*by, group]
     rows = rows.where(is_present(value)).select(*keys, value)
-    medians = exact_quantiles(rows, keys, value, {"median": 0.5}).drop("n")
+    if medians is None:
+        medians = exact_quantiles(rows, keys, value, {"median": 0.5}).drop("n")
     noise = _ROUNDING * F.max(F.abs(value))
     return (
         attach(rows, medians, keys)
@@ -55,13 +58,19 @@ def _levene(spreads: DataFrame, by: Sequence[str], *aggregates: Column) -> DataF
 
 
 def levene_test(
-    rows: DataFrame, group: str = "state", by: Sequence[str] = (), value: str = "margin_pct", alpha: float = ALPHA
+    rows: DataFrame,
+    group: str = "state",
+    by: Sequence[str] = (),
+    value: str = "margin_pct",
+    alpha: float = ALPHA,
+    medians: DataFrame | None = None,
 ) -> DataFrame:
     """Levene's test centred on the median (Brown and Forsythe, 1974), which tolerates skewed data.
 
-    The statistics are null with under two groups, or when the distances vary within no group.
+    The statistics are null with under two groups, or when the distances vary within no group. A caller that already
+    has the `median` of each group can pass them as `medians`.
     """
-    tests = _levene(_spread_by_group(rows, by, group, value), by)
+    tests = _levene(_spread_by_group(rows, by, group, value, medians), by)
     return tests.withColumn("equal_variance", F.col("levene_p") > alpha)
 
 
