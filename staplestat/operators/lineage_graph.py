@@ -9,9 +9,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staplestat.operators.joins import union_all
+from staplestat.operators.joins import lookup
 from staplestat.operators.ranking import with_row_number
-from staplestat.sources.scratch import materialize
+from staplestat.session import MAX_GROUP_ROWS, size_limit, task_budget
+from staplestat.sources.scratch import materialize, materialize_observing
 
 
 def edges(runs: DataFrame) -> DataFrame:
@@ -49,6 +50,27 @@ def with_node_ids(graph_edges: DataFrame, graph_nodes: DataFrame) -> DataFrame:
     return numbered.select(*graph_edges.columns, "source_id", "target_id")
 
 
+def _join_on_via(first_parts: DataFrame, rests: DataFrame) -> DataFrame:
+    """Join two sets of paths at `via`. The paths into a hub are salted, so that tasks share its many pairs."""
+    spark = first_parts.sparkSession
+    degrees = first_parts.groupBy("via").agg(F.count("*").alias("n_in")).join(rests.groupBy("via").count(), "via")
+    wanted = F.ceil(F.col("n_in") / size_limit(spark, MAX_GROUP_ROWS) * F.col("count"))
+    hubs = degrees.select("via", F.least(wanted, F.lit(task_budget(spark))).alias("n_salts")).where("n_salts > 1")
+    hubs, n_salts = lookup(hubs), F.coalesce("n_salts", F.lit(1))
+    salted = first_parts.join(hubs, "via", "left").withColumn("salt", F.pmod(F.xxhash64("source"), n_salts))
+    copied = rests.join(hubs, "via", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    # The paths can far outgrow the log that Spark estimates their size from, so they are never broadcast.
+    return salted.join(copied.hint("merge"), ["via", "salt"]).select("source", "target", "hops")
+
+
+def reached_from(graph_edges: DataFrame, origin: str) -> DataFrame:
+    """Each `target` derived from one dataset, the fewest `hops` to it, and the `job_name` of the last hop."""
+    paths = downstream(graph_edges).where(F.col("source") == origin).select(F.col("target").alias("source"), "hops")
+    last_steps = graph_edges.join(paths, "source", "left").where(F.isnotnull("hops") | (F.col("source") == origin))
+    nearest = F.min(F.struct((F.coalesce("hops", F.lit(0)) + 1).alias("hops"), "job_name"))
+    return last_steps.groupBy("target").agg(nearest.alias("step")).select("target", "step.job_name", "step.hops")
+
+
 def downstream(graph_edges: DataFrame) -> DataFrame:
     """Every dataset with each other dataset derived from it, and the fewest `hops` between them.
 
@@ -63,8 +85,7 @@ def downstream(graph_edges: DataFrame) -> DataFrame:
         if longest.isEmpty():
             return paths
         rest = paths.select(F.col("source").alias("via"), "target", (F.col("hops") + distance).alias("hops"))
-        # The paths can far outgrow the log that Spark estimates their size from, so they are never broadcast.
-        extended = longest.join(rest.hint("merge"), "via").where(is_proper).drop("via")
+        extended = _join_on_via(longest, rest).where(is_proper)
         paths = materialize(paths.unionByName(extended).groupBy("source", "target").agg(F.min("hops").alias("hops")))
 
 
@@ -80,13 +101,15 @@ def stale_jobs(runs: DataFrame) -> DataFrame:
     )
     last_writes = writes.groupBy("dataset").agg(F.max("line_no").alias("written_at"))
     reached = reads.join(last_writes, "dataset").where("written_at > line_no")
-    layers = []
+    stale = reached.select("job_name", F.lit(0).cast("long").alias("stale_depth")).limit(0)
     for depth in count():
-        layer = reached.select("job_name").distinct().withColumn("stale_depth", F.lit(depth).cast("long"))
-        layers.append(materialize(layer))
-        if layers[-1].isEmpty():
+        found = stale.union(reached.select("job_name", F.lit(depth))).groupBy("job_name")
+        stale, figures = materialize_observing(
+            found.agg(F.min("stale_depth").alias("stale_depth")), deepest=F.max("stale_depth")
+        )
+        if figures["deepest"] != depth:
             break
-        outdated = writes.join(layers[-1], "job_name", "left_semi")
-        reached = reads.join(outdated, "dataset", "left_semi").join(union_all(layers), "job_name", "left_anti")
-    judged = runs.join(union_all(layers), "job_name", "left")
+        outdated = writes.join(stale.where(F.col("stale_depth") == depth), "job_name", "left_semi")
+        reached = reads.join(outdated, "dataset", "left_semi")
+    judged = runs.join(stale, "job_name", "left")
     return judged.select("job_name", "line_no", F.isnotnull("stale_depth").alias("is_stale"), "stale_depth")

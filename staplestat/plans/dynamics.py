@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staplestat.operators import dispersion, series, variance_tests
+from staplestat.operators import borders, dispersion, series, variance_tests
 from staplestat.plans.inputs import load_panel
 from staplestat.sources import tables
 from staplestat.sources.scratch import materialize
@@ -12,6 +12,11 @@ def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return dispersion.monthly_dispersion(load_panel(spark, data_dir))
 
 
+def constant_border_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The margin panel with states that were split or merged averaged into regions."""
+    return borders.constant_border_panel(load_panel(spark, data_dir), tables.load(spark, data_dir, "state_register"))
+
+
 def pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relative change from each wholesale price to the next in every state and commodity."""
     return series.price_changes(load_panel(spark, data_dir))

@@ -2,6 +2,18 @@
 
 from staplestat.plans.inputs_sql import PANEL
 
+CONSTANT_BORDER_PANEL = f"""
+    WITH RECURSIVE {PANEL},
+    links AS (SELECT state AS a, unnest([split_from, merged_into]) AS b FROM state_register),
+    both_ways AS (SELECT a, b FROM links WHERE b IS NOT NULL UNION SELECT b, a FROM links WHERE b IS NOT NULL),
+    reach AS (FROM both_ways UNION SELECT reach.a, step.b FROM reach JOIN both_ways step ON reach.b = step.a),
+    regions AS (SELECT a AS state, min(b) AS first_name FROM reach GROUP BY a)
+    SELECT coalesce(first_name, state) AS region, commodity, date, count(*) AS n_states,
+           avg(retail_price) AS retail_price, avg(wholesale_price) AS wholesale_price,
+           (avg(retail_price) - avg(wholesale_price)) / avg(wholesale_price) AS margin_pct
+    FROM margins LEFT JOIN regions USING (state) GROUP BY 1, 2, 3
+"""
+
 PCT_CHANGE = f"""
     WITH {PANEL}
     SELECT state, commodity, date, wholesale_price, lag(date) OVER series AS previous_date,
