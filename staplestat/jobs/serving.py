@@ -1,4 +1,4 @@
-"""Tables for people: the dashboard's overview and exports from the warehouse, and the brief's lead table."""
+"""Tables for people: the dashboard's overview, exports and evidence, and the brief's lead table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,10 @@ from staplestat.jobs.layout import Layout
 from staplestat.jobs.warehouse import Warehouse
 from staplestat.operators import dashboard, effects
 from staplestat.operators.summaries import cell_medians
-from staplestat.sources import tables
+from staplestat.operators.variance_tests import INTERVENED_COMMODITIES
+from staplestat.sources import files, tables
 from staplestat.sources.csv_files import read_csv, write_csv
+from staplestat.sources.documents import read_document
 
 OVERVIEW = (
     "state string, commodity string, n bigint, median_margin double, state_mean double, state_rank bigint, "
@@ -19,6 +21,16 @@ EXPORT = (
     "selection_id bigint, date date, state string, commodity string, retail_price double, "
     "wholesale_price double, margin_pct double"
 )
+_EVIDENCE = """
+    eda struct<n_margins: bigint, median_margin: double, commodity_summary: array<struct<n: bigint>>>,
+    primary_hypothesis struct<n_significant: bigint>,
+    confounder_model struct<r_squared: double, condition_number: double, state_vif_summary: struct<mean: double>>,
+    secondary_hypotheses struct<
+        volatility: struct<variance_ratio: double, levene_p: double>,
+        monthly_dispersion: array<struct<commodity: string, year_month: string, cv_across_states: double>>
+    >,
+    robustness struct<bootstrap_median: struct<ci_low: double, ci_high: double>>
+"""
 
 
 def run_overview(spark: SparkSession, output: str) -> DataFrame:
@@ -27,7 +39,7 @@ def run_overview(spark: SparkSession, output: str) -> DataFrame:
     cells = cell_medians(Warehouse(spark, output).open().view().where(F.isnotnull("margin_pct")))
     tables.overwrite(dashboard.overview_matrix(cells), layout.overview)
     matrix = tables.read(spark, layout.overview, OVERVIEW)
-    tables.overwrite(dashboard.matrix_rows(matrix).orderBy("page", "state_rank"), layout.overview_by_state)
+    tables.overwrite(dashboard.matrix_rows(matrix).orderBy("state_rank"), layout.overview_by_state)
     return matrix
 
 
@@ -43,6 +55,30 @@ def run_selection_export(spark: SparkSession, selections_path: str, output: str)
     return read_csv(spark, path, EXPORT).fillna("")
 
 
+def run_evidence(spark: SparkSession, output: str, commodity: str = INTERVENED_COMMODITIES[0]) -> DataFrame:
+    """The dashboard's evidence, read from the results document below `output` and not from the panel.
+
+    There is one row per month of the commodity's dispersion series, or a single row without a month. The headline
+    figures, the model's diagnostics and the volatility test are repeated on each.
+    """
+    results = Layout(output).results
+    if not files.exists(spark, results):
+        raise FileNotFoundError(f"There are no stored results at {results}. Run the analysis first.")
+    series = F.filter("secondary_hypotheses.monthly_dispersion", lambda month: month.commodity == commodity)
+    return read_document(spark, results, _EVIDENCE).select(
+        F.inline_outer(series),
+        "eda.n_margins",
+        "eda.median_margin",
+        "robustness.bootstrap_median.*",
+        "primary_hypothesis.n_significant",
+        F.size("eda.commodity_summary").cast("long").alias("n_commodities"),
+        "confounder_model.r_squared",
+        "confounder_model.condition_number",
+        F.col("confounder_model.state_vif_summary.mean").alias("vif_mean"),
+        "secondary_hypotheses.volatility.*",
+    ).drop("commodity")
+
+
 def run_brief_table(spark: SparkSession, output: str) -> DataFrame:
     """Export the lowest and highest state effects of the results document as CSV, and return them."""
     layout = Layout(output)

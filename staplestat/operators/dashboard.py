@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from staplestat.operators.joins import attach, lookup, union_all
 from staplestat.operators.quantiles import exact_quantiles
-from staplestat.operators.ranking import position_among_few, with_row_number
+from staplestat.operators.ranking import with_row_number
 from staplestat.operators.star import MEASURES
 from staplestat.sources.scratch import materialize
 from staplestat.sources.tables import SERIES_KEY
@@ -18,8 +18,6 @@ EXPORT_COLUMNS = ("date", *SERIES_KEY, *MEASURES)
 # The colour scale ends at this quantile of the cells, so that one extreme cell does not wash out the rest.
 COLOR_CAP_QUANTILE = 0.95
 
-MATRIX_PAGE_WIDTH = 10_000
-
 
 def filter_options(dim_state: DataFrame, dim_commodity: DataFrame, dim_date: DataFrame) -> DataFrame:
     """What the filters offer, as `kind`, `position` and `value`: sorted names, and the first and last date."""
@@ -70,32 +68,21 @@ def color_cap(cells: DataFrame, quantile: float = COLOR_CAP_QUANTILE) -> DataFra
 def overview_matrix(cells: DataFrame) -> DataFrame:
     """The `cell_medians` as a full matrix in long form, with each state's rank and the colour cap.
 
-    States are ranked by the unweighted mean of the cells they have. Each commodity fills its own gaps from
-    the short list of states.
+    States are ranked by the unweighted mean of the cells they have. Each commodity gets one row per rank.
     """
     cells = materialize(cells)
-    states = cells.groupBy("state").agg(F.avg("median_margin").alias("state_mean"))
-    states = states.withColumn("state_rank", position_among_few(F.desc("state_mean"), "state"))
-    by_state = F.map_from_entries(F.collect_list(F.struct("state", F.struct("n", "median_margin"))))
-    cell = F.try_element_at("by_state", F.col("state"))
-    matrix = (
-        cells.groupBy("commodity")
-        .agg(by_state.alias("by_state"))
-        .withColumn("states", states.agg(F.collect_list(F.struct("*"))).scalar())
-        .select("commodity", "by_state", F.inline("states"))
-        .withColumns({"n": F.coalesce(cell["n"], F.lit(0)), "median_margin": cell["median_margin"]})
-        .select(*SERIES_KEY, "n", "median_margin", "state_mean", "state_rank")
-    )
-    return attach(matrix, color_cap(cells), [])
+    means = cells.groupBy("state").agg(F.avg("median_margin").alias("state_mean"))
+    states = lookup(with_row_number(means, [F.desc("state_mean"), "state"], "state_rank"))
+    ranks = F.explode(F.sequence(F.lit(1), F.lit(states.count()).cast("long")))
+    grid = cells.select("commodity").distinct().withColumn("state_rank", ranks).join(states, "state_rank")
+    matrix = grid.join(cells, list(SERIES_KEY), "left").fillna({"n": 0})
+    return attach(matrix.select(*SERIES_KEY, "n", "median_margin", "state_mean", "state_rank"), color_cap(cells), [])
 
 
-def matrix_rows(matrix: DataFrame, page_width: int = MATRIX_PAGE_WIDTH) -> DataFrame:
+def matrix_rows(matrix: DataFrame) -> DataFrame:
     """The `overview_matrix` with one row per state, holding its `cells` in order of commodity.
 
-    Commodities grow without bound and a row must not, so beyond `page_width` of them it continues on the
-    next `page`.
+    A row grows with the commodities, so large consumers should read the long form.
     """
-    numbered = with_row_number(matrix.select("commodity").distinct(), ["commodity"], "number")
-    pages = numbered.select("commodity", F.ceil(F.col("number") / page_width).alias("page"))
     cells = F.sort_array(F.collect_list(F.struct("commodity", "median_margin"))).alias("cells")
-    return matrix.join(pages, "commodity").groupBy("page", "state_rank", "state", "state_mean").agg(cells)
+    return matrix.groupBy("state_rank", "state", "state_mean").agg(cells)

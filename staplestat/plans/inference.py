@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staplestat.jobs.analysis import export_posthoc, read_posthoc, run_analysis, state_difference_tests
+from staplestat.jobs.serving import run_evidence
 from staplestat.operators import bootstrap, normality, pairwise, power, rank_tests, variance_tests
 from staplestat.operators.ranking import with_false_discovery_control
 from staplestat.plans.inputs import by_state_and_by_commodity, load_margins
@@ -85,3 +86,10 @@ def bootstrap_cell_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole analysis into a new folder and return the headline figures of its results document."""
     return run_analysis(spark, tables.location(data_dir, "price_panel"), new_folder(spark, "analysis"))
+
+
+def job_dashboard_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the analysis into a new folder and serve the dashboard's evidence from its results document."""
+    output = new_folder(spark, "evidence")
+    run_analysis(spark, tables.location(data_dir, "price_panel"), output)
+    return run_evidence(spark, output)
