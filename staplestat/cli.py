@@ -11,9 +11,10 @@ from staplestat.jobs.analysis import run_analysis
 from staplestat.jobs.end_to_end import STAGES, run_stages
 from staplestat.jobs.incremental_ingest import run_incremental_ingest
 from staplestat.jobs.ingest import run_ingest
-from staplestat.jobs.lineage import run_lineage_graph
+from staplestat.jobs.lineage import run_lineage_graph, trace_archives
 from staplestat.jobs.merge import run_merge
-from staplestat.jobs.serving import run_brief_table, run_overview, run_selection_export
+from staplestat.jobs.revisions import run_revisions
+from staplestat.jobs.serving import run_brief_table, run_evidence, run_overview, run_selection_export
 from staplestat.jobs.transform import run_transform
 from staplestat.jobs.warehouse import Warehouse, run_warehouse
 from staplestat.operators.contracts import ContractError
@@ -92,9 +93,10 @@ def _follow_log(spark: SparkSession, lines_path: str, output: str, interval: str
 
 
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
-    "run": (run_stages, ["landing", "registry_path", "output", "only", "force"]),
+    "run": (run_stages, ["landing", "registry_path", "output", "only", "force", "strict"]),
     "ingest": (run_ingest, ["landing", "registry_path", "output", "strict"]),
     "ingest-changes": (run_incremental_ingest, ["landing", "registry_path", "output"]),
+    "revise": (run_revisions, ["raw_path", "landing", "registry_path", "output"]),
     "transform": (run_transform, ["raw_path", "registry_path", "output", "strict"]),
     "warehouse": (_warehouse, ["panel_path", "output"]),
     "publish": (_publish, ["output", "database"]),
@@ -102,8 +104,10 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "analysis": (run_analysis, ["panel_path", "output", "intervened"]),
     "overview": (run_overview, ["output"]),
     "export": (run_selection_export, ["selections_path", "output"]),
+    "evidence": (run_evidence, ["output", "save_to"]),
     "brief": (run_brief_table, ["output"]),
     "lineage": (run_lineage_graph, ["log", "output"]),
+    "trace": (trace_archives, ["output", "save_to"]),
     "sql": (_sql, ["output", "statement", "save_to"]),
     "query": (_query, ["name", "data_dir", "save_to"]),
     "follow-landing": (_follow_landing, ["landing", "registry_path", "output", "interval"]),
@@ -126,14 +130,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and show the first rows of its result. A broken contract gives exit status 1."""
+    """Run one job and show the first rows of its result. Bad or missing input gives exit status 1."""
     options = vars(_parser().parse_args(arguments))
     job, master, save_to = options.pop("job"), options.pop("master"), options.pop("save_to", None)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("staplestat").setLevel(logging.INFO)
     try:
         result = job(build_session(master), **options)
-    except ContractError as error:
+    except (ContractError, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return 1
     if save_to:

@@ -1,8 +1,8 @@
 """Ingest, transform, warehouse and analysis in order, doing only the stages that are not up to date.
 
-A stage that finishes leaves a stamp with the fingerprints of what it read and what it wrote. It is skipped
-for as long as both still match. A stage that was stopped has changed its outputs without a new stamp, so the
-next run starts again from there.
+A stage voids its stamp when it starts, and when it finishes leaves one with the fingerprint of what it read. It is
+skipped for as long as that matches and its outputs exist. So a stage that was stopped runs again, while changes that
+other jobs make to its outputs, such as merged corrections, stay.
 """
 
 import json
@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staplestat.jobs.analysis import run_analysis
-from staplestat.jobs.ingest import run_ingest
+from staplestat.jobs.ingest import opened, refuse_bad_input, run_ingest
 from staplestat.jobs.layout import Layout
-from staplestat.jobs.transform import run_transform
-from staplestat.jobs.warehouse import run_warehouse
+from staplestat.jobs.transform import read_raw, refuse_invalid_rows, run_transform
+from staplestat.jobs.warehouse import TABLES, Warehouse, run_warehouse
 from staplestat.sources import archives, files, tables
+from staplestat.sources.failures import RejectedInput
 
 STAGES = ("ingest", "transform", "warehouse", "analysis")
 
@@ -29,58 +30,81 @@ class _Stage(NamedTuple):
     run: Callable[[], object]
     input_fingerprint: Callable[[], list[str]]
     outputs: Sequence[str]
+    # What a strict run does in place of a stage that is up to date.
+    check: Callable[[], None] = lambda: None
 
 
 def run_stages(
-    spark: SparkSession, landing: str, registry_path: str, output: str, only: str | None = None, force: bool = False
+    spark: SparkSession,
+    landing: str,
+    registry_path: str,
+    output: str,
+    only: str | None = None,
+    force: bool = False,
+    strict: bool = False,
 ) -> list[str]:
     """Bring everything below `output` up to date, or just the stage named `only`; return the stages that ran.
 
-    `force` also runs stages that are up to date. An error in a stage stops the later ones.
+    `force` also runs stages that are up to date. An error in a stage stops the later ones. With `strict`, the first
+    stage that meets bad input stores all failures in `failure_report`, changes nothing else and raises `RejectedInput`.
     """
     if only is not None and only not in STAGES:
         raise ValueError(f"Unknown stage {only!r}; choose one of {', '.join(STAGES)}.")
-    stages, ran = _stages(spark, landing, registry_path, output), []
+    stages, ran = _stages(spark, landing, registry_path, output, strict), []
     for name in [only] if only else STAGES:
         stage, stamp_path = stages[name], files.join(Layout(output).stage_stamps, f"{name}.json")
-        inputs, last_stamp = stage.input_fingerprint(), files.read_text(spark, stamp_path)
-        if not force and last_stamp and last_stamp == _stamp(spark, inputs, stage.outputs):
+        stamp, last_stamp = json.dumps({"inputs": stage.input_fingerprint()}), files.read_text(spark, stamp_path)
+        if not force and stamp == last_stamp and all(files.exists(spark, location) for location in stage.outputs):
+            if strict:
+                stage.check()
             logger.info("Stage %s is up to date", name)
             continue
-        stage.run()
-        files.write_text(spark, stamp_path, _stamp(spark, inputs, stage.outputs))
+        files.write_text(spark, stamp_path, "")
+        try:
+            stage.run()
+        except RejectedInput:
+            files.write_text(spark, stamp_path, last_stamp)
+            raise
+        files.write_text(spark, stamp_path, stamp)
         ran.append(name)
     return ran
 
 
-def _stages(spark: SparkSession, landing: str, registry_path: str, output: str) -> dict[str, _Stage]:
+def _stages(spark: SparkSession, landing: str, registry_path: str, output: str, strict: bool) -> dict[str, _Stage]:
     layout = Layout(output)
+    strictness = {"strict": strict, "report_path": layout.failure_report}
 
     def registry() -> DataFrame:
         return tables.read(spark, registry_path, tables.SOURCE_REGISTRY)
 
-    def digests() -> DataFrame:
-        return archives.registered_archives(registry(), archives.read_landing(spark, landing)).drop("content")
+    def registered() -> DataFrame:
+        return archives.registered_archives(registry(), archives.read_landing(spark, landing))
+
+    def check_archives() -> None:
+        with opened(registered()) as delivery:
+            refuse_bad_input(delivery, registry(), layout.failure_report)
 
     return {
         "ingest": _Stage(
-            lambda: run_ingest(spark, landing, registry_path, output),
-            lambda: [_fingerprint(registry()), _fingerprint(digests())],
+            lambda: run_ingest(spark, landing, registry_path, output, **strictness),
+            lambda: [_fingerprint(registry()), _fingerprint(registered().drop("content"))],
             [layout.raw, layout.manifest],
+            check_archives,
         ),
         "transform": _Stage(
-            lambda: run_transform(spark, layout.raw, registry_path, output),
-            lambda: [_fingerprint(registry()), _listing(spark, [layout.raw])],
+            lambda: run_transform(spark, layout.raw, registry_path, output, **strictness),
+            lambda: [_fingerprint(registry()), _listing(spark, layout.raw)],
             [layout.long, layout.wide, layout.quality_report],
+            lambda: refuse_invalid_rows(read_raw(spark, layout.raw), registry(), layout.failure_report),
         ),
         "warehouse": _Stage(
             lambda: run_warehouse(spark, layout.wide, output),
-            lambda: [_listing(spark, [layout.wide])],
-            [layout.warehouse],
+            lambda: [_listing(spark, layout.wide)],
+            [Warehouse(spark, output).location(name) for name in TABLES],
         ),
         "analysis": _Stage(
             lambda: run_analysis(spark, layout.wide, output),
-            lambda: [_listing(spark, [layout.wide])],
+            lambda: [_listing(spark, layout.wide)],
             [layout.results, layout.posthoc, layout.coefficients],
         ),
     }
@@ -92,14 +116,7 @@ def _fingerprint(rows: DataFrame) -> str:
     return f"{n_rows}:{total}"
 
 
-def _listing(spark: SparkSession, locations: Sequence[str]) -> str:
-    """The fingerprint of stored files by name, size and time, for which none of them is opened."""
-    present = [location for location in locations if files.exists(spark, location)]
-    if not present:
-        return "absent"
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
+def _listing(spark: SparkSession, table: str) -> str:
+    """The fingerprint of a table's files by name, size and time, for which none of them is opened."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table)
     return _fingerprint(listed.select("path", "length", "modificationTime"))
-
-
-def _stamp(spark: SparkSession, input_fingerprint: list[str], outputs: Sequence[str]) -> str:
-    return json.dumps({"inputs": input_fingerprint, "outputs": _listing(spark, outputs)})

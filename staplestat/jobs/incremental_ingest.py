@@ -2,11 +2,12 @@
 
 Each run writes its records to a `load_run` partition of its own, and then commits by adding its datasets to
 the load history. A run that stops before that has not happened: the next takes its number and overwrites what
-it left. The older rows of changed datasets are removed after the commit, and the next run makes sure of that
-too, so a stop at any point neither loses nor doubles rows.
+it left. The older rows and quarantine entries of changed and withdrawn datasets are removed after the commit, and
+the next run makes sure of that too, so a stop at any point neither loses nor doubles rows.
 """
 
 import logging
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,13 @@ from pyspark.sql import functions as F
 
 from staplestat.jobs.ingest import opened
 from staplestat.jobs.layout import Layout
-from staplestat.operators.joins import broadcast_if_small, lookup
+from staplestat.operators.contracts import REASONS
+from staplestat.operators.joins import broadcast_if_small, lookup, union_all
 from staplestat.session import run_together
 from staplestat.sources import archives, files, tables
 from staplestat.sources.archives import Delivery, archive_problems
-from staplestat.sources.scratch import materialize
+from staplestat.sources.run_log import logged_run
+from staplestat.sources.scratch import materialize, materialize_counting
 from staplestat.sources.upsert import PartitionedTable
 
 LOAD_HISTORY = (
@@ -29,6 +32,9 @@ LOAD_HISTORY = (
 # Each task writes a shard of its own. Replacing a dataset rewrites only the shards that hold its rows.
 _SHARDED_PRICES = f"{tables.INGESTED_PRICES}, shard int"
 
+_REJECTED_RECORDS = f"{tables.INGESTED_PRICES}, reasons {REASONS}, load_run bigint"
+_BAD_ARCHIVES = "dataset_id bigint, path string, sha256 string, status string, reason string, load_run bigint"
+
 logger = logging.getLogger(__name__)
 
 
@@ -40,10 +46,10 @@ def run_incremental_ingest(spark: SparkSession, landing: str, registry_path: str
 
 
 def ingest_changes(registry: DataFrame, landed: DataFrame, output: str) -> int:
-    """Load the archives whose digest is not the last one loaded for their dataset; return their number.
+    """Load the archives whose digest is not the last one loaded for their dataset; return how many datasets changed.
 
-    A dataset whose archive has become unreadable loses its rows, as in a full ingest. One whose archive was
-    merely cleared from the landing folder keeps them.
+    A dataset whose archive has become unreadable, or that was taken out of the registry, loses its rows, as in a
+    full ingest. One whose archive was merely cleared from the landing folder keeps them.
     """
     spark, layout = registry.sparkSession, Layout(output)
     if files.exists(spark, layout.manifest):
@@ -51,17 +57,24 @@ def ingest_changes(registry: DataFrame, landed: DataFrame, output: str) -> int:
     last_run = _last_committed_run(spark, layout)
     _remove_superseded_rows(spark, layout, last_run)
 
-    loaded = _current_loads(_history(spark, layout, last_run)).select("dataset_id", "sha256")
-    pending = archives.registered_archives(registry, landed).join(lookup(loaded), loaded.columns, "left_anti")
+    current = _current_loads(_history(spark, layout, last_run)).where("status != 'withdrawn'")
+    loaded = lookup(current.select("dataset_id", "sha256"))
+    pending = archives.registered_archives(registry, landed).join(loaded, loaded.columns, "left_anti")
+    withdrawn = current.join(registry, "dataset_id", "left_anti").select(
+        "dataset_id", "path", F.lit("withdrawn").alias("status")
+    )
     with opened(pending) as delivery:
-        loads = materialize(delivery.manifest(registry).where("status != 'missing'"))
-        n_archives = loads.count()
-        if not n_archives and not files.exists(spark, _of_run(layout.raw, last_run + 1)):
+        loads, n_changed = materialize_counting(
+            union_all([delivery.manifest(registry).where("status != 'missing'"), withdrawn])
+        )
+        if not n_changed and not files.exists(spark, _of_run(layout.raw, last_run + 1)):
             return 0
-        _write_run(layout, last_run + 1, delivery, loads)
+        inputs = {layout.loaded_archives: archives.LOADED_ARCHIVES}
+        with logged_run(spark, layout.run_log, "ingest", inputs, {layout.raw: tables.INGESTED_PRICES}):
+            _write_run(layout, last_run + 1, delivery, loads)
     _remove_superseded_rows(spark, layout, last_run + 1)
-    logger.info("Run %d loaded %d archives into %s", last_run + 1, n_archives, layout.raw)
-    return n_archives
+    logger.info("Run %d changed %d datasets of %s", last_run + 1, n_changed, layout.raw)
+    return n_changed
 
 
 def loaded_datasets(spark: SparkSession, output: str) -> DataFrame:
@@ -97,22 +110,32 @@ def _write_run(layout: Layout, run: int, delivery: Delivery, loads: DataFrame) -
         lambda: tables.overwrite(sharded, _of_run(layout.raw, run), ["shard"], rebalance=False),
         lambda: tables.overwrite(delivery.rejected, _of_run(layout.rejected_records, run)),
         lambda: tables.overwrite(archive_problems(loads), _of_run(layout.bad_archives, run)),
+        lambda: tables.overwrite(archives.loaded_archives(loads), _of_run(layout.loaded_archives, run)),
         lambda: tables.overwrite(loads, _of_run(layout.load_history, run)),
     )
     files.write_text(loads.sparkSession, _of_run(layout.load_history, run, "_COMMITTED"), "")
 
 
 def _remove_superseded_rows(spark: SparkSession, layout: Layout, run: int) -> None:
-    """Rewrite the earlier shards that hold rows of the datasets which `run` loaded again."""
+    """Rewrite the earlier shards and listings that hold the datasets which `run` loaded again or withdrew."""
     done_marker = _of_run(layout.load_history, run, "_SUPERSEDED_ROWS_REMOVED")
     if run < 2 or files.exists(spark, done_marker):
         return
     reloaded = _history(spark, layout, run).where(F.col("load_run") == run)
     superseded = materialize(_current_loads(_history(spark, layout, run - 1)).join(reloaded, "dataset_id", "left_semi"))
+    loads = broadcast_if_small(superseded.select("dataset_id", "load_run"))
+    of_records = loads.withColumnRenamed("dataset_id", "source_dataset_id")
     for (earlier_run,) in superseded.select("load_run").distinct().collect():
-        datasets = broadcast_if_small(superseded.select(F.col("dataset_id").alias("source_dataset_id")))
-        table = PartitionedTable(spark, _of_run(layout.raw, earlier_run), _SHARDED_PRICES, "shard")
-        table.recover()
-        shards = table.partitions_of(table.read().join(datasets, "source_dataset_id", "left_semi"))
-        table.replace_partitions(shards, table.current_rows(shards).join(datasets, "source_dataset_id", "left_anti"))
+        shards = PartitionedTable(spark, _of_run(layout.raw, earlier_run), _SHARDED_PRICES, "shard")
+        shards.delete(of_records.drop("load_run"))
+    if not superseded.isEmpty():
+        listings = (
+            (layout.rejected_records, _REJECTED_RECORDS, of_records),
+            (layout.bad_archives, _BAD_ARCHIVES, loads),
+            (layout.loaded_archives, f"{archives.LOADED_ARCHIVES}, load_run bigint", loads),
+        )
+        steps = [
+            partial(PartitionedTable(spark, path, schema, "load_run").delete, keys) for path, schema, keys in listings
+        ]
+        run_together(spark, *steps)
     files.write_text(spark, done_marker, "")

@@ -8,9 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from staplestat.jobs.layout import Layout
-from staplestat.operators.contracts import ContractError, record_contract
 from staplestat.session import run_together
-from staplestat.sources import archives, tables
+from staplestat.sources import archives, failures, tables
 from staplestat.sources.archives import Delivery, archive_problems
 from staplestat.sources.run_log import logged_run
 from staplestat.sources.scratch import materialize, temporary_table
@@ -27,6 +26,12 @@ def opened(registered: DataFrame, ingested_at: datetime | None = None) -> Iterat
         yield Delivery(blocks, ingested_at)
 
 
+def refuse_bad_input(delivery: Delivery, registry: DataFrame, report_path: str | None = None) -> None:
+    """Raise `RejectedInput` if an archive is missing or unreadable, or a record breaks the contract."""
+    problems = failures.of_archives(archive_problems(delivery.statuses(registry)))
+    failures.refuse_any("ingest", [problems, failures.of_rows(delivery.rejected)], report_path)
+
+
 def run_ingest(
     spark: SparkSession,
     landing: str,
@@ -34,11 +39,12 @@ def run_ingest(
     output: str,
     strict: bool = False,
     ingested_at: datetime | None = None,
+    report_path: str | None = None,
 ) -> DataFrame:
     """Replace the raw table below `output` with the records of the landed archives; return the manifest.
 
     Records that break the contract and archives that are missing or unreadable go to the quarantine. With
-    `strict` they raise one error instead, before anything is written below `output`.
+    `strict` they are stored at `report_path` and raise one error instead, before any output is written.
     """
     layout = Layout(output)
     registry = tables.read(spark, registry_path, tables.SOURCE_REGISTRY)
@@ -46,12 +52,13 @@ def run_ingest(
     with opened(registered, ingested_at) as delivery:
         manifest = materialize(delivery.manifest(registry))
         if strict:
-            failures = archives.describe_archives(archive_problems(manifest))
-            failures += record_contract().violations(delivery.records)
-            if failures:
-                raise ContractError("\n  ".join(["Nothing was ingested:", *failures]))
+            refuse_bad_input(delivery, registry, report_path)
 
-        inputs = {str(landing): tables.CSV_RECORD, str(registry_path): tables.SOURCE_REGISTRY}
+        inputs = {
+            str(landing): tables.CSV_RECORD,
+            layout.loaded_archives: archives.LOADED_ARCHIVES,
+            str(registry_path): tables.SOURCE_REGISTRY,
+        }
         outputs = {layout.raw: tables.INGESTED_PRICES, layout.manifest: MANIFEST}
         with logged_run(spark, layout.run_log, "ingest", inputs, outputs):
             run_together(
@@ -59,6 +66,7 @@ def run_ingest(
                 lambda: tables.overwrite(delivery.accepted, layout.raw),
                 lambda: tables.overwrite(delivery.rejected, layout.rejected_records),
                 lambda: tables.overwrite(archive_problems(manifest), layout.bad_archives),
+                lambda: tables.overwrite(archives.loaded_archives(manifest), layout.loaded_archives),
             )
             listed = manifest.select(*tables.column_names(MANIFEST))
             listed.write.json(layout.manifest, mode="overwrite", ignoreNullFields=False)

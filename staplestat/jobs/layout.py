@@ -10,6 +10,10 @@ class Layout:
         self.raw = join(root, "raw_prices")
         self.manifest = join(root, "manifest")
         self.load_history = join(root, "load_history")
+        self.loaded_archives = join(root, "loaded_archives")
+        self.dataset_actions = join(root, "dataset_actions")
+        self.revision_time = join(root, "revision_time.txt")
+        self.price_changes = join(root, "price_changes")
         self.long = join(root, "long_prices")
         self.wide = join(root, "wide_prices")
         self.quality_report = join(root, "quality_report.json")
@@ -23,6 +27,7 @@ class Layout:
         self.overview_by_state = join(root, "dashboard", "overview_by_state")
         self.exports = join(root, "dashboard", "exports")
 
+        self.failure_report = join(root, "failure_report")
         self.bad_archives = join(root, "quarantine", "archives")
         self.rejected_records = join(root, "quarantine", "records")
         self.invalid_raw_rows = join(root, "quarantine", "raw_rows")

@@ -1,11 +1,14 @@
-"""Build the current dataset lineage graph from the run log."""
+"""Build the current dataset lineage graph from the run log, and trace archives through it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staplestat.jobs.layout import Layout
+from staplestat.jobs.warehouse import TABLES, Warehouse
 from staplestat.operators import lineage_graph
+from staplestat.operators.joins import lookup
 from staplestat.operators.lineage import ARCHIVE_PATTERN, collapse_inputs, current_runs
-from staplestat.sources import run_log, tables
+from staplestat.sources import archives, files, run_log, tables
 from staplestat.sources.scratch import materialize
 
 NODES = "node_id bigint, dataset string"
@@ -28,3 +31,44 @@ def run_lineage_graph(spark: SparkSession, log: str, output: str, archive_patter
     nodes = tables.read(spark, layout.lineage_nodes, NODES)
     tables.overwrite(lineage_graph.with_node_ids(lineage_graph.edges(runs), nodes), layout.lineage_edges)
     return tables.read(spark, layout.lineage_edges, EDGES)
+
+
+def trace_archives(spark: SparkSession, output: str) -> DataFrame:
+    """Trace each loaded archive to the tables and the results below `output`, going by the runs logged there.
+
+    One row per archive and `target`, with the job that wrote the target, the fewest `hops` to it, and how many of
+    the archive's records stand behind it. That number is null for the dimensions. No stage is run.
+    """
+    layout, warehouse = Layout(output), Warehouse(spark, output)
+    if not files.exists(spark, layout.loaded_archives):
+        raise FileNotFoundError(f"No archives have been loaded into {output}. Run the ingest first.")
+    locations = {"raw": layout.raw, "long": layout.long, "wide": layout.wide, "results": layout.results}
+    locations |= {name: warehouse.location(name) for name in TABLES}
+    runs = materialize(current_runs(run_log.events(run_log.read_lines(spark, layout.run_log))))
+    reached = lineage_graph.reached_from(lineage_graph.edges(runs), layout.loaded_archives)
+    labels = tables.from_rows(spark, locations.items(), "label string, target string")
+    steps = reached.join(labels, "target").select(F.col("label").alias("target"), "job_name", "hops")
+
+    counts = _records_behind_targets(spark, layout)
+    loaded = tables.read(spark, layout.loaded_archives, archives.LOADED_ARCHIVES)
+    per_target = [
+        F.struct(
+            F.lit(label).alias("target"), (F.col(label) if label in counts.columns else F.lit(None)).alias("n_records")
+        )
+        for label in locations
+    ]
+    counted = loaded.join(counts, "dataset_id", "left").fillna(0).select(
+        *loaded.columns, F.inline(F.array(*per_target))
+    )
+    return counted.join(lookup(steps), "target").select(*loaded.columns, "target", "job_name", "hops", "n_records")
+
+
+def _records_behind_targets(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Per `dataset_id`, a column for each target that is made of records."""
+    raw = tables.read(spark, layout.raw, tables.INGESTED_PRICES)
+    accepted = raw.groupBy("source_dataset_id").agg(F.count("*").alias("raw"))
+    wide = tables.read_or_empty(spark, layout.wide, tables.WIDE_PRICES)
+    kept = tables.read_or_empty(spark, layout.long, tables.LONG_PRICES).join(wide, list(tables.PANEL_KEY), "left")
+    counted = {"long": "*", "wide": "price", "fact_price": "price", "results": "margin_pct"}
+    later = kept.groupBy("source_dataset_id").agg(*[F.count(column).alias(label) for label, column in counted.items()])
+    return accepted.join(later, "source_dataset_id", "full").withColumnRenamed("source_dataset_id", "dataset_id")

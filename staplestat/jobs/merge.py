@@ -27,9 +27,10 @@ _FACT_KEY = ("date", "state_id", "commodity_id")
 
 
 def run_merge(spark: SparkSession, feed_path: str, output: str) -> DataFrame:
-    """Merge a table of reports into the warehouse below `output`; return `priced_facts`.
+    """Merge a table of reports into the warehouse below `output`; return `merged_facts`.
 
-    Only the months that the reports touch are rewritten. Unusable reports go to the quarantine.
+    Only the partitions that the reports touch are rewritten, and those that still hold facts without any price,
+    which a merge removes. Unusable reports go to the quarantine.
     """
     layout, warehouse = Layout(output), Warehouse(spark, output)
     feed = tables.read(spark, feed_path, tables.PRICE_FEED)
@@ -47,26 +48,27 @@ def run_merge(spark: SparkSession, feed_path: str, output: str) -> DataFrame:
             *[lambda name=name: _add_new_members(warehouse, changes.where(has_a_price()), name) for name in _KEY],
         )
         facts = star.fact_rows(changes, warehouse.table("dim_state"), warehouse.table("dim_commodity"))
-        warehouse.facts.upsert(facts, _FACT_KEY, keep=has_a_price())
-    return priced_facts(warehouse)
+        priceless = warehouse.facts.read().where(F.isnull("retail_price") & F.isnull("wholesale_price"))
+        warehouse.facts.upsert(materialize(facts.unionByName(priceless)), _FACT_KEY, keep=has_a_price())
+    return merged_facts(warehouse)
 
 
-def priced_facts(warehouse: Warehouse) -> DataFrame:
-    """The facts that have a price, by name. `origin` says whether merges 'kept', 'updated' or 'inserted' each."""
-    facts = warehouse.open().view().where(has_a_price()).select(*_KEY, *star.MEASURES)
+def merged_facts(warehouse: Warehouse) -> DataFrame:
+    """The stored facts by name. `origin` says whether merges 'kept', 'updated' or 'inserted' each."""
+    facts = warehouse.open().view().select(*_KEY, *star.MEASURES)
     return facts.join(warehouse.merge_ledger.read().select(*_KEY, "origin"), _KEY, "left").fillna({"origin": "kept"})
 
 
 def _changed_days(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """For each day with a usable report: its new ledger entry and its new prices."""
     reported = materialize(deciding_reports(feed, F.max).withColumn("year_month", year_month()))
-    months = warehouse.facts.partitions_of(reported)
+    ledger, facts, commodities = warehouse.merge_ledger, warehouse.facts, warehouse.table("dim_commodity")
     earlier_names = {name: f"earlier_{name}" for name in REPORT_COLUMNS.values()}
-    earlier = warehouse.merge_ledger.current_rows(months).drop("year_month").withColumnsRenamed(earlier_names)
+    earlier = ledger.current_rows(ledger.partitions_of(reported)).drop("year_month").withColumnsRenamed(earlier_names)
     stored = (
-        warehouse.facts.current_rows(months)
+        facts.current_rows(facts.partitions_of(reported.join(commodities, "commodity")))
         .join(warehouse.table("dim_state"), "state_id")
-        .join(warehouse.table("dim_commodity"), "commodity_id")
+        .join(commodities, "commodity_id")
         .select(*_KEY, *PRICE_COLUMNS.values(), F.lit("updated").alias("first_origin"))
     )
     latest = {name: F.greatest(name, earlier_name) for name, earlier_name in earlier_names.items()}

@@ -12,10 +12,10 @@ from staplestat.operators.contracts import long_contract, wide_contract
 from staplestat.operators.outliers import flag_outliers
 from staplestat.operators.panel import pivot_wide
 from staplestat.session import run_together
-from staplestat.sources import tables
+from staplestat.sources import failures, files, tables
 from staplestat.sources.documents import record, write_document
 from staplestat.sources.run_log import logged_run
-from staplestat.sources.scratch import materialize, temporary_table
+from staplestat.sources.scratch import materialize, stage, temporary_folder
 
 # Folder levels that the incremental and the streaming ingest add to the raw table.
 _RAW_PARTITIONS = ("load_run", "shard", "batch")
@@ -35,31 +35,44 @@ def quarantine_invalid_rows(raw: DataFrame, registry: DataFrame, path: str) -> D
     return raw.sparkSession.read.schema(rejected.schema).parquet(path)
 
 
+def refuse_invalid_rows(raw: DataFrame, registry: DataFrame, report_path: str | None = None) -> None:
+    """Raise `RejectedInput` if any raw row cannot be cleaned."""
+    failures.refuse_any("transform", [failures.of_rows(cleaning_contract(raw, registry).rejected(raw))], report_path)
+
+
 def run_transform(
-    spark: SparkSession, raw_path: str, registry_path: str, output: str, strict: bool = False
+    spark: SparkSession,
+    raw_path: str,
+    registry_path: str,
+    output: str,
+    strict: bool = False,
+    report_path: str | None = None,
 ) -> DataFrame:
     """Replace the long and the wide table below `output` and return the wide one.
 
-    Invalid rows go to the quarantine, or stop the job if `strict` is set. A wrong schema always stops it.
-    Neither table is replaced until both have passed their contracts.
+    Invalid rows go to the quarantine. With `strict` they are stored at `report_path` and stop the job instead, as a
+    wrong schema always does. Neither table is replaced until both have passed their contracts.
     """
     layout = Layout(output)
     raw, registry = read_raw(spark, raw_path), tables.read(spark, registry_path, tables.SOURCE_REGISTRY)
     contract = cleaning_contract(raw, registry)
-    if strict or contract.schema_problems(raw):
+    if contract.schema_problems(raw):
         contract.enforce(raw)
+    if strict:
+        refuse_invalid_rows(raw, registry, report_path)
 
     inputs = {str(raw_path): contract.schema, str(registry_path): tables.SOURCE_REGISTRY}
     outputs = {layout.long: tables.LONG_PRICES, layout.wide: tables.WIDE_PRICES}
     long_columns = tables.column_names(tables.LONG_PRICES)
     with (
         logged_run(spark, layout.run_log, "transform", inputs, outputs),
-        temporary_table(kept_prices(tables.spread(raw, *load_order(raw)), registry)) as kept,
+        temporary_folder(spark, "transform") as scratch,
     ):
+        kept = stage(kept_prices(tables.spread(raw, *load_order(raw)), registry), files.join(scratch, "kept"))
         long, wide, n_invalid, n_duplicates = run_together(
             spark,
             lambda: long_contract(registry).enforce(flag_outliers(kept).select(*long_columns)),
-            lambda: wide_contract().enforce(materialize(pivot_wide(kept))),
+            lambda: wide_contract().enforce(stage(pivot_wide(kept), files.join(scratch, "wide"))),
             lambda: quarantine_invalid_rows(raw, registry, layout.invalid_raw_rows).count(),
             lambda: kept.agg(F.sum("n_dropped")).first()[0] or 0,
         )

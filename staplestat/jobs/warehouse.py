@@ -1,6 +1,7 @@
 """The stored star schema: building it from the wide panel, and answering SQL against it."""
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from staplestat.operators.panel import with_margin
 from staplestat.session import run_together
 from staplestat.sources import files, tables
 from staplestat.sources.run_log import logged_run
-from staplestat.sources.upsert import PartitionedTable
+from staplestat.sources.upsert import BUCKET, PartitionedTable
 
 DIMENSIONS = {
     "dim_state": "state_id bigint, state string",
@@ -44,6 +45,9 @@ MERGE_LEDGER = (
     "origin string, year_month string"
 )
 
+# A commodity has at most a row per state and day, so a month of this many makes a file of a few megabytes.
+COMMODITIES_PER_BUCKET = 256
+
 logger = logging.getLogger(__name__)
 
 
@@ -51,8 +55,8 @@ logger = logging.getLogger(__name__)
 class Warehouse:
     """The star schema below an output folder.
 
-    Facts are partitioned by month. The dimensions are Parquet tables, so Spark knows their size and
-    broadcasts them only while they are small.
+    Facts are partitioned by month and by a bucket of commodities. The dimensions are Parquet tables, so Spark knows
+    their size and broadcasts them only while they are small.
     """
 
     spark: SparkSession
@@ -63,11 +67,12 @@ class Warehouse:
 
     @property
     def facts(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.location(FACTS), f"{TABLES[FACTS]}, year_month string", "year_month")
+        schema = f"{TABLES[FACTS]}, year_month string"
+        return PartitionedTable(self.spark, self.location(FACTS), schema, "year_month", ["commodity_id"])
 
     @property
     def merge_ledger(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.location("merge_ledger"), MERGE_LEDGER, "year_month")
+        return PartitionedTable(self.spark, self.location("merge_ledger"), MERGE_LEDGER, "year_month", ["commodity"])
 
     def table(self, name: str) -> DataFrame:
         return tables.read(self.spark, self.location(name), TABLES[name])
@@ -83,7 +88,7 @@ class Warehouse:
         """
         for name, schema in TABLES.items():
             table, location = f"{database}.{name}", files.qualified(self.spark, self.location(name))
-            partition = "year_month string" if name == FACTS else "added_after bigint"
+            partition = f"year_month string, {BUCKET} int" if name == FACTS else "added_after bigint"
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
             definition = f"CREATE TABLE {table} ({schema}) USING parquet PARTITIONED BY ({partition}) LOCATION :path"
             self.spark.sql(definition, {"path": location})
@@ -107,21 +112,24 @@ class Warehouse:
         tables.overwrite(members, files.join(self.location(name), f"added_after={self.table(name).count()}"))
 
 
-def run_warehouse(spark: SparkSession, panel_path: str, output: str) -> star.StarSchema:
+def run_warehouse(spark: SparkSession, panel_path: str, output: str, buckets: int | None = None) -> star.StarSchema:
     """Build the star schema below `output` from a wide panel, replacing all of it, and register its names.
 
-    Ids are assigned anew, and earlier merges are forgotten.
+    Ids are assigned anew, and earlier merges are forgotten. A merge rewrites only the `buckets` of a month that it
+    touches; by default their number follows that of the commodities.
     """
     warehouse = Warehouse(spark, output)
     wide = with_margin(tables.read(spark, panel_path, tables.PRICE_PANEL))
     outputs = {warehouse.location(name): schema for name, schema in TABLES.items()}
     with logged_run(spark, Layout(output).run_log, "warehouse", {str(panel_path): tables.PRICE_PANEL}, outputs):
-        ledger = warehouse.merge_ledger
-        if files.exists(spark, ledger.path):
-            tables.overwrite(tables.from_rows(spark, [], ledger.schema), ledger.path, [ledger.partition])
         warehouse.replace_dimensions(wide)
-        facts = star.fact_rows(wide, warehouse.table("dim_state"), warehouse.table("dim_commodity"))
-        tables.overwrite(facts, warehouse.facts.path, [warehouse.facts.partition])
+        commodities = warehouse.table("dim_commodity")
+        buckets = buckets or max(1, math.ceil(commodities.count() / COMMODITIES_PER_BUCKET))
+        run_together(
+            spark,
+            lambda: warehouse.merge_ledger.overwrite(tables.from_rows(spark, [], MERGE_LEDGER), buckets),
+            lambda: warehouse.facts.overwrite(star.fact_rows(wide, warehouse.table("dim_state"), commodities), buckets),
+        )
     schema = warehouse.open()
     schema.register()
     logger.info("Rows in the warehouse: %s", dict(schema.row_counts().collect()))

@@ -59,3 +59,15 @@ def stack_markets(panel: DataFrame) -> DataFrame:
     sides = [F.col(name).alias(market) for market, name in PRICE_COLUMNS.items()]
     stacked = panel.select(*PANEL_KEY, *sides).unpivot(list(PANEL_KEY), list(PRICE_COLUMNS), "market", "price")
     return stacked.where(is_present("price"))
+
+
+def panel_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The days on which two panels differ: 'added', 'removed' or 'revised', with the old and the new prices."""
+    prices = F.struct(*[F.col(name).alias(market.lower()) for market, name in PRICE_COLUMNS.items()])
+    old, new = (panel.select(*PANEL_KEY, prices.alias(age)) for panel, age in ((before, "old"), (after, "new")))
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("revised")
+    sides = [
+        F.col(age)[side].alias(f"{age}_{side}") for age in ("old", "new") for side in map(str.lower, PRICE_COLUMNS)
+    ]
+    differing = old.join(new, list(PANEL_KEY), "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    return differing.select(*PANEL_KEY, change.alias("change"), *sides)

@@ -1,13 +1,17 @@
 """From landed archives to the raw table."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staplestat.jobs.analysis import stored_state_summary
 from staplestat.jobs.end_to_end import run_stages
 from staplestat.jobs.ingest import run_ingest
 from staplestat.jobs.layout import Layout
+from staplestat.jobs.lineage import trace_archives
+from staplestat.jobs.revisions import run_revisions
 from staplestat.plans.inputs import load_registry
-from staplestat.sources import archives, tables
+from staplestat.sources import archives, failures, tables
 from staplestat.sources.scratch import materialize, new_folder
 
 
@@ -61,3 +65,25 @@ def job_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "end-to-end")
     run_stages(spark, *_locations(data_dir), output)
     return stored_state_summary(spark, Layout(output).results)
+
+
+def job_strict_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all stages strictly into a new folder and return the failure report, which is empty if all pass."""
+    output = new_folder(spark, "strict-run")
+    with suppress(failures.RejectedInput):
+        run_stages(spark, *_locations(data_dir), output, strict=True)
+    return failures.read_report(spark, Layout(output).failure_report).drop("path", "reason")
+
+
+def job_archive_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all stages into a new folder and trace each archive, through their log, to every table and the results."""
+    output = new_folder(spark, "traced-run")
+    run_stages(spark, *_locations(data_dir), output)
+    return trace_archives(spark, output)
+
+
+def job_delivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the landed archives to a copy of the raw table in a new folder and return the prices that changed."""
+    return run_revisions(
+        spark, tables.location(data_dir, "raw_prices"), *_locations(data_dir), new_folder(spark, "revised")
+    )

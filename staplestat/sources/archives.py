@@ -3,7 +3,6 @@
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import cached_property
-from urllib.parse import quote, unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -12,18 +11,19 @@ from pyspark.sql import functions as F
 
 from staplestat.operators.contracts import record_contract
 from staplestat.operators.joins import attach, lookup
-from staplestat.sources import files, tables
+from staplestat.sources import failures, files, tables
 from staplestat.sources.scratch import materialize
 from staplestat.sources.tables import CSV_COLUMNS
 from staplestat.sources.zip_csv import UnreadableArchive, read_blocks
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+_NOT_LANDED = "no archive at this path"
 _BLOCKS = "dataset_id bigint, sha256 string, reason string, first_row bigint, row_count bigint, block binary"
 _UNPACKED = f"{tables.CSV_RECORD}, source_row bigint, source_dataset_id bigint, source_file_sha256 string"
 
-# An error message names this many archives and counts the rest.
-MAX_NAMED_ARCHIVES = 1000
+# The run events of every kind of ingest name a table of this form as their input, in place of each archive.
+LOADED_ARCHIVES = "dataset_id bigint, path string, sha256 string"
 
 
 def read_landing(spark: SparkSession, location: str) -> DataFrame:
@@ -35,14 +35,33 @@ def read_landing(spark: SparkSession, location: str) -> DataFrame:
     if files.is_parquet(location):
         packed = tables.spread(tables.read(spark, location, tables.LANDED_ARCHIVES), "path")
         return packed.withColumn("size_bytes", F.length("content").cast("long"))
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    landed = relative_to(scan, location)
-    # The scan skips files of length zero, but a failed download must count as unreadable and not as missing.
-    root = urlsplit(quote(files.qualified(spark, location), safe=":/")).path
-    listed = [(unquote(urlsplit(uri).path).removeprefix(unquote(root) + "/"),) for uri in scan.inputFiles()]
-    empty = tables.from_rows(spark, listed, "path string").join(landed, "path", "left_anti")
-    no_bytes = {"content": F.lit(b""), "size_bytes": F.lit(0).cast("long")}
-    return landed.unionByName(empty.withColumns(no_bytes), allowMissingColumns=True)
+    return relative_to(_scan(spark, location), location).unionByName(
+        empty_files(spark, location), allowMissingColumns=True
+    )
+
+
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`path`, `content` and `size_bytes` of the files of length zero below a folder.
+
+    Scans skip them, but a failed download must count as unreadable and not as missing. They are the files that
+    Spark's own index of the folder lists and its scan does not return. The index is handed to the executors as it is.
+    """
+    scan, jvm = _scan(spark, folder), spark._jvm
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    index = spark.sparkContext._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(listing))
+    uris = DataFrame(
+        spark._jsparkSession.createDataset(index.rdd(), jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), spark
+    )
+    # A plus sign in a URI is itself and not a space.
+    absolute = F.url_decode(F.replace(F.parse_url("value", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    root = files.resolve(spark, files.qualified(spark, folder))[1].toUri().getPath()
+    listed = uris.select(F.substr(absolute, F.lit(len(root.rstrip("/")) + 2)).alias("path"))
+    empty = listed.join(relative_to(scan, folder), "path", "left_anti")
+    return empty.withColumns({"content": F.lit(b""), "size_bytes": F.lit(0).cast("long")})
 
 
 def relative_to(binary_files: DataFrame, folder: str) -> DataFrame:
@@ -56,19 +75,10 @@ def relative_to(binary_files: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def describe_archives(problems: DataFrame) -> list[str]:
-    """Lines for an error message, from a table with the `path` and the `reason` of each problem."""
-    named = problems.select("path", "reason").orderBy("path").take(MAX_NAMED_ARCHIVES)
-    lines = [f"{path}: {reason}" for path, reason in named]
-    if len(named) == MAX_NAMED_ARCHIVES:
-        lines.append(f"and {problems.count() - len(named)} more archives")
-    return lines
-
-
 def match_sources(registry: DataFrame, archives: DataFrame, strict: bool = False) -> DataFrame:
     """Each dataset as 'matched' or 'missing', and each archive that no dataset names as 'unregistered'.
 
-    With `strict`, missing archives raise an error that names them.
+    With `strict`, missing archives raise `RejectedInput`, whose report names them all.
     """
     status = F.when(F.isnull("dataset_id"), "unregistered").when(F.isnull("size_bytes"), "missing").otherwise("matched")
     matches = (
@@ -76,9 +86,9 @@ def match_sources(registry: DataFrame, archives: DataFrame, strict: bool = False
         .join(archives.select("path", "size_bytes"), "path", "full")
         .select("path", "dataset_id", "commodity", status.alias("status"), "size_bytes")
     )
-    missing = matches.where("status = 'missing'").withColumnRenamed("status", "reason")
-    if strict and (lines := describe_archives(missing)):
-        raise FileNotFoundError("\n  ".join(["Registered archives have not landed:", *lines]))
+    if strict:
+        missing = matches.where("status = 'missing'").withColumn("reason", F.lit(_NOT_LANDED))
+        failures.refuse_any("matching", [failures.of_archives(missing)])
     return matches
 
 
@@ -177,7 +187,7 @@ class Delivery:
         return expected.withColumns(
             {
                 "status": F.when(is_missing, "missing").when(F.isnull("reason"), "ok").otherwise("unreadable"),
-                "reason": F.when(is_missing, "no archive at this path").otherwise(F.col("reason")),
+                "reason": F.when(is_missing, _NOT_LANDED).otherwise(F.col("reason")),
                 "row_count": F.coalesce("row_count", F.lit(0)),
             }
         )
@@ -191,4 +201,10 @@ class Delivery:
 
 def archive_problems(statuses: DataFrame) -> DataFrame:
     """The missing and unreadable archives among `Delivery.statuses`, with reasons."""
-    return statuses.where("status != 'ok'").select("dataset_id", "path", "sha256", "status", "reason")
+    problems = statuses.where(F.col("status").isin("missing", "unreadable"))
+    return problems.select("dataset_id", "path", "sha256", "status", "reason")
+
+
+def loaded_archives(statuses: DataFrame) -> DataFrame:
+    """The readable archives among `Delivery.statuses`."""
+    return statuses.where("status = 'ok'").select(*tables.column_names(LOADED_ARCHIVES))

@@ -15,18 +15,35 @@ from pyspark.sql import functions as F
 
 from staplestat.sources import files, tables
 
+BUCKET = "bucket"
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """`schema` includes the `partition` column, which holds few plain values, such as months or buckets."""
+    """A table with one folder per value of `partition`, a column of `schema` with few plain values such as months.
+
+    With `bucket_by`, each of those is split further by a hash of these columns, so that a change to one key leaves
+    most others alone. The number of buckets is kept beside the table, because it decides where every key lies.
+    """
 
     spark: SparkSession
     path: str
     schema: str
-    partition: str
+    partition: str | None
+    bucket_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
-        return tables.read_or_empty(self.spark, self.path, self.schema)
+        return self._stored().select(*tables.column_names(self.schema))
+
+    def overwrite(self, rows: DataFrame, buckets: int = 1) -> None:
+        """Replace the whole table, which may change its number of buckets."""
+        files.write_text(self.spark, self._bucket_count, str(buckets))
+        tables.overwrite(self._placed(rows), self.path, self._levels)
+
+    def start_with(self, buckets: int) -> None:
+        """Set the number of buckets, unless the table already has one."""
+        if not files.read_text(self.spark, self._bucket_count):
+            files.write_text(self.spark, self._bucket_count, str(buckets))
 
     def upsert(self, changes: DataFrame, key: Sequence[str], keep: Column | None = None) -> None:
         """Insert or replace the rows of `changes`; those that fail `keep` are deleted instead.
@@ -36,25 +53,33 @@ class PartitionedTable:
         changes = changes.select(*tables.column_names(self.schema))
         surviving = changes if keep is None else changes.where(keep)
         if not files.exists(self.spark, self.path):
-            tables.overwrite(surviving, self.path, [self.partition])
+            tables.overwrite(self._placed(surviving), self.path, self._levels)
             return
         touched = self.partitions_of(changes)
         untouched_rows = self.current_rows(touched).join(changes, list(key), "left_anti")
         self.replace_partitions(touched, untouched_rows.unionByName(surviving))
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        return sorted(value for (value,) in rows.select(self.partition).distinct().collect())
+    def delete(self, keys: DataFrame) -> None:
+        """Delete the rows that agree with a row of `keys` in all its columns."""
+        self.recover()
+        touched = self.partitions_of(self.read().join(keys, keys.columns, "left_semi"))
+        self.replace_partitions(touched, self.current_rows(touched).join(keys, keys.columns, "left_anti"))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The folders, relative to the table, in which `rows` belong."""
+        return sorted(folder for (folder,) in self._placed(rows).select(self._folder).distinct().collect())
 
-    def current_rows(self, partitions: Sequence) -> DataFrame:
+    def current_rows(self, partitions: Sequence[str]) -> DataFrame:
         """The rows of some partitions as a writer must see them: after any interrupted change is finished."""
         self.recover()
-        return self.read().where(F.col(self.partition).isin(*partitions))
+        wanted = F.from_json(F.lit(json.dumps(list(partitions))), "array<string>")
+        return self._stored().where(F.array_contains(wanted, self._folder)).select(*tables.column_names(self.schema))
 
-    def replace_partitions(self, partitions: Sequence, rows: DataFrame) -> None:
+    def replace_partitions(self, partitions: Sequence[str], rows: DataFrame) -> None:
         """Make `rows` the whole content of `partitions`. They may be derived from `current_rows`."""
         if not partitions:
             return
-        if not all(re.fullmatch(r"[\w+-]+", str(value)) for value in partitions):
+        if not all(re.fullmatch("/".join(rf"{level}=[\w+-]+" for level in self._levels), own) for own in partitions):
             raise ValueError(f"The values of {self.partition} must be plain enough to serve as folder names.")
         tables.overwrite(rows, self._staging)
         files.write_text(self.spark, self._journal, json.dumps(list(partitions)))
@@ -66,12 +91,33 @@ class PartitionedTable:
         if not journal.endswith("]"):
             return
         staged = tables.read(self.spark, self._staging, self.schema)
-        writer = staged.hint("rebalance", self.partition).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
+        writer = self._placed(staged).hint("rebalance", *self._levels).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=self._levels)
         for emptied in set(json.loads(journal)) - set(self.partitions_of(staged)):
-            tables.overwrite(staged.limit(0).drop(self.partition), files.join(self.path, f"{self.partition}={emptied}"))
+            tables.overwrite(staged.limit(0).drop(*self._levels), files.join(self.path, emptied))
         files.write_text(self.spark, self._journal, "")
 
+    def _stored(self) -> DataFrame:
+        return tables.read_or_empty(self.spark, self.path, self.schema + f", {BUCKET} int" * bool(self.bucket_by))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        if not self.bucket_by:
+            return rows
+        buckets = int(files.read_text(self.spark, self._bucket_count))
+        return rows.withColumn(BUCKET, F.pmod(F.hash(*self.bucket_by), F.lit(buckets)))
+
+    @property
+    def _levels(self) -> list[str]:
+        return [name for name in (self.partition, BUCKET if self.bucket_by else None) if name]
+
+    @property
+    def _folder(self) -> Column:
+        return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self._levels])
+
+    @property
+    def _bucket_count(self) -> str:
+        return f"{self.path}.buckets"
+
     @property
     def _staging(self) -> str:
         return files.join(self.path, "_pending", "rows")

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from staplestat.jobs.ingest import opened
 from staplestat.jobs.layout import Layout
 from staplestat.session import run_together
-from staplestat.sources import files, tables
-from staplestat.sources.archives import archive_problems, registered_archives
-from staplestat.streaming.runtime import start_updating
+from staplestat.sources import archives, files, tables
+from staplestat.sources.run_log import logged_run
+from staplestat.streaming.runtime import followed_folder, start_updating
 
 TOTALS = "commodity string, market string, n_rows bigint, n_missing bigint, n_datasets bigint"
 
@@ -20,21 +20,35 @@ def start_archive_ingest(
     """Add the accepted records of each new archive to the raw table below `output`, and quarantine the rest.
 
     Each batch owns one `batch` partition of every table, which a replay overwrites. An archive is delivered
-    once, so a dataset belongs to one batch and even the counts of datasets add up over batches.
+    once, so a dataset belongs to one batch and even the counts of datasets add up over batches. Empty files
+    start no batch, so they are looked for at the start and with every batch, and are kept as batch -1.
     """
-    spark, layout = landed.sparkSession, Layout(output)
+    spark, layout, folder = landed.sparkSession, Layout(output), followed_folder(landed)
+    inputs, outputs = {layout.loaded_archives: archives.LOADED_ARCHIVES}, {layout.raw: tables.INGESTED_PRICES}
+
+    def unreadable(delivery: archives.Delivery) -> DataFrame:
+        return archives.archive_problems(delivery.statuses(registry)).where("status = 'unreadable'")
+
+    def quarantine_empty_files() -> None:
+        if folder:
+            with opened(archives.registered_archives(registry, archives.empty_files(spark, folder))) as delivery:
+                tables.overwrite(unreadable(delivery), files.join(layout.bad_archives, "batch=-1"))
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         def store(rows: DataFrame, table: str) -> None:
             tables.overwrite(rows, files.join(table, f"batch={batch_id}"))
 
-        with opened(registered_archives(registry, tables.spread(batch, "path"))) as delivery:
-            unreadable = archive_problems(delivery.statuses(registry)).where("status = 'unreadable'")
+        with (
+            logged_run(spark, layout.run_log, "ingest", inputs, outputs),
+            opened(archives.registered_archives(registry, tables.spread(batch, "path"))) as delivery,
+        ):
             run_together(
                 spark,
                 lambda: store(delivery.accepted, layout.raw),
                 lambda: store(delivery.rejected, layout.rejected_records),
-                lambda: store(unreadable, layout.bad_archives),
+                lambda: store(unreadable(delivery), layout.bad_archives),
+                lambda: store(archives.loaded_archives(delivery.statuses(registry)), layout.loaded_archives),
+                quarantine_empty_files,
             )
         stored = tables.read(spark, files.join(layout.raw, f"batch={batch_id}"), tables.INGESTED_PRICES)
         store(_totals(stored), layout.raw_totals_by_batch)
@@ -42,6 +56,7 @@ def start_archive_ingest(
         totals = tables.read(spark, layout.raw_totals_by_batch, TOTALS).groupBy("commodity", "market").agg(*sums)
         tables.overwrite(totals, layout.raw_totals)
 
+    quarantine_empty_files()
     return [start_updating(landed, ingest_batch, layout.raw, interval)]
 
 

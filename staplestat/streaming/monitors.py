@@ -12,15 +12,17 @@ from staplestat.operators.feed import usable_reports
 from staplestat.operators.joins import lookup
 from staplestat.operators.outliers import PRICE_GROUP, fences, is_outside
 from staplestat.operators.panel import stack_markets
+from staplestat.session import task_budget
 from staplestat.sources import run_log, tables
 from staplestat.sources.scratch import temporary_table
 from staplestat.sources.upsert import PartitionedTable
-from staplestat.streaming.runtime import DEFAULT_BUCKETS, bucket_of, start_appending, start_updating, without_repeats
+from staplestat.streaming.runtime import start_appending, start_updating, without_repeats
 
 FEED_QUALITY = (
     "received_day date, n_rows bigint, n_reports bigint, n_unusable bigint, n_missing bigint, n_late bigint, "
     "max_delay_days bigint"
 )
+_REPORT_COUNTS = ("n_reports", "n_unusable", "n_missing", "n_late")
 OUTLIER_ALERTS = (
     "report_id bigint, date date, state string, commodity string, market string, price_normalized double, "
     "low_fence double, high_fence double"
@@ -32,32 +34,54 @@ JOB_STATUS = (
 
 
 def start_quality_monitor(feed: DataFrame, output: str, interval: str | None = None) -> list[StreamingQuery]:
-    """Keep `feed_quality` current. It has one row per calendar day, so each batch replaces it whole."""
-    path, day, is_usable = Layout(output).feed_quality, utc_day("received_at"), F.col("is_valid")
+    """Keep `feed_quality` current.
+
+    One aggregation remembers each report, and under a null id counts each day's rows, so repeats collapse before the
+    shuffle. A batch adds the reports that it was the first to see to the stored days. Each day notes the last batch
+    that it includes, which makes a replay harmless.
+    """
+    day, is_usable = utc_day("received_at"), F.col("is_valid")
     delay = F.datediff(day, "date").cast("long")
-    judged = usable_report_contract().with_verdict(feed).select(
-        "report_id",
-        day.alias("received_day"),
-        (~is_usable).alias("is_unusable"),
-        (is_usable & ~is_present("price")).alias("is_missing"),
-        F.when(is_usable & (delay > 0), delay).alias("delay_days"),
+    judged = usable_report_contract().with_verdict(feed).withColumn(
+        "report_id", F.explode(F.array("report_id", F.lit(None)))
     )
-    # Every row counts as a delivery, and only the first with its id also as a report.
-    deliveries = feed.select(day.alias("received_day"), F.lit(True).alias("is_delivery"))
-    daily = (
-        without_repeats(judged, "report_id")
-        .unionByName(deliveries, allowMissingColumns=True)
-        .groupBy("received_day")
-        .agg(
-            F.count("is_delivery").alias("n_rows"),
-            F.count("report_id").alias("n_reports"),
-            F.count_if("is_unusable").alias("n_unusable"),
-            F.count_if("is_missing").alias("n_missing"),
-            F.count("delay_days").alias("n_late"),
-            F.coalesce(F.max("delay_days"), F.lit(0)).alias("max_delay_days"),
-        )
+    seen = judged.withColumn("batch_time", F.current_timestamp()).groupBy(day.alias("received_day"), "report_id").agg(
+        F.count("*").alias("n_rows"),
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        F.max(~is_usable).alias("is_unusable"),
+        F.max(is_usable & ~is_present("price")).alias("is_missing"),
+        F.max(F.when(is_usable & (delay > 0), delay)).alias("delay_days"),
     )
-    return [start_updating(daily, lambda days, _: tables.overwrite(days, path), path, interval, mode="complete")]
+    table = PartitionedTable(
+        feed.sparkSession, Layout(output).feed_quality, f"{FEED_QUALITY}, last_batch bigint, year int", "year"
+    )
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        with temporary_table(_daily_totals(_contributions(batch, batch_id))) as added:
+            stored = table.current_rows(table.partitions_of(added))
+            pending = added.join(stored.where(F.col("last_batch") >= batch_id), "received_day", "left_anti")
+            table.replace_partitions(table.partitions_of(added), _daily_totals(stored.unionByName(pending)))
+
+    return [start_updating(seen, add_batch, table.path, interval)]
+
+
+def _contributions(seen: DataFrame, batch_id: int) -> DataFrame:
+    """What each updated row of the monitor's state brings to its day: a new total of rows, or one more report."""
+    is_report = F.isnotnull("report_id")
+    flags = (F.lit(True), F.col("is_unusable"), F.col("is_missing"), F.isnotnull("delay_days"))
+    return seen.where(~is_report | F.col("is_new")).select(
+        "received_day",
+        F.when(~is_report, F.col("n_rows")).alias("n_rows"),
+        *[(is_report & flag).cast("long").alias(name) for name, flag in zip(_REPORT_COUNTS, flags)],
+        F.coalesce(F.when(is_report, F.col("delay_days")), F.lit(0)).alias("max_delay_days"),
+        F.lit(batch_id).cast("long").alias("last_batch"),
+    )
+
+
+def _daily_totals(parts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in _REPORT_COUNTS]
+    maxima = [F.max(name).alias(name) for name in ("n_rows", "max_delay_days", "last_batch")]
+    return parts.groupBy("received_day").agg(*sums, *maxima).withColumn("year", F.year("received_day"))
 
 
 def feed_quality(spark: SparkSession, output: str) -> DataFrame:
@@ -84,23 +108,23 @@ def outlier_alerts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _status_table(spark: SparkSession, output: str) -> PartitionedTable:
-    return PartitionedTable(spark, Layout(output).job_status, f"{JOB_STATUS}, bucket int", "bucket")
+    return PartitionedTable(spark, Layout(output).job_status, JOB_STATUS, None, ["job_name"])
 
 
 def start_job_status(
-    lines: DataFrame, output: str, interval: str | None = None, buckets: int = DEFAULT_BUCKETS
+    lines: DataFrame, output: str, interval: str | None = None, buckets: int | None = None
 ) -> list[StreamingQuery]:
     """Keep `job_status` current from a stream of numbered log lines. Broken lines are passed over."""
     table = _status_table(lines.sparkSession, output)
+    table.start_with(buckets or task_budget(lines.sparkSession))
 
     def merge(batch: DataFrame, _: int) -> None:
         with temporary_table(batch) as jobs:
             table.upsert(jobs, ["job_name"])
 
-    status = lineage.job_status(run_log.events(lines)).select("*", bucket_of(["job_name"], buckets))
-    return [start_updating(status, merge, table.path, interval)]
+    return [start_updating(lineage.job_status(run_log.events(lines)), merge, table.path, interval)]
 
 
 def job_status(spark: SparkSession, output: str) -> DataFrame:
     """Each job's last event, last completed run and number of completions, as of the last batch."""
-    return _status_table(spark, output).read().drop("bucket")
+    return _status_table(spark, output).read()

@@ -13,10 +13,11 @@ from staplestat.jobs.layout import Layout
 from staplestat.operators.contracts import usable_report_contract
 from staplestat.operators.feed import REPORT_COLUMNS, deciding_reports
 from staplestat.operators.panel import PRICE_COLUMNS, has_a_price
+from staplestat.session import task_budget
 from staplestat.sources import tables
 from staplestat.sources.scratch import temporary_table
 from staplestat.sources.upsert import PartitionedTable
-from staplestat.streaming.runtime import DEFAULT_BUCKETS, bucket_of, start_appending, start_updating
+from staplestat.streaming.runtime import default_buckets, start_appending, start_updating
 
 LATEST_CHANGES = (
     "state string, commodity string, date date, wholesale_price double, previous_date date, "
@@ -34,14 +35,21 @@ def _first_prices(feed: DataFrame) -> DataFrame:
     return days.withColumns({"margin_pct": margin(), "year_month": year_month()})
 
 
-def _monthly_table(spark: SparkSession, path: str, schema: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, f"{schema}, year_month string", "year_month")
+def _monthly_table(spark: SparkSession, path: str, schema: str, buckets: int | None) -> PartitionedTable:
+    table = PartitionedTable(spark, path, f"{schema}, year_month string", "year_month", ["commodity"])
+    table.start_with(buckets or default_buckets(spark))
+    return table
 
 
-def start_margin_panel(feed: DataFrame, output: str, interval: str | None = None) -> list[StreamingQuery]:
-    """Keep `live_panel` current, and append unusable reports to the quarantine."""
+def start_margin_panel(
+    feed: DataFrame, output: str, interval: str | None = None, buckets: int | None = None
+) -> list[StreamingQuery]:
+    """Keep `live_panel` current, and append unusable reports to the quarantine.
+
+    A new panel splits each month into `buckets` of commodities, and a batch rewrites only those that it touches.
+    """
     layout = Layout(output)
-    panel = _monthly_table(feed.sparkSession, layout.live_panel, tables.WIDE_PRICES)
+    panel = _monthly_table(feed.sparkSession, layout.live_panel, tables.WIDE_PRICES, buckets)
 
     def merge(batch: DataFrame, _: int) -> None:
         with temporary_table(batch) as days:
@@ -59,7 +67,7 @@ def live_panel(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_latest_change(
-    feed: DataFrame, output: str, interval: str | None = None, buckets: int = DEFAULT_BUCKETS
+    feed: DataFrame, output: str, interval: str | None = None, buckets: int | None = None
 ) -> list[StreamingQuery]:
     """Keep `latest_changes` current.
 
@@ -67,13 +75,14 @@ def start_latest_change(
     without a price withdraws one of them. Only then is the series' history read, which is kept for that case.
     """
     spark, layout = feed.sparkSession, Layout(output)
-    latest = PartitionedTable(spark, layout.latest_changes, f"{LATEST_CHANGES}, bucket int", "bucket")
-    history = _monthly_table(spark, layout.wholesale_history, _WHOLESALE_HISTORY)
+    latest = PartitionedTable(spark, layout.latest_changes, LATEST_CHANGES, None, ["commodity"])
+    latest.start_with(buckets or task_budget(spark))
+    history = _monthly_table(spark, layout.wholesale_history, _WHOLESALE_HISTORY, buckets)
 
     def merge(batch: DataFrame, _: int) -> None:
         with temporary_table(batch) as days:
             history.upsert(days, _DAY, keep=F.isnotnull("wholesale_price"))
-            series = days.select(*_SERIES, bucket_of(_SERIES, buckets)).distinct()
+            series = days.select(*_SERIES).distinct()
             stored = latest.current_rows(latest.partitions_of(series)).join(series, _SERIES, "left_semi")
             candidates = _candidate_days(stored, days, history.read())
             with temporary_table(series.join(_last_change(candidates), _SERIES, "left")) as changes:

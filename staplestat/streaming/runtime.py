@@ -7,19 +7,25 @@ A query with an `interval`, such as '1 minute', looks for input that often. With
 arrived and then ends.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from staplestat.session import SHUFFLE_PARTITIONS, is_local
 from staplestat.sources import archives, files, tables
 
-# It decides where each key is stored, so a table has to keep the number that it was started with.
-DEFAULT_BUCKETS = 8
+_CORES_PER_BUCKET = 4
+
+# State that is never expired has to live on disk and not on the heap. A session's own choice takes precedence.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
@@ -39,11 +45,17 @@ def open_table(spark: SparkSession, path: str, schema: str, files_per_batch: int
 
 
 def open_landing(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a landing folder or a table of packed files. Files must appear whole; empty ones are not seen."""
+    """Follow a landing folder or a table of packed files. Files must appear whole."""
     if files.is_parquet(location):
         return open_table(spark, location, tables.LANDED_ARCHIVES, files_per_batch)
     reader = _reader(spark, archives.BINARY_FILE, files_per_batch).option("recursiveFileLookup", True)
-    return archives.relative_to(reader.format("binaryFile").load(location), location)
+    landed = archives.relative_to(reader.format("binaryFile").load(location), location)
+    return landed.withMetadata("path", {"folder": str(location)})
+
+
+def followed_folder(landed: DataFrame) -> str | None:
+    """The folder that `open_landing` follows, if it is one. Its stream never shows files of length zero."""
+    return landed.schema["path"].metadata.get("folder")
 
 
 def without_repeats(stream: DataFrame, key: str) -> DataFrame:
@@ -60,9 +72,9 @@ def without_repeats(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
-def bucket_of(key: Sequence[str], buckets: int) -> Column:
-    """The partition of a table that is keyed by names and has no date to be split by."""
-    return F.pmod(F.hash(*key), F.lit(buckets)).alias("bucket")
+def default_buckets(spark: SparkSession) -> int:
+    """The number of buckets for a new table that a stream keeps by month. A larger cluster implies larger months."""
+    return max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
 
 
 def start_updating(
@@ -85,16 +97,22 @@ def start_appending(rows: DataFrame, table_path: str, interval: str | None) -> S
 def _start(spark: SparkSession, writer: DataStreamWriter, table_path: str, interval: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     writer = writer.option("checkpointLocation", f"{table_path}.progress")
-    partitions, context = spark.conf.get(SHUFFLE_PARTITIONS), spark.sparkContext
-    if not is_local(context.master) or int(partitions) <= context.defaultParallelism:
-        return writer.start()
+    context, configured = spark.sparkContext, spark.conf.getAll
+    changed = {key: value for key, value in _STATE_SETTINGS.items() if key not in configured}
     # Each shuffle partition gets a state store, and unlike in a batch job Spark never merges small ones. One
-    # machine gains nothing from more stores than cores. A query copies the setting when it starts.
-    spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
+    # machine gains nothing from more stores than cores.
+    if is_local(context.master) and int(spark.conf.get(SHUFFLE_PARTITIONS)) > context.defaultParallelism:
+        changed[SHUFFLE_PARTITIONS] = str(context.defaultParallelism)
+    # A query copies the settings when it starts, so the session gets its own back at once.
+    for key, value in changed.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, partitions)
+        for key in changed:
+            spark.conf.unset(key)
+            if key in configured:
+                spark.conf.set(key, configured[key])
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:

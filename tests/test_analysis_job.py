@@ -2,18 +2,24 @@
 
 import json
 import statistics
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from staplestat import cli
 from staplestat.jobs.analysis import run_analysis, stored_state_effects
 from staplestat.jobs.end_to_end import STAGES, run_stages
 from staplestat.jobs.layout import Layout
-from staplestat.jobs.lineage import run_lineage_graph
+from staplestat.jobs.lineage import run_lineage_graph, trace_archives
+from staplestat.jobs.merge import run_merge
+from staplestat.jobs.serving import run_evidence
+from staplestat.jobs.warehouse import Warehouse
 from staplestat.plans import description, dynamics, inference, model
 from staplestat.sources import run_log, tables
 from staplestat.sources.documents import read_records, write_document
+from staplestat.sources.failures import RejectedInput
 from tests.awkward_tables import HEADER, archive_path, export
 from tests.helpers import assert_same_rows, file_versions, land, records, stopped_at, write_file
 
@@ -24,7 +30,7 @@ def _document(output):
 
 def test_each_section_agrees_with_its_own_query(spark, awkward_dir, tmp_path):
     (headlines,) = records(run_analysis(spark, tables.location(awkward_dir, "price_panel"), str(tmp_path)))
-    eda, checks, primary, fit, secondary, robustness, _ = _document(tmp_path).values()
+    eda, checks, primary, fit, secondary, robustness = _document(tmp_path).values()
 
     def agrees(section, query, condition="true"):
         rows = section if isinstance(section, list) else [section]
@@ -68,12 +74,38 @@ def test_each_section_agrees_with_its_own_query(spark, awkward_dir, tmp_path):
         model.state_effects(spark, awkward_dir).drop("effect_rank"),
     )
 
+    evidence = {
+        **{
+            name: headlines[name]
+            for name in ("n_margins", "median_margin", "n_significant", "r_squared", "variance_ratio")
+        },
+        **{name: robustness["bootstrap_median"][name] for name in ("ci_low", "ci_high")},
+        "n_commodities": len(eda["commodity_summary"]),
+        "condition_number": fit["condition_number"],
+        "vif_mean": fit["state_vif_summary"]["mean"],
+        "levene_p": secondary["volatility"]["levene_p"],
+    }
+    months = [
+        {name: row[name] for name in ("year_month", "cv_across_states")} for row in secondary["monthly_dispersion"]
+    ]
+    assert_same_rows(run_evidence(spark, str(tmp_path)), [{**month, **evidence} for month in months])
+    assert_same_rows(run_evidence(spark, str(tmp_path), "Unheard of"), [{**dict.fromkeys(months[0]), **evidence}])
+    with pytest.raises(FileNotFoundError, match="Run the analysis first"):
+        run_evidence(spark, str(tmp_path / "elsewhere"))
+
 
 def test_an_empty_panel_has_undefined_headlines(spark, empty_dir):
     assert tuple(inference.job_analysis(spark, empty_dir).first()) == (0, None, 0, [], None, None, None)
 
 
-def test_record_lists_round_trip_inside_or_beside_the_document(spark, tmp_path, either_plan):
+def test_a_long_list_is_written_into_the_document_in_order(spark, tmp_path):
+    rows = spark.range(50_001, numPartitions=13).select("id", F.when(F.col("id") == 0, float("inf")).alias("value"))
+    write_document(spark, str(tmp_path / "report.json"), {"before": 1, "rows": rows, "after": {}})
+    expected = {"before": 1, "rows": [{"id": number, "value": None} for number in range(50_001)], "after": {}}
+    assert json.loads((tmp_path / "report.json").read_text()) == expected
+
+
+def test_record_lists_round_trip(spark, tmp_path):
     path, schema = str(tmp_path / "report.json"), "name string, value double"
     table = tables.from_rows(spark, [('Maté "x"', 0.1 + 0.2), ("", None), (None, 1e-300)], schema)
     write_document(spark, path, {"outer": {"rows": table, "none": table.limit(0), "undefined": float("nan")}})
@@ -87,14 +119,14 @@ def _prices(state, day):
     return "" if (state, day) == (2, 0) else 22 + 2 * state + day / 4, 2000 + 10 * day
 
 
-def _archive(commodity, days=4):
+def _archive(commodity, days=4, last_date="31-02-2021"):
     lines = [
         f'0{day + 1}-01-2021,State {state},{market},"{commodity}",{price},kg,'
         for state in range(3)
         for day in range(days)
         for market, price in zip(("Retail", "Wholesale"), _prices(state, day))
     ]
-    return export("\n".join([HEADER, *lines, f'31-02-2021,State 0,Retail,"{commodity}",1,kg,']))
+    return export("\n".join([HEADER, *lines, f'{last_date},State 0,Retail,"{commodity}",1,kg,']))
 
 
 @pytest.fixture
@@ -155,16 +187,67 @@ def test_stages_resume_after_a_stop_and_skip_what_is_unchanged(spark, locations)
         (layout.wide, "analysis", layout.results),
     } < graph
 
+    traced = trace_archives(spark, output).collect()
+    assert {(row.dataset_id, row.path) for row in traced} == {(key, archive_path(key)) for key in (9, 10, 11)}
+    assert sorted(row[3:] for row in traced if row.dataset_id == 9) == [
+        *[(name, "warehouse", 3, None) for name in ("dim_commodity", "dim_date", "dim_state")],
+        ("fact_price", "warehouse", 3, 23),
+        ("long", "transform", 2, 24),
+        ("raw", "ingest", 1, 25),
+        ("results", "analysis", 3, 22),
+        ("wide", "transform", 2, 23),
+    ]
+    assert {row.target: row.n_records for row in traced if row.dataset_id == 10 and row.n_records != 0} == {
+        "raw": 1,
+        **dict.fromkeys(["dim_commodity", "dim_date", "dim_state"]),
+    }
+
+    report = (1, datetime(2021, 3, 1, tzinfo=UTC), date(2021, 2, 1), "State 0", "Retail", "Onion", 30.0, "kg")
+    run_merge(spark, write_file(Path(output).parent / "feed.parquet", [report], tables.PRICE_FEED), output)
+    with pytest.raises(RejectedInput, match=archive_path(12)):
+        run_stages(spark, *locations, strict=True)
+    assert run_stages(spark, *locations) == []
+    assert Warehouse(spark, output).table("fact_price").count() == 24 + 1
+
     land(landing, {archive_path(12): _archive("Rice", days=3)})
     assert run_stages(spark, *locations, only="ingest") == ["ingest"]
     assert run_stages(spark, *locations) == list(STAGES[1:])
     assert _document(output)["eda"]["n_margins"] == 11 + 11 + 8
 
 
+def test_a_strict_run_stops_at_the_first_stage_with_bad_input(spark, locations):
+    landing, _, output = locations
+    layout = Layout(output)
+
+    def failures():
+        with pytest.raises(RejectedInput, match=layout.failure_report) as error:
+            run_stages(spark, *locations, strict=True)
+        return {row[:6] for row in error.value.failures.collect()}
+
+    land(
+        landing,
+        {archive_path(10): export(HEADER + "\n01-01-2021,A,Retail,Onion,1,kg,\n2021-01-01,,retail,Onion,1,kg,")},
+    )
+    assert failures() == {
+        ("ingest", 12, None, None, "missing", None),
+        ("ingest", 10, 2, "date", "pattern", "2021-01-01"),
+        ("ingest", 10, 2, "state", "not_null", None),
+        ("ingest", 10, 2, "market", "allowed", "retail"),
+    }
+    assert not any(Path(path).exists() for path in (layout.raw, layout.manifest, layout.run_log))
+
+    land(landing, {archive_path(key): export(HEADER) for key in (10, 12)})
+    assert failures() == {("transform", key, 25, "date", "real_date", "31-02-2021") for key in (9, 11)}
+    assert Path(layout.raw).exists() and not Path(layout.long).exists()
+
+    land(landing, {archive_path(key): _archive(f"Crop {key}", last_date="28-02-2021") for key in (9, 11)})
+    assert run_stages(spark, *locations, strict=True) == list(STAGES)
+
+
 def test_the_command_line_runs_the_jobs(spark, locations, awkward_dir, tmp_path, capsys):
     landing, registry, output = locations
     sources, target = ["--landing", landing, "--registry", registry], ["--output", output]
-    assert cli.main(["ingest", *sources, *target, "--strict"]) == 1
+    assert cli.main(["run", *sources, *target, "--strict"]) == 1
     assert archive_path(12) in capsys.readouterr().err
     assert cli.main(["run", *sources, *target]) == 0
     assert cli.main(["brief", *target]) == 0

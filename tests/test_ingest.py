@@ -21,6 +21,7 @@ from staplestat.jobs.transform import read_raw, run_transform
 from staplestat.operators.contracts import ContractError
 from staplestat.plans import ingest, streams
 from staplestat.sources import archives, files, tables, zip_csv
+from staplestat.sources.failures import RejectedInput
 from tests.awkward_tables import HEADER, archive_path, export, registry_and_archives
 from tests.helpers import (
     assert_same_rows,
@@ -187,12 +188,34 @@ def test_strict_ingest_reports_all_failures_and_writes_nothing(spark, landing, t
 
 def test_strict_matching_names_the_missing_archives(spark, landing):
     registry, landed = spark.read.parquet(landing[1]), archives.read_landing(spark, landing[0])
-    with pytest.raises(FileNotFoundError, match=archive_path(30)):
+    with pytest.raises(RejectedInput, match=archive_path(30)):
         archives.match_sources(registry, landed, strict=True)
     matches = archives.match_sources(registry.where("dataset_id != 30"), landed, strict=True)
     assert Counter(row.status for row in matches.collect()) == {"matched": 17, "unregistered": 2}
 
 
+def test_the_error_of_a_strict_job_carries_every_missing_archive(spark, landing, tmp_path):
+    paths = {key: archive_path(key) for key in range(1000, 2200)}
+    registry = write_file(
+        tmp_path / "long.parquet", [(key, "label", path) for key, path in paths.items()], tables.SOURCE_REGISTRY
+    )
+    for job in (
+        lambda: archives.match_sources(
+            spark.read.parquet(registry), archives.read_landing(spark, landing[0]), strict=True
+        ),
+        lambda: run_ingest(spark, landing[0], registry, str(tmp_path / "out"), strict=True),
+    ):
+        with pytest.raises(RejectedInput, match="missing 1200 time") as error:
+            job()
+        assert {row.dataset_id: row.path for row in spark.read.parquet(error.value.report_path).collect()} == paths
+
+
+def test_empty_files_are_found_whatever_their_names(spark, tmp_path):
+    names = ["a b/c+d.zip", "100%25 #1?.zip", "plain.zip"]
+    folder = land(tmp_path / "landing + zone", {**dict.fromkeys(names, b""), "full %20+.zip": b"x"})
+    assert sorted(row.path for row in archives.empty_files(spark, folder).collect()) == sorted(names)
+
+
 def test_nothing_landed_gives_empty_results(spark, empty_dir):
     for query in (ingest.scan_zip_csv, ingest.job_ingest, ingest.job_end_to_end, streams.stream_archive_ingest):
         assert query(spark, empty_dir).collect() == []
@@ -227,6 +250,19 @@ def test_incremental_ingest_loads_only_what_changed(spark, landing, tmp_path):
     assert_same_rows(*[run_transform(spark, Layout(folder).raw, landing[1], folder) for folder in (output, full)])
 
 
+def test_withdrawn_and_replaced_datasets_leave_nothing_behind(spark, landing, tmp_path):
+    incremental, full = str(tmp_path / "incremental"), str(tmp_path / "full")
+    shorter = [row for row in registry_and_archives()[0] if row[0] not in (1, 8)]
+    run_incremental_ingest(spark, *landing, incremental)
+    _change_archives(landing[0])
+    for registry in (write_file(tmp_path / "shorter.parquet", shorter, tables.SOURCE_REGISTRY), landing[1]):
+        run_incremental_ingest(spark, landing[0], registry, incremental)
+        run_ingest(spark, landing[0], registry, full)
+        for table in ("raw", "rejected_records", "bad_archives", "loaded_archives"):
+            stored = (spark.read.parquet(getattr(Layout(root), table)) for root in (incremental, full))
+            assert_same_rows(*[rows.drop("ingested_at", "load_run", "shard") for rows in stored])
+
+
 def test_replacing_a_dataset_leaves_other_shards_alone(spark, landing, tmp_path):
     output, registry = str(tmp_path / "out"), spark.read.parquet(landing[1])
     ingest_changes(registry, archives.read_landing(spark, landing[0]), output)

@@ -47,6 +47,7 @@ def test_feed_streams_are_right_after_every_delivery_and_replay(spark, tmp_path)
             for table, statement in stored.items():
                 assert_same_rows(table(spark, output), run_sql(data_dir, statement))
             _forget_last_commits(output)
+    assert list(Path(output).glob("feed_quality.progress/state/*/*/*.changelog")), "state is kept in RocksDB"
     quarantined = spark.read.parquet(f"{output}/quarantine/streamed_reports").select("report_id").distinct()
     assert quarantined.count() == sum(row.n_unusable for row in monitors.feed_quality(spark, output).collect())
 
@@ -102,9 +103,10 @@ def test_streamed_archives_give_the_raw_table_of_a_full_ingest(spark, awkward_di
     ingest([])
 
     run_ingest(spark, *[tables.location(awkward_dir, name) for name in ("landed_archives", "source_registry")], full)
-    for table in ("raw", "rejected_records"):
+    for table in ("raw", "rejected_records", "loaded_archives"):
         assert_same_rows(
             *[spark.read.parquet(getattr(Layout(root), table)).drop("ingested_at", "batch") for root in (output, full)]
         )
-    assert spark.read.parquet(Layout(output).bad_archives).where("dataset_id != 5").count() == 11
+    unreadable = spark.read.parquet(Layout(full).bad_archives).where("status = 'unreadable'")
+    assert_same_rows(spark.read.parquet(Layout(output).bad_archives).drop("batch"), unreadable)
     assert_same_rows(archive_ingest.raw_totals(spark, output), streams.stream_archive_ingest(spark, awkward_dir))

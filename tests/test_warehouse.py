@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from staplestat.jobs.layout import Layout
-from staplestat.jobs.merge import priced_facts, run_merge
+from staplestat.jobs.merge import merged_facts, run_merge
 from staplestat.jobs.serving import run_overview, run_selection_export
 from staplestat.jobs.warehouse import DIMENSIONS, Warehouse, run_warehouse
 from staplestat.operators import dashboard
@@ -63,11 +63,16 @@ def test_the_overview_also_comes_with_one_row_per_state(spark, warehouse):
     matrix = run_overview(spark, warehouse.output)
     cells = {row[:2]: row.median_margin for row in matrix.collect()}
     by_state = spark.read.parquet(Layout(warehouse.output).overview_by_state).collect()
-    paged = dashboard.matrix_rows(matrix, page_width=4).collect()
     assert sorted(row.state for row in by_state) == sorted({state for state, _ in cells})
-    assert max(len(row.cells) for row in paged) == 4
-    for rows in (by_state, paged):
-        assert {(row.state, cell.commodity): cell.median_margin for row in rows for cell in row.cells} == cells
+    assert {(row.state, cell.commodity): cell.median_margin for row in by_state for cell in row.cells} == cells
+
+
+def test_a_state_has_one_row_however_many_commodities_there_are(spark):
+    cells = spark.range(10_001).selectExpr(
+        "string(id % 2) AS state", "string(id) AS commodity", "1L AS n", "id / 10 AS median_margin"
+    )
+    rows = dashboard.matrix_rows(dashboard.overview_matrix(cells)).collect()
+    assert sorted((row.state, len(row.cells)) for row in rows) == [("0", 10_001), ("1", 10_001)]
 
 
 def test_batch_boundaries_and_repeats_do_not_change_a_merge(spark, warehouse, awkward_dir, tmp_path):
@@ -78,6 +83,7 @@ def test_batch_boundaries_and_repeats_do_not_change_a_merge(spark, warehouse, aw
             spark, write_file(tmp_path / f"{part}.parquet", feed[part::3], tables.PRICE_FEED), warehouse.output
         )
     assert_same_rows(merged, run_sql(awkward_dir, warehouse_sql.STAR_UPSERT))
+    assert spark.read.parquet(warehouse.location("fact_price")).count() == merged.count()
 
     for name, before in members_before.items():
         members = warehouse.table(name).collect()
@@ -87,7 +93,7 @@ def test_batch_boundaries_and_repeats_do_not_change_a_merge(spark, warehouse, aw
 
     rebuilt = run_warehouse(spark, tables.location(awkward_dir, "price_panel"), warehouse.output)
     assert_same_rows(rebuilt.joined(), run_sql(awkward_dir, warehouse_sql.JOB_STAR_SCHEMA))
-    assert priced_facts(warehouse).where("origin != 'kept'").isEmpty()
+    assert merged_facts(warehouse).where("origin != 'kept'").isEmpty()
 
 
 def test_a_merge_rewrites_only_its_months_and_can_empty_one(spark, tmp_path):
@@ -114,6 +120,17 @@ def test_a_merge_rewrites_only_its_months_and_can_empty_one(spark, tmp_path):
     assert untouched and file_versions(Path(warehouse.facts.path, "year_month=2021-01")) == untouched
 
 
+def test_a_late_report_leaves_the_other_buckets_of_its_month_alone(spark, tmp_path):
+    day, warehouse = date(2021, 1, 1), Warehouse(spark, str(tmp_path / "out"))
+    panel = [("A", f"crop {number}", day, 5.0, 4.0) for number in range(40)]
+    run_warehouse(spark, write_file(tmp_path / "panel.parquet", panel, tables.PRICE_PANEL), warehouse.output, buckets=4)
+    before = set(Path(warehouse.facts.path).glob("year_month=2021-01/bucket=*/*.parquet"))
+    report = (1, datetime(2023, 1, 1, tzinfo=UTC), day, "A", "Retail", "crop 7", 6.0, "kg")
+    merged = run_merge(spark, write_file(tmp_path / "feed.parquet", [report], tables.PRICE_FEED), warehouse.output)
+    assert sorted(row.retail_price for row in merged.collect()) == [5.0] * 39 + [6.0]
+    assert sorted(path.exists() for path in before) == [False, True, True, True]
+
+
 @pytest.mark.parametrize(
     "stop",
     [
@@ -130,5 +147,7 @@ def test_a_stopped_merge_can_be_run_again(spark, warehouse, awkward_dir, stop):
         run_merge(spark, feed, warehouse.output)
     if stop[1] == "read":
         # The worst moment: a month's old rows are gone and its new ones are not yet in place.
-        tables.overwrite(tables.from_rows(spark, [], "date date"), f"{warehouse.facts.path}/year_month=2020-11")
+        tables.overwrite(
+            tables.from_rows(spark, [], "date date"), f"{warehouse.facts.path}/year_month=2020-11/bucket=0"
+        )
     assert_same_rows(run_merge(spark, feed, warehouse.output), run_sql(awkward_dir, warehouse_sql.STAR_UPSERT))
