@@ -81,14 +81,17 @@ def format_conversations(
     rows = turns.select("conv_id", F.floor(number / turns_per_part).alias("part"), number.alias("turn"), role, text)
     rows = rows.withColumn("rendered", _render_turn(F.col("role"), F.col("text")))
 
-    so_far = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     placed = rows.withColumn("reach", F.sum(F.length("rendered")).over(so_far).cast("int"))
     span = F.struct(
         (F.col("reach") - F.length("rendered") + F.instr("rendered", "\n")).alias("start"),
         (F.col("reach") - len(TURN_END) - 1).alias("end"),
     )
     parts = placed.groupBy("conv_id", "part").agg(
-        F.sort_array(F.collect_list(F.struct("reach", "rendered", F.struct("role", "text").alias("source")))).alias("turns"),
+        F.sort_array(
+            F.collect_list(F.struct("reach", "rendered", F.struct("role", "text").alias("source")))
+        ).alias("turns"),
         F.sort_array(F.collect_list(F.when(F.col("role").isin(*loss_roles), span))).alias("loss_spans"),
     )
     joined = parts.withColumn("formatted", F.array_join("turns.rendered", ""))

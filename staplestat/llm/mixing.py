@@ -152,10 +152,14 @@ def mix_sources(
     ranked = annotate(in_lots(sized), quotas, {name: F.col(name) for name in ("source", "size", lot)})
     rank = F.row_number().over(Window.partitionBy("source", "size", lot).orderBy(draw))
     is_extra = rank <= F.coalesce(quota, F.col(plan).extra)
-    return ranked.withColumn("copies", (F.col(plan).passes + is_extra.cast("int")).cast("int")).drop(draw, lot, plan, quota)
+    return ranked.withColumn(
+        "copies", (F.col(plan).passes + is_extra.cast("int")).cast("int")
+    ).drop(draw, lot, plan, quota)
 
 
-def draw_mix(docs: DataFrame, weights: DataFrame, total_share: float = 1.0, max_repeats: int = 3, seed: int = 42) -> DataFrame:
+def draw_mix(
+    docs: DataFrame, weights: DataFrame, total_share: float = 1.0, max_repeats: int = 3, seed: int = 42
+) -> DataFrame:
     """The mix itself: each row, with its columns unchanged, as often as `mix_sources` decides."""
     packed = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
     mixed = mix_sources(packed, weights, total_share, max_repeats, seed)

@@ -59,7 +59,8 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts per language and word. Words that are not made of letters are counted under null."""
 
     def total(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        return pa.Table.from_batches(counts).group_by(["lang", "word"], use_threads=False).aggregate([("n", "sum")]).to_batches()
+        by_word = pa.Table.from_batches(counts).group_by(["lang", "word"], use_threads=False)
+        return by_word.aggregate([("n", "sum")]).to_batches()
 
     pending = []
     for batch in small_batches(batches):
@@ -95,7 +96,9 @@ def language_references(docs: DataFrame, n_common_words: int = 20) -> DataFrame:
     """
     texts = docs.select(F.col("lang").cast("string"), "text")
     shares = texts.mapInArrow(_class_shares, "lang string, " + ", ".join(f"{name} int" for name in CHARACTER_CLASSES))
-    classes = shares.groupBy("lang").agg(F.array(*[F.median(name) / _SHARE_STEPS for name in CHARACTER_CLASSES]).alias("class_shares"))
+    classes = shares.groupBy("lang").agg(
+        F.array(*[F.median(name) / _SHARE_STEPS for name in CHARACTER_CLASSES]).alias("class_shares")
+    )
 
     partial_counts = texts.mapInArrow(_word_counts, "lang string, word string, n_sum long")
     # Every word also counts under null, which thus holds the language's total and comes first in the ranking.
@@ -107,7 +110,11 @@ def language_references(docs: DataFrame, n_common_words: int = 20) -> DataFrame:
     listed = top.groupBy("lang").agg(
         F.sort_array(F.collect_list(common)).alias("common"), (2 * F.max("n") - F.sum("n")).alias("others")
     )
-    words = listed.select("lang", F.col("common.word").alias("common_words"), F.array_append("common.n", F.col("others")).alias("word_counts"))
+    words = listed.select(
+        "lang",
+        F.col("common.word").alias("common_words"),
+        F.array_append("common.n", F.col("others")).alias("word_counts"),
+    )
     return join_on(classes, words, ["lang"])
 
 
@@ -142,7 +149,9 @@ def _measure(texts: pa.Array, references: pa.StructArray) -> pa.StructArray:
         "class_distance": _class_distances(classes, pc.struct_field(references, "class_shares")),
         "word_distance": _word_distances(words, references),
     }
-    return pa.StructArray.from_arrays([pa.array(values, from_pandas=True) for values in measures.values()], list(measures))
+    return pa.StructArray.from_arrays(
+        [pa.array(values, from_pandas=True) for values in measures.values()], list(measures)
+    )
 
 
 def _too_far(distance: str, limit: float, n_bins: Column, n_items: str, allowance: float) -> Column:
@@ -177,7 +186,15 @@ def judge_quality(docs: DataFrame, references: DataFrame, rules: QualityRules =
     reason = (
         F.when(too_short, "too short")
         .when(repetitive, "repetitive")
-        .when(_too_far("class_distance", rules.max_class_distance, n_classes, "word_chars", rules.noise_allowance), "characters")
-        .when(_too_far("word_distance", rules.max_word_distance, n_word_bins, "n_words", rules.noise_allowance), "common words")
+        .when(
+            _too_far("class_distance", rules.max_class_distance, n_classes, "word_chars", rules.noise_allowance),
+            "characters",
+        )
+        .when(
+            _too_far("word_distance", rules.max_word_distance, n_word_bins, "n_words", rules.noise_allowance),
+            "common words",
+        )
     )
-    return measured.withColumns({"base_failed": too_short | repetitive, "reason": reason, "kept": reason.isNull()}).drop(reference)
+    return measured.withColumns(
+        {"base_failed": too_short | repetitive, "reason": reason, "kept": reason.isNull()}
+    ).drop(reference)

@@ -6,7 +6,17 @@ Each applies one operator, with its production settings, to a whole table and re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staplestat.llm import chat, decontamination, html_extraction, mixing, quality, sharding, simhash, substrings, toxicity
+from staplestat.llm import (
+    chat,
+    decontamination,
+    html_extraction,
+    mixing,
+    quality,
+    sharding,
+    simhash,
+    substrings,
+    toxicity,
+)
 from staplestat.llm.url_filter import ALLOW, BLOCK, judge_urls
 from staplestat.sources import tables
 
@@ -54,7 +64,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = decontamination.flag_contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
     items = F.sort_array(F.col("item_ids").cast("array<string>"))
     n_items, digest = F.size(items).cast("long"), F.sha2(F.array_join(items, ","), 256)
-    return flagged.select("doc_id", "n_words", "n_hit", n_items.alias("n_items"), digest.alias("items_sha256"), "contaminated")
+    return flagged.select(
+        "doc_id", "n_words", "n_hit", n_items.alias("n_items"), digest.alias("items_sha256"), "contaminated"
+    )
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +78,9 @@ def chat_read_back(turns: DataFrame) -> DataFrame:
     """Format conversations, then digest the turns and the loss mask that the formatted text alone gives back."""
     formatted = F.col("formatted")
     parts = chat.format_conversations(turns).withColumn("turns", chat.parse(formatted))
-    listing = F.array_join(F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))), "")
+    listing = F.array_join(
+        F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))), ""
+    )
     loss = F.array_join(chat.masked_texts(formatted, F.col("loss_spans")), "")
     whole = parts.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
@@ -89,7 +103,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, by a model that has not seen the held-out labels."""
     docs = load(spark, data_dir, "documents")
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, training_labels(spark, data_dir)))
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", F.size("passages").alias("n_passages"))
+    return scored.select(
+        "doc_id", is_held_out().alias("held_out"), "score", "predicted", F.size("passages").alias("n_passages")
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

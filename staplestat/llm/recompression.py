@@ -90,7 +90,9 @@ def anchors(levels: list[Level], width: int) -> tuple[np.ndarray, np.ndarray]:
         fits = level.formed[2 * (level.seen_to[level.formed] - level.seen_from[level.formed].astype(np.int64)) <= width]
         seen_from, seen_to = level.seen_from[fits], level.seen_to[fits]
         in_context = level.names[fits] + words_before[seen_to] - words_before[seen_from]
-        columns.append((in_context, level.starts[fits + 1] - level.starts[fits], np.maximum(seen_to - width, 0), seen_from))
+        columns.append(
+            (in_context, level.starts[fits + 1] - level.starts[fits], np.maximum(seen_to - width, 0), seen_from)
+        )
     names, lengths, firsts, lasts = map(np.concatenate, zip(*columns))
     # Ties go by name, then by level and place, none of which depends on where the window lies.
     numbers = np.arange(1, len(names) + 1, dtype=np.uint64)

@@ -36,7 +36,9 @@ def assign_shards(docs: DataFrame, n_shards: int, order: Column | str = "doc_id"
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
-    key, part, before, row, first_row = (spare_name(docs, f"_{name}") for name in ("order", "part", "before", "row", "first"))
+    key, part, before, row, first_row = (
+        spare_name(docs, f"_{name}") for name in ("order", "part", "before", "row", "first")
+    )
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + RECORD_OVERHEAD
     sized = docs.withColumns({key: F.struct(order, F.xxhash64("text")), "size": size})
     sizes, figures = materialize_observing(sized.select(key, "size"), total=F.sum("size"))

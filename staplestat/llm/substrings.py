@@ -92,7 +92,10 @@ def _repeats(texts: DataFrame, width: int) -> DataFrame:
     place = [F.max(name).alias(name) for name in (*KEY, "first")]
     single = windows.groupBy("anchor", "spelling").agg(*place, F.count("*").alias("n_windows")).where("n_windows = 1")
     is_single = F.isnull("is_verified")
-    lists = [F.collect_list(F.when(own, stretch)).alias(name) for name, own in (("shared", ~is_single), ("single", is_single))]
+    lists = [
+        F.collect_list(F.when(own, stretch)).alias(name)
+        for name, own in (("shared", ~is_single), ("single", is_single))
+    ]
     return stretches.unionByName(single, allowMissingColumns=True).groupBy(*KEY).agg(*lists)
 
 

@@ -5,7 +5,6 @@ import unicodedata
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from staplestat.llm.words import Words, covered, running_total
 
@@ -42,7 +41,9 @@ def class_counts(texts: pa.Array) -> np.ndarray:
 
 def repeated_lines(texts: pa.Array) -> np.ndarray:
     """Per text, the number of lines that hold a word and equal an earlier line."""
-    lines = ([*filter(bytes.strip, text.split(b"\n"))] for text in texts.fill_null("").cast(pa.large_binary()).to_pylist())
+    lines = (
+        [*filter(bytes.strip, text.split(b"\n"))] for text in texts.fill_null("").cast(pa.large_binary()).to_pylist()
+    )
     return np.array([len(own) - len(set(own)) for own in lines], np.int64)
 
 

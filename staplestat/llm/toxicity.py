@@ -45,7 +45,9 @@ def _scan_piece(lexicon: Lexicon, texts: pa.Array, folds: np.ndarray) -> pa.Stru
         steps[0::2] = lexicon.log_odds[fold, columns[places]]
         steps[1:-1:2] = lexicon.log_odds[fold, -1] * (places[1:] - places[:-1] - 1)
         at = (places - first).tolist()
-        segments.append([(at[start // 2], at[end // 2] + 1, score) for start, end, score in maximal_segments(steps[:-1].tolist())])
+        segments.append(
+            [(at[start // 2], at[end // 2] + 1, score) for start, end, score in maximal_segments(steps[:-1].tolist())]
+        )
     return pa.StructArray.from_arrays([words.counts(), pa.array(segments, _SEGMENTS)], ["n_tokens", "segments"])
 
 
@@ -69,7 +71,9 @@ def _passages(scan: Column, law: GumbelLaw) -> Column:
         log_p = F.when(log_expected < -30, log_expected).otherwise(F.log(-F.expm1(-F.exp(log_expected))))
         return segment.withField("surprise", -log_p)
 
-    return F.filter(F.transform(scan.segments, with_surprise), lambda segment: segment.surprise >= float(-np.log(SIGNIFICANCE)))
+    return F.filter(
+        F.transform(scan.segments, with_surprise), lambda segment: segment.surprise >= float(-np.log(SIGNIFICANCE))
+    )
 
 
 def _evidence(passages: Column) -> Column:
@@ -127,7 +131,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_stems: int = 50_000) ->
     """
     examples = _examples(docs, labels)
     lexicon = learn_lexicon(examples, max_stems)
-    scans = materialize(examples.select("label", "weight", _scan(docs.sparkSession, lexicon, F.col("fold")).alias("scan")))
+    scans = materialize(
+        examples.select("label", "weight", _scan(docs.sparkSession, lexicon, F.col("fold")).alias("scan"))
+    )
 
     # Only histograms on a logarithmic grid, a few thousand bins at most, are collected.
     best = F.expm1(F.round(F.log1p(F.coalesce(F.array_max("scan.segments.score"), F.lit(0.0))), 2))
