@@ -20,7 +20,9 @@ def windows(tokens, width):
 
 
 def repeated_positions(tokens, width, counts):
-    return {start + offset for start, run in enumerate(windows(tokens, width)) if counts[run] > 1 for offset in range(width)}
+    return {
+        start + offset for start, run in enumerate(windows(tokens, width)) if counts[run] > 1 for offset in range(width)
+    }
 
 
 def without_repeats(texts, width):
@@ -57,7 +59,9 @@ def contamination(texts, items, width):
             phrases[run].add(item_id)
     lengths = {len(run) for run in phrases}
     for tokens in map(terms, texts):
-        found = [(start, run) for length in lengths for start, run in enumerate(windows(tokens, length)) if run in phrases]
+        found = [
+            (start, run) for length in lengths for start, run in enumerate(windows(tokens, length)) if run in phrases
+        ]
         hit = {start + offset for start, run in found for offset in range(len(run))}
         yield len(tokens), len(hit), sorted({item for _, run in found for item in phrases[run]} - {None})
 
@@ -90,7 +94,9 @@ def maximal_segments(scores, start=0):
     if best <= 0:
         return []
     a, b = -minus_first, -minus_first - minus_length
-    return [*maximal_segments(scores[:a], start), (start + a, start + b, best), *maximal_segments(scores[b:], start + b)]
+    return [
+        *maximal_segments(scores[:a], start), (start + a, start + b, best), *maximal_segments(scores[b:], start + b)
+    ]
 
 
 def url_verdict(url, rules):
