@@ -26,7 +26,14 @@ _UNSEEN = frozenset(
 _FURNISHING = frozenset("aside dialog footer form menu nav".split())
 
 # Elements that end when one of these begins.
-_ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
+_ENDED_BY = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
 
 # Words in a class, id or role that sites use for what surrounds an article.
 _FURNITURE_WORDS = frozenset(
@@ -43,11 +50,15 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
-    """`slot` is the same for the paragraphs, headings and lists of one container and of containers like it."""
+    """`slot` is the same for the paragraphs, headings and lists of one container and of containers like it.
+
+    `outer_slot` is that of the container around it.
+    """
 
     text: str
     zone: int
     slot: int
+    outer_slot: int
     is_links: bool
 
 
@@ -55,10 +66,12 @@ class _Element(NamedTuple):
     tag: str
     zone: int
     slot: int
+    outer_slot: int
 
 
 def _zone(tag: str, attributes: dict, names: set[str], around: int) -> int:
-    if around == _HIDDEN or tag in _UNSEEN or "hidden" in attributes or _NOT_SHOWN.search(attributes.get("style") or ""):
+    is_hidden = "hidden" in attributes or _NOT_SHOWN.search(attributes.get("style") or "")
+    if around == _HIDDEN or tag in _UNSEEN or is_hidden:
         return _HIDDEN
     if tag == "main" or attributes.get("role") == "main":
         return max(MAIN, around)
@@ -70,11 +83,21 @@ def _zone(tag: str, attributes: dict, names: set[str], around: int) -> int:
     return ARTICLE if tag == "article" else around
 
 
+def _child(parent: _Element, tag: str, attributes: dict) -> _Element:
+    stays_in_slot = tag in _INLINE or (tag in _PROSE and "class" not in attributes)
+    if stays_in_slot and not attributes:
+        return _Element(tag, *parent[1:])
+    label = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+    names = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE.sub("", label))} if label else set()
+    slots = parent[2:] if stays_in_slot else (zlib.crc32(f"{tag} {label}".encode(), parent.slot), parent.slot)
+    return _Element(tag, _zone(tag, attributes, names, parent.zone), *slots)
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         HTMLParser.__init__(self)
         self.blocks: list[Block] = []
-        self.open, self.open_tags = [_Element("", UNMARKED, 0)], Counter()
+        self.open, self.open_tags = [_Element("", UNMARKED, 0, 0)], Counter()
         self.parts, self.link_chars, self.holder = [], 0, self.open[0]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -86,13 +109,7 @@ class _BlockReader(HTMLParser):
                 self.handle_endtag(self.open[-1].tag)
         if tag in _VOID:
             return
-        _, zone, slot = self.open[-1]
-        attributes = dict(attrs)
-        label = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-        names = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE.sub("", label))} if label else set()
-        if tag not in _INLINE and (tag not in _PROSE or "class" in attributes):
-            slot = zlib.crc32(" ".join([tag, *sorted(names)]).encode(), slot)
-        self.open.append(_Element(tag, _zone(tag, attributes, names, zone), slot))
+        self.open.append(_child(self.open[-1], tag, dict(attrs)))
         self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -122,7 +139,7 @@ class _BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
-            self.blocks.append(Block(text, self.holder.zone, self.holder.slot, 2 * self.link_chars > len(text)))
+            self.blocks.append(Block(text, *self.holder[1:], 2 * self.link_chars > len(text)))
         self.parts, self.link_chars = [], 0
 
 

@@ -21,7 +21,6 @@ from staplestat.llm.expressions import url_host
 from staplestat.llm.html_blocks import FURNITURE, UNMARKED, Block, read_blocks
 from staplestat.llm.words import Words, running_total, sequence_hashes, split_words
 from staplestat.operators.joins import lookup
-from staplestat.sources.scratch import materialize
 
 # Articles quote each other, so a paragraph of the body is boilerplate only if it is on most pages of its host.
 TEMPLATE_SHARE = 0.75
@@ -90,7 +89,7 @@ def _by_page(stream: _Stream, per_block: np.ndarray) -> list[list[int]]:
 
 
 def _intervals(depth: int, part: pa.Table) -> pa.Table:
-    """The intervals of a part's suffix array that can bear on a result, with their pages and places in the stream."""
+    """The intervals of a part's suffix array that can bear on a result, with their places in the stream by page."""
     stream = _stream(part)
     words, page_edges = stream.words, stream.words.bounds[stream.page_bounds]
     starts, differs = suffix_array(words.codes, depth)
@@ -102,7 +101,9 @@ def _intervals(depth: int, part: pa.Table) -> pa.Table:
 
     # Each block is decided by its markup (0), lies in the body (1), or is removed if any other page has it (2).
     stakes = []
-    for page, spread in zip(stream.pages, _by_page(stream, _block_spread(words, starts[n_pages > 1], n_pages[n_pages > 1], depth))):
+    for page, spread in zip(
+        stream.pages, _by_page(stream, _block_spread(words, starts[n_pages > 1], n_pages[n_pages > 1], depth))
+    ):
         body = _layout(page, spread)[1]
         stakes += [0 if block.zone == FURNITURE else 1 if block.slot == body else 2 for block in page]
     token_stakes = np.repeat(np.array(stakes, np.int8), words.counts())
@@ -110,14 +111,15 @@ def _intervals(depth: int, part: pa.Table) -> pa.Table:
     may_repeat_elsewhere = (part["n_parts"][0].as_py() > 1) & ((stake == 2) | (len(part) < _AMPLE_PAGES))
     wanted = (stake > 0) & ((n_pages > 1) | may_repeat_elsewhere)
 
-    starts, n_pages = starts[wanted], n_pages[wanted]
-    firsts = np.flatnonzero(np.diff(interval[wanted], prepend=0))
+    wanted = np.bincount(interval, wanted)[interval] > 0
+    starts, new_pages = starts[wanted], np.flatnonzero(is_new_page[wanted])
+    firsts = np.flatnonzero(np.diff(interval[wanted][new_pages], prepend=0))
+    by_page = pa.ListArray.from_arrays(np.append(new_pages, len(starts)), starts.astype(np.int32))
     return pa.table(
         {
             **{name: pa.repeat(part[name][0], len(firsts)) for name in ("host", "part")},
-            "head": sequence_hashes(words.hashes(), starts[firsts], depth).view(np.int64),
-            "n_pages": n_pages[firsts],
-            "starts": pa.ListArray.from_arrays(np.append(firsts, len(starts)), starts.astype(np.int32)),
+            "head": sequence_hashes(words.hashes(), starts[new_pages[firsts]], depth).view(np.int64),
+            "pages": pa.ListArray.from_arrays(np.append(firsts, len(by_page)), by_page),
         }
     )
 
@@ -128,12 +130,16 @@ def _main_blocks(page: list[Block], spread: list[int], host_pages: int) -> tuple
     # If the whole body is on several pages, the page is a copy, and what it shares with those is still its own.
     copies = min((n_pages for block, n_pages in zip(page, spread) if block.slot == body), default=1)
     template = max(TEMPLATE_MIN_PAGES, TEMPLATE_SHARE * host_pages, copies + 1)
-    candidates = [
-        (block.text, n_pages < (template if block.slot == body else copies + 1))
-        for block, n_pages in zip(page, spread)
-        if block.zone == zone and (block.slot == body or not block.is_links)
-    ]
-    kept = [text for text, is_own in candidates if is_own]
+
+    def is_own(block: Block, n_pages: int) -> bool:
+        if block.slot == body:
+            return n_pages < template
+        is_part_of_article = zone > UNMARKED or block.outer_slot == body
+        return n_pages <= (copies if is_part_of_article else 1)
+
+    in_zone = (pair for pair in zip(page, spread) if pair[0].zone == zone)
+    candidates = [(block, n_pages) for block, n_pages in in_zone if block.slot == body or not block.is_links]
+    kept = [block.text for block, n_pages in candidates if is_own(block, n_pages)]
     return kept, len(candidates) - len(kept)
 
 
@@ -180,10 +186,15 @@ def extract_main_text(pages: DataFrame, min_tokens: int = 6, part_bytes: int = 1
     )
     by_part = parts.drop("html").repartition("host", "part").groupBy("host", "part")
 
-    intervals = by_part.applyInArrow(intervals_of, "host string, part long, head long, n_pages long, starts array<int>")
-    intervals = materialize(intervals)
-    totals = intervals.groupBy("host", "head").agg(F.sum("n_pages").alias("n_pages")).where("n_pages > 1")
-    repeats = intervals.drop("n_pages").join(totals, ["host", "head"]).groupBy("host", "part")
+    # The parts and the intervals are each used twice. Both uses read the same shuffle, so neither is computed again.
+    intervals = by_part.applyInArrow(intervals_of, "host string, part long, head long, pages array<array<int>>")
+    intervals = intervals.repartition("host", "part")
+    totals = intervals.groupBy("host", "head").agg(F.sum(F.size("pages")).alias("n_pages")).where("n_pages > 1")
+    repeats = intervals.join(totals, ["host", "head"]).select(
+        "host", "part", "n_pages", F.flatten("pages").alias("starts")
+    )
     identity = pages.select("page_id", "url").schema.toDDL()
-    texts = by_part.cogroup(repeats).applyInArrow(texts_of, f"{identity}, text string, n_repeated_blocks long")
+    texts = by_part.cogroup(repeats.groupBy("host", "part")).applyInArrow(
+        texts_of, f"{identity}, text string, n_repeated_blocks long"
+    )
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated_blocks")
