@@ -1,8 +1,8 @@
 """Log-odds of word stems between toxic and clean documents, under a Dirichlet prior.
 
-Any beginning of a word can be a stem. The labels decide which: a stem is kept if it leans towards toxic documents by
-more than chance would allow among so many, and by more than the longer stems below it explain. So one entry covers
-all inflections of an insult, in any language, without a stemmer.
+A stem is a whole word, or a beginning that stands for all longer words. The labels decide which are kept: those that
+lean strongly towards toxic documents, by more than chance would allow among so many, and by more than the longer
+stems below them explain. So one entry covers all inflections of an insult, in any language, without a stemmer.
 """
 
 from collections import defaultdict
@@ -25,6 +25,9 @@ STEM_LENGTHS = range(3, 13)
 PRIOR_COUNT = 2.0
 # The log-likelihood ratio that a stem needs. Chance reaches it for about one stem in a million.
 MIN_EVIDENCE = 11.0
+# With many labels even a slight lean is no accident, but it marks a language or a topic and not abuse. A stem has to
+# be this many times as frequent in toxic documents.
+MIN_ODDS = 5.0
 
 _COUNTS = [[f"n_{fold}_{label}" for label in (0, 1)] for fold in range(N_FOLDS)]
 
@@ -47,11 +50,12 @@ class Lexicon(NamedTuple):
         """For each word, the column of its longest stem."""
         closed = pc.binary_join_element_wise(vocabulary.cast(pa.string()), " ", "")
         columns = np.full(len(closed), len(self.stems))
-        rows = np.arange(len(closed))
+        rows, word_lengths = np.arange(len(closed)), pc.utf8_length(vocabulary).to_numpy()
         for length in STEM_LENGTHS:
             heads = pc.utf8_slice_codeunits(closed, 0, length)
             found = pc.index_in(heads, self.stems).fill_null(-1).to_numpy()
-            columns[rows[found >= 0]] = found[found >= 0]
+            fits = (found >= 0) & (word_lengths[rows] != length)
+            columns[rows[fits]] = found[fits]
             goes_on = pc.is_in(heads, pc.utf8_slice_codeunits(self.stems, 0, length)).to_numpy(zero_copy_only=False)
             closed, rows = closed.filter(goes_on), rows[goes_on]
         return columns
@@ -76,27 +80,36 @@ def _evidence_column(toxic_share: float) -> Column:
         F.when(count > 0, count * F.log(count / ((clean + toxic) * share))).otherwise(0.0)
         for count, share in ((clean, 1 - toxic_share), (toxic, toxic_share))
     ]
-    return F.when(toxic > (clean + toxic) * toxic_share, F.round(sum(terms), 6))
+    return F.when(toxic / toxic_share >= MIN_ODDS * clean / (1 - toxic_share), F.round(sum(terms), 6))
 
 
 def _evidence(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """The log-likelihood ratio of (clean, toxic) `counts` against the classes' `shares`; 0 unless they lean toxic."""
+    """The log-likelihood ratio of (clean, toxic) `counts` against the classes' `shares`; 0 below `MIN_ODDS`."""
     expected = counts.sum(axis=-1, keepdims=True) * shares
     ratio = np.divide(counts, expected, out=np.ones_like(counts), where=(counts > 0) & (expected > 0))
-    return np.where(ratio[..., 1] > 1, (counts * np.log(ratio)).sum(axis=-1), 0)
+    leans_toxic = counts[..., 1] * shares[0] >= MIN_ODDS * counts[..., 0] * shares[1]
+    return np.where(leans_toxic, (counts * np.log(ratio)).sum(axis=-1), 0)
 
 
 def _choose_stems(candidates: list[str], counts: np.ndarray, shares: np.ndarray) -> dict[str, np.ndarray]:
-    """Go through stems by falling evidence, and keep each that still has enough without those kept below it."""
-    chosen, explained = {}, defaultdict(float)
-    for stem, own in zip(candidates, counts):
-        shorter = [stem[:length] for length in STEM_LENGTHS if length < len(stem)]
-        rest = np.maximum(own - explained[stem], 0)
-        if not any(other in chosen for other in shorter) and _evidence(rest.sum(axis=0), shares) >= MIN_EVIDENCE:
-            chosen[stem] = rest
-            for other in shorter:
-                explained[other] = explained[other] + rest
-    return chosen
+    """The stems with the most evidence in all when each costs `MIN_EVIDENCE`, with the counts that fall to them.
+
+    From the longest upwards, a stem replaces those chosen below it, takes what they leave, or is passed over.
+    """
+    known = {*candidates, ""}
+    chosen_below, gain_below = defaultdict(dict), defaultdict(float)
+    for stem, own in sorted(zip(candidates, counts), key=lambda candidate: -len(candidate[0])):
+        chosen, gain = chosen_below.pop(stem, {}), gain_below[stem]
+        rest = np.maximum(own - sum(chosen.values()), 0)
+        gain_alone, gain_beside = (_evidence(part.sum(axis=0), shares) - MIN_EVIDENCE for part in (own, rest))
+        if gain_alone > gain + max(gain_beside, 0):
+            chosen, gain = {stem: own}, gain_alone
+        elif gain_beside > 0:
+            chosen, gain = {**chosen, stem: rest}, gain + gain_beside
+        parent = next(stem[:length] for length in reversed(range(len(stem.rstrip()))) if stem[:length] in known)
+        chosen_below[parent] |= chosen
+        gain_below[parent] += gain
+    return chosen_below[""]
 
 
 def _log_odds(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -124,7 +137,8 @@ def learn_lexicon(examples: DataFrame, max_stems: int) -> Lexicon:
     shares = totals.sum(axis=0) / totals.sum()
     longest = F.greatest(F.least(F.length("word") + 1, F.lit(STEM_LENGTHS[-1])), F.lit(STEM_LENGTHS[0]))
     beginnings = words.withColumn("length", F.explode(F.sequence(F.lit(STEM_LENGTHS[0]), longest)))
-    stems = beginnings.groupBy(F.left(F.concat("word", F.lit(" ")), "length").alias("stem")).agg(*summed)
+    stem = F.left(F.concat("word", F.lit(" ")), "length").alias("stem")
+    stems = beginnings.where(F.col("length") != F.length("word")).groupBy(stem).agg(*summed)
     telling = stems.withColumn("evidence", _evidence_column(float(shares[1]))).where(F.col("evidence") >= MIN_EVIDENCE)
     best = telling.orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem").limit(max_stems).toArrow()
 
