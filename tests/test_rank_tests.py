@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staplestat.functions import f_distribution
+from staplestat.functions.tails import f_tail
 from staplestat.jobs.analysis import export_posthoc, read_posthoc
 from staplestat.operators import pairwise, power, rank_tests
 from staplestat.plans import inference
@@ -153,3 +154,12 @@ def test_critical_values_and_power_match_numerical_integration(n, k):
 def test_t_quantiles_match_the_tables_and_reach_the_normal_limit():
     quantiles = [f_distribution.t_critical(degrees, 0.05) for degrees in (1, 10, 10**9, 10**13)]
     assert quantiles == pytest.approx([12.706204736, 2.228138852, 1.959963987, 1.959963985], rel=1e-8)
+
+
+def test_f_tails_are_accurate_beyond_the_limiting_degrees(spark):
+    """With two numerator degrees the tail has a closed form, at any number of rows."""
+    cases = [(statistic, degrees) for statistic in (0.5, 3.0, 30.0, 200.0) for degrees in (2e9, 1e13)]
+    tails = spark.range(1).select(*[f_tail(F.lit(f), F.lit(2), F.lit(degrees)) for f, degrees in cases]).first()
+    for tail, (statistic, degrees) in zip(tails, cases):
+        exact = math.exp(-degrees / 2 * math.log1p(2 * statistic / degrees))
+        assert tail == pytest.approx(exact, rel=1e-5 if statistic < 100 else 1e-4, abs=0)
