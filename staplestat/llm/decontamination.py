@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staplestat.llm.expressions import word_count
-from staplestat.llm.inverted_index import TERM, find_phrases, postings, terms
+from staplestat.llm.inverted_index import WORD, find_phrases, postings, terms
 from staplestat.llm.rows import KEY, annotate, document_key, spare_name
 from staplestat.operators.joins import lookup
 from staplestat.sources.scratch import materialize, temporary_table
@@ -31,7 +31,9 @@ def benchmark_hits(index: DataFrame, benchmark: DataFrame, width: int = 10, slop
     end = F.col("start") + F.col("length")
     earlier = Window.partitionBy(*KEY).orderBy("start", "phrase_id").rowsBetween(Window.unboundedPreceding, -1)
     new_words = F.greatest(end - F.greatest("start", F.max(end).over(earlier), F.lit(0)), F.lit(0))
-    per_item = matches.withColumn("new_words", new_words).select("*", F.posexplode_outer("item_ids").alias("nth", "item"))
+    per_item = matches.withColumn("new_words", new_words).select(
+        "*", F.posexplode_outer("item_ids").alias("nth", "item")
+    )
     return per_item.groupBy(*KEY).agg(
         F.sum(F.when(F.coalesce("nth", F.lit(0)) == 0, F.col("new_words"))).alias("n_hit"),
         F.sort_array(F.collect_set("item")).alias("item_ids"),
@@ -53,7 +55,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, s
     this call: to test several benchmarks, store `postings` and use `benchmark_hits`.
     """
     marked = annotate(docs, _hits(docs, benchmark, width, slop), document_key())
-    return marked.withColumn("n_words", word_count("text", TERM)).withColumns(
+    return marked.withColumn("n_words", word_count("text", WORD)).withColumns(
         {
             "n_hit": F.least(F.coalesce("n_hit", F.lit(0)), "n_words"),
             "item_ids": F.coalesce("item_ids", F.array()),

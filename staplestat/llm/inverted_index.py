@@ -8,13 +8,19 @@ from staplestat.llm.rows import KEY, keyed
 from staplestat.operators.joins import lookup
 from staplestat.sources.scratch import materialize
 
-# A term is a run of ASCII letters, digits and characters beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and characters beyond ASCII. The separators are listed one by one because
+# Java then looks them up in a table, which is three times as fast as testing ranges.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
+
+
+def _term(word: Column) -> Column:
+    """A word's key in the index: a 64-bit hash of it with A-Z in lower case. Numbers sort and join faster than text."""
+    return F.xxhash64(lower_ascii(word))
 
 
 def terms(text: Column | str) -> Column:
-    """The terms of a text, with A-Z in lower case; null for a null text."""
-    return F.transform(F.regexp_extract_all(text, F.lit(TERM), 0), lower_ascii)
+    """The terms of a text in order; null for a null text."""
+    return F.transform(F.regexp_extract_all(text, F.lit(WORD), 0), _term)
 
 
 def postings(docs: DataFrame) -> DataFrame:
@@ -23,10 +29,9 @@ def postings(docs: DataFrame) -> DataFrame:
     Each partition indexes its own documents and is sorted by term. So building it needs no shuffle, and the list
     of a frequent term is spread over all files.
     """
-    words = keyed(docs, "text").select(
-        *KEY, F.posexplode(F.regexp_extract_all("text", F.lit(TERM), 0)).alias("position", "word")
-    )
-    return words.select(lower_ascii(F.col("word")).alias("term"), *KEY, "position").sortWithinPartitions("term")
+    words = F.posexplode(F.regexp_extract_all("text", F.lit(WORD), 0)).alias("position", "word")
+    placed = keyed(docs, "text").select(*KEY, words)
+    return placed.select(_term(F.col("word")).alias("term"), *KEY, "position").sortWithinPartitions("term")
 
 
 def _lists_of(index: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
@@ -53,12 +58,12 @@ def _intersect(candidates: DataFrame, words: DataFrame, lists: DataFrame, slop:
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Every occurrence of the `phrases` (`phrase_id`, `terms`) in a stored index: id, document key and `start`.
+    """Every occurrence of the `phrases` in a stored index, as `phrase_id`, document key and `start`.
 
-    The rarest term of a phrase proposes the starts. The list of the second rarest rules out nearly all of them, so
-    the long lists of common terms are read only for the documents that remain. With `slop` this is a proximity
-    search: each other term may lie that many positions off the place that the rarest gives it, and `start` may then
-    be negative. A phrase without terms occurs nowhere.
+    `phrases` has a `phrase_id` and the `terms` of each. The rarest term of a phrase proposes the starts. The list of
+    the second rarest rules out nearly all of them, so the long lists of common terms are read only for the documents
+    that remain. With `slop` this is a proximity search: each other term may lie that many positions off the place
+    that the rarest gives it, and `start` may then be negative. A phrase without terms occurs nowhere.
     """
     words = _by_rarity(index, phrases)
     rarest, second, others = (words.where(f"rarity {rank}") for rank in ("= 1", "= 2", "> 2"))
