@@ -5,9 +5,12 @@ tables `labels` and `benchmark`. All but the last return the columns that they w
 texts, repeated rows and empty tables are treated as the operators describe.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staplestat.llm import decontamination, mixing, queries, sharding, simhash, toxicity
+from staplestat.session import build_session
 from staplestat.sources import files
 from staplestat.sources.scratch import new_folder
 
@@ -56,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(location)
         docs = spark.read.schema(result.schema).parquet(location)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the shards")
+    parser.add_argument("--master", help="Spark master, such as 'local[8]'; leave it out under spark-submit")
+    options = parser.parse_args()
+    sharding.write_shards(run(build_session(options.master), options.data_dir), options.output)
+
+
+if __name__ == "__main__":
+    main()
