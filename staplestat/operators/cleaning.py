@@ -1,6 +1,6 @@
 """From raw text rows to the clean long table. Nothing is imputed, and every dropped row has a named reason."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from staplestat.operators.contracts import Contract, raw_contract, real_date
 from staplestat.operators.joins import join_on, lookup
 from staplestat.operators.outliers import FENCE_FACTOR, flag_outliers
 from staplestat.sources import tables
-from staplestat.sources.scratch import stage
+from staplestat.sources.scratch import materialize, stage
 
 _DETAILS = ("unit", "source_dataset_id", "source_file_sha256", "ingested_at")
 
@@ -34,21 +34,25 @@ def _first_of_each_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[s
 
 
 def keep_first(
-    rows: DataFrame, key: Sequence[str], order_by: Sequence[str], keys_from: DataFrame | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    order_by: Sequence[str],
+    eligible: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """The first row of each key in `order_by`, with `n_dropped` counting the key's other rows.
 
-    The first row wins even if its values are missing. Rows that tie in `order_by` must be identical.
+    The first row wins even if its values are missing. Rows that tie in `order_by` must be identical. Only rows that
+    pass the filter `eligible` take part; handing it over here means that each row is tested once.
 
-    Most keys come once. So the keys' hashes are counted first, and only the rows whose hash repeats are compared
-    and sorted whole. That count may read `keys_from`, any table with at least these rows that is cheaper to scan.
+    Most keys come once. So the keys' hashes are counted first, and only the rows whose hash repeats are shuffled
+    and sorted whole. `rows` is read three times, so it should be a scan or be stored.
     """
-    hashes = (rows if keys_from is None else keys_from).groupBy(F.xxhash64(*key).alias("_key_hash")).count()
-    repeated = lookup(hashes.where("count > 1").select("_key_hash"))
     hashed = rows.withColumn("_key_hash", F.xxhash64(*key))
-    single = hashed.join(repeated, "_key_hash", "left_anti").withColumn("n_dropped", F.lit(0).cast("long"))
-    contested = _first_of_each_key(hashed.join(repeated, "_key_hash", "left_semi"), ["_key_hash", *key], order_by)
-    return single.unionByName(contested).select(*rows.columns, "n_dropped")
+    repeated = lookup(hashed.groupBy("_key_hash").count().where("count > 1").select("_key_hash"))
+    single = eligible(hashed.join(repeated, "_key_hash", "left_anti")).withColumn("n_dropped", F.lit(0).cast("long"))
+    contested = eligible(materialize(hashed.join(repeated, "_key_hash", "left_semi")))
+    firsts = _first_of_each_key(contested, ["_key_hash", *key], order_by)
+    return single.unionByName(firsts).select(*rows.columns, "n_dropped")
 
 
 def parse_types(raw: DataFrame, strict: bool = True) -> DataFrame:
@@ -69,9 +73,9 @@ def kept_prices(raw: DataFrame, registry: DataFrame) -> DataFrame:
 
     `price_missing` marks the rows without a price, and `price_normalized` is the price of one unit.
     """
-    valid = cleaning_contract(raw, registry).accepted(raw).drop("note")
     # A valid date has only one spelling, so keys can be compared before they are parsed.
-    kept = parse_types(keep_first(valid, tables.LONG_KEY, load_order(raw), keys_from=raw), strict=False)
+    firsts = keep_first(raw.drop("note"), tables.LONG_KEY, load_order(raw), cleaning_contract(raw, registry).accepted)
+    kept = parse_types(firsts, strict=False)
     return kept.withColumns({"price_missing": F.isnull("price"), "price_normalized": per_unit_price()})
 
 

@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -18,6 +20,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()
 
 
+def _local_folder() -> str:
+    """A new temporary folder that is removed when Python exits."""
+    folder = tempfile.mkdtemp(prefix="staplestat-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below `spark.checkpoint.dir`.
 
@@ -30,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
             configured = spark.conf.get(CHECKPOINT_SETTING, None)
             if not configured and not is_local(context.master):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="staplestat-"))
+            context.setCheckpointDir(configured or _local_folder())
         return context.getCheckpointDir()
 
 
