@@ -84,7 +84,7 @@ def _shared_stretches(texts: DataFrame, width: int) -> DataFrame:
 def _repeats(texts: DataFrame, width: int) -> DataFrame:
     """Per document key, its repeated windows: those in the `shared` stretches but not in the `single` ones."""
     stretches, stretch = _shared_stretches(texts, width), F.struct("first", "n_windows")
-    doubtful = stretches.where("NOT is_verified").groupBy(*KEY).agg(F.collect_list(stretch).alias("doubtful"))
+    doubtful = stretches.where("NOT is_verified").groupBy(*KEY).agg(F.collect_set(stretch).alias("doubtful"))
     windows = keyed(annotate(texts, doubtful, document_key()).dropna(subset="doubtful"), "text", "doubtful").mapInArrow(
         partial(_spelled_windows, width), f"{keyed(texts).schema.toDDL()}, first long, anchor long, spelling long"
     )
@@ -93,7 +93,7 @@ def _repeats(texts: DataFrame, width: int) -> DataFrame:
     single = windows.groupBy("anchor", "spelling").agg(*place, F.count("*").alias("n_windows")).where("n_windows = 1")
     is_single = F.isnull("is_verified")
     lists = [
-        F.collect_list(F.when(own, stretch)).alias(name)
+        F.collect_set(F.when(own, stretch)).alias(name)
         for name, own in (("shared", ~is_single), ("single", is_single))
     ]
     return stretches.unionByName(single, allowMissingColumns=True).groupBy(*KEY).agg(*lists)
