@@ -26,9 +26,12 @@ from staplestat.operators.joins import lookup
 TEMPLATE_SHARE = 0.75
 TEMPLATE_MIN_PAGES = 4
 
-# In a part with at least this many pages, text that is on most pages of the host is sure to occur twice.
+# Pages are dealt at random. A part with this many holds template text twice, but for a chance below one in 10^12.
 _AMPLE_PAGES = 24
 
+# How much a result depends on a block's repeats: not at all, only if most pages have them, or on every single one.
+_SETTLED, _IN_BODY, _BESIDE_BODY = range(3)
+
 
 class _Stream(NamedTuple):
     """The pages of a part in a fixed order. Each block is one text of `words`, between two tokens for its markup."""
@@ -38,6 +41,14 @@ class _Stream(NamedTuple):
     words: Words
     page_bounds: np.ndarray
 
+    def by_page(self, per_block: np.ndarray) -> list[list[int]]:
+        return [values.tolist() for values in np.split(per_block, self.page_bounds[1:-1])]
+
+    def openings(self, depth: int) -> np.ndarray:
+        """For each block, where the first `depth` tokens start; earlier if the page would end before they do."""
+        page_ends = np.repeat(self.words.bounds[self.page_bounds[1:]], np.diff(self.page_bounds))
+        return np.minimum(self.words.bounds[:-1], page_ends - depth).clip(0)
+
 
 def _stream(part: pa.Table) -> _Stream:
     rows = part.sort_by("blocks")
@@ -84,8 +95,26 @@ def _layout(page: list[Block], spread: list[int]) -> tuple[int, int | None]:
     return zone, max(own_text, key=own_text.get, default=None)
 
 
-def _by_page(stream: _Stream, per_block: np.ndarray) -> list[list[int]]:
-    return [values.tolist() for values in np.split(per_block, stream.page_bounds[1:-1])]
+def _landmarks(page: list[Block], body: int | None) -> list[int]:
+    """The first, the middle and the longest block of the body. Pages that share all their openings are copies."""
+    blocks = [number for number, block in enumerate(page) if block.slot == body]
+    return blocks and [blocks[0], blocks[len(blocks) // 2], max(blocks, key=lambda number: len(page[number].text))]
+
+
+def _stakes(stream: _Stream, spreads: np.ndarray, depth: int) -> np.ndarray:
+    """For each position, how much depends on the repeats of the `depth` tokens that start there."""
+    by_block, landmarks = [], []
+    for page, spread, openings in zip(stream.pages, stream.by_page(spreads), stream.by_page(stream.openings(depth))):
+        body = _layout(page, spread)[1]
+        by_block += [
+            _SETTLED if own.zone == FURNITURE else _IN_BODY if own.slot == body else _BESIDE_BODY for own in page
+        ]
+        landmarks += [openings[number] for number in _landmarks(page, body)]
+    stakes = np.repeat(np.array(by_block, np.int8), stream.words.counts())
+    for _ in range(depth - 1):
+        stakes[:-1] = np.maximum(stakes[:-1], stakes[1:])
+    stakes[landmarks] = _BESIDE_BODY
+    return stakes
 
 
 def _intervals(depth: int, part: pa.Table) -> pa.Table:
@@ -99,19 +128,9 @@ def _intervals(depth: int, part: pa.Table) -> pa.Table:
     is_new_page = (np.diff(interval, prepend=0) != 0) | (np.diff(pages, prepend=-1) != 0)
     n_pages = np.bincount(interval[is_new_page])[interval]
 
-    # Each block is decided by its markup (0), lies in the body (1), or is removed if any other page has it (2).
-    stakes = []
-    for page, spread in zip(
-        stream.pages, _by_page(stream, _block_spread(words, starts[n_pages > 1], n_pages[n_pages > 1], depth))
-    ):
-        body = _layout(page, spread)[1]
-        stakes += [0 if block.zone == FURNITURE else 1 if block.slot == body else 2 for block in page]
-    token_stakes = np.repeat(np.array(stakes, np.int8), words.counts())
-    stake = np.max([token_stakes[starts + offset] for offset in range(depth)], axis=0)
-    may_repeat_elsewhere = (part["n_parts"][0].as_py() > 1) & ((stake == 2) | (len(part) < _AMPLE_PAGES))
-    wanted = (stake > 0) & ((n_pages > 1) | may_repeat_elsewhere)
-
-    wanted = np.bincount(interval, wanted)[interval] > 0
+    stake = _stakes(stream, _block_spread(words, starts[n_pages > 1], n_pages[n_pages > 1], depth), depth)[starts]
+    may_repeat_elsewhere = (part["n_parts"][0].as_py() > 1) & ((stake == _BESIDE_BODY) | (len(part) < _AMPLE_PAGES))
+    wanted = np.bincount(interval, (stake != _SETTLED) & ((n_pages > 1) | may_repeat_elsewhere))[interval] > 0
     starts, new_pages = starts[wanted], np.flatnonzero(is_new_page[wanted])
     firsts = np.flatnonzero(np.diff(interval[wanted][new_pages], prepend=0))
     by_page = pa.ListArray.from_arrays(np.append(new_pages, len(starts)), starts.astype(np.int32))
@@ -124,11 +143,11 @@ def _intervals(depth: int, part: pa.Table) -> pa.Table:
     )
 
 
-def _main_blocks(page: list[Block], spread: list[int], host_pages: int) -> tuple[list[str], int]:
+def _main_blocks(page: list[Block], spread: list[int], at_opening: list[int], host_pages: int) -> tuple[list[str], int]:
     """The texts to keep, and how many blocks were removed as repeats."""
     zone, body = _layout(page, spread)
-    # If the whole body is on several pages, the page is a copy, and what it shares with those is still its own.
-    copies = min((n_pages for block, n_pages in zip(page, spread) if block.slot == body), default=1)
+    # What a page shares only with its copies is still its own.
+    copies = min((at_opening[number] for number in _landmarks(page, body)), default=1)
     template = max(TEMPLATE_MIN_PAGES, TEMPLATE_SHARE * host_pages, copies + 1)
 
     def is_own(block: Block, n_pages: int) -> bool:
@@ -146,9 +165,12 @@ def _main_blocks(page: list[Block], spread: list[int], host_pages: int) -> tuple
 def _main_texts(depth: int, part: pa.Table, repeats: pa.Table) -> pa.Table:
     stream, places = _stream(part), repeats["starts"].combine_chunks()
     n_pages = np.repeat(repeats["n_pages"].to_numpy(), places.value_lengths().to_numpy())
-    spreads = _by_page(stream, _block_spread(stream.words, places.flatten().to_numpy(), n_pages, depth))
-    host_pages = part["host_pages"][0].as_py()
-    kept, n_repeated = zip(*(_main_blocks(page, spread, host_pages) for page, spread in zip(stream.pages, spreads)))
+    starts, at_start = places.flatten().to_numpy(), np.ones(len(stream.words.codes), np.int64)
+    at_start[starts] = n_pages
+    counts = map(
+        stream.by_page, (_block_spread(stream.words, starts, n_pages, depth), at_start[stream.openings(depth)])
+    )
+    kept, n_repeated = zip(*map(_main_blocks, stream.pages, *counts, part["host_pages"].to_pylist()))
     texts = stream.rows.select(["page_id", "url"]).append_column("text", pa.array(map("\n".join, kept), pa.string()))
     return texts.append_column("n_repeated_blocks", pa.array(n_repeated, pa.int64()))
 

@@ -77,6 +77,15 @@ def test_repeats_alone_find_boilerplate_however_the_host_is_split(spark, part_by
     assert _texts(spark, [*pages, elsewhere], part_bytes=part_bytes) == expected
 
 
+def test_copies_in_different_parts_keep_their_captions(spark):
+    texts = [(prose(number % 200, 20), prose(f"caption {number % 200}", 8)) for number in range(400)]
+    pages = [
+        (f"http://a.example/{number}", f"<article><p>{body}<p class=caption>{caption}<div>{prose('appeal', 9)}")
+        for number, (body, caption) in enumerate(texts)
+    ]
+    assert _texts(spark, pages, part_bytes=30_000) == list(map("\n".join, texts))
+
+
 def test_a_declared_article_is_taken_from_a_single_page(spark):
     page = """<header>Site</header><div>stray</div><main><article><h1>Title</h1><p>Read <a href=/>this link here</a>.
         <aside>aside</aside><figure class=wide><figcaption>Caption</figcaption></figure><blockquote>Quote</blockquote>
