@@ -15,7 +15,7 @@ from staplestat.jobs.layout import Layout
 from staplestat.operators import diagnostics, dispersion, effects, power, summaries
 from staplestat.operators.bootstrap import bootstrap_median
 from staplestat.operators.normality import normality_of_sample
-from staplestat.operators.outliers import median_shift, trimmed_median
+from staplestat.operators.outliers import median_shift, trimmed_median, unflagged_median
 from staplestat.operators.pairwise import pairwise_mann_whitney
 from staplestat.operators.panel import margins
 from staplestat.operators.rank_tests import kruskal_wallis, top_significant
@@ -49,17 +49,28 @@ _HEADLINES = """
 
 
 def run_analysis(
-    spark: SparkSession, panel_path: str, output: str, intervened: Sequence[str] = INTERVENED_COMMODITIES
+    spark: SparkSession,
+    panel_path: str,
+    output: str,
+    intervened: Sequence[str] = INTERVENED_COMMODITIES,
+    long_path: str | None = None,
 ) -> DataFrame:
     """Analyse the panel, write the results below `output`, and return their `headline_figures`.
 
-    The exploratory sections look at the `intervened` commodities.
+    The exploratory sections look at the `intervened` commodities. If the long table behind the panel is given, the
+    outlier check goes by its flags and does not work out the fences again.
     """
     layout = Layout(output)
     panel = tables.read(spark, panel_path, tables.PRICE_PANEL)
+    long = tables.read(spark, long_path, tables.LONG_PRICES) if long_path else None
     outputs = {layout.results: _HEADLINES, layout.posthoc: POSTHOC, layout.coefficients: COEFFICIENTS}
-    with logged_run(spark, layout.run_log, "analysis", {str(panel_path): tables.PRICE_PANEL}, outputs):
-        write_document(spark, layout.results, _sections(panel, layout, intervened))
+    inputs = {
+        str(path): schema
+        for path, schema in ((long_path, tables.LONG_PRICES), (panel_path, tables.PRICE_PANEL))
+        if path
+    }
+    with logged_run(spark, layout.run_log, "analysis", inputs, outputs):
+        write_document(spark, layout.results, _sections(panel, long, layout, intervened))
     return headline_figures(spark, layout.results)
 
 
@@ -121,14 +132,14 @@ def stored_state_summary(spark: SparkSession, results_path: str) -> DataFrame:
     return read_records(spark, results_path, "eda.state_summary", _STATE_SUMMARY)
 
 
-def _sections(panel: DataFrame, layout: Layout, intervened: Sequence[str]) -> dict:
+def _sections(panel: DataFrame, long: DataFrame | None, layout: Layout, intervened: Sequence[str]) -> dict:
     """The results document. Each exact median costs two scans, so it is found once and handed to all that need it."""
     spark, rows = panel.sparkSession, margins(panel)
     moments, interval, trimmed, (by_state, levene), by_commodity, normality, primary, model, secondary = run_together(
         spark,
         lambda: record(summaries.overall_moments(panel)),
         lambda: record(bootstrap_median(rows)),
-        lambda: materialize(trimmed_median(panel)),
+        lambda: materialize(trimmed_median(panel) if long is None else unflagged_median(long)),
         lambda: _state_summary_and_variance_check(rows),
         lambda: summaries.margin_summary(rows, "commodity"),
         lambda: record(normality_of_sample(rows).drop("sample_values")),

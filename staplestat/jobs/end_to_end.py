@@ -103,8 +103,8 @@ def _stages(spark: SparkSession, landing: str, registry_path: str, output: str,
             [Warehouse(spark, output).location(name) for name in TABLES],
         ),
         "analysis": _Stage(
-            lambda: run_analysis(spark, layout.wide, output),
-            lambda: [_listing(spark, layout.wide)],
+            lambda: run_analysis(spark, layout.wide, output, long_path=layout.long),
+            lambda: [_listing(spark, layout.long), _listing(spark, layout.wide)],
             [layout.results, layout.posthoc, layout.coefficients],
         ),
     }

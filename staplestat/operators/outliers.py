@@ -10,6 +10,7 @@ from staplestat.operators.joins import attach, side_by_side
 from staplestat.operators.panel import PRICE_COLUMNS, margins, pivot_wide, stack_markets
 from staplestat.operators.quantiles import approximate_quantiles, exact_quantiles
 from staplestat.session import run_together
+from staplestat.sources.scratch import stage
 
 # Fences lie this many interquartile ranges beyond the quartiles: wide enough to let real price spikes pass.
 FENCE_FACTOR = 3.0
@@ -93,6 +94,11 @@ def trimmed_median(panel: DataFrame, k: float = FENCE_FACTOR) -> DataFrame:
     return _median(margins_with_outlier_flag(panel, k).where("not has_outlier"), "without_outliers")
 
 
+def unflagged_median(long: DataFrame) -> DataFrame:
+    """`trimmed_median` from a long table, whose outliers are already flagged."""
+    return _median(stage(repivot_without_outliers(long).select("margin_pct")), "without_outliers")
+
+
 def median_shift(main: DataFrame, trimmed: DataFrame) -> DataFrame:
     """One row of `n_main` and `median_main` beside the `trimmed_median`, with the difference of the two."""
     return side_by_side([main, trimmed]).withColumn(

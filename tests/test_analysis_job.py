@@ -16,6 +16,7 @@ from staplestat.jobs.lineage import run_lineage_graph, trace_archives
 from staplestat.jobs.merge import run_merge
 from staplestat.jobs.serving import run_evidence
 from staplestat.jobs.warehouse import Warehouse
+from staplestat.operators.outliers import outlier_sensitivity
 from staplestat.plans import description, dynamics, inference, model
 from staplestat.sources import run_log, tables
 from staplestat.sources.documents import read_records, write_document
@@ -166,6 +167,8 @@ def test_stages_resume_after_a_stop_and_skip_what_is_unchanged(spark, locations)
             {"state": f"State {state}", "state_rank": 3 - state, **{name: of(margins) for name, of in figures.items()}}
         )
     assert_same_rows(_document(output)["eda"]["state_summary"], expected)
+    sensitivity = outlier_sensitivity(spark.read.parquet(layout.wide))
+    assert_same_rows([_document(output)["robustness"]["outlier_sensitivity"]], sensitivity)
 
     before = file_versions(output)
     land(landing, {archive_path(9): _archive("Onion"), "unregistered.zip": b"ignored"})
@@ -184,6 +187,7 @@ def test_stages_resume_after_a_stop_and_skip_what_is_unchanged(spark, locations)
     assert {
         (landing, "ingest", layout.raw),
         (layout.raw, "transform", layout.wide),
+        (layout.long, "analysis", layout.results),
         (layout.wide, "analysis", layout.results),
     } < graph
 
