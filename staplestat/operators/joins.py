@@ -12,6 +12,7 @@ from staplestat.sources.scratch import materialize_observing
 
 # What a broadcast hash table needs for each row, beside its values.
 _BYTES_PER_ENTRY = 64
+_BYTES_PER_TASK = 4 << 20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -32,8 +33,10 @@ def _total_bytes(rows: DataFrame) -> Column:
 
 def _hinted(stored: DataFrame, total_bytes: int) -> DataFrame:
     """A large join side is merge-joined, which lets adaptive execution split the partitions of hot keys."""
-    is_small = total_bytes <= size_limit(stored.sparkSession, MAX_BROADCAST_BYTES)
-    return stored.hint("broadcast" if is_small else "merge")
+    if total_bytes > size_limit(stored.sparkSession, MAX_BROADCAST_BYTES):
+        return stored.hint("merge")
+    # A small summary of a large table may lie in thousands of nearly empty partitions.
+    return stored.coalesce(1 + total_bytes // _BYTES_PER_TASK).hint("broadcast")
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -43,8 +46,13 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 def lookup(summary: DataFrame) -> DataFrame:
     """Compute `summary` once, measuring it on the way, and ready it for joining to a much larger table."""
-    stored, figures = materialize_observing(summary, total_bytes=_total_bytes(summary))
-    return _hinted(stored, figures["total_bytes"])
+    return lookup_observing(summary)[0]
+
+
+def lookup_observing(summary: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """`lookup`, together with the values of some aggregates that are taken as the rows pass."""
+    stored, figures = materialize_observing(summary, total_bytes=_total_bytes(summary), **aggregates)
+    return _hinted(stored, figures["total_bytes"]), figures
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *also: Column) -> DataFrame:

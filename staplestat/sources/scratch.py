@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from staplestat.session import is_local
+from staplestat.session import MAX_GROUP_ROWS, is_local, size_limit
 from staplestat.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -67,6 +67,12 @@ def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, figures["n_rows"]
 
 
+def materialize_compact(rows: DataFrame) -> DataFrame:
+    """`materialize` for narrow rows, which later steps read with no more tasks than their number calls for."""
+    stored, n_rows = materialize_counting(rows)
+    return stored.coalesce(1 + n_rows // size_limit(rows.sparkSession, MAX_GROUP_ROWS))
+
+
 def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like `materialize`, but as Parquet: far smaller for text, and readers can skip columns."""
     folder = folder or new_folder(rows.sparkSession, "table")
