@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staplestat.operators.joins import lookup
+from staplestat.session import MAX_GROUP_ROWS, size_limit
 from staplestat.sources.scratch import materialize_counting
 
 
@@ -18,13 +19,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each round every node is renamed to whichever of itself and its neighbours comes first in a fresh hash order.
     That shrinks any graph, a long chain too, by a constant share, until no link is left. A round is an aggregate and
-    two joins, so no task ever holds a whole component or all neighbours of a node.
+    two joins, by as many tasks as the remaining links call for, however large a component or a node's degree is.
     """
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     both_ways = [F.struct(F.col(node).alias("node"), F.col(other).alias("other")) for node in "ab" for other in "ab"]
     links, n_links = materialize_counting(links.select(*ends))
     rounds = []
     while n_links or not rounds:
+        links = links.coalesce(1 + n_links // size_limit(links.sparkSession, MAX_GROUP_ROWS))
         first = F.min_by("other", F.xxhash64(F.lit(len(rounds)), "other"))
         parents = lookup(links.select(F.inline(F.array(*both_ways))).groupBy("node").agg(first.alias("root")))
         rounds.append(parents)

@@ -7,7 +7,7 @@ from staplestat.llm.expressions import word_count
 from staplestat.llm.inverted_index import WORD, find_phrases, postings, terms
 from staplestat.llm.rows import KEY, annotate, document_key, spare_name
 from staplestat.operators.joins import lookup
-from staplestat.sources.scratch import materialize, temporary_table
+from staplestat.sources.scratch import materialize, materialize_compact, temporary_table
 
 
 def benchmark_phrases(benchmark: DataFrame, width: int) -> DataFrame:
@@ -18,7 +18,7 @@ def benchmark_phrases(benchmark: DataFrame, width: int) -> DataFrame:
     items = materialize(benchmark.select("item_id", terms("text").alias("words"))).where(F.size("words") > 0)
     first = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1))))
     windows = items.withColumn("first", first).select("item_id", F.slice("words", "first", width).alias("terms"))
-    phrases = materialize(windows.groupBy("terms").agg(F.collect_set("item_id").alias("item_ids")))
+    phrases = materialize_compact(windows.groupBy("terms").agg(F.collect_set("item_id").alias("item_ids")))
     return materialize(phrases.withColumn("phrase_id", F.monotonically_increasing_id()))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from staplestat.llm.expressions import lower_ascii
 from staplestat.llm.rows import KEY, keyed
 from staplestat.operators.joins import lookup
-from staplestat.sources.scratch import materialize
+from staplestat.sources.scratch import materialize, materialize_compact
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII. The separators are listed one by one because
 # Java then looks them up in a table, which is three times as fast as testing ranges.
@@ -41,11 +41,11 @@ def _lists_of(index: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
 
 def _by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """One row per word of each phrase, with its `offset` there and its `rarity`, which is 1 for the rarest."""
-    words = materialize(phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term")))
+    words = materialize_compact(phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term")))
     frequencies = _lists_of(index, words, "term").groupBy("term").count()
     rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
-    ranked = words.join(frequencies, "term", "left").withColumn("rarity", F.row_number().over(rarest_first))
-    return materialize(ranked.drop("count"))
+    ranked = words.join(lookup(frequencies), "term", "left").withColumn("rarity", F.row_number().over(rarest_first))
+    return materialize_compact(ranked.drop("count"))
 
 
 def _intersect(candidates: DataFrame, words: DataFrame, lists: DataFrame, slop: int) -> DataFrame:
@@ -71,7 +71,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
 
     start = (F.col("position") - F.col("offset")).alias("start")
     candidates = materialize(index.join(lookup(rarest), "term").select("phrase_id", "document", start))
-    candidates = materialize(_intersect(candidates, second, _lists_of(index, second, "term"), slop).distinct())
+    candidates = materialize_compact(_intersect(candidates, second, _lists_of(index, second, "term"), slop).distinct())
     remaining = _lists_of(index, candidates.select("document.text_hash"), "text_hash")
     matches = _intersect(candidates, others, _lists_of(remaining, others, "term"), slop)
     return matches.select("phrase_id", "document.*", "start")

@@ -17,7 +17,7 @@ from staplestat.llm.rows import annotate, spare_name
 from staplestat.operators.joins import attach, lookup
 from staplestat.operators.ranking import with_row_number
 from staplestat.session import MAX_GROUP_ROWS, size_limit, task_budget
-from staplestat.sources.scratch import materialize, materialize_observing
+from staplestat.sources.scratch import materialize_compact, materialize_observing
 
 # So many words of a budget are left to the knapsack. The rest is spread evenly over the lengths.
 KNAPSACK_WORDS = 20_000
@@ -129,7 +129,7 @@ def mix_sources(
     sized = docs.withColumns({"size": size, draw: F.xxhash64(F.lit(seed), "doc_id", "text")})
     draws, figures = materialize_observing(sized.select("source", "size", draw), n_docs=F.count("*"))
 
-    lengths = materialize(draws.groupBy("source", "size").agg(F.count("*").alias("n_docs")))
+    lengths = materialize_compact(draws.groupBy("source", "size").agg(F.count("*").alias("n_docs")))
     sources = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n_docs")).alias("source_size"))
     weights = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     weighted = attach(sources, weights, ["source"]).withColumn("weight", F.greatest("weight", F.lit(0.0)))

@@ -15,7 +15,7 @@ from staplestat.llm.components import connected_components
 from staplestat.llm.hamming_join import hamming_pairs
 from staplestat.llm.rows import KEY, annotate, document_key, keyed, spare_name
 from staplestat.operators.joins import lookup
-from staplestat.sources.scratch import materialize
+from staplestat.sources.scratch import materialize_compact
 
 HASH_SEED = 42
 
@@ -52,8 +52,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Null ids come last. Null and blank texts are linked like any others, and long ones are read whole. Other columns
     are ignored.
     """
-    prints = materialize(keyed(docs, simhash("text", shingle_words).alias("fingerprint")))
-    distinct = materialize(prints.groupBy("fingerprint").count())
+    prints = materialize_compact(keyed(docs, simhash("text", shingle_words).alias("fingerprint")))
+    distinct = materialize_compact(prints.groupBy("fingerprint").count())
     roots = connected_components(hamming_pairs(distinct.select("fingerprint"), max_distance))
 
     # Most documents are alone in their group and need no row in the tables that are joined back.

@@ -17,7 +17,7 @@ from staplestat.llm.rows import KEY, annotate, document_key, keyed, spare_name
 from staplestat.llm.segments import GumbelLaw, maximal_segments
 from staplestat.llm.words import pieces, sequence_hashes, split_words
 from staplestat.operators.joins import lookup
-from staplestat.sources.scratch import materialize
+from staplestat.sources.scratch import materialize_compact
 
 SIGNIFICANCE = 0.05
 
@@ -102,7 +102,7 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     texts = docs.select("doc_id", "text")
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("label")).dropna()
-    members = materialize(keyed(texts.join(lookup(known), "doc_id"), "label", family("text").alias("family")))
+    members = materialize_compact(keyed(texts.join(lookup(known), "doc_id"), "label", family("text").alias("family")))
     sizes = lookup(members.groupBy("family", "label").count().where("count > 1"))
     weighted = members.distinct().join(sizes, ["family", "label"], "left")
     fold, weight = F.pmod("family", F.lit(N_FOLDS)).cast("int"), 1 / F.coalesce("count", F.lit(1))
@@ -131,7 +131,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_stems: int = 50_000) ->
     """
     examples = _examples(docs, labels)
     lexicon = learn_lexicon(examples, max_stems)
-    scans = materialize(
+    scans = materialize_compact(
         examples.select("label", "weight", _scan(docs.sparkSession, lexicon, F.col("fold")).alias("scan"))
     )
 
