@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from staplestat.functions.text import escape_non_ascii, slug
 from staplestat.jobs.layout import Layout
 from staplestat.operators import diagnostics, dispersion, effects, power, summaries
-from staplestat.operators.bootstrap import bootstrap_median
 from staplestat.operators.normality import normality_of_sample
-from staplestat.operators.outliers import median_shift, trimmed_median, unflagged_median
 from staplestat.operators.pairwise import pairwise_mann_whitney
 from staplestat.operators.panel import margins
 from staplestat.operators.rank_tests import kruskal_wallis, top_significant
 from staplestat.operators.ranking import with_false_discovery_control, with_row_number
+from staplestat.operators.shared_medians import SharedMedians
 from staplestat.operators.variance_tests import INTERVENED_COMMODITIES, cohort_volatility, levene_test
 from staplestat.session import run_together
 from staplestat.sources import files, tables
@@ -133,38 +132,42 @@ def stored_state_summary(spark: SparkSession, results_path: str) -> DataFrame:
 
 
 def _sections(panel: DataFrame, long: DataFrame | None, layout: Layout, intervened: Sequence[str]) -> dict:
-    """The results document. Each exact median costs two scans, so it is found once and handed to all that need it."""
-    spark, rows = panel.sparkSession, margins(panel)
-    moments, interval, trimmed, (by_state, levene), by_commodity, normality, primary, model, secondary = run_together(
-        spark,
+    """The results document. Its independent parts are worked out side by side."""
+    from_medians, moments, normality, primary, model, secondary = run_together(
+        panel.sparkSession,
+        lambda: _figures_from_medians(panel, long),
         lambda: record(summaries.overall_moments(panel)),
-        lambda: record(bootstrap_median(rows)),
-        lambda: materialize(trimmed_median(panel) if long is None else unflagged_median(long)),
-        lambda: _state_summary_and_variance_check(rows),
-        lambda: summaries.margin_summary(rows, "commodity"),
-        lambda: record(normality_of_sample(rows).drop("sample_values")),
-        lambda: _primary_hypothesis(rows, layout.posthoc),
+        lambda: record(normality_of_sample(margins(panel)).drop("sample_values")),
+        lambda: _primary_hypothesis(margins(panel), layout.posthoc),
         lambda: _confounder_model(panel, layout.coefficients),
         lambda: _secondary_hypotheses(panel, intervened),
     )
-    median = interval["point_estimate"]
-    main = tables.from_rows(spark, [(interval["n"], median)], "n_main bigint, median_main double")
+    description, levene, robustness = from_medians
     return {
-        "eda": {
-            **moments["summary"], "median_margin": median, "state_summary": by_state, "commodity_summary": by_commodity
-        },
+        "eda": {**moments["summary"], **description},
         "assumption_checks": {"normality": {**normality, **moments["shape"]}, "equal_variance_across_states": levene},
         "primary_hypothesis": primary,
         "confounder_model": model,
         "secondary_hypotheses": secondary,
-        "robustness": {"bootstrap_median": interval, "outlier_sensitivity": record(median_shift(main, trimmed))},
+        "robustness": robustness,
     }
 
 
-def _state_summary_and_variance_check(panel_margins: DataFrame) -> tuple[DataFrame, dict]:
-    summary = summaries.margin_summary(panel_margins, "state")
-    medians = summary.select("state", F.col("median_margin").alias("median"))
-    return summary, record(levene_test(panel_margins, medians=medians))
+def _figures_from_medians(panel: DataFrame, long: DataFrame | None) -> tuple[dict, dict, dict]:
+    """The margin summaries, Levene's test and the robustness checks, for which each median is found only once."""
+    medians = SharedMedians(panel, long)
+    by_state = medians.summary("state")
+    state_medians = by_state.select("state", F.col("median_margin").alias("median"))
+    by_commodity, levene, interval, sensitivity = run_together(
+        panel.sparkSession,
+        lambda: medians.summary("commodity"),
+        lambda: record(levene_test(margins(panel), medians=state_medians)),
+        lambda: record(medians.interval()),
+        lambda: record(medians.outlier_sensitivity()),
+    )
+    ranked = {"state_summary": by_state, "commodity_summary": by_commodity}
+    robustness = {"bootstrap_median": interval, "outlier_sensitivity": sensitivity}
+    return {"median_margin": interval["point_estimate"], **ranked}, levene, robustness
 
 
 def _primary_hypothesis(panel_margins: DataFrame, posthoc_path: str) -> dict:

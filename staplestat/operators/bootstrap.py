@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staplestat.functions.tails import ALPHA
@@ -30,6 +30,36 @@ def _middle_positions(n: int, resamples: int, random: np.random.Generator) -> np
     return np.concatenate([[half, n // 2 + 1], drawn.ravel()])
 
 
+def middle_ranks(resamples: Column, by: Sequence[str] = (), seed: int = SEED) -> Column:
+    """The `_middle_positions` of a group of `n` values, as ranks for `order_statistics`."""
+
+    @F.pandas_udf("array<bigint>")
+    def positions(sizes: pd.Series, counts: pd.Series, streams: pd.Series) -> pd.Series:
+        return pd.Series(list(map(_middle_positions, sizes, counts, map(np.random.default_rng, streams))))
+
+    return positions("n", resamples, F.shiftrightunsigned(F.xxhash64(F.lit(seed), *by), 1))
+
+
+def median_of_draw(draw: Column | int) -> Column:
+    """From the values `picked` at the `middle_ranks`: the median of a resample, or for 0 that of the data."""
+    return (F.get("picked", 2 * draw) + F.get("picked", 2 * draw + 1)) / 2
+
+
+def percentile_interval(
+    groups: DataFrame, by: Sequence[str] = (), resamples: int = RESAMPLES, alpha: float = ALPHA
+) -> DataFrame:
+    """The result of `bootstrap_median` from rows with `n` and the values `picked` at the `middle_ranks`."""
+    medians = F.sort_array(F.transform(F.sequence(F.lit(1), F.lit(resamples)), median_of_draw))
+    return groups.withColumn("medians", medians).select(
+        *by,
+        "n",
+        F.lit(resamples).cast("long").alias("n_boot"),
+        median_of_draw(0).alias("point_estimate"),
+        array_quantile("medians", alpha / 2).alias("ci_low"),
+        array_quantile("medians", 1 - alpha / 2).alias("ci_high"),
+    )
+
+
 def bootstrap_median(
     rows: DataFrame,
     by: Sequence[str] = (),
@@ -44,25 +74,6 @@ def bootstrap_median(
     Each group has its own draws, which depend only on the seed, its key and its size. `small_groups` is as
     for `order_statistics`.
     """
-
-    @F.pandas_udf("array<bigint>")
-    def positions(sizes: pd.Series, streams: pd.Series) -> pd.Series:
-        return pd.Series(
-            [_middle_positions(n, resamples, np.random.default_rng(stream)) for n, stream in zip(sizes, streams)]
-        )
-
-    stream = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *by), 1)
-    groups = order_statistics(rows.select(*by, value), by, value, positions("n", stream), small_groups=small_groups)
-
-    def median(draw):
-        return (F.get("picked", 2 * draw) + F.get("picked", 2 * draw + 1)) / 2
-
-    medians = F.sort_array(F.transform(F.sequence(F.lit(1), F.lit(resamples)), median))
-    return groups.withColumn("medians", medians).select(
-        *by,
-        "n",
-        F.lit(resamples).cast("long").alias("n_boot"),
-        median(0).alias("point_estimate"),
-        array_quantile("medians", alpha / 2).alias("ci_low"),
-        array_quantile("medians", 1 - alpha / 2).alias("ci_high"),
-    )
+    ranks = middle_ranks(F.lit(resamples), by, seed)
+    groups = order_statistics(rows.select(*by, value), by, value, ranks, small_groups=small_groups)
+    return percentile_interval(groups, by, resamples, alpha)

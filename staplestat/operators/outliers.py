@@ -10,7 +10,6 @@ from staplestat.operators.joins import attach, side_by_side
 from staplestat.operators.panel import PRICE_COLUMNS, margins, pivot_wide, stack_markets
 from staplestat.operators.quantiles import approximate_quantiles, exact_quantiles
 from staplestat.session import run_together
-from staplestat.sources.scratch import stage
 
 # Fences lie this many interquartile ranges beyond the quartiles: wide enough to let real price spikes pass.
 FENCE_FACTOR = 3.0
@@ -84,29 +83,22 @@ def margins_with_outlier_flag(panel: DataFrame, k: float = FENCE_FACTOR) -> Data
     return attach(rows, bounds, ["commodity"]).select(*rows.columns, (retail | wholesale).alias("has_outlier"))
 
 
-def _median(rows: DataFrame, label: str) -> DataFrame:
-    median = exact_quantiles(rows.select("margin_pct"), [], "margin_pct", {f"median_{label}": 0.5})
-    return median.withColumnRenamed("n", f"n_{label}")
-
-
-def trimmed_median(panel: DataFrame, k: float = FENCE_FACTOR) -> DataFrame:
-    """One row: `n_without_outliers` and `median_without_outliers`."""
-    return _median(margins_with_outlier_flag(panel, k).where("not has_outlier"), "without_outliers")
-
-
-def unflagged_median(long: DataFrame) -> DataFrame:
-    """`trimmed_median` from a long table, whose outliers are already flagged."""
-    return _median(stage(repivot_without_outliers(long).select("margin_pct")), "without_outliers")
-
-
 def median_shift(main: DataFrame, trimmed: DataFrame) -> DataFrame:
-    """One row of `n_main` and `median_main` beside the `trimmed_median`, with the difference of the two."""
-    return side_by_side([main, trimmed]).withColumn(
-        "delta_vs_main", F.col("median_without_outliers") - F.col("median_main")
-    )
+    """The rows with `median_main` and with `median_without_outliers` side by side, and the difference of the two."""
+    delta = F.col("median_without_outliers") - F.col("median_main")
+    return side_by_side([main, trimmed]).withColumn("delta_vs_main", delta)
 
 
 def outlier_sensitivity(panel: DataFrame, k: float = FENCE_FACTOR) -> DataFrame:
     """One row: the median margin with and without outlier prices, and how far dropping them moves it."""
-    both = run_together(panel.sparkSession, lambda: _median(margins(panel), "main"), lambda: trimmed_median(panel, k))
+
+    def median_of(rows: DataFrame, label: str) -> DataFrame:
+        median = exact_quantiles(rows.select("margin_pct"), [], "margin_pct", {f"median_{label}": 0.5})
+        return median.withColumnRenamed("n", f"n_{label}")
+
+    both = run_together(
+        panel.sparkSession,
+        lambda: median_of(margins(panel), "main"),
+        lambda: median_of(margins_with_outlier_flag(panel, k).where("not has_outlier"), "without_outliers"),
+    )
     return median_shift(*both)

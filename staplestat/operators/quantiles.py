@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staplestat.functions.prices import nan_to_null
-from staplestat.operators.joins import attach_lookup, broadcast_if_small, join_on
+from staplestat.operators.joins import attach_lookup, join_on, lookup_observing
 from staplestat.operators.slicing import slice_extents
 from staplestat.session import MAX_GROUP_ROWS, size_limit, task_budget
-from staplestat.sources.scratch import materialize
 
 # The first ranges are each about 0.8% wide, so they need no knowledge of the values' scale.
 _RANGES_PER_LOG_UNIT = 128
@@ -109,17 +108,16 @@ def _locate_in_large_groups(rows: DataFrame, by: Sequence[str], value: str, rank
     while True:
         held = F.filter("_ranks", lambda rank: (rank - F.col("_before")).between(1, F.col("_size")))
         n_candidates = F.sum(F.when(F.col("_low") < F.col("_high"), F.col("_size")).otherwise(0))
-        large = materialize(
+        large, figures = lookup_observing(
             extents.withColumn("_ranks", held)
             .where(F.size("_ranks") > 0)
             .groupBy(*by, "_total")
-            .agg(F.collect_list(F.struct(*_RANGE_FIELDS)).alias("_ranges"), n_candidates.alias("_candidates"))
+            .agg(F.collect_list(F.struct(*_RANGE_FIELDS)).alias("_ranges"), n_candidates.alias("_candidates")),
+            most_candidates=F.max("_candidates"),
         )
-        most_candidates = large.agg(F.max("_candidates")).first()[0]
-        if most_candidates is None:
+        if figures["most_candidates"] is None:
             return None
-        large = broadcast_if_small(large)
-        if most_candidates <= limit:
+        if figures["most_candidates"] <= limit:
             return large
         extents = _subdivide(values, large, by, value)
 

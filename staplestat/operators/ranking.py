@@ -72,9 +72,9 @@ def with_false_discovery_control(
     def least_from_here(*partition: str) -> Column:
         return F.min(scaled).over(Window.partitionBy(*partition).orderBy(F.desc(p_value)))
 
-    tests = materialize(tests)
+    tests, n_tests = materialize_counting(tests)
     tested = tests.where(is_present(p_value))
-    are_few = tested.count() <= size_limit(tests.sparkSession, MAX_GROUP_ROWS)
+    are_few = n_tests <= size_limit(tests.sparkSession, MAX_GROUP_ROWS)
     sliced = None if are_few else slice_large_groups(tested, family, p_value)
     if sliced is None:
         adjusted = _count_whole(tested, family, p_value).withColumn("p_value_bh", least_from_here(*family))

@@ -30,13 +30,19 @@ def _correlation(x: str, y: str) -> Column:
     return F.when(_varies(x) & _varies(y), F.greatest(F.least(ratio, F.lit(1.0)), F.lit(-1.0)))
 
 
+def margin_moments() -> list[Column]:
+    return [F.avg(MARGIN).alias("mean_margin"), F.stddev_samp(MARGIN).alias("std_margin")]
+
+
+def ranked_by_median(groups: DataFrame, group: str) -> DataFrame:
+    summary, rank = groups.select(group, "n", "mean_margin", "median_margin", "std_margin"), f"{group}_rank"
+    return with_row_number(summary, [F.desc("median_margin"), group], rank).orderBy(rank)
+
+
 def margin_summary(margins: DataFrame, group: str) -> DataFrame:
     """Count, mean, median and standard deviation per group, ranked by median with the highest first."""
-    moments = [F.avg(MARGIN).alias("mean_margin"), F.stddev_samp(MARGIN).alias("std_margin")]
-    summary = exact_quantiles(margins.select(group, MARGIN), [group], MARGIN, {"median_margin": 0.5}, moments)
-    summary = summary.select(group, "n", "mean_margin", "median_margin", "std_margin")
-    rank = f"{group}_rank"
-    return with_row_number(summary, [F.desc("median_margin"), group], rank).orderBy(rank)
+    groups = exact_quantiles(margins.select(group, MARGIN), [group], MARGIN, {"median_margin": 0.5}, margin_moments())
+    return ranked_by_median(groups, group)
 
 
 def _pair_figures() -> list[Column]:

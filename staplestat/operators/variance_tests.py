@@ -11,7 +11,7 @@ from staplestat.operators.joins import attach
 from staplestat.operators.periods import with_in_force
 from staplestat.operators.quantiles import exact_quantiles
 from staplestat.operators.series import price_changes
-from staplestat.sources.scratch import materialize
+from staplestat.sources.scratch import materialize, materialize_compact
 
 # The commodities that are subject to export bans and stock limits, unless the caller names others.
 INTERVENED_COMMODITIES = ("Onion",)
@@ -46,7 +46,7 @@ def _spread_by_group(
 def _levene(spreads: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """The one-way analysis of variance of the distances, from `_spread_by_group`."""
     size, mean = F.col("size"), F.col("mean_distance")
-    spreads = materialize(spreads)
+    spreads = materialize_compact(spreads)
     grand_means = spreads.groupBy(*by).agg((F.sum(size * mean) / F.sum(size)).alias("grand_mean"))
     n, k = F.coalesce(F.sum(size), F.lit(0)), F.count("*")
     between = F.sum(size * F.pow(mean - F.col("grand_mean"), 2))
