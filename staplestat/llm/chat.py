@@ -88,10 +88,9 @@ def format_conversations(
         (F.col("reach") - F.length("rendered") + F.instr("rendered", "\n")).alias("start"),
         (F.col("reach") - len(TURN_END) - 1).alias("end"),
     )
+    turn = F.struct("reach", "rendered", F.struct("role", "text").alias("source"))
     parts = placed.groupBy("conv_id", "part").agg(
-        F.sort_array(
-            F.collect_list(F.struct("reach", "rendered", F.struct("role", "text").alias("source")))
-        ).alias("turns"),
+        F.sort_array(F.collect_list(turn)).alias("turns"),
         F.sort_array(F.collect_list(F.when(F.col("role").isin(*loss_roles), span))).alias("loss_spans"),
     )
     joined = parts.withColumn("formatted", F.array_join("turns.rendered", ""))

@@ -152,9 +152,8 @@ def mix_sources(
     ranked = annotate(in_lots(sized), quotas, {name: F.col(name) for name in ("source", "size", lot)})
     rank = F.row_number().over(Window.partitionBy("source", "size", lot).orderBy(draw))
     is_extra = rank <= F.coalesce(quota, F.col(plan).extra)
-    return ranked.withColumn(
-        "copies", (F.col(plan).passes + is_extra.cast("int")).cast("int")
-    ).drop(draw, lot, plan, quota)
+    copies = (F.col(plan).passes + is_extra.cast("int")).cast("int")
+    return ranked.withColumn("copies", copies).drop(draw, lot, plan, quota)
 
 
 def draw_mix(

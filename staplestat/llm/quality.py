@@ -195,6 +195,5 @@ def judge_quality(docs: DataFrame, references: DataFrame, rules: QualityRules =
             "common words",
         )
     )
-    return measured.withColumns(
-        {"base_failed": too_short | repetitive, "reason": reason, "kept": reason.isNull()}
-    ).drop(reference)
+    verdict = {"base_failed": too_short | repetitive, "reason": reason, "kept": reason.isNull()}
+    return measured.withColumns(verdict).drop(reference)

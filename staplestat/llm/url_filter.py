@@ -101,6 +101,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     else:
         matches = _by_join(urls.select("host", "path"), rules).withColumnRenamed("match", best)
         matched = annotate(urls, matches, {"host": F.col("host"), "path": F.col("path")})
-    return matched.withColumns(
-        {"rule": F.col(best).rule, "verdict": F.coalesce(F.col(best).verdict, F.lit(default))}
-    ).drop(best)
+    decision = {"rule": F.col(best).rule, "verdict": F.coalesce(F.col(best).verdict, F.lit(default))}
+    return matched.withColumns(decision).drop(best)
