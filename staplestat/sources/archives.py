@@ -35,31 +35,34 @@ def read_landing(spark: SparkSession, location: str) -> DataFrame:
     if files.is_parquet(location):
         packed = tables.spread(tables.read(spark, location, tables.LANDED_ARCHIVES), "path")
         return packed.withColumn("size_bytes", F.length("content").cast("long"))
-    return relative_to(_scan(spark, location), location).unionByName(
-        empty_files(spark, location), allowMissingColumns=True
-    )
+    landed = relative_to(_scan(spark, location), location)
+    return landed.unionByName(empty_files(spark, location), allowMissingColumns=True)
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
 
 
+def _indexed_files(scan: DataFrame) -> DataFrame:
+    """`scan.inputFiles()` as a column `value`. The names go from the JVM to the executors and not through Python."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    names = spark.sparkContext._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(listing)).rdd()
+    as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark)
+
+
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """`path`, `content` and `size_bytes` of the files of length zero below a folder.
 
     Scans skip them, but a failed download must count as unreadable and not as missing. They are the files that
-    Spark's own index of the folder lists and its scan does not return. The index is handed to the executors as it is.
+    Spark's own index of the folder lists and its scan does not return.
     """
-    scan, jvm = _scan(spark, folder), spark._jvm
-    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    index = spark.sparkContext._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(listing))
-    uris = DataFrame(
-        spark._jsparkSession.createDataset(index.rdd(), jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), spark
-    )
+    scan = _scan(spark, folder)
     # A plus sign in a URI is itself and not a space.
     absolute = F.url_decode(F.replace(F.parse_url("value", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
     root = files.resolve(spark, files.qualified(spark, folder))[1].toUri().getPath()
-    listed = uris.select(F.substr(absolute, F.lit(len(root.rstrip("/")) + 2)).alias("path"))
+    listed = _indexed_files(scan).select(F.substr(absolute, F.lit(len(root.rstrip("/")) + 2)).alias("path"))
     empty = listed.join(relative_to(scan, folder), "path", "left_anti")
     return empty.withColumns({"content": F.lit(b""), "size_bytes": F.lit(0).cast("long")})
 

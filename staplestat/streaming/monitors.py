@@ -42,10 +42,9 @@ def start_quality_monitor(feed: DataFrame, output: str, interval: str | None = N
     """
     day, is_usable = utc_day("received_at"), F.col("is_valid")
     delay = F.datediff(day, "date").cast("long")
-    judged = usable_report_contract().with_verdict(feed).withColumn(
-        "report_id", F.explode(F.array("report_id", F.lit(None)))
-    )
-    seen = judged.withColumn("batch_time", F.current_timestamp()).groupBy(day.alias("received_day"), "report_id").agg(
+    judged = usable_report_contract().with_verdict(feed).withColumn("batch_time", F.current_timestamp())
+    doubled = judged.withColumn("report_id", F.explode(F.array("report_id", F.lit(None))))
+    seen = doubled.groupBy(day.alias("received_day"), "report_id").agg(
         F.count("*").alias("n_rows"),
         (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         F.max(~is_usable).alias("is_unusable"),
