@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from staplestat.llm.recompression import anchors, recompress, spellings
 from staplestat.llm.rows import KEY, annotate, document_key, keyed, spare_name, with_fields
 from staplestat.llm.words import Words, covered, pieces, scramble, small_batches, split_words
-from staplestat.operators.joins import lookup
 from staplestat.sources.scratch import stage, temporary_table
 
 _WORD_AND_GAP = re.compile(r"\S+\s*", re.ASCII)
@@ -77,8 +76,9 @@ def _shared_stretches(texts: DataFrame, width: int) -> DataFrame:
         anchored, others = stretches.where("anchor != 0"), stretches.where("anchor = 0")
         all_alike = (F.min("spelling") == F.max("spelling")).alias("is_verified")
         shared = anchored.groupBy("anchor").agg(F.count("*").alias("n"), all_alike).where("n > 1").drop("n")
-        found = anchored.join(lookup(shared), "anchor").unionByName(others.withColumn("is_verified", F.lit(False)))
-        return stage(found.drop("anchor", "spelling"))
+        # Shared anchors grow with the corpus, so they are never broadcast. Adaptive execution splits a hot one.
+        found = anchored.join(stage(shared).hint("merge"), "anchor")
+        return stage(found.unionByName(others.withColumn("is_verified", F.lit(False))).drop("anchor", "spelling"))
 
 
 def _repeats(texts: DataFrame, width: int) -> DataFrame:
