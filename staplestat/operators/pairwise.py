@@ -4,10 +4,10 @@ Families and groups are as in `rank_tests`. The result has a row per pair of gro
 paired with another or copied per pair: the tallies of all pairs come from running counts per group.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -43,21 +43,19 @@ def pairwise_mann_whitney(
     rows = rows.where(is_present(value) & F.isnotnull(group)).select(*by, group, value)
     sliced = slice_large_groups(rows, by, value)
     whole = rows if sliced is None else sliced.where(F.isnull(SLICE))
-    pairs = _tally_pairs(whole.withColumn("weight", F.lit(1)), by, group, value)
+    pairs = _tally_pairs(whole.withColumn("weight", F.lit(1)), by, group, value, is_final=True)
     if sliced is not None:
-        pairs = pairs.unionByName(_tally_pairs_in_slices(sliced.where(F.isnotnull(SLICE)), by, group, value))
+        of_large_families = _tally_pairs_in_slices(sliced.where(F.isnotnull(SLICE)), by, group, value)
+        pairs = pairs.unionByName(_with_exact_p(of_large_families))
 
     n_a, n_b, u_excess = F.col("n_a"), F.col("n_b"), F.col("lead") / 2
-    is_exact = (F.least(n_a, n_b) <= EXACT_SAMPLE_SIZE) & (F.col("tie_term") == 0)
-    lower_u = F.when(is_exact, n_a * n_b / 2 - F.abs(u_excess))
-    exact_p = F.pandas_udf(_exact_p_values, "double")(lower_u, n_a, n_b)
     tests = pairs.select(
         *by,
         f"{group}_a",
         f"{group}_b",
         "median_diff",
         (n_a * n_b / 2 + u_excess).alias("u_statistic"),
-        F.coalesce(exact_p, mann_whitney_p_value(u_excess, n_a, n_b, F.col("tie_term"))).alias("p_value"),
+        F.coalesce("exact_p", mann_whitney_p_value(u_excess, n_a, n_b, F.col("tie_term"))).alias("p_value"),
     )
     return with_false_discovery_control(tests, by, alpha=alpha)
 
@@ -89,8 +87,11 @@ def _compare_groups(members: np.ndarray, values: np.ndarray, weights: np.ndarray
     return [sizes[a], sizes[b], lead[a, b], tie_term, medians[a] - medians[b]]
 
 
-def _tally_pairs(weighted: DataFrame, by: Sequence[str], group: str, value: str) -> DataFrame:
-    """`_compare_groups` for each family, which must fit in a task. A row counts `weight` times."""
+def _tally_pairs(weighted: DataFrame, by: Sequence[str], group: str, value: str, is_final: bool = False) -> DataFrame:
+    """`_compare_groups` for each family, which must fit in a task. A row counts `weight` times.
+
+    If the tallies are final, the same task adds `exact_p`.
+    """
     pair = [f"{group}_a", f"{group}_b"]
 
     def tally(key: tuple, table: pa.Table) -> pa.Table:
@@ -99,10 +100,12 @@ def _tally_pairs(weighted: DataFrame, by: Sequence[str], group: str, value: str)
         figures = _compare_groups(members, table[value].to_numpy(), table["weight"].to_numpy(), len(names))
         a, b = np.triu_indices(len(names), 1)
         labels = [pa.repeat(part, len(a)) for part in key] + [names.take(a), names.take(b)]
-        return pa.table([*labels, *figures], [*by, *pair, *_PAIR_FIGURES])
+        pairs = pa.table([*labels, *figures], [*by, *pair, *_PAIR_FIGURES])
+        return pairs.append_column("exact_p", _exact_p_values(pairs)) if is_final else pairs
 
+    numbers = [*_PAIR_FIGURES, "exact_p"] if is_final else _PAIR_FIGURES
     output = weighted.select(
-        *by, *[F.col(group).alias(name) for name in pair], *[F.lit(0.0).alias(name) for name in _PAIR_FIGURES]
+        *by, *[F.col(group).alias(name) for name in pair], *[F.lit(0.0).alias(name) for name in numbers]
     )
     return weighted.groupBy(*by).applyInArrow(tally, output.schema.toNullable())
 
@@ -146,10 +149,28 @@ def _exact_tails(highest_u: int, small: int, large: int) -> np.ndarray:
     return np.minimum(1.0, 2 * np.cumsum(chances))
 
 
-def _exact_p_values(lower_u: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
-    """Works out one distribution for each pair of sample sizes."""
-    p_values = pd.Series(np.nan, lower_u.index)
-    cases = pd.DataFrame({"u": lower_u, "small": np.minimum(n_a, n_b), "large": np.maximum(n_a, n_b)}).dropna()
-    for (small, large), own in cases.astype(np.int64).groupby(["small", "large"])["u"]:
-        p_values[own.index] = _exact_tails(own.max(), small, large)[own]
-    return p_values
+def _exact_p_values(pairs: pa.Table | pa.RecordBatch) -> pa.Array:
+    """Null unless a pair has a small sample and no ties. Works out one distribution for each pair of sample sizes."""
+    n_a, n_b, lead, tie_term = (pairs[name].to_numpy() for name in _PAIR_TALLIES)
+    cases = np.flatnonzero((np.minimum(n_a, n_b) <= EXACT_SAMPLE_SIZE) & (tie_term == 0))
+    lower_u = ((n_a * n_b - np.abs(lead))[cases] / 2).astype(np.int64)
+    sizes = np.sort([n_a[cases], n_b[cases]], axis=0).astype(np.int64)
+    by_sizes = defaultdict(list)
+    for number, own in enumerate(zip(*sizes.tolist())):
+        by_sizes[own].append(number)
+    p_values = np.full(len(pairs), np.nan)
+    for (small, large), own in by_sizes.items():
+        p_values[cases[own]] = _exact_tails(lower_u[own].max(), small, large)[lower_u[own]]
+    return pa.array(p_values, from_pandas=True)
+
+
+def _with_exact_p(pairs: DataFrame) -> DataFrame:
+    """Add `exact_p` to summed tallies. Only the pairs that have one go through Python."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.append_column("exact_p", _exact_p_values(batch)) for batch in batches)
+
+    pairs = materialize(pairs)
+    is_exact = (F.least("n_a", "n_b") <= EXACT_SAMPLE_SIZE) & (F.col("tie_term") == 0)
+    exact = pairs.where(is_exact).mapInArrow(add, pairs.schema.toNullable().add("exact_p", "double"))
+    return exact.unionByName(pairs.where(~is_exact), allowMissingColumns=True)
