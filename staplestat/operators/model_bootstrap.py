@@ -36,6 +36,12 @@ _CHUNK_ROWS = 4096
 
 _LEVELS_PER_REDUCER = 20_000
 
+# What a task reports per resample: an absorbed level's counts and then its sums by dense column, the counts by pair
+# of dense levels, or the system that is left of the levels that the task has eliminated itself.
+_KINDS = _PROFILE, _PAIR_COUNTS, _SYSTEM = range(3)
+# A task eliminates levels only if the systems of all resamples fit in this much memory.
+_MAX_SYSTEM_BYTES = 160 << 20
+
 # Conjugate gradients stop once the squared error, in the norm of the original fit, has fallen by this factor.
 _SETTLED = 1e-20
 
@@ -67,10 +73,11 @@ def _run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(changes) + 1])
 
 
-def _one_row_per_resample(level: str | None, totals: np.ndarray) -> pa.RecordBatch:
+def _one_row_per_resample(kind: int, level: str | None, totals: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "resample": np.arange(len(totals)),
+            "kind": np.full(len(totals), kind),
             "level": pa.array([level] * len(totals), pa.string()),
             "totals": pa.array([vector.tobytes() for vector in totals], pa.binary()),
         }
@@ -95,16 +102,44 @@ def _weighted_cells(batches: Iterator[pa.RecordBatch], n_rows: int, resamples: i
             yield batch["level"][run.start].as_py(), first[run][cells], second[run][cells], counts, sums
 
 
-def _weighted_totals(numbered: DataFrame, shape: tuple[int, int], n_rows: int, resamples: int, seed: int) -> DataFrame:
-    """Each task's part of the totals of every resample.
+def _eliminated(profiles: np.ndarray, n_first: int) -> np.ndarray:
+    """What whole absorbed levels, one per row of `profiles`, add to a resample's X'X, X'y and counts."""
+    counts, sums = np.hsplit(profiles, 2)
+    shares = counts / np.maximum(counts[:, :n_first].sum(axis=1, keepdims=True), 1)
+    gram = np.diag(counts.sum(axis=0)) - shares.T @ counts
+    moments = sums.sum(axis=0) - shares.T @ sums[:, :n_first].sum(axis=1)
+    return np.vstack([gram, moments, counts.sum(axis=0)])
+
 
-    A row for an absorbed `level` has its counts and then its sums by dense column. A row without a level has
-    the counts by pair of dense levels.
+def _eliminate_inner_levels(
+    profiles: Iterator[tuple[str, np.ndarray]], shape: tuple[int, int], resamples: int
+) -> Iterator[pa.RecordBatch]:
+    """Fold the levels that lie wholly in this task into one system, whenever they take more room than it does.
+
+    The first and the last level may go on in a neighbouring task, so they are always passed on.
     """
-    width = sum(shape)
+    width, held, system = sum(shape), [], None
+    may_fold = 8 * resamples * (width + 2) * width <= _MAX_SYSTEM_BYTES
+    for number, (level, profile) in enumerate(profiles):
+        if number == 0 or not may_fold:
+            yield _one_row_per_resample(_PROFILE, level, profile)
+            continue
+        if 2 * len(held) > width + 2:
+            system = np.zeros((resamples, width + 2, width)) if system is None else system
+            for resample in range(resamples):
+                system[resample] += _eliminated(np.array([own[resample] for _, own in held]), shape[0])
+            held = []
+        held.append((level, profile))
+    yield from (_one_row_per_resample(_PROFILE, *own) for own in held)
+    if system is not None:
+        yield _one_row_per_resample(_SYSTEM, None, system)
+
+
+def _weighted_totals(numbered: DataFrame, shape: tuple[int, int], n_rows: int, resamples: int, seed: int) -> DataFrame:
+    """Each task's part of the totals of every resample, as rows of the three kinds."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair_counts, identity = np.zeros((*shape, resamples)), np.eye(width)
+        pair_counts, identity = np.zeros((*shape, resamples)), np.eye(sum(shape))
 
         def stretches() -> Iterator[tuple[str, np.ndarray]]:
             for level, a, b, counts, sums in _weighted_cells(batches, n_rows, resamples, seed):
@@ -112,11 +147,11 @@ def _weighted_totals(numbered: DataFrame, shape: tuple[int, int], n_rows: int, r
                 indicators = identity[a] + identity[b]
                 yield level, np.hstack([counts @ indicators, sums @ indicators])
 
-        for level, parts in groupby(stretches(), itemgetter(0)):
-            yield _one_row_per_resample(level, sum(totals for _, totals in parts))
-        yield _one_row_per_resample(None, pair_counts.transpose(2, 0, 1))
+        profiles = ((level, sum(own for _, own in parts)) for level, parts in groupby(stretches(), itemgetter(0)))
+        yield from _eliminate_inner_levels(profiles, shape, resamples)
+        yield _one_row_per_resample(_PAIR_COUNTS, None, pair_counts.transpose(2, 0, 1))
 
-    return numbered.mapInArrow(tally, "resample bigint, level string, totals binary")
+    return numbered.mapInArrow(tally, "resample bigint, kind bigint, level string, totals binary")
 
 
 def _normal_equations(totals: DataFrame, shape: tuple[int, int], n_absorbed: int) -> DataFrame:
@@ -124,19 +159,17 @@ def _normal_equations(totals: DataFrame, shape: tuple[int, int], n_absorbed: int
     width = sum(shape)
 
     def eliminate(key: tuple, table: pa.Table) -> pa.Table:
-        profiles = table.filter(pc.is_valid(table["level"]))
+        profiles, pair_counts, systems = (table.filter(pc.equal(table["kind"], kind)) for kind in _KINDS)
         level = pc.index_in(profiles["level"], pc.unique(profiles["level"])).to_numpy()
         merged = np.zeros((level.max(initial=0) + 1, 2 * width))
         np.add.at(merged, level, _as_matrix(profiles["totals"], 2 * width))
-        counts, sums = merged[:, :width], merged[:, width:]
-        shares = counts / np.maximum(counts[:, : shape[0]].sum(axis=1, keepdims=True), 1)
-
-        pairs = np.zeros((width, width))
-        pair_rows = table.filter(pc.is_null(table["level"]))["totals"]
-        pairs[: shape[0], shape[0] :] = _as_matrix(pair_rows, math.prod(shape)).sum(axis=0).reshape(shape)
-        gram = np.diag(counts.sum(axis=0)) + pairs + pairs.T - shares.T @ counts
-        moments = sums.sum(axis=0) - shares.T @ sums[:, : shape[0]].sum(axis=1)
-        return pa.table({"resample": [key[0]], "part": [np.vstack([gram, moments, counts.sum(axis=0)]).tobytes()]})
+        part = _eliminated(merged, shape[0])
+        part += _as_matrix(systems["totals"], part.size).sum(axis=0).reshape(part.shape)
+
+        pairs = _as_matrix(pair_counts["totals"], math.prod(shape)).sum(axis=0).reshape(shape)
+        part[: shape[0], shape[0] :] += pairs
+        part[shape[0] : width, : shape[0]] += pairs.T
+        return pa.table({"resample": [key[0]], "part": [part.tobytes()]})
 
     reducers = math.ceil(n_absorbed / _LEVELS_PER_REDUCER)
     spreading_key = F.when(F.isnull("level"), F.xxhash64("totals")).otherwise(F.xxhash64("level"))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staplestat.operators import diagnostics, effects, regression
+from staplestat.operators import diagnostics, effects, ranking, regression
 from staplestat.operators.gaps import adjusted_gaps
 from staplestat.operators.model_bootstrap import bootstrap_effects, draw_counts
 from staplestat.plans import model
@@ -323,15 +323,14 @@ def test_every_resample_has_exactly_as_many_rows_as_the_table():
     assert counts[:4096].sum(axis=0).var() == pytest.approx(10_000 * 0.4096 * 0.5904, rel=0.3)
 
 
-@pytest.mark.parametrize("max_levels", [2000, 40], ids=["one by one", "together"])
-def test_the_bootstrap_equals_refitting_each_resample(spark, awkward_dir, either_plan, max_levels):
-    rows = brute_force.margins(awkward_dir).sort_values(["commodity", "state", "year_month", "margin_pct"])
+def _assert_bootstrap_equals_refits(spark, folder, max_levels):
+    rows = brute_force.margins(folder).sort_values(["commodity", "state", "year_month", "margin_pct"])
     refits = []
     for counts in draw_counts(0, len(rows), 30, seed=7):
         resample = rows.loc[rows.index.repeat(counts.astype(int))]
         refits.append(brute_force.dense_fit(resample, baseline_state=min(rows.state)).determined)
 
-    observations = regression.with_month(load_margins(spark, awkward_dir)).repartition(3)
+    observations = regression.with_month(load_margins(spark, folder)).repartition(3)
     fit = regression.fit_fixed_effects(observations)
     with settings(spark, {MAX_DENSE_LEVELS: max_levels}):
         actual = bootstrap_effects(observations, fit, resamples=30, seed=7).collect()
@@ -341,6 +340,16 @@ def test_the_bootstrap_equals_refitting_each_resample(spark, awkward_dir, either
         assert [row.ci_low, row.ci_high] == pytest.approx(np.percentile(determined, [2.5, 97.5]), abs=1e-9)
 
 
+@pytest.mark.parametrize("max_levels", [2000, 40], ids=["one by one", "together"])
+def test_the_bootstrap_equals_refitting_each_resample(spark, awkward_dir, either_plan, max_levels):
+    _assert_bootstrap_equals_refits(spark, awkward_dir, max_levels)
+
+
+def test_commodities_within_a_task_and_across_two_give_the_same_bootstrap(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranking, "_MIN_ROWS_PER_RANGE", 300)
+    _assert_bootstrap_equals_refits(spark, write_tables(tmp_path, price_panel=DESIGNS["many commodities"]), 2000)
+
+
 def test_bootstrap_intervals_agree_with_robust_standard_errors(spark, sample_dir):
     rows = brute_force.margins(sample_dir)
     dense = brute_force.dense_fit(rows)
