@@ -12,6 +12,7 @@ from staplestat.functions.tails import f_tail
 from staplestat.jobs.analysis import export_posthoc, read_posthoc
 from staplestat.operators import pairwise, power, rank_tests
 from staplestat.plans import inference
+from staplestat.sources import files
 from staplestat.sources.tables import from_rows
 from tests import brute_force
 from tests.helpers import assert_same_rows, records
@@ -55,7 +56,9 @@ def test_posthoc_covers_the_top_commodities(spark, data_dir):
     assert_same_rows(inference.posthoc_top_commodities(spark, data_dir), expected)
 
 
-def test_posthoc_files_are_ordered_and_survive_a_shared_slug(spark, tmp_path):
+@pytest.mark.parametrize(("has_utf8", "folder"), [(True, "slug=maté-leaf_mix"), (False, "slug=mat%25C3%25A9-leaf_mix")])
+def test_posthoc_files_are_ordered_and_survive_a_shared_slug(spark, tmp_path, monkeypatch, has_utf8, folder):
+    monkeypatch.setattr(files, "allows_any_name", lambda spark: has_utf8)
     names = ["Maté/Leaf Mix", "maté-leaf mix", "007"]
     rows = [(name, f"S{state}", (-2.0) ** state + day / 10) for name in names for state in range(5) for day in range(4)]
     tests = from_rows(
@@ -66,7 +69,7 @@ def test_posthoc_files_are_ordered_and_survive_a_shared_slug(spark, tmp_path):
     assert export_posthoc(margins, tests, str(tmp_path)) == names
 
     written = sorted(Path(tmp_path).glob("*/*/*.csv"))
-    assert [path.parent.name for path in written] == ["slug=maté-leaf_mix", "slug=maté-leaf_mix", "slug=007"]
+    assert [path.parent.name for path in written] == [folder, folder, "slug=007"]
     for path in written:
         sizes = [abs(float(row["median_diff"])) for row in csv.DictReader(path.open(encoding="utf-8"))]
         assert len(sizes) == 10 and sizes == sorted(sizes, reverse=True)
