@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from staplestat.llm.expressions import url_host
 from staplestat.llm.html_blocks import FURNITURE, UNMARKED, Block, read_blocks
+from staplestat.llm.repeats import with_repeat_numbers
 from staplestat.llm.words import Words, running_total, sequence_hashes, split_words
 from staplestat.operators.joins import lookup
 
@@ -203,10 +204,11 @@ def extract_main_text(pages: DataFrame, min_tokens: int = 6, part_bytes: int = 1
     located = pages.select("page_id", "url", "html", url_host("url").alias("host"))
     n_parts = F.ceil(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + F.lit(64).cast("long")) / part_bytes)
     hosts = lookup(located.groupBy("host").agg(F.count("*").alias("host_pages"), n_parts.alias("n_parts")))
-    parts = located.join(hosts, "host").withColumns(
-        {"part": F.pmod(F.xxhash64("page_id", "url", "html"), "n_parts"), "blocks": packed_blocks("html")}
+    told_apart = with_repeat_numbers(located, "repeat", "page_id", "url", "html")
+    parts = told_apart.join(hosts, "host").withColumns(
+        {"part": F.pmod(F.xxhash64("page_id", "url", "html", "repeat"), "n_parts"), "blocks": packed_blocks("html")}
     )
-    by_part = parts.drop("html").repartition("host", "part").groupBy("host", "part")
+    by_part = parts.drop("html", "repeat").repartition("host", "part").groupBy("host", "part")
 
     # The parts and the intervals are each used twice. Both uses read the same shuffle, so neither is computed again.
     intervals = by_part.applyInArrow(intervals_of, "host string, part long, head long, pages array<array<int>>")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staplestat.llm.expressions import word_count
+from staplestat.llm.repeats import with_repeat_numbers
 from staplestat.llm.rows import annotate, spare_name
 from staplestat.operators.joins import attach, lookup
 from staplestat.operators.ranking import with_row_number
@@ -124,9 +125,12 @@ def mix_sources(
     it then gets the nearest sum found. Repeated rows count as separate documents. The choice depends on ids, texts
     and `seed`, and not on the partitioning.
     """
-    draw, lot, plan, quota = (spare_name(docs, f"_{name}") for name in ("draw", "lot", "plan", "quota"))
+    repeat, draw, lot, plan, quota = (
+        spare_name(docs, f"_{name}") for name in ("repeat", "draw", "lot", "plan", "quota")
+    )
     size = word_count("text") if size is None else F.coalesce(size.cast("long"), F.lit(0))
-    sized = docs.withColumns({"size": size, draw: F.xxhash64(F.lit(seed), "doc_id", "text")})
+    told_apart = with_repeat_numbers(docs, repeat, "doc_id", "text")
+    sized = told_apart.withColumns({"size": size, draw: F.xxhash64(F.lit(seed), "doc_id", "text", repeat)}).drop(repeat)
     draws, figures = materialize_observing(sized.select("source", "size", draw), n_docs=F.count("*"))
 
     lengths = materialize_compact(draws.groupBy("source", "size").agg(F.count("*").alias("n_docs")))

@@ -8,6 +8,7 @@ sample affects only the balance of the tasks, never the result.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staplestat.llm.repeats import with_repeat_numbers
 from staplestat.llm.rows import annotate, spare_name
 from staplestat.session import task_budget
 from staplestat.sources.scratch import materialize, materialize_observing
@@ -32,15 +33,16 @@ def assign_shards(docs: DataFrame, n_shards: int, order: Column | str = "doc_id"
     Documents are laid end to end in `order` and cut at equal byte targets; each goes to the shard that holds its
     middle byte. A shard thus misses its target by less than the largest document, and may be empty if documents are
     few or huge. `size` is the text's UTF-8 bytes, none for null, plus `RECORD_OVERHEAD`. Null keys come first, ties
-    are ordered by a hash of the text, and repeated rows take consecutive places.
+    are ordered by a hash of the text, and repeated rows take consecutive places, in many tasks if they are many.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
-    key, part, before, row, first_row = (
-        spare_name(docs, f"_{name}") for name in ("order", "part", "before", "row", "first")
+    repeat, key, part, before, row, first_row = (
+        spare_name(docs, f"_{name}") for name in ("repeat", "order", "part", "before", "row", "first")
     )
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + RECORD_OVERHEAD
-    sized = docs.withColumns({key: F.struct(order, F.xxhash64("text")), "size": size})
+    told_apart = with_repeat_numbers(docs, repeat, order, "text")
+    sized = told_apart.withColumns({key: F.struct(order, F.xxhash64("text"), repeat), "size": size}).drop(repeat)
     sizes, figures = materialize_observing(sized.select(key, "size"), total=F.sum("size"))
 
     # The cuts, and with them the range totals, are bounded by the size of the cluster.
