@@ -14,6 +14,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staplestat.llm.repeats import numbered
+from staplestat.operators.joins import attach, join_on, lookup_observing
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 # What may conflict with the grammar, and how it is written instead.
@@ -63,13 +66,26 @@ def _render_turn(role: Column, text: Column) -> Column:
     return F.coalesce(*[F.when(parse(attempt) == source, attempt) for attempt in closed])
 
 
+def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add `part`. A conversation whose turn numbers repeat so often that a part would overflow is numbered afresh."""
+    part = F.floor(F.col("turn") / turns_per_part)
+    overflowing = rows.groupBy("conv_id", part).count().where(F.col("count") > turns_per_part)
+    crowded, figures = lookup_observing(overflowing.select("conv_id").distinct(), n_crowded=F.count("*"))
+    if figures["n_crowded"]:
+        ranked = numbered(join_on(rows, crowded, ["conv_id"], "left_semi"), *rows.columns)
+        ranked = attach(ranked, ranked.groupBy("conv_id").agg(F.min("number").alias("first")), ["conv_id"])
+        renumbered = ranked.withColumn("turn", F.col("number") - F.col("first")).select(*rows.columns)
+        rows = join_on(rows, crowded, ["conv_id"], "left_anti").union(renumbered)
+    return rows.withColumn("part", part)
+
+
 def format_conversations(
     turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = 128
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text`. Other columns are ignored.
 
-    Returns `conv_id`, `part`, `formatted`, `loss_spans` and `round_trip`. A part holds `turns_per_part` turn
-    numbers, so that no conversation has to fit one task; its parts in order are the whole text. The spans are the
+    Returns `conv_id`, `part`, `formatted`, `loss_spans` and `round_trip`. A part holds at most `turns_per_part`
+    turns, so that no conversation has to fit one task; its parts in order are the whole text. The spans are the
     half-open code point ranges, from 0, of the texts spoken by `loss_roles`. `round_trip` says that parsing
     `formatted` gave back all its turns.
 
@@ -78,7 +94,7 @@ def format_conversations(
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    rows = turns.select("conv_id", F.floor(number / turns_per_part).alias("part"), number.alias("turn"), role, text)
+    rows = _in_parts(turns.select("conv_id", number.alias("turn"), role, text), turns_per_part)
     rows = rows.withColumn("rendered", _render_turn(F.col("role"), F.col("text")))
 
     in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")

@@ -74,6 +74,15 @@ def test_odd_rows_and_a_conversation_of_many_parts(spark):
     assert queries.chat_read_back(turns.limit(0)).collect() == []
 
 
+def test_repeated_and_missing_turn_numbers_do_not_overflow_a_part(spark):
+    rows = [(None, number % 3, ("user", "assistant")[number % 2], f"turn {number}") for number in range(300)]
+    rows += [(1, None, "assistant", "same")] * 200 + [(1, 9, "user", "first"), (2, 0, "user", "alone")]
+    turns = from_rows(spark, rows, TURNS).repartition(3)
+    parts = format_conversations(turns).orderBy("conv_id", "part").collect()
+    assert [len(_parse(part.formatted)) for part in parts] == [128, 128, 44, 128, 73, 1]
+    assert_same_rows(queries.chat_read_back(turns).drop("formatted_chars"), _read_back(rows))
+
+
 def test_sample_conversations_come_back_without_python(spark, sample_dir, capsys):
     result = queries.chat_read_back(queries.load(spark, sample_dir, "conversations"))
     rows = [tuple(row.values()) for row in records(read_table(sample_dir, "conversations"))]
