@@ -18,22 +18,28 @@ def benchmark_phrases(benchmark: DataFrame, width: int) -> DataFrame:
     items = materialize(benchmark.select("item_id", terms("text").alias("words"))).where(F.size("words") > 0)
     first = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1))))
     windows = items.withColumn("first", first).select("item_id", F.slice("words", "first", width).alias("terms"))
-    phrases = materialize_compact(windows.groupBy("terms").agg(F.collect_set("item_id").alias("item_ids")))
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    phrases = materialize_compact(windows.groupBy("terms").agg(item_ids))
     return materialize(phrases.withColumn("phrase_id", F.monotonically_increasing_id()))
 
 
 def benchmark_hits(index: DataFrame, benchmark: DataFrame, width: int = 10, slop: int = 0) -> DataFrame:
-    """Search a stored index for a benchmark. Per document with a match: its key, `n_hit` and sorted `item_ids`."""
-    phrases = benchmark_phrases(benchmark, width)
-    about = lookup(phrases.select("phrase_id", F.size("terms").alias("length"), "item_ids"))
+    """Search a stored index for a benchmark. Per document with a match: its key, `n_hit` and sorted `item_ids`.
+
+    Matches carry only a name for their list of items. So if many items share a preamble, their ids are fetched once
+    for a document that quotes it, and not once for each of its words.
+    """
+    phrases = benchmark_phrases(benchmark, width).withColumn("list_id", F.xxhash64("item_ids"))
+    about = lookup(phrases.select("phrase_id", F.size("terms").alias("length"), "list_id"))
+    item_lists = lookup(phrases.select("list_id", "item_ids").distinct())
     matches = find_phrases(index, phrases, slop).join(about, "phrase_id")
 
     end = F.col("start") + F.col("length")
     earlier = Window.partitionBy(*KEY).orderBy("start", "phrase_id").rowsBetween(Window.unboundedPreceding, -1)
     new_words = F.greatest(end - F.greatest("start", F.max(end).over(earlier), F.lit(0)), F.lit(0))
-    per_item = matches.withColumn("new_words", new_words).select(
-        "*", F.posexplode_outer("item_ids").alias("nth", "item")
-    )
+    per_list = matches.withColumn("new_words", new_words).groupBy(*KEY, "list_id")
+    listed = per_list.agg(F.sum("new_words").alias("new_words")).join(item_lists, "list_id")
+    per_item = listed.select(*KEY, "new_words", F.posexplode_outer("item_ids").alias("nth", "item"))
     return per_item.groupBy(*KEY).agg(
         F.sum(F.when(F.coalesce("nth", F.lit(0)) == 0, F.col("new_words"))).alias("n_hit"),
         F.sort_array(F.collect_set("item")).alias("item_ids"),

@@ -40,6 +40,16 @@ def test_hits_equal_comparing_every_window(spark, either_plan):
     assert_same_rows(flagged.select(*expected[0]), expected)
 
 
+def test_a_preamble_of_many_items_names_each_once(spark):
+    preamble = prose("preamble", 40)
+    items = [(number, f"{preamble} {prose(number, 12)}") for number in range(200)]
+    texts = [preamble, items[7][1], prose(9, 12), prose("clean", 50)]
+    flagged = flag_contamination(documents(spark, texts), from_rows(spark, items, BENCHMARK))
+    expected = _expected(range(len(texts)), texts, items)
+    assert [len(row["item_ids"]) for row in expected] == [200, 200, 1, 0]
+    assert_same_rows(flagged.select(*expected[0]), expected)
+
+
 def test_proximity_search_tolerates_words_put_in_or_swapped(spark):
     texts = [
         "x red fox jumps high",
