@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -104,10 +105,33 @@ def test_odd_rows(spark, low_limits):
     assert extract_main_text(from_rows(spark, [], PAGES)).collect() == []
 
 
-def test_the_query_on_sample_data_returns_each_article(spark, sample_dir):
-    def article(page):
-        parts = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
+def _article(page):
+    parts = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
+
 
-    expected = {row["page_id"]: article(row["html"]) for row in records(read_table(sample_dir, "pages"))}
+def test_the_query_on_sample_data_returns_each_article(spark, sample_dir):
+    expected = {row["page_id"]: _article(row["html"]) for row in records(read_table(sample_dir, "pages"))}
     assert {row.page_id: row.text for row in queries.page_texts(spark, sample_dir).collect()} == expected
+
+
+def _without_telling_markup(page):
+    for number, tag in enumerate(["nav", "article", "footer"]):
+        page = page.replace(f"<{tag}>", f"<div class=x{number}>").replace(f"</{tag}>", "</div>")
+    return page.replace('class="ad"', "class=y")
+
+
+def test_accuracy_on_sample_pages_whose_markup_tells_nothing(spark, data_root):
+    """Adverts and footers that a host shows only once stay, and can outweigh an article of a few words."""
+    stored = records(read_table(str(data_root / "sf0.1"), "pages"))
+    pages = [(page["url"], _without_telling_markup(page["html"])) for page in stored]
+    hosts = [url.split("/")[2] for url, _ in pages]
+    n_pages = Counter(
+        (host, text) for host, (_, page) in zip(hosts, pages) for text in {block.text for block in read_blocks(page)}
+    )
+    is_whole, has_repeats = [], []
+    for host, page, text in zip(hosts, stored, _texts(spark, pages), strict=True):
+        before, article, after = text.partition(_article(page["html"]))
+        is_whole.append(bool(article))
+        has_repeats.append(any(n_pages[host, line] > 1 for line in (before + after).split("\n")))
+    assert np.mean(is_whole) > 0.995 and np.mean(has_repeats) < 0.02
