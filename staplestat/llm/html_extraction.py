@@ -4,8 +4,9 @@ The token streams of a host's pages are laid end to end and their suffixes sorte
 agree in their first `min_tokens` tokens form an interval, and an interval that spans several pages is text that the
 host repeats. Blocks covered by such text are removed, and the unique runs stay.
 
-A large host is dealt into parts, each with its own suffix array. Spark then adds up the page counts of equal
-intervals over all parts, so that a repeat is found even if no part holds it twice.
+A large host is dealt into parts, each with its own suffix array. All their intervals are then dealt into buckets by
+a hash of their tokens, where the page counts of equal ones are added up. So a repeat is found even if no part holds it
+twice, and the result does not depend on how a host is split.
 """
 
 import json
@@ -14,11 +15,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staplestat.llm.expressions import url_host
-from staplestat.llm.html_blocks import FURNITURE, UNMARKED, Block, read_blocks
+from staplestat.llm.html_blocks import UNMARKED, Block, read_blocks
 from staplestat.llm.repeats import with_repeat_numbers
 from staplestat.llm.words import Words, running_total, sequence_hashes, split_words
 from staplestat.operators.joins import lookup
@@ -27,12 +29,6 @@ from staplestat.operators.joins import lookup
 TEMPLATE_SHARE = 0.75
 TEMPLATE_MIN_PAGES = 4
 
-# Pages are dealt at random. A part with this many holds template text twice, but for a chance below one in 10^12.
-_AMPLE_PAGES = 24
-
-# How much a result depends on a block's repeats: not at all, only if most pages have them, or on every single one.
-_SETTLED, _IN_BODY, _BESIDE_BODY = range(3)
-
 
 class _Stream(NamedTuple):
     """The pages of a part in a fixed order. Each block is one text of `words`, between two tokens for its markup."""
@@ -45,6 +41,11 @@ class _Stream(NamedTuple):
     def by_page(self, per_block: np.ndarray) -> list[list[int]]:
         return [values.tolist() for values in np.split(per_block, self.page_bounds[1:-1])]
 
+    def windows(self, depth: int) -> np.ndarray:
+        """The starts of all runs of `depth` tokens that lie within one page."""
+        page_edges = self.words.bounds[self.page_bounds]
+        return np.flatnonzero(np.arange(page_edges[-1]) + depth <= np.repeat(page_edges[1:], np.diff(page_edges)))
+
     def openings(self, depth: int) -> np.ndarray:
         """For each block, where the first `depth` tokens start; earlier if the page would end before they do."""
         page_ends = np.repeat(self.words.bounds[self.page_bounds[1:]], np.diff(self.page_bounds))
@@ -102,48 +103,63 @@ def _landmarks(page: list[Block], body: int | None) -> list[int]:
     return blocks and [blocks[0], blocks[len(blocks) // 2], max(blocks, key=lambda number: len(page[number].text))]
 
 
-def _stakes(stream: _Stream, spreads: np.ndarray, depth: int) -> np.ndarray:
-    """For each position, how much depends on the repeats of the `depth` tokens that start there."""
-    by_block, landmarks = [], []
-    for page, spread, openings in zip(stream.pages, stream.by_page(spreads), stream.by_page(stream.openings(depth))):
-        body = _layout(page, spread)[1]
-        by_block += [
-            _SETTLED if own.zone == FURNITURE else _IN_BODY if own.slot == body else _BESIDE_BODY for own in page
-        ]
-        landmarks += [openings[number] for number in _landmarks(page, body)]
-    stakes = np.repeat(np.array(by_block, np.int8), stream.words.counts())
-    for _ in range(depth - 1):
-        stakes[:-1] = np.maximum(stakes[:-1], stakes[1:])
-    stakes[landmarks] = _BESIDE_BODY
-    return stakes
-
-
-def _intervals(depth: int, part: pa.Table) -> pa.Table:
-    """The intervals of a part's suffix array that can bear on a result, with their places in the stream by page."""
-    stream = _stream(part)
+def _intervals(stream: _Stream, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each interval of a part's suffix array, the hash of its `depth` tokens and the number of its pages."""
     words, page_edges = stream.words, stream.words.bounds[stream.page_bounds]
     starts, differs = suffix_array(words.codes, depth)
     pages = np.repeat(np.arange(len(stream.pages)), np.diff(page_edges))[starts]
     inside = starts + depth <= page_edges[pages + 1]
     starts, pages, interval = starts[inside], pages[inside], np.cumsum(differs)[inside]
-    is_new_page = (np.diff(interval, prepend=0) != 0) | (np.diff(pages, prepend=-1) != 0)
-    n_pages = np.bincount(interval[is_new_page])[interval]
-
-    stake = _stakes(stream, _block_spread(words, starts[n_pages > 1], n_pages[n_pages > 1], depth), depth)[starts]
-    may_repeat_elsewhere = (part["n_parts"][0].as_py() > 1) & ((stake == _BESIDE_BODY) | (len(part) < _AMPLE_PAGES))
-    wanted = np.bincount(interval, (stake != _SETTLED) & ((n_pages > 1) | may_repeat_elsewhere))[interval] > 0
-    starts, new_pages = starts[wanted], np.flatnonzero(is_new_page[wanted])
-    firsts = np.flatnonzero(np.diff(interval[wanted][new_pages], prepend=0))
-    by_page = pa.ListArray.from_arrays(np.append(new_pages, len(starts)), starts.astype(np.int32))
+    is_first = np.diff(interval, prepend=0) != 0
+    n_pages = np.bincount(interval[is_first | (np.diff(pages, prepend=-1) != 0)])[interval[is_first]]
+    return sequence_hashes(words.hashes(), starts[is_first], depth).view(np.int64), n_pages
+
+
+def _packed(key: str, keys: np.ndarray, heads: np.ndarray, n_pages: np.ndarray, **shared: pa.Scalar) -> pa.Table:
+    """A row for each distinct value of `keys`, with its `heads` and `n_pages` as lists, which are cheap to shuffle."""
+    order = np.argsort(keys, stable=True)
+    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    offsets = np.append(firsts, len(order))
     return pa.table(
         {
-            **{name: pa.repeat(part[name][0], len(firsts)) for name in ("host", "part")},
-            "head": sequence_hashes(words.hashes(), starts[new_pages[firsts]], depth).view(np.int64),
-            "pages": pa.ListArray.from_arrays(np.append(firsts, len(by_page)), by_page),
+            **{name: pa.repeat(value, len(firsts)) for name, value in shared.items()},
+            key: keys[order[firsts]],
+            "heads": pa.ListArray.from_arrays(offsets, heads[order]),
+            "n_pages": pa.ListArray.from_arrays(offsets, n_pages[order]),
         }
     )
 
 
+def _unpacked(counts: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    heads, n_pages = (counts[name].combine_chunks().flatten() for name in ("heads", "n_pages"))
+    return heads, n_pages.to_numpy()
+
+
+def _part_counts(depth: int, part: pa.Table) -> pa.Table:
+    """The page counts of one part, by bucket. A host has as many buckets as parts, so both are of a size."""
+    heads, n_pages = _intervals(_stream(part), depth)
+    n_parts = part["n_parts"][0].as_py()
+    if n_parts == 1:
+        heads, n_pages = heads[n_pages > 1], n_pages[n_pages > 1]
+    return _packed("bucket", heads % n_parts, heads, n_pages, host=part["host"][0], part=part["part"][0])
+
+
+def _host_repeats(bucket: pa.Table) -> pa.Table:
+    """For each part, those of its heads in this bucket that are on several pages of the host, and on how many."""
+    heads, n_pages = _unpacked(bucket)
+    codes = heads.dictionary_encode().indices.to_numpy()
+    totals = np.bincount(codes, n_pages).astype(np.int64)[codes]
+    parts = np.repeat(bucket["part"].to_numpy(), pc.list_value_length(bucket["heads"]).to_numpy())
+    repeated = totals > 1
+    return _packed("part", parts[repeated], heads.to_numpy()[repeated], totals[repeated], host=bucket["host"][0])
+
+
+def _pages_with(wanted: np.ndarray, repeats: pa.Table) -> np.ndarray:
+    """On how many pages of the host each of the `wanted` heads is."""
+    heads, n_pages = _unpacked(repeats)
+    return np.append(n_pages, 1)[pc.index_in(wanted, heads).fill_null(-1).to_numpy()]
+
+
 def _main_blocks(page: list[Block], spread: list[int], at_opening: list[int], host_pages: int) -> tuple[list[str], int]:
     """The texts to keep, and how many blocks were removed as repeats."""
     zone, body = _layout(page, spread)
@@ -164,9 +180,9 @@ def _main_blocks(page: list[Block], spread: list[int], at_opening: list[int], ho
 
 
 def _main_texts(depth: int, part: pa.Table, repeats: pa.Table) -> pa.Table:
-    stream, places = _stream(part), repeats["starts"].combine_chunks()
-    n_pages = np.repeat(repeats["n_pages"].to_numpy(), places.value_lengths().to_numpy())
-    starts, at_start = places.flatten().to_numpy(), np.ones(len(stream.words.codes), np.int64)
+    stream = _stream(part)
+    starts, at_start = stream.windows(depth), np.ones(len(stream.words.codes), np.int64)
+    n_pages = _pages_with(sequence_hashes(stream.words.hashes(), starts, depth).view(np.int64), repeats)
     at_start[starts] = n_pages
     counts = map(
         stream.by_page, (_block_spread(stream.words, starts, n_pages, depth), at_start[stream.openings(depth)])
@@ -195,8 +211,8 @@ def extract_main_text(pages: DataFrame, min_tokens: int = 6, part_bytes: int = 1
         listed = (json.dumps(read_blocks(html.as_py()), ensure_ascii=False) for html in htmls)
         return pa.array([zlib.compress(blocks.encode(), 1) for blocks in listed], pa.binary())
 
-    def intervals_of(part: pa.Table) -> pa.Table:
-        return _intervals(min_tokens, part)
+    def counts_of(part: pa.Table) -> pa.Table:
+        return _part_counts(min_tokens, part)
 
     def texts_of(part: pa.Table, repeats: pa.Table) -> pa.Table:
         return _main_texts(min_tokens, part, repeats)
@@ -210,13 +226,10 @@ def extract_main_text(pages: DataFrame, min_tokens: int = 6, part_bytes: int = 1
     )
     by_part = parts.drop("html", "repeat").repartition("host", "part").groupBy("host", "part")
 
-    # The parts and the intervals are each used twice. Both uses read the same shuffle, so neither is computed again.
-    intervals = by_part.applyInArrow(intervals_of, "host string, part long, head long, pages array<array<int>>")
-    intervals = intervals.repartition("host", "part")
-    totals = intervals.groupBy("host", "head").agg(F.sum(F.size("pages")).alias("n_pages")).where("n_pages > 1")
-    repeats = intervals.join(totals, ["host", "head"]).select(
-        "host", "part", "n_pages", F.flatten("pages").alias("starts")
-    )
+    # The parts are used twice. Both uses read the same shuffle, so no page is parsed again.
+    lists = "heads array<long>, n_pages array<long>"
+    counts = by_part.applyInArrow(counts_of, f"host string, part long, bucket long, {lists}")
+    repeats = counts.groupBy("host", "bucket").applyInArrow(_host_repeats, f"host string, part long, {lists}")
     identity = pages.select("page_id", "url").schema.toDDL()
     texts = by_part.cogroup(repeats.groupBy("host", "part")).applyInArrow(
         texts_of, f"{identity}, text string, n_repeated_blocks long"

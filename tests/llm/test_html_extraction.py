@@ -78,6 +78,25 @@ def test_repeats_alone_find_boilerplate_however_the_host_is_split(spark, part_by
     assert _texts(spark, [*pages, elsewhere], part_bytes=part_bytes) == expected
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 22, 40_000], ids=["one part", "parts of dozens of pages"])
+def test_a_rare_long_notice_is_not_taken_for_the_body(spark, part_bytes):
+    articles, notice = [prose(number, 100) for number in range(600)], f"<div class=x2>{prose('notice', 200)}</div>"
+    pages = [
+        (f"http://a.example/{number}", f"<div class=x1>{article}</div>{notice * (number % 100 == 0)}")
+        for number, article in enumerate(articles)
+    ]
+    assert _texts(spark, pages, part_bytes=part_bytes) == articles
+
+
+@pytest.mark.parametrize("part_bytes", [1 << 20, 10])
+def test_a_repeat_counts_where_another_page_declares_it_as_furniture(spark, part_bytes):
+    pages = [
+        (f"http://a.example/{tag}", f"<p>{prose(tag, 60)}</p><{tag}>{prose('legal', 20)}</{tag}>")
+        for tag in ("div", "footer")
+    ]
+    assert _texts(spark, pages, part_bytes=part_bytes) == [prose("div", 60), prose("footer", 60)]
+
+
 def test_copies_in_different_parts_keep_their_captions(spark):
     texts = [(prose(number % 200, 20), prose(f"caption {number % 200}", 8)) for number in range(400)]
     pages = [
