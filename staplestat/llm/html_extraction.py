@@ -11,16 +11,18 @@ twice, and the result does not depend on how a host is split.
 
 import json
 import zlib
+from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staplestat.llm.expressions import url_host
-from staplestat.llm.html_blocks import UNMARKED, Block, read_blocks
+from staplestat.llm.html_blocks import FURNITURE, UNMARKED, Block, read_blocks
 from staplestat.llm.repeats import with_repeat_numbers
 from staplestat.llm.words import Words, running_total, sequence_hashes, split_words
 from staplestat.operators.joins import lookup
@@ -46,11 +48,6 @@ class _Stream(NamedTuple):
         page_edges = self.words.bounds[self.page_bounds]
         return np.flatnonzero(np.arange(page_edges[-1]) + depth <= np.repeat(page_edges[1:], np.diff(page_edges)))
 
-    def openings(self, depth: int) -> np.ndarray:
-        """For each block, where the first `depth` tokens start; earlier if the page would end before they do."""
-        page_ends = np.repeat(self.words.bounds[self.page_bounds[1:]], np.diff(self.page_bounds))
-        return np.minimum(self.words.bounds[:-1], page_ends - depth).clip(0)
-
 
 def _stream(part: pa.Table) -> _Stream:
     rows = part.sort_by("blocks")
@@ -97,10 +94,17 @@ def _layout(page: list[Block], spread: list[int]) -> tuple[int, int | None]:
     return zone, max(own_text, key=own_text.get, default=None)
 
 
-def _landmarks(page: list[Block], body: int | None) -> list[int]:
-    """The first, the middle and the longest block of the body. Pages that share all their openings are copies."""
-    blocks = [number for number, block in enumerate(page) if block.slot == body]
-    return blocks and [blocks[0], blocks[len(blocks) // 2], max(blocks, key=lambda number: len(page[number].text))]
+def _slot_hashes(page: list[Block]) -> dict[tuple[int, int], int]:
+    """A hash of the whole text of each zone and slot that could be the body. Copies of a page share the body's."""
+    texts = defaultdict(list)
+    for block in page:
+        if block.zone != FURNITURE:
+            texts[block.zone, block.slot].append(block.text)
+    return {place: xxhash.xxh3_64_intdigest("\n".join([str(place), *own]).encode()) for place, own in texts.items()}
+
+
+def _slot_heads(slots: list[dict[tuple[int, int], int]]) -> np.ndarray:
+    return np.array([head for page in slots for head in page.values()], np.uint64).view(np.int64)
 
 
 def _intervals(stream: _Stream, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,8 +140,10 @@ def _unpacked(counts: pa.Table) -> tuple[pa.Array, np.ndarray]:
 
 
 def _part_counts(depth: int, part: pa.Table) -> pa.Table:
-    """The page counts of one part, by bucket. A host has as many buckets as parts, so both are of a size."""
-    heads, n_pages = _intervals(_stream(part), depth)
+    """The page counts of a part's intervals and whole slots, by bucket. A host has as many buckets as parts."""
+    stream = _stream(part)
+    slots = np.unique(_slot_heads([*map(_slot_hashes, stream.pages)]), return_counts=True)
+    heads, n_pages = map(np.concatenate, zip(_intervals(stream, depth), slots))
     n_parts = part["n_parts"][0].as_py()
     if n_parts == 1:
         heads, n_pages = heads[n_pages > 1], n_pages[n_pages > 1]
@@ -160,20 +166,25 @@ def _pages_with(wanted: np.ndarray, repeats: pa.Table) -> np.ndarray:
     return np.append(n_pages, 1)[pc.index_in(wanted, heads).fill_null(-1).to_numpy()]
 
 
-def _main_blocks(page: list[Block], spread: list[int], at_opening: list[int], host_pages: int) -> tuple[list[str], int]:
+def _main_blocks(
+    page: list[Block], spread: list[int], slot_pages: dict[tuple[int, int], int], host_pages: int
+) -> tuple[list[str], int]:
     """The texts to keep, and how many blocks were removed as repeats."""
     zone, body = _layout(page, spread)
-    # What a page shares only with its copies is still its own.
-    copies = min((at_opening[number] for number in _landmarks(page, body)), default=1)
-    template = max(TEMPLATE_MIN_PAGES, TEMPLATE_SHARE * host_pages, copies + 1)
+    in_zone = [pair for pair in zip(page, spread) if pair[0].zone == zone]
+    template = max(TEMPLATE_MIN_PAGES, TEMPLATE_SHARE * host_pages)
+    # What a page shares only with its copies, which have the same whole body, is still its own. Near copies share
+    # most of every block of the body. They keep the body too, and beside it what is not on most pages of the host.
+    copies = slot_pages.get((zone, body), 1)
+    near_copies = min((n_pages for block, n_pages in in_zone if block.slot == body), default=1)
 
     def is_own(block: Block, n_pages: int) -> bool:
         if block.slot == body:
-            return n_pages < template
-        is_part_of_article = zone > UNMARKED or block.outer_slot == body
-        return n_pages <= (copies if is_part_of_article else 1)
+            return n_pages < template or n_pages <= max(copies, near_copies)
+        if zone > UNMARKED or block.outer_slot == body:
+            return n_pages <= copies or (n_pages < template and n_pages <= near_copies)
+        return n_pages <= 1
 
-    in_zone = (pair for pair in zip(page, spread) if pair[0].zone == zone)
     candidates = [(block, n_pages) for block, n_pages in in_zone if block.slot == body or not block.is_links]
     kept = [block.text for block, n_pages in candidates if is_own(block, n_pages)]
     return kept, len(candidates) - len(kept)
@@ -181,13 +192,13 @@ def _main_blocks(page: list[Block], spread: list[int], at_opening: list[int], ho
 
 def _main_texts(depth: int, part: pa.Table, repeats: pa.Table) -> pa.Table:
     stream = _stream(part)
-    starts, at_start = stream.windows(depth), np.ones(len(stream.words.codes), np.int64)
-    n_pages = _pages_with(sequence_hashes(stream.words.hashes(), starts, depth).view(np.int64), repeats)
-    at_start[starts] = n_pages
-    counts = map(
-        stream.by_page, (_block_spread(stream.words, starts, n_pages, depth), at_start[stream.openings(depth)])
-    )
-    kept, n_repeated = zip(*map(_main_blocks, stream.pages, *counts, part["host_pages"].to_pylist()))
+    starts, slots = stream.windows(depth), [*map(_slot_hashes, stream.pages)]
+    heads = sequence_hashes(stream.words.hashes(), starts, depth).view(np.int64)
+    n_pages, by_slot = np.split(_pages_with(np.append(heads, _slot_heads(slots)), repeats), [len(heads)])
+    spreads = stream.by_page(_block_spread(stream.words, starts[n_pages > 1], n_pages[n_pages > 1], depth))
+    by_page = np.split(by_slot, running_total([*map(len, slots)])[1:-1])
+    slot_pages = (dict(zip(places, counts.tolist())) for places, counts in zip(slots, by_page))
+    kept, n_repeated = zip(*map(_main_blocks, stream.pages, spreads, slot_pages, part["host_pages"].to_pylist()))
     texts = stream.rows.select(["page_id", "url"]).append_column("text", pa.array(map("\n".join, kept), pa.string()))
     return texts.append_column("n_repeated_blocks", pa.array(n_repeated, pa.int64()))
 

@@ -106,6 +106,22 @@ def test_copies_in_different_parts_keep_their_captions(spark):
     assert _texts(spark, pages, part_bytes=30_000) == list(map("\n".join, texts))
 
 
+@pytest.mark.parametrize(("shared_words", "own_words", "part_bytes"), [(5, 20, 1 << 20), (5, 20, 3000), (20, 4, 3000)])
+def test_pages_that_only_open_alike_are_not_copies(spark, shared_words, own_words, part_bytes):
+    reports = [f"{prose('opening', shared_words)} {prose(number, own_words)}" for number in range(40)]
+    pages = [
+        (f"http://a.example/{number}", f"<article><p>{report}</p><div>{prose('appeal', 9)}</div></article>")
+        for number, report in enumerate(reports)
+    ]
+    assert _texts(spark, pages, part_bytes=part_bytes) == reports
+
+
+def test_near_copies_keep_their_captions(spark):
+    texts = [(f"{number} {prose(number // 2, 30)}", prose(f"caption {number // 2}", 8)) for number in range(10)]
+    pages = [("http://a.example/", f"<article><p>{body}<p class=caption>{caption}") for body, caption in texts]
+    assert _texts(spark, pages) == list(map("\n".join, texts))
+
+
 def test_a_declared_article_is_taken_from_a_single_page(spark):
     page = """<header>Site</header><div>stray</div><main><article><h1>Title</h1><p>Read <a href=/>this link here</a>.
         <aside>aside</aside><figure class=wide><figcaption>Caption</figcaption></figure><blockquote>Quote</blockquote>
