@@ -5,6 +5,7 @@ lean strongly towards toxic documents, by more than chance would allow among so
 stems below them explain. So one entry covers all inflections of an insult, in any language, without a stemmer.
 """
 
+import warnings
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -123,8 +124,26 @@ def _log_odds(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return np.where(np.append(holds, False), log_odds, min(log_odds[-1], 0))
 
 
-def learn_lexicon(examples: DataFrame, max_stems: int) -> Lexicon:
-    """Count all `examples` (`text`, `label`, `fold`, `weight`) and keep at most the `max_stems` most telling stems."""
+def _chosen_stems(candidates: DataFrame, shares: np.ndarray) -> DataFrame:
+    """`_choose_stems` on Spark. Only stems with the same shortest beginning can replace each other."""
+    names = np.ravel(_COUNTS).tolist()
+
+    def choose(group: pa.Table) -> pa.Table:
+        group = group.sort_by("stem")
+        counts = np.column_stack([group[name].to_numpy() for name in names]).reshape(-1, N_FOLDS, 2)
+        chosen = _choose_stems(group["stem"].to_pylist(), counts, shares)
+        columns = np.array(list(chosen.values())).reshape(-1, len(names)).T
+        return pa.table({"stem": pa.array(list(chosen), pa.string()), **dict(zip(names, columns))})
+
+    groups = candidates.withColumn("root", F.left("stem", F.lit(STEM_LENGTHS[0]))).groupBy("root")
+    return groups.applyInArrow(choose, "stem string, " + ", ".join(f"{name} double" for name in names))
+
+
+def learn_lexicon(examples: DataFrame, max_stems: int | None = None) -> Lexicon:
+    """Count all `examples` (`text`, `label`, `fold`, `weight`) and choose among all their telling stems.
+
+    If `max_stems` is given and more are chosen, the most telling of them are kept, with a warning.
+    """
     names = np.ravel(_COUNTS).tolist()
     sums = {name: F.round(F.sum(name), 6) for name in names}
     summed = [value.alias(name) for name, value in sums.items()]
@@ -140,11 +159,16 @@ def learn_lexicon(examples: DataFrame, max_stems: int) -> Lexicon:
     stem = F.left(F.concat("word", F.lit(" ")), "length").alias("stem")
     stems = beginnings.where(F.col("length") != F.length("word")).groupBy(stem).agg(*summed)
     telling = stems.withColumn("evidence", _evidence_column(float(shares[1]))).where(F.col("evidence") >= MIN_EVIDENCE)
-    best = telling.orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem").limit(max_stems).toArrow()
-
-    candidates = np.column_stack([best[name].to_numpy() for name in names]).reshape(-1, N_FOLDS, 2)
-    chosen = _choose_stems(best["stem"].to_pylist(), candidates, shares)
-    counts = np.array(list(chosen.values())).reshape(-1, N_FOLDS, 2)
+    chosen = _chosen_stems(telling, shares)
+    if max_stems is None:
+        best = chosen.toArrow().sort_by("stem")
+    else:
+        best = chosen.orderBy(_evidence_column(float(shares[1])).desc(), "stem").limit(max_stems + 1).toArrow()
+        if len(best) > max_stems:
+            warnings.warn(f"More than max_stems={max_stems} stems were chosen; the rest are left out.", stacklevel=2)
+            best = best.slice(0, max_stems)
+
+    counts = np.column_stack([best[name].to_numpy() for name in names]).reshape(-1, N_FOLDS, 2)
     used = [np.arange(N_FOLDS) != left_out for left_out in range(N_FOLDS + 1)]
     log_odds = [_log_odds(counts[:, folds].sum(axis=1), totals[folds].sum(axis=0)) for folds in used]
-    return Lexicon(pa.array(list(chosen), pa.string()), np.array(log_odds))
+    return Lexicon(best["stem"].combine_chunks().cast(pa.string()), np.array(log_odds))

@@ -123,11 +123,13 @@ def _fit_logistic(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -
     return round(float(fitted[0]), 6), round(max(0.0, float(fitted[1])), 6)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_stems: int = 50_000) -> ToxicityModel:
-    """Learn from every document that has a row in `labels` (`doc_id`, `toxic`). `max_stems` bounds the model.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_stems: int | None = None) -> ToxicityModel:
+    """Learn from every document that has a row in `labels` (`doc_id`, `toxic`).
 
     Both calibrations use scans by a lexicon that has not seen the document. Null ids and labels are ignored, and of
     two labels for one id the toxic one counts. Without labels of both kinds the model finds no passages.
+
+    The model keeps every chosen stem, unless `max_stems` bounds it. A warning says when that leaves any out.
     """
     examples = _examples(docs, labels)
     lexicon = learn_lexicon(examples, max_stems)

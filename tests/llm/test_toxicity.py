@@ -1,13 +1,18 @@
 """Segment search against brute force, and toxicity on held-out documents. The insults are made up for the tests."""
 
+import itertools
 import random
+import string
+import warnings
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from staplestat.llm import queries
+from staplestat.llm.lexicon import N_FOLDS, learn_lexicon
 from staplestat.llm.segments import GumbelLaw, maximal_segments
 from staplestat.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from staplestat.sources.tables import from_rows
@@ -52,6 +57,26 @@ def test_stems_are_learnt_and_copies_do_not_sway_them(model):
     assert sorted(model.lexicon.stems.to_pylist()) == ["grumpf", "snarx"]
 
 
+def test_every_one_of_thousands_of_insults_is_learnt(spark):
+    """Each has ten telling beginnings, which makes 58,320 candidates. The last 532 insults are rarer."""
+    insults = ["".join(root) + "grumpfsnarx" for root in itertools.product(string.ascii_lowercase[:18], repeat=3)]
+    texts = [" ".join(random.Random(seed).sample(insults[:n], n)) for seed, n in enumerate([5832] * 16 + [5300] * 4)]
+    texts += [" ".join(map(str, random.Random(seed).sample(range(8000), 8000))) for seed in range(20)]
+    labels = from_rows(spark, [(number, int(number < 20)) for number in range(40)], LABELS)
+    lexicon = fit_toxicity(documents(spark, texts), labels).lexicon
+    assert (lexicon.log_odds[N_FOLDS, lexicon.columns(pa.array(insults))] > 0).sum() == len(insults)
+
+
+def test_only_chosen_stems_count_against_a_bound_and_exceeding_it_warns(spark):
+    rows = [("grumpfish", 1, 0, 90.0), ("snarxing", 1, 1, 40.0), ("zx", 1, 2, 20.0), ("plain", 0, 0, 900.0)]
+    examples = from_rows(spark, rows, "text string, label int, fold int, weight double")
+    with warnings.catch_warnings():
+        warnings.filterwarnings("error", ".*max_stems")
+        assert learn_lexicon(examples, 3).stems.to_pylist() == ["grumpfish ", "snarxing ", "zx "]
+    with pytest.warns(UserWarning, match="max_stems=2"):
+        assert learn_lexicon(examples, 2).stems.to_pylist() == ["grumpfish ", "snarxing "]
+
+
 def test_each_passage_of_a_long_document_is_found(spark, model):
     insult = "Grumpfish, SNARXING grumpfs!"
     texts = [f"{prose(1, 9000)} {insult} {prose(2, 9000)} {insult}", prose(3, 18_000), prose(999, 80), _abusive(7, 30)]
