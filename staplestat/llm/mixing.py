@@ -20,7 +20,7 @@ from staplestat.operators.ranking import with_row_number
 from staplestat.session import MAX_GROUP_ROWS, size_limit, task_budget
 from staplestat.sources.scratch import materialize_compact, materialize_observing
 
-# So many words of a budget are left to the knapsack. The rest is spread evenly over the lengths.
+# So many words of a budget are left to the knapsack at first. The rest is spread evenly over the lengths.
 KNAPSACK_WORDS = 20_000
 
 
@@ -48,15 +48,15 @@ def _bounded_knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int, orde
     return chosen
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
-    """How many documents of each of the distinct positive `lengths` to take for a total near `budget`.
+def _spread_then_fit(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int, reserve: int) -> np.ndarray:
+    """A proportional pass, and then the knapsack for what it leaves of `budget`.
 
-    All but `KNAPSACK_WORDS` of the budget takes the same share of every length, so the sample keeps the
+    All but `reserve` words of the budget takes the same share of every length, so the sample keeps the
     distribution of lengths. Its rounding errors are carried from the longest to the shortest.
     """
     random = np.random.default_rng([seed, budget])
     longest_first = np.argsort(-lengths)
-    room = max(0, budget - KNAPSACK_WORDS)
+    room = max(0, budget - reserve)
     share, owed = room / max(1, int(lengths @ counts)), 0.0
     bulk = np.zeros(len(lengths), np.int64)
     for index, dither in zip(longest_first, random.random(len(lengths))):
@@ -68,6 +68,57 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int)
     return bulk + _bounded_knapsack(lengths, counts - bulk, rest, random.permutation(longest_first))
 
 
+def _best_exchange(lengths: np.ndarray, counts: np.ndarray, budget: int, chosen: np.ndarray) -> np.ndarray:
+    """Exchange documents of `chosen` for the nearest of all sums, in memory that follows the sum of `lengths`."""
+    miss = abs(int(lengths @ chosen) - budget)
+    # An exchange of more documents than this contains one that leaves the sum as it is.
+    most = 2 * (int(lengths.max()) + miss)
+    taken, order = np.maximum(chosen - most, 0), np.argsort(lengths)
+    left, bundle, bundles = np.minimum(counts, chosen + most) - taken, 1, []
+    supply = int(lengths @ left)
+    while left.any():
+        times = np.minimum(left, 2 - left % 2)
+        bundles += [(index, bundle) for index in np.repeat(order, times[order])]
+        left, bundle = (left - times) // 2, 2 * bundle
+
+    # With large bundles first, the gaps to the budget lie a bundle apart, so the remaining supply can close few.
+    gaps, opened = np.array([budget - int(lengths @ taken)]), []
+    for index, bundle in reversed(bundles):
+        words = bundle * int(lengths[index])
+        supply -= words
+        new = np.setdiff1d(gaps[gaps >= words - miss] - words, gaps, assume_unique=True)
+        gaps = np.append(gaps[gaps <= supply + miss], new)
+        opened.append((index, bundle, new))
+        if 0 in new:
+            break
+    gap = gaps[np.argmin(np.abs(gaps))]
+    if abs(gap) == miss:
+        return chosen
+    for index, bundle, new in reversed(opened):
+        if gap in new:
+            taken[index] += bundle
+            gap += bundle * lengths[index]
+    return taken
+
+
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
+    """How many documents of each of the distinct positive `lengths` to take for the total nearest to `budget`.
+
+    While a nearer total may exist, the picks are released and more of the budget is left to the knapsack. Once that
+    is as much as one document of every length, a search of all exchanges is cheaper, and settles it.
+    """
+    divisor = max(1, int(np.gcd.reduce(lengths)))
+    unavoidable = max(min(budget % divisor, -budget % divisor), budget - int(lengths @ counts))
+    reserve = KNAPSACK_WORDS
+    while True:
+        chosen = _spread_then_fit(lengths, counts, budget, seed, reserve)
+        if reserve >= budget or abs(int(lengths @ chosen) - budget) == unavoidable:
+            return chosen
+        if reserve >= lengths.sum():
+            return _best_exchange(lengths, counts, budget, chosen)
+        reserve *= 2
+
+
 def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """`source` and `weight`, where the sources by code point, null last, take the weights of `cycle` in turn."""
     sources = with_row_number(docs.select("source").distinct(), [F.asc_nulls_last("source")], "number")

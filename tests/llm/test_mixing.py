@@ -27,6 +27,29 @@ def test_the_knapsack_finds_the_nearest_sum(histogram, budget):
     assert abs(lengths @ chosen - budget) == min(abs(total - budget) for total in sums)
 
 
+def test_a_few_long_documents_meet_the_budget_with_every_seed():
+    lengths, counts = np.array([30_000, 25_000]), np.array([1, 2])
+    assert {tuple(fit_budget(lengths, counts, 50_000, seed)) for seed in range(20)} == {(0, 2)}
+
+
+@pytest.mark.parametrize(("n_lengths", "longest", "most"), [(5, 60_000, 3), (3, 9000, 40), (2, 200, 1500)])
+def test_the_nearest_sum_is_found_for_large_budgets(n_lengths, longest, most):
+    chance = np.random.default_rng(1)
+    for seed in range(50):
+        lengths, counts = 1 + chance.choice(longest, n_lengths, replace=False), chance.integers(1, most + 1, n_lengths)
+        budget = int(chance.integers(lengths @ counts))
+        chosen = fit_budget(lengths, counts, budget, seed)
+        sums = sum(np.ix_(*[length * np.arange(count + 1) for length, count in zip(lengths, counts)]))
+        assert ((0 <= chosen) & (chosen <= counts)).all()
+        assert abs(lengths @ chosen - budget) == np.abs(sums - budget).min()
+        assert fit_budget(lengths[::-1], counts[::-1], budget, seed)[::-1].tolist() == chosen.tolist()
+
+
+def test_a_huge_budget_that_no_subset_meets_gets_the_nearest_sum():
+    lengths, counts = np.array([1, 1000, 3000]), np.array([1, 10**9, 10**9])
+    assert lengths @ fit_budget(lengths, counts, 10**12 + 400, seed=1) == 10**12 + 1
+
+
 def test_a_large_budget_is_met_exactly_and_keeps_the_distribution_of_lengths():
     lengths = np.arange(1, 20_001)
     counts = 1 + 10**12 // lengths**2
