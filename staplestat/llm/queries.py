@@ -3,8 +3,15 @@
 Each applies one operator, with its production settings, to a whole table and reports counts and digests.
 """
 
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from staplestat.llm import (
     chat,
@@ -18,8 +25,12 @@ from staplestat.llm import (
     toxicity,
 )
 from staplestat.llm.url_filter import ALLOW, BLOCK, judge_urls
+from staplestat.llm.words import pieces
+from staplestat.operators.joins import join_on, lookup_observing
 from staplestat.sources import tables
 
+# Digesting a conversation in one row takes several copies of its text.
+MAX_CONVERSATION_BYTES = 16 << 20
 N_SHARDS = 24
 SOURCE_WEIGHTS = (1, 2, 3)
 URL_RULES = (
@@ -74,19 +85,24 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_extraction.extract_main_text(load(spark, data_dir, "pages"))
 
 
-def chat_read_back(turns: DataFrame) -> DataFrame:
-    """Format conversations, then digest the turns and the loss mask that the formatted text alone gives back."""
+def _parts_read_back(turns: DataFrame) -> DataFrame:
+    """Each formatted part's figures, with the `listing` of its turns and the text under its `loss` mask."""
     formatted = F.col("formatted")
     parts = chat.format_conversations(turns).withColumn("turns", chat.parse(formatted))
     listing = F.array_join(
         F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))), ""
     )
     loss = F.array_join(chat.masked_texts(formatted, F.col("loss_spans")), "")
+    figures = F.size("turns").alias("n_turns"), F.length(formatted).alias("formatted_chars"), "round_trip"
+    return parts.select("conv_id", "part", *figures, listing.alias("listing"), loss.alias("loss"))
+
+
+def _digest_whole(parts: DataFrame) -> DataFrame:
     whole = parts.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
+        F.sum("n_turns").alias("n_turns"),
+        F.sum("formatted_chars").alias("formatted_chars"),
         F.bool_and("round_trip").alias("round_trip"),
-        F.sort_array(F.collect_list(F.struct("part", listing.alias("listing"), loss.alias("loss")))).alias("parts"),
+        F.sort_array(F.collect_list(F.struct("part", "listing", "loss"))).alias("parts"),
     )
     return whole.select(
         "conv_id",
@@ -99,6 +115,43 @@ def chat_read_back(turns: DataFrame) -> DataFrame:
     )
 
 
+def _digest_streamed(parts: DataFrame) -> DataFrame:
+    """`_digest_whole` from one part after the other. Spark has no incremental SHA-256, so this needs Python."""
+    schema = _digest_whole(parts).schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for piece in pieces(batch["listing"]) for row in batch[piece].to_pylist())
+        for conv_id, own in groupby(rows, itemgetter("conv_id")):
+            listing, loss = hashlib.sha256(), hashlib.sha256()
+            whole = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "round_trip": True}
+            for part in own:
+                listing.update(part["listing"].encode())
+                loss.update(part["loss"].encode())
+                whole["n_turns"] += part["n_turns"]
+                whole["loss_chars"] += len(part["loss"])
+                whole["formatted_chars"] += part["formatted_chars"]
+                whole["round_trip"] &= part["round_trip"]
+            whole |= {"turns_sha256": listing.hexdigest(), "loss_sha256": loss.hexdigest()}
+            yield pa.RecordBatch.from_pylist([whole], arrow_schema)
+
+    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest, schema)
+
+
+def chat_read_back(turns: DataFrame, max_bytes: int = MAX_CONVERSATION_BYTES) -> DataFrame:
+    """Format conversations, then digest the turns and the loss mask that the formatted text alone gives back.
+
+    A conversation of more than `max_bytes` is never held in one row: its parts are streamed into the same digests.
+    """
+    n_bytes = F.sum(F.octet_length(F.concat_ws("", "role", F.lit("\n"), "text", F.lit("\n"))))
+    large = turns.groupBy("conv_id").agg(n_bytes.alias("n_bytes")).where(F.col("n_bytes") > max_bytes)
+    oversized, figures = lookup_observing(large.select("conv_id"), n_oversized=F.count("*"))
+    if not figures["n_oversized"]:
+        return _digest_whole(_parts_read_back(turns))
+    ordinary, long = (_parts_read_back(join_on(turns, oversized, ["conv_id"], how)) for how in ("anti", "semi"))
+    return _digest_whole(ordinary).unionByName(_digest_streamed(long))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, by a model that has not seen the held-out labels."""
     docs = load(spark, data_dir, "documents")

@@ -83,6 +83,25 @@ def test_repeated_and_missing_turn_numbers_do_not_overflow_a_part(spark):
     assert_same_rows(queries.chat_read_back(turns).drop("formatted_chars"), _read_back(rows))
 
 
+def test_an_oversized_conversation_is_streamed(spark, capsys):
+    rows = [(1, turn, ("user", "assistant")[turn % 2], f"{turn:4} " * 3500) for turn in range(1000)]
+    rows += [(2, 0, "assistant", "short")]
+    result = queries.chat_read_back(from_rows(spark, rows, TURNS))
+    result.explain()
+    assert "MapInArrow" in capsys.readouterr().out
+    assert_same_rows(result.drop("formatted_chars"), _read_back(rows))
+
+
+def test_streamed_digests_equal_those_of_whole_conversations(spark, low_limits):
+    rows = [
+        (conv_id, turn * 20, ("user", "assistant", None)[turn % 3], f"{conv_id} {turn} {_TRICKY[turn % 12]}")
+        for conv_id in (None, 1, 2)
+        for turn in range(500)
+    ]
+    turns = from_rows(spark, [*rows, (1, None, "user", None), (3, 0, "assistant", "short")], TURNS).repartition(3)
+    assert_same_rows(queries.chat_read_back(turns, max_bytes=100), records(queries.chat_read_back(turns).toArrow()))
+
+
 def test_sample_conversations_come_back_without_python(spark, sample_dir, capsys):
     result = queries.chat_read_back(queries.load(spark, sample_dir, "conversations"))
     rows = [tuple(row.values()) for row in records(read_table(sample_dir, "conversations"))]
