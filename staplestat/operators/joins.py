@@ -3,11 +3,11 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from staplestat.session import MAX_BROADCAST_BYTES, size_limit
+from staplestat.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, size_limit, task_budget
 from staplestat.sources.scratch import materialize_observing
 
 # What a broadcast hash table needs for each row, beside its values.
@@ -31,9 +31,14 @@ def _total_bytes(rows: DataFrame) -> Column:
     return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
+def fits_broadcast(spark: SparkSession, total_bytes: int) -> bool:
+    """Whether something of this size may be sent to every executor."""
+    return total_bytes <= size_limit(spark, MAX_BROADCAST_BYTES)
+
+
 def _hinted(stored: DataFrame, total_bytes: int) -> DataFrame:
     """A large join side is merge-joined, which lets adaptive execution split the partitions of hot keys."""
-    if total_bytes > size_limit(stored.sparkSession, MAX_BROADCAST_BYTES):
+    if not fits_broadcast(stored.sparkSession, total_bytes):
         return stored.hint("merge")
     # A small summary of a large table may lie in thousands of nearly empty partitions.
     return stored.coalesce(1 + total_bytes // _BYTES_PER_TASK).hint("broadcast")
@@ -74,6 +79,25 @@ def attach_lookup(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> Dat
     return rows.withColumn("_summary", summary.select(F.struct("*")).scalar()).select(*rows.columns, "_summary.*")
 
 
+def attach_salted(rows: DataFrame, summary: DataFrame, by: Sequence[str], size: str, *row_key: str) -> DataFrame:
+    """`attach` where one group may hold much of `rows`. The column `size` of `summary` counts each group's rows.
+
+    If the summary is too large to broadcast, a group with more than one task's share is spread by `row_key`.
+    """
+    spark = rows.sparkSession
+    stored, figures = materialize_observing(summary, total_bytes=_total_bytes(summary), n_rows=F.sum(size))
+    if fits_broadcast(spark, figures["total_bytes"]):
+        return join_on(rows, _hinted(stored, figures["total_bytes"]), by, "left")
+    share = max(size_limit(spark, MAX_GROUP_ROWS), (figures["n_rows"] or 0) // task_budget(spark))
+    n_salts = F.greatest(F.ceil(F.col(size) / share), F.lit(1))
+    # There cannot be more groups above a task's share than there are tasks.
+    hot = F.broadcast(stored.where(F.col(size) > share).select(*by, n_salts.alias("_salt")))
+    salt = F.coalesce(F.pmod(F.xxhash64(*row_key), "_salt"), F.lit(0))
+    salted = join_on(rows, hot, by, "left").withColumn("_salt", salt)
+    copies = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return join_on(salted, copies.hint("merge"), [*by, "_salt"], "left").drop("_salt")
+
+
 def side_by_side(single_rows: Sequence[DataFrame]) -> DataFrame:
     """One row with the columns of several one-row summaries."""
     stacked = union_all(single_rows)
