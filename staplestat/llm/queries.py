@@ -5,7 +5,7 @@ Each applies one operator, with its production settings, to a whole table and re
 
 import hashlib
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -16,22 +16,29 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from staplestat.llm import (
     chat,
     decontamination,
+    divergence,
     html_extraction,
     mixing,
+    packing,
+    prefix_trie,
     quality,
     sharding,
     simhash,
     substrings,
+    tokenization,
     toxicity,
 )
 from staplestat.llm.url_filter import ALLOW, BLOCK, judge_urls
 from staplestat.llm.words import pieces
-from staplestat.operators.joins import join_on, lookup_observing
+from staplestat.operators.joins import attach, join_on, lookup_observing
 from staplestat.sources import tables
 
 # Digesting a conversation in one row takes several copies of its text.
 MAX_CONVERSATION_BYTES = 16 << 20
 N_SHARDS = 24
+END_ID = 0
+SEQUENCE_LIMITS = packing.Limits(tokens=1024, segments=64, loss_tokens=1024)
+MAX_PADDING = 16
 SOURCE_WEIGHTS = (1, 2, 3)
 URL_RULES = (
     ("net", "/", BLOCK),
@@ -193,3 +200,57 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and the smallest id among its near duplicates."""
     groups = simhash.near_duplicate_groups(load(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's distance from the other sources of its language, and the 50 terms that most set it apart."""
+    audit = divergence.audit_sources(load(spark, data_dir, "documents"))
+    pairs = audit.distances.select("lang", "source", F.lit("pair"), "other", "distance", "rank")
+    terms = audit.marked_terms.select("lang", "source", F.lit("term"), "term", "excess", "rank")
+    return pairs.union(terms).toDF("lang", "source", "part", "item", "value", "rank")
+
+
+def _end_digests(ends: DataFrame) -> DataFrame:
+    """Per node, the SHA-256 of the ascending ids that end there. They are listed in ranges, and those streamed."""
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        rows = (row for batch in batches for piece in pieces(batch["ids"]) for row in batch[piece].to_pylist())
+        for node, own in groupby(rows, itemgetter("node")):
+            digest = hashlib.sha256()
+            for number, row in enumerate(own):
+                digest.update(f"{',' if number else ''}{row['ids']}".encode())
+            yield {"node": node, "ends_sha256": digest.hexdigest()}
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = digests(batches)
+        while rows := list(islice(found, 4096)):
+            yield pa.RecordBatch.from_pylist(rows)
+
+    ranges = ends.dropna(subset="conv_id").groupBy("node", F.shiftright("conv_id", 16).alias("range"))
+    listed = ranges.agg(F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids"))
+    ordered = listed.repartition("node").sortWithinPartitions("node", "range")
+    return ordered.mapInArrow(in_batches, f"{ends.select('node').schema.toDDL()}, ends_sha256 string")
+
+
+def trie_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' prefix trie, each with a digest of the conversations that end there."""
+    trie = prefix_trie.build_trie(turns, conv_ids)
+    own_id = F.when(F.col("n_ends") == 1, F.col("conv_id").cast("string"))
+    tails = trie.nodes.where("is_tail").withColumn("ends_sha256", F.sha2(own_id, 256))
+    others = attach(trie.nodes.where("not is_tail"), _end_digests(trie.ends.where("not is_tail")), ["node"])
+    return tails.unionByName(others).select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of the ids found there."""
+    examples = tokenization.tokenize(load(spark, data_dir, "documents"), END_ID)
+    powers_of_two = {1 << power for power in range(SEQUENCE_LIMITS.tokens.bit_length())}
+    sequences = packing.pack_examples(examples, SEQUENCE_LIMITS, MAX_PADDING, unpadded_lengths=powers_of_two)
+    offset, length = ((F.col(name) * tokenization.ID_TYPE.itemsize).cast("int") for name in ("offset", "length"))
+    checksum = F.crc32(F.col("input_ids").substr(offset + 1, length)).alias("ids_crc32")
+    placed = sequences.select("sequence_id", "input_ids", F.inline("segments"))
+    return placed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "loss_tokens")

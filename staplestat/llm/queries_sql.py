@@ -46,3 +46,31 @@ URL_VERDICTS = f"""
     FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
     QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
+
+SOURCE_DIVERGENCE = rf"""
+    WITH docs AS MATERIALIZED (
+        SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+               regexp_extract_all(translate(text, {_LOWER}), '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+        FROM documents),
+    uses AS (SELECT doc, lang, source, unnest(terms) AS term FROM docs),
+    kept AS (SELECT lang, term, count(*) AS total FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 30),
+    counts AS (SELECT lang, source, term, count(*) AS uses FROM uses GROUP BY ALL),
+    sources AS (SELECT DISTINCT lang, source FROM docs),
+    shares AS (
+        SELECT lang, source, term, coalesce(uses, 0) AS n,
+               1 + 1000000000 * (n + 5) // sum(n + 5) OVER own AS p,
+               1 + 1000000000 * (total + 5) // sum(total + 5) OVER own AS q
+        FROM sources JOIN kept USING (lang) LEFT JOIN counts USING (lang, source, term)
+        WINDOW own AS (PARTITION BY lang, source)),
+    gaps AS (
+        SELECT lang, a.source, b.source AS item, 0 AS gap FROM sources a JOIN sources b USING (lang)
+        UNION ALL
+        SELECT lang, a.source, b.source, abs(a.p - b.p) FROM shares a JOIN shares b USING (lang, term)),
+    parts AS (
+        SELECT lang, source, 'pair' AS part, item, sum(gap) AS value FROM gaps WHERE source != item GROUP BY ALL
+        UNION ALL
+        SELECT lang, source, 'term', term, p - q FROM shares WHERE n > 0 AND p > q)
+    SELECT lang, source, part, item, value::BIGINT AS value,
+           row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+    FROM parts QUALIFY part = 'pair' OR rank <= 50
+"""

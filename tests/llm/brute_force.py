@@ -1,5 +1,6 @@
 """What the text operators compute, written the slow and obvious way."""
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -109,3 +110,33 @@ def url_verdict(url, rules):
     ]
     _, verdict, rule = max(fitting, default=(0, "allow", None))
     return {"host": host, "path": path, "rule": rule, "verdict": verdict}
+
+
+def trie_nodes(conversations):
+    """The rows of the trie report for conversations that are given as lists of (role, text) by id."""
+    members, children = defaultdict(list), defaultdict(set)
+    for conv_id in sorted(conversations, key=lambda conv_id: (conv_id is None, conv_id)):
+        turns = tuple(conversations[conv_id])
+        for depth in range(len(turns) + 1):
+            members[turns[:depth]].append(conv_id)
+            if depth:
+                children[turns[: depth - 1]].add(turns[:depth])
+    leaves, saved, rows = {}, {}, []
+    for node in sorted(members, key=len, reverse=True):
+        leaves[node] = sum(leaves[child] for child in children[node]) or 1
+        own_saving = (len(members[node]) - 1) * len(node[-1][1]) if node else 0
+        saved[node] = own_saving + sum(saved[child] for child in children[node])
+        ends = [str(own) for own in members[node] if len(conversations[own]) == len(node) and own is not None]
+        rows.append(
+            {
+                "conv_id": members[node][0],
+                "depth": len(node),
+                "parent_conv_id": members[node[:-1]][0] if node else None,
+                "n_convs": len(members[node]),
+                "n_children": len(children[node]),
+                "n_leaves": leaves[node],
+                "saved_tokens": saved[node],
+                "ends_sha256": hashlib.sha256(",".join(ends).encode()).hexdigest(),
+            }
+        )
+    return rows

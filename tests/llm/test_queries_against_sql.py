@@ -6,7 +6,9 @@ from staplestat.llm import queries, queries_sql
 from tests.helpers import assert_same_rows, run_sql
 
 
-@pytest.mark.parametrize("query", [queries.substring_dedup, queries.benchmark_contamination, queries.url_verdicts])
+@pytest.mark.parametrize(
+    "query", [queries.substring_dedup, queries.benchmark_contamination, queries.url_verdicts, queries.source_divergence]
+)
 def test_query_matches_its_sql(spark, sample_dir, query):
     actual, expected = query(spark, sample_dir), run_sql(sample_dir, getattr(queries_sql, query.__name__.upper()))
     assert actual.columns == expected.column_names
