@@ -2,17 +2,22 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staplestat.functions.prices import nan_to_null, parse_day_first, per_unit_price
-from staplestat.operators.contracts import Contract, raw_contract, real_date
+from staplestat.operators import bloom
+from staplestat.operators.contracts import VERDICT, Contract, raw_contract, real_date
+from staplestat.operators.dictionary import Dictionary
 from staplestat.operators.joins import join_on, lookup
 from staplestat.operators.outliers import FENCE_FACTOR, flag_outliers
 from staplestat.sources import tables
-from staplestat.sources.scratch import materialize, stage
+from staplestat.sources.scratch import materialize, materialize_counting, stage
 
-_DETAILS = ("unit", "source_dataset_id", "source_file_sha256", "ingested_at")
+# Most of a row's bytes, and the same for thousands of rows.
+DETAILS = ("unit", "source_dataset_id", "source_file_sha256", "ingested_at")
+
+_KEY_HASH = "_key_hash"
 
 
 def load_order(raw: DataFrame) -> list[str]:
@@ -20,6 +25,11 @@ def load_order(raw: DataFrame) -> list[str]:
     return ["row_id"] if "row_id" in raw.columns else ["source_dataset_id", "source_row"]
 
 
+def load_position(order_by: Sequence[str]) -> Column:
+    """One value that sorts like the columns of `order_by`."""
+    return F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
+
+
 def cleaning_contract(raw: DataFrame, registry: DataFrame) -> Contract:
     """The raw contract, and that dates exist: what a row needs in order to be cleaned."""
     schema = tables.RAW_PRICES if "row_id" in raw.columns else tables.INGESTED_PRICES
@@ -28,31 +38,45 @@ def cleaning_contract(raw: DataFrame, registry: DataFrame) -> Contract:
 
 def _first_of_each_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """An aggregation and not a window, so repeats of a hot key collapse before the shuffle."""
-    position = F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
-    firsts = [F.min_by(name, position).alias(name) for name in rows.columns if name not in key]
+    firsts = [F.min_by(name, load_position(order_by)).alias(name) for name in rows.columns if name not in key]
     return rows.groupBy(*key).agg(*firsts, (F.count("*") - 1).alias("n_dropped"))
 
 
+def _repeated_keys(hashed: DataFrame) -> bloom.BloomFilter | None:
+    """A filter of the key hashes that come more than once; None if they are too many to broadcast even so."""
+    capacity = bloom.capacity(hashed.sparkSession)
+    if not capacity:
+        return None
+    counted = hashed.groupBy(_KEY_HASH).count().where("count > 1").select(_KEY_HASH)
+    repeated, n_keys = materialize_counting(counted)
+    return bloom.BloomFilter.of(repeated, _KEY_HASH, n_keys) if n_keys <= capacity else None
+
+
 def keep_first(
     rows: DataFrame,
     key: Sequence[str],
     order_by: Sequence[str],
-    eligible: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """The first row of each key in `order_by`, with `n_dropped` counting the key's other rows.
 
-    The first row wins even if its values are missing. Rows that tie in `order_by` must be identical. Only rows that
-    pass the filter `eligible` take part; handing it over here means that each row is tested once.
+    The first row wins even if its values are missing. Rows that tie in `order_by` must be identical. `prepare` may
+    drop rows and convert columns first, as long as different keys stay different; it meets each row once.
 
-    Most keys come once. So the keys' hashes are counted first, and only the rows whose hash repeats are shuffled
-    and sorted whole. `rows` is read three times, so it should be a scan or be stored.
+    Most keys come once. So the keys' hashes are counted first, and a Bloom filter of those that repeat lets all other
+    rows pass without a shuffle. A row that it stops by mistake is merely grouped with the repeats. If too many keys
+    repeat for that filter, one aggregate takes all rows. Either way, no row is shuffled twice. `rows` is read up to
+    three times, so it should be a scan or be stored.
     """
-    hashed = rows.withColumn("_key_hash", F.xxhash64(*key))
-    repeated = lookup(hashed.groupBy("_key_hash").count().where("count > 1").select("_key_hash"))
-    single = eligible(hashed.join(repeated, "_key_hash", "left_anti")).withColumn("n_dropped", F.lit(0).cast("long"))
-    contested = eligible(materialize(hashed.join(repeated, "_key_hash", "left_semi")))
-    firsts = _first_of_each_key(contested, ["_key_hash", *key], order_by)
-    return single.unionByName(firsts).select(*rows.columns, "n_dropped")
+    hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*key))
+    repeated = _repeated_keys(hashed)
+    if repeated is None:
+        prepared = prepare(rows)
+        return _first_of_each_key(prepared, key, order_by).select(*prepared.columns, "n_dropped")
+    contested, single = (part.drop(_KEY_HASH) for part in repeated.split(hashed, _KEY_HASH))
+    # Storing the contested rows keeps Spark from moving the work of `prepare` ahead of their filter.
+    firsts = _first_of_each_key(prepare(materialize(contested)), key, order_by)
+    return prepare(single).withColumn("n_dropped", F.lit(0).cast("long")).unionByName(firsts)
 
 
 def parse_types(raw: DataFrame, strict: bool = True) -> DataFrame:
@@ -68,15 +92,31 @@ def parse_types(raw: DataFrame, strict: bool = True) -> DataFrame:
     return raw.withColumns({"date": parsed["date"], "price": nan_to_null(parsed["price"])})
 
 
-def kept_prices(raw: DataFrame, registry: DataFrame) -> DataFrame:
-    """The first valid raw row of each date, state, market and commodity, typed and without its note.
+def judged_and_typed(raw: DataFrame, contract: Contract, details: Dictionary) -> DataFrame:
+    """Every raw row with its verdict, parsed and with its `details` encoded. Their rules are applied to the entries."""
+    encoded = details.encode(raw, lambda rows: contract.judged(rows, details.columns))
+    others = [name for name in raw.columns if name not in details.columns]
+    return parse_types(contract.judged(encoded, others), strict=False)
+
 
-    `price_missing` marks the rows without a price, and `price_normalized` is the price of one unit.
+def with_price_facts(typed: DataFrame) -> DataFrame:
+    """Add `price_missing` and `price_normalized`, the price of one unit."""
+    return typed.withColumns({"price_missing": F.isnull("price"), "price_normalized": per_unit_price()})
+
+
+def kept_prices(raw: DataFrame, registry: DataFrame, details: Dictionary = Dictionary(DETAILS)) -> DataFrame:
+    """The first valid raw row of each date, state, market and commodity, typed and `with_price_facts`.
+
+    Of the other columns only the `details` are kept, in their encoded form.
     """
+    order, contract = load_order(raw), cleaning_contract(raw, registry)
+
     # A valid date has only one spelling, so keys can be compared before they are parsed.
-    firsts = keep_first(raw.drop("note"), tables.LONG_KEY, load_order(raw), cleaning_contract(raw, registry).accepted)
-    kept = parse_types(firsts, strict=False)
-    return kept.withColumns({"price_missing": F.isnull("price"), "price_normalized": per_unit_price()})
+    def narrowed(rows: DataFrame) -> DataFrame:
+        typed = judged_and_typed(rows.withColumn("position", load_position(order)), contract, details)
+        return typed.where(F.col(VERDICT) == "").select(*tables.LONG_KEY, "price", *details.carried, "position")
+
+    return with_price_facts(keep_first(raw.drop("note"), tables.LONG_KEY, ["position"], narrowed).drop("position"))
 
 
 def clean_long(
@@ -84,12 +124,13 @@ def clean_long(
 ) -> DataFrame:
     """The clean long table: the `kept_prices` with `price_outlier`. Flagged rows stay.
 
-    The fences take a pass of their own, so the kept rows are staged. Callers that need neither units
-    nor provenance should switch `with_details` off, which keeps that text out of the copy.
+    Unit and provenance travel as one code and are spelt out last. Callers that need neither should switch
+    `with_details` off. The fences take a pass of their own, so the kept rows are staged.
     """
-    columns = [name for name in tables.column_names(tables.LONG_PRICES) if with_details or name not in _DETAILS]
-    kept = kept_prices(raw, registry).select(*[name for name in columns if name != "price_outlier"])
-    return flag_outliers(stage(kept), k=k).select(*columns)
+    details = Dictionary.of(raw, DETAILS) if with_details else Dictionary(())
+    kept = stage(kept_prices(raw, registry, details).select(*tables.LONG_KEY, "price", *details.carried))
+    long = details.decode(with_price_facts(flag_outliers(kept, k=k)))
+    return long.select(*[name for name in tables.column_names(tables.LONG_PRICES) if name in long.columns])
 
 
 def reconcile_rows(raw: DataFrame, registry: DataFrame) -> DataFrame:
@@ -97,8 +138,7 @@ def reconcile_rows(raw: DataFrame, registry: DataFrame) -> DataFrame:
 
     `conflicting_rows` counts the duplicates whose price differs from that of the row that was kept.
     """
-    order = load_order(raw)
-    position = (F.struct(*order) if len(order) > 1 else F.col(order[0])).alias("position")
+    position = load_position(load_order(raw)).alias("position")
     judged = parse_types(cleaning_contract(raw, registry).with_verdict(raw), strict=False)
     judged = stage(judged.select(*tables.LONG_KEY, "source_dataset_id", "price", "is_valid", position))
 

@@ -24,6 +24,9 @@ DIGEST_PATTERN = "[0-9a-f]{64}"
 
 REASONS = "array<struct<column_name: string, check_name: string, failed_value: string>>"
 
+# The column in which `Contract.judged` notes the rules that a row breaks.
+VERDICT = "broken_rules"
+
 _REQUIRED_TEXT = ("date", "state", "market", "commodity", "unit")
 _REQUIRED_PROVENANCE = ("source_dataset_id", "source_file_sha256", "ingested_at")
 _REPORT = "column_name string, check_name string, n_failed bigint, example string"
@@ -117,6 +120,31 @@ class Contract:
         failing = self._with_members(table).where(self._any_broken())
         return failing.select(*table.columns, F.array_compact(reasons).alias("reasons"))
 
+    def judged(self, table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """Every row with its `VERDICT`: a character for each rule that it breaks, so empty if it is valid.
+
+        Store this where both the valid and the other rows are wanted, and no rule is evaluated twice. With `columns`,
+        only their rules are applied; a later call for the others adds to the verdict.
+        """
+        rules = {mark: rule for mark, rule in self._by_mark().items() if columns is None or rule.column in columns}
+        earlier = [name for name in table.columns if name == VERDICT]
+        verdict = F.concat_ws("", *earlier, *[F.when(rule.is_broken, mark) for mark, rule in rules.items()])
+        joined = replace(self, rules=list(rules.values()))._with_members(table)
+        return joined.select(*table.drop(VERDICT).columns, verdict.alias(VERDICT))
+
+    def explained(self, judged: DataFrame) -> DataFrame:
+        """`judged` rows with the `reasons` of `rejected` in place of their verdict."""
+        reasons = [F.when(F.col(VERDICT).contains(mark), _reason(rule)) for mark, rule in self._by_mark().items()]
+        return judged.withColumn("reasons", F.array_compact(F.array(*reasons))).drop(VERDICT)
+
+    def failure_counts(self, n_rows: str) -> dict[str, Column]:
+        """By 'column.check', aggregates that count the failures among `judged` rows, which each stand for `n_rows`."""
+        totals = {
+            f"{rule.column}.{rule.check}": F.sum(F.when(F.col(VERDICT).contains(mark), F.col(n_rows)))
+            for mark, rule in self._by_mark().items()
+        }
+        return {name: F.coalesce(total, F.lit(0)) for name, total in totals.items()}
+
     def report(self, table: DataFrame, source_problems: Sequence[SchemaProblem] = ()) -> DataFrame:
         """One row per rule with `n_failed` and one failing `example`, also where nothing fails.
 
@@ -160,6 +188,9 @@ class Contract:
                 table = table.join(rule.members, F.col(rule.column) == F.col(rule.members.columns[0]), "left")
         return table
 
+    def _by_mark(self) -> dict[str, Rule]:
+        return {chr(ord("A") + number): rule for number, rule in enumerate(self.rules)}
+
     def _any_broken(self) -> Column:
         return reduce(or_, [rule.is_broken for rule in self.rules], F.lit(False))
 

@@ -20,9 +20,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def _total_bytes(rows: DataFrame) -> Column:
+def entry_bytes(n_columns: int) -> int:
+    """The size of a row of numbers in a broadcast hash table."""
+    return _BYTES_PER_ENTRY + 8 * n_columns
+
+
+def table_bytes(rows: DataFrame) -> Column:
     """The size of `rows` as a hash table: eight bytes for each value, plus the content of texts and nested values."""
-    row_bytes = F.lit(_BYTES_PER_ENTRY + 8 * len(rows.columns)).cast("long")
+    row_bytes = F.lit(entry_bytes(len(rows.columns))).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
@@ -32,7 +37,7 @@ def _total_bytes(rows: DataFrame) -> Column:
 
 
 def fits_broadcast(spark: SparkSession, total_bytes: int) -> bool:
-    """Whether something of this size may be sent to every executor."""
+    """Whether a summary of this size may be sent to every executor."""
     return total_bytes <= size_limit(spark, MAX_BROADCAST_BYTES)
 
 
@@ -46,7 +51,7 @@ def _hinted(stored: DataFrame, total_bytes: int) -> DataFrame:
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure a materialized join side and broadcast it only if it is small."""
-    return _hinted(stored, stored.agg(_total_bytes(stored)).first()[0])
+    return _hinted(stored, stored.agg(table_bytes(stored)).first()[0])
 
 
 def lookup(summary: DataFrame) -> DataFrame:
@@ -56,7 +61,7 @@ def lookup(summary: DataFrame) -> DataFrame:
 
 def lookup_observing(summary: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """`lookup`, together with the values of some aggregates that are taken as the rows pass."""
-    stored, figures = materialize_observing(summary, total_bytes=_total_bytes(summary), **aggregates)
+    stored, figures = materialize_observing(summary, total_bytes=table_bytes(summary), **aggregates)
     return _hinted(stored, figures["total_bytes"]), figures
 
 
@@ -85,7 +90,7 @@ def attach_salted(rows: DataFrame, summary: DataFrame, by: Sequence[str], size:
     If the summary is too large to broadcast, a group with more than one task's share is spread by `row_key`.
     """
     spark = rows.sparkSession
-    stored, figures = materialize_observing(summary, total_bytes=_total_bytes(summary), n_rows=F.sum(size))
+    stored, figures = materialize_observing(summary, total_bytes=table_bytes(summary), n_rows=F.sum(size))
     if fits_broadcast(spark, figures["total_bytes"]):
         return join_on(rows, _hinted(stored, figures["total_bytes"]), by, "left")
     share = max(size_limit(spark, MAX_GROUP_ROWS), (figures["n_rows"] or 0) // task_budget(spark))

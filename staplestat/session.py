@@ -42,12 +42,17 @@ SESSION_DEFAULTS = {
 # Size checks. Each one chooses between two exact plans, so none of them changes a result.
 MAX_GROUP_ROWS = "spark.staplestat.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.staplestat.maxBroadcastBytes"
+MAX_SYNOPSIS_BYTES = "spark.staplestat.maxSynopsisBytes"
 MAX_DENSE_LEVELS = "spark.staplestat.maxDenseLevels"
+MAX_WHOLE_FILE_BYTES = "spark.staplestat.maxWholeFileBytes"
 
 _DEFAULT_LIMITS = {
     MAX_GROUP_ROWS: 100_000,
     MAX_BROADCAST_BYTES: 32 * 1024 * 1024,
+    # A Bloom filter or a dictionary spares a whole table much of its shuffle, so it is worth a larger broadcast.
+    MAX_SYNOPSIS_BYTES: 64 * 1024 * 1024,
     MAX_DENSE_LEVELS: 2000,
+    MAX_WHOLE_FILE_BYTES: 16 * 1024 * 1024,
 }
 
 

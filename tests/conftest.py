@@ -5,15 +5,16 @@ from pathlib import Path
 
 import pytest
 
-from staplestat.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session
+from staplestat.session import MAX_GROUP_ROWS, MAX_SYNOPSIS_BYTES, MAX_WHOLE_FILE_BYTES, build_session
 from tests import awkward_tables
-from tests.helpers import settings, write_tables
+from tests.helpers import NO_BROADCASTS, settings, write_tables
 
 # Limits so low that a few hundred rows take the plans meant for very large input.
 LOW_LIMITS = {
+    **NO_BROADCASTS,
     MAX_GROUP_ROWS: 20,
-    MAX_BROADCAST_BYTES: 0,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
+    MAX_SYNOPSIS_BYTES: 0,
+    MAX_WHOLE_FILE_BYTES: 20,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
 }
 

@@ -1,8 +1,11 @@
 """Writing small tables and comparing results."""
 
+import json
 import math
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from unittest import mock
 
 import duckdb
@@ -10,8 +13,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from staplestat.session import MAX_BROADCAST_BYTES
 from staplestat.sources.tables import STANDARD_TABLES
 
+NO_BROADCASTS = {MAX_BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -96,6 +102,30 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def metered(spark):
+    """After the block, the counter has its `rows_read`, `rows_shuffled` and `bytes_shuffled`, from an event log."""
+    context, jvm, totals = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        target = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), target, plain)
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield totals
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+        for task in filter(None, (event.get("Task Metrics") for event in events)):
+            totals["rows_read"] += task["Input Metrics"]["Records Read"]
+            totals["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            totals["bytes_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 
