@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staplestat.functions.prices import is_present
@@ -11,6 +11,7 @@ from staplestat.operators.outliers import PRICE_GROUP
 from staplestat.operators.panel import has_both_prices
 from staplestat.operators.quantiles import exact_quantiles
 from staplestat.sources.scratch import materialize
+from staplestat.sources.tables import SERIES_KEY
 
 # 2^15 registers per sketch give a standard error of about 0.6%.
 _SKETCH_BITS = 15
@@ -46,17 +47,34 @@ def quality_by_group(long: DataFrame, by: Sequence[str] = PRICE_GROUP) -> DataFr
 
 
 def long_totals(long: DataFrame) -> DataFrame:
-    """One row: size, exact cardinalities, date range and flag totals of the long table."""
-    return long.agg(
-        F.count("*").alias("total_rows"),
-        F.count_distinct("state").alias("distinct_states"),
-        F.count_distinct("commodity").alias("distinct_commodities"),
-        F.count_distinct("date").alias("distinct_dates"),
+    """One row: size, exact cardinalities, date range and flag totals of the long table.
+
+    One plain aggregate folds each 64 days of a series into a bitmap, and the distinct values are counted on those.
+    """
+    day = F.unix_date("date")
+    flags = dict(total_rows=F.lit(True), total_missing_price="price_missing", total_outliers_flagged="price_outlier")
+    stretches = long.groupBy(*SERIES_KEY, F.shiftright(day, 6).alias("stretch")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), day.bitwiseAND(63))).alias("days"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        F.count_if("price_missing").alias("total_missing_price"),
-        F.count_if("price_outlier").alias("total_outliers_flagged"),
+        *[F.count_if(flag).alias(name) for name, flag in flags.items()],
     )
+    keys = [*SERIES_KEY, "stretch"]
+    span = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+    values = stretches.groupingSets([[key] for key in keys], *keys).agg(
+        (F.grouping("stretch") == 0).alias("is_stretch"),
+        F.bit_or("days").alias("days"),
+        *span,
+        *[F.sum(name).alias(name) for name in flags],
+    )
+
+    def over_stretches(value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("is_stretch"), value)), F.lit(0))
+
+    n_rows, *n_flagged = (over_stretches(F.col(name)).alias(name) for name in flags)
+    n_dates = over_stretches(F.bit_count("days")).alias("distinct_dates")
+    n_names = F.count("state").alias("distinct_states"), F.count("commodity").alias("distinct_commodities")
+    return values.agg(n_rows, *n_names, n_dates, *span, *n_flagged)
 
 
 def wide_totals(panel: DataFrame) -> DataFrame:
