@@ -1,21 +1,20 @@
 """Turn a raw table into the clean long table, the wide panel and a data quality report."""
 
 import logging
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staplestat.jobs.layout import Layout
 from staplestat.operators import quality
-from staplestat.operators.cleaning import cleaning_contract, kept_prices, load_order
+from staplestat.operators.cleaning import cleaning_contract, load_order
 from staplestat.operators.contracts import long_contract, wide_contract
-from staplestat.operators.outliers import flag_outliers
-from staplestat.operators.panel import pivot_wide
+from staplestat.operators.routing import RoutedRows, route_raw_rows
 from staplestat.session import run_together
-from staplestat.sources import failures, files, tables
+from staplestat.sources import failures, tables
 from staplestat.sources.documents import record, write_document
 from staplestat.sources.run_log import logged_run
-from staplestat.sources.scratch import materialize, stage, temporary_folder
+from staplestat.sources.scratch import materialize, temporary_folder
 
 # Folder levels that the incremental and the streaming ingest add to the raw table.
 _RAW_PARTITIONS = ("load_run", "shard", "batch")
@@ -58,37 +57,42 @@ def run_transform(
     contract = cleaning_contract(raw, registry)
     if contract.schema_problems(raw):
         contract.enforce(raw)
-    if strict:
-        refuse_invalid_rows(raw, registry, report_path)
 
     inputs = {str(raw_path): contract.schema, str(registry_path): tables.SOURCE_REGISTRY}
     outputs = {layout.long: tables.LONG_PRICES, layout.wide: tables.WIDE_PRICES}
-    long_columns = tables.column_names(tables.LONG_PRICES)
-    with (
-        logged_run(spark, layout.run_log, "transform", inputs, outputs),
-        temporary_folder(spark, "transform") as scratch,
-    ):
-        kept = stage(kept_prices(tables.spread(raw, *load_order(raw)), registry), files.join(scratch, "kept"))
-        long, wide, n_invalid, n_duplicates = run_together(
-            spark,
-            lambda: long_contract(registry).enforce(flag_outliers(kept).select(*long_columns)),
-            lambda: wide_contract().enforce(stage(pivot_wide(kept), files.join(scratch, "wide"))),
-            lambda: quarantine_invalid_rows(raw, registry, layout.invalid_raw_rows).count(),
-            lambda: kept.agg(F.sum("n_dropped")).first()[0] or 0,
-        )
-        run_together(spark, lambda: tables.overwrite(long, layout.long), lambda: tables.overwrite(wide, layout.wide))
-        dropped = {"invalid": n_invalid, "duplicates": n_duplicates}
-        write_document(spark, layout.quality_report, {"dropped_rows": dropped, **_quality_sections(spark, layout)})
-    logger.info("Dropped %d invalid rows and %d duplicates", n_invalid, n_duplicates)
+    with temporary_folder(spark, "transform") as scratch:
+        routed = cache(lambda: route_raw_rows(tables.spread(raw, *load_order(raw)), registry, scratch))
+        if strict:
+            failures.refuse_any("transform", [failures.of_rows(routed().rejected)], report_path)
+        with logged_run(spark, layout.run_log, "transform", inputs, outputs):
+            _publish(routed(), registry, layout)
+    logger.info("Dropped %(invalid)d invalid rows and %(duplicates)d duplicates", routed().dropped_rows)
     return tables.read(spark, layout.wide, tables.WIDE_PRICES)
 
 
-def _quality_sections(spark: SparkSession, layout: Layout) -> dict:
-    """The report describes the tables as they were stored."""
-    long = tables.read(spark, layout.long, tables.LONG_PRICES)
-    sections = {
-        "long_table": lambda: record(quality.long_totals(long)),
-        "wide_table": lambda: record(quality.wide_totals(tables.read(spark, layout.wide, tables.WIDE_PRICES))),
-        "per_commodity_market": lambda: materialize(quality.quality_by_group(long)).orderBy("commodity", "market"),
+def _publish(routed: RoutedRows, registry: DataFrame, layout: Layout) -> None:
+    """Check and profile both tables, and only then write anything."""
+    spark, wide = registry.sparkSession, routed.wide()
+    long, _, wide_totals = run_together(
+        spark, routed.long, lambda: wide_contract().enforce(wide), lambda: record(quality.wide_totals(wide))
+    )
+    _, long_totals, profiles = run_together(
+        spark,
+        lambda: long_contract(registry).enforce(long),
+        lambda: record(quality.long_totals(long)),
+        lambda: materialize(quality.quality_by_group(long)),
+    )
+    run_together(
+        spark,
+        lambda: tables.overwrite(long, layout.long),
+        lambda: tables.overwrite(wide, layout.wide),
+        lambda: tables.overwrite(routed.rejected, layout.invalid_raw_rows),
+    )
+    report = {
+        "dropped_rows": routed.dropped_rows,
+        "rule_failures": routed.rule_failures,
+        "long_table": long_totals,
+        "wide_table": wide_totals,
+        "per_commodity_market": profiles.orderBy("commodity", "market"),
     }
-    return dict(zip(sections, run_together(spark, *sections.values())))
+    write_document(spark, layout.quality_report, report)

@@ -80,6 +80,17 @@ def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def route(rows: DataFrame, folder: str, by: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`stage` in one write with a subfolder for each value of `by`, so that a filter on it reads only its own rows.
+
+    Also returns the values of some aggregates that are taken as the rows pass.
+    """
+    observation = Observation()
+    observed = rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
+    observed.write.partitionBy(by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A `new_folder` that is removed again when the block ends."""

@@ -1,6 +1,7 @@
 """Contracts, the cleaning steps on their own, and the transform job."""
 
 import json
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -121,6 +122,12 @@ def test_transform_stores_both_tables_the_quarantine_and_the_report(spark, awkwa
     assert [report["long_table"]] == json.loads(
         json.dumps(records(run_sql(awkward_dir, cleaning_sql.QUALITY_LONG)), default=str)
     )
+    cases = records(run_sql(awkward_dir, cleaning_sql.RAW_FAILURE_CASES))
+    assert Counter(report["rule_failures"]) == Counter(f"{row['column_name']}.{row['check_name']}" for row in cases)
+    quarantined = spark.read.parquet(layout.invalid_raw_rows)
+    assert_same_rows(quarantined.select("row_id", F.inline("reasons"), "source_dataset_id"), cases)
+    raw = {row["row_id"]: row for row in records(read_table(awkward_dir, "raw_prices"))}
+    assert all(row == raw[row["row_id"]] for row in records(quarantined.drop("reasons")))
     assert report["wide_table"]["total_rows"] == spark.read.parquet(layout.wide).count()
     assert_same_rows(report["per_commodity_market"], run_sql(awkward_dir, cleaning_sql.QUALITY_BY_GROUP))
 
