@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staplestat.jobs.analysis import run_analysis
-from staplestat.jobs.ingest import opened, refuse_bad_input, run_ingest
+from staplestat.jobs.ingest import refuse_bad_input, run_ingest
 from staplestat.jobs.layout import Layout
 from staplestat.jobs.transform import read_raw, refuse_invalid_rows, run_transform
 from staplestat.jobs.warehouse import TABLES, Warehouse, run_warehouse
 from staplestat.sources import archives, files, tables
+from staplestat.sources.delivery import opened
 from staplestat.sources.failures import RejectedInput
 
 STAGES = ("ingest", "transform", "warehouse", "analysis")
@@ -87,7 +88,7 @@ def _stages(spark: SparkSession, landing: str, registry_path: str, output: str,
     return {
         "ingest": _Stage(
             lambda: run_ingest(spark, landing, registry_path, output, **strictness),
-            lambda: [_fingerprint(registry()), _fingerprint(registered().drop("content"))],
+            lambda: [_fingerprint(registry()), _fingerprint(registered().select("dataset_id", "sha256"))],
             [layout.raw, layout.manifest],
             check_archives,
         ),

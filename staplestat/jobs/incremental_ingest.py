@@ -13,13 +13,13 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staplestat.jobs.ingest import opened
 from staplestat.jobs.layout import Layout
 from staplestat.operators.contracts import REASONS
 from staplestat.operators.joins import broadcast_if_small, lookup, union_all
 from staplestat.session import run_together
 from staplestat.sources import archives, files, tables
-from staplestat.sources.archives import Delivery, archive_problems
+from staplestat.sources.archives import archive_problems
+from staplestat.sources.delivery import Delivery, opened
 from staplestat.sources.run_log import logged_run
 from staplestat.sources.scratch import materialize, materialize_counting
 from staplestat.sources.upsert import PartitionedTable

@@ -1,8 +1,6 @@
 """Load every registered archive into the raw table, with provenance, a quarantine and a manifest."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,22 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from staplestat.jobs.layout import Layout
 from staplestat.session import run_together
 from staplestat.sources import archives, failures, tables
-from staplestat.sources.archives import Delivery, archive_problems
+from staplestat.sources.archives import archive_problems
+from staplestat.sources.delivery import Delivery, opened
 from staplestat.sources.run_log import logged_run
-from staplestat.sources.scratch import materialize, temporary_table
+from staplestat.sources.scratch import materialize
 
 MANIFEST = "dataset_id bigint, commodity string, status string, sha256 string, row_count bigint, rejected_rows bigint"
 
 logger = logging.getLogger(__name__)
 
 
-@contextmanager
-def opened(registered: DataFrame, ingested_at: datetime | None = None) -> Iterator[Delivery]:
-    """Decode archives once, so that everything written in the block describes the same bytes."""
-    with temporary_table(archives.decode(registered)) as blocks:
-        yield Delivery(blocks, ingested_at)
-
-
 def refuse_bad_input(delivery: Delivery, registry: DataFrame, report_path: str | None = None) -> None:
     """Raise `RejectedInput` if an archive is missing or unreadable, or a record breaks the contract."""
     problems = failures.of_archives(archive_problems(delivery.statuses(registry)))

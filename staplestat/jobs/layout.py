@@ -11,6 +11,8 @@ class Layout:
         self.manifest = join(root, "manifest")
         self.load_history = join(root, "load_history")
         self.loaded_archives = join(root, "loaded_archives")
+        self.source_catalog = join(root, "source_catalog")
+        self.source_metadata = join(root, "source_metadata")
         self.dataset_actions = join(root, "dataset_actions")
         self.revision_time = join(root, "revision_time.txt")
         self.price_changes = join(root, "price_changes")
@@ -26,6 +28,13 @@ class Layout:
         self.overview = join(root, "dashboard", "overview")
         self.overview_by_state = join(root, "dashboard", "overview_by_state")
         self.exports = join(root, "dashboard", "exports")
+        self.explored = join(root, "dashboard", "explore")
+        self.single_selections = join(root, "dashboard", "selections")
+
+        self.panel_by_series = join(root, "series", "panel")
+        self.wholesale_changes = join(root, "series", "wholesale_changes")
+        self.retail_changes = join(root, "series", "retail_changes")
+        self.reporting_gaps = join(root, "series", "reporting_gaps")
 
         self.failure_report = join(root, "failure_report")
         self.bad_archives = join(root, "quarantine", "archives")

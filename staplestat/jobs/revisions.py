@@ -9,7 +9,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staplestat.jobs.ingest import opened
 from staplestat.jobs.layout import Layout
 from staplestat.jobs.transform import read_raw, run_transform
 from staplestat.operators.cleaning import kept_prices
@@ -18,6 +17,7 @@ from staplestat.operators.panel import panel_changes, pivot_wide
 from staplestat.operators.ranking import with_row_number
 from staplestat.session import run_together
 from staplestat.sources import archives, files, tables
+from staplestat.sources.delivery import opened
 from staplestat.sources.run_log import logged_run
 from staplestat.sources.scratch import materialize
 

@@ -5,6 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from staplestat.jobs.analysis import stored_state_summary
+from staplestat.jobs.catalog import run_source_catalog
 from staplestat.jobs.end_to_end import run_stages
 from staplestat.jobs.ingest import run_ingest
 from staplestat.jobs.layout import Layout
@@ -12,7 +13,8 @@ from staplestat.jobs.lineage import trace_archives
 from staplestat.jobs.revisions import run_revisions
 from staplestat.plans.inputs import load_registry
 from staplestat.sources import archives, failures, tables
-from staplestat.sources.scratch import materialize, new_folder
+from staplestat.sources.delivery import Delivery, unpack
+from staplestat.sources.scratch import new_folder
 
 
 def _locations(data_dir: str) -> tuple[str, str]:
@@ -23,9 +25,9 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.read_landing(spark, tables.location(data_dir, "landed_archives"))
 
 
-def _delivery(spark: SparkSession, data_dir: str) -> archives.Delivery:
+def _delivery(spark: SparkSession, data_dir: str) -> Delivery:
     registered = archives.registered_archives(load_registry(spark, data_dir), _landed(spark, data_dir))
-    return archives.Delivery(materialize(archives.decode(registered)))
+    return unpack(registered, new_folder(spark, "delivery"))
 
 
 def match_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +62,11 @@ def job_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_ingest(spark, *_locations(data_dir), new_folder(spark, "ingest"))
 
 
+def job_source_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each readable dataset's publisher, title and digest, and what its records cover, stored in a new folder."""
+    return run_source_catalog(spark, *_locations(data_dir), new_folder(spark, "catalog"))
+
+
 def job_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages from the archives into a new folder and return the state summary of the results."""
     output = new_folder(spark, "end-to-end")

@@ -1,33 +1,29 @@
-"""The landing folder: matching its zip archives with the registry, and unpacking them on the executors."""
+"""The landing folder: listing and hashing its zip archives, and matching them with the registry."""
 
-from collections.abc import Iterator
-from datetime import UTC, datetime
-from functools import cached_property
+import hashlib
+import logging
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staplestat.operators.contracts import record_contract
-from staplestat.operators.joins import attach, lookup
-from staplestat.sources import failures, files, tables
+from staplestat.operators.joins import attach, lookup, union_all
+from staplestat.session import MAX_WHOLE_FILE_BYTES, size_limit
+from staplestat.sources import failures, files, seekable, tables
 from staplestat.sources.scratch import materialize
-from staplestat.sources.tables import CSV_COLUMNS
-from staplestat.sources.zip_csv import UnreadableArchive, read_blocks
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-_NOT_LANDED = "no archive at this path"
-_BLOCKS = "dataset_id bigint, sha256 string, reason string, first_row bigint, row_count bigint, block binary"
-_UNPACKED = f"{tables.CSV_RECORD}, source_row bigint, source_dataset_id bigint, source_file_sha256 string"
+NOT_LANDED = "no archive at this path"
 
 # The run events of every kind of ingest name a table of this form as their input, in place of each archive.
 LOADED_ARCHIVES = "dataset_id bigint, path string, sha256 string"
 
+logger = logging.getLogger(__name__)
+
 
 def read_landing(spark: SparkSession, location: str) -> DataFrame:
-    """One row per landed file: `path`, `modified_at`, `content` and `size_bytes`.
+    """One row per landed file: `path`, `modified_at`, `size_bytes`, and its `content` or, if large, its `location`.
 
     `location` is the folder that the registry's paths are relative to, or a table of packed files whose name
     ends in '.parquet'.
@@ -35,8 +31,7 @@ def read_landing(spark: SparkSession, location: str) -> DataFrame:
     if files.is_parquet(location):
         packed = tables.spread(tables.read(spark, location, tables.LANDED_ARCHIVES), "path")
         return packed.withColumn("size_bytes", F.length("content").cast("long"))
-    landed = relative_to(_scan(spark, location), location)
-    return landed.unionByName(empty_files(spark, location), allowMissingColumns=True)
+    return union_all([relative_to(_scan(spark, location), location), empty_files(spark, location)])
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,19 +58,63 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     absolute = F.url_decode(F.replace(F.parse_url("value", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
     root = files.resolve(spark, files.qualified(spark, folder))[1].toUri().getPath()
     listed = _indexed_files(scan).select(F.substr(absolute, F.lit(len(root.rstrip("/")) + 2)).alias("path"))
-    empty = listed.join(relative_to(scan, folder), "path", "left_anti")
-    return empty.withColumns({"content": F.lit(b""), "size_bytes": F.lit(0).cast("long")})
+    return _as_empty_files(listed.join(scan.select(_relative_path(spark, folder)), "path", "left_anti"))
+
+
+def empty_files_among(paths: DataFrame, folder: str) -> DataFrame:
+    """The `empty_files` with one of the given `path`s. Where it can, this asks for each and lists no folder."""
+    spark, paths = paths.sparkSession, paths.select("path").distinct()
+    if not seekable.is_reachable(spark, folder):
+        return empty_files(spark, folder).join(paths, "path", "left_semi")
+    root = files.qualified(spark, folder)
+
+    @F.arrow_udf("boolean")
+    def is_empty(names: pa.Array) -> pa.Array:
+        found = (seekable.info(files.join(root, name)) for name in names.to_pylist())
+        return pa.array([file.is_file and not file.size for file in found], pa.bool_())
+
+    # Storing the paths keeps Spark from asking for ones that a later step of their plan would drop.
+    return _as_empty_files(materialize(paths).where(is_empty("path")))
+
+
+def _as_empty_files(paths: DataFrame) -> DataFrame:
+    return paths.withColumns({"content": F.lit(b""), "size_bytes": F.lit(0).cast("long")})
+
+
+def _relative_path(spark: SparkSession, folder: str) -> Column:
+    return F.substr("path", F.lit(len(files.qualified(spark, folder)) + 2)).alias("path")
 
 
 def relative_to(binary_files: DataFrame, folder: str) -> DataFrame:
-    """A batch or streaming `binaryFile` scan with the columns of `read_landing`."""
-    prefix = files.qualified(binary_files.sparkSession, folder) + "/"
-    return binary_files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-        F.col("length").alias("size_bytes"),
-    )
+    """A batch or streaming `binaryFile` scan with the columns of `read_landing`.
+
+    The scan tests a file's size before it reads it. Large files are thus never loaded, and tasks read them in pieces.
+    """
+    spark = binary_files.sparkSession
+    named = {"modificationTime": "modified_at", "length": "size_bytes"}
+    placed = binary_files.withColumns({"location": F.col("path"), "path": _relative_path(spark, folder)})
+    landed = placed.withColumnsRenamed(named)
+    if not seekable.is_reachable(spark, folder):
+        logger.warning("Only Hadoop can open %s, so each archive is read whole and must be under 2 GB", folder)
+        return landed.drop("location")
+    is_large = F.col("size_bytes") > size_limit(spark, MAX_WHOLE_FILE_BYTES)
+    return union_all([landed.where(~is_large).drop("location"), landed.where(is_large).drop("content")])
+
+
+def _sha256(archives: DataFrame) -> Column:
+    """The digest of each landed file. That of a large one is taken a piece at a time."""
+
+    @F.arrow_udf("string")
+    def digest_in_pieces(locations: pa.Array) -> pa.Array:
+        return pa.array([location and _digest_of(location) for location in locations.to_pylist()], pa.string())
+
+    whole = F.sha2("content", 256)
+    return F.coalesce(whole, digest_in_pieces("location")) if "location" in archives.columns else whole
+
+
+def _digest_of(location: str) -> str:
+    with seekable.open_file(location) as file:
+        return hashlib.file_digest(file, "sha256").hexdigest()
 
 
 def match_sources(registry: DataFrame, archives: DataFrame, strict: bool = False) -> DataFrame:
@@ -90,116 +129,23 @@ def match_sources(registry: DataFrame, archives: DataFrame, strict: bool = False
         .select("path", "dataset_id", "commodity", status.alias("status"), "size_bytes")
     )
     if strict:
-        missing = matches.where("status = 'missing'").withColumn("reason", F.lit(_NOT_LANDED))
+        missing = matches.where("status = 'missing'").withColumn("reason", F.lit(NOT_LANDED))
         failures.refuse_any("matching", [failures.of_archives(missing)])
     return matches
 
 
 def file_digests(archives: DataFrame) -> DataFrame:
     """The SHA-256 of every landed file, and how many `copies` of it have landed."""
-    digests = materialize(archives.select("path", "size_bytes", F.sha2("content", 256).alias("sha256")))
+    digests = materialize(archives.select("path", "size_bytes", _sha256(archives).alias("sha256")))
     return attach(digests, digests.groupBy("sha256").agg(F.count("*").alias("copies")), ["sha256"])
 
 
 def registered_archives(registry: DataFrame, archives: DataFrame) -> DataFrame:
-    """`dataset_id`, `sha256` and `content` of each dataset whose archive has landed."""
+    """`dataset_id`, `sha256`, `content` and `location` of each dataset whose archive has landed."""
     datasets = registry.select("dataset_id", F.col("zip_path").alias("path"))
+    location = F.col("location") if "location" in archives.columns else F.lit(None).cast("string")
     matched = archives.join(lookup(datasets), "path")
-    return matched.select("dataset_id", F.sha2("content", 256).alias("sha256"), "content")
-
-
-def _compress(table: pa.Table) -> bytes:
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, table.schema, options=options) as stream:
-        stream.write_table(table)
-    return sink.getvalue().to_pybytes()
-
-
-def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for index, content in enumerate(batch["content"]):
-            try:
-                reason, blocks = None, [(len(table), _compress(table)) for table in read_blocks(content.as_py())]
-            except UnreadableArchive as problem:
-                reason, blocks = str(problem), [(0, b"")]
-            first_row = 1
-            for row_count, block in blocks:
-                yield pa.record_batch(
-                    {
-                        "dataset_id": batch["dataset_id"].slice(index, 1),
-                        "sha256": batch["sha256"].slice(index, 1),
-                        "reason": pa.array([reason], pa.string()),
-                        "first_row": [first_row],
-                        "row_count": [row_count],
-                        "block": [block],
-                    }
-                )
-                first_row += row_count
-
-
-def _to_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = [*CSV_COLUMNS, "source_row", "source_dataset_id", "source_file_sha256"]
-    for batch in batches:
-        for dataset_id, digest, first_row, block in zip(*batch.columns):
-            records = pa.ipc.open_stream(block.as_py()).read_all()
-            positions = first_row.as_py() + np.arange(len(records))
-            tags = [pa.repeat(tag, len(records)) for tag in (dataset_id, digest)]
-            yield from pa.table([*records.columns, positions, *tags], names).to_batches()
-
-
-def decode(registered: DataFrame) -> DataFrame:
-    """Verify the `registered_archives` and cut their records into compressed blocks, for a `Delivery`.
-
-    Inflating a zip is sequential, so this step does nothing else. The blocks are then dealt out afresh, and
-    the slower work per record is shared evenly even if one archive holds most of them. An unreadable archive
-    leaves one row with the reason.
-    """
-    blocks = registered.select("dataset_id", "sha256", "content").mapInArrow(_to_blocks, _BLOCKS)
-    return blocks.repartition("dataset_id", "first_row")
-
-
-class Delivery:
-    """What a set of archives held. `blocks` is the stored result of `decode`."""
-
-    def __init__(self, blocks: DataFrame, ingested_at: datetime | None = None):
-        self.blocks = blocks
-        self.load_time = (ingested_at or datetime.now(UTC)).astimezone(UTC).isoformat(timespec="microseconds")
-
-    @cached_property
-    def records(self) -> DataFrame:
-        """Every data record of every readable archive, valid or not, with its provenance."""
-        blocks = tables.spread(self.blocks, "dataset_id", "first_row").where("row_count > 0")
-        records = blocks.select("dataset_id", "sha256", "first_row", "block").mapInArrow(_to_records, _UNPACKED)
-        tagged = records.withColumn("ingested_at", F.lit(self.load_time))
-        return tagged.select(*tables.column_names(tables.INGESTED_PRICES))
-
-    @cached_property
-    def accepted(self) -> DataFrame:
-        return record_contract().accepted(self.records)
-
-    @cached_property
-    def rejected(self) -> DataFrame:
-        """The records that break the contract, with their reasons."""
-        return materialize(record_contract().rejected(self.records))
-
-    def statuses(self, registry: DataFrame) -> DataFrame:
-        """Every dataset of the registry as 'ok' with its `row_count`, or 'missing' or 'unreadable' with a reason."""
-        landed = self.blocks.groupBy("dataset_id", "sha256", "reason").agg(F.sum("row_count").alias("row_count"))
-        is_missing = F.isnull("sha256")
-        expected = registry.withColumnRenamed("zip_path", "path").join(landed, "dataset_id", "left")
-        return expected.withColumns(
-            {
-                "status": F.when(is_missing, "missing").when(F.isnull("reason"), "ok").otherwise("unreadable"),
-                "reason": F.when(is_missing, _NOT_LANDED).otherwise(F.col("reason")),
-                "row_count": F.coalesce("row_count", F.lit(0)),
-            }
-        )
-
-    def manifest(self, registry: DataFrame) -> DataFrame:
-        """The `statuses` with each dataset's number of `rejected_rows`."""
-        datasets = self.rejected.groupBy(F.col("source_dataset_id").alias("dataset_id"))
-        counts = datasets.agg(F.count("*").alias("rejected_rows"))
-        return self.statuses(registry).join(counts, "dataset_id", "left").fillna({"rejected_rows": 0})
+    return matched.select("dataset_id", _sha256(archives).alias("sha256"), "content", location.alias("location"))
 
 
 def archive_problems(statuses: DataFrame) -> DataFrame:

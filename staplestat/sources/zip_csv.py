@@ -1,16 +1,19 @@
-"""Decoding one zipped CSV export into Arrow tables. This runs inside tasks; Spark has no zip source."""
+"""Decoding one zipped CSV export, a block at a time. This runs inside tasks; Spark has no zip source."""
 
 import codecs
+import csv
 import io
 import lzma
 import re
+import sys
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import csv
+from pyarrow import csv as arrow_csv
 
 from staplestat.sources.tables import CSV_COLUMNS
 
@@ -30,13 +33,13 @@ class UnreadableArchive(Exception):
     """None of the archive's records can be trusted. The message says why."""
 
 
-def read_blocks(content: bytes, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Table]:
-    """The records of the archive's one data CSV as text, a block at a time and in file order.
+def read_blocks(file: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Table]:
+    """The records of the one data CSV in a seekable archive as text, a block at a time and in file order.
 
-    A defect can show as late as the last block, so use nothing before the iteration has ended.
+    A defect can show as late as the last block, so trust nothing before the iteration has ended.
     """
     try:
-        archive, header = zipfile.ZipFile(io.BytesIO(content)), None
+        archive, header = zipfile.ZipFile(file), None
         with archive.open(_data_member(archive)) as stream:
             for text in _whole_records(stream, block_bytes):
                 block = _parse(text, header)
@@ -52,6 +55,25 @@ def read_blocks(content: bytes, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.T
         raise UnreadableArchive(str(error) or type(error).__name__) from error
 
 
+def read_metadata(file: BinaryIO) -> Iterator[list[list[str]]]:
+    """The name and value of each two-field record in a sound archive's metadata, a block at a time.
+
+    There are none if that member is absent or repeated, or anywhere is not UTF-8 CSV.
+    """
+    archive = zipfile.ZipFile(file)
+    if archive.namelist().count(METADATA_MEMBER) != 1:
+        return
+    try:
+        with archive.open(METADATA_MEMBER) as stream:
+            deque(_whole_records(stream, BLOCK_BYTES), maxlen=0)
+    except (UnicodeDecodeError, UnreadableArchive):
+        return
+    csv.field_size_limit(sys.maxsize)
+    with archive.open(METADATA_MEMBER) as stream:
+        for text in _whole_records(stream, BLOCK_BYTES):
+            yield [fields for fields in csv.reader(io.StringIO(text.decode(), newline="")) if len(fields) == 2]
+
+
 def _data_member(archive: zipfile.ZipFile) -> zipfile.ZipInfo:
     """The one data CSV. The other members are read through, which verifies their checksums."""
     found = []
@@ -84,9 +106,9 @@ def _whole_records(stream: BinaryIO, block_bytes: int) -> Iterator[bytes]:
 
 def _parse(text: bytes, header: list[str] | None) -> pa.Table:
     as_text = dict.fromkeys(CSV_COLUMNS, pa.string())
-    return csv.read_csv(
+    return arrow_csv.read_csv(
         pa.py_buffer(text + b"\n"),
-        csv.ReadOptions(column_names=header, block_size=len(text) + 2, use_threads=False),
-        csv.ParseOptions(newlines_in_values=True),
-        csv.ConvertOptions(column_types=as_text, null_values=MISSING_TOKENS, strings_can_be_null=True),
+        arrow_csv.ReadOptions(column_names=header, block_size=len(text) + 2, use_threads=False),
+        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ConvertOptions(column_types=as_text, null_values=MISSING_TOKENS, strings_can_be_null=True),
     )

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staplestat.jobs.ingest import opened
 from staplestat.jobs.layout import Layout
 from staplestat.session import run_together
 from staplestat.sources import archives, files, tables
+from staplestat.sources.delivery import Delivery, opened
 from staplestat.sources.run_log import logged_run
 from staplestat.streaming.runtime import followed_folder, start_updating
 
@@ -21,17 +21,21 @@ def start_archive_ingest(
 
     Each batch owns one `batch` partition of every table, which a replay overwrites. An archive is delivered
     once, so a dataset belongs to one batch and even the counts of datasets add up over batches. Empty files
-    start no batch, so they are looked for at the start and with every batch, and are kept as batch -1.
+    start no batch. So the datasets that are still awaited are checked for one at the start and after every batch, and
+    those are kept as batch -1.
     """
     spark, layout, folder = landed.sparkSession, Layout(output), followed_folder(landed)
     inputs, outputs = {layout.loaded_archives: archives.LOADED_ARCHIVES}, {layout.raw: tables.INGESTED_PRICES}
 
-    def unreadable(delivery: archives.Delivery) -> DataFrame:
+    def unreadable(delivery: Delivery) -> DataFrame:
         return archives.archive_problems(delivery.statuses(registry)).where("status = 'unreadable'")
 
     def quarantine_empty_files() -> None:
         if folder:
-            with opened(archives.registered_archives(registry, archives.empty_files(spark, folder))) as delivery:
+            loaded = tables.read_or_empty(spark, layout.loaded_archives, archives.LOADED_ARCHIVES)
+            awaited = registry.join(loaded, "dataset_id", "left_anti").select(F.col("zip_path").alias("path"))
+            empty = archives.registered_archives(registry, archives.empty_files_among(awaited, folder))
+            with opened(empty) as delivery:
                 tables.overwrite(unreadable(delivery), files.join(layout.bad_archives, "batch=-1"))
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
@@ -48,8 +52,8 @@ def start_archive_ingest(
                 lambda: store(delivery.rejected, layout.rejected_records),
                 lambda: store(unreadable(delivery), layout.bad_archives),
                 lambda: store(archives.loaded_archives(delivery.statuses(registry)), layout.loaded_archives),
-                quarantine_empty_files,
             )
+        quarantine_empty_files()
         stored = tables.read(spark, files.join(layout.raw, f"batch={batch_id}"), tables.INGESTED_PRICES)
         store(_totals(stored), layout.raw_totals_by_batch)
         sums = [F.sum(name).alias(name) for name in ("n_rows", "n_missing", "n_datasets")]

@@ -122,7 +122,7 @@ def test_any_text_survives_wherever_the_blocks_are_cut(rows, line_end, block_byt
     text = line_end.join([HEADER, *[",".join(map(written, row)) for row in rows]])
     read = [
         list(record.values())
-        for block in zip_csv.read_blocks(export(text), block_bytes)
+        for block in zip_csv.read_blocks(io.BytesIO(export(text)), block_bytes)
         for record in block.to_pylist()
     ]
     assert read == [[field or None for field in row] for row in rows]
