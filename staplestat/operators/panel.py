@@ -21,6 +21,11 @@ def has_both_prices() -> Column:
     return is_present("retail_price") & is_present("wholesale_price")
 
 
+def has_positive_prices() -> Column:
+    """True for a panel row whose two prices are above 0, as ratios and logarithmic axes need."""
+    return has_both_prices() & (F.col("retail_price") > 0) & (F.col("wholesale_price") > 0)
+
+
 def with_margin(panel: DataFrame) -> DataFrame:
     """Every panel row, with NaN prices as null and `margin_pct` derived from the prices."""
     prices = {name: nan_to_null(name) for name in PRICE_COLUMNS.values()}
@@ -56,8 +61,9 @@ def pivot_wide(long: DataFrame, value: str = "price_normalized", order_by: Seque
 
 def stack_markets(panel: DataFrame) -> DataFrame:
     """The reverse of `pivot_wide`: one row per present price, with its `market`."""
-    sides = [F.col(name).alias(market) for market, name in PRICE_COLUMNS.items()]
-    stacked = panel.select(*PANEL_KEY, *sides).unpivot(list(PANEL_KEY), list(PRICE_COLUMNS), "market", "price")
+    # Unlike `unpivot`, a generator leaves Spark knowing how the rows are partitioned.
+    sides = [F.struct(F.lit(side).alias("market"), F.col(name).alias("price")) for side, name in PRICE_COLUMNS.items()]
+    stacked = panel.select(*PANEL_KEY, F.inline(F.array(*sides)))
     return stacked.where(is_present("price"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staplestat.operators import borders, dispersion, series, variance_tests
+from staplestat.operators.pass_through import pass_through
 from staplestat.plans.inputs import load_panel
 from staplestat.sources import tables
 from staplestat.sources.scratch import materialize
@@ -22,6 +23,11 @@ def pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.price_changes(load_panel(spark, data_dir))
 
 
+def price_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a wholesale rise, and of a fall, reaches retail prices in every state and commodity."""
+    return pass_through(load_panel(spark, data_dir))
+
+
 def cohort_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the commodity that governments intervene in is more volatile than all others."""
     return variance_tests.cohort_volatility(load_panel(spark, data_dir))
