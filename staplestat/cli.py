@@ -1,6 +1,7 @@
 """The command line: one subcommand per job. Cluster settings come from `spark-submit` as usual."""
 
 import argparse
+import datetime
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -8,12 +9,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from staplestat.jobs.analysis import run_analysis
+from staplestat.jobs.catalog import run_source_catalog
 from staplestat.jobs.end_to_end import STAGES, run_stages
+from staplestat.jobs.explore import run_explore, run_selection
 from staplestat.jobs.incremental_ingest import run_incremental_ingest
 from staplestat.jobs.ingest import run_ingest
 from staplestat.jobs.lineage import run_lineage_graph, trace_archives
 from staplestat.jobs.merge import run_merge
 from staplestat.jobs.revisions import run_revisions
+from staplestat.jobs.series import run_series
 from staplestat.jobs.serving import run_brief_table, run_evidence, run_overview, run_selection_export
 from staplestat.jobs.transform import run_transform
 from staplestat.jobs.warehouse import Warehouse, run_warehouse
@@ -34,6 +38,11 @@ _OPTIONS = {
     "panel_path": {"help": "Parquet table with the wide panel"},
     "feed_path": {"help": "Parquet table of single reports"},
     "selections_path": {"help": "Parquet table of dashboard selections"},
+    "states": {"nargs": "*", "help": "names of the selected states"},
+    "commodities": {"nargs": "*", "help": "names of the selected commodities"},
+    "start": {"default": datetime.date.min, "type": datetime.date.fromisoformat, "help": "first day, as yyyy-mm-dd"},
+    "end": {"default": datetime.date.max, "type": datetime.date.fromisoformat, "help": "last day, as yyyy-mm-dd"},
+    "selection_id": {"default": 0, "type": int, "help": "number under which the selection's tables are stored"},
     "log": {"help": "JSON Lines file or folder, or a .parquet table of numbered lines"},
     "lines_path": {"help": "Parquet table of numbered log lines"},
     "data_dir": {"help": "folder with the standard tables"},
@@ -96,14 +105,18 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "run": (run_stages, ["landing", "registry_path", "output", "only", "force", "strict"]),
     "ingest": (run_ingest, ["landing", "registry_path", "output", "strict"]),
     "ingest-changes": (run_incremental_ingest, ["landing", "registry_path", "output"]),
+    "catalog": (run_source_catalog, ["landing", "registry_path", "output"]),
     "revise": (run_revisions, ["raw_path", "landing", "registry_path", "output"]),
     "transform": (run_transform, ["raw_path", "registry_path", "output", "strict"]),
     "warehouse": (_warehouse, ["panel_path", "output"]),
     "publish": (_publish, ["output", "database"]),
     "merge": (run_merge, ["feed_path", "output"]),
     "analysis": (run_analysis, ["panel_path", "output", "intervened"]),
+    "series": (run_series, ["panel_path", "output"]),
     "overview": (run_overview, ["output"]),
     "export": (run_selection_export, ["selections_path", "output"]),
+    "explore": (run_explore, ["selections_path", "output"]),
+    "select": (run_selection, ["output", "states", "commodities", "start", "end", "selection_id"]),
     "evidence": (run_evidence, ["output", "save_to"]),
     "brief": (run_brief_table, ["output"]),
     "lineage": (run_lineage_graph, ["log", "output"]),

@@ -17,7 +17,7 @@ from staplestat.operators.contracts import usable_report_contract, wide_contract
 from staplestat.operators.feed import REPORT_COLUMNS, deciding_reports
 from staplestat.operators.panel import PRICE_COLUMNS, has_a_price
 from staplestat.session import run_together
-from staplestat.sources import tables
+from staplestat.sources import files, tables
 from staplestat.sources.run_log import logged_run
 from staplestat.sources.scratch import materialize, temporary_table
 from staplestat.sources.upsert import PartitionedTable
@@ -29,8 +29,8 @@ _FACT_KEY = ("date", "state_id", "commodity_id")
 def run_merge(spark: SparkSession, feed_path: str, output: str) -> DataFrame:
     """Merge a table of reports into the warehouse below `output`; return `merged_facts`.
 
-    Only the partitions that the reports touch are rewritten, and those that still hold facts without any price,
-    which a merge removes. Unusable reports go to the quarantine.
+    Only the partitions that the reports touch are read and rewritten. The first merge after a build also looks for
+    facts without any price, and removes them. Unusable reports go to the quarantine.
     """
     layout, warehouse = Layout(output), Warehouse(spark, output)
     feed = tables.read(spark, feed_path, tables.PRICE_FEED)
@@ -48,8 +48,7 @@ def run_merge(spark: SparkSession, feed_path: str, output: str) -> DataFrame:
             *[lambda name=name: _add_new_members(warehouse, changes.where(has_a_price()), name) for name in _KEY],
         )
         facts = star.fact_rows(changes, warehouse.table("dim_state"), warehouse.table("dim_commodity"))
-        priceless = warehouse.facts.read().where(F.isnull("retail_price") & F.isnull("wholesale_price"))
-        warehouse.facts.upsert(materialize(facts.unionByName(priceless)), _FACT_KEY, keep=has_a_price())
+        _upsert_facts(warehouse.facts, facts)
     return merged_facts(warehouse)
 
 
@@ -59,6 +58,15 @@ def merged_facts(warehouse: Warehouse) -> DataFrame:
     return facts.join(warehouse.merge_ledger.read().select(*_KEY, "origin"), _KEY, "left").fillna({"origin": "kept"})
 
 
+def _upsert_facts(table: PartitionedTable, changed: DataFrame) -> None:
+    """Merges add no fact without a price. A marker says that the old ones are gone, and a rebuild replaces it too."""
+    marker = files.join(table.path, "_ALL_PRICED")
+    if not files.exists(table.spark, marker):
+        changed = changed.unionByName(table.read().where(F.isnull("retail_price") & F.isnull("wholesale_price")))
+    table.upsert(materialize(changed), _FACT_KEY, keep=has_a_price())
+    files.write_text(table.spark, marker, "")
+
+
 def _changed_days(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """For each day with a usable report: its new ledger entry and its new prices."""
     reported = materialize(deciding_reports(feed, F.max).withColumn("year_month", year_month()))

@@ -43,15 +43,18 @@ def run_overview(spark: SparkSession, output: str) -> DataFrame:
     return matrix
 
 
-def run_selection_export(spark: SparkSession, selections_path: str, output: str) -> DataFrame:
-    """Export the warehouse rows of each selection as CSV, in a folder of its own; return what was written.
+def export_selected(rows: DataFrame, path: str) -> None:
+    """Write `Warehouse.selected` as CSV, with a folder for each selection that has rows.
 
-    A large selection is spread over several files, each with a header. One without rows gets no folder.
+    A large selection is spread over several files, each with a header.
     """
-    path = Layout(output).exports
-    rows = Warehouse(spark, output).open().view().select(*dashboard.EXPORT_COLUMNS)
-    selected = dashboard.apply_selections(rows, tables.read(spark, selections_path, tables.SELECTIONS))
-    write_csv(selected.hint("rebalance", "selection_id"), path, ["selection_id"])
+    write_csv(rows.hint("rebalance", "selection_id"), path, ["selection_id"])
+
+
+def run_selection_export(spark: SparkSession, selections_path: str, output: str) -> DataFrame:
+    """Export the warehouse rows of each selection as CSV, in a folder of its own; return what was written."""
+    path, selections = Layout(output).exports, tables.read(spark, selections_path, tables.SELECTIONS)
+    export_selected(Warehouse(spark, output).selected(selections), path)
     return read_csv(spark, path, EXPORT).fillna("")
 
 

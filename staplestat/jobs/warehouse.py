@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staplestat.jobs.layout import Layout
-from staplestat.operators import star
+from staplestat.operators import dashboard, star
 from staplestat.operators.feed import REPORT
 from staplestat.operators.panel import with_margin
 from staplestat.session import run_together
 from staplestat.sources import files, tables
 from staplestat.sources.run_log import logged_run
+from staplestat.sources.scratch import materialize
 from staplestat.sources.upsert import BUCKET, PartitionedTable
 
 DIMENSIONS = {
@@ -47,6 +48,8 @@ MERGE_LEDGER = (
 
 # A commodity has at most a row per state and day, so a month of this many makes a file of a few megabytes.
 COMMODITIES_PER_BUCKET = 256
+# Up to this many wanted commodities are handed to the Parquet reader, which skips the pages of all others.
+_MAX_PUSHED_IDS = 1000
 
 logger = logging.getLogger(__name__)
 
@@ -55,8 +58,8 @@ logger = logging.getLogger(__name__)
 class Warehouse:
     """The star schema below an output folder.
 
-    Facts are partitioned by month and by a bucket of commodities. The dimensions are Parquet tables, so Spark knows
-    their size and broadcasts them only while they are small.
+    Facts are partitioned by month and by a bucket of commodities, and sorted by commodity within each file. The
+    dimensions are Parquet tables, so Spark knows their size and broadcasts them only while they are small.
     """
 
     spark: SparkSession
@@ -67,8 +70,8 @@ class Warehouse:
 
     @property
     def facts(self) -> PartitionedTable:
-        schema = f"{TABLES[FACTS]}, year_month string"
-        return PartitionedTable(self.spark, self.location(FACTS), schema, "year_month", ["commodity_id"])
+        schema, order = f"{TABLES[FACTS]}, year_month string", ["commodity_id", "state_id", "date"]
+        return PartitionedTable(self.spark, self.location(FACTS), schema, "year_month", ["commodity_id"], order)
 
     @property
     def merge_ledger(self) -> PartitionedTable:
@@ -79,7 +82,25 @@ class Warehouse:
 
     def open(self) -> star.StarSchema:
         """The tables as they are stored now. Open them again after a merge or a rebuild."""
-        return star.StarSchema(*map(self.table, DIMENSIONS), self.facts.read())
+        return star.StarSchema(*self._dimensions(), self.facts.read())
+
+    def selected(self, selections: DataFrame) -> DataFrame:
+        """The view's rows, once for each `selection_id` that covers them.
+
+        Only the files of the months and buckets that some selection asks for are opened.
+        """
+        dim_state, dim_commodity, dim_date = self._dimensions()
+        cells = materialize(dashboard.wanted_cells(selections, dim_commodity, dim_date))
+        partitions, ids = run_together(
+            self.spark,
+            lambda: self.facts.partitions_of(cells),
+            lambda: [number for (number,) in cells.select("commodity_id").distinct().take(_MAX_PUSHED_IDS + 1)],
+        )
+        facts = self.facts.read(partitions)
+        if len(ids) <= _MAX_PUSHED_IDS:
+            facts = facts.where(F.col("commodity_id").isin(ids))
+        view = star.StarSchema(dim_state, dim_commodity, dim_date, facts).view()
+        return dashboard.apply_selections(view.select(*dashboard.EXPORT_COLUMNS), selections)
 
     def publish(self, database: str) -> None:
         """Create or replace the tables and the view in a catalog database, for other sessions and BI tools.
@@ -111,6 +132,11 @@ class Warehouse:
         """Add members in a folder named after the number already there, so a repeated attempt replaces it."""
         tables.overwrite(members, files.join(self.location(name), f"added_after={self.table(name).count()}"))
 
+    def _dimensions(self) -> list[DataFrame]:
+        if not all(files.exists(self.spark, self.location(name)) for name in TABLES):
+            raise FileNotFoundError(f"No warehouse is stored below {self.output}. Build it from a panel first.")
+        return [self.table(name) for name in DIMENSIONS]
+
 
 def run_warehouse(spark: SparkSession, panel_path: str, output: str, buckets: int | None = None) -> star.StarSchema:
     """Build the star schema below `output` from a wide panel, replacing all of it, and register its names.

@@ -6,7 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staplestat.functions.prices import month_number, month_start, year_month
 from staplestat.operators.joins import attach, lookup, union_all
+from staplestat.operators.panel import has_positive_prices
 from staplestat.operators.quantiles import exact_quantiles
 from staplestat.operators.ranking import with_row_number
 from staplestat.operators.star import MEASURES
@@ -59,6 +61,41 @@ def apply_selections(rows: DataFrame, selections: DataFrame) -> DataFrame:
     return rows.join(lookup(requests), list(SERIES_KEY)).where(in_range).select("selection_id", *rows.columns)
 
 
+def wanted_cells(selections: DataFrame, dim_commodity: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Each `commodity_id` and `year_month` in which some selection can have rows. No fact is read for this."""
+    span = dim_date.agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"))
+    start, end = F.greatest("date_start", "first_day"), F.least("date_end", "last_day")
+    possible = attach(selections, span, []).where((F.size("states") > 0) & F.isnotnull("first_day") & (start <= end))
+    stretches = possible.select(
+        F.explode("commodities").alias("commodity"), month_number(start).alias("first"), month_number(end).alias("last")
+    )
+    months = stretches.join(dim_commodity, "commodity").withColumn("month", F.explode(F.sequence("first", "last")))
+    return months.select("commodity_id", year_month(month_start("month")).alias("year_month")).distinct()
+
+
+def scatter_points(selected: DataFrame) -> DataFrame:
+    """The selected rows that fit on logarithmic price axes. None is sampled away."""
+    return selected.where(has_positive_prices()).drop("margin_pct")
+
+
+def selection_summaries(selections: DataFrame, selected: DataFrame) -> DataFrame:
+    """One row per selection: its `status`, its numbers of rows, margins and `scatter_points`, and the points' ranges.
+
+    The status is 'nothing_selected' if one of its lists is empty, 'no_data' if it has no rows, and else 'ok'.
+    """
+    ranges = [
+        end(F.when(has_positive_prices(), F.col(f"{side}_price"))).alias(f"{side}_{name}")
+        for side in ("wholesale", "retail")
+        for name, end in (("min", F.min), ("max", F.max))
+    ]
+    counts = {"n_rows": F.count("*"), "n_margins": F.count("margin_pct"), "n_points": F.count_if(has_positive_prices())}
+    figures = selected.groupBy("selection_id").agg(*[value.alias(name) for name, value in counts.items()], *ranges)
+    is_blank = (F.size("states") == 0) | (F.size("commodities") == 0)
+    status = F.when(is_blank, "nothing_selected").when(F.isnull("n_rows"), "no_data").otherwise("ok").alias("status")
+    summaries = selections.join(figures, "selection_id", "left").select("selection_id", status, *figures.columns[1:])
+    return summaries.fillna(0, list(counts))
+
+
 def color_cap(cells: DataFrame, quantile: float = COLOR_CAP_QUANTILE) -> DataFrame:
     """One row: where the colour scale for the `cell_medians` ends; 1 if there are none."""
     cap = exact_quantiles(cells.select("median_margin"), [], "median_margin", {"color_cap": quantile})

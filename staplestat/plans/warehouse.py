@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staplestat.jobs.explore import run_explore
 from staplestat.jobs.merge import run_merge
 from staplestat.jobs.serving import run_overview, run_selection_export
 from staplestat.jobs.warehouse import DIMENSIONS, Warehouse, run_warehouse
@@ -67,6 +68,11 @@ def job_selection_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_selection_export(spark, tables.location(data_dir, "selections"), _folder_with_warehouse(spark, data_dir))
 
 
+def job_dashboard_explore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every dashboard selection's scatter points, histogram and download, and return its status and counts."""
+    return run_explore(spark, tables.location(data_dir, "selections"), _folder_with_warehouse(spark, data_dir))
+
+
 def selection_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The margin histogram of every dashboard selection."""
     selected = dashboard.apply_selections(load_margins(spark, data_dir), tables.load(spark, data_dir, "selections"))

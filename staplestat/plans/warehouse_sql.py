@@ -72,6 +72,18 @@ JOB_SELECTION_EXPORT = f"""
     WHERE list_contains(states, state) AND date BETWEEN date_start AND date_end
 """
 
+JOB_DASHBOARD_EXPLORE = f"""
+    WITH selected AS (SELECT *, retail_price > 0 AND wholesale_price > 0 AS is_point FROM ({JOB_SELECTION_EXPORT}))
+    SELECT selection_id,
+           CASE WHEN bool_or(len(states) = 0 OR len(commodities) = 0) THEN 'nothing_selected'
+                WHEN count(date) = 0 THEN 'no_data' ELSE 'ok' END AS status,
+           count(date) AS n_rows, count(margin_pct) AS n_margins, count(*) FILTER (is_point) AS n_points,
+           min(wholesale_price) FILTER (is_point) AS wholesale_min,
+           max(wholesale_price) FILTER (is_point) AS wholesale_max,
+           min(retail_price) FILTER (is_point) AS retail_min, max(retail_price) FILTER (is_point) AS retail_max
+    FROM selections LEFT JOIN selected USING (selection_id) GROUP BY selection_id
+"""
+
 SELECTION_HISTOGRAMS = f"""
     WITH selected AS (FROM ({JOB_SELECTION_EXPORT}) WHERE margin_pct IS NOT NULL),
     {binned("selected", "PARTITION BY selection_id")}

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -52,6 +52,8 @@ SERIES_KEY = ("state", "commodity")
 PANEL_KEY = (*SERIES_KEY, "date")
 LONG_KEY = ("date", "state", "market", "commodity")
 
+_SORTED_PAGE_ROWS = 1024
+
 
 def column_names(schema: str) -> list[str]:
     """The names in a schema that is written as DDL."""
@@ -95,7 +97,17 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> None:
+def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrameWriter:
+    """With `sort_by`, each file is sorted and has small pages, so a filter on the first of these columns skips most."""
+    if not sort_by:
+        return rows.write.partitionBy(*partition_by)
+    writer = rows.sortWithinPartitions(*partition_by, *sort_by).write.partitionBy(*partition_by)
+    return writer.option("parquet.page.row.count.limit", _SORTED_PAGE_ROWS)
+
+
+def overwrite(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True, sort_by: Sequence[str] = ()
+) -> None:
     """Replace a whole Parquet table.
 
     With `rebalance`, large partitions are split over tasks and small ones share a task, which keeps files few
@@ -103,5 +115,4 @@ def overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = (), reba
     """
     if partition_by and rebalance:
         rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    parquet_writer(rows, partition_by, sort_by).option("partitionOverwriteMode", "static").parquet(path, "overwrite")

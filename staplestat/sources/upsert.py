@@ -24,6 +24,7 @@ class PartitionedTable:
 
     With `bucket_by`, each of those is split further by a hash of these columns, so that a change to one key leaves
     most others alone. The number of buckets is kept beside the table, because it decides where every key lies.
+    Every write keeps the files sorted by `sort_by`.
     """
 
     spark: SparkSession
@@ -31,14 +32,17 @@ class PartitionedTable:
     schema: str
     partition: str | None
     bucket_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
-    def read(self) -> DataFrame:
-        return self._stored().select(*tables.column_names(self.schema))
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those of some of the folders that `partitions_of` names. No other file is opened."""
+        stored = self._stored() if partitions is None else self._stored().where(self._folder.isin(list(partitions)))
+        return stored.select(*tables.column_names(self.schema))
 
     def overwrite(self, rows: DataFrame, buckets: int = 1) -> None:
         """Replace the whole table, which may change its number of buckets."""
         files.write_text(self.spark, self._bucket_count, str(buckets))
-        tables.overwrite(self._placed(rows), self.path, self._levels)
+        tables.overwrite(self._placed(rows), self.path, self._levels, sort_by=self.sort_by)
 
     def start_with(self, buckets: int) -> None:
         """Set the number of buckets, unless the table already has one."""
@@ -53,7 +57,7 @@ class PartitionedTable:
         changes = changes.select(*tables.column_names(self.schema))
         surviving = changes if keep is None else changes.where(keep)
         if not files.exists(self.spark, self.path):
-            tables.overwrite(self._placed(surviving), self.path, self._levels)
+            tables.overwrite(self._placed(surviving), self.path, self._levels, sort_by=self.sort_by)
             return
         touched = self.partitions_of(changes)
         untouched_rows = self.current_rows(touched).join(changes, list(key), "left_anti")
@@ -72,8 +76,7 @@ class PartitionedTable:
     def current_rows(self, partitions: Sequence[str]) -> DataFrame:
         """The rows of some partitions as a writer must see them: after any interrupted change is finished."""
         self.recover()
-        wanted = F.from_json(F.lit(json.dumps(list(partitions))), "array<string>")
-        return self._stored().where(F.array_contains(wanted, self._folder)).select(*tables.column_names(self.schema))
+        return self.read(partitions)
 
     def replace_partitions(self, partitions: Sequence[str], rows: DataFrame) -> None:
         """Make `rows` the whole content of `partitions`. They may be derived from `current_rows`."""
@@ -91,8 +94,9 @@ class PartitionedTable:
         if not journal.endswith("]"):
             return
         staged = tables.read(self.spark, self._staging, self.schema)
-        writer = self._placed(staged).hint("rebalance", *self._levels).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self._levels)
+        placed = self._placed(staged).hint("rebalance", *self._levels)
+        writer = tables.parquet_writer(placed, self._levels, self.sort_by)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
         for emptied in set(json.loads(journal)) - set(self.partitions_of(staged)):
             tables.overwrite(staged.limit(0).drop(*self._levels), files.join(self.path, emptied))
         files.write_text(self.spark, self._journal, "")
