@@ -1,7 +1,8 @@
 """Reports as one nested JSON document.
 
 A document is a nested dict. A DataFrame in it becomes a list of records. Some lists grow with the number of
-commodities, so the executors write them, and their bytes are streamed into the document without being held.
+commodities, so the executors write them, and their bytes are streamed into the document without being held. An
+index beside the document says between which bytes each list lies, so that many tasks can read a long one back.
 """
 
 import datetime
@@ -9,13 +10,14 @@ import json
 import math
 from collections.abc import Iterator, Mapping
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staplestat.session import run_together
-from staplestat.sources import files
+from staplestat.session import MAX_WHOLE_FILE_BYTES, run_together, size_limit, task_budget
+from staplestat.sources import files, seekable
 from staplestat.sources.scratch import temporary_folder
 
 
@@ -32,15 +34,21 @@ def _plain(value: Any) -> Any:
     return None if isinstance(value, float) and not math.isfinite(value) else value
 
 
-def _pieces(value: Any, indent: str = "") -> Iterator[str | DataFrame]:
+class _Records(NamedTuple):
+    section: str
+    table: DataFrame
+
+
+def _pieces(value: Any, *keys: str) -> Iterator[str | _Records]:
     """The text of a document in order, with each table standing for its records."""
+    indent = "  " * len(keys)
     if isinstance(value, DataFrame):
-        yield from ("[\n ", value, f"{indent}]")
+        yield from ("[\n ", _Records(".".join(keys), value), f"{indent}]")
     elif isinstance(value, Mapping):
         yield "{"
         for number, (key, entry) in enumerate(value.items()):
             yield f"{',' if number else ''}\n{indent}  {json.dumps(key, ensure_ascii=False)}: "
-            yield from _pieces(entry, f"{indent}  ")
+            yield from _pieces(entry, *keys, key)
         yield f"\n{indent}}}"
     else:
         yield json.dumps(_plain(value), ensure_ascii=False)
@@ -57,16 +65,47 @@ def write_document(spark: SparkSession, path: str, document: Mapping[str, Any])
     """Write `document` as one UTF-8 JSON file. Dates become ISO text, and non-finite numbers null."""
     pieces = [*_pieces(document), "\n"]
     with temporary_folder(spark, "records") as scratch:
-        folders = {
-            place: files.join(scratch, str(place)) for place, own in enumerate(pieces) if not isinstance(own, str)
-        }
-        run_together(spark, *[partial(_write_records, pieces[place], folder) for place, folder in folders.items()])
+        lists = {place: piece for place, piece in enumerate(pieces) if isinstance(piece, _Records)}
+        folders, spans = {place: files.join(scratch, str(place)) for place in lists}, {}
+        run_together(spark, *[partial(_write_records, lists[place].table, folders[place]) for place in lists])
+        files.write_text(spark, _index_of(path), "")
         with files.created(spark, path) as stream:
             for place, piece in enumerate(pieces):
-                if place in folders:
+                if place in lists:
+                    start = stream.getPos()
                     files.copy_parts(spark, folders[place], stream, skip=len(","))
+                    spans[piece.section] = start, stream.getPos()
                 else:
                     stream.write(piece.encode("utf-8"))
+    files.write_text(spark, _index_of(path), json.dumps([files.version(spark, path), spans]) + "\n")
+
+
+def _index_of(path: str) -> str:
+    return f"{path}.index"
+
+
+def _span_of(spark: SparkSession, path: str, section: str) -> range:
+    """The bytes of a list, or none if the index is absent, cut short or older than the document."""
+    index = files.read_text(spark, _index_of(path))
+    version, spans = json.loads(index) if index.endswith("\n") else (None, {})
+    return range(*spans[section]) if section in spans and version == files.version(spark, path) else range(0)
+
+
+def _lines_within(spark: SparkSession, path: str, span: range, share_bytes: int) -> DataFrame:
+    """The `line`s in a span of a file. It is cut into shares, and a line belongs to the one in which it starts."""
+    location, starts = files.qualified(spark, path), span[::share_bytes]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with seekable.open_file(location) as file:
+            for start in (start for batch in batches for start in batch["id"].to_pylist()):
+                file.seek(start - 1)
+                file.readline(1 if start == span.start else -1)
+                if (left := min(start + share_bytes, span.stop) - file.tell()) > 0:
+                    lines = (file.read(left - 1) + file.readline()).splitlines()
+                    yield pa.record_batch({"line": pa.array([line.lstrip(b",") for line in lines], pa.string())})
+
+    shares = spark.range(starts.start, starts.stop, starts.step, min(len(starts), task_budget(spark)))
+    return shares.mapInArrow(read, "line string")
 
 
 def read_document(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -75,7 +114,14 @@ def read_document(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str, section: str, record_schema: str) -> DataFrame:
-    """The list of records at `section`, such as 'confounder_model.state_effects', as a table."""
+    """The list of records at `section`, such as 'confounder_model.state_effects', as a table.
+
+    One task parses a small document. Of a large one, only the list's own bytes are read, by as many tasks as it takes.
+    """
+    span, limit = _span_of(spark, path, section), size_limit(spark, MAX_WHOLE_FILE_BYTES)
+    if span and files.version(spark, path)[0] > limit and seekable.is_reachable(spark, path):
+        parsed = F.from_json("line", record_schema, {"mode": "FAILFAST"}).alias("record")
+        return _lines_within(spark, path, span, max(limit, 1)).select(parsed).select("record.*")
     outermost, *inner = section.split(".")
     nested = f"array<struct<{record_schema}>>"
     for name in reversed(inner):

@@ -28,6 +28,13 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.isDirectory(path)
 
 
+def version(spark: SparkSession, location: str) -> list[int]:
+    """A file's size in bytes and the time of its last change."""
+    file_system, path = resolve(spark, location)
+    status = file_system.getFileStatus(path)
+    return [status.getLen(), status.getModificationTime()]
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """`location` with its scheme and absolute path, as Spark's file sources report it."""
     file_system, path = resolve(spark, location)

@@ -18,11 +18,12 @@ from staplestat.jobs.serving import run_evidence
 from staplestat.jobs.warehouse import Warehouse
 from staplestat.operators.outliers import outlier_sensitivity
 from staplestat.plans import description, dynamics, inference, model
-from staplestat.sources import run_log, tables
+from staplestat.session import MAX_WHOLE_FILE_BYTES
+from staplestat.sources import files, run_log, tables
 from staplestat.sources.documents import read_records, write_document
 from staplestat.sources.failures import RejectedInput
 from tests.awkward_tables import HEADER, archive_path, export
-from tests.helpers import assert_same_rows, file_versions, land, records, stopped_at, write_file
+from tests.helpers import assert_same_rows, file_versions, land, records, settings, stopped_at, write_file
 
 
 def _document(output):
@@ -115,6 +116,21 @@ def test_record_lists_round_trip(spark, tmp_path):
     assert json.loads(Path(path).read_text(encoding="utf-8"))["outer"]["undefined"] is None
 
 
+@pytest.mark.parametrize("share_bytes", [7, 1000])
+def test_many_tasks_read_a_long_list_of_the_one_document(spark, tmp_path, share_bytes):
+    path, name = tmp_path / "report é.json", F.repeat(F.lit('é\n",'), (F.col("id") % 9).cast("int")).alias("name")
+    rows = spark.range(300, numPartitions=3).select("id", name)
+    write_document(spark, str(path), {"näme": rows.limit(5), "outer": {"rows": rows, "none": rows.limit(0)}})
+    assert json.loads(path.read_text("utf-8"))["outer"]["rows"] == records(rows)
+    with settings(spark, {MAX_WHOLE_FILE_BYTES: share_bytes}):
+        read = read_records(spark, str(path), "outer.rows", "id long, name string")
+        assert records(read) == records(rows) and read.select(F.spark_partition_id()).distinct().count() > 8
+        assert read_records(spark, str(path), "outer.none", "id long").isEmpty()
+
+        files.write_text(spark, str(path), json.dumps({"outer": {"rows": [{"id": 7}] * 200}}))
+        assert read_records(spark, str(path), "outer.rows", "id long").collect() == [(7,)] * 200
+
+
 def _prices(state, day):
     """Retail and wholesale; one retail price is missing, and the states' margins do not overlap."""
     return "" if (state, day) == (2, 0) else 22 + 2 * state + day / 4, 2000 + 10 * day
