@@ -1,20 +1,26 @@
 """Constant borders: states that were split or merged count as one region, so that series compare across years."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staplestat.functions.prices import margin
 from staplestat.operators.joins import lookup, union_all
-from staplestat.operators.lineage_graph import downstream
 from staplestat.operators.panel import PRICE_COLUMNS, margins
+from staplestat.sources.scratch import materialize_observing
 
 
 def regions(state_register: DataFrame) -> DataFrame:
     """`state` and `region` for each name that border changes connect to another. A region has its first name."""
-    links = state_register.select("state", F.explode(F.array("split_from", "merged_into")).alias("other"))
-    both_ways = links.union(links.select("other", "state")).toDF("source", "target")
-    first_name = F.min(F.least("source", "target")).alias("region")
-    return downstream(both_ways).groupBy(F.col("source").alias("state")).agg(first_name)
+    changes = state_register.select(F.array_compact(F.array("state", "split_from", "merged_into")).alias("names"))
+    changes = changes.where(F.size(F.array_distinct("names")) > 1).withColumn("region", F.array_min("names"))
+    # Each pass hands a change the first name that any change to one of its states knows.
+    while True:
+        named = changes.select("names", "region", F.explode("names").alias("state"))
+        known = named.withColumn("first", F.min("region").over(Window.partitionBy("state"))).groupBy("names")
+        moved = known.agg(F.min("first").alias("region"), (F.min("first") < F.min("region")).alias("has_moved"))
+        changes, figures = materialize_observing(moved, n_moved=F.count_if("has_moved"))
+        if not figures["n_moved"]:
+            return changes.select(F.explode("names").alias("state"), "region").distinct()
 
 
 def constant_border_panel(panel: DataFrame, state_register: DataFrame) -> DataFrame:

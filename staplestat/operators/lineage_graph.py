@@ -64,11 +64,20 @@ def _join_on_via(first_parts: DataFrame, rests: DataFrame) -> DataFrame:
 
 
 def reached_from(graph_edges: DataFrame, origin: str) -> DataFrame:
-    """Each `target` derived from one dataset, the fewest `hops` to it, and the `job_name` of the last hop."""
-    paths = downstream(graph_edges).where(F.col("source") == origin).select(F.col("target").alias("source"), "hops")
-    last_steps = graph_edges.join(paths, "source", "left").where(F.isnotnull("hops") | (F.col("source") == origin))
-    nearest = F.min(F.struct((F.coalesce("hops", F.lit(0)) + 1).alias("hops"), "job_name"))
-    return last_steps.groupBy("target").agg(nearest.alias("step")).select("target", "step.job_name", "step.hops")
+    """Each `target` derived from one dataset, the fewest `hops` to it, and the `job_name` of the last hop.
+
+    The search goes outward from the origin, so the rest of the graph adds nothing to what it holds.
+    """
+    steps = graph_edges.where(F.col("source") == origin)
+    reached = steps.select("target", F.lit(0).cast("long").alias("hops"), "job_name").limit(0)
+    for hops in count(1):
+        found = reached.union(steps.select("target", F.lit(hops), "job_name")).groupBy("target")
+        nearest = found.agg(F.min(F.struct("hops", "job_name")).alias("step")).select("target", "step.*")
+        reached, figures = materialize_observing(nearest, farthest=F.max("hops"))
+        if figures["farthest"] != hops:
+            return reached.select("target", "job_name", "hops")
+        frontier = reached.where(F.col("hops") == hops).select(F.col("target").alias("source"))
+        steps = graph_edges.join(frontier, "source", "left_semi")
 
 
 def downstream(graph_edges: DataFrame) -> DataFrame:
