@@ -3,12 +3,18 @@
 import re
 import zlib
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
-# What the markup declares a part of the page to be, from least to most likely to be the main text.
-FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
-_HIDDEN = -1
+# A block's zone has a bit for each of these elements that lies around it. Its higher bits tell apart articles that
+# lie in different containers, such as a story and a teaser.
+MAIN, ARTICLE = 1, 2
+
+# What a block is: text loose in a container, a paragraph or the like, a top heading, or mostly links.
+LOOSE, PROSE, HEADLINE, LINKS = range(4)
+
+# How firmly the markup calls a container furniture: by one word among others, by its whole name, or by its tag or role.
+HINTED, NAMED, DECLARED = 1, 2, 3
 
 # HTML elements by the part they play.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -16,14 +22,14 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
-_PROSE = frozenset(
-    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre table tbody td tfoot th "
-    "thead tr ul".split()
-)
-_UNSEEN = frozenset(
-    "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | frozenset(
+    "blockquote caption dd dl dt figcaption figure hgroup li ol p pre table tbody td tfoot th thead tr ul".split()
 )
-_FURNISHING = frozenset("aside dialog footer form menu nav".split())
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.I) for tag in "iframe script style textarea title".split()}
+_UNSEEN = {*"audio button canvas datalist noscript object select svg template video".split(), *_RAW_TEXT_ENDS}
+_FURNISHING = frozenset("aside dialog fieldset footer label menu nav".split())
+_FURNISHING_ROLES = frozenset("banner complementary contentinfo dialog menu navigation search toolbar".split())
 
 # Elements that end when one of these begins.
 _ENDED_BY = {
@@ -35,16 +41,32 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 
-# Words in a class, id or role that sites use for what surrounds an article.
+# Words in a class or id that sites use for what surrounds an article, and words that only give a shape or a position.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies reply share sidebar social sponsor sponsored subscribe toolbar".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
+    "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
+    "share sidebar social sponsor sponsored subscribe toolbar".split()
+)
+_SHAPE_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons container form global icons inner item items left link "
+    "links list main page panel posts primary reader right secondary section signup site slot stories text thread top "
+    "unit user widget wrap wrapper".split()
 )
 # Class names such as "has-sidebar" or "tag-social" describe an element and do not say what it is.
-_DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+_DESCRIPTIVE = re.compile(r"(?:has|with|no|tag|category)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+
+# A tag, a comment or a declaration. As in browsers, one that is never closed runs to the end of the page.
+_MARKUP = re.compile(
+    r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >?
+           | !-- (?: -?> | .*? (?: --!?> | \Z ) )
+           | [!?/] [^>]*+ >? )""",
+    re.S | re.X,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_TELLING_ATTRIBUTE = re.compile("class|hidden|id|role|style", re.I)
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 # Python refuses to read numbers of thousands of digits. Eight are already beyond every code point.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -52,101 +74,156 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 class Block(NamedTuple):
     """`slot` is the same for the paragraphs, headings and lists of one container and of containers like it.
 
-    `outer_slot` is that of the container around it.
+    `outer_slot` is that of the container around it, and `mark` the innermost container that may be furniture.
     """
 
     text: str
+    kind: int
     zone: int
+    mark: int
     slot: int
     outer_slot: int
-    is_links: bool
+
+
+class Page(NamedTuple):
+    """For each mark, `marks` has the mark around it and how firm it is. Mark 0 is the page itself."""
+
+    blocks: list[Block]
+    marks: list[list[int]]
 
 
 class _Element(NamedTuple):
     tag: str
+    is_hidden: bool
+    kind: int
     zone: int
+    mark: int
     slot: int
     outer_slot: int
 
 
-def _zone(tag: str, attributes: dict, names: set[str], around: int) -> int:
-    is_hidden = "hidden" in attributes or _NOT_SHOWN.search(attributes.get("style") or "")
-    if around == _HIDDEN or tag in _UNSEEN or is_hidden:
-        return _HIDDEN
-    if tag == "main" or attributes.get("role") == "main":
-        return max(MAIN, around)
-    if tag in ("html", "body"):
-        return around
-    is_page_header = around != ARTICLE and (tag == "header" or "header" in names)
-    if around == FURNITURE or tag in _FURNISHING or is_page_header or names & _FURNITURE_WORDS:
-        return FURNITURE
-    return ARTICLE if tag == "article" else around
+def _firmness_of_name(name: str, zone: int) -> int:
+    """'share-buttons' names furniture, whereas 'related-work' only hints at it. An article's header is its own."""
+    words = {word.lower() for word in _NAME_WORD.findall(name)}
+    telling = words & _FURNITURE_WORDS - ({"header"} if zone else set())
+    if not telling or _DESCRIPTIVE.match(name):
+        return 0
+    return NAMED if words <= telling | _SHAPE_WORDS else HINTED
 
 
-def _child(parent: _Element, tag: str, attributes: dict) -> _Element:
-    stays_in_slot = tag in _INLINE or (tag in _PROSE and "class" not in attributes)
-    if stays_in_slot and not attributes:
-        return _Element(tag, *parent[1:])
-    label = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-    names = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE.sub("", label))} if label else set()
-    slots = parent[2:] if stays_in_slot else (zlib.crc32(f"{tag} {label}".encode(), parent.slot), parent.slot)
-    return _Element(tag, _zone(tag, attributes, names, parent.zone), *slots)
-
-
-class _BlockReader(HTMLParser):
+def _firmness(parent: _Element, tag: str, attributes: dict[str, str]) -> int:
+    if tag in _FURNISHING or attributes.get("role") in _FURNISHING_ROLES:
+        return DECLARED
+    if tag in ("html", "body"):
+        return 0
+    # The id of a heading is made from its words.
+    names = f"{attributes.get('class', '')} {'' if tag in _HEADINGS else attributes.get('id', '')}".split()
+    if parent.tag in ("", "html", "body") and "header" in (tag, *names):
+        return DECLARED
+    if tag == "form" or (tag == "header" and not parent.zone):
+        return NAMED
+    firmness = max((_firmness_of_name(name, parent.zone) for name in names), default=0)
+    return 0 if firmness == HINTED and tag in _INLINE else firmness
+
+
+class _PageReader:
     def __init__(self) -> None:
-        HTMLParser.__init__(self)
-        self.blocks: list[Block] = []
-        self.open, self.open_tags = [_Element("", UNMARKED, 0, 0)], Counter()
+        self.page = Page([], [[0, 0]])
+        self.open, self.open_tags = [_Element("", False, LOOSE, 0, 0, 0, 0)], Counter()
         self.parts, self.link_chars, self.holder = [], 0, self.open[0]
-
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag not in _INLINE and tag not in _UNSEEN and self.open[-1].zone != _HIDDEN:
+        self.headline_mark: int | None = None
+        self.has_unmarked_article = False
+
+    def child(self, tag: str, written: str) -> _Element:
+        parent, attributes = self.open[-1], {}
+        if written and _TELLING_ATTRIBUTE.search(written):
+            attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written)}
+        is_hidden = attributes and ("hidden" in attributes or _NOT_SHOWN.search(attributes.get("style", "")))
+        if parent.is_hidden or tag in _UNSEEN or is_hidden:
+            return _Element(tag, True, *parent[2:])
+        kind = parent.kind if tag in _INLINE else HEADLINE if tag in ("h1", "h2") else PROSE if tag in _PROSE else LOOSE
+        is_running_text = tag in _PROSE or (tag == "section" and parent.zone)
+        stays_in_slot = tag in _INLINE or (is_running_text and "class" not in attributes)
+        if stays_in_slot and not attributes:
+            return _Element(tag, False, kind, *parent[3:])
+
+        zone, mark = parent.zone, parent.mark
+        if tag == "article" and not zone & ARTICLE:
+            zone |= ARTICLE | parent.slot << 2
+        if tag == "main" or attributes.get("role") == "main":
+            zone, mark = zone | MAIN, 0
+        elif firmness := _firmness(parent, tag, attributes):
+            self.page.marks.append([mark, firmness])
+            mark = len(self.page.marks) - 1
+        self.has_unmarked_article |= tag == "article" and not mark
+        label = f"{tag} {attributes.get('class')} {tag != 'section' and attributes.get('id')}"
+        slots = parent[5:] if stays_in_slot else (zlib.crc32(label.encode(), parent.slot), parent.slot)
+        return _Element(tag, False, kind, zone, mark, *slots)
+
+    def start(self, tag: str, written: str) -> None:
+        if tag not in _INLINE and tag not in _UNSEEN and not self.open[-1].is_hidden:
             self.end_block()
-            if self.open_tags["p"] and tag not in _VOID:
-                self.handle_endtag("p")
+            if tag not in _VOID:
+                self.end("p")
             while tag in _ENDED_BY.get(self.open[-1].tag, ()):
-                self.handle_endtag(self.open[-1].tag)
-        if tag in _VOID:
-            return
-        self.open.append(_child(self.open[-1], tag, dict(attrs)))
-        self.open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if not self.open_tags[tag]:
-            return
-        while True:
+                self.end(self.open[-1].tag)
+        if tag not in _VOID:
+            self.open.append(self.child(tag, written))
+            self.open_tags[tag] += 1
+        if tag == "h1" and self.headline_mark is None and self.page.marks[self.open[-1].mark][1] != DECLARED:
+            self.headline_mark = self.open[-1].mark
+
+    def end(self, tag: str) -> None:
+        while self.open_tags.get(tag):
             closed = self.open.pop()
             self.open_tags[closed.tag] -= 1
-            if closed.tag not in _INLINE and closed.zone != _HIDDEN:
+            if closed.tag not in _INLINE and not closed.is_hidden:
                 self.end_block()
             if closed.tag == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
+    def text(self, written: str) -> None:
         element = self.open[-1]
-        if element.zone == _HIDDEN or (self.parts and element.zone < self.holder.zone):
+        if element.is_hidden or (self.parts and element.mark > self.holder.mark):
             return
-        if not self.parts or element.zone > self.holder.zone:
+        if not self.parts or element.mark < self.holder.mark:
             self.end_block()
             self.holder = element
-        self.parts.append(data)
-        self.link_chars += len(data.strip()) if self.open_tags["a"] else 0
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Read `<![...` as a comment, as browsers do. The base class raises on keywords that it does not know."""
-        return self.parse_bogus_comment(start, report)
+        self.parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", written)) if "&" in written else written)
+        self.link_chars += len(self.parts[-1].strip()) if self.open_tags.get("a") else 0
 
     def end_block(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
-            self.blocks.append(Block(text, *self.holder[1:], 2 * self.link_chars > len(text)))
+            is_links = 2 * self.link_chars > len(text) and not (self.holder.kind == HEADLINE and self.holder.zone)
+            self.page.blocks.append(Block(text, LINKS if is_links else self.holder.kind, *self.holder[3:]))
         self.parts, self.link_chars = [], 0
 
+    def finish(self) -> Page:
+        """A name around the headline is only a hint. Beside an article that has none, all other names are meant."""
+        self.end_block()
+        mark = self.headline_mark
+        while mark:
+            around = self.page.marks[mark]
+            mark, around[1] = around[0], HINTED if around[1] == NAMED else around[1]
+        for around in self.page.marks if self.has_unmarked_article else ():
+            around[1] = DECLARED if around[1] == NAMED else around[1]
+        return self.page
+
 
-def read_blocks(html: str | None) -> list[Block]:
+def read_page(html: str | None) -> Page:
     """The blocks in page order, with references decoded and white space collapsed. Broken markup is tolerated."""
-    reader = _BlockReader()
-    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html or ""))
-    reader.close()
-    reader.end_block()
-    return reader.blocks
+    html, reader, done = html or "", _PageReader(), 0
+    while markup := _MARKUP.search(html, done):
+        if markup.start() > done:
+            reader.text(html[done : markup.start()])
+        (is_end, tag, attributes), done = markup.groups(""), markup.end()
+        if is_end:
+            reader.end(tag.lower())
+        elif tag := tag.lower():
+            reader.start(tag, attributes)
+            if attributes.endswith("/") and _SELF_CLOSING.search(attributes[-2:]):
+                reader.end(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                done = _RAW_TEXT_ENDS[tag].search(html, done).start()
+    reader.text(html[done:])
+    return reader.finish()

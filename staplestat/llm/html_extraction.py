@@ -4,56 +4,53 @@ The token streams of a host's pages are laid end to end and their suffixes sorte
 agree in their first `min_tokens` tokens form an interval, and an interval that spans several pages is text that the
 host repeats. Blocks covered by such text are removed, and the unique runs stay.
 
-A large host is dealt into parts, each with its own suffix array. All their intervals are then dealt into buckets by
-a hash of their tokens, where the page counts of equal ones are added up. So a repeat is found even if no part holds it
+A large host is dealt into parts, each with its own suffix array, and the page counts of all intervals are added up
+over the host in two exchanges. The first sends only a short fingerprint of each interval's tokens, which proves most
+to be on one page. The second counts the others by their full hash. So a repeat is found even if no part holds it
 twice, and the result does not depend on how a host is split.
 """
 
 import json
-import zlib
-from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from staplestat.llm import tallies
 from staplestat.llm.expressions import url_host
-from staplestat.llm.html_blocks import FURNITURE, UNMARKED, Block, read_blocks
+from staplestat.llm.html_blocks import Block, Page, read_page
+from staplestat.llm.html_layout import MainText, copy_hashes, main_text
 from staplestat.llm.repeats import with_repeat_numbers
 from staplestat.llm.words import Words, running_total, sequence_hashes, split_words
-from staplestat.operators.joins import lookup
+from staplestat.operators.joins import attach_salted
 
-# Articles quote each other, so a paragraph of the body is boilerplate only if it is on most pages of its host.
-TEMPLATE_SHARE = 0.75
-TEMPLATE_MIN_PAGES = 4
+# A host is cut into up to this many parts of the smallest size, which spreads it over tasks. Then its parts grow.
+_SMALLEST_PART_BYTES = 1 << 20
+_MANY_PARTS = 64
+# One task adds up the intervals of this much HTML.
+_BUCKET_BYTES = 8 << 20
+# Fingerprints have this many bits more than the host's size in bytes, so few intervals meet another by chance.
+_SPARE_BITS = 2
 
 
-class _Stream(NamedTuple):
-    """The pages of a part in a fixed order. Each block is one text of `words`, between two tokens for its markup."""
+class _Index(NamedTuple):
+    """A part's pages in a fixed order, and its intervals in the order of their `heads`, the hashes of their tokens.
+
+    Each block is one text of `words`, between two tokens for its markup. Every run of tokens within a page has a
+    `start` and is a `member` of one interval. The `copy_hashes` of the pages count as further intervals and members.
+    """
 
     rows: pa.Table
-    pages: list[list[Block]]
+    pages: list[Page]
+    places: list[list[tuple]]
     words: Words
-    page_bounds: np.ndarray
-
-    def by_page(self, per_block: np.ndarray) -> list[list[int]]:
-        return [values.tolist() for values in np.split(per_block, self.page_bounds[1:-1])]
-
-    def windows(self, depth: int) -> np.ndarray:
-        """The starts of all runs of `depth` tokens that lie within one page."""
-        page_edges = self.words.bounds[self.page_bounds]
-        return np.flatnonzero(np.arange(page_edges[-1]) + depth <= np.repeat(page_edges[1:], np.diff(page_edges)))
-
-
-def _stream(part: pa.Table) -> _Stream:
-    rows = part.sort_by("blocks")
-    pages = [list(map(Block._make, json.loads(zlib.decompress(packed)))) for packed in rows["blocks"].to_pylist()]
-    marked = [f"<{block.slot}> {block.text} </{block.slot}>" for page in pages for block in page]
-    return _Stream(rows, pages, split_words(pa.array(marked, pa.large_string())), running_total([*map(len, pages)]))
+    starts: np.ndarray
+    members: np.ndarray
+    heads: np.ndarray
+    n_pages: np.ndarray
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,13 +63,40 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         step = min(sorted_to, depth - sorted_to)
         keys = ranks * (ranks.max(initial=0) + 1) + np.append(ranks, np.zeros(step, np.int64))[step:]
         sorted_to += step
-        starts = np.argsort(keys, stable=sorted_to == depth)
+        starts = np.argsort(keys)
         differs = np.diff(keys[starts], prepend=-1) != 0
         if sorted_to == depth:
-            return starts, differs
+            intervals = np.cumsum(differs) * len(tokens)
+            return np.sort(intervals + starts) - intervals, differs
         ranks[starts] = np.cumsum(differs)
 
 
+def _index(part: pa.Table, depth: int) -> _Index:
+    rows = part.sort_by("page")
+    stored = (json.loads(tallies.decompress(packed)) for packed in rows["page"].to_pylist())
+    pages = [Page([*map(Block._make, blocks)], marks) for blocks, marks in stored]
+    marked = [f"<{block.slot}> {block.text} </{block.slot}>" for page in pages for block in page.blocks]
+    words = split_words(pa.array(marked, pa.large_string()))
+    page_edges = words.bounds[running_total([len(page.blocks) for page in pages])]
+
+    starts, differs = suffix_array(words.codes, depth)
+    owners = np.repeat(np.arange(len(pages)), np.diff(page_edges))[starts]
+    inside = starts + depth <= page_edges[owners + 1]
+    starts, owners = starts[inside], owners[inside]
+    is_first = np.diff(np.cumsum(differs)[inside], prepend=0) != 0
+    members = np.cumsum(is_first) - 1
+    n_pages = np.bincount(members[is_first | (np.diff(owners, prepend=-1) != 0)])
+
+    hashes = [*map(copy_hashes, pages)]
+    wholes = np.array([value for own in hashes for value in own.values()], np.uint64)
+    wholes, whole_members, n_copies = np.unique(wholes, return_inverse=True, return_counts=True)
+    heads = np.append(sequence_hashes(words.hashes(), starts[is_first], depth), wholes)
+    order, numbers = np.argsort(heads), np.empty(len(heads), np.int64)
+    numbers[order] = np.arange(len(heads))
+    members, counts = numbers[np.append(members, len(n_pages) + whole_members)], np.append(n_pages, n_copies)
+    return _Index(rows, pages, [*map(list, hashes)], words, starts, members, heads[order], counts[order])
+
+
 def _block_spread(words: Words, starts: np.ndarray, n_pages: np.ndarray, depth: int) -> np.ndarray:
     """For each block, the largest number of pages that more than half of its words are repeated on."""
     spread = np.ones(len(words.codes), np.int64)
@@ -84,165 +108,84 @@ def _block_spread(words: Words, starts: np.ndarray, n_pages: np.ndarray, depth:
     return np.sort(words.owners() * scale + spread)[words.bounds[:-1] + (words.counts() + 1) // 2] % scale
 
 
-def _layout(page: list[Block], spread: list[int]) -> tuple[int, int | None]:
-    """The zone that holds the page's main text, and the slot of its body: the one with the most text of its own."""
-    zone = max([UNMARKED, *(block.zone for block in page if not block.is_links)])
-    own_text: dict[int, float] = {}
-    for block, n_pages in zip(page, spread):
-        if block.zone == zone and not block.is_links:
-            own_text[block.slot] = own_text.get(block.slot, 0) + len(block.text) / n_pages
-    return zone, max(own_text, key=own_text.get, default=None)
-
-
-def _slot_hashes(page: list[Block]) -> dict[tuple[int, int], int]:
-    """A hash of the whole text of each zone and slot that could be the body. Copies of a page share the body's."""
-    texts = defaultdict(list)
-    for block in page:
-        if block.zone != FURNITURE:
-            texts[block.zone, block.slot].append(block.text)
-    return {place: xxhash.xxh3_64_intdigest("\n".join([str(place), *own]).encode()) for place, own in texts.items()}
+def _main_texts(index: _Index, depth: int, host_pages: int) -> Iterator[MainText]:
+    n_pages, n_copies = np.split(index.n_pages[index.members], [len(index.starts)])
+    spread = iter(_block_spread(index.words, index.starts[n_pages > 1], n_pages[n_pages > 1], depth).tolist())
+    copies = iter(n_copies.tolist())
+    for page, places in zip(index.pages, index.places):
+        yield main_text(page, [next(spread) for _ in page.blocks], dict(zip(places, copies)), host_pages)
 
 
-def _slot_heads(slots: list[dict[tuple[int, int], int]]) -> np.ndarray:
-    return np.array([head for page in slots for head in page.values()], np.uint64).view(np.int64)
+def _in_parts(pages: DataFrame, part_bytes: int) -> DataFrame:
+    """Each parsed `page` with its `host`, its `part` and the host's sizes, shuffled by part."""
 
+    @F.arrow_udf("binary")
+    def parsed(htmls: pa.Array) -> pa.Array:
+        listed = (json.dumps(read_page(html.as_py()), ensure_ascii=False, separators=",:") for html in htmls)
+        return pa.array([tallies.compress(page.encode()) for page in listed], pa.binary())
 
-def _intervals(stream: _Stream, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each interval of a part's suffix array, the hash of its `depth` tokens and the number of its pages."""
-    words, page_edges = stream.words, stream.words.bounds[stream.page_bounds]
-    starts, differs = suffix_array(words.codes, depth)
-    pages = np.repeat(np.arange(len(stream.pages)), np.diff(page_edges))[starts]
-    inside = starts + depth <= page_edges[pages + 1]
-    starts, pages, interval = starts[inside], pages[inside], np.cumsum(differs)[inside]
-    is_first = np.diff(interval, prepend=0) != 0
-    n_pages = np.bincount(interval[is_first | (np.diff(pages, prepend=-1) != 0)])[interval[is_first]]
-    return sequence_hashes(words.hashes(), starts[is_first], depth).view(np.int64), n_pages
-
-
-def _packed(key: str, keys: np.ndarray, heads: np.ndarray, n_pages: np.ndarray, **shared: pa.Scalar) -> pa.Table:
-    """A row for each distinct value of `keys`, with its `heads` and `n_pages` as lists, which are cheap to shuffle."""
-    order = np.argsort(keys, stable=True)
-    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    offsets = np.append(firsts, len(order))
-    return pa.table(
-        {
-            **{name: pa.repeat(value, len(firsts)) for name, value in shared.items()},
-            key: keys[order[firsts]],
-            "heads": pa.ListArray.from_arrays(offsets, heads[order]),
-            "n_pages": pa.ListArray.from_arrays(offsets, n_pages[order]),
-        }
+    located = pages.select("page_id", "url", "html", url_host("url").alias("host"))
+    n_bytes = F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + F.lit(64).cast("long"))
+    n_small_parts = F.least(F.ceil(n_bytes / _SMALLEST_PART_BYTES), F.lit(_MANY_PARTS))
+    hosts = located.groupBy("host").agg(
+        F.count("*").alias("host_pages"),
+        F.greatest(F.ceil(n_bytes / part_bytes), n_small_parts).alias("n_parts"),
+        F.ceil(n_bytes / min(_BUCKET_BYTES, 8 * part_bytes)).alias("n_buckets"),
+        (F.ceil(F.log2(n_bytes)) + _SPARE_BITS).alias("short_bits"),
     )
+    told_apart = with_repeat_numbers(located, "repeat", "page_id", "url", "html")
+    identity, page = F.xxhash64(*told_apart.columns).alias("identity"), parsed(F.make_valid_utf8("html")).alias("page")
+    read = told_apart.select("page_id", "url", "host", identity, page)
+    sized = attach_salted(read, hosts, ["host"], "host_pages", "identity")
+    return sized.withColumn("part", F.pmod("identity", "n_parts")).drop("identity").repartition("host", "part")
+
 
+def extract_main_text(pages: DataFrame, min_tokens: int = 6, part_bytes: int = 8 << 20) -> DataFrame:
+    """`page_id`, `url`, `text` and `n_chars` for every row of `page_id`, `url` and `html`, and what was removed.
 
-def _unpacked(counts: pa.Table) -> tuple[pa.Array, np.ndarray]:
-    heads, n_pages = (counts[name].combine_chunks().flatten() for name in ("heads", "n_pages"))
-    return heads, n_pages.to_numpy()
-
-
-def _part_counts(depth: int, part: pa.Table) -> pa.Table:
-    """The page counts of a part's intervals and whole slots, by bucket. A host has as many buckets as parts."""
-    stream = _stream(part)
-    slots = np.unique(_slot_heads([*map(_slot_hashes, stream.pages)]), return_counts=True)
-    heads, n_pages = map(np.concatenate, zip(_intervals(stream, depth), slots))
-    n_parts = part["n_parts"][0].as_py()
-    if n_parts == 1:
-        heads, n_pages = heads[n_pages > 1], n_pages[n_pages > 1]
-    return _packed("bucket", heads % n_parts, heads, n_pages, host=part["host"][0], part=part["part"][0])
-
-
-def _host_repeats(bucket: pa.Table) -> pa.Table:
-    """For each part, those of its heads in this bucket that are on several pages of the host, and on how many."""
-    heads, n_pages = _unpacked(bucket)
-    codes = heads.dictionary_encode().indices.to_numpy()
-    totals = np.bincount(codes, n_pages).astype(np.int64)[codes]
-    parts = np.repeat(bucket["part"].to_numpy(), pc.list_value_length(bucket["heads"]).to_numpy())
-    repeated = totals > 1
-    return _packed("part", parts[repeated], heads.to_numpy()[repeated], totals[repeated], host=bucket["host"][0])
-
-
-def _pages_with(wanted: np.ndarray, repeats: pa.Table) -> np.ndarray:
-    """On how many pages of the host each of the `wanted` heads is."""
-    heads, n_pages = _unpacked(repeats)
-    return np.append(n_pages, 1)[pc.index_in(wanted, heads).fill_null(-1).to_numpy()]
-
-
-def _main_blocks(
-    page: list[Block], spread: list[int], slot_pages: dict[tuple[int, int], int], host_pages: int
-) -> tuple[list[str], int]:
-    """The texts to keep, and how many blocks were removed as repeats."""
-    zone, body = _layout(page, spread)
-    in_zone = [pair for pair in zip(page, spread) if pair[0].zone == zone]
-    template = max(TEMPLATE_MIN_PAGES, TEMPLATE_SHARE * host_pages)
-    # What a page shares only with its copies, which have the same whole body, is still its own. Near copies share
-    # most of every block of the body. They keep the body too, and beside it what is not on most pages of the host.
-    copies = slot_pages.get((zone, body), 1)
-    near_copies = min((n_pages for block, n_pages in in_zone if block.slot == body), default=1)
-
-    def is_own(block: Block, n_pages: int) -> bool:
-        if block.slot == body:
-            return n_pages < template or n_pages <= max(copies, near_copies)
-        if zone > UNMARKED or block.outer_slot == body:
-            return n_pages <= copies or (n_pages < template and n_pages <= near_copies)
-        return n_pages <= 1
-
-    candidates = [(block, n_pages) for block, n_pages in in_zone if block.slot == body or not block.is_links]
-    kept = [block.text for block, n_pages in candidates if is_own(block, n_pages)]
-    return kept, len(candidates) - len(kept)
-
-
-def _main_texts(depth: int, part: pa.Table, repeats: pa.Table) -> pa.Table:
-    stream = _stream(part)
-    starts, slots = stream.windows(depth), [*map(_slot_hashes, stream.pages)]
-    heads = sequence_hashes(stream.words.hashes(), starts, depth).view(np.int64)
-    n_pages, by_slot = np.split(_pages_with(np.append(heads, _slot_heads(slots)), repeats), [len(heads)])
-    spreads = stream.by_page(_block_spread(stream.words, starts[n_pages > 1], n_pages[n_pages > 1], depth))
-    by_page = np.split(by_slot, running_total([*map(len, slots)])[1:-1])
-    slot_pages = (dict(zip(places, counts.tolist())) for places, counts in zip(slots, by_page))
-    kept, n_repeated = zip(*map(_main_blocks, stream.pages, spreads, slot_pages, part["host_pages"].to_pylist()))
-    texts = stream.rows.select(["page_id", "url"]).append_column("text", pa.array(map("\n".join, kept), pa.string()))
-    return texts.append_column("n_repeated_blocks", pa.array(n_repeated, pa.int64()))
-
-
-def extract_main_text(pages: DataFrame, min_tokens: int = 6, part_bytes: int = 1 << 19) -> DataFrame:
-    """`page_id`, `url`, `text`, `n_chars` and `n_repeated_blocks` for every row of `page_id`, `url` and `html`.
-
-    `text` has the blocks of the main text in page order, one per line. Left out are scripts and hidden elements,
-    what the markup itself declares to be a menu, advert, comment or the like, what lies outside a declared article,
-    and blocks most of whose words are in runs of `min_tokens` tokens that the host repeats: on any other page for
-    blocks beside the body, and on most pages for paragraphs of the body. `n_repeated_blocks` counts the latter kinds.
+    `text` has the blocks of the main text in page order, one per line, without scripts and hidden elements.
+    `n_repeated_blocks` were removed because most of their words are in runs of `min_tokens` tokens that the host
+    repeats: on any other page for blocks beside the body, and on most pages for paragraphs of the body. Of the blocks
+    that the host shows once, `n_marked_blocks` were removed because they lie outside a declared article or the markup
+    calls them a menu, advert, comment or the like. Such a name never removes the container that holds the body.
 
     Null or empty HTML gives an empty text, and pages of any size are read whole. Null URLs form one host. Copies
-    and repeated rows each keep their text. Other columns are ignored. `part_bytes` is the HTML per suffix array.
+    and repeated rows each keep their text. Other columns are ignored, and an empty table gives no rows. `part_bytes`
+    bounds the HTML per suffix array and does not affect the result.
     """
     if min_tokens < 1:
         raise ValueError("A repeat needs at least one token.")
 
-    @F.arrow_udf("binary")
-    def packed_blocks(htmls: pa.Array) -> pa.Array:
-        listed = (json.dumps(read_blocks(html.as_py()), ensure_ascii=False) for html in htmls)
-        return pa.array([zlib.compress(blocks.encode(), 1) for blocks in listed], pa.binary())
-
-    def counts_of(part: pa.Table) -> pa.Table:
-        return _part_counts(min_tokens, part)
-
-    def texts_of(part: pa.Table, repeats: pa.Table) -> pa.Table:
-        return _main_texts(min_tokens, part, repeats)
-
-    located = pages.select("page_id", "url", "html", url_host("url").alias("host"))
-    n_parts = F.ceil(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + F.lit(64).cast("long")) / part_bytes)
-    hosts = lookup(located.groupBy("host").agg(F.count("*").alias("host_pages"), n_parts.alias("n_parts")))
-    told_apart = with_repeat_numbers(located, "repeat", "page_id", "url", "html")
-    parts = told_apart.join(hosts, "host").withColumns(
-        {"part": F.pmod(F.xxhash64("page_id", "url", "html", "repeat"), "n_parts"), "blocks": packed_blocks("html")}
-    )
-    by_part = parts.drop("html", "repeat").repartition("host", "part").groupBy("host", "part")
-
-    # The parts are used twice. Both uses read the same shuffle, so no page is parsed again.
-    lists = "heads array<long>, n_pages array<long>"
-    counts = by_part.applyInArrow(counts_of, f"host string, part long, bucket long, {lists}")
-    repeats = counts.groupBy("host", "bucket").applyInArrow(_host_repeats, f"host string, part long, {lists}")
-    identity = pages.select("page_id", "url").schema.toDDL()
-    texts = by_part.cogroup(repeats.groupBy("host", "part")).applyInArrow(
-        texts_of, f"{identity}, text string, n_repeated_blocks long"
+    def send_fingerprints(part: pa.Table) -> pa.Table:
+        if part["n_parts"][0].as_py() == 1:
+            return tallies.no_tallies()
+        index, bits = _index(part, min_tokens), part["short_bits"][0].as_py()
+        return tallies.to_buckets(part, np.arange(len(index.heads)), index.heads, index.n_pages, bits)
+
+    def send_candidates(part: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(answers):
+            return tallies.no_tallies()
+        index, (numbers, totals) = _index(part, min_tokens), tallies.read_answers(answers)
+        # A total that is no more than the part's own count proves that no other part has the interval.
+        numbers = numbers[totals > index.n_pages[numbers]]
+        return tallies.to_buckets(part, numbers, index.heads[numbers], index.n_pages[numbers], 64)
+
+    def choose_texts(part: pa.Table, answers: pa.Table) -> pa.Table:
+        index, (numbers, totals) = _index(part, min_tokens), tallies.read_answers(answers)
+        index.n_pages[numbers] = totals
+        found = dict(zip(MainText._fields, zip(*_main_texts(index, min_tokens, part["host_pages"][0].as_py()))))
+        return pa.table({"page_id": index.rows["page_id"], "url": index.rows["url"], **found})
+
+    def answers_to(sent: DataFrame) -> GroupedData:
+        return sent.groupBy("host", "bucket").applyInArrow(tallies.add_up, tallies.TALLIES).groupBy("host", "part")
+
+    # The parts are used three times. All uses read the same shuffle, so no page is parsed or moved again.
+    by_part = _in_parts(pages, part_bytes).groupBy("host", "part")
+    screened = answers_to(by_part.applyInArrow(send_fingerprints, tallies.TALLIES))
+    counted = answers_to(by_part.cogroup(screened).applyInArrow(send_candidates, tallies.TALLIES))
+    texts = by_part.cogroup(counted).applyInArrow(
+        choose_texts,
+        f"{pages.select('page_id', 'url').schema.toDDL()}, text string, n_repeated_blocks long, n_marked_blocks long",
     )
-    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated_blocks")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_repeated_blocks", "n_marked_blocks")

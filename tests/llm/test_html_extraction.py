@@ -2,7 +2,8 @@
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from statistics import median_low
 
 import numpy as np
 import pytest
@@ -10,8 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from staplestat.llm import queries
-from staplestat.llm.html_blocks import FURNITURE, read_blocks
+from staplestat.llm.html_blocks import read_page
 from staplestat.llm.html_extraction import extract_main_text, suffix_array
+from staplestat.llm.html_layout import copy_hashes, main_text
 from staplestat.sources.tables import from_rows
 from tests.helpers import read_table, records
 from tests.llm.corpus import prose, with_clashing_columns
@@ -46,16 +48,17 @@ def test_suffixes_are_sorted_to_the_wanted_depth(tokens, depth):
         ("<header>x</header><article><header><h1>a</h1></header><footer>x</footer></article>", ["a"]),
         ("<body class=sidebar><div class='has-sidebar shadow'>a</div><p hidden>x<p style='display: none'>x", ["a"]),
         ("<form><main>a</main><label>x</label></form><![odd]><p title='>'>b", ["a", "b"]),
+        ("<P>a<SVG><path d='M0'/></SVG><svg/> <A HREF=/>b</A><Script>x</SCRIPT ><!--> c<p title='", ["a b c"]),
     ],
 )
 def test_blocks(page, expected):
-    assert [block.text for block in read_blocks(page) if block.zone != FURNITURE] == expected
+    assert [block.text for block in read_page(page).blocks if not block.mark] == expected
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from(_FRAGMENTS)))
 def test_any_markup_can_be_read(parts):
-    assert all(block.text.encode() for block in read_blocks("".join(parts)))
+    assert all(block.text.encode() for block in read_page("".join(parts)).blocks)
 
 
 def _unmarked(number, paragraphs):
@@ -129,6 +132,38 @@ def test_a_declared_article_is_taken_from_a_single_page(spark):
     assert _texts(spark, [("http://a.example", page)]) == ["Title\nRead this link here.\nCaption\nQuote"]
 
 
+_STORY, _OTHER = f"<p>{prose('first', 60)}</p><p>{prose('second', 90)}</p>", prose("other", 12)
+_TOLD = f"{prose('first', 60)}\n{prose('second', 90)}"
+_LAYOUTS = {
+    f"<div class=content-sidebar-wrap><article>{_STORY}</article><div class=sidebar>{_OTHER}</div></div>": _TOLD,
+    f"<div>{_OTHER}</div><article class='post comments-open'>{_STORY}</article>": _TOLD,
+    f"<form id=aspnetForm><div><article>{_STORY}</article></div><div>{_OTHER}</div></form>": _TOLD,
+    f"<form id=aspnetForm><div>{_STORY}</div><label>Name</label><div class=site-footer>{_OTHER}</div></form>": _TOLD,
+    f"<main>{_STORY}</main><article><p>{_OTHER}</p></article>": _TOLD,
+    f"<article>{_OTHER}</article><div class=sidebar-wrap><article><h1>Head</h1>{_STORY}</article>": f"Head\n{_TOLD}",
+    f"<article>{_STORY}<section id=related-work><p>{_OTHER}</p></section></article>": f"{_TOLD}\n{_OTHER}",
+    f"<section id=intro>{_STORY}</section><section id=related-work><p>{_OTHER}</p></section>": f"{_TOLD}\n{_OTHER}",
+    f"<article><h2 id=social-policy>Social policy</h2>{_STORY}</article>": f"Social policy\n{_TOLD}",
+    f"<article><h1 class=t><a href=/x>The headline</a></h1>{_STORY}</article>": f"The headline\n{_TOLD}",
+    f"<article>{_STORY}<div class=share-buttons><p>x</div><div class=leaderboard-ad>{_OTHER}</div></article>": _TOLD,
+    f"<article><p>{_OTHER}</article><div id=comments><article>{_STORY * 20}</article></div>": _OTHER,
+    f"<article></article><div class=ad>{_STORY}</div>": "",
+    f"<div class=ad>{_OTHER}</div><footer>{_STORY}</footer>": "",
+}
+
+
+def test_names_and_zones_do_not_remove_the_article(spark):
+    pages = [(f"http://site{number}.example/", page) for number, page in enumerate(_LAYOUTS)]
+    assert dict(zip(_LAYOUTS, _texts(spark, pages))) == _LAYOUTS
+
+
+@pytest.mark.parametrize("n_others", [0, 6])
+def test_copies_of_an_unmarked_page_keep_what_one_of_them_would(spark, n_others):
+    texts = [(prose(f"headline {number}", 8), prose(number, 80)) for number in [0, *range(1 + n_others)]]
+    pages = [("http://a.example/", f"<div class=x1>{head}</div><div class=x2><p>{body}</div>") for head, body in texts]
+    assert _texts(spark, pages, part_bytes=500) == list(map("\n".join, texts))
+
+
 def test_odd_rows(spark, low_limits):
     long_text, copy = prose(1, 60_000), (7, "http://copies.example/", f"<p>{prose(2, 30)}")
     rows = [(1, None, None), (2, "nonsense", ""), (None, "http://a.example", "<div>" * 3000 + long_text), *[copy] * 6]
@@ -150,6 +185,33 @@ def test_the_query_on_sample_data_returns_each_article(spark, sample_dir):
     assert {row.page_id: row.text for row in queries.page_texts(spark, sample_dir).collect()} == expected
 
 
+def _by_counting_windows(pages, depth=6):
+    """The main texts of one host's pages, from a count of the pages that hold each run of tokens."""
+    marked = [[[f"<{block.slot}>", *block.text.split(), f"</{block.slot}>"] for block in page.blocks] for page in pages]
+    streams = [[token for block in page for token in block] for page in marked]
+    windows = [[tuple(stream[start : start + depth]) for start in range(len(stream) - depth + 1)] for stream in streams]
+    n_pages = Counter(window for own in windows for window in set(own))
+    n_copies = Counter(whole for page in pages for whole in copy_hashes(page).values())
+    for page, blocks, own, stream in zip(pages, marked, windows, streams):
+        counts = [n_pages[window] for window in own]
+        covers = (max(counts[max(0, place - depth + 1) : place + 1], default=1) for place in range(len(stream)))
+        spread = [median_low([next(covers) for _ in block][1:-1]) for block in blocks]
+        copies = {place: n_copies[whole] for place, whole in copy_hashes(page).items()}
+        yield main_text(page, spread, copies, len(pages))
+
+
+@pytest.mark.parametrize("part_bytes", [8 << 20, 50_000])
+def test_repeats_remove_what_a_count_of_each_hosts_windows_does(spark, data_root, part_bytes):
+    by_host, expected = defaultdict(dict), {}
+    for row in records(read_table(data_root / "sf0.1", "pages")):
+        by_host[row["url"].split("/")[2].lower()][row["page_id"]] = read_page(row["html"])
+    for pages in by_host.values():
+        expected.update(zip(pages, _by_counting_windows(list(pages.values()))))
+    found = extract_main_text(queries.load(spark, str(data_root / "sf0.1"), "pages"), part_bytes=part_bytes).collect()
+    assert {row.page_id: (row.text, row.n_repeated_blocks, row.n_marked_blocks) for row in found} == expected
+    assert sum(row.n_repeated_blocks for row in found) > sum(row.n_marked_blocks for row in found) > 0
+
+
 def _without_telling_markup(page):
     for number, tag in enumerate(["nav", "article", "footer"]):
         page = page.replace(f"<{tag}>", f"<div class=x{number}>").replace(f"</{tag}>", "</div>")
@@ -161,9 +223,8 @@ def test_accuracy_on_sample_pages_whose_markup_tells_nothing(spark, data_root):
     stored = records(read_table(str(data_root / "sf0.1"), "pages"))
     pages = [(page["url"], _without_telling_markup(page["html"])) for page in stored]
     hosts = [url.split("/")[2] for url, _ in pages]
-    n_pages = Counter(
-        (host, text) for host, (_, page) in zip(hosts, pages) for text in {block.text for block in read_blocks(page)}
-    )
+    shown = [{block.text for block in read_page(page).blocks} for _, page in pages]
+    n_pages = Counter((host, text) for host, texts in zip(hosts, shown) for text in texts)
     is_whole, has_repeats = [], []
     for host, page, text in zip(hosts, stored, _texts(spark, pages), strict=True):
         before, article, after = text.partition(_article(page["html"]))
