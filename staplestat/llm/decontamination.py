@@ -47,7 +47,8 @@ def benchmark_hits(index: DataFrame, benchmark: DataFrame, width: int = 10, slop
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, width: int, slop: int) -> DataFrame:
-    with temporary_table(postings(docs)) as index:
+    vocabulary = materialize(benchmark.select(F.explode(terms("text")).alias("term")).distinct())
+    with temporary_table(postings(docs, vocabulary)) as index:
         return lookup(benchmark_hits(index, benchmark, width, slop))
 
 
@@ -57,8 +58,9 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, s
     Adds `n_words`, `n_hit` (words inside any such occurrence), `item_ids` and `contaminated`. Punctuation and the
     case of A-Z are ignored; `slop` also finds passages with a few words put in or moved. A shorter item must occur
     whole. Null and empty texts have no words on either side, and an item with a null id hits but is not listed.
-    Every row is judged by its own whole text, whether or not ids are null or rows repeat. The index lasts only for
-    this call: to test several benchmarks, store `postings` and use `benchmark_hits`.
+    Every row is judged by its own whole text, whether or not ids are null or rows repeat. Without documents there
+    are no rows, and an empty benchmark marks none. The index holds the benchmark's terms and lasts only for this call:
+    to test several benchmarks, store all `postings` and use `benchmark_hits`.
     """
     marked = annotate(docs, _hits(docs, benchmark, width, slop), document_key())
     return marked.withColumn("n_words", word_count("text", WORD)).withColumns(

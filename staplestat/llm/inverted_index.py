@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from staplestat.llm.expressions import lower_ascii
 from staplestat.llm.rows import KEY, keyed
-from staplestat.operators.joins import lookup
-from staplestat.sources.scratch import materialize, materialize_compact
+from staplestat.operators.bloom import BloomFilter
+from staplestat.operators.joins import lookup, lookup_observing
+from staplestat.sources.scratch import materialize_compact
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII. The separators are listed one by one because
 # Java then looks them up in a table, which is three times as fast as testing ranges.
 WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
+# The postings of this many words of a document are packed into one row.
+_SECTION_WORDS = 4096
+
 
 def _term(word: Column) -> Column:
     """A word's key in the index: a 64-bit hash of it with A-Z in lower case. Numbers sort and join faster than text."""
@@ -23,20 +27,21 @@ def terms(text: Column | str) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(WORD), 0), _term)
 
 
-def postings(docs: DataFrame) -> DataFrame:
+def postings(docs: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
     """The index, to be stored as a table: `term`, document key and `position` (from 0) of every word of every text.
 
     Each partition indexes its own documents and is sorted by term. So building it needs no shuffle, and the list
-    of a frequent term is spread over all files.
+    of a frequent term is spread over all files. If a `vocabulary` has every `term` that will ever be searched for, the
+    lists of the others are not kept.
     """
     words = F.posexplode(F.regexp_extract_all("text", F.lit(WORD), 0)).alias("position", "word")
-    placed = keyed(docs, "text").select(*KEY, words)
-    return placed.select(_term(F.col("word")).alias("term"), *KEY, "position").sortWithinPartitions("term")
+    placed = keyed(docs, "text").select(*KEY, words).select(_term(F.col("word")).alias("term"), *KEY, "position")
+    return (placed if vocabulary is None else _lists_of(placed, vocabulary, "term")).sortWithinPartitions("term")
 
 
-def _lists_of(index: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
-    """The postings that agree with some row of `wanted` in `columns`."""
-    return index.join(lookup(wanted.select(*columns).distinct()), list(columns), "left_semi")
+def _lists_of(index: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
+    """The postings that agree with some row of `wanted` in the column `hashed`, and a few more. None is shuffled."""
+    return BloomFilter.of(wanted, hashed, wanted.count()).split(index, hashed)[0]
 
 
 def _by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -48,6 +53,49 @@ def _by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
     return materialize_compact(ranked.drop("count"))
 
 
+def _pair_patterns(leading: DataFrame, slop: int) -> DataFrame:
+    """Each way in which a phrase's two rarest terms may stand, with the `shift` from the earlier to its start.
+
+    The one term of a one-word phrase pairs with itself.
+    """
+    rarest, second = (pick(F.struct("term", "offset"), "rarity") for pick in (F.min_by, F.max_by))
+    pairs = leading.groupBy("phrase_id").agg(rarest.alias("a"), second.alias("b"))
+    apart, gap = F.col("b.offset") - F.col("a.offset"), F.col("gap")
+    return pairs.withColumn("gap", F.explode(F.sequence(apart - slop, apart + slop))).select(
+        "phrase_id",
+        F.when(gap >= 0, F.col("a.term")).otherwise(F.col("b.term")).alias("earlier"),
+        F.when(gap >= 0, F.col("b.term")).otherwise(F.col("a.term")).alias("later"),
+        F.abs(gap).alias("distance"),
+        (F.greatest(-gap, F.lit(0)) - F.col("a.offset")).alias("shift"),
+    )
+
+
+def _candidates(index: DataFrame, leading: DataFrame, slop: int) -> DataFrame:
+    """The starts at which a document has the two rarest terms of a phrase.
+
+    The lists of all those terms are merged by position, and neighbours are looked up among the phrases' patterns. So
+    a posting is moved once, even if a thousand phrases begin their search with its term.
+    """
+    patterns, figures = lookup_observing(_pair_patterns(leading, slop), reach=F.max("distance"))
+    reach = figures["reach"] or 0
+
+    def with_neighbours(own: Column, place: Column) -> Column:
+        def pair(other: Column) -> Column:
+            distance = (other.position - own.position).alias("distance")
+            return F.struct(own.position.alias("at"), own.term.alias("earlier"), other.term.alias("later"), distance)
+
+        following = F.slice("postings", place + 1, reach + 1)
+        return F.transform(F.filter(following, lambda other: other.position <= own.position + reach), pair)
+
+    sections = F.sequence(*[F.floor((F.col("position") - back) / _SECTION_WORDS) for back in (reach, 0)])
+    lists = _lists_of(index, leading, "term").withColumn("section", F.explode(sections)).where("section >= 0")
+    merged = F.sort_array(F.collect_set(F.struct("position", "term"))).alias("postings")
+    pairs = F.inline(F.flatten(F.transform("postings", with_neighbours)))
+    found = lists.groupBy("document", "section").agg(merged).select("document", pairs)
+    start = (F.col("at") + F.col("shift")).alias("start")
+    return found.join(patterns, ["earlier", "later", "distance"]).select("phrase_id", "document", start).distinct()
+
+
 def _intersect(candidates: DataFrame, words: DataFrame, lists: DataFrame, slop: int) -> DataFrame:
     """The candidates that have a posting in `lists` at the place of each of their phrase's `words`."""
     if slop:
@@ -60,18 +108,15 @@ def _intersect(candidates: DataFrame, words: DataFrame, lists: DataFrame, slop:
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Every occurrence of the `phrases` in a stored index, as `phrase_id`, document key and `start`.
 
-    `phrases` has a `phrase_id` and the `terms` of each. The rarest term of a phrase proposes the starts. The list of
-    the second rarest rules out nearly all of them, so the long lists of common terms are read only for the documents
-    that remain. With `slop` this is a proximity search: each other term may lie that many positions off the place
-    that the rarest gives it, and `start` may then be negative. A phrase without terms occurs nowhere.
+    `phrases` has a `phrase_id` and the `terms` of each. The lists of a phrase's two rarest terms are intersected
+    first. That leaves few starts, so the long lists of common terms are joined only for the documents that remain.
+    With `slop` this is a proximity search: each other term may lie that many positions off the place that the rarest
+    gives it, and `start` may then be negative. A phrase without terms occurs nowhere.
     """
     words = _by_rarity(index, phrases)
-    rarest, second, others = (words.where(f"rarity {rank}") for rank in ("= 1", "= 2", "> 2"))
+    leading, others = words.where("rarity <= 2"), words.where("rarity > 2")
     index = index.withColumn("document", F.struct(*KEY))
-
-    start = (F.col("position") - F.col("offset")).alias("start")
-    candidates = materialize(index.join(lookup(rarest), "term").select("phrase_id", "document", start))
-    candidates = materialize_compact(_intersect(candidates, second, _lists_of(index, second, "term"), slop).distinct())
+    candidates = materialize_compact(_candidates(index, leading, slop))
     remaining = _lists_of(index, candidates.select("document.text_hash"), "text_hash")
     matches = _intersect(candidates, others, _lists_of(remaining, others, "term"), slop)
     return matches.select("phrase_id", "document.*", "start")

@@ -4,12 +4,12 @@ import hashlib
 import random
 import re
 
-from staplestat.llm import queries
+from staplestat.llm import inverted_index, queries
 from staplestat.llm.decontamination import drop_contaminated, flag_contamination
 from staplestat.llm.inverted_index import find_phrases, postings, terms
 from staplestat.sources.scratch import stage
 from staplestat.sources.tables import from_rows
-from tests.helpers import assert_same_rows, read_table, records
+from tests.helpers import assert_same_rows, metered, read_table, records
 from tests.llm import brute_force
 from tests.llm.corpus import assert_passed_through, documents, odd_rows, prose, with_clashing_columns
 
@@ -50,6 +50,24 @@ def test_a_preamble_of_many_items_names_each_once(spark):
     assert_same_rows(flagged.select(*expected[0]), expected)
 
 
+def test_a_long_item_of_common_words_stores_few_candidates(spark, monkeypatch):
+    """Its 991 phrases would propose over 600,000 starts from their rarest terms alone."""
+    chance, stored, store = random.Random(8), [], inverted_index.materialize_compact
+    item, *texts = (" ".join(f"w{chance.randrange(40)}" for _ in range(1000)) for _ in range(31))
+    texts.append(item[500:900])
+
+    def counting(rows):
+        stored.append(store(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(inverted_index, "materialize_compact", counting)
+    monkeypatch.setattr(inverted_index, "_SECTION_WORDS", 16)
+    flagged = flag_contamination(documents(spark, texts), from_rows(spark, [(1, item)], BENCHMARK))
+    expected = _expected(range(len(texts)), texts, [(1, item)])
+    assert_same_rows(flagged.select(*expected[0]), expected)
+    assert expected[-1]["n_hit"] > 90 and max(table.count() for table in stored) < 25_000
+
+
 def test_proximity_search_tolerates_words_put_in_or_swapped(spark):
     texts = [
         "x red fox jumps high",
@@ -93,8 +111,10 @@ def test_the_query_on_sample_data_stays_in_the_jvm(spark, sample_dir, capsys):
     for row in expected:
         items = sorted(map(str, row.pop("item_ids")))
         row |= {"n_items": len(items), "items_sha256": hashlib.sha256(",".join(items).encode()).hexdigest()}
-    result = queries.benchmark_contamination(spark, sample_dir)
+    with metered(spark) as used:
+        result = queries.benchmark_contamination(spark, sample_dir)
     assert_same_rows(result, expected)
+    assert used["rows_read"] < 2 * sum(row["n_words"] for row in expected)
     for plan in (result, postings(queries.load(spark, sample_dir, "documents"))):
         plan.explain()
     assert not re.search("Python|Pandas|Arrow|Exchange hash", capsys.readouterr().out)
