@@ -3,18 +3,20 @@
 import logging
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from staplestat.jobs.layout import Layout
 from staplestat.operators import quality
 from staplestat.operators.cleaning import cleaning_contract, load_order
-from staplestat.operators.contracts import long_contract, wide_contract
+from staplestat.operators.contracts import VERDICT, long_contract, wide_contract
+from staplestat.operators.outliers import PRICE_GROUP
 from staplestat.operators.routing import RoutedRows, route_raw_rows
 from staplestat.session import run_together
 from staplestat.sources import failures, tables
 from staplestat.sources.documents import record, write_document
 from staplestat.sources.run_log import logged_run
-from staplestat.sources.scratch import materialize, temporary_folder
+from staplestat.sources.scratch import materialize_observing, temporary_folder
 
 # Folder levels that the incremental and the streaming ingest add to the raw table.
 _RAW_PARTITIONS = ("load_run", "shard", "batch")
@@ -70,29 +72,37 @@ def run_transform(
     return tables.read(spark, layout.wide, tables.WIDE_PRICES)
 
 
+def _checked_profiles(long: DataFrame, registry: DataFrame) -> DataFrame:
+    """The `quality_by_group` of the long table. The same pass applies its contract, and raises if a rule is broken."""
+    contract = long_contract(registry)
+    by_verdict = quality.quality_by_group(contract.judged(long), [*PRICE_GROUP, VERDICT])
+    profiles, figures = materialize_observing(by_verdict, n_broken=F.count_if(F.col(VERDICT) != ""))
+    if figures["n_broken"] or contract.schema_problems(long):
+        contract.enforce(long)
+    return profiles.drop(VERDICT)
+
+
 def _publish(routed: RoutedRows, registry: DataFrame, layout: Layout) -> None:
-    """Check and profile both tables, and only then write anything."""
-    spark, wide = registry.sparkSession, routed.wide()
-    long, _, wide_totals = run_together(
-        spark, routed.long, lambda: wide_contract().enforce(wide), lambda: record(quality.wide_totals(wide))
-    )
-    _, long_totals, profiles = run_together(
-        spark,
-        lambda: long_contract(registry).enforce(long),
-        lambda: record(quality.long_totals(long)),
-        lambda: materialize(quality.quality_by_group(long)),
-    )
-    run_together(
+    """Check both tables, and only then write anything."""
+    spark, wide, wide_totals = registry.sparkSession, routed.wide(), Observation()
+
+    def checked_long() -> tuple[DataFrame, DataFrame]:
+        long = routed.long()
+        return long, _checked_profiles(long, registry)
+
+    (long, profiles), _ = run_together(spark, checked_long, lambda: wide_contract().enforce(wide))
+    long_totals, *_ = run_together(
         spark,
+        lambda: record(quality.long_totals(long, profiles)),
         lambda: tables.overwrite(long, layout.long),
-        lambda: tables.overwrite(wide, layout.wide),
+        lambda: tables.overwrite(wide.observe(wide_totals, *quality.wide_counts()), layout.wide),
         lambda: tables.overwrite(routed.rejected, layout.invalid_raw_rows),
     )
     report = {
         "dropped_rows": routed.dropped_rows,
         "rule_failures": routed.rule_failures,
         "long_table": long_totals,
-        "wide_table": wide_totals,
+        "wide_table": wide_totals.get,
         "per_commodity_market": profiles.orderBy("commodity", "market"),
     }
     write_document(spark, layout.quality_report, report)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staplestat.functions.prices import is_present
@@ -11,7 +11,6 @@ from staplestat.operators.outliers import PRICE_GROUP
 from staplestat.operators.panel import has_both_prices
 from staplestat.operators.quantiles import exact_quantiles
 from staplestat.sources.scratch import materialize
-from staplestat.sources.tables import SERIES_KEY
 
 # 2^15 registers per sketch give a standard error of about 0.6%.
 _SKETCH_BITS = 15
@@ -46,45 +45,44 @@ def quality_by_group(long: DataFrame, by: Sequence[str] = PRICE_GROUP) -> DataFr
     return profile.withColumn("missing_rate", F.col("n_missing") / F.col("n_rows"))
 
 
-def long_totals(long: DataFrame) -> DataFrame:
+def long_totals(long: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
     """One row: size, exact cardinalities, date range and flag totals of the long table.
 
-    One plain aggregate folds each 64 days of a series into a bitmap, and the distinct values are counted on those.
+    One plain aggregate folds each 64 days of a state into a bitmap, so a task sends a few rows however its own are
+    scattered. Commodities are counted apart, on the table's stored `quality_by_group` if that is given as `profiles`.
     """
     day = F.unix_date("date")
     flags = dict(total_rows=F.lit(True), total_missing_price="price_missing", total_outliers_flagged="price_outlier")
-    stretches = long.groupBy(*SERIES_KEY, F.shiftright(day, 6).alias("stretch")).agg(
+    by_state = long.groupBy("state", F.shiftright(day, 6).alias("stretch")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), day.bitwiseAND(63))).alias("days"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         *[F.count_if(flag).alias(name) for name, flag in flags.items()],
     )
-    keys = [*SERIES_KEY, "stretch"]
+    # A stretch's days, over all states, are counted with its first state.
+    of_stretch = Window.partitionBy("stretch")
+    is_first = F.col("state").eqNullSafe(F.min("state").over(of_stretch))
+    counted = by_state.withColumn("distinct_dates", F.when(is_first, F.bit_count(F.bit_or("days").over(of_stretch))))
+    n_dates, n_rows, *n_flagged = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("distinct_dates", *flags))
+    n_states = F.count_distinct("state").alias("distinct_states")
+    n_commodities = (long if profiles is None else profiles).agg(F.count_distinct("commodity")).scalar()
     span = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
-    values = stretches.groupingSets([[key] for key in keys], *keys).agg(
-        (F.grouping("stretch") == 0).alias("is_stretch"),
-        F.bit_or("days").alias("days"),
-        *span,
-        *[F.sum(name).alias(name) for name in flags],
-    )
-
-    def over_stretches(value: Column) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("is_stretch"), value)), F.lit(0))
-
-    n_rows, *n_flagged = (over_stretches(F.col(name)).alias(name) for name in flags)
-    n_dates = over_stretches(F.bit_count("days")).alias("distinct_dates")
-    n_names = F.count("state").alias("distinct_states"), F.count("commodity").alias("distinct_commodities")
-    return values.agg(n_rows, *n_names, n_dates, *span, *n_flagged)
+    return counted.agg(n_rows, n_states, n_commodities.alias("distinct_commodities"), n_dates, *span, *n_flagged)
 
 
-def wide_totals(panel: DataFrame) -> DataFrame:
-    """One row: how many panel rows lack a retail price, lack a wholesale price, or have both."""
-    return panel.agg(
+def wide_counts() -> list[Column]:
+    """The aggregates of `wide_totals`."""
+    return [
         F.count("*").alias("total_rows"),
         F.count_if(~is_present("retail_price")).alias("rows_missing_retail"),
         F.count_if(~is_present("wholesale_price")).alias("rows_missing_wholesale"),
         F.count_if(has_both_prices()).alias("rows_with_both_prices"),
-    )
+    ]
+
+
+def wide_totals(panel: DataFrame) -> DataFrame:
+    """One row: how many panel rows lack a retail price, lack a wholesale price, or have both."""
+    return panel.agg(*wide_counts())
 
 
 def unit_audit(kept: DataFrame) -> DataFrame:

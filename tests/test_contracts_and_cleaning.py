@@ -16,6 +16,7 @@ from staplestat.operators.cleaning import keep_first, parse_types
 from staplestat.operators.contracts import ContractError, Rule
 from staplestat.operators.outliers import fences, flag_outliers
 from staplestat.operators.panel import pivot_wide, with_margin
+from staplestat.operators.routing import RoutedRows
 from staplestat.plans import cleaning, cleaning_sql
 from staplestat.plans.inputs import load_panel
 from staplestat.sources import tables
@@ -132,6 +133,15 @@ def test_transform_stores_both_tables_the_quarantine_and_the_report(spark, awkwa
     assert_same_rows(report["per_commodity_market"], run_sql(awkward_dir, cleaning_sql.QUALITY_BY_GROUP))
 
 
+@pytest.mark.parametrize(("table", "price"), [("long", "price"), ("wide", "retail_price")])
+def test_a_table_that_breaks_its_contract_stops_both_writes(spark, awkward_dir, tmp_path, monkeypatch, table, price):
+    sound = getattr(RoutedRows, table)
+    monkeypatch.setattr(RoutedRows, table, lambda routed: sound(routed).withColumn(price, -F.col(price)))
+    with pytest.raises(ContractError, match=f"(?s){table} table.*{price} fails non_negative"):
+        run_transform(spark, *_inputs(awkward_dir), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["run_log"]
+
+
 def test_strict_transform_and_a_wrong_schema_stop_before_any_write(spark, awkward_dir, tmp_path):
     raw, registry = _inputs(awkward_dir)
     with pytest.raises(ContractError, match="(?s)date fails real_date.*source_dataset_id fails allowed"):
