@@ -5,9 +5,11 @@ lean strongly towards toxic documents, by more than chance would allow among so
 stems below them explain. So one entry covers all inflections of an insult, in any language, without a stemmer.
 """
 
+import math
 import warnings
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staplestat.llm.words import Words, small_batches, split_words
-from staplestat.sources.scratch import materialize_observing
+from staplestat.operators.bloom import attach_sparse
+from staplestat.session import MAX_SYNOPSIS_BYTES, size_limit
+from staplestat.sources.scratch import materialize, materialize_observing, stage
 
 N_FOLDS = 3
 STEM_LENGTHS = range(3, 13)
@@ -30,6 +34,9 @@ MIN_EVIDENCE = 11.0
 # be this many times as frequent in toxic documents.
 MIN_ODDS = 5.0
 
+# What each character of a stem may take in a task's `Lexicon`.
+_BYTES_PER_CHARACTER = 110
+
 _COUNTS = [[f"n_{fold}_{label}" for label in (0, 1)] for fold in range(N_FOLDS)]
 
 
@@ -38,7 +45,8 @@ def tokenize(texts: pa.Array) -> Words:
     return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
 
 
-class Lexicon(NamedTuple):
+@dataclass(frozen=True)
+class Lexicon:
     """`log_odds` has a column for each of the `stems` and a last one for all other tokens.
 
     Row f was learnt without fold f, and row `N_FOLDS` from everything. A stem that ends in a space is a whole word.
@@ -46,6 +54,16 @@ class Lexicon(NamedTuple):
 
     stems: pa.Array
     log_odds: np.ndarray
+    # The column of each stem, and the last column for what only begins one.
+    beginnings: dict[str, int]
+
+    @classmethod
+    def of(cls, entries: Sequence[dict], others: Sequence[float]) -> "Lexicon":
+        """From rows of a `StoredLexicon`."""
+        stems = [entry["stem"] for entry in entries]
+        beginnings = {stem[:length]: len(stems) for stem in stems for length in STEM_LENGTHS}
+        log_odds = np.array([*(entry["log_odds"] for entry in entries), others]).T
+        return cls(pa.array(stems, pa.string()), log_odds, beginnings | dict(zip(stems, range(len(stems)))))
 
     def columns(self, vocabulary: pa.Array) -> np.ndarray:
         """For each word, the column of its longest stem."""
@@ -53,15 +71,45 @@ class Lexicon(NamedTuple):
         columns = np.full(len(closed), len(self.stems))
         rows, word_lengths = np.arange(len(closed)), pc.utf8_length(vocabulary).to_numpy()
         for length in STEM_LENGTHS:
-            heads = pc.utf8_slice_codeunits(closed, 0, length)
-            found = pc.index_in(heads, self.stems).fill_null(-1).to_numpy()
-            fits = (found >= 0) & (word_lengths[rows] != length)
+            heads = pc.utf8_slice_codeunits(closed, 0, length).dictionary_encode()
+            distinct = heads.dictionary.to_numpy(zero_copy_only=False)
+            found = np.array([self.beginnings.get(head, -1) for head in distinct], np.int64)[heads.indices.to_numpy()]
+            fits = (found >= 0) & (found < len(self.stems)) & (word_lengths[rows] != length)
             columns[rows[fits]] = found[fits]
-            goes_on = pc.is_in(heads, pc.utf8_slice_codeunits(self.stems, 0, length)).to_numpy(zero_copy_only=False)
-            closed, rows = closed.filter(goes_on), rows[goes_on]
+            closed, rows = closed.filter(found >= 0), rows[found >= 0]
         return columns
 
 
+class StoredLexicon(NamedTuple):
+    """A lexicon too large to broadcast: a table of `stem` and `log_odds` by fold, and those of all other tokens."""
+
+    entries: DataFrame
+    others: list[float]
+
+    def entries_by_text(self, texts: DataFrame) -> DataFrame:
+        """Per `text_hash`, the `entries` of the longest stem of each word of that `text`."""
+
+        @F.arrow_udf("array<string>")
+        def tokens(texts: pa.Array) -> pa.Array:
+            words = tokenize(texts)
+            return pa.ListArray.from_arrays(words.bounds, words.vocabulary.take(words.codes))
+
+        word = F.explode(F.array_distinct(tokens("text"))).alias("word")
+        uses = stage(texts.select(F.xxhash64("text").alias("text_hash"), word))
+        matches = _with_stems(uses.groupBy("word").count()).join(self.entries, "stem").groupBy("word", "count")
+        longest = matches.agg(F.max_by(F.struct("stem", "log_odds"), "length").alias("entry"))
+        known = attach_sparse(uses, longest, ["word"], "count", "text_hash").where(F.isnotnull("entry"))
+        return known.groupBy("text_hash").agg(F.collect_set("entry").alias("entries"))
+
+
+def _with_stems(words: DataFrame) -> DataFrame:
+    """A row for each `stem`, and its `length`, that could stand for a row's `word`."""
+    longest = F.greatest(F.least(F.length("word") + 1, F.lit(STEM_LENGTHS[-1])), F.lit(STEM_LENGTHS[0]))
+    beginnings = words.withColumn("length", F.explode(F.sequence(F.lit(STEM_LENGTHS[0]), longest)))
+    stem = F.left(F.concat("word", F.lit(" ")), "length")
+    return beginnings.where(F.col("length") != F.length("word")).withColumn("stem", stem)
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per word, the weight of the documents of each fold and label that use it. Repeats in a document count once."""
     for batch in small_batches(batches):
@@ -74,9 +122,13 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.vocabulary, **columns})
 
 
-def _evidence_column(toxic_share: float) -> Column:
-    """`_evidence` of all folds together, for Spark."""
-    clean, toxic = (sum(F.col(name) for name in names) for names in zip(*_COUNTS))
+def _class_counts(left_out: int) -> list[Column]:
+    return [sum(F.col(own[label]) for fold, own in enumerate(_COUNTS) if fold != left_out) for label in (0, 1)]
+
+
+def _evidence_column(toxic_share: float, left_out: int = N_FOLDS) -> Column:
+    """`_evidence` of all folds but one, or of all together, for Spark."""
+    clean, toxic = _class_counts(left_out)
     terms = [
         F.when(count > 0, count * F.log(count / ((clean + toxic) * share))).otherwise(0.0)
         for count, share in ((clean, 1 - toxic_share), (toxic, toxic_share))
@@ -113,15 +165,29 @@ def _choose_stems(candidates: list[str], counts: np.ndarray, shares: np.ndarray)
     return chosen_below[""]
 
 
-def _log_odds(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The posterior log-odds of each stem, then of all other tokens, which include stems without enough evidence."""
-    if not totals.all():
-        return np.zeros(len(counts) + 1)
-    shares = totals / totals.sum()
-    holds = _evidence(counts, shares) >= MIN_EVIDENCE
-    posterior = np.vstack([counts, np.maximum(totals - counts[holds].sum(axis=0), 0)]) + PRIOR_COUNT * shares
-    log_odds = np.diff(np.log(posterior / totals))[:, 0]
-    return np.where(np.append(holds, False), log_odds, min(log_odds[-1], 0))
+def _with_log_odds(chosen: DataFrame, totals: np.ndarray) -> tuple[StoredLexicon, int]:
+    """The posterior log-odds of the stems without each fold and with all, and the size that they take in a task.
+
+    A stem without enough evidence in the remaining folds counts among the other tokens there.
+    """
+    sizes = [totals[np.arange(N_FOLDS) != left_out].sum(axis=0).tolist() for left_out in range(N_FOLDS + 1)]
+    holds = {
+        left_out: _evidence_column(own[1] / sum(own), left_out) >= MIN_EVIDENCE if all(own) else F.lit(False)
+        for left_out, own in enumerate(sizes)
+    }
+    held = [F.array(*[F.sum(F.when(holds[fold], count)) for count in _class_counts(fold)]) for fold in holds]
+    stored, figures = materialize_observing(chosen, held=F.array(*held), n_characters=F.sum(F.length("stem")))
+
+    def odds(counts: Sequence, own: list[float]) -> Column | float:
+        clean, toxic = (count / (size or 1) + PRIOR_COUNT / (sum(own) or 1) for count, size in zip(counts, own))
+        return toxic / clean
+
+    rests = [[max(size - (count or 0), 0) for size, count in zip(*pair)] for pair in zip(sizes, figures["held"])]
+    others = [min(math.log(odds(rest, own)), 0.0) if all(own) else 0.0 for rest, own in zip(rests, sizes)]
+    own_odds = [F.log(odds(_class_counts(fold), own)) for fold, own in enumerate(sizes)]
+    log_odds = [F.when(holds[fold], own_odds[fold]).otherwise(others[fold]) for fold in holds]
+    entries = stored.select("stem", F.array(*log_odds).alias("log_odds"))
+    return StoredLexicon(entries, others), _BYTES_PER_CHARACTER * (figures["n_characters"] or 0)
 
 
 def _chosen_stems(candidates: DataFrame, shares: np.ndarray) -> DataFrame:
@@ -139,10 +205,11 @@ def _chosen_stems(candidates: DataFrame, shares: np.ndarray) -> DataFrame:
     return groups.applyInArrow(choose, "stem string, " + ", ".join(f"{name} double" for name in names))
 
 
-def learn_lexicon(examples: DataFrame, max_stems: int | None = None) -> Lexicon:
+def learn_lexicon(examples: DataFrame, max_stems: int | None = None) -> Lexicon | StoredLexicon:
     """Count all `examples` (`text`, `label`, `fold`, `weight`) and choose among all their telling stems.
 
-    If `max_stems` is given and more are chosen, the most telling of them are kept, with a warning.
+    If `max_stems` is given and more are chosen, the most telling of them are kept, with a warning. The lexicon
+    is collected only if it is small.
     """
     names = np.ravel(_COUNTS).tolist()
     sums = {name: F.round(F.sum(name), 6) for name in names}
@@ -151,24 +218,17 @@ def learn_lexicon(examples: DataFrame, max_stems: int | None = None) -> Lexicon:
     words, figures = materialize_observing(partial_counts.groupBy("word").agg(*summed), **sums)
     totals = np.array([[figures[name] or 0.0 for name in fold] for fold in _COUNTS])
     if not totals.sum(axis=0).all():
-        return Lexicon(pa.array([], pa.string()), np.zeros((N_FOLDS + 1, 1)))
+        return Lexicon.of([], [0.0] * (N_FOLDS + 1))
 
     shares = totals.sum(axis=0) / totals.sum()
-    longest = F.greatest(F.least(F.length("word") + 1, F.lit(STEM_LENGTHS[-1])), F.lit(STEM_LENGTHS[0]))
-    beginnings = words.withColumn("length", F.explode(F.sequence(F.lit(STEM_LENGTHS[0]), longest)))
-    stem = F.left(F.concat("word", F.lit(" ")), "length").alias("stem")
-    stems = beginnings.where(F.col("length") != F.length("word")).groupBy(stem).agg(*summed)
-    telling = stems.withColumn("evidence", _evidence_column(float(shares[1]))).where(F.col("evidence") >= MIN_EVIDENCE)
-    chosen = _chosen_stems(telling, shares)
-    if max_stems is None:
-        best = chosen.toArrow().sort_by("stem")
-    else:
-        best = chosen.orderBy(_evidence_column(float(shares[1])).desc(), "stem").limit(max_stems + 1).toArrow()
-        if len(best) > max_stems:
-            warnings.warn(f"More than max_stems={max_stems} stems were chosen; the rest are left out.", stacklevel=2)
-            best = best.slice(0, max_stems)
-
-    counts = np.column_stack([best[name].to_numpy() for name in names]).reshape(-1, N_FOLDS, 2)
-    used = [np.arange(N_FOLDS) != left_out for left_out in range(N_FOLDS + 1)]
-    log_odds = [_log_odds(counts[:, folds].sum(axis=1), totals[folds].sum(axis=0)) for folds in used]
-    return Lexicon(best["stem"].combine_chunks().cast(pa.string()), np.array(log_odds))
+    evidence = _evidence_column(float(shares[1]))
+    stems = _with_stems(words).groupBy("stem").agg(*summed)
+    chosen = _chosen_stems(stems.where(evidence >= MIN_EVIDENCE), shares)
+    if max_stems is not None and (chosen := materialize(chosen)).count() > max_stems:
+        warnings.warn(f"More than max_stems={max_stems} stems were chosen; the rest are left out.", stacklevel=2)
+        chosen = chosen.orderBy(evidence.desc(), "stem").limit(max_stems)
+
+    stored, n_bytes = _with_log_odds(chosen, totals)
+    if n_bytes > size_limit(examples.sparkSession, MAX_SYNOPSIS_BYTES):
+        return stored
+    return Lexicon.of(stored.entries.toArrow().sort_by("stem").to_pylist(), stored.others)

@@ -5,19 +5,21 @@ to clean documents, turns the score of a segment and the length of its document
 segments are the toxic passages, and a logistic curve maps their summed surprise to a probability.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staplestat.llm.lexicon import N_FOLDS, Lexicon, learn_lexicon, tokenize
-from staplestat.llm.rows import KEY, annotate, document_key, keyed, spare_name
+from staplestat.llm.lexicon import N_FOLDS, Lexicon, StoredLexicon, learn_lexicon, tokenize
+from staplestat.llm.rows import annotate, spare_name
 from staplestat.llm.segments import GumbelLaw, maximal_segments
 from staplestat.llm.words import pieces, sequence_hashes, split_words
+from staplestat.operators.bloom import attach_sparse
 from staplestat.operators.joins import lookup
-from staplestat.sources.scratch import materialize_compact
+from staplestat.sources.scratch import materialize_compact, temporary_table
 
 SIGNIFICANCE = 0.05
 
@@ -28,13 +30,13 @@ _SCAN_DDL = "n_tokens long, segments array<struct<start int, end int, score doub
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    lexicon: Lexicon
+    lexicon: Lexicon | StoredLexicon
     law: GumbelLaw
     intercept: float
     slope: float
 
 
-def _scan_piece(lexicon: Lexicon, texts: pa.Array, folds: np.ndarray) -> pa.StructArray:
+def _scan_piece(lexicon: Lexicon, texts: pa.Array, folds: Sequence[int]) -> pa.StructArray:
     words = tokenize(texts)
     columns = lexicon.columns(words.vocabulary)[words.codes]
     known = np.flatnonzero(columns < len(lexicon.stems))
@@ -51,16 +53,31 @@ def _scan_piece(lexicon: Lexicon, texts: pa.Array, folds: np.ndarray) -> pa.Stru
     return pa.StructArray.from_arrays([words.counts(), pa.array(segments, _SEGMENTS)], ["n_tokens", "segments"])
 
 
-def _scan(spark: SparkSession, lexicon: Lexicon, fold: Column) -> Column:
-    """The number of tokens and all maximal segments of `text`, by the log-odds that were learnt without `fold`."""
-    shared = spark.sparkContext.broadcast(tuple(lexicon))
+def _with_scan(docs: DataFrame, name: str, lexicon: Lexicon | StoredLexicon, fold: Column) -> DataFrame:
+    """Add `name`: the number of tokens and all maximal segments of `text`, by the log-odds learnt without `fold`."""
+    if isinstance(lexicon, StoredLexicon):
+        return _with_scan_by_join(docs, name, lexicon, fold)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(lexicon))
 
     @F.arrow_udf(_SCAN_DDL)
     def scan(texts: pa.Array, folds: pa.Array) -> pa.Array:
-        own = Lexicon(*shared.value)
+        own = Lexicon(**shared.value)
         return pa.concat_arrays([_scan_piece(own, texts[piece], folds[piece].to_numpy()) for piece in pieces(texts)])
 
-    return scan("text", fold)
+    return docs.withColumn(name, scan("text", fold))
+
+
+def _with_scan_by_join(docs: DataFrame, name: str, lexicon: StoredLexicon, fold: Column) -> DataFrame:
+    """Each text is joined to its own stems, and scanned with those alone."""
+    others = lexicon.others
+
+    @F.arrow_udf(_SCAN_DDL)
+    def scan(texts: pa.Array, folds: pa.Array, entries: pa.Array) -> pa.Array:
+        lexicons = enumerate(Lexicon.of(own.as_py() or [], others) for own in entries)
+        return pa.concat_arrays([_scan_piece(own, texts.slice(n, 1), [folds[n].as_py()]) for n, own in lexicons])
+
+    stems = lookup(lexicon.entries_by_text(docs).withColumnRenamed("entries", name))
+    return annotate(docs, stems, {"text_hash": F.xxhash64("text")}).withColumn(name, scan("text", fold, name))
 
 
 def _passages(scan: Column, law: GumbelLaw) -> Column:
@@ -93,21 +110,25 @@ def _families(texts: pa.Array) -> np.ndarray:
     return smallest
 
 
-def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """`text`, `label`, `fold` and `weight`. A family of copies lies in one fold and weighs as one document."""
+def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """`doc_id`, `text`, `label` and `family` of the documents that have a label. No other text is shuffled."""
 
     @F.arrow_udf("long")
     def family(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([_families(texts[piece]) for piece in pieces(texts)]))
 
-    texts = docs.select("doc_id", "text")
-    known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("label")).dropna()
-    members = materialize_compact(keyed(texts.join(lookup(known), "doc_id"), "label", family("text").alias("family")))
-    sizes = lookup(members.groupBy("family", "label").count().where("count > 1"))
-    weighted = members.distinct().join(sizes, ["family", "label"], "left")
+    label = F.max(F.col("toxic").cast("boolean").cast("int")).alias("label")
+    known = labels.groupBy("doc_id").agg(label, F.count("*").alias("n_labels")).dropna()
+    joined = attach_sparse(docs.select("doc_id", "text"), known, ["doc_id"], "n_labels", "text")
+    return joined.where(F.isnotnull("label")).select("doc_id", "text", "label", family("text").alias("family"))
+
+
+def _examples(labelled: DataFrame) -> DataFrame:
+    """`text`, `label`, `fold` and `weight`. A family of copies lies in one fold and weighs as one document."""
+    sizes = labelled.groupBy("family", "label").count().where("count > 1")
     fold, weight = F.pmod("family", F.lit(N_FOLDS)).cast("int"), 1 / F.coalesce("count", F.lit(1))
-    roles = lookup(weighted.select(*KEY, "label", fold.alias("fold"), weight.alias("weight")))
-    return annotate(texts, roles, document_key()).where(F.isnotnull("label")).drop("doc_id")
+    sized = attach_sparse(labelled, sizes, ["family", "label"], "count", "doc_id")
+    return sized.select("text", "label", fold.alias("fold"), weight.alias("weight"))
 
 
 def _fit_logistic(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -131,11 +152,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_stems: int | None = Non
 
     The model keeps every chosen stem, unless `max_stems` bounds it. A warning says when that leaves any out.
     """
-    examples = _examples(docs, labels)
-    lexicon = learn_lexicon(examples, max_stems)
-    scans = materialize_compact(
-        examples.select("label", "weight", _scan(docs.sparkSession, lexicon, F.col("fold")).alias("scan"))
-    )
+    with temporary_table(_labelled(docs, labels)) as labelled:
+        examples = _examples(labelled)
+        lexicon = learn_lexicon(examples, max_stems)
+        scans = materialize_compact(_with_scan(examples, "scan", lexicon, F.col("fold")).drop("text", "fold"))
 
     # Only histograms on a logarithmic grid, a few thousand bins at most, are collected.
     best = F.expm1(F.round(F.log1p(F.coalesce(F.array_max("scan.segments.score"), F.lit(0.0))), 2))
@@ -157,10 +177,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     `score` is the probability that the document is toxic, and `predicted` is 1 from one half upwards. Both depend
     on the whole text and nothing else, so repeated rows agree. A null or empty text has no passages and gets the
-    lowest score.
+    lowest score. An empty table gives no rows.
     """
     scan = spare_name(docs, "_scan")
-    scanned = docs.withColumn(scan, _scan(docs.sparkSession, model.lexicon, F.lit(N_FOLDS)))
+    scanned = _with_scan(docs, scan, model.lexicon, F.lit(N_FOLDS))
     found = scanned.withColumn("passages", _passages(F.col(scan), model.law)).drop(scan)
     scored = found.withColumn("score", _probability(F.col("passages"), model))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -169,5 +189,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows that `score_toxicity` predicts to be clean, with their columns unchanged."""
     scan = spare_name(docs, "_scan")
-    scanned = docs.withColumn(scan, _scan(docs.sparkSession, model.lexicon, F.lit(N_FOLDS)))
+    scanned = _with_scan(docs, scan, model.lexicon, F.lit(N_FOLDS))
     return scanned.where(_probability(_passages(F.col(scan), model.law), model) < 0.5).drop(scan)

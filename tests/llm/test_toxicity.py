@@ -1,9 +1,12 @@
 """Segment search against brute force, and toxicity on held-out documents. The insults are made up for the tests."""
 
 import itertools
+import math
 import random
+import re
 import string
 import warnings
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +15,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from staplestat.llm import queries
-from staplestat.llm.lexicon import N_FOLDS, learn_lexicon
+from staplestat.llm.lexicon import N_FOLDS, StoredLexicon, learn_lexicon
 from staplestat.llm.segments import GumbelLaw, maximal_segments
 from staplestat.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from staplestat.session import MAX_SYNOPSIS_BYTES
 from staplestat.sources.tables import from_rows
-from tests.helpers import read_table, records
+from tests import helpers
+from tests.helpers import NO_BROADCASTS, metered, read_table, records
 from tests.llm import brute_force
 from tests.llm.corpus import assert_passed_through, documents, prose, with_clashing_columns
 
@@ -86,6 +91,47 @@ def test_each_passage_of_a_long_document_is_found(spark, model):
     assert sorted(row.doc_id for row in drop_toxic(documents(spark, texts), model).collect()) == [1, 2]
 
 
+def _plain_scores(texts, labels, model):
+    """Scores from counts of the two planted stems, the slow segment search, and the model's two fitted curves."""
+    words = [re.findall("[a-z0-9]+", text.lower()) for text in texts]
+    stem_of = {word: re.match("grumpf|snarx|", word)[0] for own in words for word in own}
+    counts = [Counter(stem_of[word] for n, own in labels if own == label for word in set(words[n])) for label in (0, 1)]
+    clean, toxic = (own.total() for own in counts)
+    prior = 2 / (clean + toxic)
+    odds = {stem: (n / toxic + prior) / (counts[0][stem] / clean + prior) for stem, n in counts[1].items()}
+    for own in words:
+        segments = brute_force.maximal_segments([math.log(odds[stem_of[word]]) for word in own])
+        by_chance = [model.law.rate * len(own) * math.exp(-model.law.decay * score) for *_, score in segments]
+        surprise = sum(-math.log(p) for p in (-math.expm1(-mean) for mean in by_chance) if p <= 0.05)
+        yield 1 / (1 + math.exp(-model.intercept - model.slope * math.log1p(surprise)))
+
+
+@pytest.mark.parametrize("limit", [1 << 20, 1000], ids=["broadcast lexicon", "joined lexicon"])
+def test_scores_equal_a_plain_version(spark, limit):
+    """Each text ends in its own number, so that no two are taken for copies."""
+    texts = [f"{(prose if seed % 4 else _abusive)(seed, 14)} {seed}" for seed in range(260)] + ["", "Snarxing on"]
+    docs, labels = documents(spark, texts), [(seed, int(seed % 4 == 0)) for seed in range(240)]
+    with helpers.settings(spark, {MAX_SYNOPSIS_BYTES: limit}):
+        model = fit_toxicity(docs, from_rows(spark, labels, LABELS))
+        scores = [row.score for row in score_toxicity(docs, model).orderBy("doc_id").collect()]
+    assert isinstance(model.lexicon, StoredLexicon) == (limit == 1000)
+    assert scores == pytest.approx(list(_plain_scores(texts, labels, model)), rel=1e-6)
+    assert [score >= 0.5 for score in scores[240:260]] == [seed % 4 == 0 for seed in range(240, 260)]
+
+
+def test_without_broadcasts_only_labelled_texts_are_shuffled_and_only_once(spark, sample_dir):
+    docs, labels = queries.load(spark, sample_dir, "documents"), queries.training_labels(spark, sample_dir)
+
+    def fitted(limits):
+        with helpers.settings(spark, limits), metered(spark) as used:
+            model = fit_toxicity(docs, labels)
+        return (model.law, model.intercept, model.slope), used["bytes_shuffled"]
+
+    (curves, n_bytes), (curves_by_shuffle, n_bytes_by_shuffle) = fitted({}), fitted(NO_BROADCASTS)
+    assert curves_by_shuffle == curves
+    assert n_bytes_by_shuffle - n_bytes < sum(len(row.text) for row in docs.join(labels, "doc_id").collect())
+
+
 def test_odd_rows(odd_docs, no_docs, model):
     docs = with_clashing_columns(odd_docs, "score", "_scan")
     scored = score_toxicity(docs, model).toArrow()
