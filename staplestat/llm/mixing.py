@@ -173,14 +173,14 @@ def mix_sources(
 
     Null is a source like any other, and one without a positive weight gets nothing. A null or empty text has size 0
     and takes part only in whole passes. Documents are never cut, so a source of a few long ones may miss its target;
-    it then gets the nearest sum found. Repeated rows count as separate documents. The choice depends on ids, texts
-    and `seed`, and not on the partitioning.
+    it then gets the nearest sum found. Repeated rows are drawn one by one, however few or many they are. The choice
+    depends on ids, texts and `seed`, and not on the partitioning. An empty table gives no rows.
     """
     repeat, draw, lot, plan, quota = (
         spare_name(docs, f"_{name}") for name in ("repeat", "draw", "lot", "plan", "quota")
     )
     size = word_count("text") if size is None else F.coalesce(size.cast("long"), F.lit(0))
-    told_apart = with_repeat_numbers(docs, repeat, "doc_id", "text")
+    told_apart = with_repeat_numbers(docs, repeat, "doc_id", "text", most=1)
     sized = told_apart.withColumns({"size": size, draw: F.xxhash64(F.lit(seed), "doc_id", "text", repeat)}).drop(repeat)
     draws, figures = materialize_observing(sized.select("source", "size", draw), n_docs=F.count("*"))
 

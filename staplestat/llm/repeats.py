@@ -17,21 +17,23 @@ def numbered(rows: DataFrame, *order: str) -> DataFrame:
     return number_in_ranges(stored, [*order, "arrival"], "number", n_rows).drop("arrival")
 
 
-def _crowded(rows: DataFrame, identity: Column) -> DataFrame:
-    return rows.groupBy(identity.alias("identity")).count().where(F.col("count") > MAX_REPEATS).select("identity")
+def _crowded(rows: DataFrame, identity: Column, most: int) -> DataFrame:
+    return rows.groupBy(identity.alias("identity")).count().where(F.col("count") > most).select("identity")
 
 
-def with_repeat_numbers(rows: DataFrame, name: str, label: Column | str, *content: str) -> DataFrame:
-    """Add `name`: a number of its own for each of more than `MAX_REPEATS` rows equal in `label` and `content`.
+def with_repeat_numbers(
+    rows: DataFrame, name: str, label: Column | str, *content: str, most: int = MAX_REPEATS
+) -> DataFrame:
+    """Add `name`: a number of its own for each of more than `most` rows equal in `label` and `content`.
 
     It is null for all other rows, so adding it to a hash or a sort key changes nothing for them. The numbers are
     stored, so every later pass and every retried task sees the same. Unless a label is that frequent, only the labels
     are read.
     """
-    if not _crowded(rows, F.xxhash64(label)).count():
+    if not _crowded(rows, F.xxhash64(label), most).count():
         return rows.withColumn(name, F.lit(None).cast("long"))
     identity = F.xxhash64(label, *content)
-    crowded = lookup(_crowded(rows, identity))
+    crowded = lookup(_crowded(rows, identity, most))
     packed = rows.select(identity.alias("identity"), F.struct("*").alias("row"))
     repeats = numbered(packed.join(crowded, "identity", "left_semi"), "identity")
     others = packed.join(crowded, "identity", "left_anti")

@@ -52,6 +52,12 @@ def test_copies_are_drawn_one_by_one_for_the_mix(docs):
     assert rows[rows.text == COPIED].copies.mean() == pytest.approx(0.5, abs=0.1)
 
 
+def test_two_copies_are_drawn_one_by_one_as_well(spark):
+    twins = from_rows(spark, [(number, prose(number, 10), "en", "web") for number in range(200)] * 2, DOCUMENTS)
+    mixed = mix_sources(twins, repeating_weights(twins, [1]), total_share=0.5).toArrow().to_pandas()
+    assert (mixed.groupby("doc_id").copies.sum() == 1).mean() == pytest.approx(0.5, abs=0.15)
+
+
 def test_copies_of_a_page_are_dealt_to_all_parts_of_their_host(docs):
     html = F.format_string("<p>%s</p><div>%s</div>", "text", F.lit(prose("legal", 8))).alias("html")
     pages = docs.select(F.col("doc_id").alias("page_id"), F.lit("http://a.example/").alias("url"), html)
