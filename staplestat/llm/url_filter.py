@@ -20,6 +20,10 @@ _MATCH_DDL = "length int, verdict string, rule string"
 # The child of a host node that holds its paths, and the child of a path node that holds its rules.
 _BELOW = None
 
+# What a node of the trie takes in Python: a dictionary and its key. A rule takes one for each label and segment, two
+# for the steps marked `_BELOW`, and one for its match.
+_NODE_BYTES = 240
+
 
 def _build_trie(rules: Iterable[dict]) -> dict:
     """Nested dictionaries. A rule is filed under what follows the last slash of its path, often nothing."""
@@ -33,6 +37,12 @@ def _build_trie(rules: Iterable[dict]) -> dict:
     return root
 
 
+def _trie_bytes() -> Column:
+    """An upper bound on the memory of a trie of the rules, reached if they share no node."""
+    n_nodes = F.regexp_count("host", F.lit(r"\.")) + F.regexp_count("path", F.lit("/")) + 5
+    return F.sum(_NODE_BYTES * n_nodes + 2 * F.octet_length("match.rule"))
+
+
 def _matches(trie: dict, host: str, path: str) -> Iterator[tuple]:
     """Every rule that fits: down the labels of the host, and from each of them down the segments of the path."""
     segments = path.split("/")
@@ -80,7 +90,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     Without one, `rule` is null and the verdict is `default`. Hosts ignore the case of A-Z, paths do not. A null URL,
     or one without `://`, has an empty host and path. Rows are judged one by one, so repeats get the same answer.
 
-    Rules that are too large to broadcast are joined instead, with the same result.
+    Rules that are too large to broadcast are joined instead, with the same result. An empty table gives no rows, and
+    without rules every verdict is `default`.
     """
     host, path = lower_ascii(F.coalesce("host", F.lit(""))), F.coalesce("path", F.lit(""))
     rule = F.concat(host, path)
@@ -88,7 +99,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     decided = rules.where(F.isnotnull("verdict")).select(host.alias("host"), path.alias("path"), match.alias("match"))
     rules, figures = materialize_observing(
         decided.groupBy("host", "path").agg(F.max("match").alias("match")),
-        n_bytes=F.sum(2 * F.octet_length("match.rule") + 64),
+        n_bytes=_trie_bytes(),
         unknown=F.max(F.when(~F.col("match.verdict").isin(ALLOW, BLOCK), F.col("match.verdict"))),
     )
     if figures["unknown"] is not None:

@@ -1,10 +1,11 @@
 """The trie, broadcast or joined, against trying every rule on every URL."""
 
 import itertools
+import tracemalloc
 
 import pytest
 
-from staplestat.llm import queries
+from staplestat.llm import queries, url_filter
 from staplestat.llm.url_filter import judge_urls
 from staplestat.sources.tables import from_rows
 from tests.helpers import assert_same_rows, read_table, records
@@ -64,3 +65,14 @@ def test_the_query_on_sample_data(spark, sample_dir):
         {"page_id": page["page_id"], **brute_force.url_verdict(page["url"], queries.URL_RULES)} for page in pages
     ]
     assert_same_rows(queries.url_verdicts(spark, sample_dir), expected)
+
+
+def test_the_size_check_covers_the_tries_real_memory(spark):
+    paths = {f"www.site{number}.example{number}": f"/part{number}/page/" for number in range(2000)}
+    rows = [(host, path, (len(host + path), "block", host + path)) for host, path in paths.items()]
+    rules = from_rows(spark, rows, "host string, path string, match struct<length int, verdict string, rule string>")
+    estimate, table = rules.agg(url_filter._trie_bytes()).first()[0], rules.toArrow()
+    tracemalloc.start()
+    trie, (held, _) = url_filter._build_trie(table.to_pylist()), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(trie) == 2000 and held <= estimate < 1.5 * held
