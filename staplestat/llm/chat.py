@@ -91,6 +91,7 @@ def format_conversations(
 
     A null role or text is empty. Rows without a turn number come last, rows of one turn are ordered by role and
     text, and repeated rows are all rendered. Rows with a null `conv_id` form one conversation. Nothing is cut short.
+    An empty table gives no rows.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))

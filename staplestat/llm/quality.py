@@ -169,7 +169,7 @@ def judge_quality(docs: DataFrame, references: DataFrame, rules: QualityRules =
 
     A null or empty text has no words and no distances, and fails as too short. A null language is compared with the
     reference of all such documents. A language without a reference has null distances and is judged by the base
-    rules alone. Rows are judged one by one, so repeats get the same answer.
+    rules alone. Rows are judged one by one, so repeats get the same answer. An empty table gives no rows.
     """
 
     @F.arrow_udf(_MEASURES)

@@ -34,6 +34,7 @@ def assign_shards(docs: DataFrame, n_shards: int, order: Column | str = "doc_id"
     middle byte. A shard thus misses its target by less than the largest document, and may be empty if documents are
     few or huge. `size` is the text's UTF-8 bytes, none for null, plus `RECORD_OVERHEAD`. Null keys come first, ties
     are ordered by a hash of the text, and repeated rows take consecutive places, in many tasks if they are many.
+    An empty table gives no rows.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")

@@ -50,7 +50,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Returns one row for each input row: `doc_id`, `text_hash`, `fingerprint`, `component_id` (the smallest id of its
     group) and `is_first`. That marks the document with this id, or with the smaller `text_hash` if two share it.
     Null ids come last. Null and blank texts are linked like any others, and long ones are read whole. Other columns
-    are ignored.
+    are ignored, and an empty table gives no rows.
     """
     prints = materialize_compact(keyed(docs, simhash("text", shingle_words).alias("fingerprint")))
     distinct = materialize_compact(prints.groupBy("fingerprint").count())

@@ -120,7 +120,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
     each kept word followed by its own white space, and adds `n_words`, `n_removed` and `removed_spans` (half-open
     word positions from 0). A text that loses nothing is unchanged, which includes null, empty and short ones. Texts
     of any length are read whole. Repeated rows repeat each other, and ids may be null or shared. Passages are taken
-    to be equal if the 64-bit names of both their anchors and their spellings agree.
+    to be equal if the 64-bit names of both their anchors and their spellings agree. An empty table gives no rows.
     """
     if width < 1:
         raise ValueError("A window needs at least one word.")

@@ -59,7 +59,8 @@ def _assert_audit(audit, counts, top_terms=50):
 def _corpus():
     chance = random.Random(1)
     sources = [*["hot"] * 6, *(f"s{number}" for number in range(9)), None, "é"]
-    rows = [(n, prose(n, chance.randrange(60)), chance.choice(["en", "de"]), chance.choice(sources)) for n in range(400)]
+    langs = chance.choices(["en", "de"], k=400)
+    rows = [(n, prose(n, chance.randrange(60)), lang, chance.choice(sources)) for n, lang in enumerate(langs)]
     twins = [(0, prose(1, 30), "en", source) for source in ("twin a", "twin b")]
     return [*rows, *twins, (0, "12 ?", "en", "no terms"), (0, "rare", "xx", "a"), (0, None, "xx", "b")]
 

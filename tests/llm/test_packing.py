@@ -21,7 +21,8 @@ from tests.helpers import read_table, records
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 _FRAGMENTS = [
-    *" \n\t\r.,'a7é😀\x00\x1c\x85\xa0   　",
+    *" \n\t\r.,'a7é😀\x00\x1c",
+    *map(chr, [0x85, 0xA0, 0x1680, 0x2003, 0x2028, 0x3000]),
     *["  ", "\n\n", "word", " The", "'s", "'l", "...", "क", "<|endoftext|>"],
 ]
 

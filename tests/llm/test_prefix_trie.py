@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import functions as F
 
 from staplestat.llm import count_min
@@ -38,7 +37,7 @@ def test_the_sketch_never_calls_a_repeated_key_single_and_proves_nearly_all_othe
     monkeypatch.setattr(count_min, "_KEYS_PER_TASK", 5000)
     number = F.col("id") % 18_000
     keys = spark.range(20_000, numPartitions=4).select(F.struct(F.xxhash64(number), F.xxhash64(number, number)))
-    is_single = count_min.estimates_one(count_min.build_sketch(keys, 20_000), pa.concat_arrays(keys.toArrow()[0].chunks))
+    is_single = count_min.estimates_one(count_min.build_sketch(keys, 20_000), keys.toArrow()[0].combine_chunks())
     comes_once = np.arange(20_000) % 18_000 >= 2000
     assert not is_single[~comes_once].any() and is_single[comes_once].mean() > 0.995
 

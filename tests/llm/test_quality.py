@@ -1,6 +1,7 @@
 """Quality rules: the counts against brute force, the distances by hand, and the verdicts against labels."""
 
 import math
+import statistics
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staplestat.llm import queries
 from staplestat.llm.quality import judge_quality, language_references
-from staplestat.llm.text_statistics import jensen_shannon
+from staplestat.llm.text_statistics import CHARACTER_CLASSES, _character_class, jensen_shannon
 from tests.helpers import assert_same_rows, read_table, records
 from tests.llm import brute_force
 from tests.llm.corpus import assert_passed_through, documents, odd_rows, prose, with_clashing_columns
@@ -70,3 +71,34 @@ def test_the_query_on_sample_data(spark, sample_dir):
     labelled = result.to_pandas().merge(read_table(sample_dir, "labels").to_pandas()).query("not base_failed")
     kept = labelled.groupby("quality").kept.mean()
     assert kept[1] > 0.99 and kept[0] < 0.05
+
+
+def _divergence(counts, reference):
+    p, q = ([value / sum(own) for value in own] for own in (counts, reference))
+    return sum(share * math.log2(2 * share / (a + b)) / 2 for a, b in zip(p, q) for share in (a, b) if share)
+
+
+def _plain_verdicts(texts):
+    """Both squared distances and the verdict for each text of one language."""
+    classes = [Counter(map(_character_class, text)) for text in texts]
+    usual = [statistics.median(round(2000 * own[name] / own.total()) for own in classes) for name in CHARACTER_CLASSES]
+    words = [Counter(word.lower().strip(".,;:!?\"'()") for word in brute_force.words(text)) for text in texts]
+    overall = Counter(word for own in words for word in own.elements())
+    common = sorted(filter(str.isalpha, overall), key=lambda word: (-overall[word], word))[:20]
+
+    def binned(counts):
+        return [*(counts[word] for word in common), counts.total() - sum(counts[word] for word in common)]
+
+    for text, own_classes, own_words in zip(texts, classes, words):
+        base, noise = brute_force.base_counts(text), 1.5 / (8 * math.log(2))
+        by_class = _divergence([own_classes[name] for name in CHARACTER_CLASSES], usual)
+        by_word = _divergence(binned(own_words), binned(overall))
+        limits = 0.18**2 + noise * 6 / base["word_chars"], 0.25**2 + noise * 20 / base["n_words"]
+        yield by_class, by_word, not base["base_failed"] and by_class <= limits[0] and by_word <= limits[1]
+
+
+def test_distances_and_verdicts_equal_a_plain_version(spark, sample_dir):
+    found = {row.doc_id: row for row in queries.quality_rules(spark, sample_dir).collect()}
+    for _, docs in read_table(sample_dir, "documents").to_pandas().groupby("lang"):
+        for row, expected in zip(map(found.get, docs.doc_id), _plain_verdicts(docs.text), strict=True):
+            assert (row.class_distance**2, row.word_distance**2, row.kept) == pytest.approx(expected)
