@@ -2,7 +2,8 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder, which also holds the
 tables `labels` and `benchmark`. All but the last return the columns that they were given. Null, empty and very long
-texts, repeated rows and empty tables are treated as the operators describe.
+texts and repeated rows are treated as the operators describe. Every stage turns an empty table into an empty one with
+its usual columns, and empty `labels` or an empty `benchmark` remove nothing.
 """
 
 import argparse
