@@ -11,6 +11,7 @@ from staplestat.operators.contracts import VERDICT, Contract, raw_contract, real
 from staplestat.operators.dictionary import Dictionary
 from staplestat.operators.joins import join_on, lookup
 from staplestat.operators.outliers import FENCE_FACTOR, flag_outliers
+from staplestat.session import run_together
 from staplestat.sources import tables
 from staplestat.sources.scratch import materialize, materialize_counting, stage
 
@@ -42,41 +43,45 @@ def _first_of_each_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[s
     return rows.groupBy(*key).agg(*firsts, (F.count("*") - 1).alias("n_dropped"))
 
 
-def _repeated_keys(hashed: DataFrame) -> bloom.BloomFilter | None:
+def _repeated_keys(rows: DataFrame, key: Sequence[str]) -> bloom.BloomFilter | None:
     """A filter of the key hashes that come more than once; None if they are too many to broadcast even so."""
-    capacity = bloom.capacity(hashed.sparkSession)
+    capacity = bloom.capacity(rows.sparkSession)
     if not capacity:
         return None
-    counted = hashed.groupBy(_KEY_HASH).count().where("count > 1").select(_KEY_HASH)
-    repeated, n_keys = materialize_counting(counted)
+    counted = rows.groupBy(F.xxhash64(*key).alias(_KEY_HASH)).count()
+    repeated, n_keys = materialize_counting(counted.where("count > 1").select(_KEY_HASH))
     return bloom.BloomFilter.of(repeated, _KEY_HASH, n_keys) if n_keys <= capacity else None
 
 
-def keep_first(
+def _keep_first(
     rows: DataFrame,
     key: Sequence[str],
     order_by: Sequence[str],
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    repeated: bloom.BloomFilter | None,
+    prepare: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
+    """`prepare` may drop rows and convert columns first, as long as different keys stay different."""
+    if repeated is None:
+        prepared = prepare(rows)
+        return _first_of_each_key(prepared, key, order_by).select(*prepared.columns, "n_dropped")
+    hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*key))
+    contested, single = (part.drop(_KEY_HASH) for part in repeated.split(hashed, _KEY_HASH))
+    # Storing the contested rows keeps Spark from moving the work of `prepare` ahead of their filter.
+    firsts = _first_of_each_key(prepare(materialize(contested)), key, order_by)
+    return prepare(single).withColumn("n_dropped", F.lit(0).cast("long")).unionByName(firsts)
+
+
+def keep_first(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The first row of each key in `order_by`, with `n_dropped` counting the key's other rows.
 
-    The first row wins even if its values are missing. Rows that tie in `order_by` must be identical. `prepare` may
-    drop rows and convert columns first, as long as different keys stay different; it meets each row once.
+    The first row wins even if its values are missing. Rows that tie in `order_by` must be identical.
 
     Most keys come once. So the keys' hashes are counted first, and a Bloom filter of those that repeat lets all other
     rows pass without a shuffle. A row that it stops by mistake is merely grouped with the repeats. If too many keys
     repeat for that filter, one aggregate takes all rows. Either way, no row is shuffled twice. `rows` is read up to
     three times, so it should be a scan or be stored.
     """
-    hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*key))
-    repeated = _repeated_keys(hashed)
-    if repeated is None:
-        prepared = prepare(rows)
-        return _first_of_each_key(prepared, key, order_by).select(*prepared.columns, "n_dropped")
-    contested, single = (part.drop(_KEY_HASH) for part in repeated.split(hashed, _KEY_HASH))
-    # Storing the contested rows keeps Spark from moving the work of `prepare` ahead of their filter.
-    firsts = _first_of_each_key(prepare(materialize(contested)), key, order_by)
-    return prepare(single).withColumn("n_dropped", F.lit(0).cast("long")).unionByName(firsts)
+    return _keep_first(rows, key, order_by, _repeated_keys(rows, key), lambda rows: rows)
 
 
 def parse_types(raw: DataFrame, strict: bool = True) -> DataFrame:
@@ -104,19 +109,22 @@ def with_price_facts(typed: DataFrame) -> DataFrame:
     return typed.withColumns({"price_missing": F.isnull("price"), "price_normalized": per_unit_price()})
 
 
-def kept_prices(raw: DataFrame, registry: DataFrame, details: Dictionary = Dictionary(DETAILS)) -> DataFrame:
-    """The first valid raw row of each date, state, market and commodity, typed and `with_price_facts`.
-
-    Of the other columns only the `details` are kept, in their encoded form.
-    """
-    order, contract = load_order(raw), cleaning_contract(raw, registry)
+def _kept_prices(
+    raw: DataFrame, registry: DataFrame, details: Dictionary, repeated: bloom.BloomFilter | None
+) -> DataFrame:
+    position, contract = load_position(load_order(raw)), cleaning_contract(raw, registry)
 
     # A valid date has only one spelling, so keys can be compared before they are parsed.
     def narrowed(rows: DataFrame) -> DataFrame:
-        typed = judged_and_typed(rows.withColumn("position", load_position(order)), contract, details)
+        typed = judged_and_typed(rows.withColumn("position", position), contract, details)
         return typed.where(F.col(VERDICT) == "").select(*tables.LONG_KEY, "price", *details.carried, "position")
 
-    return with_price_facts(keep_first(raw.drop("note"), tables.LONG_KEY, ["position"], narrowed).drop("position"))
+    return _keep_first(raw.drop("note"), tables.LONG_KEY, ["position"], repeated, narrowed).drop("position")
+
+
+def kept_prices(raw: DataFrame, registry: DataFrame) -> DataFrame:
+    """The first valid raw row of each date, state, market and commodity: typed, `with_price_facts`, without note."""
+    return with_price_facts(_kept_prices(raw, registry, Dictionary(DETAILS), _repeated_keys(raw, tables.LONG_KEY)))
 
 
 def clean_long(
@@ -127,8 +135,12 @@ def clean_long(
     Unit and provenance travel as one code and are spelt out last. Callers that need neither should switch
     `with_details` off. The fences take a pass of their own, so the kept rows are staged.
     """
-    details = Dictionary.of(raw, DETAILS) if with_details else Dictionary(())
-    kept = stage(kept_prices(raw, registry, details).select(*tables.LONG_KEY, "price", *details.carried))
+    details, repeated = run_together(
+        raw.sparkSession,
+        lambda: Dictionary.of(raw, DETAILS) if with_details else Dictionary(()),
+        lambda: _repeated_keys(raw, tables.LONG_KEY),
+    )
+    kept = stage(_kept_prices(raw, registry, details, repeated).drop("n_dropped"))
     long = details.decode(with_price_facts(flag_outliers(kept, k=k)))
     return long.select(*[name for name in tables.column_names(tables.LONG_PRICES) if name in long.columns])
 

@@ -23,7 +23,7 @@ STARTUP_SETTINGS = {
 # On one machine, jobs are short and the fixed cost of each stage dominates. These settings lower it.
 LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "4m",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
     "spark.sql.artifact.isolation.enabled": "false",
     SHUFFLE_PARTITIONS: str(os.cpu_count()),
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",

@@ -1,6 +1,6 @@
 """Unpacking a set of archives into one Parquet copy, from which everything about them is then read without Python.
 
-A task streams each archive through a zip reader and a CSV parser, so its memory does not depend on the archive's size.
+A task streams each archive through a zip reader and a CSV parser, and holds only a few blocks or its longest record.
 Every record is judged on its way into the copy, which has a folder for the accepted records, the rejected ones, the
 metadata entries and the outcome of each archive. An outcome is known only at the archive's end. If it is bad, the
 records that were already written stay in the copy but are never read.

@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
     return build_session(
         "local[*]",
         {
+            # Hardly any generated class runs long enough here to repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.driver.memory": "6g",
             "spark.log.level": "OFF",
             "spark.sql.shuffle.partitions": "8",
