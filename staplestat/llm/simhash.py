@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from staplestat.llm.components import connected_components
 from staplestat.llm.hamming_join import hamming_pairs
 from staplestat.llm.rows import KEY, annotate, document_key, keyed, spare_name
-from staplestat.operators.joins import lookup
+from staplestat.operators.bloom import attach_sparse
+from staplestat.operators.joins import attach_salted, lookup
 from staplestat.sources.scratch import materialize_compact
 
 HASH_SEED = 42
@@ -59,10 +60,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     # Most documents are alone in their group and need no row in the tables that are joined back.
     rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
     shared = rooted.where("root IS NOT NULL OR count > 1")
-    groups = lookup(shared.select("fingerprint", F.coalesce("root", "fingerprint").alias("root")))
+    groups = materialize_compact(shared.withColumn("root", F.coalesce("root", "fingerprint")))
     own = F.struct(F.isnull("doc_id").alias("unnamed"), *KEY)
-    firsts = lookup(prints.join(groups, "fingerprint").groupBy("root").agg(F.min(own).alias("first")))
-    members = prints.join(lookup(groups.join(firsts, "root").drop("root")), "fingerprint", "left")
+    grouped = attach_sparse(prints, groups, ["fingerprint"], "count", *KEY).where(F.isnotnull("root"))
+    firsts = grouped.groupBy("root").agg(F.min(own).alias("first"), F.count("*").alias("n_docs"))
+    led = attach_salted(groups, firsts, ["root"], "n_docs", "fingerprint").drop("root", "n_docs")
+    members = attach_sparse(prints, led, ["fingerprint"], "count", *KEY)
     first = F.coalesce("first", own)
     return members.select(*KEY, "fingerprint", first.doc_id.alias("component_id"), (first == own).alias("is_first"))
 

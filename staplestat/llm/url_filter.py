@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from staplestat.llm.expressions import lower_ascii, url_host, url_path
 from staplestat.llm.rows import annotate, spare_name
+from staplestat.operators.bloom import attach_sparse
 from staplestat.session import MAX_BROADCAST_BYTES, size_limit
-from staplestat.sources.scratch import materialize_observing
+from staplestat.sources.scratch import materialize_observing, stage
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -75,11 +76,18 @@ def _by_join(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The same search with the trie as a table: each distinct URL looks up its domains and their path lengths."""
     n_labels = F.explode(F.sequence(F.lit(1), F.size(F.split("host", r"\."))))
     domain = F.call_function("substring_index", F.col("host"), F.lit("."), -F.col("n_labels"))
-    domains = urls.distinct().withColumn("n_labels", n_labels).withColumn("domain", domain)
+    domains = stage(urls.distinct()).withColumn("n_labels", n_labels).withColumn("domain", domain)
     nodes = rules.withColumnsRenamed({"host": "domain", "path": "prefix"})
-    depths = nodes.select("domain", F.length("prefix").alias("depth")).distinct()
-    prefixes = domains.join(depths, "domain").withColumn("prefix", F.left("path", "depth"))
-    return prefixes.join(nodes, ["domain", "prefix"]).groupBy("host", "path").agg(F.max("match").alias("match"))
+    depths = nodes.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("depths"))
+    ruled = _matching(domains, depths, "domain").withColumn("depth", F.explode("depths"))
+    prefixes = ruled.select("host", "path", "domain", F.left("path", "depth").alias("prefix"))
+    return _matching(prefixes, nodes, "domain", "prefix").groupBy("host", "path").agg(F.max("match").alias("match"))
+
+
+def _matching(urls: DataFrame, nodes: DataFrame, *key: str) -> DataFrame:
+    """An inner join in which many tasks share a node that fits many URLs, such as a top-level domain."""
+    sized = nodes.join(urls.groupBy(*key).count(), list(key))
+    return attach_sparse(urls, sized, key, "count", "host", "path").where(F.isnotnull("count")).drop("count")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
