@@ -98,9 +98,14 @@ def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -
     return number_in_ranges(rows, order, name, n_rows)
 
 
-def number_in_ranges(rows: DataFrame, order: Sequence[Column | str], name: str, n_rows: int) -> DataFrame:
-    """`with_row_number` by a distributed sort, for a scan or stored table of `n_rows`. The result is in `order`."""
-    tasks = min(1 + n_rows // _MIN_ROWS_PER_RANGE, task_budget(rows.sparkSession))
+def number_in_ranges(
+    rows: DataFrame, order: Sequence[Column | str], name: str, n_rows: int, rows_per_task: int | None = None
+) -> DataFrame:
+    """`with_row_number` by a distributed sort, for a scan or stored table of `n_rows`. The result is in `order`.
+
+    For wide rows, `rows_per_task` says how few of them are worth a task.
+    """
+    tasks = min(1 + n_rows // (rows_per_task or _MIN_ROWS_PER_RANGE), task_budget(rows.sparkSession))
     # The checkpoint pins the sort's sampled range bounds, so that the counts and the rows agree.
     tags = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     ordered = materialize(rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).withColumns(tags))
