@@ -13,8 +13,9 @@ MAIN, ARTICLE = 1, 2
 # What a block is: text loose in a container, a paragraph or the like, a top heading, or mostly links.
 LOOSE, PROSE, HEADLINE, LINKS = range(4)
 
-# How firmly the markup calls a container furniture: by one word among others, by its whole name, or by its tag or role.
-HINTED, NAMED, DECLARED = 1, 2, 3
+# How firmly the markup calls a container furniture: by a word that may as well be a topic ('related-work'), by one
+# word among others ('comments-open'), by its whole name ('share-buttons'), or by its tag or role.
+VAGUE, HINTED, NAMED, DECLARED = range(1, 5)
 
 # HTML elements by the part they play.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,12 +42,14 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 
-# Words in a class or id that sites use for what surrounds an article, and words that only give a shape or a position.
+# Words in a class or id that sites use for what surrounds an article, those of them that are also everyday words, and
+# words that only give a shape or a position.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
     "share sidebar social sponsor sponsored subscribe toolbar".split()
 )
+_EVERYDAY_WORDS = frozenset("consent header menu navigation notice related share social".split())
 _SHAPE_WORDS = frozenset(
     "area articles bar block body bottom box button buttons container form global icons inner item items left link "
     "links list main page panel posts primary reader right secondary section signup site slot stories text thread top "
@@ -102,13 +105,15 @@ class _Element(NamedTuple):
     outer_slot: int
 
 
-def _firmness_of_name(name: str, zone: int) -> int:
-    """'share-buttons' names furniture, whereas 'related-work' only hints at it. An article's header is its own."""
+def _firmness_of_name(name: str, zone: int, is_title: bool) -> int:
+    """An article's header is its own."""
     words = {word.lower() for word in _NAME_WORD.findall(name)}
     telling = words & _FURNITURE_WORDS - ({"header"} if zone else set())
     if not telling or _DESCRIPTIVE.match(name):
         return 0
-    return NAMED if words <= telling | _SHAPE_WORDS else HINTED
+    if words <= telling | _SHAPE_WORDS:
+        return NAMED
+    return VAGUE if is_title or telling <= _EVERYDAY_WORDS else HINTED
 
 
 def _firmness(parent: _Element, tag: str, attributes: dict[str, str]) -> int:
@@ -116,14 +121,15 @@ def _firmness(parent: _Element, tag: str, attributes: dict[str, str]) -> int:
         return DECLARED
     if tag in ("html", "body"):
         return 0
-    # The id of a heading is made from its words.
+    # The id of a heading, and often that of a section, is made from the words of its title.
     names = f"{attributes.get('class', '')} {'' if tag in _HEADINGS else attributes.get('id', '')}".split()
+    title = attributes.get("id") if "section" in (tag, *names) else None
     if parent.tag in ("", "html", "body") and "header" in (tag, *names):
         return DECLARED
     if tag == "form" or (tag == "header" and not parent.zone):
         return NAMED
-    firmness = max((_firmness_of_name(name, parent.zone) for name in names), default=0)
-    return 0 if firmness == HINTED and tag in _INLINE else firmness
+    firmness = max((_firmness_of_name(name, parent.zone, name == title) for name in names), default=0)
+    return 0 if firmness < NAMED and tag in _INLINE else firmness
 
 
 class _PageReader:
@@ -132,7 +138,7 @@ class _PageReader:
         self.open, self.open_tags = [_Element("", False, LOOSE, 0, 0, 0, 0)], Counter()
         self.parts, self.link_chars, self.holder = [], 0, self.open[0]
         self.headline_mark: int | None = None
-        self.has_unmarked_article = False
+        self.has_unmarked_article, self.marks_outside_articles = False, []
 
     def child(self, tag: str, written: str) -> _Element:
         parent, attributes = self.open[-1], {}
@@ -155,6 +161,8 @@ class _PageReader:
         elif firmness := _firmness(parent, tag, attributes):
             self.page.marks.append([mark, firmness])
             mark = len(self.page.marks) - 1
+            if not parent.zone & ARTICLE:
+                self.marks_outside_articles.append(self.page.marks[mark])
         self.has_unmarked_article |= tag == "article" and not mark
         label = f"{tag} {attributes.get('class')} {tag != 'section' and attributes.get('id')}"
         slots = parent[5:] if stays_in_slot else (zlib.crc32(label.encode(), parent.slot), parent.slot)
@@ -199,13 +207,13 @@ class _PageReader:
         self.parts, self.link_chars = [], 0
 
     def finish(self) -> Page:
-        """A name around the headline is only a hint. Beside an article that has none, all other names are meant."""
+        """A name around the headline is only a hint. Outside an article that has none, all other names are meant."""
         self.end_block()
         mark = self.headline_mark
         while mark:
             around = self.page.marks[mark]
             mark, around[1] = around[0], HINTED if around[1] == NAMED else around[1]
-        for around in self.page.marks if self.has_unmarked_article else ():
+        for around in self.marks_outside_articles if self.has_unmarked_article else ():
             around[1] = DECLARED if around[1] == NAMED else around[1]
         return self.page
 

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import xxhash
 
-from staplestat.llm.html_blocks import DECLARED, HEADLINE, HINTED, LINKS, MAIN, NAMED, PROSE, Block, Page
+from staplestat.llm.html_blocks import DECLARED, HEADLINE, HINTED, LINKS, MAIN, NAMED, PROSE, VAGUE, Block, Page
 
 # Articles quote each other, so a paragraph of the body is boilerplate only if it is on most pages of its host.
 TEMPLATE_SHARE = 0.75
@@ -17,7 +17,7 @@ TEMPLATE_MIN_PAGES = 4
 
 # What a character counts for in the search for the body: in an article or main element, and within each kind of mark.
 _ZONE_WEIGHT = 8
-_MARK_WEIGHTS = {HINTED: 0.25, NAMED: 0.05, DECLARED: 0.0}
+_MARK_WEIGHTS = {VAGUE: 0.5, HINTED: 0.2, NAMED: 0.02, DECLARED: 0.0}
 # With less text than this, a container that is named as furniture is furniture even on an otherwise empty page.
 _MIN_NAMED_BODY_CHARS = 200
 
@@ -96,7 +96,7 @@ def main_text(page: Page, spread: list[int], copies: dict[tuple, int], host_page
         return n_pages <= n_copies or (n_pages < template and n_pages <= n_near_copies)
 
     def passes_markup(block: Block) -> bool:
-        if firmest[block.mark] == HINTED:
+        if firmest[block.mark] == VAGUE:
             return block.kind in (PROSE, HEADLINE) and is_near_body(block)
         return not firmest[block.mark] and block.zone in zones and (block.kind != LINKS or block.slot == slot)
 

@@ -147,6 +147,11 @@ _LAYOUTS = {
     f"<article><h1 class=t><a href=/x>The headline</a></h1>{_STORY}</article>": f"The headline\n{_TOLD}",
     f"<article>{_STORY}<div class=share-buttons><p>x</div><div class=leaderboard-ad>{_OTHER}</div></article>": _TOLD,
     f"<article><p>{_OTHER}</article><div id=comments><article>{_STORY * 20}</article></div>": _OTHER,
+    f"<article>{_STORY}<div class=comment-entry><p>{_OTHER}</p></div></article>": _TOLD,
+    f"<article>{_STORY}<section id=ad-hoc-networks><p>{_OTHER}</p></section></article>": f"{_TOLD}\n{_OTHER}",
+    f"<article><h1>Head</h1><div class=notice>{_STORY}</div></article>": f"Head\n{_TOLD}",
+    f"<article><p>{_OTHER}</p><ol class=comments>{f'<li class=comment>{_STORY * 5}' * 9}</ol></article>": _OTHER,
+    f"<div class=post>{_STORY}</div><div id=comments>{_STORY * 9}</div><div class=cookie-law><p>{_OTHER}</div>": _TOLD,
     f"<article></article><div class=ad>{_STORY}</div>": "",
     f"<div class=ad>{_OTHER}</div><footer>{_STORY}</footer>": "",
 }
