@@ -1,6 +1,7 @@
 """From raw text rows to the clean long table. Nothing is imputed, and every dropped row has a named reason."""
 
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,6 @@ from staplestat.functions.prices import nan_to_null, parse_day_first, per_unit_p
 from staplestat.operators import bloom
 from staplestat.operators.contracts import VERDICT, Contract, raw_contract, real_date
 from staplestat.operators.dictionary import Dictionary
-from staplestat.operators.joins import join_on, lookup
 from staplestat.operators.outliers import FENCE_FACTOR, flag_outliers
 from staplestat.session import run_together
 from staplestat.sources import tables
@@ -26,9 +26,10 @@ def load_order(raw: DataFrame) -> list[str]:
     return ["row_id"] if "row_id" in raw.columns else ["source_dataset_id", "source_row"]
 
 
-def load_position(order_by: Sequence[str]) -> Column:
-    """One value that sorts like the columns of `order_by`."""
-    return F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
+def load_position(raw: DataFrame) -> Column:
+    """The `load_order` as one number, which unlike a struct can be aggregated without a sort. Null comes last."""
+    *datasets, row = (F.coalesce(name, F.lit(2**63 - 1)) for name in load_order(raw))
+    return datasets[0] * F.lit(Decimal(10**19)) + row if datasets else row
 
 
 def cleaning_contract(raw: DataFrame, registry: DataFrame) -> Contract:
@@ -39,7 +40,8 @@ def cleaning_contract(raw: DataFrame, registry: DataFrame) -> Contract:
 
 def _first_of_each_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """An aggregation and not a window, so repeats of a hot key collapse before the shuffle."""
-    firsts = [F.min_by(name, load_position(order_by)).alias(name) for name in rows.columns if name not in key]
+    position = F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
+    firsts = [F.min_by(name, position).alias(name) for name in rows.columns if name not in key]
     return rows.groupBy(*key).agg(*firsts, (F.count("*") - 1).alias("n_dropped"))
 
 
@@ -112,7 +114,7 @@ def with_price_facts(typed: DataFrame) -> DataFrame:
 def _kept_prices(
     raw: DataFrame, registry: DataFrame, details: Dictionary, repeated: bloom.BloomFilter | None
 ) -> DataFrame:
-    position, contract = load_position(load_order(raw)), cleaning_contract(raw, registry)
+    position, contract = load_position(raw), cleaning_contract(raw, registry)
 
     # A valid date has only one spelling, so keys can be compared before they are parsed.
     def narrowed(rows: DataFrame) -> DataFrame:
@@ -150,17 +152,18 @@ def reconcile_rows(raw: DataFrame, registry: DataFrame) -> DataFrame:
 
     `conflicting_rows` counts the duplicates whose price differs from that of the row that was kept.
     """
-    position = load_position(load_order(raw)).alias("position")
+    position = load_position(raw).alias("position")
     judged = parse_types(cleaning_contract(raw, registry).with_verdict(raw), strict=False)
     judged = stage(judged.select(*tables.LONG_KEY, "source_dataset_id", "price", "is_valid", position))
 
     # Only keys that came more than once are joined back; all other valid rows are kept by definition.
     firsts = keep_first(judged.where("is_valid"), tables.LONG_KEY, ["position"]).where("n_dropped > 0")
-    winners = firsts.select(*tables.LONG_KEY, F.col("position").alias("kept_at"), F.col("price").alias("kept_price"))
+    kept = F.col("position").alias("kept_at"), F.col("price").alias("kept_price")
+    winners = firsts.select(*tables.LONG_KEY, *kept, "n_dropped")
     is_duplicate = F.col("is_valid") & F.coalesce(F.col("position") != F.col("kept_at"), F.lit(False))
     is_kept = F.col("is_valid") & ~is_duplicate
     return (
-        join_on(judged, lookup(winners), tables.LONG_KEY, "left")
+        bloom.attach_sparse(judged, winners, tables.LONG_KEY, "n_dropped", "position")
         .groupBy("source_dataset_id")
         .agg(
             F.count("*").alias("raw_rows"),

@@ -61,7 +61,7 @@ def route_raw_rows(raw: DataFrame, registry: DataFrame, folder: str) -> RoutedRo
     """
     contract, details = cleaning.cleaning_contract(raw, registry), Dictionary.of(raw, cleaning.DETAILS)
     is_valid = F.col(VERDICT) == ""
-    working = {"raw_row": F.struct(*raw.columns), "position": cleaning.load_position(cleaning.load_order(raw))}
+    working = {"raw_row": F.struct(*raw.columns), "position": cleaning.load_position(raw)}
     typed = cleaning.judged_and_typed(raw.withColumns(working), contract, details)
     grouped = typed.groupBy(*tables.PANEL_KEY, VERDICT, F.when(~is_valid, F.col("raw_row")).alias("invalid_row")).agg(
         F.count("*").alias("n_rows"), *[_first_in(market, details) for market in MARKETS]

@@ -89,11 +89,12 @@ def _data_member(archive: zipfile.ZipFile) -> zipfile.ZipInfo:
     return found[0]
 
 
-def _whole_records(stream: BinaryIO, block_bytes: int) -> Iterator[bytes]:
+def _whole_records(stream: zipfile.ZipExtFile, block_bytes: int) -> Iterator[bytes]:
     """Cut the text at line ends that lie outside quotes. Each piece starts with a line break of its own."""
-    start = b"\n" + stream.read(3).removeprefix(codecs.BOM_UTF8)
+    if stream.peek(3).startswith(codecs.BOM_UTF8):
+        stream.read(3)
     while block := stream.read(block_bytes) + stream.readline():
-        text, closed, start = bytearray(start + block), 0, b"\n"
+        text, closed = bytearray(b"\n" + block), 0
         while (closed := _CLOSED_TEXT.match(text, closed).end()) < len(text):
             # Read on line by line, and in growing steps once the open field is long.
             rest = stream.read((len(text) - closed) // 16) + stream.readline()

@@ -80,6 +80,10 @@ def test_a_failing_store_is_not_mistaken_for_a_broken_archive(tmp_path):
             list(zip_csv.read_blocks(file))
 
 
+def test_the_shortest_metadata_entry_is_read():
+    assert list(zip_csv.read_metadata(io.BytesIO(zipped({"metadata.csv": "a,b"})))) == [[["a", "b"]]]
+
+
 @pytest.mark.filterwarnings("ignore:Duplicate name")
 def test_the_catalog_takes_the_first_entries_of_readable_metadata(spark, tmp_path, either_plan):
     lines = [

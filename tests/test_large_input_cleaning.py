@@ -46,6 +46,15 @@ def test_no_row_is_shuffled_twice_whatever_the_filter_may_hold(spark, no_broadca
     assert used["rows_shuffled"] <= (passes + most_moved) * 20_000
 
 
+def test_rows_that_a_large_sparse_summary_lacks_are_not_shuffled(spark, no_broadcasts):
+    rows = spark.range(20_000, numPartitions=4).withColumn("key", F.nullif(F.col("id") % 5000, F.lit(7)))
+    summary = tables.from_rows(spark, [(key, 4) for key in (None, *range(100, 200))], "key int, size long")
+    with metered(spark) as used:
+        joined = bloom.attach_sparse(rows, summary, ["key"], "size", "id").collect()
+    assert sorted(row.id for row in joined) == list(range(20_000)) and used["rows_shuffled"] < 1000
+    assert all(row.size == (4 if row.key in (None, *range(100, 200)) else None) for row in joined)
+
+
 def test_a_dictionary_gives_every_value_back_and_is_dropped_when_too_large(spark):
     rows = [(1, "a", None), (2, None, "a"), (3, None, None), (4, "", ""), (5, "a", None)]
     table = tables.from_rows(spark, rows, "id int, unit string, digest string")
@@ -98,3 +107,16 @@ def test_each_rule_meets_each_raw_row_once(spark, awkward_dir, tmp_path, monkeyp
     assert calls.value == 2 * raw.count() == n_rejected + n_kept + routed.dropped_rows["duplicates"]
     assert n_rejected == routed.dropped_rows["invalid"]
     assert routed.rule_failures["row_id.odd"] == 2 * raw.where("row_id % 2 = 0").count()
+
+
+def test_ingested_rows_are_in_order_of_dataset_and_then_position_at_any_size(spark, tmp_path):
+    places = [(-(2**63), 2**63 - 1), (-(2**63) + 1, 1), (0, 2), (0, 10), (0, None), (2**63 - 1, 1)]
+    rows = [
+        (row, f"0{day + 1}-01-2021", "A", "Retail", "p", str(number), "kg", None, dataset, "ab" * 32, "then")
+        for day in range(len(places))
+        for number, (dataset, row) in enumerate(places[day:], day)
+    ]
+    raw = tables.from_rows(spark, rows[::-1], tables.INGESTED_PRICES)
+    registry = raw.select(F.col("source_dataset_id").alias("dataset_id")).distinct()
+    for kept in (cleaning.kept_prices(raw, registry), routing.route_raw_rows(raw, registry, f"{tmp_path}/days").long()):
+        assert [row.price for row in sorted(kept.collect())] == list(range(len(places)))
