@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from staplestat.llm.expressions import word_count
 from staplestat.llm.repeats import with_repeat_numbers
 from staplestat.llm.rows import annotate, spare_name
-from staplestat.operators.joins import attach, lookup
+from staplestat.operators.joins import attach, attach_salted, join_on, lookup
 from staplestat.operators.ranking import with_row_number
 from staplestat.session import MAX_GROUP_ROWS, size_limit, task_budget
-from staplestat.sources.scratch import materialize_compact, materialize_observing
+from staplestat.sources.scratch import materialize_compact, materialize_counting, materialize_observing
 
 # So many words of a budget are left to the knapsack at first. The rest is spread evenly over the lengths.
 KNAPSACK_WORDS = 20_000
 
+_LENGTH = ("source", "size")
+
 
 def _bounded_knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int, order: np.ndarray) -> np.ndarray:
     """How many of each length, at most `counts`, sum nearest to `budget`. Lengths early in `order` are preferred."""
@@ -157,6 +159,24 @@ def _length_plan(lengths: DataFrame, targets: DataFrame, seed: int) -> DataFrame
     return budgets.groupBy("source").applyInArrow(solve, f"{budgets.schema.toDDL()}, extra long")
 
 
+def _last_draws(draws: DataFrame, by_length: DataFrame, n_docs: int) -> DataFrame:
+    """Per source and size, the `last_draw` that is among its `extra` smallest. So no text has to be sorted.
+
+    A length with many documents is ranked in lots: consecutive ranges of the draw, which different tasks sort.
+    """
+    spark = draws.sparkSession
+    lot_size = min(size_limit(spark, MAX_GROUP_ROWS), 1 + n_docs // task_budget(spark))
+    lot = F.floor((F.col("draw") / 2.0**64 + 0.5) * F.ceil(F.col("n_docs") / lot_size))
+    planned = attach_salted(draws, by_length.select(*_LENGTH, "n_docs", "extra"), _LENGTH, "n_docs", "draw")
+    in_lots = planned.where("extra > 0").withColumn("lot", lot)
+
+    lots = in_lots.where(F.col("n_docs") > lot_size).groupBy(*_LENGTH, "lot").count()
+    earlier = F.sum("count").over(Window.partitionBy(*_LENGTH).orderBy("lot")) - F.col("count")
+    placed = attach(in_lots, lots.select(*_LENGTH, "lot", earlier.alias("earlier")), [*_LENGTH, "lot"])
+    rank = F.coalesce("earlier", F.lit(0)) + F.row_number().over(Window.partitionBy(*_LENGTH, "lot").orderBy("draw"))
+    return placed.withColumn("rank", rank).where("rank = extra").select(*_LENGTH, F.col("draw").alias("last_draw"))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: DataFrame,
@@ -176,39 +196,23 @@ def mix_sources(
     it then gets the nearest sum found. Repeated rows are drawn one by one, however few or many they are. The choice
     depends on ids, texts and `seed`, and not on the partitioning. An empty table gives no rows.
     """
-    repeat, draw, lot, plan, quota = (
-        spare_name(docs, f"_{name}") for name in ("repeat", "draw", "lot", "plan", "quota")
-    )
+    repeat, draw, plan = (spare_name(docs, f"_{name}") for name in ("repeat", "draw", "plan"))
     size = word_count("text") if size is None else F.coalesce(size.cast("long"), F.lit(0))
     told_apart = with_repeat_numbers(docs, repeat, "doc_id", "text", most=1)
     sized = told_apart.withColumns({"size": size, draw: F.xxhash64(F.lit(seed), "doc_id", "text", repeat)}).drop(repeat)
-    draws, figures = materialize_observing(sized.select("source", "size", draw), n_docs=F.count("*"))
+    draws, n_docs = materialize_counting(sized.select(*_LENGTH, F.col(draw).alias("draw")))
 
     lengths = materialize_compact(draws.groupBy("source", "size").agg(F.count("*").alias("n_docs")))
     sources = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n_docs")).alias("source_size"))
     weights = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     weighted = attach(sources, weights, ["source"]).withColumn("weight", F.greatest("weight", F.lit(0.0)))
-    by_length = _length_plan(lengths, source_targets(weighted, total_share, max_repeats), seed)
-
-    # A length with many documents is ranked in lots: consecutive ranges of the draw, which different tasks sort.
-    spark = docs.sparkSession
-    lot_size = min(size_limit(spark, MAX_GROUP_ROWS), 1 + figures["n_docs"] // task_budget(spark))
-    details = F.struct("passes", "extra", F.ceil(F.col("n_docs") / lot_size).alias("n_lots"))
-    plans = lookup(by_length.select("source", "size", "source_size", "target", details.alias(plan)))
-
-    def in_lots(rows: DataFrame) -> DataFrame:
-        planned = annotate(rows, plans, {"source": F.col("source"), "size": F.col("size")})
-        return planned.withColumn(lot, F.floor((F.col(draw) / 2.0**64 + 0.5) * F.col(plan).n_lots))
-
-    split = in_lots(draws).where(F.col(plan).n_lots > 1).groupBy("source", "size", lot, plan).count()
-    earlier = F.sum("count").over(Window.partitionBy("source", "size").orderBy(lot)) - F.col("count")
-    quotas = lookup(split.select("source", "size", lot, (F.col(plan).extra - earlier).alias(quota)))
-
-    ranked = annotate(in_lots(sized), quotas, {name: F.col(name) for name in ("source", "size", lot)})
-    rank = F.row_number().over(Window.partitionBy("source", "size", lot).orderBy(draw))
-    is_extra = rank <= F.coalesce(quota, F.col(plan).extra)
-    copies = (F.col(plan).passes + is_extra.cast("int")).cast("int")
-    return ranked.withColumn("copies", copies).drop(draw, lot, plan, quota)
+    by_length = materialize_compact(_length_plan(lengths, source_targets(weighted, total_share, max_repeats), seed))
+
+    decided = join_on(by_length, _last_draws(draws, by_length, n_docs), _LENGTH, "left")
+    plans = lookup(decided.select(*_LENGTH, "source_size", "target", F.struct("passes", "last_draw").alias(plan)))
+    copies = F.col(plan).passes + F.when(F.col(draw) <= F.col(plan).last_draw, 1).otherwise(0)
+    planned = annotate(sized, plans, {name: F.col(name) for name in _LENGTH})
+    return planned.withColumn("copies", copies.cast("int")).drop(draw, plan)
 
 
 def draw_mix(

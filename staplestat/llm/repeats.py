@@ -10,11 +10,13 @@ from staplestat.sources.scratch import materialize_counting
 # Up to this many equal rows may go to one task together.
 MAX_REPEATS = 1000
 
+_TEXTS_PER_TASK = 250
+
 
 def numbered(rows: DataFrame, *order: str) -> DataFrame:
     """Add `number`, from 1 in `order`, by a distributed sort that also spreads rows that tie."""
     stored, n_rows = materialize_counting(rows.withColumn("arrival", F.monotonically_increasing_id()))
-    return number_in_ranges(stored, [*order, "arrival"], "number", n_rows).drop("arrival")
+    return number_in_ranges(stored, [*order, "arrival"], "number", n_rows, _TEXTS_PER_TASK).drop("arrival")
 
 
 def _crowded(rows: DataFrame, identity: Column, most: int) -> DataFrame:

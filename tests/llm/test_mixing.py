@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from staplestat.llm import queries
 from staplestat.llm.mixing import draw_mix, fit_budget, mix_sources, repeating_weights
 from staplestat.sources.tables import from_rows
 from tests.helpers import records
-from tests.llm.corpus import DOCUMENTS, assert_passed_through, with_clashing_columns
+from tests.llm.corpus import DOCUMENTS, assert_passed_through, documents, prose, with_clashing_columns
 
 WEIGHTS = "source string, weight double"
 
@@ -108,3 +109,18 @@ def test_the_query_meets_every_target_on_sample_data(spark, sample_dir):
     assert sources.target.to_numpy() == pytest.approx(mixed["size"].sum() * weights / weights.sum())
     assert sources.taken.to_numpy() == pytest.approx(sources.target.to_numpy(), rel=1e-3)
     assert mixed.copies.max() <= 3
+
+
+def test_the_extra_documents_of_a_length_are_those_with_the_smallest_seeded_draws(spark, either_plan):
+    docs = documents(spark, [prose(number, 5 + number % 3) for number in range(300)])
+    mixed = mix_sources(docs, repeating_weights(docs, [1]), total_share=1.4, seed=7)
+    rows = mixed.withColumn("draw", F.xxhash64(F.lit(7), "doc_id", "text")).toArrow().to_pandas()
+    by_length = rows.sort_values("draw").groupby("size").copies
+    assert by_length.is_monotonic_decreasing.all() and by_length.nunique().max() == 2
+    assert (rows["size"] * rows.copies).sum() == round(1.4 * rows["size"].sum())
+
+
+def test_texts_are_not_shuffled(spark, sample_dir, capsys):
+    docs = queries.load(spark, sample_dir, "documents")
+    draw_mix(docs, repeating_weights(docs, [1, 2])).explain()
+    assert "Exchange hash" not in capsys.readouterr().out
