@@ -10,11 +10,12 @@ import pyarrow as pa
 
 TALLIES = "host string, part long, bucket long, packed binary"
 
+_LEVEL = 5
 _SCHEMA = pa.schema({"host": pa.string(), "part": pa.int64(), "bucket": pa.int64(), "packed": pa.binary()})
 
 
 def compress(data: bytes) -> bytes:
-    return len(data).to_bytes(4) + pa.compress(data, "zstd", asbytes=True)
+    return len(data).to_bytes(4) + pa.Codec("zstd", _LEVEL).compress(data, asbytes=True)
 
 
 def decompress(packed: bytes) -> bytes:
