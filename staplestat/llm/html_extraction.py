@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from staplestat.llm import tallies
@@ -26,10 +26,14 @@ from staplestat.llm.html_layout import MainText, copy_hashes, main_text
 from staplestat.llm.repeats import with_repeat_numbers
 from staplestat.llm.words import Words, running_total, sequence_hashes, split_words
 from staplestat.operators.joins import attach_salted
+from staplestat.session import task_budget
+from staplestat.sources.scratch import materialize_observing
 
-# A host is cut into up to this many parts of the smallest size, which spreads it over tasks. Then its parts grow.
-_SMALLEST_PART_BYTES = 1 << 20
+# To spread a host over tasks, it is cut into up to this many small parts. Only then do its parts grow, and never beyond
+# a task's share of all pages.
 _MANY_PARTS = 64
+_SMALL_PART_BYTES = 1 << 20
+_LEAST_SHARE_BYTES = 1 << 17
 # One task adds up the intervals of this much HTML.
 _BUCKET_BYTES = 8 << 20
 # Fingerprints have this many bits more than the host's size in bytes, so few intervals meet another by chance.
@@ -116,6 +120,21 @@ def _main_texts(index: _Index, depth: int, host_pages: int) -> Iterator[MainText
         yield main_text(page, [next(spread) for _ in page.blocks], dict(zip(places, copies)), host_pages)
 
 
+def _host_sizes(located: DataFrame, part_bytes: int) -> DataFrame:
+    """Per host: its pages, its numbers of parts and buckets, and the bits of its short fingerprints."""
+    page_bytes = F.coalesce(F.octet_length("html"), F.lit(0)) + F.lit(64).cast("long")
+    counted = located.groupBy("host").agg(F.count("*").alias("host_pages"), F.sum(page_bytes).alias("n_bytes"))
+    hosts, figures = materialize_observing(counted, n_bytes=F.sum("n_bytes"))
+    share = min(part_bytes, max(_LEAST_SHARE_BYTES, (figures["n_bytes"] or 0) // task_budget(located.sparkSession)))
+
+    def pieces_of(size: int) -> Column:
+        return F.ceil(F.col("n_bytes") / size)
+
+    n_parts = F.greatest(pieces_of(share), F.least(pieces_of(_SMALL_PART_BYTES), F.lit(_MANY_PARTS)))
+    n_buckets, short_bits = pieces_of(min(_BUCKET_BYTES, 8 * share)), F.ceil(F.log2("n_bytes")) + _SPARE_BITS
+    return hosts.withColumns({"n_parts": n_parts, "n_buckets": n_buckets, "short_bits": short_bits}).drop("n_bytes")
+
+
 def _in_parts(pages: DataFrame, part_bytes: int) -> DataFrame:
     """Each parsed `page` with its `host`, its `part` and the host's sizes, shuffled by part."""
 
@@ -125,18 +144,10 @@ def _in_parts(pages: DataFrame, part_bytes: int) -> DataFrame:
         return pa.array([tallies.compress(page.encode()) for page in listed], pa.binary())
 
     located = pages.select("page_id", "url", "html", url_host("url").alias("host"))
-    n_bytes = F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + F.lit(64).cast("long"))
-    n_small_parts = F.least(F.ceil(n_bytes / _SMALLEST_PART_BYTES), F.lit(_MANY_PARTS))
-    hosts = located.groupBy("host").agg(
-        F.count("*").alias("host_pages"),
-        F.greatest(F.ceil(n_bytes / part_bytes), n_small_parts).alias("n_parts"),
-        F.ceil(n_bytes / min(_BUCKET_BYTES, 8 * part_bytes)).alias("n_buckets"),
-        (F.ceil(F.log2(n_bytes)) + _SPARE_BITS).alias("short_bits"),
-    )
     told_apart = with_repeat_numbers(located, "repeat", "page_id", "url", "html")
     identity, page = F.xxhash64(*told_apart.columns).alias("identity"), parsed(F.make_valid_utf8("html")).alias("page")
     read = told_apart.select("page_id", "url", "host", identity, page)
-    sized = attach_salted(read, hosts, ["host"], "host_pages", "identity")
+    sized = attach_salted(read, _host_sizes(located, part_bytes), ["host"], "host_pages", "identity")
     return sized.withColumn("part", F.pmod("identity", "n_parts")).drop("identity").repartition("host", "part")
 
 
