@@ -132,6 +132,11 @@ def _firmness(parent: _Element, tag: str, attributes: dict[str, str]) -> int:
     return 0 if firmness < NAMED and tag in _INLINE else firmness
 
 
+def _collapse_white_space(text: str) -> str:
+    """The plain space is the only white space that is printable, so most texts need not be split."""
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 class _PageReader:
     def __init__(self) -> None:
         self.page = Page([], [[0, 0]])
@@ -201,7 +206,9 @@ class _PageReader:
         self.link_chars += len(self.parts[-1].strip()) if self.open_tags.get("a") else 0
 
     def end_block(self) -> None:
-        if self.parts and (text := " ".join("".join(self.parts).split())):
+        if not self.parts:
+            return
+        if text := _collapse_white_space("".join(self.parts)):
             is_links = 2 * self.link_chars > len(text) and not (self.holder.kind == HEADLINE and self.holder.zone)
             self.page.blocks.append(Block(text, LINKS if is_links else self.holder.kind, *self.holder[3:]))
         self.parts, self.link_chars = [], 0

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from staplestat.llm.expressions import url_host
 from staplestat.llm.html_blocks import Block, Page, read_page
 from staplestat.llm.html_layout import MainText, copy_hashes, main_text
 from staplestat.llm.repeats import with_repeat_numbers
-from staplestat.llm.words import Words, running_total, sequence_hashes, split_words
+from staplestat.llm.words import running_total, scramble
 from staplestat.operators.joins import attach_salted
 from staplestat.session import task_budget
 from staplestat.sources.scratch import materialize_observing
@@ -38,23 +39,56 @@ _LEAST_SHARE_BYTES = 1 << 17
 _BUCKET_BYTES = 8 << 20
 # Fingerprints have this many bits more than the host's size in bytes, so few intervals meet another by chance.
 _SPARE_BITS = 2
+# 2^64 over the golden ratio.
+_ODD_FACTOR = 0x9E3779B97F4A7C15
 
 
-class _Index(NamedTuple):
-    """A part's pages in a fixed order, and its intervals in the order of their `heads`, the hashes of their tokens.
+class _Stream(NamedTuple):
+    """A part's pages in a fixed order, as hashed `tokens`. Each block lies between two tokens for its markup.
 
-    Each block is one text of `words`, between two tokens for its markup. Every run of tokens within a page has a
-    `start` and is a `member` of one interval. The `copy_hashes` of the pages count as further intervals and members.
+    `heads` has a hash of the run of tokens at each of the `starts` where one lies within a page. The `copy_hashes` of
+    the pages follow, since they are counted over the host in the same way.
     """
 
     rows: pa.Table
     pages: list[Page]
     places: list[list[tuple]]
-    words: Words
+    tokens: np.ndarray
+    block_bounds: np.ndarray
     starts: np.ndarray
-    members: np.ndarray
+    owners: np.ndarray
     heads: np.ndarray
-    n_pages: np.ndarray
+
+
+def _token_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit name for each token, which ends in one space. It sums a hash of every eight bytes and their place."""
+    ends = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" ")) + 1
+    lengths = np.diff(ends, prepend=0)
+    n_chunks = (lengths + 7) >> 3
+    firsts = running_total(n_chunks)
+    offsets = 8 * (np.arange(firsts[-1]) - np.repeat(firsts[:-1], n_chunks))
+    chunks = np.ndarray(len(text), ">u8", text + bytes(8), strides=1)[np.repeat(ends - lengths, n_chunks) + offsets]
+    chunks = chunks.astype(np.uint64)
+    chunks[firsts[1:] - 1] &= (-1 << 8 * (-lengths & 7)).view(np.uint64)
+    return np.add.reduceat(scramble(chunks + offsets.view(np.uint64) * _ODD_FACTOR), firsts[:-1])
+
+
+def _stream(part: pa.Table, depth: int) -> _Stream:
+    rows = part.sort_by("page")
+    stored = (json.loads(tallies.decompress(packed)) for packed in rows["page"].to_pylist())
+    pages = [Page([*map(Block._make, blocks)], marks) for blocks, marks in stored]
+    marked = [f"<{block.slot}> {block.text} </{block.slot}> ".encode() for page in pages for block in page.blocks]
+    tokens, block_bounds = _token_hashes(b"".join(marked)), running_total([block.count(b" ") for block in marked])
+    page_bounds = block_bounds[running_total([len(page.blocks) for page in pages])]
+    owners = np.repeat(np.arange(len(pages)), np.diff(page_bounds))
+    starts = np.flatnonzero(np.arange(len(tokens)) + depth <= page_bounds[owners + 1])
+
+    runs = tokens.copy()
+    for offset in range(1, depth):
+        runs[:-offset] = runs[:-offset] * _ODD_FACTOR + tokens[offset:]
+    wholes = [*map(copy_hashes, pages)]
+    heads = np.append(runs[starts], np.array([value for own in wholes for value in own.values()], np.uint64))
+    return _Stream(rows, pages, [*map(list, wholes)], tokens, block_bounds, starts, owners[starts], heads)
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,48 +109,39 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[starts] = np.cumsum(differs)
 
 
-def _index(part: pa.Table, depth: int) -> _Index:
-    rows = part.sort_by("page")
-    stored = (json.loads(tallies.decompress(packed)) for packed in rows["page"].to_pylist())
-    pages = [Page([*map(Block._make, blocks)], marks) for blocks, marks in stored]
-    marked = [f"<{block.slot}> {block.text} </{block.slot}>" for page in pages for block in page.blocks]
-    words = split_words(pa.array(marked, pa.large_string()))
-    page_edges = words.bounds[running_total([len(page.blocks) for page in pages])]
-
-    starts, differs = suffix_array(words.codes, depth)
-    owners = np.repeat(np.arange(len(pages)), np.diff(page_edges))[starts]
-    inside = starts + depth <= page_edges[owners + 1]
-    starts, owners = starts[inside], owners[inside]
-    is_first = np.diff(np.cumsum(differs)[inside], prepend=0) != 0
-    members = np.cumsum(is_first) - 1
-    n_pages = np.bincount(members[is_first | (np.diff(owners, prepend=-1) != 0)])
-
-    hashes = [*map(copy_hashes, pages)]
-    wholes = np.array([value for own in hashes for value in own.values()], np.uint64)
-    wholes, whole_members, n_copies = np.unique(wholes, return_inverse=True, return_counts=True)
-    heads = np.append(sequence_hashes(words.hashes(), starts[is_first], depth), wholes)
-    order, numbers = np.argsort(heads), np.empty(len(heads), np.int64)
-    numbers[order] = np.arange(len(heads))
-    members, counts = numbers[np.append(members, len(n_pages) + whole_members)], np.append(n_pages, n_copies)
-    return _Index(rows, pages, [*map(list, hashes)], words, starts, members, heads[order], counts[order])
-
-
-def _block_spread(words: Words, starts: np.ndarray, n_pages: np.ndarray, depth: int) -> np.ndarray:
+def _intervals(stream: _Stream, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct heads, ascending, and for each the number of pages in its interval of the suffix array."""
+    suffixes, differs = suffix_array(pd.factorize(stream.tokens)[0], depth)
+    run_at = np.full(len(suffixes), -1)
+    run_at[stream.starts] = np.arange(len(stream.starts))
+    runs = run_at[suffixes]
+    runs, intervals = runs[runs >= 0], np.cumsum(differs)[runs >= 0]
+    is_first = np.diff(intervals, prepend=0) != 0
+    # Within an interval the suffixes are in page order, so each page is counted by its first.
+    n_pages = np.bincount(intervals[is_first | (np.diff(stream.owners[runs], prepend=-1) != 0)])[intervals[is_first]]
+    wholes, n_copies = np.unique(stream.heads[len(stream.starts) :], return_counts=True)
+    heads, numbers = np.unique(np.append(stream.heads[runs[is_first]], wholes), return_inverse=True)
+    return heads, np.bincount(numbers, np.append(n_pages, n_copies)).astype(np.int64)
+
+
+def _block_spread(bounds: np.ndarray, starts: np.ndarray, n_pages: np.ndarray, depth: int) -> np.ndarray:
     """For each block, the largest number of pages that more than half of its words are repeated on."""
-    spread = np.ones(len(words.codes), np.int64)
+    spread, lengths = np.ones(bounds[-1], np.int64), np.diff(bounds)
     for offset in range(depth):
         spread[starts + offset] = np.maximum(spread[starts + offset], n_pages)
     # The two markup tokens of a block are sorted to its front and so are left out of the median.
-    spread[words.bounds[:-1]] = spread[words.bounds[1:] - 1] = 0
-    scale = spread.max(initial=0) + 1
-    return np.sort(words.owners() * scale + spread)[words.bounds[:-1] + (words.counts() + 1) // 2] % scale
+    spread[bounds[:-1]] = spread[bounds[1:] - 1] = 0
+    blocks, scale = np.repeat(np.arange(len(lengths)), lengths), spread.max(initial=0) + 1
+    return np.sort(blocks * scale + spread)[bounds[:-1] + (lengths + 1) // 2] % scale
 
 
-def _main_texts(index: _Index, depth: int, host_pages: int) -> Iterator[MainText]:
-    n_pages, n_copies = np.split(index.n_pages[index.members], [len(index.starts)])
-    spread = iter(_block_spread(index.words, index.starts[n_pages > 1], n_pages[n_pages > 1], depth).tolist())
+def _main_texts(stream: _Stream, answers: pa.Table, depth: int, host_pages: int) -> Iterator[MainText]:
+    (numbers, totals), by_number = tallies.read_answers(answers), np.ones(len(stream.heads), np.int64)
+    by_number[numbers] = totals
+    n_pages, n_copies = np.split(by_number[np.unique(stream.heads, return_inverse=True)[1]], [len(stream.starts)])
+    spread = iter(_block_spread(stream.block_bounds, stream.starts[n_pages > 1], n_pages[n_pages > 1], depth).tolist())
     copies = iter(n_copies.tolist())
-    for page, places in zip(index.pages, index.places):
+    for page, places in zip(stream.pages, stream.places):
         yield main_text(page, [next(spread) for _ in page.blocks], dict(zip(places, copies)), host_pages)
 
 
@@ -131,7 +156,7 @@ def _host_sizes(located: DataFrame, part_bytes: int) -> DataFrame:
         return F.ceil(F.col("n_bytes") / size)
 
     n_parts = F.greatest(pieces_of(share), F.least(pieces_of(_SMALL_PART_BYTES), F.lit(_MANY_PARTS)))
-    n_buckets, short_bits = pieces_of(min(_BUCKET_BYTES, 8 * share)), F.ceil(F.log2("n_bytes")) + _SPARE_BITS
+    n_buckets, short_bits = pieces_of(min(_BUCKET_BYTES, 2 * share)), F.ceil(F.log2("n_bytes")) + _SPARE_BITS
     return hosts.withColumns({"n_parts": n_parts, "n_buckets": n_buckets, "short_bits": short_bits}).drop("n_bytes")
 
 
@@ -167,25 +192,23 @@ def extract_main_text(pages: DataFrame, min_tokens: int = 6, part_bytes: int = 8
     if min_tokens < 1:
         raise ValueError("A repeat needs at least one token.")
 
+    # In all three steps, a part numbers its distinct heads in ascending order.
     def send_fingerprints(part: pa.Table) -> pa.Table:
         if part["n_parts"][0].as_py() == 1:
             return tallies.no_tallies()
-        index, bits = _index(part, min_tokens), part["short_bits"][0].as_py()
-        return tallies.to_buckets(part, np.arange(len(index.heads)), index.heads, index.n_pages, bits)
+        heads, bits = np.sort(pd.unique(_stream(part, min_tokens).heads)), part["short_bits"][0].as_py()
+        return tallies.to_buckets(part, np.arange(len(heads)), heads, np.ones_like(heads), bits)
 
     def send_candidates(part: pa.Table, answers: pa.Table) -> pa.Table:
-        if not len(answers):
-            return tallies.no_tallies()
-        index, (numbers, totals) = _index(part, min_tokens), tallies.read_answers(answers)
-        # A total that is no more than the part's own count proves that no other part has the interval.
-        numbers = numbers[totals > index.n_pages[numbers]]
-        return tallies.to_buckets(part, numbers, index.heads[numbers], index.n_pages[numbers], 64)
+        heads, n_pages = _intervals(_stream(part, min_tokens), min_tokens)
+        may_repeat = n_pages > 1
+        may_repeat[tallies.read_answers(answers)[0]] = True
+        return tallies.to_buckets(part, np.flatnonzero(may_repeat), heads[may_repeat], n_pages[may_repeat], 64)
 
     def choose_texts(part: pa.Table, answers: pa.Table) -> pa.Table:
-        index, (numbers, totals) = _index(part, min_tokens), tallies.read_answers(answers)
-        index.n_pages[numbers] = totals
-        found = dict(zip(MainText._fields, zip(*_main_texts(index, min_tokens, part["host_pages"][0].as_py()))))
-        return pa.table({"page_id": index.rows["page_id"], "url": index.rows["url"], **found})
+        stream = _stream(part, min_tokens)
+        found = zip(*_main_texts(stream, answers, min_tokens, part["host_pages"][0].as_py()))
+        return pa.table([stream.rows["page_id"], stream.rows["url"], *found], ["page_id", "url", *MainText._fields])
 
     def answers_to(sent: DataFrame) -> GroupedData:
         return sent.groupBy("host", "bucket").applyInArrow(tallies.add_up, tallies.TALLIES).groupBy("host", "part")

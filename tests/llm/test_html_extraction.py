@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from staplestat.llm import queries
 from staplestat.llm.html_blocks import read_page
-from staplestat.llm.html_extraction import extract_main_text, suffix_array
+from staplestat.llm.html_extraction import _token_hashes, extract_main_text, suffix_array
 from staplestat.llm.html_layout import copy_hashes, main_text
 from staplestat.sources.tables import from_rows
 from tests.helpers import read_table, records
@@ -37,6 +37,13 @@ def test_suffixes_are_sorted_to_the_wanted_depth(tokens, depth):
     assert differs.tolist() == [head != before for head, before in zip(heads, [None, *heads])]
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from(["a", "\0", "é", "12345678", "87654321"]), max_size=4).map("".join)))
+def test_tokens_have_the_same_name_only_if_they_are_equal(tokens):
+    names = _token_hashes("".join(f"{token} " for token in tokens).encode()).tolist()
+    assert len(set(zip(tokens, names, strict=True))) == len(set(tokens)) == len(set(names))
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
