@@ -93,14 +93,28 @@ def attach_salted(rows: DataFrame, summary: DataFrame, by: Sequence[str], size:
     stored, figures = materialize_observing(summary, total_bytes=table_bytes(summary), n_rows=F.sum(size))
     if fits_broadcast(spark, figures["total_bytes"]):
         return join_on(rows, _hinted(stored, figures["total_bytes"]), by, "left")
-    share = max(size_limit(spark, MAX_GROUP_ROWS), (figures["n_rows"] or 0) // task_budget(spark))
+    return merge_salted(rows, stored, by, size, row_key, figures["n_rows"] or 0)
+
+
+def merge_salted(
+    rows: DataFrame,
+    stored: DataFrame,
+    by: Sequence[str],
+    size: str,
+    row_key: Sequence[str],
+    n_rows: int,
+    how: str = "left",
+) -> DataFrame:
+    """The shuffled join of `attach_salted`, for `n_rows` rows and a stored summary that is never broadcast."""
+    spark = rows.sparkSession
+    share = max(size_limit(spark, MAX_GROUP_ROWS), n_rows // task_budget(spark))
     n_salts = F.greatest(F.ceil(F.col(size) / share), F.lit(1))
     # There cannot be more groups above a task's share than there are tasks.
     hot = F.broadcast(stored.where(F.col(size) > share).select(*by, n_salts.alias("_salt")))
     salt = F.coalesce(F.pmod(F.xxhash64(*row_key), "_salt"), F.lit(0))
     salted = join_on(rows, hot, by, "left").withColumn("_salt", salt)
     copies = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return join_on(salted, copies.hint("merge"), [*by, "_salt"], "left").drop("_salt")
+    return join_on(salted, copies.hint("merge"), [*by, "_salt"], how).drop("_salt")
 
 
 def side_by_side(single_rows: Sequence[DataFrame]) -> DataFrame:
