@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from staplestat.llm.recompression import anchors, recompress, spellings
 from staplestat.llm.rows import KEY, annotate, document_key, keyed, spare_name, with_fields
 from staplestat.llm.words import Words, covered, pieces, scramble, small_batches, split_words
+from staplestat.operators.joins import merge_salted
 from staplestat.sources.scratch import stage, temporary_table
 
 _WORD_AND_GAP = re.compile(r"\S+\s*", re.ASCII)
@@ -75,9 +76,11 @@ def _shared_stretches(texts: DataFrame, width: int) -> DataFrame:
     with temporary_table(keyed(texts, "text").mapInArrow(partial(_spelled_stretches, width), schema)) as stretches:
         anchored, others = stretches.where("anchor != 0"), stretches.where("anchor = 0")
         all_alike = (F.min("spelling") == F.max("spelling")).alias("is_verified")
-        shared = anchored.groupBy("anchor").agg(F.count("*").alias("n"), all_alike).where("n > 1").drop("n")
-        # Shared anchors grow with the corpus, so they are never broadcast. Adaptive execution splits a hot one.
-        found = anchored.join(stage(shared).hint("merge"), "anchor")
+        shared = stage(anchored.groupBy("anchor").agg(F.count("*").alias("n"), all_alike).where("n > 1"))
+        # Shared anchors grow with the corpus, so they are never broadcast. A hot one is spread over tasks by where
+        # its stretches are stored, which differs even between repeated rows.
+        placed = anchored.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        found = merge_salted(placed, shared, ["anchor"], "n", ["place"], stretches.count(), "inner").drop("n", "place")
         return stage(found.unionByName(others.withColumn("is_verified", F.lit(False))).drop("anchor", "spelling"))
 
 

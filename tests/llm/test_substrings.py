@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from staplestat.llm import queries
+from staplestat.llm import queries, substrings
 from staplestat.llm.recompression import anchors, recompress, spellings
 from staplestat.llm.substrings import remove_repeated_passages
 from staplestat.llm.words import scramble
+from tests import helpers
 from tests.helpers import assert_same_rows, read_table, records
 from tests.llm import brute_force
 from tests.llm.corpus import assert_passed_through, documents, odd_rows, prose, with_clashing_columns
@@ -52,6 +54,16 @@ def test_kept_words_keep_their_layout(spark, low_limits):
     assert [list(map(tuple, row.removed_spans)) for row in result] == [[(2, 5)], [(0, 3)], []]
 
 
+def test_a_much_repeated_passage_is_shared_among_tasks(spark, low_limits):
+    """All rows are equal, ids included, and each is one window. Every task of the join writes its own file."""
+    copies = spark.range(600).select(F.lit(7).cast("long").alias("doc_id"), F.lit(prose(1, 35)).alias("text"))
+    with helpers.settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = substrings._shared_stretches(copies, 35)
+    per_task = [row["count"] for row in found.where("is_verified").groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_task) == 600 and max(per_task) < 300
+    assert remove_repeated_passages(copies).where("n_removed = 35").count() == 600
+
+
 def test_odd_rows(odd_docs, no_docs):
     result = remove_repeated_passages(with_clashing_columns(odd_docs, "N_WORDS", "text_hash", "_shared")).toArrow()
     assert_passed_through(result, "text_hash", "_shared")
