@@ -47,6 +47,25 @@ class Design:
         return np.concatenate(columns), np.concatenate(baselines)
 
 
+@dataclass(frozen=True, eq=False)
+class Recoding:
+    """A linear map between two ways to code the levels. It is a list of entries, with one or two for each level."""
+
+    shape: tuple[int, int]
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    @property
+    def T(self) -> "Recoding":
+        return Recoding(self.shape[::-1], self.columns, self.rows, self.values)
+
+    def __matmul__(self, thin: np.ndarray) -> np.ndarray:
+        result = np.zeros((self.shape[0], *thin.shape[1:]))
+        np.add.at(result, self.rows, (thin[self.columns].T * self.values).T)
+        return result
+
+
 @dataclass(frozen=True)
 class Solution:
     """One solution of possibly singular normal equations, with a generalized inverse of their matrix.
@@ -125,14 +144,26 @@ def column_scale(counts: np.ndarray) -> np.ndarray:
     return (counts > 0) / np.sqrt(np.maximum(counts, 1))
 
 
+def gram_times(matrix: Any, thin: np.ndarray) -> np.ndarray:
+    """X'X times a thin matrix, given [X y]'[X y]."""
+    return (matrix @ np.pad(thin, [(0, 1), (0, 0)]))[:-1]
+
+
+def open_directions(matrix: Any, inverse: Any, n_spanned: int = 0) -> np.ndarray:
+    """Random directions in which the solution could be moved: a few more than it takes to span `n_spanned`."""
+    width = len(matrix.diagonal()) - 1
+    directions = np.random.default_rng(0).standard_normal((width, n_spanned + _AMBIGUOUS_DIRECTIONS))
+    # The second pass takes out what rounding has left of the determined part.
+    for _ in range(2):
+        directions = directions - inverse @ gram_times(matrix, directions)
+    return directions
+
+
 def solution_from(matrix: Any, inverse: Any, rank: int) -> Solution:
     """Finish `solve` from a generalized inverse of X'X. Both matrices only have to multiply NumPy arrays."""
     moments = matrix[:, -1]
     coefficients = inverse @ moments[:-1]
-    ambiguity = np.random.default_rng(0).standard_normal((len(coefficients), _AMBIGUOUS_DIRECTIONS))
-    # The second pass takes out what rounding has left of the determined part.
-    for _ in range(2):
-        ambiguity = ambiguity - inverse @ (matrix @ np.pad(ambiguity, [(0, 1), (0, 0)]))[:-1]
+    ambiguity = open_directions(matrix, inverse)
     residual_ss = float(moments[-1] - coefficients @ moments[:-1])
     is_exact_fit = residual_ss <= _RESIDUAL_TOLERANCE * abs(moments[-1])
     return Solution(coefficients, inverse, rank, ambiguity, 0.0 if is_exact_fit else residual_ss)

@@ -7,16 +7,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staplestat.functions.least_squares import gram_times
 from staplestat.functions.tails import f_tail
-from staplestat.operators.effects import baseline_coding, dense_estimates, level_counts, non_baseline_profiles
+from staplestat.operators.effects import baseline_coding, covariance_times, level_counts, non_baseline_profiles
 from staplestat.operators.regression import FixedEffectsFit, solve_any, sum_outer_products
-from staplestat.operators.tiles import sum_over_tasks
+from staplestat.operators.sparse import Batches, each_row, sum_over_tasks
 from staplestat.sources import tables
 
 # The search converges quadratically, so a step this small leaves an error of about its square.
 _LAST_STEP = 1e-5
 _MAX_STEPS = 60
-# The number of eigenvectors at each end of the spectrum that the subspace of a tiled fit follows.
+# The number of eigenvectors at each end of the spectrum that the subspace of a sparse fit follows.
 _FOLLOWED = 16
 
 
@@ -28,13 +29,13 @@ def fit_summary(fit: FixedEffectsFit, factor: str = "state") -> DataFrame:
     return tables.from_rows(fit.profiles.sparkSession, [row], schema)
 
 
-def _eliminated(profiles: DataFrame, weights: Sequence[Column], thin: np.ndarray, is_tiled: bool) -> np.ndarray:
+def _eliminated(profiles: DataFrame, weights: Sequence[Column], thin: np.ndarray, is_sparse: bool) -> np.ndarray:
     """For each weight w, the sum of w * p p' over the shares p of all profiles, times a thin matrix."""
-    if not is_tiled:
+    if not is_sparse:
         return sum_outer_products(profiles, len(thin), weights)[:, :-1, :-1] @ thin
 
-    def add(sums: np.ndarray, rows: Iterator[dict]) -> None:
-        for row in rows:
+    def add(sums: np.ndarray, batches: Batches) -> None:
+        for row in each_row(batches):
             columns, shares = row["column"], np.array(row["share"])
             sums[:, columns] += np.multiply.outer(row["weights"], np.outer(shares, shares @ thin[columns]))
 
@@ -52,17 +53,21 @@ def condition_number(fit: FixedEffectsFit) -> float | None:
 
     The design has a column per absorbed level, so X'X is never formed. Its block for those columns is
     diagonal, and eliminating it from X'X - sI leaves a dense matrix that is singular exactly when s is an
-    eigenvalue. Newton steps on s, one pass over the profiles each, find both ends of the spectrum. A tiled fit
+    eigenvalue. Newton steps on s, one pass over the profiles each, find both ends of the spectrum. A sparse fit
     takes them within a subspace that each step extends by its residuals, as in Davidson's method.
     """
     if fit.rank < fit.n_params:
         return None
     coding, profiles, size = baseline_coding(fit), non_baseline_profiles(fit), F.col("size")
-    dense_block, n_terms = coding @ fit.cross[:-1, :-1] @ coding.T, coding.shape[0]
+    n_terms = coding.shape[0]
     smallest_size, largest_size = profiles.agg(F.min(size), F.max(size)).first()
-    if fit.is_tiled:
-        inverse, start = dense_estimates(fit).covariance, np.random.default_rng(0).standard_normal((n_terms, _FOLLOWED))
-        basis = _extended(dense_block @ start, inverse @ start)
+
+    def dense_block_times(thin: np.ndarray) -> np.ndarray:
+        return coding @ gram_times(fit.cross, coding.T @ thin)
+
+    if fit.is_sparse:
+        start = np.random.default_rng(0).standard_normal((n_terms, _FOLLOWED))
+        basis = _extended(dense_block_times(start), covariance_times(fit, start))
     else:
         basis = np.eye(n_terms)
 
@@ -70,9 +75,9 @@ def condition_number(fit: FixedEffectsFit) -> float | None:
         """For each shift: the ascending steps to the eigenvalues, and what the subspace lacks of their vectors."""
         weights = [size * size / F.pow(size - shift, power) for shift in shifts for power in (1, 2)]
         sums = np.hsplit(
-            coding @ np.hstack(_eliminated(profiles, weights, coding.T @ basis, fit.is_tiled)), len(weights)
+            coding @ np.hstack(_eliminated(profiles, weights, coding.T @ basis, fit.is_sparse)), len(weights)
         )
-        unshifted = dense_block @ basis
+        unshifted = dense_block_times(basis)
         for shift, eliminated, slope in zip(shifts, sums[0::2], sums[1::2]):
             value, descent = unshifted - shift * basis - eliminated, basis + slope
             root = np.linalg.inv(np.linalg.cholesky(basis.T @ descent))
@@ -92,7 +97,8 @@ def condition_number(fit: FixedEffectsFit) -> float | None:
         if low_error <= max(_LAST_STEP * min(low, room), rounding) and high_error <= _LAST_STEP * high:
             return math.sqrt(high / low) if low > 0 else None
         if basis.shape[1] < n_terms:
-            basis = _extended(basis, np.hstack([inverse @ low_misses[:, :_FOLLOWED], high_misses[:, -_FOLLOWED:]]))
+            towards_low = covariance_times(fit, low_misses[:, :_FOLLOWED])
+            basis = _extended(basis, np.hstack([towards_low, high_misses[:, -_FOLLOWED:]]))
     raise ArithmeticError("The extreme eigenvalues of the design did not converge.")
 
 

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staplestat.functions.f_distribution import t_critical
-from staplestat.functions.least_squares import quadratic_forms
+from staplestat.functions.least_squares import Recoding, gram_times, open_directions, quadratic_forms
 from staplestat.functions.tails import ALPHA, coefficient_p_value
-from staplestat.operators import tiles
-from staplestat.operators.joins import union_all
+from staplestat.operators.elimination import with_inverse_values
 from staplestat.operators.outliers import margins_with_outlier_flag
 from staplestat.operators.panel import margins
 from staplestat.operators.ranking import position_among_few
@@ -25,11 +24,10 @@ from staplestat.operators.regression import (
     fit_fixed_effects,
     profile_matrix,
     share_products,
+    shares_times,
     sum_outer_products,
-    weighted_shares,
     with_month,
 )
-from staplestat.operators.tiles import Matrix
 from staplestat.session import run_together
 from staplestat.sources import tables
 
@@ -44,12 +42,12 @@ def fit_margin_model(panel: DataFrame) -> FixedEffectsFit:
     return fit_fixed_effects(with_month(margins(panel)))
 
 
-def baseline_coding(fit: FixedEffectsFit) -> Matrix:
+def baseline_coding(fit: FixedEffectsFit) -> Recoding:
     """Maps a row of all dense indicators to the intercept and the indicators of the non-baseline levels."""
     design = fit.design
     any_factor, terms = design.columns(next(iter(design.levels))), design.baseline_terms()[0]
     rows = np.append(np.zeros_like(any_factor), 1 + np.arange(len(terms)))
-    return fit.matrix((1 + len(terms), design.width), rows, np.append(any_factor, terms))
+    return Recoding((1 + len(terms), design.width), rows, np.append(any_factor, terms), np.ones(len(rows)))
 
 
 def non_baseline_profiles(fit: FixedEffectsFit) -> DataFrame:
@@ -59,23 +57,25 @@ def non_baseline_profiles(fit: FixedEffectsFit) -> DataFrame:
 
 @dataclass(frozen=True)
 class DenseEstimates:
-    """The intercept and the coefficients of the non-baseline dense levels."""
+    """The intercept and the coefficients of the non-baseline dense levels.
+
+    `slack` has a column for each direction that the rows leave open, so none at full rank. Taking the point of
+    least norm along them adds `slack` `correction`' and its transpose to the matrix of `covariance_times`.
+    """
 
     coefficients: np.ndarray
-    # In units of the residual variance.
-    covariance: Matrix
-    # How far the means of the absorbed levels move the solution of least norm; None at full rank.
-    pull: Matrix | None
+    slack: np.ndarray
+    correction: np.ndarray
 
 
-def _baseline_contrasts(fit: FixedEffectsFit) -> Matrix:
+def _baseline_contrasts(fit: FixedEffectsFit) -> Recoding:
     """Maps the effects of all dense columns to their part of the intercept and to the non-baseline coefficients."""
     design = fit.design
     terms, baselines = design.baseline_terms()
     intercept = [(design.first_column(factor), 1.0) for factor in design.levels]
     columns, weights = zip(*intercept, *[(column, -share) for column, share in fit.first_profile.shares])
     numbers, ones = 1 + np.arange(len(terms)), np.ones(len(terms))
-    return fit.matrix(
+    return Recoding(
         (1 + len(terms), design.width),
         np.concatenate([np.zeros(len(columns), int), numbers, numbers]),
         np.concatenate([columns, terms, baselines]),
@@ -83,68 +83,79 @@ def _baseline_contrasts(fit: FixedEffectsFit) -> Matrix:
     )
 
 
+def covariance_times(fit: FixedEffectsFit, thin: np.ndarray) -> np.ndarray:
+    """The covariance of the intercept and the dense coefficients, over the residual variance, times `thin`."""
+    contrasts = _baseline_contrasts(fit)
+    product = contrasts @ (fit.within.inverse @ (contrasts.T @ thin))
+    product[0] += thin[0] / fit.first_profile.size
+    return product
+
+
 def dense_estimates(fit: FixedEffectsFit) -> DenseEstimates:
-    first, contrasts = fit.first_profile, _baseline_contrasts(fit)
+    contrasts, n_open = _baseline_contrasts(fit), fit.n_params - fit.rank
     coefficients = contrasts @ fit.within.coefficients
-    coefficients[0] += first.mean + fit.centre
-    terms, square = np.arange(len(coefficients)), (len(coefficients),) * 2
-    covariance = contrasts @ fit.within.inverse @ contrasts.T + fit.matrix(square, terms[:1], terms[:1], 1 / first.size)
-    if fit.rank == fit.n_params:
-        return DenseEstimates(coefficients, covariance, None)
+    coefficients[0] += fit.first_profile.mean + fit.centre
+    if not n_open:
+        return DenseEstimates(coefficients, *np.zeros((2, len(coefficients), 0)))
 
     # Move along the undetermined directions to the point of least norm. The norm includes the absorbed
     # coefficients, each of which is its level's mean minus what the dense coefficients explain of it.
-    coding, identity = baseline_coding(fit), fit.matrix(square, terms, terms)
+    coding = baseline_coding(fit)
     plain, per_row = sum_outer_products(non_baseline_profiles(fit), fit.design.width, [F.lit(1), 1 / F.col("size")])
-    absorbed_norm = coding @ plain[:-1, :-1] @ coding.T
-    target = coding @ plain[:-1, -1] + fit.centre * absorbed_norm[:, 0]
-    norm = identity + absorbed_norm
-    free = contrasts - contrasts @ fit.within.inverse @ fit.within_cross[:-1, :-1]
-    pull = tiles.inverse_within(free, norm)
-    keep = identity - pull @ norm
-    target_covariance = coding @ per_row[:-1, :-1] @ coding.T
-    return DenseEstimates(
-        keep @ coefficients + pull @ target, keep @ covariance @ keep.T + pull @ target_covariance @ pull, pull
-    )
+    directions = contrasts @ open_directions(fit.within_cross, fit.within.inverse, n_open)
+    basis = np.linalg.svd(directions, full_matrices=False).U[:, :n_open]
+    normed_basis = basis + coding @ gram_times(plain, coding.T @ basis)
+    to_unit_norm = np.linalg.inv(np.linalg.cholesky(basis.T @ normed_basis)).T
+    slack, normed = basis @ to_unit_norm, normed_basis @ to_unit_norm
+
+    intercept = coding.T @ np.eye(1, len(coefficients))[0]
+    target = coding @ (plain @ np.append(fit.centre * intercept, 1.0))[:-1]
+    carried = covariance_times(fit, normed)
+    spread = normed.T @ carried + slack.T @ (coding @ gram_times(per_row, coding.T @ slack))
+    shift = slack.T @ target - normed.T @ coefficients
+    return DenseEstimates(coefficients + slack @ shift, slack, slack @ spread / 2 - carried)
+
+
+def _dense_variances(fit: FixedEffectsFit, dense: DenseEstimates) -> np.ndarray:
+    """The variance of each coefficient over the residual variance, from the inverse's diagonal and a few columns."""
+    design = fit.design
+    intercept = covariance_times(fit, np.eye(1, len(dense.coefficients))[0])[:1]
+    terms = [fit.within.variances(design.columns(factor)[1:], design.first_column(factor)) for factor in design.levels]
+    return np.concatenate([intercept, *terms]) + 2 * (dense.slack * dense.correction).sum(axis=1)
 
 
-def _absorbed_estimates_from_tiles(fit: FixedEffectsFit, dense: DenseEstimates) -> DataFrame:
-    """`_absorbed_estimates`, with each profile joined to the matrix entries that it needs."""
-    profiles, coding, level = non_baseline_profiles(fit), baseline_coding(fit), fit.absorbed
-    products = share_products(profiles, F.col("shares"), level, "size")
-    parts = [(dense.covariance, F.lit(1.0)), *([] if dense.pull is None else [(dense.pull, -2 / F.col("size"))])]
-    terms = union_all(
-        products.join((coding.T @ own @ coding).entries(), ["row", "column"], "left").withColumn("weight", weight)
-        for own, weight in parts
-    )
-    of_dense = F.coalesce(F.sum(F.col("weight") * F.col("product") * F.col("value")), F.lit(0.0))
-    explained = weighted_shares(coding.T @ dense.coefficients)
-    return profiles.join(terms.groupBy(level).agg(of_dense.alias("of_dense")), level).select(
-        F.lit(level).alias("factor"),
-        F.col(level).cast("string").alias("level"),
-        (F.col("mean") + fit.centre - explained).alias("coefficient"),
-        (1 / F.col("size") + F.col("of_dense")).alias("variance_factor"),
-    )
+def _with_quadratic_forms(profiles: DataFrame, fit: FixedEffectsFit) -> DataFrame:
+    """Add `form`, which is p' H p for the shares p, by joining each profile to its own entries of the inverse H."""
+    terms = with_inverse_values(share_products(profiles, F.col("shares"), fit.absorbed), fit.within.inverse)
+    forms = terms.groupBy(fit.absorbed).agg(F.sum(F.col("product") * F.col("value")).alias("form"))
+    return profiles.join(forms, fit.absorbed)
 
 
 def _absorbed_estimates(fit: FixedEffectsFit, dense: DenseEstimates) -> DataFrame:
-    if fit.is_tiled:
-        return _absorbed_estimates_from_tiles(fit, dense)
-    coding, width, centre = baseline_coding(fit), fit.design.width, fit.centre
-    known, covariance, pull = dense.coefficients, dense.covariance, dense.pull
+    """A level's coefficient is its mean less what the dense effects explain, and errs with both and the baseline's."""
+    profiles, width, centre = non_baseline_profiles(fit), fit.design.width, fit.centre
+    baseline = np.bincount(*zip(*fit.first_profile.shares), minlength=width)
+    with_baseline = fit.within.inverse @ baseline
+    of_baseline = 1 / fit.first_profile.size + baseline @ with_baseline
+    recoded = baseline_coding(fit).T @ np.column_stack([dense.coefficients, dense.slack, dense.correction])
+    thin = np.column_stack([with_baseline, recoded])
+    profiles, inverse = (_with_quadratic_forms(profiles, fit), None) if fit.is_sparse else (profiles, fit.within.inverse)
 
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            profiles = profile_matrix(batch, width)
-            coded = profiles[:, :-1] @ coding.T
-            coefficients = profiles[:, -1] + centre - coded @ known
-            pulled = 0 if pull is None else quadratic_forms(coded, pull)
-            variances = (1 - 2 * pulled) / batch["size"].to_numpy() + quadratic_forms(coded, covariance)
+            if inverse is None:
+                forms = batch["form"].to_numpy()
+            else:
+                forms = quadratic_forms(profile_matrix(batch, width)[:, :-1], inverse)
+            size, products = batch["size"].to_numpy(), shares_times(batch, thin).T
+            (shared, explained), (slack, correction) = products[:2], np.split(products[2:], 2)
+            coefficients = batch["mean"].to_numpy() + centre - explained
+            variances = 1 / size + forms - 2 * shared + of_baseline + 2 * (slack * (correction - slack / size)).sum(0)
             columns = [batch["factor"], batch["level"], coefficients, variances]
             yield pa.record_batch(columns, ["factor", "level", "coefficient", "variance_factor"])
 
     labels = {"factor": F.lit(fit.absorbed), "level": F.col(fit.absorbed).cast("string")}
-    return non_baseline_profiles(fit).withColumns(labels).mapInArrow(estimate, _ESTIMATES)
+    return profiles.withColumns(labels).mapInArrow(estimate, _ESTIMATES)
 
 
 def coefficient_table(fit: FixedEffectsFit, alpha: float = ALPHA, with_absorbed: bool = True) -> DataFrame:
@@ -157,7 +168,7 @@ def coefficient_table(fit: FixedEffectsFit, alpha: float = ALPHA, with_absorbed:
     if fit.n_obs:
         dense = dense_estimates(fit)
         terms = [(factor, str(level)) for factor, levels in fit.design.levels.items() for level in levels[1:]]
-        numbers = zip(dense.coefficients, dense.covariance.diagonal())
+        numbers = zip(dense.coefficients, _dense_variances(fit, dense))
         rows = [(*term, *pair) for term, pair in zip([(INTERCEPT, None), *terms], numbers)]
         estimates = tables.from_rows(spark, rows, _ESTIMATES)
         if with_absorbed:

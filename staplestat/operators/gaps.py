@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from staplestat.functions.f_distribution import t_critical
 from staplestat.functions.least_squares import CONTRAST_TOLERANCE
 from staplestat.functions.tails import ALPHA, coefficient_p_value
-from staplestat.operators import tiles
+from staplestat.operators.elimination import with_inverse_values
 from staplestat.operators.ranking import with_false_discovery_control
 from staplestat.operators.regression import FixedEffectsFit
 from staplestat.sources import tables
@@ -29,8 +29,8 @@ def _level_pairs(fit: FixedEffectsFit, factor: str) -> DataFrame:
     ).select("place", F.struct("*"))
     later = F.explode(F.sequence("row", F.lit(int(columns.max(initial=0)))))
     pairs = levels.toDF("row", "a").withColumn("column", later).where("row < column")
-    covariances = tiles.entries(spark, solution.inverse).withColumnRenamed("value", "covariance")
-    return pairs.join(levels.toDF("column", "b"), "column").join(covariances, ["row", "column"], "left").fillna(0.0)
+    covariances = with_inverse_values(pairs, solution.inverse).withColumnRenamed("value", "covariance")
+    return covariances.join(levels.toDF("column", "b"), "column")
 
 
 def adjusted_gaps(fit: FixedEffectsFit, factor: str = "state", alpha: float = ALPHA) -> DataFrame:

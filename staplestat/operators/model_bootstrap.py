@@ -27,7 +27,7 @@ from staplestat.operators.effects import determined_effects, level_counts
 from staplestat.operators.ranking import number_in_ranges
 from staplestat.operators.regression import FixedEffectsFit, with_design_columns
 from staplestat.operators.sampling import SEED
-from staplestat.operators.tiles import fits_one_machine, sum_over_tasks
+from staplestat.operators.sparse import each_row, fits_one_machine, sum_over_tasks
 from staplestat.sources import tables
 from staplestat.sources.scratch import materialize
 
@@ -200,8 +200,8 @@ def _unexplained(stretches: DataFrame, effects: np.ndarray, with_values: bool) -
     """
     resamples, share_of_y = effects.shape[-1], np.array([[float(with_values)], [0.0]])
 
-    def add(totals: np.ndarray, rows: Iterator[dict]) -> None:
-        for _, parts in groupby(rows, itemgetter("level")):
+    def add(totals: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
+        for _, parts in groupby(each_row(batches), itemgetter("level")):
             fields = zip(*map(itemgetter("first", "second", "counts", "sums"), parts))
             first, second, counts, sums = (np.frombuffer(b"".join(field)) for field in fields)
             columns, counts = [first.astype(int), second.astype(int)], counts.reshape(-1, 1, resamples)

@@ -3,7 +3,7 @@
 Every regressor is an indicator, so counts and means per pair of levels say everything. Factors come in two
 kinds. The *absorbed* one (commodities) grows with the data. Its levels stay in a DataFrame of profiles and are
 eliminated by a distributed sum, as in the Frisch-Waugh-Lovell theorem. That leaves a system for the *dense*
-ones (states, months). It is solved in one place while it is small, and as distributed tiles otherwise.
+ones (states, months). It is solved in one place while it is small, and by sparse elimination on Spark otherwise.
 """
 
 import json
@@ -18,11 +18,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from staplestat.functions.least_squares import (
-    RANK_TOLERANCE,
     Design,
     Solution,
     between_products,
-    column_scale,
     cross_products,
     solution_from,
     solve,
@@ -30,9 +28,9 @@ from staplestat.functions.least_squares import (
 )
 from staplestat.functions.prices import is_present, year_month
 from staplestat.functions.tails import coefficient_p_value
-from staplestat.operators import tiles
+from staplestat.operators.elimination import factorize
 from staplestat.operators.joins import attach
-from staplestat.operators.tiles import Matrix, TiledMatrix
+from staplestat.operators.sparse import Matrix, SparseMatrix, fits_one_machine
 from staplestat.session import run_together, task_budget
 from staplestat.sources import tables
 from staplestat.sources.scratch import materialize
@@ -67,18 +65,14 @@ class FixedEffectsFit:
     within_cross: Matrix
 
     @property
-    def is_tiled(self) -> bool:
-        return isinstance(self.cross, TiledMatrix)
+    def is_sparse(self) -> bool:
+        return isinstance(self.cross, SparseMatrix)
 
     @property
     def counts(self) -> np.ndarray:
         """The number of rows in each dense column."""
         return self.cross.diagonal()[:-1]
 
-    def matrix(self, shape: tuple, rows: np.ndarray, columns: np.ndarray, values: np.ndarray | float = 1.0) -> Matrix:
-        """A matrix with the given entries, in the form that this fit's own matrices have."""
-        return tiles.matrix(self.profiles.sparkSession, shape, rows, columns, values, self.is_tiled)
-
     @cached_property
     def within(self) -> Solution:
         """The effects of the dense columns."""
@@ -123,8 +117,8 @@ def _cell_statistics(value: str) -> list[Column]:
 
 def solve_any(matrix: Matrix, counts: np.ndarray) -> Solution:
     """`least_squares.solve` for either form of matrix."""
-    if isinstance(matrix, TiledMatrix):
-        return solution_from(matrix, *tiles.generalized_inverse(matrix[:-1, :-1], column_scale(counts), RANK_TOLERANCE))
+    if isinstance(matrix, SparseMatrix):
+        return solution_from(matrix, *factorize(matrix, counts))
     return solve(matrix, counts)
 
 
@@ -151,7 +145,7 @@ def _dense_cross_products(cells: DataFrame, factors: Sequence[str]) -> tuple[Des
     spark = cells.sparkSession
     few = cells.limit(_COLLECTED_CELLS + 1).toArrow()
     n_levels = sum(pc.count_distinct(few[factor]).as_py() for factor in factors)
-    if len(few) <= _COLLECTED_CELLS and tiles.fits_one_machine(spark, n_levels):
+    if len(few) <= _COLLECTED_CELLS and fits_one_machine(spark, n_levels):
         return *cross_products(few, factors), values_differ(few)
 
     design = Design({name: cells.select(name).distinct().toArrow().column(0).sort().to_pylist() for name in factors})
@@ -228,6 +222,15 @@ def profile_matrix(profiles: pa.RecordBatch, width: int) -> np.ndarray:
     return matrix
 
 
+def shares_times(profiles: pa.RecordBatch, thin: np.ndarray) -> np.ndarray:
+    """One row per profile: its shares times a thin matrix, without spelling out the shares that are zero."""
+    shares = profiles["shares"]
+    entries = shares.flatten()
+    owner = np.repeat(np.arange(len(shares)), shares.value_lengths().to_numpy())
+    columns, values = (entries.field(name).to_numpy() for name in ("column", "share"))
+    return np.column_stack([np.bincount(owner, values * vector[columns], len(shares)) for vector in thin.T])
+
+
 def share_products(profiles: DataFrame, shares: Column, *kept: Column | str) -> DataFrame:
     """The `kept` columns with `row`, `column` and `product` for each entry of each profile's p p' that is not zero."""
     once = profiles.select(*kept, shares.alias("_all")).withColumn("_a", F.explode("_all"))
@@ -239,11 +242,11 @@ def share_products(profiles: DataFrame, shares: Column, *kept: Column | str) ->
 def sum_outer_products(profiles: DataFrame, width: int, weights: Sequence[Column]) -> Sequence[Matrix]:
     """For each weight w, the sum of w * p p' over all rows p of `profile_matrix`."""
     shape = (len(weights), width + 1, width + 1)
-    if not tiles.fits_one_machine(profiles.sparkSession, width):
+    if not fits_one_machine(profiles.sparkSession, width):
         shares = F.array_append("shares", F.struct(F.lit(width).alias("column"), F.col("mean").alias("share")))
         products = [share_products(profiles, shares, weight.alias("weight")) for weight in weights]
         value = F.col("weight") * F.col("product")
-        return [TiledMatrix.from_entries(own.withColumn("value", value), shape[1:]) for own in products]
+        return [SparseMatrix.summing(own.withColumn("value", value), width + 1) for own in products]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)

@@ -1,241 +1,138 @@
-"""Matrices that are too large for one machine, kept as a table of square tiles.
-
-A `TiledMatrix` offers the few NumPy operations that the model's formulas use, so those are written once for both
-forms. Only vectors and thin matrices, a few numbers per level, are ever collected.
-"""
+"""Square matrices as a table of dense tiles, the unit in which `operators.elimination` hands work to tasks."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staplestat.functions.least_squares import dense_inverse
-from staplestat.session import MAX_DENSE_LEVELS, size_limit, task_budget
-from staplestat.sources.scratch import materialize
-
-_TILES = "row int, column int, cells binary"
-_ENTRIES = "row bigint, column bigint, value double"
-
-# Sums over tasks are reduced in slabs of this many numbers.
-_SLAB = 1 << 16
-
-# A column shorter than this is not scaled up to unit length, so that rounding noise stays below the tolerance.
-_SHORTEST_COLUMN = 1e-1
-_SPAN_TOLERANCE = 1e-9
+from staplestat.operators.joins import union_all
+from staplestat.operators.sparse import Batches, each_row, times_thin
+from staplestat.sources.scratch import materialize, temporary_folder
 
+STORED_TILES = "row bigint, column bigint, cells binary"
 
-def fits_one_machine(spark: SparkSession, n_levels: int) -> bool:
-    return n_levels <= size_limit(spark, MAX_DENSE_LEVELS)
+# Sparse tiles compress very well, and a reader may take all those of a file in one batch.
+_TILES_PER_FILE = 16
 
 
-def _unpack(tile: dict) -> np.ndarray:
+def unpack(tile: Mapping) -> np.ndarray:
     cells = np.frombuffer(tile["cells"])
     cells = tile["sign"] * cells.reshape(math.isqrt(len(cells)), -1)
     return cells.T if tile["is_transposed"] else cells
 
 
-def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
-
-
-def sum_over_tasks(rows: DataFrame, add: Callable[[np.ndarray, Iterator[dict]], None], shape: tuple) -> np.ndarray:
-    """The sum of the arrays of `shape` into which each task has made `add` put its rows."""
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        add(total, _each_row(batches))
-        for start in range(0, total.size, _SLAB):
-            if (slab := total.ravel()[start : start + _SLAB]).any():
-                yield pa.record_batch({"start": [start], "slab": [slab.tobytes()]})
-
-    def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slab = sum(np.frombuffer(row["slab"]) for row in _each_row(batches))
-        yield pa.record_batch({"start": [key[0]], "slab": [slab.tobytes()]})
-
-    schema, result = "start bigint, slab binary", np.zeros(math.prod(shape))
-    slabs = rows.coalesce(task_budget(rows.sparkSession)).mapInArrow(partial_sums, schema)
-    for start, slab in slabs.groupBy("start").applyInArrow(merge, schema).collect():
-        result[start : start + _SLAB] = np.frombuffer(slab)
-    return result.reshape(shape)
-
-
 @dataclass(frozen=True, eq=False)
 class TiledMatrix:
     """`tiles` has a `row`, a `column` and a `tile` of `side` by `side` numbers. Tiles of zeros are left out."""
 
     tiles: DataFrame
-    shape: tuple[int, int]
     side: int
 
     @classmethod
-    def _gather(cls, parts: DataFrame, combine: Callable, shape: tuple[int, int], side: int) -> "TiledMatrix":
+    def from_stored(cls, stored: DataFrame, side: int) -> "TiledMatrix":
+        tile = F.struct("cells", F.lit(1).alias("sign"), F.lit(False).alias("is_transposed"))
+        return cls(stored.select("row", "column", tile.alias("tile")), side)
+
+    @classmethod
+    def _gather(cls, parts: DataFrame, combine: Callable[[Batches], np.ndarray], side: int) -> "TiledMatrix":
         """Store as each tile what `combine` makes of the batches of `parts` with its row and column."""
 
-        def one_tile(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def one_tile(key: tuple, batches: Batches) -> Batches:
             cells = combine(batches)
             tile = pa.record_batch({"row": [key[0]], "column": [key[1]], "cells": [cells.tobytes()]})
             yield tile.slice(0, int(cells.any()))
 
-        stored = materialize(parts.groupBy("row", "column").applyInArrow(one_tile, _TILES))
-        tile = F.struct("cells", F.lit(1).alias("sign"), F.lit(False).alias("is_transposed"))
-        return cls(stored.select("row", "column", tile.alias("tile")), shape, side)
+        return cls.from_stored(materialize(parts.groupBy("row", "column").applyInArrow(one_tile, STORED_TILES)), side)
 
     @classmethod
-    def from_entries(cls, entries: DataFrame, shape: tuple[int, int]) -> "TiledMatrix":
-        """From a table of `row`, `column` and `value`. Values at the same place add up."""
-        side = max(1, size_limit(entries.sparkSession, MAX_DENSE_LEVELS) // 2)
+    def from_entries(cls, entries: DataFrame, side: int) -> "TiledMatrix":
+        """From a table of `row`, `column` and `value`."""
 
-        def scatter(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            parts = (np.bincount(batch["place"], batch["value"], side * side) for batch in batches)
-            return sum(parts)
+        def scatter(batches: Batches) -> np.ndarray:
+            return sum(np.bincount(batch["place"], batch["value"], side * side) for batch in batches)
 
-        summed = entries.groupBy("row", "column").agg(F.sum("value").alias("value"))
-        tile = [F.floor(F.col(axis) / side).cast("int").alias(axis) for axis in ("row", "column")]
+        tile = [F.floor(F.col(axis) / side).alias(axis) for axis in ("row", "column")]
         place = (F.col("row") % side * side + F.col("column") % side).alias("place")
-        return cls._gather(summed.select(*tile, place, "value"), scatter, shape, side)
+        return cls._gather(entries.select(*tile, place, "value"), scatter, side)
+
+    @classmethod
+    def from_arrays(cls, spark: SparkSession, arrays: Mapping[tuple[int, int], np.ndarray], side: int) -> "TiledMatrix":
+        rows, columns = np.array(list(arrays), np.int64).reshape(-1, 2).T
+        cells = pa.array([array.tobytes() for array in arrays.values()], pa.binary())
+        return cls.from_stored(spark.createDataFrame(pa.table({"row": rows, "column": columns, "cells": cells})), side)
+
+    def remeasured(self) -> "TiledMatrix":
+        """The same tiles, with the size that they have as files.
+
+        A checkpoint keeps Spark's estimate of its size, and each join multiplies those of its sides. After a dozen
+        products of a matrix with itself, planning would be spent on numbers with millions of digits.
+        """
+        spark = self.tiles.sparkSession
+        with temporary_folder(spark, "tiles") as folder:
+            self.tiles.write.option("maxRecordsPerFile", _TILES_PER_FILE).parquet(folder)
+            return replace(self, tiles=materialize(spark.read.schema(self.tiles.schema).parquet(folder)))
 
-    def entries(self) -> DataFrame:
+    def entries(self, only_diagonal: bool = False) -> DataFrame:
         """`row`, `column` and `value` of everything but the zeros."""
         side = self.side
 
-        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for own in _each_row(batches):
-                cells = _unpack(own["tile"])
-                rows, columns = np.nonzero(cells)
+        def listed(batches: Batches) -> Batches:
+            for own in each_row(batches):
+                cells = unpack(own["tile"])
+                rows, columns = np.diag_indices(side) if only_diagonal else np.nonzero(cells)
                 places = {"row": rows + own["row"] * side, "column": columns + own["column"] * side}
                 yield pa.record_batch({**places, "value": cells[rows, columns]})
 
-        return self.tiles.mapInArrow(listed, _ENTRIES)
+        tiles = self.tiles.where("row = column") if only_diagonal else self.tiles
+        return tiles.mapInArrow(listed, "row bigint, column bigint, value double")
 
-    @cached_property
-    def _diagonal(self) -> np.ndarray:
-        found = replace(self, tiles=self.tiles.where("row = column")).entries().where("row = column").toArrow()
-        return np.bincount(found["row"].to_numpy(), found["value"].to_numpy(), min(self.shape)).astype(float)
+    def part(self, rows: np.ndarray, columns: np.ndarray) -> "TiledMatrix":
+        """The tiles in the rows and columns of tiles that the two masks select."""
+        in_rows, in_columns = (np.flatnonzero(mask).tolist() for mask in (rows, columns))
+        return replace(self, tiles=self.tiles.where(F.col("row").isin(in_rows) & F.col("column").isin(in_columns)))
 
-    def diagonal(self) -> np.ndarray:
-        return self._diagonal
+    def beside(self, *others: "TiledMatrix") -> "TiledMatrix":
+        """The sum of matrices that have no tile in common."""
+        return replace(self, tiles=union_all(own.tiles for own in (self, *others)))
 
     @property
     def T(self) -> "TiledMatrix":
         flipped = F.col("tile").withField("is_transposed", ~F.col("tile.is_transposed"))
-        return TiledMatrix(
-            self.tiles.select("column", "row", flipped).toDF(*self.tiles.columns), self.shape[::-1], self.side
-        )
+        return replace(self, tiles=self.tiles.select("column", "row", flipped).toDF(*self.tiles.columns))
 
-    def __add__(self, other: "TiledMatrix") -> "TiledMatrix":
-        def total(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            return sum(_unpack(own["tile"]) for own in _each_row(batches))
+    def __neg__(self) -> "TiledMatrix":
+        return replace(self, tiles=self.tiles.withColumn("tile", F.col("tile").withField("sign", -F.col("tile.sign"))))
 
-        return self._gather(self.tiles.union(other.tiles), total, self.shape, self.side)
+    def product(
+        self, other: "TiledMatrix", plus: "TiledMatrix | None" = None, only: np.ndarray | None = None
+    ) -> "TiledMatrix":
+        """`self` times `other`, added to `plus`. With the mask `only`, no other tiles are multiplied out."""
 
-    def __sub__(self, other: "TiledMatrix") -> "TiledMatrix":
-        negated = F.col("tile").withField("sign", -F.col("tile.sign"))
-        return self + replace(other, tiles=other.tiles.withColumn("tile", negated))
-
-    def __matmul__(self, other: "Matrix") -> "Matrix":
-        if isinstance(other, np.ndarray):
-            return self._times_thin(other)
-
-        def total(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            return sum(_unpack(pair["left"]) @ _unpack(pair["right"]) for pair in _each_row(batches))
+        def total(batches: Batches) -> np.ndarray:
+            return sum(
+                unpack(term["left"]) @ unpack(term["right"]) if term["right"] else unpack(term["left"])
+                for term in each_row(batches)
+            )
 
         right = other.tiles.toDF("via", "column", "right").hint("merge")
-        pairs = self.tiles.toDF("row", "via", "left").join(right, "via")
-        return self._gather(pairs, total, (self.shape[0], other.shape[1]), self.side)
-
-    def _times_thin(self, thin: np.ndarray) -> np.ndarray:
+        terms = self.tiles.toDF("row", "via", "left").join(right, "via").drop("via")
+        if only is not None:
+            wanted = terms.sparkSession.createDataFrame(pa.table(list(np.nonzero(only)), ["row", "column"]))
+            terms = terms.join(wanted, ["row", "column"], "left_semi")
+        if plus is not None:
+            terms = terms.unionByName(plus.tiles.toDF("row", "column", "left"), allowMissingColumns=True)
+        return self._gather(terms, total, self.side)
+
+    def times(self, thin: np.ndarray, of_each: Callable = np.positive) -> np.ndarray:
+        """The product with a vector or a thin matrix, once `of_each` has been applied to every entry."""
         side = self.side
-        shared = self.tiles.sparkSession.sparkContext.broadcast(thin)
-
-        def add(total: np.ndarray, tiles: Iterator[dict]) -> None:
-            for own in tiles:
-                target, factor = total[own["row"] * side :][:side], shared.value[own["column"] * side :][:side]
-                target += _unpack(own["tile"])[: len(target), : len(factor)] @ factor
-
-        product = sum_over_tasks(self.tiles, add, (self.shape[0], *thin.shape[1:]))
-        shared.destroy()
-        return product
-
-    def __getitem__(self, key: tuple) -> "Matrix":
-        """A top left corner by two slices, or as NumPy values some rows of a single column."""
-        rows, columns = key
-        if isinstance(columns, int):
-            return (self @ np.eye(1, self.shape[1], columns % self.shape[1])[0])[rows]
-        spark = self.tiles.sparkSession
-        left, right = (
-            matrix(spark, (len(kept), size), np.arange(len(kept)), kept, 1.0, tiled=True)
-            for size, kept in ((size, np.arange(size)[wanted]) for size, wanted in zip(self.shape, key))
-        )
-        return left @ self @ right.T
-
-    def corner(self, size: int) -> np.ndarray:
-        """The first `size` rows and columns, which must lie in one tile."""
-        found = self.tiles.where("row = 0 AND column = 0").first()
-        return _unpack(found.tile)[:size, :size] if found else np.zeros((size, size))
-
-
-Matrix = np.ndarray | TiledMatrix
-
-
-def _entry_table(spark: SparkSession, rows: np.ndarray, columns: np.ndarray, values: np.ndarray | float) -> DataFrame:
-    kinds = (np.int64, np.int64, float)
-    flat = [part.ravel().astype(kind) for part, kind in zip(np.broadcast_arrays(rows, columns, values), kinds)]
-    return spark.createDataFrame(pa.table(flat, ["row", "column", "value"]), _ENTRIES)
-
-
-def matrix(
-    spark: SparkSession, shape: tuple, rows: np.ndarray, columns: np.ndarray, values: np.ndarray | float, tiled: bool
-) -> Matrix:
-    """The matrix with `values` at the given places, where they add up, and zeros elsewhere."""
-    if tiled:
-        return TiledMatrix.from_entries(_entry_table(spark, rows, columns, values), shape)
-    dense = np.zeros(shape)
-    np.add.at(dense, (rows, columns), values)
-    return dense
-
-
-def entries(spark: SparkSession, any_matrix: Matrix) -> DataFrame:
-    """`row`, `column` and `value` of everything but the zeros."""
-    if isinstance(any_matrix, TiledMatrix):
-        return any_matrix.entries()
-    return _entry_table(spark, *np.nonzero(any_matrix), any_matrix[any_matrix != 0])
-
-
-def generalized_inverse(gram: TiledMatrix, scale: np.ndarray, tolerance: float) -> tuple[TiledMatrix, int]:
-    """A generalized inverse and the rank of a positive semi-definite matrix, without the columns whose `scale` is 0.
-
-    This is block Gram-Schmidt: one tile's worth of columns at a time is freed of what the earlier ones explain. A
-    direction counts if, in scaled units, more than `tolerance` of its squared length is left.
-    """
-    spark, size, side = gram.tiles.sparkSession, gram.shape[0], gram.side
-    used = np.flatnonzero(scale)
-    unscale = matrix(spark, gram.shape, used, used, 1 / scale[used], tiled=True)
-    inverse, rank = replace(gram, tiles=gram.tiles.limit(0)), 0
-    for start in range(0, len(used), side):
-        block = used[start : start + side]
-        width = len(block)
-        fresh = matrix(spark, (size, width), block, np.arange(width), scale[block], tiled=True)
-        if rank:
-            fresh = fresh - inverse @ (gram @ fresh)
-        scaled = unscale @ fresh
-        whiten = np.linalg.inv(np.linalg.cholesky((scaled.T @ scaled).corner(width)))
-        left, directions = np.linalg.eigh(whiten @ (fresh.T @ (gram @ fresh)).corner(width) @ whiten.T)
-        if (counts := left > tolerance).any():
-            root = whiten.T @ directions[:, counts] / np.sqrt(left[counts])
-            factor = fresh @ matrix(spark, root.shape, *np.indices(root.shape), root, tiled=True)
-            inverse, rank = inverse + factor @ factor.T, rank + int(counts.sum())
-    return inverse, rank
-
-
-def inverse_within(span: Matrix, norm: Matrix) -> Matrix:
-    """Z (Z' N Z)^-1 Z' for a basis Z of the columns of `span`. Those may be dependent, or be mere rounding noise."""
-    gram = span.T @ norm @ span
-    scale = 1 / np.sqrt(np.maximum(gram.diagonal(), _SHORTEST_COLUMN**2))
-    if isinstance(gram, TiledMatrix):
-        return span @ generalized_inverse(gram, scale, _SPAN_TOLERANCE)[0] @ span.T
-    return span @ dense_inverse(gram, scale, _SPAN_TOLERANCE)[0] @ span.T
+
+        def add(total: np.ndarray, batches: Batches, factor: np.ndarray) -> None:
+            for own in each_row(batches):
+                total[own["row"] * side :][:side] += of_each(unpack(own["tile"])) @ factor[own["column"] * side :][:side]
+
+        return times_thin(self.tiles, add, thin)

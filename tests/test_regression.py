@@ -255,7 +255,7 @@ def _assert_equals_the_dense_fit(spark, folder):
     """Coefficients, intervals, inflation factors and diagnostics, all from one fit, which is returned."""
     rows = brute_force.margins(folder)
     dense, fit = brute_force.dense_fit(rows), effects.fit_margin_model(load_panel(spark, folder))
-    assert fit.is_tiled and fit.rank == dense.rank
+    assert fit.is_sparse and fit.rank == dense.rank
     assert_same_rows(effects.coefficient_table(fit), _coefficients(dense), 1e-6, 1e-9)
     assert_same_rows(diagnostics.fit_summary(fit), [_diagnostics(rows, dense)], 1e-7)
     variance, counts = dense.residuals @ dense.residuals / dense.degrees, rows.state.value_counts()
@@ -266,7 +266,7 @@ def _assert_equals_the_dense_fit(spark, folder):
 
 
 @pytest.mark.parametrize("design", ["separate islands", "many months"])
-def test_a_system_in_tiles_gives_the_same_results(spark, tmp_path, design):
+def test_a_sparse_system_gives_the_same_results(spark, tmp_path, design):
     panel = DESIGNS.get(design) or [
         (state, commodity, day.replace(year=year), *prices)
         for year in range(2016, 2020)
@@ -281,7 +281,6 @@ def test_a_system_in_tiles_gives_the_same_results(spark, tmp_path, design):
             assert_same_rows(result(fit), rows, 1e-7)
 
 
-@pytest.mark.slow
 @pytest.mark.parametrize("crowded", ["months and commodities", "states"])
 def test_thousands_of_levels_are_fitted(spark, tmp_path, crowded):
     chance = random.Random(5)
