@@ -168,6 +168,18 @@ def levene(groups):
     return {"levene_stat": statistic, "levene_p": f_tail(statistic, k - 1, n - k)}
 
 
+def _pseudo_inverse(design):
+    """Independent columns need only a QR decomposition, which is many times faster than singular values."""
+    q, r = np.linalg.qr(design)
+    is_full_rank = len(r) == design.shape[1] and np.abs(r.diagonal()).min() > 1e-6
+    return np.linalg.solve(r, q.T) if is_full_rank else np.linalg.pinv(design, rcond=1e-10)
+
+
+def condition_number(dense):
+    """The largest singular value of the design times that of its pseudo-inverse."""
+    return math.prod(np.linalg.eigvalsh(wide @ wide.T)[-1] for wide in (dense.design.T, dense.inverse)) ** 0.5
+
+
 def dense_fit(rows, baseline_state=None):
     """Least squares through the pseudo-inverse of the whole 0/1 design."""
     terms = [("intercept", None)]
@@ -176,7 +188,7 @@ def dense_fit(rows, baseline_state=None):
         omitted = baseline_state if factor == "state" and baseline_state is not None else levels[0]
         terms += [(factor, level) for level in levels if level != omitted]
     design = np.column_stack([np.ones(len(rows)), *[rows[factor] == level for factor, level in terms[1:]]])
-    y, inverse = rows.margin_pct.to_numpy(), np.linalg.pinv(design, rcond=1e-10)
+    y, inverse = rows.margin_pct.to_numpy(), _pseudo_inverse(design)
     projection = inverse @ design
     rank, coefficients = round(np.trace(projection)), inverse @ y
     residuals = y - design @ coefficients
@@ -184,6 +196,7 @@ def dense_fit(rows, baseline_state=None):
     return SimpleNamespace(
         terms=terms,
         design=design,
+        inverse=inverse,
         rank=rank,
         degrees=degrees,
         residuals=residuals,

@@ -79,7 +79,7 @@ def _diagnostics(rows, dense):
         "n_params": len(dense.terms),
         "baseline_state": min(rows.state),
         "r_squared": 1 - dense.residuals.var() / rows.margin_pct.var(ddof=0),
-        "condition_number": np.linalg.cond(dense.design) if dense.rank == len(dense.terms) else None,
+        "condition_number": brute_force.condition_number(dense) if dense.rank == len(dense.terms) else None,
     }
 
 
