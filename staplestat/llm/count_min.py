@@ -35,6 +35,39 @@ def _set(bits: np.ndarray, counters: np.ndarray) -> None:
     np.bitwise_or.at(bits, counters >> 3, (1 << (counters & 7)).astype(np.uint8))
 
 
+def _count(once: np.ndarray, twice: np.ndarray, keys: pa.StructArray) -> None:
+    counters, hits = np.unique(_counters(keys, len(once)), return_counts=True)
+    _set(twice, counters[(hits > 1) | _are_set(once, counters)])
+    _set(once, counters)
+
+
+def _at_most_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop what a batch holds of a key beyond the two that count, so that a hot key cannot crowd its shard."""
+    for batch in batches:
+        halves = np.array([half.to_numpy() for half in batch["key"].flatten()])
+        order = np.lexsort(halves)
+        is_needed = np.ones(len(order), bool)
+        is_needed[2:] = (halves[:, order[2:]] != halves[:, order[:-2]]).any(axis=0)
+        yield batch.take(order[is_needed])
+
+
+def _suspects(keys: DataFrame, n_keys: int, n_bytes: int) -> DataFrame:
+    """The keys that reach an estimate of two in a sketch of `n_bytes`, each at least twice.
+
+    That sketch is cut by key into shards, each of which exists only inside its task. A repeated key has an estimate
+    of two as soon as it has come again, so one pass finds it.
+    """
+    keys, n_shards = keys.toDF("key"), 1 + n_keys // _KEYS_PER_TASK
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        once, twice = np.zeros((2, math.ceil(n_bytes / n_shards)), np.uint8)
+        for batch in batches:
+            _count(once, twice, batch["key"])
+            yield from [batch.filter(~estimates_one(twice, batch["key"]))] * 2
+
+    return keys.mapInArrow(_at_most_twice, keys.schema).repartition(n_shards, "key").mapInArrow(screen, keys.schema)
+
+
 def _add_up(stripes: pa.Table) -> pa.Table:
     once, twice = np.zeros((2, len(stripes["once"][0].as_buffer())), np.uint8)
     for planes in zip(stripes["once"], stripes["twice"]):
@@ -47,10 +80,14 @@ def _add_up(stripes: pa.Table) -> pa.Table:
 def build_sketch(keys: DataFrame, n_keys: int) -> np.ndarray:
     """Count the `n_keys` rows of a one-column table; the result has a set bit for each counter that reached two.
 
-    The sketch grows with the keys up to the broadcast limit. Beyond that it overestimates more of them.
+    The sketch grows with the keys up to the broadcast limit. Beyond that, keys are counted in shards first and only
+    the suspects enter it, so that it fills up with the keys that repeat and not with all of them.
     """
     spark = keys.sparkSession
-    n_bytes = max(1, min(N_ROWS * COUNTERS_PER_KEY * n_keys // 8, size_limit(spark, MAX_BROADCAST_BYTES)))
+    needed_bytes = max(1, N_ROWS * COUNTERS_PER_KEY * n_keys // 8)
+    n_bytes = max(1, min(needed_bytes, size_limit(spark, MAX_BROADCAST_BYTES)))
+    if n_bytes < needed_bytes:
+        keys = _suspects(keys, n_keys, needed_bytes)
     n_tasks = min(1 + n_keys // _KEYS_PER_TASK, task_budget(spark))
     # The same stripe of all tasks together is as large as one sketch.
     stripe_bytes = math.ceil(n_bytes / n_tasks)
@@ -58,9 +95,7 @@ def build_sketch(keys: DataFrame, n_keys: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = np.zeros((2, n_bytes), np.uint8)
         for batch in batches:
-            counters, hits = np.unique(_counters(batch.column(0), n_bytes), return_counts=True)
-            _set(twice, counters[(hits > 1) | _are_set(once, counters)])
-            _set(once, counters)
+            _count(once, twice, batch.column(0))
         for start in range(0, n_bytes, stripe_bytes):
             stripes = [[plane[start : start + stripe_bytes].tobytes()] for plane in (once, twice)]
             yield pa.record_batch([[start], *stripes], ["start", "once", "twice"])

@@ -42,6 +42,19 @@ def test_the_sketch_never_calls_a_repeated_key_single_and_proves_nearly_all_othe
     assert not is_single[~comes_once].any() and is_single[comes_once].mean() > 0.995
 
 
+def test_twenty_times_the_keys_that_a_broadcast_sketch_holds_are_still_screened(spark, monkeypatch):
+    """A third of the rows have one key, and 500 other keys come in both the first and the last partition."""
+    monkeypatch.setattr(count_min, "_KEYS_PER_TASK", 20_000)
+    number = F.when(F.col("id").between(40_000, 79_999), -1).otherwise(F.col("id") % 119_500)
+    keys = spark.range(120_000, numPartitions=4).select(F.struct(F.xxhash64(number), F.xxhash64(number, number)))
+    with settings(spark, {MAX_BROADCAST_BYTES: 18_000}):
+        sketch = count_min.build_sketch(keys, 120_000)
+    is_single, ids = count_min.estimates_one(sketch, keys.toArrow()[0].combine_chunks()), np.arange(120_000)
+    comes_once = (ids % 119_500 >= 500) & (ids // 40_000 != 1)
+    assert len(sketch) == 18_000
+    assert not is_single[~comes_once].any() and is_single[comes_once].mean() > 0.995
+
+
 def test_the_trie_equals_a_plain_one(spark, either_plan):
     assert_same_rows(_report(spark, _branching()), trie_nodes(_branching()))
 
