@@ -139,7 +139,8 @@ def _absorbed_estimates(fit: FixedEffectsFit, dense: DenseEstimates) -> DataFram
     of_baseline = 1 / fit.first_profile.size + baseline @ with_baseline
     recoded = baseline_coding(fit).T @ np.column_stack([dense.coefficients, dense.slack, dense.correction])
     thin = np.column_stack([with_baseline, recoded])
-    profiles, inverse = (_with_quadratic_forms(profiles, fit), None) if fit.is_sparse else (profiles, fit.within.inverse)
+    profiles = _with_quadratic_forms(profiles, fit) if fit.is_sparse else profiles
+    inverse = None if fit.is_sparse else fit.within.inverse
 
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -63,7 +63,8 @@ class _Blocks:
 
     def with_positions(self, places: DataFrame) -> DataFrame:
         """Add the positions of `row` and `column`, which are null for a level that is left out."""
-        positions = self.spark.createDataFrame(pa.table([self.order, np.arange(len(self.order))], ["level", "position"]))
+        numbered = pa.table({"level": self.order, "position": np.arange(len(self.order))})
+        positions = self.spark.createDataFrame(numbered)
         for axis, position in zip(_AXES, _POSITIONS):
             places = places.join(positions.toDF(axis, position), axis, "left")
         return places

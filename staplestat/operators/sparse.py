@@ -53,7 +53,9 @@ def sum_over_tasks(rows: DataFrame, add: Callable[[np.ndarray, Batches], None],
     return result.reshape(shape)
 
 
-def times_thin(parts: DataFrame, add: Callable[[np.ndarray, Batches, np.ndarray], None], thin: np.ndarray) -> np.ndarray:
+def times_thin(
+    parts: DataFrame, add: Callable[[np.ndarray, Batches, np.ndarray], None], thin: np.ndarray
+) -> np.ndarray:
     """A square matrix, stored as `parts`, times a vector or a thin matrix. `add` puts some parts' product in a total.
 
     As many columns of `thin` are taken in one pass as may be broadcast.

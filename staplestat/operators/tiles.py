@@ -133,6 +133,7 @@ class TiledMatrix:
 
         def add(total: np.ndarray, batches: Batches, factor: np.ndarray) -> None:
             for own in each_row(batches):
-                total[own["row"] * side :][:side] += of_each(unpack(own["tile"])) @ factor[own["column"] * side :][:side]
+                target, source = total[own["row"] * side :][:side], factor[own["column"] * side :][:side]
+                target += of_each(unpack(own["tile"])) @ source
 
         return times_thin(self.tiles, add, thin)
