@@ -5,10 +5,11 @@ ceil(n * u). So a resample's median sits at the position of the middle uniform,
 distribution. Drawing that directly gives exactly the same law for the price of a few rank lookups.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import starmap
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from staplestat.operators.sampling import SEED
 
 RESAMPLES = 500
 
+_POSITIONS_PER_BATCH = 1 << 17
+
 
 def _middle_positions(n: int, resamples: int, random: np.random.Generator) -> np.ndarray:
     """The positions of the two middle values: first of the data itself, then of each resample."""
@@ -30,13 +33,27 @@ def _middle_positions(n: int, resamples: int, random: np.random.Generator) -> np
     return np.concatenate([[half, n // 2 + 1], drawn.ravel()])
 
 
-def middle_ranks(resamples: Column, by: Sequence[str] = (), seed: int = SEED) -> Column:
-    """The `_middle_positions` of a group of `n` values, as ranks for `order_statistics`."""
+def _position_batches(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The `_middle_positions` for each group's size, number of resamples and random stream.
 
-    @F.pandas_udf("array<bigint>")
-    def positions(sizes: pd.Series, counts: pd.Series, streams: pd.Series) -> pd.Series:
-        return pd.Series(list(map(_middle_positions, sizes, counts, map(np.random.default_rng, streams))))
+    Three numbers come in for a group and two per resample go out, so the output is cut by its own size: about
+    1 MiB at a time, or one group if that is more.
+    """
+    for sizes, counts, streams in batches:
+        groups = zip(sizes.to_pylist(), counts.to_pylist(), map(np.random.default_rng, streams.to_pylist()))
+        held, n_held = [], 0
+        for positions in starmap(_middle_positions, groups):
+            if held and n_held + len(positions) > _POSITIONS_PER_BATCH:
+                yield pa.array(held, pa.list_(pa.int64()))
+                held, n_held = [], 0
+            held.append(positions)
+            n_held += len(positions)
+        yield pa.array(held, pa.list_(pa.int64()))
 
+
+def middle_ranks(resamples: Column, by: Sequence[str] = (), seed: int = SEED) -> Column:
+    """The `_middle_positions` of a group of `n` values, as ranks for `order_statistics`."""
+    positions = F.arrow_udf(_position_batches, "array<bigint>")
     return positions("n", resamples, F.shiftrightunsigned(F.xxhash64(F.lit(seed), *by), 1))
 
 

@@ -1,6 +1,7 @@
 """Quantiles, ranks, samples and the median's bootstrap, on plain and on heavily skewed input."""
 
 import math
+import weakref
 from itertools import product
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from staplestat.operators import bootstrap
 from staplestat.operators.bootstrap import bootstrap_median
 from staplestat.operators.panel import price_pairs
 from staplestat.operators.quantiles import exact_quantiles
@@ -182,6 +184,25 @@ def test_bootstrap_draws_depend_on_neither_partitioning_nor_plan(spark, awkward_
     assert_same_rows(bootstrap_median(margins.repartition(5), ["commodity"]), whole, rel=0, absolute=0)
 
 
+def test_many_groups_get_their_own_draws_while_few_are_in_memory(spark, monkeypatch):
+    draw, alive = bootstrap._middle_positions, []
+
+    def watched_draw(*arguments):
+        positions = draw(*arguments)
+        alive[:] = [held for held in (*alive, weakref.ref(positions)) if held() is not None]
+        if sum(held().nbytes for held in alive) > 2 << 20:
+            raise MemoryError(f"A task holds the draws of {len(alive)} groups.")
+        return positions
+
+    monkeypatch.setattr(bootstrap, "_middle_positions", watched_draw)
+    groups = spark.range(1500, numPartitions=1).withColumn("n", F.col("id") % 40)
+    stream = F.shiftrightunsigned(F.xxhash64(F.lit(7), "id"), 1)
+    drawn = groups.select("n", stream, bootstrap.middle_ranks(F.lit(500), ["id"], seed=7)).collect()
+    assert len(drawn) == 1500
+    for n, seed, ranks in drawn:
+        assert ranks == draw(n, 500, np.random.default_rng(seed)).tolist()
+
+
 @pytest.mark.parametrize("values", [(1.0, 2.0, 7.0, 20.0), (1.0, 2.0, 7.0, 20.0, 50.0)])
 def test_the_bootstrap_has_the_law_of_all_possible_resamples(spark, values):
     medians = np.median(list(product(values, repeat=len(values))), axis=1)
