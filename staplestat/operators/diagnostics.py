@@ -81,8 +81,11 @@ def condition_number(fit: FixedEffectsFit) -> float | None:
         for shift, eliminated, slope in zip(shifts, sums[0::2], sums[1::2]):
             value, descent = unshifted - shift * basis - eliminated, basis + slope
             root = np.linalg.inv(np.linalg.cholesky(basis.T @ descent))
-            steps, vectors = np.linalg.eigh(root @ basis.T @ value @ root.T)
-            yield steps, value @ (root.T @ vectors) - descent @ (root.T @ vectors * steps)
+            vectors = root.T @ np.linalg.eigh(root @ basis.T @ value @ root.T).eigenvectors
+            images = value @ vectors
+            # Every eigenvalue from `eigh` carries the rounding error of the largest; a Rayleigh quotient does not.
+            steps = np.sum((basis @ vectors) * images, axis=0)
+            yield steps, images - descent @ (vectors * steps)
 
     # The level sizes are poles of the elimination, and both extreme eigenvalues lie outside their range.
     low, high = 0.0, max(float(fit.n_obs), 2 * (largest_size or 0))
